@@ -1,9 +1,12 @@
-"""Rules for cutting review text into sentences, tokens and terms."""
+r"""Rules for cutting review text into sentences, tokens and terms.
+
+In Java, \p{Alpha}, \d, \w and \s match ASCII characters only, and several times faster than ranges.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-TOKEN_PATTERN = r"[A-Za-z]+(?:'[A-Za-z]+)?|[0-9]+"
+TOKEN_PATTERN = r"\p{Alpha}+(?:'\p{Alpha}+)?|\d+"
 
 # Endings that give away the class of a word the lexicon lacks. Any other such word is a noun.
 CLASS_BY_SUFFIX = {
@@ -22,7 +25,7 @@ NEGATORS = ["no", "not", "never"]
 
 
 def ascii_only(text: Column) -> Column:
-    return F.regexp_replace(text, r"[^\x00-\x7F]", "")
+    return F.regexp_replace(text, r"\P{ASCII}", "")
 
 
 def sentence_pieces(text: Column) -> Column:
@@ -36,7 +39,7 @@ def is_blank(text: Column) -> Column:
 
 def has_sentence(text: Column) -> Column:
     """Whether any of the text's `sentence_pieces` is not blank."""
-    return text.isNotNull() & text.rlike(r"[\x00-\x7F&&[^.\s]]")
+    return text.isNotNull() & text.rlike(r"[\p{ASCII}&&[^.\s]]")
 
 
 def tokens(sentence: Column) -> Column:
@@ -76,11 +79,11 @@ def _joined(nouns: Column) -> Column:
 
 def document_words(nouns: Column) -> Column:
     """The words in a noun list, split at white space, without those made only of digits."""
-    return F.regexp_extract_all(_joined(nouns), F.lit(r"(?<!\S)[0-9]*+\S+"), 0)
+    return F.regexp_extract_all(_joined(nouns), F.lit(r"(?<!\S)\d*+\S+"), 0)
 
 
 def terms(nouns: Column) -> Column:
     """The lower-case runs of two or more ASCII word characters in the `document_words`."""
     # Other scripts go before lower-casing, which would turn a few of their letters into ASCII ones.
-    cleaned = F.regexp_replace(_joined(nouns), r"(?<!\S)[0-9]++(?!\S)|[^\x00-\x7F]", " ")
-    return F.regexp_extract_all(F.lower(cleaned), F.lit(r"[a-z0-9_]{2,}"), 0)
+    cleaned = F.regexp_replace(_joined(nouns), r"(?<!\S)\d++(?!\S)|\P{ASCII}", " ")
+    return F.regexp_extract_all(F.lower(cleaned), F.lit(r"\w{2,}"), 0)

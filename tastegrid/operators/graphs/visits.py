@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tastegrid.operators.graphs.components import connected_components
 from tastegrid.scale.joins import lookup_join
 from tastegrid.scale.ranking import with_unique_id
-from tastegrid.scale.scratch import materialize, materialize_counted
+from tastegrid.scale.scratch import materialize
 
 
 def distinct_visits(rows: DataFrame) -> DataFrame:
@@ -33,13 +33,14 @@ class VisitGraph:
         """Count degrees over all distinct `visits`, then keep the nodes with at least `min_degree`."""
         visits = materialize(visits)
         users, businesses = (
-            with_unique_id(_degrees(visits, kind, min_degree), kind) for kind in ("user", "business")
+            with_unique_id(degrees(visits, kind, min_degree), kind) for kind in ("user", "business")
         )
         links = lookup_join(lookup_join(visits, users, "user_id"), businesses, "business_id")
         return cls(users, businesses, materialize(links.drop("user_id", "business_id")))
 
 
-def _degrees(visits: DataFrame, kind: str, at_least: int) -> DataFrame:
+def degrees(visits: DataFrame, kind: str, at_least: int = 1) -> DataFrame:
+    """The number of distinct `visits` of each 'user' or 'business' that has `at_least` so many."""
     degree = f"{kind}_degree"
     return visits.groupBy(f"{kind}_id").agg(F.count("*").alias(degree)).where(F.col(degree) >= at_least)
 
@@ -60,20 +61,3 @@ def audience_groups(reviews: DataFrame) -> DataFrame:
         F.expr("count_if(kind = 'business') AS business_count"),
     )
     return lookup_join(nodes, groups, "label").drop("label")
-
-
-def dense_core(visits: DataFrame, min_links: int = 3) -> DataFrame:
-    """The distinct `visits` within the largest set whose members all have `min_links` links inside it.
-
-    Members with too few links are peeled off until a pass removes nothing. Each pass reads only the
-    survivors of the one before.
-    """
-    links, link_count = materialize_counted(visits)
-    while True:
-        survivors = links.select("user_id", "business_id")
-        for kind in ("user", "business"):
-            survivors = lookup_join(survivors, _degrees(links, kind, min_links), f"{kind}_id")
-        links, survivor_count = materialize_counted(survivors)
-        if survivor_count == link_count:
-            return links.select("user_id", "business_id", "user_degree", "business_degree")
-        link_count = survivor_count

@@ -64,8 +64,8 @@ def touching_pairs(pairs: DataFrame, points: DataFrame) -> DataFrame:
     smaller ones instead, and only pairs of boxes that are still undecided are cut again. That ends at
     the latest when each box holds one spot.
     """
-    undecided = pairs.selectExpr("source", "target", "radius", "source AS part", "target AS other_part")
-    points = points.selectExpr("cell AS part", "latitude", "longitude")
+    undecided = pairs.selectExpr("source", "target", "radius", "string(source) AS part", "string(target) AS other_part")
+    points = points.selectExpr("string(cell) AS part", "latitude", "longitude")
     found = pairs.select("source", "target").limit(0)
     while not undecided.isEmpty():
         open_parts = materialize(undecided.selectExpr("explode(array(part, other_part)) AS part").distinct())

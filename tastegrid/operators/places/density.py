@@ -9,7 +9,7 @@ clusters are the connected components of the much smaller graph of cells.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tastegrid.functions.geometry import is_on_globe
@@ -28,6 +28,11 @@ NOISE = -1
 _CELLS_PER_RADIUS = 1.5
 _CELL_REACH = 2
 
+# A cell's number packs the radius's position, the row and the column, which limits the radii.
+_AXIS_CELLS = 2**28
+_MIN_RADIUS = 1e-5
+_MAX_RADII = 100
+
 _POINT = ["radius", "business_id"]
 
 
@@ -56,7 +61,7 @@ def sweep_radii(businesses: DataFrame, radii: Sequence[float], min_points: int =
         *(F.sum(name).alias(name) for name in role_counts),
         F.expr("max(core_count + border_count) AS largest_cluster"),
     )
-    every_radius = _per_radius(businesses.sparkSession.range(1), radii).select("radius")
+    every_radius = businesses.sparkSession.range(1).select(F.explode(_checked(radii)).alias("radius"))
     return every_radius.join(summary, "radius", "left").fillna(0)
 
 
@@ -85,15 +90,16 @@ def _points(businesses: DataFrame) -> DataFrame:
     return usable.selectExpr("business_id", "latitude", "longitude", "1L AS weight")
 
 
-def _per_radius(frame: DataFrame, radii: Sequence[float]) -> DataFrame:
-    if min(radii) <= 0:
-        raise ValueError(f"radii must be positive, got {list(radii)}")
-    return frame.withColumn("radius", F.explode(F.lit(sorted({float(radius) for radius in radii}))))
+def _checked(radii: Sequence[float]) -> Column:
+    """The distinct radii as an array."""
+    if not 1 <= len(radii) <= _MAX_RADII or min(radii) < _MIN_RADIUS:
+        raise ValueError(f"expected 1 to {_MAX_RADII} radii of at least {_MIN_RADIUS} degrees, got {list(radii)}")
+    return F.lit(sorted({float(radius) for radius in radii}))
 
 
 def _cluster(points: DataFrame, radii: Sequence[float], min_points: int) -> DataFrame:
     """One row per radius and weighted point, with its coordinates, cluster and role."""
-    points = materialize(_per_radius(points, radii).withColumn("cell", F.expr(_cell_name())))
+    points = materialize(_in_cells(points, radii))
     fringe = materialize(_non_cores(points, min_points))
     cores = lookup_join(points, fringe.select(*_POINT), _POINT, "anti")
     cells = materialize(_cluster_cells(cores))
@@ -110,23 +116,23 @@ def _cluster(points: DataFrame, radii: Sequence[float], min_points: int) -> Data
     return core_rows.unionByName(fringe_rows)
 
 
-def _cell_name(north_step: str = "0", east_step: str = "0") -> str:
-    row = f"floor(latitude * {_CELLS_PER_RADIUS}D / radius) + {north_step}"
-    column = f"floor(longitude * {_CELLS_PER_RADIUS}D / radius) + {east_step}"
-    return f"concat(radius, ':', {row}, ',', {column})"
-
-
-def _with_nearby_cells(points: DataFrame) -> DataFrame:
-    """Repeat each row for every `cell` in the block around its coordinates."""
-    steps = F.expr(f"explode(sequence(-{_CELL_REACH}, {_CELL_REACH}))")
+def _in_cells(points: DataFrame, radii: Sequence[float]) -> DataFrame:
+    """Repeat each point for every `radius`, with its `cell` in that radius's grid."""
+    row, column = (f"floor({axis} * {_CELLS_PER_RADIUS}D / radius)" for axis in ("latitude", "longitude"))
     return (
-        points.withColumn("north_step", steps)
-        .withColumn("east_step", steps)
-        .withColumn("cell", F.expr(_cell_name("north_step", "east_step")))
-        .drop("north_step", "east_step")
+        points.select("*", F.posexplode(_checked(radii)).alias("grid", "radius"))
+        .withColumn("cell", F.expr(f"(grid * {_AXIS_CELLS}L + {row}) * {_AXIS_CELLS}L + {column}"))
+        .drop("grid")
     )
 
 
+def _with_nearby_cells(rows: DataFrame) -> DataFrame:
+    """Repeat each row for every `cell` in the block around its own, which becomes its `home`."""
+    steps = range(-_CELL_REACH, _CELL_REACH + 1)
+    block = ", ".join(f"home + {north * _AXIS_CELLS + east}" for north in steps for east in steps)
+    return rows.withColumnRenamed("cell", "home").selectExpr("*", f"explode(array({block})) AS cell")
+
+
 def _meet(probes: DataFrame, points: DataFrame) -> DataFrame:
     """Pair each probe with the `weight` of those points in its `cell` that are within the radius.
 
@@ -150,7 +156,7 @@ def _non_cores(points: DataFrame, min_points: int) -> DataFrame:
         lookup_join(_with_nearby_cells(thin), cells, "cell")
         .where(boxes.REACHES_BOX)
         .withColumn("covered", F.expr(boxes.COVERS_BOX))
-        .groupBy(*_POINT, "latitude", "longitude")
+        .groupBy(*_POINT, "latitude", "longitude", "home")
         .agg(
             F.expr("sum(if(covered, members, 0)) AS at_least"),
             F.expr("sum(members) AS at_most"),
@@ -165,7 +171,7 @@ def _non_cores(points: DataFrame, min_points: int) -> DataFrame:
     return (
         doubtful.join(counted, _POINT, "left")
         .where(F.expr("at_least + coalesce(counted, 0)") < min_points)
-        .select(*_POINT, "latitude", "longitude")
+        .selectExpr(*_POINT, "latitude", "longitude", "home AS cell")
     )
 
 
@@ -194,10 +200,9 @@ def _connect_cells(cells: DataFrame, cores: DataFrame) -> DataFrame:
     Bounding boxes settle most pairs of cells. The cores are only read again for pairs that are
     undecided and not already connected through other cells.
     """
-    corners = cells.selectExpr("radius", "cell AS source", "box", "box.south AS latitude", "box.west AS longitude")
     others = cells.selectExpr("cell", "box AS other_box")
-    nearby = lookup_join(_with_nearby_cells(corners).where("source < cell"), others, "cell")
-    pairs = materialize(boxes.compare_boxes(nearby).selectExpr("source", "cell AS target", "radius", "touch"))
+    nearby = lookup_join(_with_nearby_cells(cells).where("home < cell"), others, "cell")
+    pairs = materialize(boxes.compare_boxes(nearby).selectExpr("home AS source", "cell AS target", "radius", "touch"))
     links = pairs.where("touch").select("source", "target")
     components = connected_components(links)
 

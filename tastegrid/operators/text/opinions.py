@@ -13,13 +13,14 @@ from tastegrid.scale.scratch import materialize_measured
 # "Not good" is less bad than "good" is good.
 NEGATION_FACTOR = -0.5
 
-# Which tokens each word list takes. Nouns are listed by lemma, the others as written.
+# The roles that a token can have in the word lists, and the roles that each list takes.
+_ROLES = ["stop noun", "NOUN", "ADJ", "ADV", "VERB"]
 _WORD_LISTS = {
-    "nouns": "pos = 'NOUN'",
-    "features": "pos = 'NOUN' AND NOT is_stop_word",
-    "adjectives": "pos = 'ADJ' AND NOT is_stop_word",
-    "adverbs": "pos = 'ADV' AND NOT is_stop_word",
-    "verbs": "pos = 'VERB' AND NOT is_stop_word",
+    "nouns": ["stop noun", "NOUN"],
+    "features": ["NOUN"],
+    "adjectives": ["ADJ"],
+    "adverbs": ["ADV"],
+    "verbs": ["VERB"],
 }
 
 
@@ -28,8 +29,8 @@ def sentence_words(sentences: DataFrame, tagger: Tagger, stop_words: DataFrame)
 
     Repeats stay. Words on the 'opinion' stop list are left out of all but `nouns`.
     """
-    tokens = _with_stop_flags(tagger(sentences), stop_words)
-    return per_sentence(sentences, tokens, _word_lists(), _is_listed())
+    tokens = _with_list_entries(tagger(sentences), stop_words)
+    return _split_entries(per_sentence(sentences, tokens, [_all_entries()], _has_entry()))
 
 
 def sentence_sentiment(sentences: DataFrame, lexicon: DataFrame) -> DataFrame:
@@ -43,8 +44,9 @@ def mine_sentences(
 ) -> DataFrame:
     """`sentence_words` and `sentence_sentiment` in one pass. The lexicon is also the default tagger."""
     tokens = (tagger or lexicon_tagger(lexicon))(sentences)
-    tokens = with_opinions(_with_stop_flags(tokens, stop_words), lexicon)
-    return per_sentence(sentences, tokens, _word_lists() + sentiment_measures(), _is_listed() | has_opinion())
+    tokens = with_opinions(_with_list_entries(tokens, stop_words), lexicon)
+    measures = [_all_entries(), *sentiment_measures()]
+    return _split_entries(per_sentence(sentences, tokens, measures, _has_entry() | has_opinion()))
 
 
 def with_scores(sentences: DataFrame) -> DataFrame:
@@ -91,19 +93,32 @@ def sentiment_measures() -> list[Column]:
     ]
 
 
-def _with_stop_flags(tokens: DataFrame, stop_words: DataFrame) -> DataFrame:
+def _with_list_entries(tokens: DataFrame, stop_words: DataFrame) -> DataFrame:
+    """Give the tokens that belong in a word list an `entry`: nouns by lemma, the others as written."""
     stops = stop_words.where("list_name = 'opinion'").selectExpr("word AS listed_form", "true AS is_stop_word")
     keyed = tokens.withColumn("listed_form", F.expr("if(pos = 'NOUN', lemma, word)"))
-    return lookup_join(keyed, stops.distinct(), "listed_form", "left").fillna({"is_stop_word": False})
+    role = F.when(F.col("is_stop_word"), F.when(F.col("pos") == "NOUN", _ROLES.index("stop noun")))
+    for word_class in _ROLES[1:]:
+        role = role.when(F.col("pos") == word_class, _ROLES.index(word_class))
+    entry = "if(role IS NULL, NULL, struct(token_idx, role, if(pos = 'NOUN', lemma, token) AS word))"
+    return (
+        lookup_join(keyed, stops.distinct(), "listed_form", "left")
+        .withColumn("role", role)
+        .withColumn("entry", F.expr(entry))
+    )
 
 
-def _is_listed() -> Column:
-    return F.expr(" OR ".join(_WORD_LISTS.values()))
+def _has_entry() -> Column:
+    return F.col("entry").isNotNull()
 
 
-def _word_lists() -> list[Column]:
-    entry = "struct(token_idx, if(pos = 'NOUN', lemma, token) AS word)"
-    return [
-        F.expr(f"sort_array(collect_list(if({condition}, {entry}, NULL))).word AS {name}")
-        for name, condition in _WORD_LISTS.items()
-    ]
+def _all_entries() -> Column:
+    """Collecting one list and splitting it afterwards is markedly faster than collecting five."""
+    return F.sort_array(F.collect_list("entry")).alias("entries")
+
+
+def _split_entries(sentences: DataFrame) -> DataFrame:
+    def words(roles: list[str]) -> Column:
+        return F.filter("entries", lambda entry: entry["role"].isin([_ROLES.index(role) for role in roles]))["word"]
+
+    return sentences.withColumns({name: words(roles) for name, roles in _WORD_LISTS.items()}).drop("entries")

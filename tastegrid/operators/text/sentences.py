@@ -33,34 +33,30 @@ def split_sentences(reviews: DataFrame) -> DataFrame:
 def tokenize(sentences: DataFrame) -> DataFrame:
     """One row per `token`, with its `token_idx`, its lower-case `word` and the tokens around it.
 
-    A sentence without tokens keeps one row, whose token is null.
+    Only a sentence's first row keeps the `sentence` text. A sentence without tokens has just that row,
+    with a null token.
     """
     around = {"second_previous_token": -2, "previous_token": -1, "next_token": 1}
     return (
         sentences.withColumn("_tokens", text.tokens(F.col("sentence")))
         .selectExpr("*", "posexplode_outer(_tokens) AS (token_idx, token)")
         .selectExpr(
-            "*",
+            "* EXCEPT (sentence, _tokens)",
+            "if(token_idx > 0, NULL, sentence) AS sentence",
             "lower(token) AS word",
             *(f"get(_tokens, token_idx + {step}) AS {name}" for name, step in around.items()),
         )
-        .drop("_tokens")
     )
 
 
-def per_sentence(
-    sentences: DataFrame, tokens: DataFrame, measures: Sequence[Column], relevant: Column
-) -> DataFrame:
+def per_sentence(sentences: DataFrame, tokens: DataFrame, measures: Sequence[Column], relevant: Column) -> DataFrame:
     """The columns of `sentences`, plus `measures` aggregated over their `relevant` tokens.
 
-    `tokens` must derive from `tokenize(sentences)`. The first token of every sentence is kept and
-    carries the text, which saves joining the result back to the sentences.
+    `tokens` must derive from `tokenize(sentences)`. Every sentence's first row is kept, which saves
+    joining the result back to the sentences.
     """
-    is_first = F.expr("coalesce(token_idx, 0) = 0")
-    sentence = F.first("sentence", ignorenulls=True).alias("sentence")
     return (
-        tokens.where(is_first | relevant)
-        .withColumn("sentence", F.when(is_first, F.col("sentence")))
+        tokens.where(F.expr("coalesce(token_idx, 0) = 0") | relevant)
         .groupBy(*sentences.drop("sentence").columns)
-        .agg(sentence, *measures)
+        .agg(F.first("sentence", ignorenulls=True).alias("sentence"), *measures)
     )

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tastegrid.operators.topics.model import SEED, TOPIC_COUNT, TopicModel, check_topic_count
 from tastegrid.operators.topics.vocabulary import Vocabulary, Weighting, sparse_entries
 from tastegrid.scale.scratch import materialize_counted
+from tastegrid.sources.schemas import SENTENCE_KEY
 
 # A sentence is about one or two topics, and a topic about a small part of the vocabulary.
 _SENTENCE_PRIOR = 0.1
@@ -19,7 +20,7 @@ _TOPIC_PRIOR = 0.05
 # Online learning takes a step per mini-batch. Batches hold about this many sentences, but are never
 # so small that the steps together would cover less than the whole corpus.
 _STEPS = 30
-_BATCH_SENTENCES = 10_000
+_BATCH_SENTENCES = 4_000
 
 
 @dataclass(frozen=True)
@@ -48,8 +49,13 @@ def fit_lda(
     if not vocabulary.terms:
         return DirichletModel(vocabulary, weighting, topics, np.zeros((topic_count, 0)), None)
     indices, _ = sparse_entries("vector")
+    # Mini-batches are drawn by position, so a fixed layout makes the seed give the same topics again.
     vectors, sentence_count = materialize_counted(
-        vocabulary.vectorize(corpus, weighting).select("vector").where(F.size(indices) > 0)
+        vocabulary.vectorize(corpus, weighting)
+        .where(F.size(indices) > 0)
+        .repartition(corpus.sparkSession.sparkContext.defaultParallelism, *SENTENCE_KEY)
+        .sortWithinPartitions(*SENTENCE_KEY)
+        .select("vector")
     )
     fitted = LDA(
         featuresCol="vector",

@@ -42,9 +42,14 @@ def with_documents(sentences: DataFrame) -> DataFrame:
     )
 
 
+def with_terms(sentences: DataFrame) -> DataFrame:
+    """Add the `terms` of each sentence's nouns. Distinct sentences with terms are called a corpus."""
+    return sentences.withColumn("terms", text.terms(F.col("nouns")))
+
+
 def build_corpus(sentences: DataFrame) -> DataFrame:
-    """The distinct sentences with the `terms` of their nouns, materialized for the passes to come."""
-    return materialize(distinct_sentences(sentences).withColumn("terms", text.terms(F.col("nouns"))))
+    """The corpus of sentences that may hold copies, materialized for the passes to come."""
+    return materialize(with_terms(distinct_sentences(sentences)))
 
 
 def without_stop_terms(rows: DataFrame, stop_words: DataFrame) -> DataFrame:

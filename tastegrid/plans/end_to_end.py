@@ -20,7 +20,7 @@ from tastegrid.operators.places.restaurants import choose_restaurants, locate_re
 from tastegrid.operators.scoring.satisfaction import LIST_LENGTH
 from tastegrid.operators.text.opinions import with_scores
 from tastegrid.operators.topics.fitting import ModelSpec
-from tastegrid.operators.topics.vocabulary import VocabularyLimits
+from tastegrid.operators.topics.vocabulary import VocabularyLimits, with_terms
 from tastegrid.plans.mining import mine_reviews
 from tastegrid.plans.recommendation import top_lists
 from tastegrid.plans.selection import DEFAULT_CUISINE, DEFAULT_LOCATION
@@ -134,12 +134,12 @@ def _run_stages(spark: SparkSession, inputs: RunInputs, output: str, settings: R
     yield sentences
     if topic_terms:
         options = {"mapping": settings.mapping, "limits": settings.limits}
-        aspects = stage("aspects", with_stored_topics, sentences, stop_words, topic_terms, **options)
+        aspects = stage("aspects", _apply_topics, sentences, stop_words, topic_terms, **options)
     else:
         options = {"model_folder": f"{output}/model", "spec": settings.model, "limits": settings.limits}
-        aspects = stage("aspects", with_fitted_topics, sentences, stop_words, **options)
+        aspects = stage("aspects", _refit_topics, sentences, stop_words, **options)
     yield aspects
-    yield stage("recommendations", top_lists, aspects, k=settings.list_length)
+    yield stage("recommendations", top_lists, aspects, list_length=settings.list_length)
 
 
 def _select(restaurants: DataFrame, reviews: DataFrame, cuisine: str, location: str) -> DataFrame:
@@ -150,6 +150,14 @@ def _mine(reviews: DataFrame, lexicon: DataFrame, stop_words: DataFrame) -> Data
     return with_scores(mine_reviews(reviews, lexicon, stop_words))
 
 
+def _apply_topics(sentences: DataFrame, stop_words: DataFrame, topic_terms: DataFrame, **options: Any) -> DataFrame:
+    return with_stored_topics(with_terms(sentences), stop_words, topic_terms, **options)
+
+
+def _refit_topics(sentences: DataFrame, stop_words: DataFrame, **options: Any) -> DataFrame:
+    return with_fitted_topics(with_terms(sentences), stop_words, **options)
+
+
 def _open(spark: SparkSession, path: str, required: Sequence[str]) -> Table:
     return Table(read_table(spark, path, required), files.fingerprint(spark, path))
 

@@ -20,13 +20,13 @@ from tastegrid.sources.tables import read_table, write_table
 
 def top_lists(
     scored_sentences: DataFrame,
-    k: int = LIST_LENGTH,
+    list_length: int = LIST_LENGTH,
     users: DataFrame | None = None,
     mapping: AspectMapping | None = None,
 ) -> DataFrame:
-    """Each user's `k` best businesses, with all the sentences as one market."""
+    """Each user's best businesses, with all the sentences as one market."""
     matrix = RatingMatrix.of(rated_sentences(scored_sentences, mapping))
-    return Recommender(matrix).recommend(k, users).select(*schemas.RECOMMENDATION_COLUMNS)
+    return Recommender(matrix).recommend(list_length, users).select(*schemas.RECOMMENDATION_COLUMNS)
 
 
 @scratch_scope()
@@ -34,7 +34,7 @@ def run_recommender(
     spark: SparkSession,
     sentences: str,
     output: str,
-    k: int = LIST_LENGTH,
+    list_length: int = LIST_LENGTH,
     users: Sequence[str] | None = None,
     posted_before: datetime | None = None,
     mapping: AspectMapping | None = None,
@@ -44,19 +44,21 @@ def run_recommender(
     if posted_before is not None:
         scored = schemas.require_columns(scored, ["posted_at"], sentences).where(F.col("posted_at") < posted_before)
     wanted = None if users is None else spark.createDataFrame(pa.table({"user_id": pa.array(users, pa.string())}))
-    return write_table(top_lists(scored, k, wanted, mapping), f"{output}/recommendations")
+    return write_table(top_lists(scored, list_length, wanted, mapping), f"{output}/recommendations")
 
 
-def refresh_recommendations(spark: SparkSession, sentences: str, output: str, k: int = LIST_LENGTH) -> DataFrame:
+def refresh_recommendations(
+    spark: SparkSession, sentences: str, output: str, list_length: int = LIST_LENGTH
+) -> DataFrame:
     """Replace the stored `recommendations` and write what changed as `recommendation_changes`."""
     old = read_table(spark, f"{output}/recommendations", schemas.RECOMMENDATION_COLUMNS)
-    new = run_recommender(spark, sentences, output, k)
+    new = run_recommender(spark, sentences, output, list_length)
     return write_table(rank_changes(old, new), f"{output}/recommendation_changes")
 
 
 @scratch_scope()
 def answer_requests(
-    spark: SparkSession, requests: str, restaurants: str, sentences: str, output: str, k: int = LIST_LENGTH
+    spark: SparkSession, requests: str, restaurants: str, sentences: str, output: str, list_length: int = LIST_LENGTH
 ) -> DataFrame:
     """Write `answers`: for each request, its user's list among that cuisine in that location.
 
@@ -67,6 +69,6 @@ def answer_requests(
     located = read_table(spark, restaurants, schemas.RESTAURANT_COLUMNS)
     scored = read_table(spark, sentences, schemas.SCORED_SENTENCE_COLUMNS)
     matrix = RatingMatrix.per_market(rated_sentences(scored), requested_markets(asked, located))
-    lists = Recommender(matrix).recommend(k, users=asked.select(*matrix.user_key))
+    lists = Recommender(matrix).recommend(list_length, users=asked.select(*matrix.user_key))
     answers = lookup_join(asked.distinct(), lists, matrix.user_key).drop(*matrix.user_key)
     return write_table(answers, f"{output}/answers")

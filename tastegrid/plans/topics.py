@@ -32,19 +32,18 @@ def store_model(model: TopicModel, output: str) -> DataFrame:
 
 
 def with_stored_topics(
-    sentences: DataFrame,
+    corpus: DataFrame,
     stop_words: DataFrame,
     topic_terms: DataFrame,
     mapping: AspectMapping = STORED_TOPIC_ASPECTS,
     limits: VocabularyLimits = VocabularyLimits(),
 ) -> DataFrame:
-    """The distinct sentences with their heaviest stored `topic` and its `aspect`."""
-    corpus = build_corpus(sentences)
+    """The sentences of a corpus with their heaviest stored `topic` and its `aspect`."""
     return _with_aspects(corpus, stored_topics(topic_terms, Vocabulary.fit(corpus, stop_words, limits)), mapping)
 
 
 def with_fitted_topics(
-    sentences: DataFrame,
+    corpus: DataFrame,
     stop_words: DataFrame,
     model_folder: str,
     spec: ModelSpec = ModelSpec(),
@@ -52,7 +51,6 @@ def with_fitted_topics(
     seed_words: Mapping[str, Sequence[str]] = SEED_WORDS,
 ) -> DataFrame:
     """Like `with_stored_topics`, with topics that are fitted, stored, and named by `seed_words`."""
-    corpus = build_corpus(sentences)
     model = fit_topics(corpus, Vocabulary.fit(corpus, stop_words, limits), spec)
     store_model(model, model_folder)
     return _with_aspects(corpus, model, aspects_from_seed_words(model, seed_words))
@@ -91,11 +89,7 @@ def run_aspect_assignment(
     limits: VocabularyLimits = VocabularyLimits(),
 ) -> DataFrame:
     """Write `aspects`: the sentences with a stored topic and its aspect, ready for the recommender."""
-    assigned = with_stored_topics(
-        read_table(spark, sentences, schemas.NOUN_SENTENCE_COLUMNS),
-        read_table(spark, stop_words, schemas.STOP_WORD_COLUMNS),
-        read_table(spark, topic_terms, schemas.TOPIC_TERM_COLUMNS),
-        mapping,
-        limits,
-    )
-    return write_table(assigned, f"{output}/aspects")
+    stops = read_table(spark, stop_words, schemas.STOP_WORD_COLUMNS)
+    topics = read_table(spark, topic_terms, schemas.TOPIC_TERM_COLUMNS)
+    corpus = build_corpus(read_table(spark, sentences, schemas.NOUN_SENTENCE_COLUMNS))
+    return write_table(with_stored_topics(corpus, stops, topics, mapping, limits), f"{output}/aspects")

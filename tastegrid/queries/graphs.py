@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tastegrid.operators.graphs.core import dense_core
 from tastegrid.operators.graphs.similar_businesses import similar_businesses
 from tastegrid.operators.graphs.similar_users import similar_users
-from tastegrid.operators.graphs.visits import audience_groups, dense_core, distinct_visits
+from tastegrid.operators.graphs.visits import audience_groups, distinct_visits
 from tastegrid.operators.places.restaurants import only_restaurants
 from tastegrid.operators.scoring.ratings import usable_sentences
 from tastegrid.scale.joins import lookup_join

@@ -3,74 +3,40 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tastegrid.scale.scratch import scratch_folder
-from tastegrid.sources import schemas
-from tastegrid.sources.tables import read_input, read_inputs
-from tastegrid.streaming.alerts import ComplaintAlerts
-from tastegrid.streaming.review_totals import ReviewTotals
-from tastegrid.streaming.reviews import CuisineFeeds, RequestFollowUps, SentenceOpinions
-from tastegrid.streaming.scores import BusinessScores, RollingCuisineScores
-from tastegrid.streaming.sources import replay
-
-_STREAM_SCHEMAS = {
-    "reviews": schemas.REVIEWS,
-    "review_changes": schemas.REVIEW_CHANGES,
-    "scored_sentences": schemas.SCORED_SENTENCES,
-    "recommendation_requests": schemas.REQUESTS,
-}
-
-
-def _stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return replay(read_input(spark, data_dir, name), _STREAM_SCHEMAS[name])
+from tastegrid.streaming.jobs import run_replay
 
 
 def stream_cuisine_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Arriving reviews routed into one feed per cuisine, each review once."""
-    job = CuisineFeeds(spark, scratch_folder(spark))
-    job.start(_stream(spark, data_dir, "reviews"), read_input(spark, data_dir, "businesses")).awaitTermination()
-    return job.read().select("cuisine", "review_id", "user_id", "business_id", "posted_at")
+    feeds = run_replay(spark, "cuisine-feeds", data_dir, scratch_folder(spark))
+    return feeds.select("cuisine", "review_id", "user_id", "business_id", "posted_at")
 
 
 def stream_sentence_opinions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Arriving reviews mined into sentences with aspect, polarity and score."""
-    job = SentenceOpinions(spark, scratch_folder(spark))
-    word_tables = read_inputs(spark, data_dir, "lexicon", "topic_terms")
-    job.start(_stream(spark, data_dir, "reviews"), *word_tables).awaitTermination()
-    return job.read()
+    return run_replay(spark, "sentence-opinions", data_dir, scratch_folder(spark))
 
 
 def stream_request_followups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests matched with the reviews that their users post in the following week."""
-    job = RequestFollowUps(spark, scratch_folder(spark))
-    requests = _stream(spark, data_dir, "recommendation_requests")
-    job.start(requests, _stream(spark, data_dir, "reviews")).awaitTermination()
-    return job.read()
+    return run_replay(spark, "request-follow-ups", data_dir, scratch_folder(spark))
 
 
 def stream_review_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each business's review count and mean stars after edits and deletions that arrive out of order."""
-    job = ReviewTotals(spark, scratch_folder(spark))
-    changes = _stream(spark, data_dir, "review_changes")
-    job.start(changes, read_input(spark, data_dir, "reviews")).awaitTermination()
-    return job.read()
+    return run_replay(spark, "review-totals", data_dir, scratch_folder(spark))
 
 
 def stream_restaurant_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every business's aspect scores, kept current as scored sentences arrive."""
-    job = BusinessScores(spark, scratch_folder(spark))
-    job.start(_stream(spark, data_dir, "scored_sentences")).awaitTermination()
-    return job.read()
+    return run_replay(spark, "business-scores", data_dir, scratch_folder(spark))
 
 
 def stream_rolling_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each cuisine's aspect scores over sliding four-week periods."""
-    job = RollingCuisineScores(spark, scratch_folder(spark))
-    sentences = _stream(spark, data_dir, "scored_sentences")
-    job.start(sentences, read_input(spark, data_dir, "businesses")).awaitTermination()
-    return job.read()
+    return run_replay(spark, "rolling-scores", data_dir, scratch_folder(spark))
 
 
 def stream_complaint_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alerts on complaints that pile up about one aspect of a business."""
-    job = ComplaintAlerts(spark, scratch_folder(spark))
-    job.start(_stream(spark, data_dir, "scored_sentences")).awaitTermination()
-    return job.read()
+    return run_replay(spark, "complaint-alerts", data_dir, scratch_folder(spark))

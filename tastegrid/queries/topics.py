@@ -7,7 +7,13 @@ from tastegrid.functions.aspects import STORED_TOPIC_ASPECTS
 from tastegrid.operators.topics import naming, nouns, reports
 from tastegrid.operators.topics.fitting import ModelSpec, compare_models, fit_topics
 from tastegrid.operators.topics.nmf import FactorModel, stored_topics
-from tastegrid.operators.topics.vocabulary import Vocabulary, build_corpus, distinct_sentences, with_documents
+from tastegrid.operators.topics.vocabulary import (
+    Vocabulary,
+    build_corpus,
+    distinct_sentences,
+    with_documents,
+    with_terms,
+)
 from tastegrid.plans.topics import FittedTopics, run_aspect_assignment, run_topic_modelling, store_model
 from tastegrid.scale.scratch import materialize, scratch_folder
 from tastegrid.sources.schemas import NOUN_SENTENCE_COLUMNS, SENTENCE_KEY
@@ -28,6 +34,11 @@ def _corpus(spark: SparkSession, data_dir: str, *other_columns: str) -> tuple[Da
     return corpus, Vocabulary.fit(corpus, stop_words)
 
 
+def _vocabulary(spark: SparkSession, data_dir: str) -> Vocabulary:
+    sentences, stop_words = read_inputs(spark, data_dir, "noun_sentences", "stop_words")
+    return Vocabulary.fit(with_terms(distinct_sentences(sentences)), stop_words)
+
+
 def _stored_model(spark: SparkSession, data_dir: str, *other_columns: str) -> tuple[DataFrame, FactorModel]:
     corpus, terms = _corpus(spark, data_dir, *other_columns)
     return corpus, stored_topics(read_input(spark, data_dir, "topic_terms"), terms)
@@ -46,8 +57,7 @@ def noun_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The terms for topic modelling, chosen by how many sentences hold them."""
-    _, terms = _corpus(spark, data_dir)
-    return terms.table
+    return _vocabulary(spark, data_dir).table
 
 
 def term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,8 +106,7 @@ def map_topics_to_aspects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def topic_top_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stored topic's 15 heaviest terms with their use in the corpus, so that a person can name it."""
-    _, terms = _corpus(spark, data_dir)
-    ranked = reports.top_terms(read_input(spark, data_dir, "topic_terms"), terms)
+    ranked = reports.top_terms(read_input(spark, data_dir, "topic_terms"), _vocabulary(spark, data_dir))
     return ranked.withColumn("aspect", STORED_TOPIC_ASPECTS.aspect_of(F.col("topic")))
 
 

@@ -17,6 +17,12 @@ from pyspark.sql import functions as F
 
 from tastegrid.sources import files
 
+# Dictionaries slow the write down, and they hide how much memory the rows take once they are read.
+_WRITE_OPTIONS = {
+    "parquet.enable.dictionary": "false",
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
+}
+
 _made_in_scope: ContextVar[list | None] = ContextVar("scratch folders of the open scope", default=None)
 
 
@@ -60,11 +66,11 @@ def scratch_scope() -> Iterator[None]:
             file_system.delete(location, True)
 
 
-def materialize(frame: DataFrame) -> DataFrame:
-    """Compute `frame` once into a scratch table and return that table."""
-    spark = frame.sparkSession
+def materialize(frame: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+    """Compute `frame` once into a scratch table and return that table, by default in the same session."""
+    spark = spark or frame.sparkSession
     path = scratch_folder(spark)
-    frame.write.mode("append").parquet(path)
+    frame.write.options(**_WRITE_OPTIONS).mode("append").parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
 
 

@@ -14,18 +14,20 @@ BUSINESS_FIELDS = {
     "longitude": "double",
 }
 
-REVIEWS = (
-    "review_id string, user_id string, business_id string, text string, stars int, posted_at timestamp"
-)
-REVIEW_CHANGES = (
-    "change_id bigint, review_id string, deleted boolean, user_id string, business_id string, "
-    "text string, stars int, posted_at timestamp, changed_at timestamp"
-)
-SCORED_SENTENCES = (
-    "review_id string, sentence_idx int, user_id string, business_id string, topic int, score double, "
-    "posted_at timestamp"
-)
-REQUESTS = "request_id bigint, user_id string, cuisine string, location string, requested_at timestamp"
+STREAM_SCHEMAS = {
+    "reviews": "review_id string, user_id string, business_id string, text string, stars int, posted_at timestamp",
+    "review_changes": (
+        "change_id bigint, review_id string, deleted boolean, user_id string, business_id string, "
+        "text string, stars int, posted_at timestamp, changed_at timestamp"
+    ),
+    "scored_sentences": (
+        "review_id string, sentence_idx int, user_id string, business_id string, topic int, score double, "
+        "posted_at timestamp"
+    ),
+    "recommendation_requests": (
+        "request_id bigint, user_id string, cuisine string, location string, requested_at timestamp"
+    ),
+}
 
 # The columns that the jobs need from each kind of table. Tables may have more.
 BUSINESS_COLUMNS = ["business_id", "categories", "latitude", "longitude"]

@@ -13,7 +13,7 @@ from tastegrid.operators.reviews import distinct_reviews
 from tastegrid.operators.text.keywords import keyword_opinions
 from tastegrid.operators.text.sentences import split_sentences
 from tastegrid.scale.joins import lookup_join
-from tastegrid.sources import schemas
+from tastegrid.sources.schemas import STREAM_SCHEMAS
 from tastegrid.streaming.sinks import BatchTable, append_to_files, for_each_batch
 
 FOLLOW_UP_WINDOW = timedelta(hours=168)
@@ -33,7 +33,8 @@ class CuisineFeeds:
 
     def read(self, cuisine: str | None = None) -> DataFrame:
         """All feeds, or one cuisine's, for which only its own folder is read."""
-        feeds = self.spark.read.schema(f"cuisine string, {schemas.REVIEWS}, feed string").parquet(f"{self.output}/feeds")
+        schema = f"cuisine string, {STREAM_SCHEMAS['reviews']}, feed string"
+        feeds = self.spark.read.schema(schema).parquet(f"{self.output}/feeds")
         if cuisine is not None:
             feeds = feeds.where((F.col("feed") == _feed_name(F.lit(cuisine))) & (F.col("cuisine") == cuisine))
         return feeds.drop("feed")

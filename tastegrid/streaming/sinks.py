@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tastegrid.scale.joins import lookup_join
 from tastegrid.scale.ranking import top_k
-from tastegrid.scale.scratch import scratch_folder, scratch_scope
+from tastegrid.scale.scratch import materialize, scratch_scope
 from tastegrid.sources.tables import Version, latest_version, versions, write_version
 
 # The batch number of what a table holds before its stream starts.
@@ -22,6 +22,7 @@ _STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -45,9 +46,7 @@ def for_each_batch(
 
     @scratch_scope()
     def handle(batch: DataFrame, batch_id: int) -> None:
-        folder = scratch_folder(spark)
-        batch.write.mode("append").parquet(folder)
-        process(spark.read.schema(batch.schema).parquet(folder), batch_id)
+        process(materialize(batch, spark), batch_id)
 
     return _start(spark, stream.writeStream.outputMode("update").foreachBatch(handle), checkpoint, interval)
 
