@@ -3,6 +3,8 @@ r"""Rules for cutting review text into sentences, tokens and terms.
 In Java, \p{Alpha}, \d, \w and \s match ASCII characters only, and several times faster than ranges.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -87,3 +89,10 @@ def terms(nouns: Column) -> Column:
     # Other scripts go before lower-casing, which would turn a few of their letters into ASCII ones.
     cleaned = F.regexp_replace(_joined(nouns), r"(?<!\S)\d++(?!\S)|\P{ASCII}", " ")
     return F.regexp_extract_all(F.lower(cleaned), F.lit(r"\w{2,}"), 0)
+
+
+def among(terms: str, known: Sequence[str]) -> Column:
+    """The entries of the array column `terms` that are in a bounded list of `known` terms."""
+    # One SQL text is far quicker to hand over than thousands of literals. Terms hold no quotes.
+    listed = "', '".join(known)
+    return F.expr(f"filter({terms}, term -> term IN ('{listed}'))")

@@ -1,4 +1,4 @@
-"""A trained tagger that reads context: naive Bayes over a word, its endings and its neighbours.
+"""A trained tagger that reads context: naive Bayes over a word, its ending and its neighbours.
 
 Training is one count over the corpus and tagging is a few lookups, so the model may be of any size.
 """
@@ -18,16 +18,25 @@ from tastegrid.sources.tables import read_table, write_table
 # The first class wins a tie, so a model that knows nothing calls every word a noun.
 WORD_CLASSES = ["NOUN", "ADJ", "ADV", "VERB", "OTHER"]
 
-_FEATURES = {
+# A language gains no new articles or pronouns, so a word that the model has never seen is not one.
+_CLOSED_CLASS = "OTHER"
+
+# These are counted over the corpus's tokens.
+_TOKEN_FEATURES = {
     "word": "word",
-    "last_two": "right(word, 2)",
-    "last_three": "right(word, 3)",
     "previous": "coalesce(lower(previous_token), '')",
     "next": "coalesce(lower(next_token), '')",
+    "neighbors": "lower(concat_ws(' ', previous_token, '_', next_token))",
 }
 
+# Endings are counted over the lexicon's entries. Counting tokens would let a few very common words
+# decide what an ending says about a new word.
+_ENDING = "right(word, 2)"
+
 # Every feature value starts with this many imagined sightings, spread like the classes overall.
-_SMOOTHING = 0.01
+# A word itself needs far fewer, because it rarely changes its class.
+_SMOOTHING = 1.0
+_WORD_SMOOTHING = 0.001
 
 
 @dataclass(frozen=True)
@@ -44,16 +53,17 @@ class ContextTagger:
     @classmethod
     def fit(cls, sentences: DataFrame, lexicon: DataFrame) -> "ContextTagger":
         """Learn from the corpus's tokens whose class the lexicon knows."""
-        examples = lookup_join(tokenize(sentences), lexicon.select("word", "pos"), "word")
-        features = ", ".join(f"'{name}', {value}" for name, value in {"prior": "''", **_FEATURES}.items())
         counts, totals = materialize_measured(
-            examples.selectExpr("pos", f"explode(map({features})) AS (feature, value)")
-            .groupBy("feature", "value")
-            .agg(F.count("*").alias("seen"), *(F.expr(f"count_if(pos = '{c}') AS {c}") for c in WORD_CLASSES)),
-            **{c: F.expr(f"1 + coalesce(max({c}), 0)") for c in WORD_CLASSES},
+            _count_features(sentences, lexicon), tokens=_class_totals("prior"), entries=_class_totals("ending")
         )
-        log_odds = [_log_odds(c, prior=totals[c] / sum(totals.values())) for c in WORD_CLASSES]
-        evidence = materialize(counts.select("feature", "value", F.array(*log_odds).alias("log_odds")))
+        feature = F.col("feature")
+        log_odds = (
+            F.when(feature == "prior", F.transform("counts", lambda count: F.log1p(count)))
+            .when(feature == "word", _log_odds(totals["tokens"], _WORD_SMOOTHING))
+            .when(feature == "ending", _log_odds(totals["entries"], _SMOOTHING))
+            .otherwise(_log_odds(totals["tokens"], _SMOOTHING))
+        )
+        evidence = materialize(counts.select("feature", "value", log_odds.alias("log_odds")))
         return cls(evidence, lexicon.select("word", "pos", "lemma"))
 
     @classmethod
@@ -65,26 +75,47 @@ class ContextTagger:
         write_table(self.lemmas, f"{folder}/lemmas")
 
     def __call__(self, sentences: DataFrame) -> DataFrame:
+        features = {"ending": _ENDING, **_TOKEN_FEATURES}
         prior = self.evidence.where("feature = 'prior'").select("log_odds").scalar()
         tokens = tokenize(sentences).withColumn("_prior", prior)
-        for name, value in _FEATURES.items():
+        for name, value in features.items():
             known = self.evidence.where(F.col("feature") == name).selectExpr("value AS _value", f"log_odds AS _{name}")
             tokens = lookup_join(tokens.withColumn("_value", F.expr(value)), known, "_value", "left")
-        clues = [f"_{name}" for name in ("prior", *_FEATURES)]
+        clues = [f"_{name}" for name in ("prior", *features)]
         tagged = tokens.withColumn("pos", _likeliest_class(clues)).drop("_value", *clues)
         return with_guessed_lemmas(lookup_join(tagged, self.lemmas, ["word", "pos"], "left"))
 
 
-def _log_odds(word_class: str, prior: float) -> Column:
-    """How much a feature value raises the class's probability; for the prior, that probability."""
-    share = (F.col(word_class) + _SMOOTHING * prior) / (F.col("seen") + _SMOOTHING)
-    return F.log(F.when(F.col("feature") == "prior", prior).otherwise(share / prior))
+def _count_features(sentences: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """The `counts` of each `feature` and `value`, as an array in the order of `WORD_CLASSES`."""
+    features = ", ".join(f"'{name}', {value}" for name, value in {"prior": "''", **_TOKEN_FEATURES}.items())
+    counts = F.array(*(F.count_if(F.col("pos") == word_class) for word_class in WORD_CLASSES))
+    return (
+        lookup_join(tokenize(sentences), lexicon.select("word", "pos"), "word")
+        .selectExpr("pos", f"stack({len(_TOKEN_FEATURES) + 1}, {features}) AS (feature, value)")
+        .unionByName(lexicon.selectExpr("pos", "'ending' AS feature", f"{_ENDING} AS value"))
+        .groupBy("feature", "value")
+        .agg(counts.alias("counts"))
+    )
+
+
+def _class_totals(feature: str) -> Column:
+    """The sightings of each class under one feature, plus one so that no class is impossible."""
+    counts = F.when(F.col("feature") == feature, F.col("counts"))
+    return F.array(*(1 + F.zeroifnull(F.sum(counts[i])) for i in range(len(WORD_CLASSES))))
+
+
+def _log_odds(totals: list[int], smoothing: float) -> Column:
+    """How much likelier a feature value is in each class than one that was never seen."""
+    imagined = [smoothing * total / sum(totals) for total in totals]
+    return F.array(*(F.log1p(F.col("counts")[i] / sightings) for i, sightings in enumerate(imagined)))
 
 
 def _likeliest_class(clues: list[str]) -> Column:
     scored = []
     for i, word_class in enumerate(WORD_CLASSES):
         score = " + ".join(f"coalesce({clue}[{i}], 0)" for clue in clues)
-        scored.append(F.expr(f"struct({score} AS score, {-i} AS precedence, '{word_class}' AS pos)"))
+        option = F.expr(f"struct({score} AS score, {-i} AS precedence, '{word_class}' AS pos)")
+        scored.append(F.when(F.col("_word").isNotNull(), option) if word_class == _CLOSED_CLASS else option)
     word = F.col("word")
     return F.when(is_number(word), "NUM").when(word.isNotNull(), F.greatest(*scored)["pos"])

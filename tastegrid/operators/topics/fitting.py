@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from tastegrid.operators.topics.lda import fit_lda
 from tastegrid.operators.topics.model import SEED, TOPIC_COUNT, TopicModel
-from tastegrid.operators.topics.nmf import SentenceMatrix
+from tastegrid.operators.topics.nmf import explained_share, fit_nmf
 from tastegrid.operators.topics.reports import top_terms, topic_coherence
+from tastegrid.operators.topics.sentence_matrix import SentenceMatrix
 from tastegrid.operators.topics.vocabulary import Vocabulary, Weighting
 from tastegrid.scale.scratch import materialize
 
@@ -40,11 +41,14 @@ class ModelSpec:
     def term_weighting(self) -> Weighting:
         return self.weighting or _USUAL_WEIGHTING[self.kind]
 
+    def fit(self, matrix: SentenceMatrix) -> TopicModel:
+        fit = fit_lda if self.kind == "lda" else fit_nmf
+        return fit(matrix, self.topic_count, self.seed)
+
 
 def fit_topics(corpus: DataFrame, vocabulary: Vocabulary, spec: ModelSpec = ModelSpec()) -> TopicModel:
-    if spec.kind == "lda":
-        return fit_lda(corpus, vocabulary, spec.topic_count, spec.seed, spec.term_weighting)
-    return SentenceMatrix(corpus, vocabulary, spec.term_weighting).factorize(spec.topic_count, spec.seed)
+    """Fit the model that `spec` describes to the corpus's terms."""
+    return spec.fit(SentenceMatrix(corpus, vocabulary, spec.term_weighting))
 
 
 def compare_models(corpus: DataFrame, vocabulary: Vocabulary, specs: Sequence[ModelSpec]) -> DataFrame:
@@ -54,14 +58,13 @@ def compare_models(corpus: DataFrame, vocabulary: Vocabulary, specs: Sequence[Mo
     over its topics, and `diversity` the share of its top terms that are distinct. Fit rises with
     size, so the `chosen` model is the most coherent of those that fit nearly as well as the best.
     """
-    tfidf = SentenceMatrix(corpus, vocabulary)
+    weightings = {"tfidf", *(spec.term_weighting for spec in specs)}
+    matrices = {weighting: SentenceMatrix(corpus, vocabulary, weighting) for weighting in weightings}
     fits, described = [], []
     for number, spec in enumerate(specs):
-        if (spec.kind, spec.term_weighting) == ("nmf", "tfidf"):
-            model = tfidf.factorize(spec.topic_count, spec.seed)
-        else:
-            model = fit_topics(corpus, vocabulary, spec)
-        fits.append((number, spec.kind, spec.topic_count, spec.term_weighting, tfidf.explained_share(model.matrix)))
+        model = spec.fit(matrices[spec.term_weighting])
+        share = explained_share(matrices["tfidf"], model.matrix)
+        fits.append((number, spec.kind, spec.topic_count, spec.term_weighting, share))
         described.append(top_terms(model.topic_terms(), vocabulary).withColumn("model", F.lit(number)))
 
     terms = materialize(reduce(DataFrame.unionByName, described))

@@ -1,73 +1,87 @@
-"""Latent Dirichlet allocation through MLlib, as the alternative to factorisation."""
+"""Latent Dirichlet allocation by variational EM (Blei, Ng and Jordan, 2003), the alternative to NMF.
 
-from dataclasses import dataclass
+MLlib's LDA can only start from random topics, from which it often merges clearly separate themes, and
+its result depends on the partitioning. This fit starts from a rough factorisation instead, and makes
+the same kind of passes over the `SentenceMatrix`.
+"""
 
 import numpy as np
-from pyspark.ml.clustering import LDA, LDAModel
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tastegrid.operators.topics.model import SEED, TOPIC_COUNT, TopicModel, check_topic_count
-from tastegrid.operators.topics.vocabulary import Vocabulary, Weighting, sparse_entries
-from tastegrid.scale.scratch import materialize_counted
-from tastegrid.sources.schemas import SENTENCE_KEY
+from tastegrid.operators.topics.model import SEED, TOPIC_COUNT, TopicModel
+from tastegrid.operators.topics.nmf import fit_nmf
+from tastegrid.operators.topics.sentence_matrix import SentenceMatrix, SparseRows
 
 # A sentence is about one or two topics, and a topic about a small part of the vocabulary.
 _SENTENCE_PRIOR = 0.1
 _TOPIC_PRIOR = 0.05
 
-# Online learning takes a step per mini-batch. Batches hold about this many sentences, but are never
-# so small that the steps together would cover less than the whole corpus.
-_STEPS = 30
-_BATCH_SENTENCES = 4_000
+# Sentences have few terms, so their mixes settle within this many steps.
+_INFERENCE_STEPS = 10
 
+# The factorisation that gives the starting topics stops at this relative gain.
+_ROUGH_TOLERANCE = 0.01
+
+# Probabilities keep this many decimals; beyond them the order of summation would show.
+_PROBABILITY_DECIMALS = 13
 
-@dataclass(frozen=True)
-class DirichletModel(TopicModel):
-    """Topics as probabilities over terms. `fitted` is None if there was nothing to learn from."""
 
-    fitted: LDAModel | None
+class DirichletModel(TopicModel):
+    """Topics as probabilities over terms. A sentence's weights add up to 1, or are 0 if it has no term."""
 
     def with_weights(self, corpus: DataFrame) -> DataFrame:
-        if self.fitted is None:
-            return corpus.withColumn("topic_weights", F.array_repeat(F.lit(0.0), len(self.topics)))
-        mixed = self.fitted.transform(self.vocabulary.vectorize(corpus, self.weighting))
-        return mixed.withColumn("topic_weights", vector_to_array("topic_weights")).drop("vector")
+        return self._weighed_by(_sentence_mixes, corpus)
 
 
 def fit_lda(
-    corpus: DataFrame,
-    vocabulary: Vocabulary,
+    matrix: SentenceMatrix,
     topic_count: int = TOPIC_COUNT,
     seed: int = SEED,
-    weighting: Weighting = "counts",
+    tolerance: float = 0.01,
+    max_passes: int = 50,
 ) -> DirichletModel:
-    """Fit `topic_count` topics, at least two, to the sentences that hold a vocabulary term."""
-    check_topic_count(topic_count)
-    topics = list(range(topic_count))
-    if not vocabulary.terms:
-        return DirichletModel(vocabulary, weighting, topics, np.zeros((topic_count, 0)), None)
-    indices, _ = sparse_entries("vector")
-    # Mini-batches are drawn by position, so a fixed layout makes the seed give the same topics again.
-    vectors, sentence_count = materialize_counted(
-        vocabulary.vectorize(corpus, weighting)
-        .where(F.size(indices) > 0)
-        .repartition(corpus.sparkSession.sparkContext.defaultParallelism, *SENTENCE_KEY)
-        .sortWithinPartitions(*SENTENCE_KEY)
-        .select("vector")
-    )
-    fitted = LDA(
-        featuresCol="vector",
-        topicDistributionCol="topic_weights",
-        k=topic_count,
-        seed=seed,
-        maxIter=_STEPS,
-        subsamplingRate=min(1.0, max(1 / _STEPS, _BATCH_SENTENCES / sentence_count)),
-        learningOffset=1.0,
-        docConcentration=[_SENTENCE_PRIOR],
-        optimizeDocConcentration=False,
-        topicConcentration=_TOPIC_PRIOR,
-    ).fit(vectors)
-    counts = fitted.topicsMatrix().toArray().T
-    return DirichletModel(vocabulary, weighting, topics, counts / counts.sum(axis=1, keepdims=True), fitted)
+    """Make passes until one moves less than `tolerance` of the topics' probability between terms."""
+    factors = fit_nmf(matrix, topic_count, seed, _ROUGH_TOLERANCE)
+    topics = factors.matrix
+    if topics.size:
+        topics = _probabilities(topics + _TOPIC_PRIOR * (topics.mean() or 1))
+        for _ in range(max_passes):
+            uses = matrix.add_up(_term_uses, topics, line_count=topics.shape[1])
+            previous, topics = topics, _probabilities(uses.T + _TOPIC_PRIOR)
+            if np.abs(topics - previous).sum() / 2 <= tolerance * topic_count:
+                break
+    return DirichletModel(matrix.vocabulary, matrix.weighting, factors.topics, topics.round(_PROBABILITY_DECIMALS))
+
+
+def _probabilities(weights: np.ndarray) -> np.ndarray:
+    return weights / weights.sum(axis=1, keepdims=True)
+
+
+def _term_uses(sentences: SparseRows, copies: np.ndarray, topics: np.ndarray) -> np.ndarray:
+    """How often each term is expected to have come from each topic."""
+    return sentences.sum_by_column(_attributed(sentences, topics) * copies[sentences.rows])
+
+
+def _sentence_mixes(sentences: SparseRows, topics: np.ndarray) -> np.ndarray:
+    uses = sentences.sum_by_row(_attributed(sentences, topics))
+    return _probabilities(uses + _SENTENCE_PRIOR) * uses.any(axis=1, keepdims=True)
+
+
+def _attributed(sentences: SparseRows, topics: np.ndarray) -> np.ndarray:
+    """Each entry's value divided among the topics, by how well they suit the term and its sentence."""
+
+    def divided(claims: np.ndarray) -> np.ndarray:
+        return claims * (sentences.values / claims.sum(axis=0))
+
+    term_chances = topics.take(sentences.columns, axis=1)
+    shares = divided(term_chances)
+    for _ in range(_INFERENCE_STEPS):
+        topic_chances = _exp_digamma(sentences.sum_by_row(shares).T + _SENTENCE_PRIOR)
+        shares = divided(term_chances * topic_chances.take(sentences.rows, axis=1))
+    return shares
+
+
+def _exp_digamma(x: np.ndarray) -> np.ndarray:
+    """To about four digits, by three steps of the recurrence and the asymptotic series."""
+    shifted = x + 2.5
+    return (shifted + 1 / (24 * shifted)) * np.exp(-1 / x - 1 / (x + 1) - 1 / (x + 2))

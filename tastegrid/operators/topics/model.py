@@ -1,6 +1,7 @@
 """What every topic model offers: its topics as a table, and topic weights for sentences."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -8,7 +9,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tastegrid.operators.topics.vocabulary import Vocabulary, Weighting
+from tastegrid.operators.topics.sentence_matrix import SparseRows
+from tastegrid.operators.topics.vocabulary import Vocabulary, Weighting, sparse_entries
 from tastegrid.sources.schemas import SENTENCE_KEY
 
 TOPIC_COUNT = 10
@@ -92,3 +94,18 @@ class TopicModel(ABC):
 
     def _by_topic(self, values: Column, name: str) -> Column:
         return F.inline(F.arrays_zip(F.lit(self.topics).cast("array<int>"), values)).alias("topic", name)
+
+    def _weighed_by(self, weigh: Callable[[SparseRows, np.ndarray], np.ndarray], corpus: DataFrame) -> DataFrame:
+        """`with_weights`, given a function from a batch of sentences and the matrix to their weights."""
+        shared = corpus.sparkSession.sparkContext.broadcast(self.matrix)
+
+        @F.arrow_udf("array<double>")
+        def topic_weights(indices: pa.Array, values: pa.Array) -> pa.Array:
+            topic_count, width = shared.value.shape
+            weights = weigh(SparseRows.of(indices, values, width), shared.value)
+            weights[weights <= NEGLIGIBLE_WEIGHT] = 0
+            offsets = np.arange(len(weights) + 1, dtype=np.int32) * topic_count
+            return pa.ListArray.from_arrays(offsets, weights.ravel())
+
+        vectors = self.vocabulary.vectorize(corpus, self.weighting)
+        return vectors.withColumn("topic_weights", topic_weights(*sparse_entries("vector"))).drop("vector")

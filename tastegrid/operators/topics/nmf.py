@@ -1,15 +1,12 @@
 """Non-negative matrix factorisation of sentences by terms, X = WH, with an elastic-net penalty.
 
-MLlib has no NMF, and its non-negative ALS ignores absent cells. Here H, whose size the vocabulary
-bounds, is broadcast; tasks solve their own rows of W exactly; and Spark adds up the products that the
-next H needs. X and W never leave the executors.
+MLlib has no NMF, and its non-negative ALS ignores absent cells. Here each pass over the
+`SentenceMatrix` solves the rows of W exactly, and adds up the products that the next H needs.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,10 +18,10 @@ from tastegrid.operators.topics.model import (
     check_topic_count,
     topic_numbers,
 )
-from tastegrid.operators.topics.nnls import SparseRows, solve_nonnegative
-from tastegrid.operators.topics.vocabulary import Vocabulary, Weighting, sparse_entries
+from tastegrid.operators.topics.nnls import solve_nonnegative
+from tastegrid.operators.topics.sentence_matrix import SentenceMatrix, SparseRows
+from tastegrid.operators.topics.vocabulary import Vocabulary
 from tastegrid.scale.joins import lookup_join
-from tastegrid.scale.scratch import materialize_measured
 
 # Both factors pay L1_PENALTY * sum(entries) + L2_PENALTY / 2 * sum(entries ** 2).
 L1_PENALTY = 0.05
@@ -34,27 +31,11 @@ L2_PENALTY = 0.05
 _WEIGHT_DECIMALS = 9
 
 
-def _best_factor(other_gram: np.ndarray, products: np.ndarray) -> np.ndarray:
-    """One factor's rows, given the other factor's Gram matrix and its products with X."""
-    return solve_nonnegative(other_gram + L2_PENALTY * np.eye(len(other_gram)), products - L1_PENALTY)
-
-
 class FactorModel(TopicModel):
     """Topics against which a sentence is weighed by penalised non-negative least squares."""
 
     def with_weights(self, corpus: DataFrame) -> DataFrame:
-        shared = corpus.sparkSession.sparkContext.broadcast((self.matrix, self.matrix @ self.matrix.T))
-
-        @F.arrow_udf("array<double>")
-        def weigh(indices: pa.Array, values: pa.Array) -> pa.Array:
-            topics, gram = shared.value
-            weights = _best_factor(gram, SparseRows.of(indices, values).dot(topics))
-            weights[weights <= NEGLIGIBLE_WEIGHT] = 0
-            offsets = np.arange(len(weights) + 1, dtype=np.int32) * len(topics)
-            return pa.ListArray.from_arrays(offsets, weights.ravel())
-
-        vectors = self.vocabulary.vectorize(corpus, self.weighting)
-        return vectors.withColumn("topic_weights", weigh(*sparse_entries("vector"))).drop("vector")
+        return self._weighed_by(_sentence_weights, corpus)
 
 
 def stored_topics(topic_terms: DataFrame, vocabulary: Vocabulary) -> FactorModel:
@@ -67,90 +48,72 @@ def stored_topics(topic_terms: DataFrame, vocabulary: Vocabulary) -> FactorModel
     return FactorModel(vocabulary, "tfidf", topics, matrix)
 
 
+def fit_nmf(
+    matrix: SentenceMatrix,
+    topic_count: int = TOPIC_COUNT,
+    seed: int = SEED,
+    tolerance: float = 1e-4,
+    max_passes: int = 100,
+) -> FactorModel:
+    """Alternate between W and H until a pass lowers the objective by less than `tolerance` of it."""
+    check_topic_count(topic_count)
+    topics = _starting_topics(matrix.vocabulary.doc_counts, topic_count, seed)
+    objective = np.inf
+    for _ in range(max_passes if topics.size else 0):
+        sums = _Sums.over(matrix, topics)
+        previous, objective = objective, sums.squared_error(matrix, topics) / 2 + sums.penalties(topics)
+        topics = _balanced(_best_factor(sums.gram, sums.products).T, sums)
+        if previous - objective <= tolerance * objective:
+            break
+    return FactorModel(matrix.vocabulary, matrix.weighting, list(range(topic_count)), topics.round(_WEIGHT_DECIMALS))
+
+
+def explained_share(matrix: SentenceMatrix, topics: np.ndarray) -> float:
+    """The share of X's squared norm that non-negative mixes of `topics` reproduce."""
+    if not matrix.squared_norm:
+        return 0.0
+    # At this length the penalties hardly matter, so models of any scale are judged alike.
+    topics = 1000 * topics / np.maximum(np.linalg.norm(topics, axis=1, keepdims=True), NEGLIGIBLE_WEIGHT)
+    return 1 - _Sums.over(matrix, topics).squared_error(matrix, topics) / matrix.squared_norm
+
+
 @dataclass(frozen=True)
 class _Sums:
-    """What one pass learns about the best W: X'W, W'W and the column sums of W."""
+    """What one pass learns about the best W for given topics: X'W, W'W and the column sums of W."""
 
     products: np.ndarray
     gram: np.ndarray
     totals: np.ndarray
 
-
-class SentenceMatrix:
-    """X, stored once as its distinct non-zero rows and how often each occurs."""
-
-    def __init__(self, corpus: DataFrame, vocabulary: Vocabulary, weighting: Weighting = "tfidf") -> None:
-        self.vocabulary = vocabulary
-        self.weighting = weighting
-        self._rows, found = materialize_measured(
-            vocabulary.vectorize(corpus, weighting).groupBy(*sparse_entries("vector")).count(),
-            squared_norm=F.expr("coalesce(sum(count * aggregate(values, 0D, (sum, x) -> sum + x * x)), 0)"),
-        )
-        self.squared_norm: float = found["squared_norm"]
-
-    def factorize(
-        self, topic_count: int = TOPIC_COUNT, seed: int = SEED, tolerance: float = 1e-4, max_passes: int = 100
-    ) -> FactorModel:
-        """Alternate between W and H until a pass lowers the objective by less than `tolerance` of it."""
-        check_topic_count(topic_count)
-        topics = _starting_topics(self.vocabulary.doc_counts, topic_count, seed)
-        objective = np.inf
-        for _ in range(max_passes if self.vocabulary.terms else 0):
-            sums = self._sums(topics)
-            previous, objective = objective, self._objective(topics, sums)
-            topics = _balanced(_best_factor(sums.gram, sums.products).T, sums)
-            if previous - objective <= tolerance * objective:
-                break
-        numbers = list(range(topic_count))
-        return FactorModel(self.vocabulary, self.weighting, numbers, topics.round(_WEIGHT_DECIMALS))
-
-    def objective(self, topics: np.ndarray) -> float:
-        """Half the squared error plus both penalties, for `topics` and the best W for them."""
-        return self._objective(topics, self._sums(topics))
-
-    def explained_share(self, topics: np.ndarray) -> float:
-        """The share of X's squared norm that non-negative mixes of `topics` reproduce."""
-        if not self.squared_norm:
-            return 0.0
-        # At this length the penalties hardly matter, so models of any scale are judged alike.
-        topics = 1000 * topics / np.maximum(np.linalg.norm(topics, axis=1, keepdims=True), NEGLIGIBLE_WEIGHT)
-        sums = self._sums(topics)
-        explained = 2 * np.sum(sums.products.T * topics) - np.sum(sums.gram * (topics @ topics.T))
-        return float(explained / self.squared_norm)
-
-    def _objective(self, topics: np.ndarray, sums: _Sums) -> float:
-        error = self.squared_norm - 2 * np.sum(sums.products.T * topics) + np.sum(sums.gram * (topics @ topics.T))
-        squares = np.trace(sums.gram) + np.sum(topics**2)
-        return float(error / 2 + L1_PENALTY * (sums.totals.sum() + topics.sum()) + L2_PENALTY / 2 * squares)
-
-    def _sums(self, topics: np.ndarray) -> _Sums:
-        """One pass over X. Each task stacks its three sums into one matrix and emits its non-zero lines."""
+    @classmethod
+    def over(cls, matrix: SentenceMatrix, topics: np.ndarray) -> "_Sums":
         topic_count, width = topics.shape
-        shape = (width + topic_count + 1, topic_count)
-        names = [f"topic_{i}" for i in range(topic_count)]
-        shared = self._rows.sparkSession.sparkContext.broadcast(topics)
-
-        def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            gram = shared.value @ shared.value.T
-            stacked = np.zeros(shape)
-            for batch in batches:
-                rows = SparseRows.of(batch["indices"], batch["values"])
-                weights = _best_factor(gram, rows.dot(shared.value))
-                counted = weights * batch["count"].to_numpy()[:, None]
-                stacked += np.vstack([rows.weighted_sums(counted, width), weights.T @ counted, counted.sum(axis=0)])
-            lines = np.flatnonzero(stacked.any(axis=1))
-            yield pa.record_batch([lines, *stacked[lines].T], ["line", *names])
-
-        lines = (
-            self._rows.mapInArrow(add_up, ", ".join(["line bigint", *(f"{name} double" for name in names)]))
-            .groupBy("line")
-            .sum(*names)
-            .toArrow()
-        )
-        shared.destroy()
-        stacked = np.zeros(shape)
-        stacked[lines["line"].to_numpy()] = np.column_stack(lines.columns[1:])
-        return _Sums(stacked[:width], stacked[width:-1], stacked[-1])
+        stacked = matrix.add_up(_stacked_sums, topics, line_count=width + topic_count + 1)
+        return cls(stacked[:width], stacked[width:-1], stacked[-1])
+
+    def squared_error(self, matrix: SentenceMatrix, topics: np.ndarray) -> float:
+        reproduced = 2 * np.sum(self.products.T * topics) - np.sum(self.gram * (topics @ topics.T))
+        return float(matrix.squared_norm - reproduced)
+
+    def penalties(self, topics: np.ndarray) -> float:
+        squares = np.trace(self.gram) + np.sum(topics**2)
+        return float(L1_PENALTY * (self.totals.sum() + topics.sum()) + L2_PENALTY / 2 * squares)
+
+
+def _stacked_sums(sentences: SparseRows, copies: np.ndarray, topics: np.ndarray) -> np.ndarray:
+    weights = _sentence_weights(sentences, topics)
+    counted = weights.T * copies
+    products = sentences.sum_by_column(sentences.values * counted[:, sentences.rows])
+    return np.vstack([products, counted @ weights, counted.sum(axis=1)])
+
+
+def _sentence_weights(sentences: SparseRows, topics: np.ndarray) -> np.ndarray:
+    return _best_factor(topics @ topics.T, sentences.sum_by_row(sentences.values * topics[:, sentences.columns]))
+
+
+def _best_factor(other_gram: np.ndarray, products: np.ndarray) -> np.ndarray:
+    """One factor's rows, given the other factor's Gram matrix and its products with X."""
+    return solve_nonnegative(other_gram + L2_PENALTY * np.eye(len(other_gram)), products - L1_PENALTY)
 
 
 def _starting_topics(doc_counts: np.ndarray, topic_count: int, seed: int) -> np.ndarray:

@@ -1,9 +1,6 @@
 """The NumPy step inside topic tasks: small non-negative least-squares problems, a batch at a time."""
 
-from dataclasses import dataclass
-
 import numpy as np
-import pyarrow as pa
 
 # Bounds the memory of one step, which holds a square matrix per row.
 _CELLS_PER_STEP = 2**22
@@ -11,33 +8,6 @@ _CELLS_PER_STEP = 2**22
 _SIGN_TOLERANCE = 1e-12
 
 
-@dataclass(frozen=True)
-class SparseRows:
-    """An Arrow batch of sparse vectors, as the row, column and value of each entry."""
-
-    row_count: int
-    rows: np.ndarray
-    columns: np.ndarray
-    values: np.ndarray
-
-    @classmethod
-    def of(cls, indices: pa.ListArray, values: pa.ListArray) -> "SparseRows":
-        rows = np.repeat(np.arange(len(indices)), indices.value_lengths().to_numpy())
-        return cls(len(indices), rows, indices.flatten().to_numpy(), values.flatten().to_numpy())
-
-    def dot(self, topics: np.ndarray) -> np.ndarray:
-        """Each row's inner product with each row of `topics`."""
-        products = np.zeros((self.row_count, len(topics)))
-        for i, topic in enumerate(topics):
-            products[:, i] = np.bincount(self.rows, self.values * topic[self.columns], self.row_count)
-        return products
-
-    def weighted_sums(self, weights: np.ndarray, width: int) -> np.ndarray:
-        """The transposed rows times `weights`: one line per column of the vectors."""
-        sums = [np.bincount(self.columns, self.values * weight[self.rows], width) for weight in weights.T]
-        return np.column_stack(sums)
-
-
 def solve_nonnegative(gram: np.ndarray, targets: np.ndarray) -> np.ndarray:
     """For each row t of `targets`, the w >= 0 that minimises w.gram.w / 2 - t.w.
 

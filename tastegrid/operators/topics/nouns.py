@@ -15,12 +15,7 @@ from pyspark.sql import functions as F
 from tastegrid.functions import text
 from tastegrid.functions.stars import comparable, if_on_scale
 from tastegrid.operators.topics.model import SEED
-from tastegrid.operators.topics.vocabulary import (
-    Vocabulary,
-    distinct_sentences,
-    sparse_entries,
-    without_stop_terms,
-)
+from tastegrid.operators.topics.vocabulary import Vocabulary, distinct_sentences, without_stop_terms
 from tastegrid.scale.joins import lookup_join
 from tastegrid.scale.ranking import top_k
 from tastegrid.scale.scratch import materialize, materialize_counted
@@ -48,11 +43,9 @@ def signature_terms(sentences: DataFrame, stop_words: DataFrame, k: int = 5) ->
     return heaviest.select("business_id", "rank", "term", "sentence_count", "weight", "mean_score")
 
 
-def _baskets(corpus: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Each sentence's set of vocabulary terms, as the column `terms`."""
-    names = F.split(F.lit(" ".join(vocabulary.terms)), " ")
-    indices, _ = sparse_entries("vector")
-    return vocabulary.vectorize(corpus, "counts").select(F.transform(indices, lambda i: names[i]).alias("terms"))
+def _known_terms(corpus: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Each sentence's `terms` that are in the vocabulary, in order and with repeats."""
+    return corpus.select(text.among("terms", vocabulary.terms).alias("terms"))
 
 
 def frequent_term_sets(corpus: DataFrame, vocabulary: Vocabulary, min_support: float = 0.002) -> DataFrame:
@@ -61,7 +54,8 @@ def frequent_term_sets(corpus: DataFrame, vocabulary: Vocabulary, min_support: f
     # Half a sentence below the exact threshold, so that floating point cannot move it.
     min_count = math.ceil(Fraction(str(min_support)) * sentences)
     miner = FPGrowth(itemsCol="terms", minSupport=(min_count - 0.5) / sentences)
-    return miner.fit(materialize(_baskets(corpus, vocabulary))).freqItemsets.select(
+    baskets = _known_terms(corpus, vocabulary).withColumn("terms", F.array_distinct("terms"))
+    return miner.fit(materialize(baskets)).freqItemsets.select(
         F.array_join(F.sort_array("items"), " ").alias("terms"),
         F.size("items").alias("set_size"),
         F.col("freq").alias("sentence_count"),
@@ -72,12 +66,12 @@ def frequent_term_sets(corpus: DataFrame, vocabulary: Vocabulary, min_support: f
 def related_terms(corpus: DataFrame, vocabulary: Vocabulary, k: int = 5, seed: int = SEED) -> DataFrame:
     """Each vocabulary term's `k` closest others by the cosine of their Word2Vec vectors."""
     spark = corpus.sparkSession
-    baskets, basket_count = materialize_counted(_baskets(corpus, vocabulary).where("size(terms) > 1"))
-    if basket_count == 0:
+    contexts, context_count = materialize_counted(_known_terms(corpus, vocabulary).where("size(terms) > 1"))
+    if context_count == 0:
         return spark.createDataFrame([], _RELATED_SCHEMA)
-    trainers = min(spark.sparkContext.defaultParallelism, math.ceil(basket_count / _SENTENCES_PER_TRAINER))
+    trainers = min(spark.sparkContext.defaultParallelism, math.ceil(context_count / _SENTENCES_PER_TRAINER))
     learner = Word2Vec(inputCol="terms", vectorSize=32, minCount=1, maxIter=3, numPartitions=trainers, seed=seed)
-    vectors = learner.fit(baskets).getVectors().select("word", vector_to_array("vector").alias("vector"))
+    vectors = learner.fit(contexts).getVectors().select("word", vector_to_array("vector").alias("vector"))
 
     # The vocabulary bounds the model, so every task can hold it and rank its own share of the terms.
     model = vectors.toArrow().sort_by("word")

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tastegrid.functions.text import among
 from tastegrid.operators.topics.vocabulary import Vocabulary
 from tastegrid.scale.joins import lookup_join
 from tastegrid.scale.ranking import top_k
@@ -27,7 +28,7 @@ def topic_coherence(corpus: DataFrame, ranked_terms: DataFrame, topic_key: Seque
     """
     watched = ranked_terms.select("term").distinct().toArrow()["term"].to_pylist()
     together = (
-        corpus.select(F.filter("terms", lambda term: term.isin(watched)).alias("terms"))
+        corpus.select(among("terms", watched).alias("terms"))
         .groupBy(F.sort_array(F.array_distinct("terms")).alias("terms"))
         .count()
         .withColumn("term", F.explode("terms"))

@@ -14,6 +14,9 @@ _CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+# Without a marker of its own for null, the reader would also take a quoted empty text for null.
+_READ_OPTIONS = {**_CSV_OPTIONS, "nullValue": "\0"}
+
 # A field is wholly quoted with inner quotes doubled, or free of commas and quotes. The quantifiers
 # are possessive, so a long or unclosed field costs linear time and no stack.
 _FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^,"]*+)'
@@ -28,9 +31,9 @@ def read_business_csv(spark: SparkSession, path: str, multiline: bool = False) -
     have the same header. A value that does not fit its type becomes null. Set `multiline` only if
     quoted fields hold line breaks, because Spark then cannot split a file between tasks.
     """
-    header = require_columns(spark.read.options(**_CSV_OPTIONS).csv(path), BUSINESS_COLUMNS, path)
+    header = require_columns(spark.read.options(**_READ_OPTIONS).csv(path), BUSINESS_COLUMNS, path)
     schema = ", ".join(f"`{name}` {BUSINESS_FIELDS.get(name, 'string')}" for name in header.columns)
-    return spark.read.options(**_CSV_OPTIONS).csv(path, schema, multiLine=multiline, enforceSchema=False)
+    return spark.read.options(**_READ_OPTIONS).csv(path, schema, multiLine=multiline, enforceSchema=False)
 
 
 def write_business_csv(businesses: DataFrame, path: str) -> None:

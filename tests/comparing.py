@@ -14,8 +14,9 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         database.execute("SET TimeZone = 'UTC'")
         for table in Path(data_dir).glob("*.parquet"):
             files = table / "*.parquet" if table.is_dir() else table
-            database.execute(f"CREATE VIEW {table.stem} AS FROM '{files}'")
-        return database.execute(sql).to_arrow_table()
+            # Parquet statistics leave NaN out, and DuckDB would drop range checks on their word.
+            database.execute(f"CREATE VIEW {table.stem} AS FROM read_parquet('{files}', can_have_nan = true)")
+        return database.sql(sql).to_arrow_table()
 
 
 def rows(frame: DataFrame, *columns: str) -> list[tuple]:

@@ -16,8 +16,10 @@ def _queries_with_sql() -> dict[str, tuple[Callable, str]]:
     for sibling in pkgutil.iter_modules(queries.__path__, f"{queries.__name__}."):
         if sibling.name.endswith("_sql"):
             statements = vars(importlib.import_module(sibling.name))
-            functions = inspect.getmembers(importlib.import_module(sibling.name.removesuffix("_sql")), callable)
-            found |= {name: (query, statements[name.upper()]) for name, query in functions if name.upper() in statements}
+            module = importlib.import_module(sibling.name.removesuffix("_sql"))
+            for name, query in inspect.getmembers(module, inspect.isfunction):
+                if inspect.getmodule(query) is module and name.upper() in statements:
+                    found[name] = (query, statements[name.upper()])
     return found
 
 

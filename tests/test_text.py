@@ -23,6 +23,7 @@ def lexicon(spark):
     words = [
         *((word, "ADJ", word, polarity, 0.75, None) for word, polarity in polarities.items()),
         *((word, "OTHER", word, None, None, None) for word in ("the", "and", "we")),
+        ("thing", "NOUN", "thing", None, None, None),
         ("hated", "VERB", "hate", -0.75, None, None),
         ("was", "VERB", "be", None, None, None),
         ("really", "ADV", "really", None, None, 1.25),

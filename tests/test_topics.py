@@ -117,9 +117,10 @@ def test_planted_themes_are_recovered_and_named(themed, spec):
     assert found == {aspect: set(words) for aspect, words in THEMES.items()}
 
 
-def test_the_fit_does_not_depend_on_partitioning(themed):
+@pytest.mark.parametrize("kind", ["nmf", "lda"])
+def test_the_fit_does_not_depend_on_partitioning(themed, kind):
     corpus, vocabulary = themed
-    first, second = (fit_topics(rows, vocabulary, ModelSpec("nmf", 3)) for rows in (corpus, corpus.repartition(7)))
+    first, second = (fit_topics(rows, vocabulary, ModelSpec(kind, 3)) for rows in (corpus, corpus.repartition(7)))
     np.testing.assert_allclose(first.matrix, second.matrix, atol=2e-9)
 
 
