@@ -27,7 +27,9 @@ NEGATORS = ["no", "not", "never"]
 
 
 def ascii_only(text: Column) -> Column:
-    return F.regexp_replace(text, r"\P{ASCII}", "")
+    """The text without its non-ASCII characters. Most texts have none, which is far cheaper to check."""
+    is_ascii = (F.length(text) == F.octet_length(text)) & F.is_valid_utf8(text)
+    return F.when(is_ascii, text).otherwise(F.regexp_replace(text, r"\P{ASCII}", ""))
 
 
 def sentence_pieces(text: Column) -> Column:

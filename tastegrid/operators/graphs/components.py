@@ -1,82 +1,79 @@
 """Connected components by repeated contraction.
 
-Each step merges every node into a pseudo-randomly chosen node at most two hops away, so the graph
-shrinks geometrically whatever its diameter (Lacki, Mirrokni and Wlodarczyk, "Connected Components
-at Scale via Local Contractions", 2018). Hubs only meet aggregations and skew-safe joins.
+In each step the nodes get a pseudo-random priority. Every task connects what it can with the edges
+that it holds, and every node merges into the first of all nodes that any task connected it to. So the
+graph shrinks geometrically whatever its diameter (Lacki, Mirrokni and Wlodarczyk, "Connected
+Components at Scale via Local Contractions", 2018). Hubs only meet aggregations and skew-safe joins.
 """
 
-from collections.abc import Hashable
-
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tastegrid.scale.joins import lookup_join
-from tastegrid.scale.scratch import materialize, materialize_counted
-
-# Once contraction has left at most this many edges, another step costs more than finishing in memory.
-FINISH_EDGES = 20_000
+from tastegrid.scale.blocks import map_blocks
+from tastegrid.scale.joins import JoinKey, lookup_join
+from tastegrid.scale.scratch import materialize, materialize_measured
 
 
-def connected_components(edges: DataFrame, finish_edges: int = FINISH_EDGES) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Label the ends of undirected edges (`source`, `target`) as rows of `node` and `component`.
 
     A component is named after an arbitrary one of its nodes. Loops are ignored, so a node with no
     other edge gets no row.
     """
-    steps: list[DataFrame] = []
-    edges, edge_count = materialize_counted(_simplified(edges))
-    while edge_count > finish_edges:
-        leaders = materialize(_choose_leaders(edges, seed=len(steps)))
-        steps.append(leaders)
-        contracted = _follow(_follow(edges, "source", leaders), "target", leaders)
-        edges, edge_count = materialize_counted(_simplified(contracted))
+    return _leaders(edges.select("source", "target").where("source != target"), step=0).toDF("node", "component")
 
-    labels = _finish(edges)
-    for leaders in reversed(steps):
-        labels = _follow(leaders, "leader", labels)
-    return labels.select("node", F.col("leader").alias("component"))
 
-
-def _simplified(edges: DataFrame) -> DataFrame:
-    return (
-        edges.where("source != target")
-        .selectExpr("least(source, target) AS source", "greatest(source, target) AS target")
-        .distinct()
+def _leaders(edges: DataFrame, step: int) -> DataFrame:
+    """Each `node` with a `leader` that its whole component shares."""
+    proposals = map_blocks(
+        edges.select("*", *(F.xxhash64(F.lit(step), end).alias(f"{end}_priority") for end in edges.columns)),
+        _propose_leaders,
+        edges.toDF("node", "leader").schema,
     )
-
-
-def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
-    """Each node's choice among itself and its neighbours, followed one hop further."""
-    favourite = f"if(xxhash64({seed}, source) < xxhash64({seed}, target), source, target) AS favourite"
-    choices = materialize(
-        edges.selectExpr("explode(array(source, target)) AS node", favourite)
-        .groupBy("node")
-        .agg(F.expr(f"min_by(favourite, xxhash64({seed}, favourite)) AS leader"))
+    choices, found = materialize_measured(
+        proposals.groupBy("node").agg(
+            F.min_by("leader", F.xxhash64(F.lit(step), "leader")).alias("leader"),
+            (F.min("leader") != F.max("leader")).alias("disputed"),
+        ),
+        disputed=F.bool_or("disputed"),
     )
-    return _follow(choices, "leader", choices)
-
-
-def _follow(frame: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
-    """Replace the nodes in `column` by their leaders. Nodes without one stay."""
-    renamed = leaders.select(F.col("node").alias(column), F.col("leader").alias("_next"))
-    joined = lookup_join(frame, renamed, column, "left")
-    return joined.withColumn(column, F.coalesce("_next", column)).drop("_next")
-
-
-def _finish(edges: DataFrame) -> DataFrame:
-    """Union-find over a graph that is known to be small."""
-    table = edges.toArrow()
-    parent: dict[Hashable, Hashable] = {}
-
-    def root(node: Hashable) -> Hashable:
-        while parent.setdefault(node, node) != node:
-            parent[node] = parent[parent[node]]
-            node = parent[node]
-        return node
-
-    for source, target in zip(table["source"].to_pylist(), table["target"].to_pylist()):
-        parent[root(source)] = root(target)
-    node_type = table.schema.field("source").type
-    labels = {"node": pa.array(parent, node_type), "leader": pa.array(map(root, parent), node_type)}
-    return edges.sparkSession.createDataFrame(pa.table(labels))
+    choices = choices.drop("disputed")
+    if not found["disputed"]:
+        return choices
+
+    leaders = materialize(_followed(choices, choices))
+    contracted = edges
+    for end in edges.columns:
+        contracted = JoinKey(edges, end).join(contracted, leaders.toDF(end, f"{end}_leader"))
+    contracted = (
+        contracted.where("source_leader != target_leader")
+        .selectExpr("least(source_leader, target_leader) AS source", "greatest(source_leader, target_leader) AS target")
+        .distinct()
+    )
+    return materialize(_followed(leaders, _leaders(materialize(contracted), step + 1)))
+
+
+def _followed(leaders: DataFrame, onward: DataFrame) -> DataFrame:
+    """Replace each leader by its own leader in `onward`, if it has one."""
+    joined = lookup_join(leaders, onward.toDF("leader", "onward_leader"), "leader", "left")
+    return joined.select("node", F.coalesce("onward_leader", "leader").alias("leader"))
+
+
+def _propose_leaders(edges: pa.Table) -> pa.Table:
+    """For each node of a block of edges, the first node by priority that these edges connect it to."""
+    ends = pa.concat_arrays([*edges["source"].chunks, *edges["target"].chunks])
+    order = np.argsort(np.concatenate([edges["source_priority"], edges["target_priority"]]))
+    encoded = ends.take(order).dictionary_encode()
+    numbers = np.empty_like(order)
+    numbers[order] = encoded.indices
+    source, target = numbers.reshape(2, -1)
+
+    leader = np.arange(len(encoded.dictionary))
+    while (source != target).any():
+        np.minimum.at(leader, np.maximum(source, target), np.minimum(source, target))
+        while (leader[leader] != leader).any():
+            leader = leader[leader]
+        source, target = leader[source], leader[target]
+    return pa.table({"node": encoded.dictionary, "leader": encoded.dictionary.take(leader)})

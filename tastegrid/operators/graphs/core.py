@@ -1,22 +1,18 @@
 """The k-core of the graph of users and businesses."""
 
-from collections.abc import Iterator
 from functools import partial
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tastegrid.operators.graphs.visits import degrees
-from tastegrid.scale.joins import lookup_join
+from tastegrid.scale.blocks import map_blocks
+from tastegrid.scale.joins import JoinKey
 from tastegrid.scale.scratch import materialize_counted
 
 _SIDES = ["user", "business"]
 
-# How many Arrow batches a task holds at once.
-_BATCHES_PER_BLOCK = 50
-
 
 def dense_core(visits: DataFrame, min_links: int = 3) -> DataFrame:
     """The distinct `visits` within the largest set whose members all have `min_links` links inside it.
@@ -25,25 +21,24 @@ def dense_core(visits: DataFrame, min_links: int = 3) -> DataFrame:
     pass removes nothing. Tasks follow the knock-on effects among their own links, which saves passes.
     """
     links, link_count = materialize_counted(visits)
+    keys = {side: JoinKey(links, f"{side}_id") for side in _SIDES}
     while True:
         counted = links.select("user_id", "business_id")
-        for side in _SIDES:
-            counted = lookup_join(counted, degrees(links, side), f"{side}_id")
-        links, survivor_count = materialize_counted(counted.mapInArrow(partial(_peel, min_links), counted.schema))
+        for side, key in keys.items():
+            counted = key.join(counted, degrees(links, side))
+        links, survivor_count = materialize_counted(map_blocks(counted, partial(_peel, min_links), counted.schema))
         if survivor_count == link_count:
             return links.select("user_id", "business_id", "user_degree", "business_degree")
         link_count = survivor_count
 
 
-def _peel(min_links: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _peel(min_links: int, links: pa.Table) -> pa.Table:
     """Removals in other blocks are not seen, so degrees stay too high and no link goes wrongly."""
-    while held := list(islice(batches, _BATCHES_PER_BLOCK)):
-        block = pa.Table.from_batches(held)
-        nodes = [block[f"{side}_id"].combine_chunks().dictionary_encode().indices.to_numpy() for side in _SIDES]
-        spare = [block[f"{side}_degree"].to_numpy() - min_links for side in _SIDES]
-        removed, removed_before = np.zeros(len(block), dtype=bool), -1
-        while removed.sum() > removed_before:
-            removed_before = removed.sum()
-            for node, allowance in zip(nodes, spare):
-                removed |= np.bincount(node, removed)[node] > allowance
-        yield from block.filter(~removed).to_batches()
+    nodes = [links[f"{side}_id"].combine_chunks().dictionary_encode().indices.to_numpy() for side in _SIDES]
+    spare = [links[f"{side}_degree"].to_numpy() - min_links for side in _SIDES]
+    removed, removed_before = np.zeros(len(links), dtype=bool), -1
+    while removed.sum() > removed_before:
+        removed_before = removed.sum()
+        for node, allowance in zip(nodes, spare):
+            removed |= np.bincount(node, removed)[node] > allowance
+    return links.filter(~removed)

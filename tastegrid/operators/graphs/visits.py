@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastegrid.operators.graphs.components import connected_components
-from tastegrid.scale.joins import lookup_join
+from tastegrid.scale.joins import JoinKey, lookup_join
 from tastegrid.scale.ranking import with_unique_id
 from tastegrid.scale.scratch import materialize
 
@@ -32,10 +32,8 @@ class VisitGraph:
     def of(cls, visits: DataFrame, min_degree: int) -> "VisitGraph":
         """Count degrees over all distinct `visits`, then keep the nodes with at least `min_degree`."""
         visits = materialize(visits)
-        users, businesses = (
-            with_unique_id(degrees(visits, kind, min_degree), kind) for kind in ("user", "business")
-        )
-        links = lookup_join(lookup_join(visits, users, "user_id"), businesses, "business_id")
+        users, businesses = (with_unique_id(degrees(visits, kind, min_degree), kind) for kind in ("user", "business"))
+        links = JoinKey(visits, "business_id").join(lookup_join(visits, users, "user_id"), businesses)
         return cls(users, businesses, materialize(links.drop("user_id", "business_id")))
 
 
@@ -48,12 +46,8 @@ def degrees(visits: DataFrame, kind: str, at_least: int = 1) -> DataFrame:
 def audience_groups(reviews: DataFrame) -> DataFrame:
     """Every user and business with its connected group, named by the group's smallest business id."""
     edges = reviews.selectExpr("'u' || user_id AS source", "'b' || business_id AS target")
-    nodes = materialize(
-        connected_components(edges).selectExpr(
-            "if(startswith(node, 'u'), 'user', 'business') AS kind",
-            "substring(node, 2) AS node_id",
-            "component AS label",
-        )
+    nodes = connected_components(edges).selectExpr(
+        "if(startswith(node, 'u'), 'user', 'business') AS kind", "substring(node, 2) AS node_id", "component AS label"
     )
     groups = nodes.groupBy("label").agg(
         F.expr("min(node_id) FILTER (WHERE kind = 'business') AS component"),

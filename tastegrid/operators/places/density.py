@@ -33,12 +33,11 @@ _AXIS_CELLS = 2**28
 _MIN_RADIUS = 1e-5
 _MAX_RADII = 100
 
-_POINT = ["radius", "business_id"]
+_POINT_KEY = ["radius", "business_id"]
+_POINT = [*_POINT_KEY, "latitude", "longitude"]
 
 
-def cluster_businesses(
-    businesses: DataFrame, radius: float = RADIUS, min_points: int = MIN_POINTS
-) -> DataFrame:
+def cluster_businesses(businesses: DataFrame, radius: float = RADIUS, min_points: int = MIN_POINTS) -> DataFrame:
     """Give each business with usable coordinates a `cluster` and a `role`: core, border or noise.
 
     A core has at least `min_points` businesses, itself included, within `radius`. Clusters are
@@ -101,19 +100,19 @@ def _cluster(points: DataFrame, radii: Sequence[float], min_points: int) -> Data
     """One row per radius and weighted point, with its coordinates, cluster and role."""
     points = materialize(_in_cells(points, radii))
     fringe = materialize(_non_cores(points, min_points))
-    cores = lookup_join(points, fringe.select(*_POINT), _POINT, "anti")
-    cells = materialize(_cluster_cells(cores))
-
-    in_reach = lookup_join(_with_nearby_cells(fringe), cells, "cell").where(boxes.REACHES_BOX).drop("box")
-    adopted = _meet(in_reach, cores).groupBy(*_POINT).agg(F.min("cluster").alias("cluster"))
-    columns = [*_POINT, "latitude", "longitude"]
-    core_rows = lookup_join(cores, cells.select("cell", "cluster"), "cell").selectExpr(
-        *columns, "cluster", "'core' AS role"
-    )
-    fringe_rows = fringe.join(adopted, _POINT, "left").selectExpr(
-        *columns, f"coalesce(cluster, {NOISE}) AS cluster", "if(cluster IS NULL, 'noise', 'border') AS role"
+    cores = lookup_join(points, fringe.select(*_POINT_KEY), _POINT_KEY, "anti")
+    cores = lookup_join(cores, materialize(_cluster_cells(cores)), "cell")
+    adopted = (
+        _meet(fringe, cores)
+        .select(*_POINT, "cluster")
+        .unionByName(fringe.select(*_POINT), allowMissingColumns=True)
+        .groupBy(*_POINT)
+        .agg(
+            F.expr(f"coalesce(min(cluster), {NOISE}) AS cluster"),
+            F.expr("if(count(cluster) = 0, 'noise', 'border') AS role"),
+        )
     )
-    return core_rows.unionByName(fringe_rows)
+    return cores.selectExpr(*_POINT, "cluster", "'core' AS role").unionByName(adopted)
 
 
 def _in_cells(points: DataFrame, radii: Sequence[float]) -> DataFrame:
@@ -134,18 +133,18 @@ def _with_nearby_cells(rows: DataFrame) -> DataFrame:
 
 
 def _meet(probes: DataFrame, points: DataFrame) -> DataFrame:
-    """Pair each probe with the `weight` of those points in its `cell` that are within the radius.
+    """Pair each probe with those points in its `cell` that are within the radius.
 
     Probes come from thin cells only, so a point meets a bounded number of them.
     """
-    others = points.selectExpr("cell", "weight", "latitude AS other_lat", "longitude AS other_lon")
-    return lookup_join(others, materialize(probes), "cell").where(
+    others = points.drop(*_POINT_KEY).withColumnsRenamed({"latitude": "other_lat", "longitude": "other_lon"})
+    return lookup_join(others, probes.select(*_POINT, "cell"), "cell").where(
         boxes.within_radius("latitude - other_lat", "longitude - other_lon")
     )
 
 
 def _non_cores(points: DataFrame, min_points: int) -> DataFrame:
-    """The points with fewer than `min_points` neighbours.
+    """The points with fewer than `min_points` neighbours, with a row for each `cell` that they reach.
 
     Cells that a point's circle covers count whole. Cells that it cuts are only searched if they can
     still change the answer.
@@ -156,34 +155,31 @@ def _non_cores(points: DataFrame, min_points: int) -> DataFrame:
         lookup_join(_with_nearby_cells(thin), cells, "cell")
         .where(boxes.REACHES_BOX)
         .withColumn("covered", F.expr(boxes.COVERS_BOX))
-        .groupBy(*_POINT, "latitude", "longitude", "home")
+        .groupBy(*_POINT)
         .agg(
             F.expr("sum(if(covered, members, 0)) AS at_least"),
             F.expr("sum(members) AS at_most"),
-            F.expr("collect_list(cell) FILTER (WHERE NOT covered) AS cut_cells"),
+            F.expr("collect_list(struct(cell, covered)) AS reached"),
         )
         .where(F.col("at_least") < min_points)
+        .select(*_POINT, "at_least", "at_most", F.inline("reached"))
     )
-    probes = doubtful.where(F.col("at_most") >= min_points).selectExpr(
-        *_POINT, "latitude", "longitude", "explode(cut_cells) AS cell"
-    )
-    counted = _meet(probes, points).groupBy(*_POINT).agg(F.sum("weight").alias("counted"))
+    probes = doubtful.where(~F.col("covered") & (F.col("at_most") >= min_points))
+    counted = _meet(probes, points).groupBy(*_POINT_KEY).agg(F.sum("weight").alias("counted"))
     return (
-        doubtful.join(counted, _POINT, "left")
+        doubtful.join(counted, _POINT_KEY, "left")
         .where(F.expr("at_least + coalesce(counted, 0)") < min_points)
-        .selectExpr(*_POINT, "latitude", "longitude", "home AS cell")
+        .select(*_POINT, "cell")
     )
 
 
 def _cluster_cells(cores: DataFrame) -> DataFrame:
-    """Each `cell` that holds cores, with their `box` and `cluster`."""
+    """Each `cell` that holds cores, with their `cluster`."""
     cells = materialize(
         cores.groupBy("radius", "cell").agg(F.min("business_id").alias("first_id"), boxes.bounding_box())
     )
     components = _connect_cells(cells, cores).withColumnRenamed("node", "cell")
-    labelled = lookup_join(cells, components, "cell", "left").withColumn(
-        "component", F.coalesce("component", "cell")
-    )
+    labelled = cells.join(components, "cell", "left").withColumn("component", F.coalesce("component", "cell"))
     # Clusters are more than a radius apart, so the size of the globe bounds this window.
     number = F.row_number().over(Window.partitionBy("radius").orderBy("first_id")) - 1
     numbers = (
@@ -191,7 +187,7 @@ def _cluster_cells(cores: DataFrame) -> DataFrame:
         .agg(F.min("first_id").alias("first_id"))
         .select("component", number.alias("cluster"))
     )
-    return labelled.join(numbers, "component").select("cell", "box", "cluster")
+    return labelled.join(numbers, "component").select("cell", "cluster")
 
 
 def _connect_cells(cells: DataFrame, cores: DataFrame) -> DataFrame:

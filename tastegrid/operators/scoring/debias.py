@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tastegrid.operators.graphs.linear_system import solve
 from tastegrid.operators.scoring.ratings import business_ratings
-from tastegrid.scale.joins import lookup_join
+from tastegrid.scale.joins import JoinKey, lookup_join
 from tastegrid.scale.ranking import with_unique_id
 from tastegrid.scale.scratch import materialize, materialize_measured
 
@@ -15,9 +15,9 @@ _TOLERANCE = 1e-8
 
 
 def debiased_scores(ratings: DataFrame, shrinkage: float = SHRINKAGE) -> DataFrame:
-    """Explain each of the `user_ratings` as the overall mean plus an offset of the user plus an offset
-    of the business's aspect, by ridge regression. `adjusted_score` is the mean plus the latter.
+    """Each business aspect's `adjusted_score`: the overall mean of the `user_ratings` plus its offset.
 
+    Ridge regression explains a rating as that mean, an offset of its user and one of what was rated.
     The best offset of a user follows from those of what they rated. Substituting it leaves a smaller
     system over business aspects only, which needs half as many iterations.
     """
@@ -30,16 +30,17 @@ def debiased_scores(ratings: DataFrame, shrinkage: float = SHRINKAGE) -> DataFra
         ),
         "user",
     )
-    keys = rated.select("business_id", "aspect", "key")
+    keyed = lookup_join(ratings, rated.select("business_id", "aspect", "key"), ["business_id", "aspect"])
     links = materialize(
-        lookup_join(lookup_join(ratings, keys, ["business_id", "aspect"]), users, "user_id").select(
-            "user", "key", "inertia", (surplus - F.col("user_surplus") / F.col("inertia")).alias("target")
-        )
+        JoinKey(ratings, "user_id")
+        .join(keyed, users)
+        .select("user", "key", "inertia", (surplus - F.col("user_surplus") / F.col("inertia")).alias("target"))
     )
+    by_key, by_user = JoinKey(links, "key"), JoinKey(links, "user")
 
     def through_users(offsets: DataFrame) -> DataFrame:
-        absorbed = lookup_join(links, offsets, "key").groupBy("user").agg(F.expr("sum(value / inertia) AS value"))
-        return lookup_join(links, absorbed, "user").select("key", "value")
+        absorbed = by_key.join(links, offsets).groupBy("user").agg(F.expr("sum(value / inertia) AS value"))
+        return by_user.join(links, absorbed).select("key", "value")
 
     equations = links.groupBy("key").agg((F.count("*") + shrinkage).alias("diagonal"), F.sum("target").alias("target"))
     offsets = solve(materialize(equations), through_users, _TOLERANCE)

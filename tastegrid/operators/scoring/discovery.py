@@ -22,9 +22,10 @@ from tastegrid.scale.scratch import materialize, materialize_counted
 
 MIN_RATERS = 5
 
-# How many of their best businesses users may have rated already and still be served in each attempt.
-# Whoever is left after these has hundreds of ratings, and scores all of their market's candidates.
-_ALLOWANCES = (11, 500)
+# How many of their best businesses users may have rated already and still be served by the first
+# attempt, and how much more each later attempt allows. A user's cost so grows with their own ratings.
+_FIRST_ALLOWANCE = 11
+_ALLOWANCE_GROWTH = 32
 
 # Widens a cell's bounds by more than the floating-point error of a weighted mean.
 _MARGIN = 1e-12
@@ -41,39 +42,41 @@ def recommend_unrated(
     candidates = matrix.businesses.where(F.col("audience") >= min_raters).select(
         *matrix.business_key, "business_score"
     )
-    shares = (
+    users, user_count = materialize_counted(
         preference_weights(matrix)
         .withColumn("total", sum_over_aspects("weight[{i}]"))
-        .select(*matrix.user_key, "weight", per_aspect("weight[{i}] / total").alias("share"))
+        .select(*matrix.user_key, "visit_count", "weight", per_aspect("weight[{i}] / total").alias("share"))
     )
-    users, user_count = materialize_counted(shares)
-    lists = []
-    for allowance in _ALLOWANCES:
-        offers = _shortlisted_offers(users, user_count, candidates, matrix.market, k + allowance, tolerance)
-        picks = materialize(_best_unrated(offers, matrix, k))
-        users, user_count = materialize_counted(users.join(picks.where(F.col("rank") == k), matrix.user_key, "anti"))
-        lists.append(picks.join(users, matrix.user_key, "anti") if user_count else picks)
+    lists, allowance = [], _FIRST_ALLOWANCE
+    while True:
+        offers, offered = _shortlisted_offers(users, user_count, candidates, matrix.market, k + allowance, tolerance)
+        picks = materialize(_best_unrated(offers, offered, matrix, k))
+        served = picks.where(F.col("rank") == k)
+        users, user_count = materialize_counted(
+            users.where(F.col("visit_count") > allowance).join(served, matrix.user_key, "anti")
+        )
         if user_count == 0:
-            break
-    else:
-        lists.append(_best_unrated(_scored(lookup_join(candidates, users, matrix.market)), matrix, k))
-    return reduce(DataFrame.unionByName, lists)
-
-
-def _scored(offers: DataFrame) -> DataFrame:
-    return offers.withColumn("satisfaction", comparable(weighted_business_score()))
+            return reduce(DataFrame.unionByName, lists, picks)
+        lists.append(lookup_join(picks, users.select(*matrix.user_key), matrix.user_key, "anti"))
+        allowance *= _ALLOWANCE_GROWTH
 
 
-def _best_unrated(offers: DataFrame, matrix: RatingMatrix, k: int) -> DataFrame:
-    unrated = offers.join(matrix.pairs, [*matrix.user_key, "business_id"], "anti")
+def _best_unrated(offers: DataFrame, offered: DataFrame, matrix: RatingMatrix, k: int) -> DataFrame:
+    """Few businesses are `offered` at all, so the `offers` need only be checked against few ratings."""
+    pair_key = [*matrix.user_key, "business_id"]
+    rated = matrix.by_business.join(matrix.pairs.select(*pair_key), offered, "semi")
+    unrated = offers.join(materialize(rated), pair_key, "anti")
     best = top_k(unrated, matrix.user_key, [F.desc("satisfaction"), "business_id"], k)
     return best.select(*matrix.user_key, "rank", "business_id", "satisfaction")
 
 
 def _shortlisted_offers(
     users: DataFrame, user_count: int, candidates: DataFrame, market: list[str], depth: int, tolerance: float
-) -> DataFrame:
-    """Scored pairs that hold each user's `depth` best, and only such as beat all that were left out."""
+) -> tuple[DataFrame, DataFrame]:
+    """Scored pairs that hold each user's `depth` best, and the businesses that are on any shortlist.
+
+    The pairs are only such as beat all that were left out.
+    """
     cell_key = [*market, "cell"]
     shortlists = candidates.withColumn("cell", F.lit(""))
     users = users.withColumn("cell", F.lit(""))
@@ -89,7 +92,9 @@ def _shortlisted_offers(
             *cell_key, "business_id", "business_score", *_bounds()
         )
         shortlists = _pruned(materialize(bounded), cell_key, depth, tolerance)
-    return _scored(lookup_join(users, materialize(shortlists), cell_key)).where(_makes_the_cut("satisfaction"))
+    shortlists = materialize(shortlists)
+    offers = lookup_join(users, shortlists, cell_key).withColumn("satisfaction", comparable(weighted_business_score()))
+    return offers.where(_makes_the_cut("satisfaction")), shortlists.select(*market, "business_id").distinct()
 
 
 def _resolutions(user_count: int) -> list[int]:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastegrid.functions.aspects import per_aspect
-from tastegrid.scale.joins import lookup_join
+from tastegrid.scale.joins import JoinKey, lookup_join
 from tastegrid.scale.scratch import materialize
 
 
@@ -30,6 +30,9 @@ class RatingMatrix:
         self.user_key = [*market, "user_id"]
         self.business_key = [*market, "business_id"]
         self.pairs = materialize(pairs)
+        self.by_user = JoinKey(self.pairs, self.user_key)
+        self.by_business = JoinKey(self.pairs, self.business_key)
+        self.by_market = JoinKey(self.pairs, self.market)
 
     @classmethod
     def of(cls, sentences: DataFrame) -> "RatingMatrix":
@@ -55,12 +58,9 @@ class RatingMatrix:
 
     @cached_property
     def users(self) -> DataFrame:
-        """Per user: the businesses rated at all, `visit_count`, and per aspect, `user_aspect_count`."""
-        return materialize(
-            self.pairs.groupBy(*self.user_key).agg(
-                F.count("*").alias("visit_count"), per_aspect("count(score[{i}])").alias("user_aspect_count")
-            )
-        )
+        """Per user and aspect, `user_aspect_count`: at how many businesses they rated it."""
+        counts = per_aspect("count(score[{i}])").alias("user_aspect_count")
+        return materialize(self.pairs.groupBy(*self.user_key).agg(counts))
 
     @cached_property
     def totals(self) -> DataFrame:
@@ -71,10 +71,10 @@ class RatingMatrix:
         return materialize(users.union(businesses).groupBy(*self.market).agg(*counts))
 
     def with_businesses(self, rows: DataFrame) -> DataFrame:
-        return lookup_join(rows, self.businesses, self.business_key)
+        return self.by_business.join(rows, self.businesses)
 
     def with_users(self, rows: DataFrame) -> DataFrame:
-        return lookup_join(rows, self.users, self.user_key)
+        return self.by_user.join(rows, self.users)
 
     def with_totals(self, rows: DataFrame) -> DataFrame:
-        return lookup_join(rows, self.totals, self.market)
+        return self.by_market.join(rows, self.totals)

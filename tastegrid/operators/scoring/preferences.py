@@ -9,12 +9,12 @@ from tastegrid.functions.aspects import per_aspect, sum_over_aspects
 from tastegrid.operators.scoring.matrix import RatingMatrix
 from tastegrid.operators.scoring.ratings import TRAINING_END
 from tastegrid.operators.scoring.weights import UNRATED_DEMAND, rating_deltas
-from tastegrid.scale.joins import lookup_join
-from tastegrid.scale.scratch import materialize_measured
+from tastegrid.scale.joins import JoinKey, lookup_join
+from tastegrid.scale.scratch import materialize, materialize_measured
 
 
 def preference_weights(matrix: RatingMatrix) -> DataFrame:
-    """Per user, the `per_aspect` arrays `concern`, `requirement` and their product `weight`.
+    """Per user, `visit_count` and the `per_aspect` arrays `concern`, `requirement` and their product `weight`.
 
     Concern compares how often the user rates an aspect with how often businesses are rated on it.
     Requirement is the user's mean delta, or a small stand-in if they never rated the aspect. Weights
@@ -28,6 +28,7 @@ def preference_weights(matrix: RatingMatrix) -> DataFrame:
         rating_deltas(matrix)
         .groupBy(*matrix.user_key)
         .agg(
+            F.count("*").alias("visit_count"),
             per_aspect("(count(score[{i}]) + 1) / count(*)").alias("habit"),
             per_aspect("avg(delta[{i}])").alias("mean_delta"),
         )
@@ -36,6 +37,7 @@ def preference_weights(matrix: RatingMatrix) -> DataFrame:
         lookup_join(users, markets, matrix.market)
         .select(
             *matrix.user_key,
+            "visit_count",
             per_aspect("habit[{i}] * rarity[{i}]").alias("concern"),
             per_aspect("coalesce(mean_delta[{i}], stand_in[{i}])").alias("requirement"),
         )
@@ -63,13 +65,14 @@ def evaluate_predictions(sentences: DataFrame, training_end: datetime = TRAINING
         mean=F.avg(F.when(is_training, F.col("score"))),
     )
     matrix = RatingMatrix.of(sentences.where(is_training))
-    new_pairs = (
+    new_pairs = materialize(
         sentences.where(~is_training)
         .groupBy("user_id", "business_id")
         .agg(F.avg("score").alias("actual"))
         .join(matrix.pairs, ["user_id", "business_id"], "anti")
     )
-    tested = matrix.with_businesses(lookup_join(new_pairs, preference_weights(matrix), "user_id"))
+    tested = lookup_join(new_pairs, preference_weights(matrix), "user_id")
+    tested = JoinKey(new_pairs, "business_id").join(tested, matrix.businesses)
     predictions = {
         "global_mean": F.lit(found["mean"]).cast("double"),
         "business_mean": weighted_business_score("1"),

@@ -10,7 +10,7 @@ from tastegrid.functions.aspects import aspect_rows, sum_over_aspects
 from tastegrid.functions.stars import LOWEST, comparable, star_score
 from tastegrid.operators.scoring.matrix import RatingMatrix
 from tastegrid.operators.scoring.weights import aspect_weights
-from tastegrid.scale.joins import lookup_join
+from tastegrid.scale.joins import JoinKey
 from tastegrid.scale.ranking import top_k
 from tastegrid.scale.scratch import materialize
 
@@ -26,28 +26,46 @@ class Recommender:
 
     def __init__(self, matrix: RatingMatrix) -> None:
         self.matrix = matrix
-        self.weights = aspect_weights(matrix)
+        self._weights = aspect_weights(matrix)
+        self._pairs = materialize(
+            self._weights.select(
+                *matrix.user_key,
+                "business_id",
+                sum_over_aspects("weight[{i}]").alias("pair_weight"),
+                sum_over_aspects("weight[{i}] * business_score[{i}]").alias("weighted_score"),
+            )
+        )
+        self._users = materialize(
+            self._pairs.groupBy(*matrix.user_key).agg(
+                F.count("*").alias("pair_count"),
+                F.sum("pair_weight").alias("weight_sum"),
+                comparable(F.min("weighted_score") / F.sum("pair_weight")).alias("low"),
+                comparable(F.max("weighted_score") / F.sum("pair_weight")).alias("high"),
+            )
+        )
+
+    def _with_weight_sum(self, pairs: DataFrame) -> DataFrame:
+        return self.matrix.by_user.join(pairs, self._users.select(*self.matrix.user_key, "weight_sum"))
 
     @cached_property
     def satisfaction(self) -> DataFrame:
         """Each rated pair's weighted business scores, over the user's total weight at all businesses."""
-        share = sum_over_aspects("weight[{i}] * business_score[{i}]") / F.col("weight_sum")
-        columns = [*self.matrix.user_key, "business_id", comparable(share).alias("satisfaction")]
-        return materialize(self.weights.select(*columns))
+        share = comparable(F.col("weighted_score") / F.col("weight_sum")).alias("satisfaction")
+        return self._with_weight_sum(self._pairs).select(*self.matrix.user_key, "business_id", share)
 
     @cached_property
     def _ranges(self) -> DataFrame:
         """Each market's `low` and `high` satisfaction. Any unrated pair brings the low end to 0."""
-        rated = self.satisfaction.groupBy(*self.matrix.market).agg(
-            F.count("*").alias("pairs"), F.min("satisfaction").alias("low"), F.max("satisfaction").alias("high")
+        rated = self._users.groupBy(*self.matrix.market).agg(
+            F.min("pair_count").alias("fewest_pairs"), F.min("low").alias("low"), F.max("high").alias("high")
         )
         return self.matrix.with_totals(rated).selectExpr(
-            *self.matrix.market, "if(pairs / user_count < business_count, 0, low) AS low", "high"
+            *self.matrix.market, "if(fewest_pairs < business_count, 0, low) AS low", "high"
         )
 
     def _with_predicted_score(self, pairs: DataFrame) -> DataFrame:
         score = star_score(F.col("satisfaction"), F.col("low"), F.col("high"))
-        ranged = lookup_join(pairs, self._ranges, self.matrix.market)
+        ranged = self.matrix.by_market.join(pairs, self._ranges)
         return ranged.withColumn("predicted_score", score).drop("low", "high")
 
     def predictions(self) -> DataFrame:
@@ -63,7 +81,7 @@ class Recommender:
         user_key = self.matrix.user_key
         pairs = self.satisfaction
         if users is not None:
-            pairs = lookup_join(pairs, users.distinct(), users.columns, "semi")
+            pairs = JoinKey(self._pairs, users.columns).join(pairs, users.distinct(), "semi")
         liked = (
             top_k(pairs, user_key, [F.desc("satisfaction"), "business_id"], k)
             .groupBy(*user_key)
@@ -77,7 +95,7 @@ class Recommender:
             .agg(F.expr("sort_array(collect_list(business_id)) AS padding"))
         )
         lists = (
-            lookup_join(liked, padding, self.matrix.market)
+            self.matrix.by_market.join(liked, padding)
             .selectExpr(
                 *user_key,
                 "best",
@@ -96,8 +114,8 @@ class Recommender:
         """What each aspect contributes to the satisfaction of each recommendation."""
         pair_key = [*self.matrix.user_key, "business_id"]
         return (
-            self.recommend(k)
-            .join(self.weights, pair_key)
+            self._with_weight_sum(self.recommend(k).select(*pair_key, "rank"))
+            .join(self._weights, pair_key)
             .select(*pair_key, "rank", "weight_sum", aspect_rows("score", "business_score", "weight"))
             .where("weight IS NOT NULL")
             .selectExpr(

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from tastegrid.functions.aspects import per_aspect, sum_over_aspects
 from tastegrid.operators.scoring.matrix import RatingMatrix
-from tastegrid.scale.joins import lookup_join
 from tastegrid.scale.scratch import materialize
 
 # Stands in for the delta's numerator when a user has never rated an aspect.
@@ -66,19 +65,23 @@ def requirements(matrix: RatingMatrix) -> DataFrame:
         if(user_aspect_count[{i}] > 0,
            delta_sum[{i}] / user_aspect_count[{i}],
            try_divide(fallback_sum[{i}], rater_count[{i}]))""")
-    return matrix.with_users(lookup_join(matrix.pairs, sums, matrix.business_key)).withColumns(
+    return matrix.with_users(matrix.by_business.join(matrix.pairs, sums)).withColumns(
         {"requirement": requirement, "fallback": per_aspect("user_aspect_count[{i}] = 0")}
     )
 
 
 def aspect_weights(matrix: RatingMatrix) -> DataFrame:
-    """The rated pairs with `score`, `business_score`, `weight` and the user's total `weight_sum`.
+    """The rated pairs with `score`, `business_score` and `weight`.
 
     A pair also has weight on aspects that the user rated only elsewhere.
     """
     weight = per_aspect("concern[{i}] * requirement[{i}]").alias("weight")
-    weights = materialize(
-        _with_concern(requirements(matrix)).select(*matrix.user_key, "business_id", "score", "business_score", weight)
-    )
+    pairs = _with_concern(requirements(matrix))
+    return pairs.select(*matrix.user_key, "business_id", "score", "business_score", weight)
+
+
+def with_weight_sums(weights: DataFrame, matrix: RatingMatrix) -> DataFrame:
+    """Add `weight_sum` to the `aspect_weights`: the user's total over all businesses and aspects."""
+    weights = materialize(weights)
     sums = weights.groupBy(*matrix.user_key).agg(F.sum(sum_over_aspects("weight[{i}]")).alias("weight_sum"))
-    return lookup_join(weights, sums, matrix.user_key)
+    return matrix.by_user.join(weights, sums)

@@ -8,7 +8,7 @@ from tastegrid.functions.text import guessed_class, is_number
 from tastegrid.operators.graphs.components import connected_components
 from tastegrid.operators.graphs.linear_system import solve
 from tastegrid.operators.text.sentences import split_sentences, tokenize
-from tastegrid.scale.joins import lookup_join
+from tastegrid.scale.joins import JoinKey, lookup_join
 from tastegrid.scale.scratch import materialize
 
 _SPREAD_TOLERANCE = 1e-10
@@ -39,13 +39,14 @@ def spread_polarity(sentences: DataFrame, lexicon: DataFrame) -> DataFrame:
     """
     links = materialize(_adjective_links(sentences, lexicon))
     among_unlisted = links.where("anchor IS NULL")
+    by_other = JoinKey(among_unlisted, "other")
     words = links.groupBy("word").agg(
         F.sum("links").alias("link_count"), F.expr("coalesce(sum(links * anchor), 0) AS pull")
     )
     words = materialize(words.join(_anchored_words(links), "word", "semi"))
 
     def from_neighbors(polarities: DataFrame) -> DataFrame:
-        at_other_end = lookup_join(among_unlisted, polarities.withColumnRenamed("key", "other"), "other")
+        at_other_end = by_other.join(among_unlisted, polarities.withColumnRenamed("key", "other"))
         return at_other_end.selectExpr("word AS key", "links * value AS value")
 
     equations = words.selectExpr("word AS key", "link_count AS diagonal", "pull AS target")

@@ -13,24 +13,26 @@ from tastegrid.scale.scratch import materialize_measured
 # "Not good" is less bad than "good" is good.
 NEGATION_FACTOR = -0.5
 
-# The roles that a token can have in the word lists, and the roles that each list takes.
-_ROLES = ["stop noun", "NOUN", "ADJ", "ADV", "VERB"]
+# No sentence's polarity lies outside this range.
+FULL_RANGE = (-1.0, 1.0)
+
+# The tokens that each word list takes.
 _WORD_LISTS = {
-    "nouns": ["stop noun", "NOUN"],
-    "features": ["NOUN"],
-    "adjectives": ["ADJ"],
-    "adverbs": ["ADV"],
-    "verbs": ["VERB"],
+    "nouns": "pos = 'NOUN'",
+    "features": "pos = 'NOUN' AND NOT is_stop_word",
+    "adjectives": "pos = 'ADJ' AND NOT is_stop_word",
+    "adverbs": "pos = 'ADV' AND NOT is_stop_word",
+    "verbs": "pos = 'VERB' AND NOT is_stop_word",
 }
 
 
 def sentence_words(sentences: DataFrame, tagger: Tagger, stop_words: DataFrame) -> DataFrame:
     """Add the arrays `nouns`, `features`, `adjectives`, `adverbs` and `verbs`, in reading order.
 
-    Repeats stay. Words on the 'opinion' stop list are left out of all but `nouns`.
+    Nouns are listed by lemma and the others as written. Repeats stay. Words on the 'opinion' stop list
+    are left out of all but `nouns`.
     """
-    tokens = _with_list_entries(tagger(sentences), stop_words)
-    return _split_entries(per_sentence(sentences, tokens, [_all_entries()], _has_entry()))
+    return per_sentence(sentences, _with_stop_flags(tagger(sentences), stop_words), _word_lists(), _is_listed())
 
 
 def sentence_sentiment(sentences: DataFrame, lexicon: DataFrame) -> DataFrame:
@@ -44,16 +46,20 @@ def mine_sentences(
 ) -> DataFrame:
     """`sentence_words` and `sentence_sentiment` in one pass. The lexicon is also the default tagger."""
     tokens = (tagger or lexicon_tagger(lexicon))(sentences)
-    tokens = with_opinions(_with_list_entries(tokens, stop_words), lexicon)
-    measures = [_all_entries(), *sentiment_measures()]
-    return _split_entries(per_sentence(sentences, tokens, measures, _has_entry() | has_opinion()))
+    tokens = with_opinions(_with_stop_flags(tokens, stop_words), lexicon)
+    return per_sentence(sentences, tokens, _word_lists() + sentiment_measures(), _is_listed() | has_opinion())
 
 
 def with_scores(sentences: DataFrame) -> DataFrame:
     """Set `score` from 1 to 5 by where each `polarity` lies in the range of all these sentences."""
-    table, extremes = materialize_measured(sentences.drop("score"), low=F.min("polarity"), high=F.max("polarity"))
-    low, high = (F.lit(extremes[end]).cast("double") for end in ("low", "high"))
-    return table.withColumn("score", star_score(F.col("polarity"), low, high))
+    table, found = materialize_measured(sentences.drop("score"), low=F.min("polarity"), high=F.max("polarity"))
+    return with_scores_between(table, found["low"], found["high"])
+
+
+def with_scores_between(sentences: DataFrame, low: float | None, high: float | None) -> DataFrame:
+    """Set `score` from 1 to 5 by where each `polarity` lies from `low` to `high`."""
+    ends = (F.lit(end).cast("double") for end in (low, high))
+    return sentences.withColumn("score", star_score(F.col("polarity"), *ends))
 
 
 def with_opinions(tokens: DataFrame, lexicon: DataFrame) -> DataFrame:
@@ -93,32 +99,20 @@ def sentiment_measures() -> list[Column]:
     ]
 
 
-def _with_list_entries(tokens: DataFrame, stop_words: DataFrame) -> DataFrame:
-    """Give the tokens that belong in a word list an `entry`: nouns by lemma, the others as written."""
-    stops = stop_words.where("list_name = 'opinion'").selectExpr("word AS listed_form", "true AS is_stop_word")
-    keyed = tokens.withColumn("listed_form", F.expr("if(pos = 'NOUN', lemma, word)"))
-    role = F.when(F.col("is_stop_word"), F.when(F.col("pos") == "NOUN", _ROLES.index("stop noun")))
-    for word_class in _ROLES[1:]:
-        role = role.when(F.col("pos") == word_class, _ROLES.index(word_class))
-    entry = "if(role IS NULL, NULL, struct(token_idx, role, if(pos = 'NOUN', lemma, token) AS word))"
-    return (
-        lookup_join(keyed, stops.distinct(), "listed_form", "left")
-        .withColumn("role", role)
-        .withColumn("entry", F.expr(entry))
-    )
-
-
-def _has_entry() -> Column:
-    return F.col("entry").isNotNull()
-
+def _with_stop_flags(tokens: DataFrame, stop_words: DataFrame) -> DataFrame:
+    """Add `is_stop_word`, judging nouns by their lemma and other tokens by their word."""
+    stops = stop_words.where("list_name = 'opinion'").selectExpr("word AS form", "true AS is_stop_word")
+    formed = tokens.withColumn("form", F.expr("if(pos = 'NOUN', lemma, word)"))
+    return lookup_join(formed, stops.distinct(), "form", "left").fillna({"is_stop_word": False})
 
-def _all_entries() -> Column:
-    """Collecting one list and splitting it afterwards is markedly faster than collecting five."""
-    return F.sort_array(F.collect_list("entry")).alias("entries")
 
+def _is_listed() -> Column:
+    return F.expr(" OR ".join(_WORD_LISTS.values()))
 
-def _split_entries(sentences: DataFrame) -> DataFrame:
-    def words(roles: list[str]) -> Column:
-        return F.filter("entries", lambda entry: entry["role"].isin([_ROLES.index(role) for role in roles]))["word"]
 
-    return sentences.withColumns({name: words(roles) for name, roles in _WORD_LISTS.items()}).drop("entries")
+def _word_lists() -> list[Column]:
+    entry = F.expr("struct(token_idx, if(pos = 'NOUN', lemma, token) AS word)")
+    return [
+        F.sort_array(F.collect_list(F.when(F.expr(belongs), entry)))["word"].alias(name)
+        for name, belongs in _WORD_LISTS.items()
+    ]

@@ -9,7 +9,7 @@ import json
 import logging
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import asdict, dataclass
-from functools import reduce
+from functools import partial, reduce
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,16 +18,15 @@ from tastegrid.functions.aspects import STORED_TOPIC_ASPECTS, AspectMapping
 from tastegrid.operators.places.density import MIN_POINTS, RADIUS
 from tastegrid.operators.places.restaurants import choose_restaurants, locate_restaurants, reviews_of
 from tastegrid.operators.scoring.satisfaction import LIST_LENGTH
-from tastegrid.operators.text.opinions import with_scores
 from tastegrid.operators.topics.fitting import ModelSpec
 from tastegrid.operators.topics.vocabulary import VocabularyLimits, with_terms
-from tastegrid.plans.mining import mine_reviews
+from tastegrid.plans.mining import mine_reviews, write_scored
 from tastegrid.plans.recommendation import top_lists
 from tastegrid.plans.selection import DEFAULT_CUISINE, DEFAULT_LOCATION
 from tastegrid.plans.topics import with_fitted_topics, with_stored_topics
 from tastegrid.scale.scratch import scratch_scope
 from tastegrid.sources import files, schemas
-from tastegrid.sources.tables import input_path, latest_version, read_table, write_version
+from tastegrid.sources.tables import VersionWriter, input_path, latest_version, read_table, write_version
 
 STAGES = ["restaurants", "reviews", "sentences", "aspects", "recommendations"]
 
@@ -121,16 +120,14 @@ def _run_stages(spark: SparkSession, inputs: RunInputs, output: str, settings: R
     stop_words = _open(spark, inputs.stop_words, schemas.STOP_WORD_COLUMNS)
     topic_terms = _open(spark, inputs.topic_terms, schemas.TOPIC_TERM_COLUMNS) if inputs.topic_terms else None
 
-    def stage(name: str, build: Callable[..., DataFrame], *sources: Table, **options: Any) -> Stage:
-        return _ensure_stage(spark, output, name, build, sources, options)
-
+    stage = partial(_ensure_stage, spark, output)
     density = {"radius": settings.radius, "min_points": settings.min_points}
     restaurants = stage("restaurants", locate_restaurants, businesses, gazetteer, **density)
     yield restaurants
     market = {"cuisine": settings.cuisine, "location": settings.location}
     reviews = stage("reviews", _select, restaurants, all_reviews, **market)
     yield reviews
-    sentences = stage("sentences", _mine, reviews, lexicon, stop_words)
+    sentences = stage("sentences", mine_reviews, reviews, lexicon, stop_words, write=write_scored)
     yield sentences
     if topic_terms:
         options = {"mapping": settings.mapping, "limits": settings.limits}
@@ -146,10 +143,6 @@ def _select(restaurants: DataFrame, reviews: DataFrame, cuisine: str, location:
     return reviews_of(reviews, choose_restaurants(restaurants, cuisine, location))
 
 
-def _mine(reviews: DataFrame, lexicon: DataFrame, stop_words: DataFrame) -> DataFrame:
-    return with_scores(mine_reviews(reviews, lexicon, stop_words))
-
-
 def _apply_topics(sentences: DataFrame, stop_words: DataFrame, topic_terms: DataFrame, **options: Any) -> DataFrame:
     return with_stored_topics(with_terms(sentences), stop_words, topic_terms, **options)
 
@@ -167,8 +160,9 @@ def _ensure_stage(
     output: str,
     name: str,
     build: Callable[..., DataFrame],
-    sources: Sequence[Table],
-    options: dict[str, Any],
+    *sources: Table,
+    write: VersionWriter = write_version,
+    **options: Any,
 ) -> Stage:
     """Reuse the stage's table if it was completed by the same recipe; otherwise build a new version."""
     table = f"{output}/{name}"
@@ -179,6 +173,6 @@ def _ensure_stage(
     if not reused:
         with scratch_scope():
             rows = build(*(source.rows for source in sources), **options)
-            version = write_version(rows, table, {"recipe": recipe})
+            version = write(rows, table, {"recipe": recipe})
     rows = schemas.require_columns(version.read(spark), _STAGE_COLUMNS[name], table)
     return Stage(rows, files.fingerprint(spark, version.path), name, reused)

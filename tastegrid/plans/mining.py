@@ -1,14 +1,15 @@
 """The mining job: from reviews to a stored table of scored sentences."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
-from tastegrid.operators.text.opinions import mine_sentences, sentence_sentiment, with_scores
+from tastegrid.operators.text.opinions import FULL_RANGE, mine_sentences, sentence_sentiment, with_scores_between
 from tastegrid.operators.text.sentences import split_sentences
 from tastegrid.operators.text.tagging import Tagger
 from tastegrid.plans.upkeep import apply_review_changes
 from tastegrid.scale.scratch import scratch_scope
 from tastegrid.sources import schemas
-from tastegrid.sources.tables import read_table, write_table
+from tastegrid.sources.tables import Notes, Version, publish, read_table, write_draft
 
 
 def mine_reviews(
@@ -16,13 +17,28 @@ def mine_reviews(
 ) -> DataFrame:
     """The reviews' sentences with their sentiment, and given `stop_words` their word lists.
 
-    Review columns other than `text` are passed through. Scores are left to `with_scores`, because they
+    Review columns other than `text` are passed through. Scores are left to `write_scored`, because they
     depend on all sentences of the table.
     """
     sentences = split_sentences(reviews)
     if stop_words is None:
         return sentence_sentiment(sentences, lexicon)
-    return mine_sentences(sentences, lexicon, stop_words, tagger)
+    return mine_sentences(sentences, lexicon, stop_words, tagger).drop("features")
+
+
+def write_scored(sentences: DataFrame, table: str, notes: Notes | None = None) -> Version:
+    """Store sentences with a `score` from 1 to 5, by where each polarity lies in the range of them all.
+
+    A large corpus reaches both ends of the possible range. So the sentences are scored for that range
+    while the true one is measured, and only if the two differ does it take a second pass.
+    """
+    spark, extremes = sentences.sparkSession, Observation()
+    measured = sentences.observe(extremes, F.min("polarity").alias("low"), F.max("polarity").alias("high"))
+    draft = write_draft(with_scores_between(measured, *FULL_RANGE), table, notes)
+    true_range = extremes.get["low"], extremes.get["high"]
+    if true_range != FULL_RANGE:
+        draft = write_draft(with_scores_between(draft.read(spark), *true_range), table, notes)
+    return publish(spark, draft)
 
 
 @scratch_scope()
@@ -37,7 +53,7 @@ def run_mining(
     """Write the table `sentences` under `output`. Without `stop_words`, only sentiment is mined."""
     all_reviews = read_table(spark, reviews, schemas.REVIEW_COLUMNS)
     sentences = mine_reviews(all_reviews, *_word_tables(spark, lexicon, stop_words), tagger)
-    return write_table(with_scores(sentences), f"{output}/sentences")
+    return write_scored(sentences, f"{output}/sentences").read(spark)
 
 
 @scratch_scope()
@@ -59,7 +75,7 @@ def refresh_sentences(
         changes,
         f"{output}/sentences",
         derive=lambda reviews: mine_reviews(reviews, *word_tables, tagger),
-        finish=with_scores,
+        write=write_scored,
     )
 
 

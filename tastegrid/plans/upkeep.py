@@ -10,9 +10,7 @@ from tastegrid.operators.listings import upsert_listings
 from tastegrid.scale.scratch import materialize, scratch_scope
 from tastegrid.sources import schemas
 from tastegrid.sources.business_csv import parse_feed
-from tastegrid.sources.tables import latest_version, read_table, write_table, write_version
-
-Step = Callable[[DataFrame], DataFrame]
+from tastegrid.sources.tables import Notes, Version, VersionWriter, latest_version, read_table, write_table, write_version
 
 
 class Sorted(NamedTuple):
@@ -57,15 +55,19 @@ def check_reviews(spark: SparkSession, reviews: str, businesses: str, output: st
 @scratch_scope()
 def merge_review_changes(spark: SparkSession, changes: str, table: str) -> DataFrame:
     """Apply new, edited and deleted reviews to the stored review `table`."""
-    return apply_review_changes(spark, changes, table, finish=review_rules.distinct_reviews)
+    return apply_review_changes(spark, changes, table, derive=lambda reviews: reviews, write=_write_distinct)
+
+
+def _write_distinct(reviews: DataFrame, table: str, notes: Notes) -> Version:
+    return write_version(review_rules.distinct_reviews(reviews), table, notes)
 
 
 def apply_review_changes(
-    spark: SparkSession, changes: str, table: str, finish: Step, derive: Step = lambda reviews: reviews
+    spark: SparkSession, changes: str, table: str, derive: Callable[[DataFrame], DataFrame], write: VersionWriter
 ) -> DataFrame:
     """Replace the rows of changed reviews in a stored `table` by what `derive` makes of the new versions.
 
-    `finish` then gets the whole updated table. Each version of the table points to a ledger of the
+    `write` then stores the whole updated table. Each version of the table points to a ledger of the
     latest change applied to each review, deletions included. So changes that come again, or arrive in
     a later run than a newer one, have no effect, and the table and its ledger change together.
     """
@@ -80,7 +82,7 @@ def apply_review_changes(
 
     pending = materialize(review_rules.newer_than(pending, ledger))
     new_rows = derive(pending.where("NOT deleted").drop("deleted", "changed_at"))
-    updated = finish(review_rules.replace_by_review(stored, pending, new_rows))
+    updated = review_rules.replace_by_review(stored, pending, new_rows)
     ledger = review_rules.replace_by_review(ledger, pending, pending.select(*ledger_columns))
     ledger_path = write_version(ledger, f"{table}/ledger").path.removeprefix(f"{table}/")
-    return write_version(updated, table, {"ledger": ledger_path}).read(spark)
+    return write(updated, table, {"ledger": ledger_path}).read(spark)

@@ -59,6 +59,8 @@ QUALIFY row_number() OVER (PARTITION BY {key} ORDER BY distance_km, place_id) =
 
 GEO_CLUSTERS = f"SELECT business_id, cluster, role FROM ({clusters_by_radius(1)})"
 
+_RADII = [0.125, 0.25, 0.5, 1, 2]
+
 CLUSTER_RADIUS_SWEEP = f"""
 SELECT radius,
        count(DISTINCT cluster) FILTER (cluster >= 0) AS cluster_count,
@@ -66,8 +68,9 @@ SELECT radius,
        count(*) FILTER (role = 'border') AS border_count,
        count(*) FILTER (role = 'noise') AS noise_count,
        coalesce(max(members) FILTER (cluster >= 0), 0) AS largest_cluster
-FROM (SELECT *, count(*) OVER (PARTITION BY radius, cluster) AS members
-      FROM ({clusters_by_radius(0.125, 0.25, 0.5, 1, 2)}))
+FROM (SELECT unnest({_RADII}::DOUBLE[]) AS radius)
+LEFT JOIN (SELECT *, count(*) OVER (PARTITION BY radius, cluster) AS members
+           FROM ({clusters_by_radius(*_RADII)})) USING (radius)
 GROUP BY radius"""
 
 _CITIES = f"""

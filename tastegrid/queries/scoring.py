@@ -67,7 +67,9 @@ def user_requirement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def aspect_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Concern times requirement per user, business and aspect, and each user's total."""
-    cells = _cells(weights.aspect_weights(_matrix(spark, data_dir)), [*_PAIR, "weight_sum"], "weight")
+    matrix = _matrix(spark, data_dir)
+    pairs = weights.aspect_weights(matrix).drop("score", "business_score")
+    cells = _cells(weights.with_weight_sums(pairs, matrix), [*_PAIR, "weight_sum"], "weight")
     return cells.select(*_PAIR, "aspect", "weight", "weight_sum")
 
 

@@ -1,6 +1,12 @@
-"""The join of many fact rows to a lookup table, safe when one key holds a large share of the facts."""
+"""The join of many fact rows to a lookup table, safe when one key holds a large share of the facts.
+
+The lookup is broadcast if its size passes a check. Beyond that both sides are shuffled, with the hot
+keys salted. Adaptive execution alone would not do: it leaves a skewed join unsplit when one side is an
+aggregate on the join key, which is the usual case here.
+"""
 
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +18,9 @@ HOT_KEY_ROWS_SETTING = "spark.tastegrid.hotKeyRows"
 
 _DEFAULTS = {BROADCAST_BYTES_SETTING: 16 * 2**20, HOT_KEY_ROWS_SETTING: 250_000}
 
+# Hot keys are looked for in a sample in which each of them is expected at least this often.
+_HOT_KEY_SIGHTINGS = 200
+
 # Bounds the broadcast list of hot keys. A key beyond it holds under 1/10,000 of the facts.
 _MAX_HOT_KEYS = 10_000
 
@@ -19,8 +28,9 @@ _MAX_HOT_KEYS = 10_000
 _STREAM_SALTS = 16
 
 
-def _setting(frame: DataFrame, name: str) -> int:
-    return int(frame.sparkSession.conf.get(name, str(_DEFAULTS[name])))
+def lookup_join(facts: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
+    """Join `facts` to a `lookup` that has few rows per key. `how` is inner, left, semi or anti."""
+    return JoinKey(facts, on).join(facts, lookup, how)
 
 
 def fits_broadcast(frame: DataFrame) -> bool:
@@ -33,55 +43,64 @@ def fits_broadcast(frame: DataFrame) -> bool:
     return int(str(size)) <= _setting(frame, BROADCAST_BYTES_SETTING)
 
 
-def lookup_join(facts: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
-    """Join `facts` to a `lookup` that has few rows per key. `how` is inner, left, semi or anti.
+class JoinKey:
+    """The columns by which a fact table is joined. Its hot keys are counted once, and only if needed.
 
-    The lookup is broadcast if its size passes the check. A lookup that only seems large is written
-    out first to learn its true size. Beyond the limit both sides are shuffled, with hot keys salted.
-    Adaptive execution alone would not do: it leaves a skewed join unsplit when one side is an
-    aggregate on the join key, which is the usual case here.
+    Keep one for a table that is joined several times in a row or in a loop. `lookup_join` would count
+    again each time, and would have to run the earlier joins to do so.
     """
-    keys = [on] if isinstance(on, str) else list(on)
-    if not fits_broadcast(lookup):
-        lookup = materialize(lookup)
+
+    def __init__(self, facts: DataFrame, on: str | Sequence[str]) -> None:
+        self._facts = facts
+        self.columns = [on] if isinstance(on, str) else list(on)
+
+    def join(self, rows: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
+        """`lookup_join` for the fact table itself, or for `rows` that derive from it."""
         if not fits_broadcast(lookup):
-            return _salted_join(facts, lookup, keys, how)
-    return facts.join(F.broadcast(lookup), keys, how)
-
-
-def _salted_join(facts: DataFrame, lookup: DataFrame, keys: list[str], how: str) -> DataFrame:
-    if facts.isStreaming:
-        facts, lookup = (side.withColumn("_salts", F.lit(_STREAM_SALTS)) for side in (facts, lookup))
-    else:
-        hot_keys, hot_key_count = materialize_counted(_hot_keys(facts, keys))
-        if hot_key_count == 0:
-            return facts.join(lookup, keys, how)
-        facts, lookup = (_with_salt_count(side, hot_keys, keys) for side in (facts, lookup))
-    # Unlike a random number, the input partition gives a row the same salt when its task is retried.
-    facts = facts.withColumn("_salt", F.spark_partition_id() % F.col("_salts")).drop("_salts")
-    lookup = lookup.withColumn("_salt", F.expr("explode(sequence(0, _salts - 1))")).drop("_salts")
-    return facts.join(lookup, [*keys, "_salt"], how).drop("_salt")
-
-
-def _hot_keys(facts: DataFrame, keys: list[str]) -> DataFrame:
-    """The keys with too many rows for one task, null included, and how many ways to split each."""
-    rows_per_task = _setting(facts, HOT_KEY_ROWS_SETTING)
-    partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salts = F.least(F.ceil(F.col("_rows") / rows_per_task), F.lit(4 * partitions)).cast("int")
-    return (
-        facts.groupBy(*keys)
-        .agg(F.count("*").alias("_rows"))
-        .where(F.col("_rows") > rows_per_task)
-        .orderBy(F.desc("_rows"))
-        .limit(_MAX_HOT_KEYS)
-        .select(*(F.col(key).alias(f"_hot_{key}") for key in keys), salts.alias("_salts"))
-    )
-
-
-def _with_salt_count(side: DataFrame, hot_keys: DataFrame, keys: list[str]) -> DataFrame:
-    same_key = [F.col(key).eqNullSafe(F.col(f"_hot_{key}")) for key in keys]
-    return (
-        side.join(F.broadcast(hot_keys), same_key, "left")
-        .drop(*(f"_hot_{key}" for key in keys))
-        .fillna({"_salts": 1})
-    )
+            # It may only seem large. Writing it out tells its true size.
+            lookup = materialize(lookup)
+            if not fits_broadcast(lookup):
+                return self._shuffle_join(rows, lookup, how)
+        return rows.join(F.broadcast(lookup), self.columns, how)
+
+    def _shuffle_join(self, rows: DataFrame, lookup: DataFrame, how: str) -> DataFrame:
+        if rows.isStreaming:
+            rows, lookup = (side.withColumn("_salts", F.lit(_STREAM_SALTS)) for side in (rows, lookup))
+        elif self._hot_keys is None:
+            return rows.join(lookup, self.columns, how)
+        else:
+            rows, lookup = (self._with_salt_count(side) for side in (rows, lookup))
+        # Unlike a random number, the input partition gives a row the same salt when its task is retried.
+        rows = rows.withColumn("_salt", F.spark_partition_id() % F.col("_salts")).drop("_salts")
+        lookup = lookup.withColumn("_salt", F.expr("explode(sequence(0, _salts - 1))")).drop("_salts")
+        return rows.join(lookup, [*self.columns, "_salt"], how).drop("_salt")
+
+    @cached_property
+    def _hot_keys(self) -> DataFrame | None:
+        """The keys with too many rows for one task, null included, and how many ways to split each."""
+        rows_per_task = _setting(self._facts, HOT_KEY_ROWS_SETTING)
+        fraction = min(1.0, _HOT_KEY_SIGHTINGS / rows_per_task)
+        most_salts = 4 * int(self._facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        hot_keys, count = materialize_counted(
+            self._facts.select(*self.columns)
+            .sample(fraction, seed=0)
+            .groupBy(*(F.col(name).alias(f"_hot_{name}") for name in self.columns))
+            .agg(F.ceil(F.count("*") / (fraction * rows_per_task)).cast("int").alias("_salts"))
+            .where("_salts > 1")
+            .orderBy(F.desc("_salts"))
+            .limit(_MAX_HOT_KEYS)
+            .withColumn("_salts", F.least("_salts", F.lit(most_salts)))
+        )
+        return hot_keys if count else None
+
+    def _with_salt_count(self, side: DataFrame) -> DataFrame:
+        same_key = [F.col(name).eqNullSafe(F.col(f"_hot_{name}")) for name in self.columns]
+        return (
+            side.join(F.broadcast(self._hot_keys), same_key, "left")
+            .drop(*(f"_hot_{name}" for name in self.columns))
+            .fillna({"_salts": 1})
+        )
+
+
+def _setting(frame: DataFrame, name: str) -> int:
+    return int(frame.sparkSession.conf.get(name, str(_DEFAULTS[name])))

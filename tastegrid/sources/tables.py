@@ -6,7 +6,7 @@ a stopped job leaves the earlier version readable, and writing never deletes any
 """
 
 import json
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass
 from typing import Any
 
@@ -19,19 +19,26 @@ from tastegrid.sources.schemas import require_columns
 MARKER = "_COMPLETE.json"
 _VERSION_DIGITS = 8
 
+# What a writer wants to remember about a version. It must be expressible as JSON.
+Notes = Mapping[str, Any]
+
 
 @dataclass(frozen=True)
 class Version:
-    """One complete version of a stored table, with the notes that its writer left."""
+    """One version of a stored table, with the notes that its writer left."""
 
     path: str
     schema: StructType
-    notes: Mapping[str, Any]
+    notes: Notes
 
     def read(self, spark: SparkSession) -> DataFrame:
         return spark.read.schema(self.schema).parquet(self.path)
 
 
+# `write_version`, or a function that does more to a frame on its way into the table.
+VersionWriter = Callable[[DataFrame, str, Notes], Version]
+
+
 def _version_names(spark: SparkSession, table: str) -> list[str]:
     """Version folders, complete or not, newest first."""
     return sorted(files.list_names(spark, table, "v" + "[0-9]" * _VERSION_DIGITS), reverse=True)
@@ -57,14 +64,23 @@ def latest_version(spark: SparkSession, table: str) -> Version | None:
     return next(versions(spark, table), None)
 
 
-def write_version(frame: DataFrame, table: str, notes: Mapping[str, Any] | None = None) -> Version:
-    """Add `frame` as the table's newest version. `notes` must be expressible as JSON."""
-    spark = frame.sparkSession
-    version = Version(next_version_path(spark, table), frame.schema, dict(notes or {}))
-    frame.write.parquet(version.path)
-    marker = {"schema": version.schema.jsonValue(), "notes": version.notes}
-    files.write_text(spark, f"{version.path}/{MARKER}", json.dumps(marker))
-    return version
+def write_draft(frame: DataFrame, table: str, notes: Notes | None = None) -> Version:
+    """Write the files of a new version. Readers do not see it until it is published."""
+    draft = Version(next_version_path(frame.sparkSession, table), frame.schema, dict(notes or {}))
+    frame.write.parquet(draft.path)
+    return draft
+
+
+def publish(spark: SparkSession, draft: Version) -> Version:
+    """Mark a draft as complete, which makes it the table's content."""
+    marker = {"schema": draft.schema.jsonValue(), "notes": draft.notes}
+    files.write_text(spark, f"{draft.path}/{MARKER}", json.dumps(marker))
+    return draft
+
+
+def write_version(frame: DataFrame, table: str, notes: Notes | None = None) -> Version:
+    """Add `frame` as the table's newest version."""
+    return publish(frame.sparkSession, write_draft(frame, table, notes))
 
 
 def write_table(frame: DataFrame, table: str) -> DataFrame:

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tastegrid.functions.dates import microseconds, time_slot
-from tastegrid.functions.stars import star_score
 from tastegrid.operators.places.restaurants import restaurant_cuisines
 from tastegrid.operators.reviews import distinct_reviews
 from tastegrid.operators.text.keywords import keyword_opinions
+from tastegrid.operators.text.opinions import FULL_RANGE, with_scores_between
 from tastegrid.operators.text.sentences import split_sentences
 from tastegrid.scale.joins import lookup_join
 from tastegrid.sources.schemas import STREAM_SCHEMAS
@@ -64,8 +64,7 @@ class SentenceOpinions:
     ) -> StreamingQuery:
         def mine(batch: DataFrame, batch_id: int) -> None:
             opinions = keyword_opinions(split_sentences(batch), lexicon, topic_terms)
-            score = star_score(F.col("polarity"), F.lit(-1.0), F.lit(1.0))
-            self.sentences.write(opinions.withColumn("score", score), batch_id)
+            self.sentences.write(with_scores_between(opinions, *FULL_RANGE), batch_id)
 
         new_reviews = distinct_reviews(reviews.select("review_id", "business_id", "text"))
         return for_each_batch(new_reviews, mine, f"{self.output}/checkpoint", interval)

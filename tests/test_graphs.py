@@ -32,10 +32,11 @@ def sets_by_first(pairs):
     return sets
 
 
-def test_components_of_a_long_path_a_star_and_a_pair(spark):
+@pytest.mark.parametrize("partitions", [1, 40])
+def test_components_of_a_long_path_a_star_and_a_pair(spark, partitions):
     path = np.random.default_rng(7).permutation(300).tolist()
     edges = [*zip(path, path[1:]), *((1000, leaf) for leaf in range(1001, 1200)), (2000, 2001), (2001, 2000), (9, 9)]
-    found = connected_components(table(spark, "source bigint, target bigint", edges), finish_edges=10)
+    found = connected_components(table(spark, "source bigint, target bigint", edges).repartition(partitions))
     groups = sets_by_first(rows(found, "component", "node"))
     assert sorted(map(sorted, groups.values())) == [list(range(300)), list(range(1000, 1200)), [2000, 2001]]
     assert found.count() == 502
