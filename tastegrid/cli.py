@@ -36,6 +36,8 @@ _OPTIONS: dict[str, dict[str, Any]] = {
     "mapping": {"type": _parse_mapping, "help": "aspects of topics, such as 0=food,1=price; others are ambiance"},
     "list_length": {"type": int, "help": "recommendations per user"},
     "users": {"nargs": "+", "help": "only write the lists of these user ids"},
+    "min_raters": {"type": int, "help": "users who must have rated a business before it is suggested"},
+    "tolerance": {"type": float, "help": "how far below the best satisfaction a suggestion may be"},
     "topic_terms": {"help": "stored topics; without them, new ones are fitted"},
     "last_stage": {"choices": end_to_end.STAGES, "help": "stop after this stage"},
     "interval": {"help": "keep running with a batch this often, such as '1 minute'"},
@@ -91,7 +93,9 @@ def build_parser() -> argparse.ArgumentParser:
     command("fit-topics", _fit_topics, "sentences stop_words output", "kind topic_count weighting seed")
     command("assign-aspects", topics.run_aspect_assignment, "sentences stop_words topic_terms output", "mapping")
     command("recommend", recommendation.run_recommender, "sentences output", "list_length users mapping")
+    command("discover", recommendation.run_discovery, "sentences output", "list_length min_raters tolerance mapping")
     command("answer", recommendation.answer_requests, "requests restaurants sentences output", "list_length")
+    command("import", upkeep.import_table, "source table")
     command("ingest-feed", upkeep.ingest_feed, "feed output")
     command("merge-feed", upkeep.merge_feed, "feed table")
     command("check-reviews", upkeep.check_reviews, "reviews businesses output")

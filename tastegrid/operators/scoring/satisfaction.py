@@ -152,11 +152,17 @@ class Recommender:
 
     def wide_matrix(self, business_ids: Sequence[str]) -> DataFrame:
         """Predicted scores with one row per user and one column for each of the given businesses."""
-        scores = [
-            F.coalesce(F.max(F.when(F.col("business_id") == name, F.col("predicted_score"))), F.lit(LOWEST)).alias(name)
-            for name in business_ids
-        ]
-        return self.predictions().groupBy(*self.matrix.user_key).agg(*scores)
+        # Pivoting on positions keeps the ids, which may be any text, out of column expressions.
+        position = F.array_position(F.lit(list(business_ids)), F.col("business_id"))
+        return (
+            self.predictions()
+            .withColumn("position", position)
+            .groupBy(*self.matrix.user_key)
+            .pivot("position", list(range(1, len(business_ids) + 1)))
+            .max("predicted_score")
+            .fillna(LOWEST)
+            .toDF(*self.matrix.user_key, *business_ids)
+        )
 
     def satisfaction_percentiles(self, rank_error: float = 0.0001) -> DataFrame:
         """Estimates of percentiles 1 to 99 of the rated pairs' satisfaction, from a mergeable sketch."""

@@ -1,4 +1,4 @@
-"""The recommender jobs: top lists for all users, their refresh, and answers to single requests."""
+"""The recommender jobs: top lists for all users, their refresh, new places to try, and answers to requests."""
 
 from collections.abc import Sequence
 from datetime import datetime
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tastegrid.functions.aspects import AspectMapping
 from tastegrid.operators.places.restaurants import requested_markets
+from tastegrid.operators.scoring.discovery import MIN_RATERS, recommend_unrated
 from tastegrid.operators.scoring.matrix import RatingMatrix
 from tastegrid.operators.scoring.ratings import rated_sentences
 from tastegrid.operators.scoring.satisfaction import LIST_LENGTH, Recommender, rank_changes
@@ -56,6 +57,22 @@ def refresh_recommendations(
     return write_table(rank_changes(old, new), f"{output}/recommendation_changes")
 
 
+@scratch_scope()
+def run_discovery(
+    spark: SparkSession,
+    sentences: str,
+    output: str,
+    list_length: int = LIST_LENGTH,
+    min_raters: int = MIN_RATERS,
+    tolerance: float = 0.0,
+    mapping: AspectMapping | None = None,
+) -> DataFrame:
+    """Write `discoveries`: each user's best businesses among those they have not rated."""
+    scored = read_table(spark, sentences, schemas.SCORED_SENTENCE_COLUMNS)
+    lists = recommend_unrated(RatingMatrix.of(rated_sentences(scored, mapping)), list_length, min_raters, tolerance)
+    return write_table(lists.drop("market"), f"{output}/discoveries")
+
+
 @scratch_scope()
 def answer_requests(
     spark: SparkSession, requests: str, restaurants: str, sentences: str, output: str, list_length: int = LIST_LENGTH

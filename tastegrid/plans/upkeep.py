@@ -20,6 +20,11 @@ class Sorted(NamedTuple):
     quarantined: DataFrame
 
 
+def import_table(spark: SparkSession, source: str, table: str) -> DataFrame:
+    """Copy Parquet files into a stored `table`, which the merge jobs can then update."""
+    return write_table(read_table(spark, source), table)
+
+
 @scratch_scope()
 def ingest_feed(spark: SparkSession, feed: str, output: str) -> Sorted:
     """Write the feed's good lines as typed `listings`, and the rest as `quarantined_lines`."""

@@ -78,6 +78,14 @@ def sentence_topic_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     return model.weight_rows(corpus)
 
 
+def dominant_topic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each sentence's heaviest stored topic and its lead over the next, to find doubtful assignments."""
+    corpus, model = _stored_model(spark, data_dir)
+    runner_up = F.zeroifnull(F.get(F.sort_array("topic_weights", asc=False), 1))
+    lead = (F.col("weight") - runner_up).alias("lead")
+    return model.with_heaviest_topic(corpus).select(*SENTENCE_KEY, "topic", "weight", lead)
+
+
 def assign_aspects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The topic job with stored topics: each sentence's heaviest topic and its aspect."""
     inputs = [input_path(data_dir, name) for name in ("noun_sentences", "stop_words", "topic_terms")]

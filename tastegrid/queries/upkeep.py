@@ -5,12 +5,12 @@ from pyspark.sql import DataFrame, SparkSession
 from tastegrid.plans import upkeep
 from tastegrid.scale.scratch import scratch_folder
 from tastegrid.sources.schemas import BUSINESS_FIELDS, REVIEW_COLUMNS
-from tastegrid.sources.tables import input_path, read_input, write_table
+from tastegrid.sources.tables import input_path
 
 
 def _stored_copy(spark: SparkSession, data_dir: str, name: str) -> str:
     table = f"{scratch_folder(spark)}/{name}"
-    write_table(read_input(spark, data_dir, name), table)
+    upkeep.import_table(spark, input_path(data_dir, name), table)
     return table
 
 

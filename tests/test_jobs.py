@@ -116,6 +116,12 @@ def test_asking_for_some_users_gives_their_usual_lists(spark, tiny_dir, tmp_path
     assert_same_rows(read_table(spark, f"{tmp_path}/recommendations"), expected)
 
 
+def test_new_places_are_stored_from_the_command_line(spark, tiny_dir, tmp_path):
+    cli.main(f"discover --sentences {input_path(tiny_dir, 'scored_sentences')} --output {tmp_path}".split())
+    expected = run_sql(recommendations_sql.RECOMMEND_BY_PREFERENCE, tiny_dir)
+    assert_same_rows(read_table(spark, f"{tmp_path}/discoveries"), expected)
+
+
 def test_any_query_can_be_stored_from_the_command_line(spark, tiny_dir, tmp_path):
     cli.main(f"query places.cuisine_reviews --data-dir {tiny_dir} --output {tmp_path}".split())
     assert_same_rows(read_table(spark, str(tmp_path)), run_sql(places_sql.CUISINE_REVIEWS, tiny_dir))

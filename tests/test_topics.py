@@ -81,6 +81,13 @@ def test_sentence_weights_equal_brute_force(spark, data_dir, expected_weights):
     assert_same_rows(topics.sentence_topic_weights(spark, data_dir), expected)
 
 
+def test_dominant_topics_and_their_leads_equal_brute_force(spark, data_dir, expected_sentences, expected_weights):
+    weights = expected_weights[expected_weights.any(axis=1)]
+    runner_up, best = np.sort(weights)[:, -2:].T
+    leads = pd.DataFrame({"weight": best, "lead": best - runner_up}, weights.index)
+    assert_same_rows(topics.dominant_topic(spark, data_dir), expected_sentences[[*KEY, "topic"]].join(leads, on=KEY))
+
+
 def test_assigned_aspects_equal_brute_force(spark, data_dir, expected_sentences):
     assert_same_rows(topics.assign_aspects(spark, data_dir), expected_sentences.drop(columns="aspect_label"))
 
