@@ -13,7 +13,7 @@ from tastegrid.functions.aspects import AspectMapping
 from tastegrid.operators.topics.fitting import ModelSpec
 from tastegrid.plans import end_to_end, mining, recommendation, selection, topics, upkeep
 from tastegrid.session import build_session
-from tastegrid.sources.tables import write_table
+from tastegrid.sources.tables import superseded_paths, write_table
 from tastegrid.streaming.jobs import STREAM_JOBS, run_stream
 
 
@@ -70,6 +70,12 @@ def _run_query(spark: SparkSession, query: Callable, data_dir: str, output: str)
     write_table(query(spark, data_dir), output)
 
 
+def _list_superseded(spark: SparkSession, table: str) -> None:
+    """Print the version folders of a stored table that no job reads any more."""
+    for path in superseded_paths(spark, table):
+        print(path)
+
+
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tastegrid", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -102,6 +108,7 @@ def build_parser() -> argparse.ArgumentParser:
     command("merge-changes", upkeep.merge_review_changes, "changes table")
     command("refresh-sentences", mining.refresh_sentences, "changes lexicon stop_words output")
     command("refresh-recommendations", recommendation.refresh_recommendations, "sentences output", "list_length")
+    command("superseded", _list_superseded, "table")
     stream = command("stream", run_stream, "data_dir output", "interval files_per_batch")
     stream.add_argument("name", choices=list(STREAM_JOBS))
     query = command("query", _run_query, "data_dir output")

@@ -1,18 +1,24 @@
 """The k-core of the graph of users and businesses."""
 
 from functools import partial
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from tastegrid.operators.graphs.components import connected_components
 from tastegrid.operators.graphs.visits import degrees
 from tastegrid.scale.blocks import map_blocks
 from tastegrid.scale.joins import JoinKey
-from tastegrid.scale.scratch import materialize_counted
+from tastegrid.scale.scratch import materialize, materialize_counted
 
 _SIDES = ["user", "business"]
 
+# Peeling that lasts this long may be working its way down a chain, one link per pass.
+_PASSES_PER_CHAIN_SEARCH = 8
+
 
 def dense_core(visits: DataFrame, min_links: int = 3) -> DataFrame:
     """The distinct `visits` within the largest set whose members all have `min_links` links inside it.
@@ -22,14 +28,32 @@ def dense_core(visits: DataFrame, min_links: int = 3) -> DataFrame:
     """
     links, link_count = materialize_counted(visits)
     keys = {side: JoinKey(links, f"{side}_id") for side in _SIDES}
-    while True:
+    for pass_number in count(1):
         counted = links.select("user_id", "business_id")
         for side, key in keys.items():
             counted = key.join(counted, degrees(links, side))
+        if pass_number % _PASSES_PER_CHAIN_SEARCH == 0:
+            counted = _without_loose_chains(materialize(counted), min_links, keys["user"])
         links, survivor_count = materialize_counted(map_blocks(counted, partial(_peel, min_links), counted.schema))
         if survivor_count == link_count:
-            return links.select("user_id", "business_id", "user_degree", "business_degree")
+            break
         link_count = survivor_count
+    return links.select("user_id", "business_id", "user_degree", "business_degree")
+
+
+def _without_loose_chains(links: DataFrame, min_links: int, by_user: JoinKey) -> DataFrame:
+    """Drop the users whom members without a link to spare connect to a member with too few.
+
+    All of these must fall in turn. The members with too few links are merged into the node ''.
+    """
+    tight = links.where(F.greatest("user_degree", "business_degree") <= min_links).selectExpr(
+        f"if(user_degree < {min_links}, '', 'u' || user_id) AS source",
+        f"if(business_degree < {min_links}, '', 'b' || business_id) AS target",
+    )
+    chains = connected_components(tight)
+    loose_end = chains.where("node = ''").select("component").scalar()
+    falling = chains.where((F.col("component") == loose_end) & F.col("node").startswith("u"))
+    return by_user.join(links, falling.selectExpr("substring(node, 2) AS user_id"), "anti")
 
 
 def _peel(min_links: int, links: pa.Table) -> pa.Table:

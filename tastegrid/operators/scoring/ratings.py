@@ -12,6 +12,9 @@ from tastegrid.sources.schemas import SENTENCE_KEY
 # By default, models learn from what was posted before this instant and are tested on the rest.
 TRAINING_END = datetime(2024, 1, 1, tzinfo=UTC)
 
+# A longer review is de-duplicated in several packs, so that no group is unbounded.
+_SENTENCES_PER_PACK = 256
+
 
 def usable_sentences(scored_sentences: DataFrame) -> DataFrame:
     """The rows with a user, a business, a topic and a score from 1 to 5."""
@@ -20,15 +23,27 @@ def usable_sentences(scored_sentences: DataFrame) -> DataFrame:
 
 
 def rated_sentences(scored_sentences: DataFrame, mapping: AspectMapping | None = None) -> DataFrame:
-    """The distinct `usable_sentences`, each with its `aspect`. Works on streams too.
+    """The distinct `usable_sentences`, each with its `aspect` and, if known, `posted_at`. Works on streams too.
 
     Without a `mapping`, sentences keep an aspect that the topic job gave them, and otherwise their
     topics are taken to be the stored ones.
     """
-    sentences = usable_sentences(scored_sentences).dropDuplicates(SENTENCE_KEY)
-    if mapping is None and "aspect" in sentences.columns:
-        return sentences
-    return sentences.withColumn("aspect", (mapping or STORED_TOPIC_ASPECTS).aspect_of(F.col("topic")))
+    sentences = usable_sentences(scored_sentences)
+    if mapping is not None or "aspect" not in sentences.columns:
+        sentences = sentences.withColumn("aspect", (mapping or STORED_TOPIC_ASPECTS).aspect_of(F.col("topic")))
+    return sentences.dropDuplicates(SENTENCE_KEY) if sentences.isStreaming else _without_copies(sentences)
+
+
+def _without_copies(sentences: DataFrame) -> DataFrame:
+    """A review's sentences cross the shuffle as one set. Its ids then travel once, which halves the bytes."""
+    ids = ["review_id", "user_id", "business_id"]
+    posted_at = [F.min("posted_at").alias("posted_at")] if "posted_at" in sentences.columns else []
+    return (
+        sentences.groupBy(*ids, F.expr(f"sentence_idx DIV {_SENTENCES_PER_PACK} AS pack_number"))
+        .agg(F.collect_set(F.struct("sentence_idx", "aspect", "score")).alias("pack"), *posted_at)
+        .select("*", F.inline("pack"))
+        .drop("pack_number", "pack")
+    )
 
 
 def user_ratings(sentences: DataFrame) -> DataFrame:

@@ -5,13 +5,9 @@ from pyspark.sql import functions as F
 
 from tastegrid.functions.stars import if_on_scale
 from tastegrid.functions.text import guessed_class, is_number
-from tastegrid.operators.graphs.components import connected_components
-from tastegrid.operators.graphs.linear_system import solve
+from tastegrid.operators.graphs.harmonic import spread_values
 from tastegrid.operators.text.sentences import split_sentences, tokenize
-from tastegrid.scale.joins import JoinKey, lookup_join
-from tastegrid.scale.scratch import materialize
-
-_SPREAD_TOLERANCE = 1e-10
+from tastegrid.scale.joins import lookup_join
 
 
 def lexicon_gaps(reviews: DataFrame, lexicon: DataFrame) -> DataFrame:
@@ -37,21 +33,8 @@ def spread_polarity(sentences: DataFrame, lexicon: DataFrame) -> DataFrame:
     Each word gets the mean polarity over its links. Listed words are anchors with their own polarity,
     or 0 if they have none. Words that no chain of links ties to an anchor are left out.
     """
-    links = materialize(_adjective_links(sentences, lexicon))
-    among_unlisted = links.where("anchor IS NULL")
-    by_other = JoinKey(among_unlisted, "other")
-    words = links.groupBy("word").agg(
-        F.sum("links").alias("link_count"), F.expr("coalesce(sum(links * anchor), 0) AS pull")
-    )
-    words = materialize(words.join(_anchored_words(links), "word", "semi"))
-
-    def from_neighbors(polarities: DataFrame) -> DataFrame:
-        at_other_end = by_other.join(among_unlisted, polarities.withColumnRenamed("key", "other"))
-        return at_other_end.selectExpr("word AS key", "links * value AS value")
-
-    equations = words.selectExpr("word AS key", "link_count AS diagonal", "pull AS target")
-    polarities = solve(equations, from_neighbors, _SPREAD_TOLERANCE).toDF("word", "polarity")
-    return words.join(polarities, "word").select("word", "link_count", "polarity")
+    links = _adjective_links(sentences, lexicon).toDF("node", "other", "weight", "anchor")
+    return spread_values(links).toDF("word", "link_count", "polarity")
 
 
 def _adjective_links(sentences: DataFrame, lexicon: DataFrame) -> DataFrame:
@@ -73,10 +56,3 @@ def _adjective_links(sentences: DataFrame, lexicon: DataFrame) -> DataFrame:
         .where(F.coalesce("pos", guessed_class(F.col("other"))) == "ADJ")
         .select("word", "other", "links", "anchor")
     )
-
-
-def _anchored_words(links: DataFrame) -> DataFrame:
-    """The words connected to an anchor. All anchors are merged into the node '', which is no word."""
-    components = connected_components(links.selectExpr("word AS source", "if(anchor IS NULL, other, '') AS target"))
-    anchored = components.where("node = ''").select("component")
-    return lookup_join(components, anchored, "component", "semi").selectExpr("node AS word")

@@ -70,13 +70,9 @@ def noun_opinion_pairs(reviews: DataFrame, lexicon: DataFrame, stop_words: DataF
     """Each business's `k` commonest combinations of a feature and an adjective in one sentence."""
     pairs = (
         mine_sentences(_business_sentences(reviews), lexicon, stop_words)
-        .selectExpr(
-            "business_id",
-            "polarity",
-            "features",
-            "explode(array_distinct(transform(adjectives, word -> lower(word)))) AS adjective",
-        )
-        .withColumn("noun", F.explode(F.array_distinct("features")))
+        .withColumn("features", F.array_distinct("features"))
+        .withColumn("adjective", F.explode(F.array_distinct(F.transform("adjectives", F.lower))))
+        .withColumn("noun", F.explode("features"))
         .groupBy("business_id", "noun", "adjective")
         .agg(F.count("*").alias("sentence_count"), F.avg("polarity").alias("polarity"))
     )

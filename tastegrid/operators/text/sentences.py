@@ -55,8 +55,10 @@ def per_sentence(sentences: DataFrame, tokens: DataFrame, measures: Sequence[Col
     `tokens` must derive from `tokenize(sentences)`. Every sentence's first row is kept, which saves
     joining the result back to the sentences.
     """
+    # `first` would copy the text again for every token, which is quadratic in a long sentence.
+    sentence = F.collect_list("sentence")[0].alias("sentence")
     return (
         tokens.where(F.expr("coalesce(token_idx, 0) = 0") | relevant)
         .groupBy(*sentences.drop("sentence").columns)
-        .agg(F.first("sentence", ignorenulls=True).alias("sentence"), *measures)
+        .agg(sentence, *measures)
     )

@@ -8,6 +8,7 @@ a stopped job leaves the earlier version readable, and writing never deletes any
 import json
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass
+from itertools import islice
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,6 +32,11 @@ class Version:
     schema: StructType
     notes: Notes
 
+    @property
+    def is_whole(self) -> bool:
+        """False for a version that holds only one batch of a stream, and builds on those before it."""
+        return self.notes.get("whole", True)
+
     def read(self, spark: SparkSession) -> DataFrame:
         return spark.read.schema(self.schema).parquet(self.path)
 
@@ -64,6 +70,18 @@ def latest_version(spark: SparkSession, table: str) -> Version | None:
     return next(versions(spark, table), None)
 
 
+def superseded_paths(spark: SparkSession, table: str) -> list[str]:
+    """The version folders that no job reads any more, oldest first, for the owner to archive or remove.
+
+    The current content and the one before it are left out, because a running or restarted job may need
+    either.
+    """
+    whole = (version for version in versions(spark, table) if version.is_whole)
+    previous = next(islice(whole, 1, None), None)
+    paths = [f"{table}/{name}" for name in reversed(_version_names(spark, table))]
+    return [path for path in paths if previous is not None and path < previous.path]
+
+
 def write_draft(frame: DataFrame, table: str, notes: Notes | None = None) -> Version:
     """Write the files of a new version. Readers do not see it until it is published."""
     draft = Version(next_version_path(frame.sparkSession, table), frame.schema, dict(notes or {}))
@@ -93,6 +111,8 @@ def read_table(spark: SparkSession, path: str, required: Iterable[str] = ()) ->
     version = latest_version(spark, path)
     if version is None and _version_names(spark, path):
         raise FileNotFoundError(f"{path} has no complete version; run the job that writes it again")
+    if version is not None and not version.is_whole:
+        raise ValueError(f"{path} is kept by a streaming job; read it through that job")
     frame = version.read(spark) if version else spark.read.parquet(path)
     return require_columns(frame, required, path)
 

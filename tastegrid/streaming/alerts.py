@@ -11,7 +11,8 @@ from tastegrid.functions.stars import is_complaint
 from tastegrid.operators.scoring.ratings import rated_sentences
 from tastegrid.scale.joins import lookup_join
 from tastegrid.scale.scratch import materialize
-from tastegrid.streaming.sinks import BatchTable, for_each_batch
+from tastegrid.streaming.batch_table import BatchTable
+from tastegrid.streaming.sinks import for_each_batch
 
 MAX_GAP = timedelta(days=30)
 MIN_COMPLAINTS = 3

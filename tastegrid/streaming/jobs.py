@@ -5,7 +5,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from tastegrid.sources.schemas import STREAM_SCHEMAS
-from tastegrid.sources.tables import input_path, read_inputs
+from tastegrid.sources.tables import input_path, read_input, read_inputs
 from tastegrid.streaming.alerts import ComplaintAlerts
 from tastegrid.streaming.review_totals import ReviewTotals
 from tastegrid.streaming.reviews import CuisineFeeds, RequestFollowUps, SentenceOpinions
@@ -54,7 +54,7 @@ def run_stream(
 def run_replay(spark: SparkSession, name: str, data_dir: str, output: str) -> DataFrame:
     """Run a streaming job over whole stored tables, cut into several batches, into a new `output`."""
     tables = STREAM_JOBS[name].streamed
-    streams = [replay(rows, STREAM_SCHEMAS[table]) for table, rows in zip(tables, read_inputs(spark, data_dir, *tables))]
+    streams = [replay(read_input(spark, data_dir, table), STREAM_SCHEMAS[table]) for table in tables]
     return _run(spark, STREAM_JOBS[name], streams, data_dir, output, interval=None)
 
 

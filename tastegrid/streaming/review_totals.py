@@ -7,7 +7,8 @@ from pyspark.sql.streaming import StreamingQuery
 from tastegrid.functions.stars import if_on_scale
 from tastegrid.operators.reviews import CHANGE_ORDER, newer_than, winning_changes
 from tastegrid.scale.scratch import materialize
-from tastegrid.streaming.sinks import INITIAL_BATCH, BatchTable, for_each_batch
+from tastegrid.streaming.batch_table import INITIAL_BATCH, BatchTable
+from tastegrid.streaming.sinks import for_each_batch
 
 
 class ReviewTotals:
@@ -38,7 +39,8 @@ class ReviewTotals:
         initial = _contributions(self.reviews.read(before=INITIAL_BATCH + 1), sign=1)
         self.totals.write(self.totals.merged(initial, INITIAL_BATCH), INITIAL_BATCH)
 
-        versions = changes.selectExpr("review_id", "if(deleted, NULL, business_id) AS business_id", "stars", *CHANGE_ORDER)
+        business_id = F.when(~F.col("deleted"), F.col("business_id")).alias("business_id")
+        versions = changes.select("review_id", business_id, "stars", *CHANGE_ORDER)
         return for_each_batch(versions, self._apply, f"{self.output}/checkpoint", interval)
 
     def read(self) -> DataFrame:

@@ -14,7 +14,8 @@ from tastegrid.operators.text.opinions import FULL_RANGE, with_scores_between
 from tastegrid.operators.text.sentences import split_sentences
 from tastegrid.scale.joins import lookup_join
 from tastegrid.sources.schemas import STREAM_SCHEMAS
-from tastegrid.streaming.sinks import BatchTable, append_to_files, for_each_batch
+from tastegrid.streaming.batch_table import BatchTable
+from tastegrid.streaming.sinks import append_to_files, for_each_batch
 
 FOLLOW_UP_WINDOW = timedelta(hours=168)
 
@@ -57,6 +58,7 @@ class SentenceOpinions:
             spark,
             f"{output}/sentences",
             "review_id string, sentence_idx int, business_id string, aspect string, polarity double, score double",
+            compact_after=None,
         )
 
     def start(

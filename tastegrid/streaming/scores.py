@@ -10,7 +10,8 @@ from tastegrid.operators.places.restaurants import restaurant_cuisines
 from tastegrid.operators.scoring.ratings import rated_sentences
 from tastegrid.scale.joins import lookup_join
 from tastegrid.scale.scratch import materialize
-from tastegrid.streaming.sinks import BatchTable, for_each_batch
+from tastegrid.streaming.batch_table import BatchTable
+from tastegrid.streaming.sinks import for_each_batch
 
 # Ratings are summed as decimals, so that taking a revised one out again leaves no trace.
 _EXACT = "decimal(30, 15)"

@@ -43,6 +43,16 @@ def data_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
 def as_if_huge(spark: SparkSession) -> Iterator[None]:
     """Take the routes meant for very large data: nothing is broadcast, and a key with 21 rows is hot."""
     settings = {BROADCAST_BYTES_SETTING: "-1", HOT_KEY_ROWS_SETTING: "20", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    yield from _with_settings(spark, settings)
+
+
+@pytest.fixture
+def small_blocks(spark: SparkSession) -> Iterator[None]:
+    """A task sees only 50 rows at once, as if a graph were spread over many machines."""
+    yield from _with_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "1"})
+
+
+def _with_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     for name, value in settings.items():
         spark.conf.set(name, value)
     yield

@@ -7,6 +7,7 @@ import pytest
 
 from tastegrid.operators.graphs.components import connected_components
 from tastegrid.operators.graphs.core import dense_core
+from tastegrid.operators.graphs.harmonic import spread_values
 from tastegrid.operators.graphs.similar_businesses import similar_businesses
 from tastegrid.operators.graphs.similar_users import similar_users
 from tastegrid.queries import graphs, graphs_sql
@@ -48,6 +49,28 @@ def test_a_chain_is_peeled_to_any_depth(spark):
     assert rows(dense_core(table(spark, VISITS, block + chain), min_links=2)) == [(*link, 2, 2) for link in block]
 
 
+def test_a_scattered_chain_falls_at_once_and_a_ring_stands(spark, small_blocks):
+    ring = [(f"ring{u}", f"ring{(u + step) % 100}") for u in range(100) for step in range(3)]
+    chain = [(f"u{u}", f"b{u + step}") for u in range(1000) for step in range(3)]
+    scattered = np.random.default_rng(10).permutation(ring + chain).tolist()
+    assert rows(dense_core(table(spark, VISITS, scattered))) == [(*link, 3, 3) for link in sorted(ring)]
+
+
+def test_values_spread_across_blocks_as_in_a_direct_solution(spark, small_blocks):
+    random = np.random.default_rng(11)
+    weights = np.triu(random.integers(0, 3, (14, 14)), 1)
+    weights += weights.T
+    anchors = random.uniform(-1, 1, 14)
+    links = [(a, b, weights[a, b], None) for a, b in np.argwhere(weights)]
+    links += [(node, 100 + node, 9, anchor) for node, anchor in enumerate(anchors)]
+    adrift = [(50, 51, 1, None), (51, 50, 1, None)]
+    totals = weights.sum(axis=1) + 9
+    expected = {"node": range(14), "weight": totals, "value": np.linalg.solve(np.diag(totals) - weights, 9 * anchors)}
+
+    found = spread_values(table(spark, "node int, other int, weight bigint, anchor double", links + adrift))
+    assert_same_rows(found, pd.DataFrame(expected))
+
+
 def test_the_core_may_be_empty(spark):
     assert dense_core(table(spark, VISITS, [("u", "a"), ("u", "b"), ("u", "c")])).isEmpty()
 

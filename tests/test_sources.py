@@ -3,7 +3,7 @@ from pyspark.sql import functions as F
 
 from tastegrid.sources.business_csv import parse_feed, read_business_csv, write_business_csv
 from tastegrid.sources.schemas import MissingColumnsError
-from tastegrid.sources.tables import next_version_path, read_input, read_table, write_table
+from tastegrid.sources.tables import next_version_path, read_input, read_table, superseded_paths, write_table
 from tests.building import table
 from tests.comparing import assert_same_rows, rows
 
@@ -28,6 +28,12 @@ def test_files_without_the_marker_are_not_a_table(spark, tmp_path):
         read_table(spark, str(tmp_path))
 
 
+def test_all_but_the_last_two_versions_are_superseded(spark, tmp_path):
+    for expected in ([], [], [f"{tmp_path}/v00000001"]):
+        write_table(spark.range(1), str(tmp_path))
+        assert superseded_paths(spark, str(tmp_path)) == expected
+
+
 def test_missing_columns_are_named(spark, tmp_path):
     write_table(spark.range(0), str(tmp_path))
     with pytest.raises(MissingColumnsError, match=r"\['text'\]"):

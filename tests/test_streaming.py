@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 
 from tastegrid.queries import streams_sql
 from tastegrid.sources.schemas import STREAM_SCHEMAS
-from tastegrid.sources.tables import input_path, read_input
-from tastegrid.streaming import sinks
+from tastegrid.sources.tables import input_path, read_input, read_table, superseded_paths
+from tastegrid.streaming.batch_table import BatchTable
 from tastegrid.streaming.jobs import STREAM_JOBS, run_stream
 from tastegrid.streaming.reviews import CuisineFeeds
+from tastegrid.streaming.sinks import for_each_batch
 from tastegrid.streaming.sources import replay
 from tests.awkward_rows import NEW_YEAR
 from tests.building import table
@@ -63,7 +64,7 @@ def test_a_cuisine_feed_survives_a_restart_and_is_read_on_its_own(spark, tiny_di
 
 @pytest.mark.parametrize("name", ["review-totals", "business-scores", "complaint-alerts"])
 def test_a_crash_between_two_tables_loses_and_doubles_nothing(spark, tiny_dir, tmp_path, monkeypatch, name):
-    write = sinks.BatchTable.write
+    write = BatchTable.write
 
     def write_then_crash(self, batch, batch_id, **options):
         write(self, batch, batch_id, **options)
@@ -73,7 +74,7 @@ def test_a_crash_between_two_tables_loses_and_doubles_nothing(spark, tiny_dir, t
     for delivery in range(2):
         deliver(name, tiny_dir, f"{tmp_path}/in", delivery)
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="lost power"):
-        patch.setattr(sinks.BatchTable, "write", write_then_crash)
+        patch.setattr(BatchTable, "write", write_then_crash)
         run_stream(spark, name, f"{tmp_path}/in", f"{tmp_path}/out", files_per_batch=1)
     assert_matches_sql(run_stream(spark, name, f"{tmp_path}/in", f"{tmp_path}/out"), EXPECTED[name], tiny_dir)
 
@@ -90,10 +91,9 @@ def test_a_late_complaint_merges_two_alerts(spark, tmp_path):
     assert alerts_after(34) == [(7, 2)]
 
 
-def test_a_keyed_table_is_compacted_and_keeps_its_past(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(sinks, "COMPACT_AFTER", 2)
+def test_a_keyed_table_is_compacted_and_keeps_its_past(spark, tmp_path):
     schema = "name string, total bigint"
-    totals = sinks.BatchTable(spark, str(tmp_path), schema, key=["name"])
+    totals = BatchTable(spark, str(tmp_path), schema, key=["name"], compact_after=2)
     batches = [(0, [("a", 1), ("b", 1)]), (1, [("a", 2)]), (1, [("a", 2)]), (2, [("b", -1)]), (3, [("c", 5)])]
     for batch_id, deltas in batches:
         totals.write(totals.merged(table(spark, schema, deltas), batch_id), batch_id, removed=F.col("total") == 0)
@@ -102,8 +102,20 @@ def test_a_keyed_table_is_compacted_and_keeps_its_past(spark, tmp_path, monkeypa
     assert len({Path(file).parent for file in totals.read().inputFiles()}) == 2
 
 
+def test_one_batch_is_never_taken_for_the_whole_table(spark, tmp_path):
+    log = BatchTable(spark, str(tmp_path), "id bigint", compact_after=2)
+    for batch_id in range(6):
+        log.write(spark.range(batch_id, batch_id + 1), batch_id)
+    assert rows(log.read()) == rows(spark.range(6))
+    needed = {Path(file).parent.name for state in (log.read(), log.read(before=4)) for file in state.inputFiles()}
+    superseded = {Path(path).name for path in superseded_paths(spark, str(tmp_path))}
+    assert len(superseded) == 3 and not superseded & needed
+    with pytest.raises(ValueError, match="streaming job"):
+        read_table(spark, str(tmp_path))
+
+
 def test_a_replay_has_several_batches_and_every_row(spark, tiny_dir, tmp_path):
     reviews, sizes = read_input(spark, tiny_dir, "reviews"), []
     stream = replay(reviews, STREAM_SCHEMAS["reviews"])
-    sinks.for_each_batch(stream, lambda batch, _: sizes.append(batch.count()), str(tmp_path), None).awaitTermination()
+    for_each_batch(stream, lambda batch, _: sizes.append(batch.count()), str(tmp_path), None).awaitTermination()
     assert len(sizes) == 3 and sum(sizes) == reviews.count()
