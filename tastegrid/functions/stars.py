@@ -7,10 +7,6 @@ STAR_SCALE = [1.0, 1.5, 2.0, 2.5, 3.0, 3.5, 4.0, 4.5, 5.0]
 LOWEST, MIDDLE, HIGHEST = 1.0, 3.0, 5.0
 HIGHEST_COMPLAINT = 2.0
 
-# Sums of doubles depend on row order in their last digits. Values are cut to this many decimals
-# before they are ranked or binned, so that true ties stay ties.
-COMPARISON_DECIMALS = 9
-
 
 def is_on_scale(score: Column) -> Column:
     return score.between(LOWEST, HIGHEST)
@@ -29,11 +25,6 @@ def clamp_to_scale(score: Column) -> Column:
     return F.greatest(F.least(score, F.lit(HIGHEST)), F.lit(LOWEST))
 
 
-def comparable(value: Column | str) -> Column:
-    """The value without the digits that depend on the order of summation."""
-    return F.round(value, COMPARISON_DECIMALS)
-
-
 def star_score(value: Column, low: Column, high: Column) -> Column:
     """Put `value` into one of nine equal-width bins from `low` to `high`, labelled 1 to 5.
 

@@ -1,5 +1,6 @@
 """The k-core of the graph of users and businesses."""
 
+import logging
 from functools import partial
 from itertools import count
 
@@ -12,13 +13,15 @@ from tastegrid.operators.graphs.components import connected_components
 from tastegrid.operators.graphs.visits import degrees
 from tastegrid.scale.blocks import map_blocks
 from tastegrid.scale.joins import JoinKey
-from tastegrid.scale.scratch import materialize, materialize_counted
+from tastegrid.scale.scratch import materialize, materialize_counted, release
 
 _SIDES = ["user", "business"]
 
 # Peeling that lasts this long may be working its way down a chain, one link per pass.
 _PASSES_PER_CHAIN_SEARCH = 8
 
+logger = logging.getLogger(__name__)
+
 
 def dense_core(visits: DataFrame, min_links: int = 3) -> DataFrame:
     """The distinct `visits` within the largest set whose members all have `min_links` links inside it.
@@ -34,11 +37,15 @@ def dense_core(visits: DataFrame, min_links: int = 3) -> DataFrame:
             counted = key.join(counted, degrees(links, side))
         if pass_number % _PASSES_PER_CHAIN_SEARCH == 0:
             counted = _without_loose_chains(materialize(counted), min_links, keys["user"])
-        links, survivor_count = materialize_counted(map_blocks(counted, partial(_peel, min_links), counted.schema))
+        survivors, survivor_count = materialize_counted(map_blocks(counted, partial(_peel, min_links), counted.schema))
+        logger.info("core pass %d: %d of %d links remain", pass_number, survivor_count, link_count)
         if survivor_count == link_count:
             break
-        link_count = survivor_count
-    return links.select("user_id", "business_id", "user_degree", "business_degree")
+        # The hot keys are counted on the first table, so that one stays.
+        if pass_number > 1:
+            release(links)
+        links, link_count = survivors, survivor_count
+    return survivors.select("user_id", "business_id", "user_degree", "business_degree")
 
 
 def _without_loose_chains(links: DataFrame, min_links: int, by_user: JoinKey) -> DataFrame:

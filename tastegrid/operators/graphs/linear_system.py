@@ -4,15 +4,18 @@ The method is conjugate gradients with diagonal scaling, in the form of Chronopo
 which needs one pass over the edges per iteration. Only three numbers per iteration are collected.
 """
 
+import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tastegrid.scale.scratch import materialize_measured
+from tastegrid.scale.scratch import materialize_measured, release
 
 _STATE = ["diagonal", "solution", "residual", "direction", "direction_image"]
 
+logger = logging.getLogger(__name__)
+
 
 def solve(
     equations: DataFrame,
@@ -34,19 +37,22 @@ def solve(
         "0D AS direction",
         "0D AS direction_image",
     )
-    size, step = float("inf"), 1.0
-    for _ in range(max_iterations):
-        state, sums = materialize_measured(
+    size, step, previous = float("inf"), 1.0, None
+    for iteration in range(max_iterations):
+        stored, sums = materialize_measured(
             _with_residual_image(state, coupling),
             size=F.expr("sum(residual * residual / diagonal)"),
             curvature=F.expr("sum(residual_image * residual / diagonal)"),
             worst=F.expr("coalesce(max(abs(residual / diagonal)), 0)"),
         )
+        logger.info("solver iteration %d: worst residual %.3g", iteration, sums["worst"])
+        if previous is not None:
+            release(previous)
         if sums["worst"] <= tolerance:
-            return state.selectExpr("key", "solution AS value")
+            return stored.selectExpr("key", "solution AS value")
         carry, size = sums["size"] / size, sums["size"]
         step = size / (sums["curvature"] - carry * size / step)
-        state = _advanced(state, carry, step)
+        state, previous = _advanced(stored, carry, step), stored
     raise RuntimeError(f"the linear system did not converge in {max_iterations} iterations")
 
 

@@ -12,9 +12,9 @@ business carries a bit mask of its hubs, and pairs that share only hubs are rank
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tastegrid.functions.stars import comparable
+from tastegrid.functions.ties import comparable
 from tastegrid.operators.graphs.visits import VisitGraph
-from tastegrid.scale.joins import lookup_join
+from tastegrid.scale.joins import JoinKey, lookup_join
 from tastegrid.scale.ranking import top_k
 from tastegrid.scale.scratch import materialize, materialize_measured
 
@@ -29,23 +29,24 @@ _USER_PAIR = ["user", "other_user"]
 def similar_businesses(visits: DataFrame, k: int = 5, hub_degree: int = HUB_DEGREE) -> DataFrame:
     """The `k` best matches of each business among those that share at least two users with it."""
     graph = VisitGraph.of(visits, min_degree=2)
-    links = lookup_join(graph.links, _hub_bits(graph.users, hub_degree), "user", "left").fillna({"hub_bit": 0})
+    links = graph.by_user.join(graph.links, _hub_bits(graph.users, hub_degree), "left").fillna({"hub_bit": 0})
     masks = links.groupBy("business").agg(F.bit_or("hub_bit").alias("hubs"))
     businesses, found = materialize_measured(
         graph.businesses.join(masks, "business"), two_hubs=F.expr("bool_or(bit_count(hubs) > 1)")
     )
-    user_pairs = materialize(_user_pairs(links))
+    user_pairs = materialize(_user_pairs(links, graph.by_business))
 
-    witnesses = _quieter_witnesses(links).unionByName(_busier_witnesses(user_pairs))
+    witnesses = _quieter_witnesses(links, graph.by_user).unionByName(_busier_witnesses(user_pairs))
     if found["two_hubs"]:
         witnesses = witnesses.unionByName(_hub_only_candidates(user_pairs, businesses, k))
-    pairs = witnesses.groupBy("business", "other").agg(F.count_if("counts").alias("plain_users"))
+    pairs = materialize(witnesses.groupBy("business", "other").agg(F.count_if("counts").alias("plain_users")))
 
     others = businesses.selectExpr(
         "business AS other", "business_id AS other_id", "business_degree AS other_degree", "hubs AS other_hubs"
     )
     matches = (
-        lookup_join(lookup_join(materialize(pairs), businesses, "business"), others, "other")
+        JoinKey(pairs, "other")
+        .join(lookup_join(pairs, businesses, "business"), others)
         .withColumn("shared_users", F.expr("plain_users + bit_count(hubs & other_hubs)"))
         .where("shared_users >= 2")
         .selectExpr(
@@ -64,25 +65,25 @@ def _hub_bits(users: DataFrame, hub_degree: int) -> DataFrame:
     return materialize(numbered.selectExpr("user", "shiftleft(1L, number - 1) AS hub_bit"))
 
 
-def _quieter_witnesses(links: DataFrame) -> DataFrame:
+def _quieter_witnesses(links: DataFrame, by_user: JoinKey) -> DataFrame:
     """A row per pair and shared user whose degree is at most that of the larger `business`.
 
     `counts` is false for hubs, which the masks count.
     """
     onward = links.selectExpr("user", "business AS other", "business_degree AS other_degree")
     return (
-        lookup_join(onward, links.where("user_degree <= business_degree"), "user")
+        by_user.join(onward, links.where("user_degree <= business_degree"))
         .where("(other_degree, other) < (business_degree, business)")
         .selectExpr("business", "other", "hub_bit = 0 AS counts")
     )
 
 
-def _user_pairs(links: DataFrame) -> DataFrame:
+def _user_pairs(links: DataFrame, by_business: JoinKey) -> DataFrame:
     """A row per two users and common business, where the first user has the highest degree of the three."""
     onward = links.selectExpr(
         "business", "user AS other_user", "user_degree AS other_user_degree", "hub_bit AS other_hub_bit"
     )
-    return lookup_join(onward, links.where("business_degree < user_degree"), "business").where(
+    return by_business.join(onward, links.where("business_degree < user_degree")).where(
         "(other_user_degree, other_user) < (user_degree, user)"
     )
 

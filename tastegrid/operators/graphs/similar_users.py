@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tastegrid.operators.graphs.visits import VisitGraph
-from tastegrid.scale.joins import lookup_join
+from tastegrid.scale.joins import JoinKey, lookup_join
 from tastegrid.scale.ranking import top_k
 from tastegrid.scale.scratch import materialize
 
@@ -34,15 +34,15 @@ def similar_users(
     by_promise = crowded.withColumn("band", F.least("ahead", F.lit(3)))
     promising = top_k(by_promise, ["business", "band"], ["user_degree", "user"], k + 1)
     first_tries = _candidates(quiet, quiet, threshold).union(_candidates(crowded, promising, threshold))
-    matches = materialize(_verified(first_tries, graph.links, min_similarity))
+    matches = materialize(_verified(first_tries, graph, min_similarity))
 
     served = matches.groupBy("user").count().where(F.col("count") >= k).select("user")
-    second_tries = _candidates(lookup_join(crowded, served, "user", "anti"), crowded, threshold)
-    matches = matches.union(_verified(second_tries, graph.links, min_similarity)).distinct()
+    second_tries = _candidates(crowded, graph.by_user.join(crowded, served, "anti"), threshold)
+    matches = matches.union(_verified(second_tries, graph, min_similarity)).distinct()
 
     best = materialize(top_k(matches, ["user"], [F.desc("similarity"), "other"], k))
     other_ids = graph.users.selectExpr("user AS other", "user_id AS similar_user_id")
-    named = lookup_join(lookup_join(best, graph.users, "user"), other_ids, "other")
+    named = JoinKey(best, "other").join(best.join(graph.users, "user"), other_ids)
     return named.select("user_id", "similar_user_id", "similarity")
 
 
@@ -64,12 +64,12 @@ def _list_entries(links: DataFrame, threshold: float) -> DataFrame:
     return lookup_join(links, levels, ["user", "business_degree"])
 
 
-def _candidates(seekers: DataFrame, listed: DataFrame, threshold: float) -> DataFrame:
-    """Pairs from one business's list whose overlap could suffice, the smaller set first."""
-    others = listed.selectExpr("business", "user AS other", "user_degree AS other_degree", "ahead AS other_ahead")
+def _candidates(entries: DataFrame, few: DataFrame, threshold: float) -> DataFrame:
+    """Pair each business's `entries` with a `few` of them, where the overlap could suffice. The smaller set leads."""
+    others = few.selectExpr("business", "user AS other", "user_degree AS other_degree", "ahead AS other_ahead")
     is_smaller = "(user_degree, user) < (other_degree, other)"
     return (
-        lookup_join(seekers, others, "business")
+        lookup_join(entries, others, "business")
         .withColumn("sizes", F.expr("user_degree + other_degree"))
         .where("user != other")
         .where(F.least("ahead", "other_ahead") * (1 + threshold) >= threshold * F.col("sizes"))
@@ -77,11 +77,14 @@ def _candidates(seekers: DataFrame, listed: DataFrame, threshold: float) -> Data
     )
 
 
-def _verified(candidates: DataFrame, links: DataFrame, min_similarity: float) -> DataFrame:
+def _verified(candidates: DataFrame, graph: VisitGraph, min_similarity: float) -> DataFrame:
     """The true matches in both directions. The smaller set is looked up in the larger."""
-    own = lookup_join(links.select("user", "business"), materialize(candidates.distinct()), "user")
+    candidates = materialize(candidates.distinct())
+    links = graph.links.select("user", "business")
+    smaller_sets = graph.by_user.join(links, candidates.select("user").distinct(), "semi")
     return (
-        own.join(links.selectExpr("user AS other", "business"), ["other", "business"], "semi")
+        lookup_join(candidates, smaller_sets, "user")
+        .join(links.toDF("other", "business"), ["other", "business"], "semi")
         .groupBy("user", "other", "sizes")
         .agg(F.expr("count(*) / (sizes - count(*)) AS similarity"))
         .where(F.col("similarity") >= min_similarity)

@@ -1,6 +1,7 @@
 """The graph in which a review links a user to a business."""
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -36,6 +37,14 @@ class VisitGraph:
         links = JoinKey(visits, "business_id").join(lookup_join(visits, users, "user_id"), businesses)
         return cls(users, businesses, materialize(links.drop("user_id", "business_id")))
 
+    @cached_property
+    def by_user(self) -> JoinKey:
+        return JoinKey(self.links, "user")
+
+    @cached_property
+    def by_business(self) -> JoinKey:
+        return JoinKey(self.links, "business")
+
 
 def degrees(visits: DataFrame, kind: str, at_least: int = 1) -> DataFrame:
     """The number of distinct `visits` of each 'user' or 'business' that has `at_least` so many."""

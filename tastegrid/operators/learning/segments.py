@@ -20,11 +20,11 @@ _MAX_STEPS = 50
 
 def segment_users(sentences: DataFrame, segment_count: int = SEGMENT_COUNT) -> DataFrame:
     """Each user's share of `rated_sentences` per aspect, and a `segment` that depends only on those."""
+    if segment_count < len(ASPECTS):
+        raise ValueError(f"there must be at least one segment per aspect, got {segment_count}")
     shares = (F.expr(f"count_if(aspect = '{aspect}') / count(*) AS {name}") for aspect, name in zip(ASPECTS, _SHARES))
     users = materialize(sentences.groupBy("user_id").agg(*shares))
     profiles = materialize(users.groupBy(*_SHARES).agg(F.count("*").alias("users")))
-    if segment_count < len(ASPECTS):
-        raise ValueError(f"there must be at least one segment per aspect, got {segment_count}")
 
     segment = _position_of_least([f"-{name}" for name in sorted(_SHARES)])
     spread = float("inf")
@@ -32,7 +32,8 @@ def segment_users(sentences: DataFrame, segment_count: int = SEGMENT_COUNT) -> D
         groups = _describe(profiles, segment)
         previous, spread = spread, sum(group.spread for group in groups)
         extra = _split_off(groups) if len(groups) < segment_count else []
-        if not extra and previous - spread <= _TOLERANCE * abs(spread) or not groups:
+        settled = not extra and previous - spread <= _TOLERANCE * abs(spread)
+        if settled or not groups:
             break
         segment = _position_of_least([_squared_distance(c) for c in [group.centre for group in groups] + extra])
     return users.withColumn("segment", segment)

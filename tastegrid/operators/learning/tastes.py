@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastegrid.functions.stars import MIDDLE, clamp_to_scale
-from tastegrid.scale.joins import lookup_join
+from tastegrid.scale.joins import JoinKey, lookup_join
 from tastegrid.scale.scratch import materialize, materialize_measured
 
 _OFFSET_PENALTY = 3.0
@@ -48,9 +48,10 @@ def fit_tastes(scores: DataFrame, rank: int = 3, sweeps: int = 4, seed: int = 1)
     centred = scores.withColumn("score", F.col("score") - found["mean"])
     noise = ", ".join(f"xxhash64({seed}, {i}, user_id) / {2.0**64}D" for i in range(rank))
     users = scores.select("user_id").distinct().selectExpr("user_id", f"array(0D, {noise}) AS taste")
+    by_user, by_business = JoinKey(scores, "user_id"), JoinKey(scores, "business_id")
     for _ in range(sweeps):
-        businesses = _best_tastes(lookup_join(centred, users, "user_id"), "business_id", rank)
-        users = _best_tastes(lookup_join(centred, businesses, "business_id"), "user_id", rank)
+        businesses = _best_tastes(by_user.join(centred, users), "business_id", rank)
+        users = _best_tastes(by_business.join(centred, businesses), "user_id", rank)
     return TasteModel(found["mean"], rank, users, businesses)
 
 

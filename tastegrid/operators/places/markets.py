@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from tastegrid.functions.categories import cuisines
 from tastegrid.functions.dates import utc_date
-from tastegrid.functions.stars import comparable, if_on_scale, is_on_scale
+from tastegrid.functions.stars import if_on_scale, is_on_scale
+from tastegrid.functions.ties import comparable
 from tastegrid.operators.places.restaurants import restaurant_cuisines
-from tastegrid.scale.joins import lookup_join
+from tastegrid.scale.joins import JoinKey, lookup_join
 from tastegrid.scale.ranking import top_k
 from tastegrid.scale.scratch import materialize
 
@@ -25,7 +26,8 @@ def market_overview(restaurants: DataFrame, reviews: DataFrame) -> DataFrame:
     )
     visits = reviews.select("review_id", "user_id", "business_id", if_on_scale(F.col("stars")).alias("stars"))
     activity = (
-        lookup_join(visits.distinct(), members, "business_id")
+        JoinKey(visits, "business_id")
+        .join(visits.distinct(), members)
         .groupBy(*market)
         .agg(
             F.count("*").alias("review_count"),

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tastegrid.functions.geometry import chord_km, distance_km, is_on_globe, position
+from tastegrid.functions.ties import comparable
 from tastegrid.operators.places.cubes import AXES, CUBE, with_cubes_in_reach, with_own_cube
 from tastegrid.scale.joins import lookup_join
 from tastegrid.scale.ranking import top_k
@@ -35,7 +36,7 @@ def nearest_neighbors(businesses: DataFrame, k: int = 5, max_km: float = 5.0) ->
         .withColumns(position(F.col("latitude"), F.col("longitude")))
     )
     pairs = _pairs_in_reach(candidates, k, max_km).where(F.col("distance_km") <= max_km)
-    order = [F.round("distance_km", _TIE_DECIMALS), "neighbor_id"]
+    order = [comparable("distance_km", _TIE_DECIMALS), "neighbor_id"]
     nearest = materialize(
         top_k(pairs, ["business_id"], order, k).select("business_id", "rank", "neighbor_id", "distance_km")
     )

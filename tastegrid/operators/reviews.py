@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tastegrid.functions.categories import is_restaurant
 from tastegrid.functions.text import has_sentence
-from tastegrid.scale.joins import lookup_join
+from tastegrid.scale.joins import JoinKey
 
 # Of two changes to a review, the one that is greater in these columns wins.
 CHANGE_ORDER = ["changed_at", "change_id"]
@@ -31,7 +31,8 @@ def validate_reviews(reviews: DataFrame, businesses: DataFrame) -> DataFrame:
         .when(~has_sentence(F.col("text")), "no_text")
         .otherwise("ok")
     )
-    return lookup_join(counted, listed, "business_id", "left").select(*counted.columns, status.alias("status"))
+    matched = JoinKey(reviews, "business_id").join(counted, listed, "left")
+    return matched.select(*counted.columns, status.alias("status"))
 
 
 def winning_changes(changes: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastegrid.functions.aspects import ASPECTS, per_aspect, sum_over_aspects
-from tastegrid.functions.stars import comparable
+from tastegrid.functions.ties import comparable
 from tastegrid.operators.scoring.matrix import RatingMatrix
 from tastegrid.operators.scoring.preferences import preference_weights, weighted_business_score
 from tastegrid.operators.scoring.satisfaction import LIST_LENGTH

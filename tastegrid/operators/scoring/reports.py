@@ -1,11 +1,11 @@
 """Scorecards, leaders, trends and coverage of the aspect ratings."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tastegrid.functions.aspects import ASPECTS, aspect_rows
 from tastegrid.functions.dates import utc_date
-from tastegrid.functions.stars import comparable
+from tastegrid.functions.ties import comparable
 from tastegrid.operators.scoring.matrix import RatingMatrix
 from tastegrid.operators.scoring.weights import with_pair_aspect_count
 from tastegrid.scale.joins import lookup_join
@@ -67,11 +67,11 @@ def grid_coverage(matrix: RatingMatrix) -> DataFrame:
 def aspect_profiles(restaurants: DataFrame, matrix: RatingMatrix) -> DataFrame:
     """Every restaurant's four scores and its best and worst aspect; ties go by the alphabet."""
 
-    def first_aspect(sign: int):
-        ranked = [
-            F.when(F.col(name).isNotNull(), F.struct((sign * comparable(name)).alias("order"), F.lit(name).alias("name")))
-            for name in ASPECTS
-        ]
+    def first_aspect(sign: int) -> Column:
+        ranked = []
+        for name in ASPECTS:
+            entry = F.struct((sign * comparable(name)).alias("order"), F.lit(name).alias("name"))
+            ranked.append(F.when(F.col(name).isNotNull(), entry))
         return F.least(*ranked)["name"]
 
     return (
@@ -104,7 +104,7 @@ def monthly_trend(sentences: DataFrame) -> DataFrame:
     month_number = F.expr("year(month_start) * 12 + month(month_start)")
     timeline = Window.partitionBy("business_id", "aspect").orderBy(month_number)
 
-    def mean_over(first: int, last: int):
+    def mean_over(first: int, last: int) -> Column:
         months = timeline.rangeBetween(first, last)
         return F.sum("total").over(months) / F.sum("sentence_count").over(months)
 

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastegrid.functions.aspects import aspect_rows, sum_over_aspects
-from tastegrid.functions.stars import LOWEST, comparable, star_score
+from tastegrid.functions.stars import LOWEST, star_score
+from tastegrid.functions.ties import comparable
 from tastegrid.operators.scoring.matrix import RatingMatrix
 from tastegrid.operators.scoring.weights import aspect_weights
 from tastegrid.scale.joins import JoinKey

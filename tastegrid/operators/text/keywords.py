@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastegrid.functions.aspects import STORED_TOPIC_ASPECTS, AspectMapping
-from tastegrid.functions.stars import comparable
+from tastegrid.functions.ties import comparable
 from tastegrid.operators.text.opinions import has_opinion, sentiment_measures, with_opinions
 from tastegrid.operators.text.sentences import per_sentence
 from tastegrid.operators.text.tagging import lexicon_tagger

@@ -23,11 +23,12 @@ def _business_sentences(reviews: DataFrame) -> DataFrame:
 
 def star_bins(businesses: DataFrame, reviews: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Nine rows per cuisine: how many of its sentences get each score, over its own polarity range."""
-    polarities = sentence_sentiment(_business_sentences(reviews), lexicon).select("business_id", "polarity")
+    sentences = sentence_sentiment(_business_sentences(reviews), lexicon)
+    per_business = materialize(sentences.groupBy("business_id", "polarity").count())
     histogram = materialize(
-        lookup_join(materialize(polarities), restaurant_cuisines(businesses), "business_id")
+        lookup_join(per_business, restaurant_cuisines(businesses), "business_id")
         .groupBy("cuisine", "polarity")
-        .count()
+        .agg(F.sum("count").alias("count"))
     )
     ranges = histogram.groupBy("cuisine").agg(F.min("polarity").alias("low"), F.max("polarity").alias("high"))
     filled = (

@@ -5,6 +5,8 @@ its result depends on the partitioning. This fit starts from a rough factorisati
 the same kind of passes over the `SentenceMatrix`.
 """
 
+import logging
+
 import numpy as np
 from pyspark.sql import DataFrame
 
@@ -25,6 +27,8 @@ _ROUGH_TOLERANCE = 0.01
 # Probabilities keep this many decimals; beyond them the order of summation would show.
 _PROBABILITY_DECIMALS = 13
 
+logger = logging.getLogger(__name__)
+
 
 class DirichletModel(TopicModel):
     """Topics as probabilities over terms. A sentence's weights add up to 1, or are 0 if it has no term."""
@@ -45,10 +49,12 @@ def fit_lda(
     topics = factors.matrix
     if topics.size:
         topics = _probabilities(topics + _TOPIC_PRIOR * (topics.mean() or 1))
-        for _ in range(max_passes):
+        for pass_number in range(max_passes):
             uses = matrix.add_up(_term_uses, topics, line_count=topics.shape[1])
             previous, topics = topics, _probabilities(uses.T + _TOPIC_PRIOR)
-            if np.abs(topics - previous).sum() / 2 <= tolerance * topic_count:
+            moved = np.abs(topics - previous).sum() / (2 * topic_count)
+            logger.info("LDA pass %d: moved %.3g of the probability", pass_number, moved)
+            if moved <= tolerance:
                 break
     return DirichletModel(matrix.vocabulary, matrix.weighting, factors.topics, topics.round(_PROBABILITY_DECIMALS))
 

@@ -4,6 +4,7 @@ MLlib has no NMF, and its non-negative ALS ignores absent cells. Here each pass
 `SentenceMatrix` solves the rows of W exactly, and adds up the products that the next H needs.
 """
 
+import logging
 from dataclasses import dataclass
 
 import numpy as np
@@ -30,6 +31,8 @@ L2_PENALTY = 0.05
 # Fitted weights keep this many decimals; beyond them the order of summation would show.
 _WEIGHT_DECIMALS = 9
 
+logger = logging.getLogger(__name__)
+
 
 class FactorModel(TopicModel):
     """Topics against which a sentence is weighed by penalised non-negative least squares."""
@@ -59,9 +62,10 @@ def fit_nmf(
     check_topic_count(topic_count)
     topics = _starting_topics(matrix.vocabulary.doc_counts, topic_count, seed)
     objective = np.inf
-    for _ in range(max_passes if topics.size else 0):
+    for pass_number in range(max_passes if topics.size else 0):
         sums = _Sums.over(matrix, topics)
         previous, objective = objective, sums.squared_error(matrix, topics) / 2 + sums.penalties(topics)
+        logger.info("NMF pass %d: objective %.6g", pass_number, objective)
         topics = _balanced(_best_factor(sums.gram, sums.products).T, sums)
         if previous - objective <= tolerance * objective:
             break

@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastegrid.functions import text
-from tastegrid.functions.stars import comparable, if_on_scale
+from tastegrid.functions.stars import if_on_scale
+from tastegrid.functions.ties import comparable
 from tastegrid.operators.topics.model import SEED
 from tastegrid.operators.topics.vocabulary import Vocabulary, distinct_sentences, without_stop_terms
 from tastegrid.scale.joins import lookup_join

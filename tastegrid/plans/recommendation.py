@@ -13,7 +13,7 @@ from tastegrid.operators.scoring.discovery import MIN_RATERS, recommend_unrated
 from tastegrid.operators.scoring.matrix import RatingMatrix
 from tastegrid.operators.scoring.ratings import rated_sentences
 from tastegrid.operators.scoring.satisfaction import LIST_LENGTH, Recommender, rank_changes
-from tastegrid.scale.joins import lookup_join
+from tastegrid.scale.joins import JoinKey
 from tastegrid.scale.scratch import scratch_scope
 from tastegrid.sources import schemas
 from tastegrid.sources.tables import read_table, write_table
@@ -87,5 +87,5 @@ def answer_requests(
     scored = read_table(spark, sentences, schemas.SCORED_SENTENCE_COLUMNS)
     matrix = RatingMatrix.per_market(rated_sentences(scored), requested_markets(asked, located))
     lists = Recommender(matrix).recommend(list_length, users=asked.select(*matrix.user_key))
-    answers = lookup_join(asked.distinct(), lists, matrix.user_key).drop(*matrix.user_key)
+    answers = JoinKey(asked, matrix.user_key).join(asked.distinct(), lists).drop(*matrix.user_key)
     return write_table(answers, f"{output}/answers")

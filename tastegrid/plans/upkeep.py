@@ -10,10 +10,18 @@ from tastegrid.operators.listings import upsert_listings
 from tastegrid.scale.scratch import materialize, scratch_scope
 from tastegrid.sources import schemas
 from tastegrid.sources.business_csv import parse_feed
-from tastegrid.sources.tables import Notes, Version, VersionWriter, latest_version, read_table, write_table, write_version
-
-
-class Sorted(NamedTuple):
+from tastegrid.sources.tables import (
+    Notes,
+    Version,
+    VersionWriter,
+    latest_version,
+    read_table,
+    write_table,
+    write_version,
+)
+
+
+class CheckedRows(NamedTuple):
     """The stored rows that passed a check, and those that were set aside with the reason."""
 
     accepted: DataFrame
@@ -26,12 +34,12 @@ def import_table(spark: SparkSession, source: str, table: str) -> DataFrame:
 
 
 @scratch_scope()
-def ingest_feed(spark: SparkSession, feed: str, output: str) -> Sorted:
+def ingest_feed(spark: SparkSession, feed: str, output: str) -> CheckedRows:
     """Write the feed's good lines as typed `listings`, and the rest as `quarantined_lines`."""
     lines = materialize(parse_feed(read_table(spark, feed, schemas.FEED_COLUMNS)))
     good = lines.where("problem IS NULL").select("line_id", *schemas.BUSINESS_FIELDS)
     bad = lines.where("problem IS NOT NULL").select(*schemas.FEED_COLUMNS, "problem")
-    return Sorted(write_table(good, f"{output}/listings"), write_table(bad, f"{output}/quarantined_lines"))
+    return CheckedRows(write_table(good, f"{output}/listings"), write_table(bad, f"{output}/quarantined_lines"))
 
 
 @scratch_scope()
@@ -43,7 +51,7 @@ def merge_feed(spark: SparkSession, feed: str, table: str) -> DataFrame:
 
 
 @scratch_scope()
-def check_reviews(spark: SparkSession, reviews: str, businesses: str, output: str) -> Sorted:
+def check_reviews(spark: SparkSession, reviews: str, businesses: str, output: str) -> CheckedRows:
     """Write each review once, to `valid_reviews` or to `quarantined_reviews`, with its `status`."""
     checked = materialize(
         review_rules.validate_reviews(
@@ -51,7 +59,7 @@ def check_reviews(spark: SparkSession, reviews: str, businesses: str, output: st
             read_table(spark, businesses, ["business_id", "categories"]),
         )
     )
-    return Sorted(
+    return CheckedRows(
         write_table(checked.where("status = 'ok'"), f"{output}/valid_reviews"),
         write_table(checked.where("status != 'ok'"), f"{output}/quarantined_reviews"),
     )

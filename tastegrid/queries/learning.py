@@ -1,6 +1,5 @@
 """Queries that train a model and apply it to rows it has not seen."""
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,10 +24,9 @@ def predict_review_stars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stars predicted from text for the reviews from 2024 on, by a saved model of the earlier ones."""
     reviews = read_input(spark, data_dir, "reviews").where("text IS NOT NULL")
     is_training = F.col("posted_at") < TRAINING_END
-    model_path = f"{scratch_folder(spark)}/star_model"
-    fit_star_model(distinct_reviews(reviews.where(is_training))).save(model_path)
-    later = distinct_reviews(reviews.where(~is_training))
-    return PipelineModel.load(model_path).transform(later).select("review_id", "stars", "predicted")
+    model = fit_star_model(distinct_reviews(reviews.where(is_training)))
+    model.save(f"{scratch_folder(spark)}/star_model")
+    return model.transform(distinct_reviews(reviews.where(~is_training))).select("review_id", "stars", "predicted")
 
 
 def classify_aspects(spark: SparkSession, data_dir: str) -> DataFrame:

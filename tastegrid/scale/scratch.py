@@ -11,6 +11,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +25,7 @@ _WRITE_OPTIONS = {
 }
 
 _made_in_scope: ContextVar[list | None] = ContextVar("scratch folders of the open scope", default=None)
+_folder_of_table: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def _shared_root(spark: SparkSession) -> str:
@@ -68,10 +70,14 @@ def scratch_scope() -> Iterator[None]:
 
 def materialize(frame: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Compute `frame` once into a scratch table and return that table, by default in the same session."""
+    if frame in _folder_of_table:
+        return frame
     spark = spark or frame.sparkSession
     path = scratch_folder(spark)
     frame.write.options(**_WRITE_OPTIONS).mode("append").parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    table = spark.read.schema(frame.schema).parquet(path)
+    _folder_of_table[table] = path
+    return table
 
 
 def materialize_measured(frame: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
@@ -85,3 +91,9 @@ def materialize_counted(frame: DataFrame) -> tuple[DataFrame, int]:
     """Materialize `frame` and count its rows in the same pass."""
     table, measures = materialize_measured(frame, rows=F.count("*"))
     return table, measures["rows"]
+
+
+def release(table: DataFrame) -> None:
+    """Remove a table that `materialize` returned, so that a loop keeps only its latest state."""
+    file_system, location = files.resolve(table.sparkSession, _folder_of_table.pop(table))
+    file_system.delete(location, True)

@@ -8,6 +8,7 @@ a stopped job leaves the earlier version readable, and writing never deletes any
 import json
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass
+from datetime import UTC, datetime
 from itertools import islice
 from typing import Any
 
@@ -91,7 +92,7 @@ def write_draft(frame: DataFrame, table: str, notes: Notes | None = None) -> Ver
 
 def publish(spark: SparkSession, draft: Version) -> Version:
     """Mark a draft as complete, which makes it the table's content."""
-    marker = {"schema": draft.schema.jsonValue(), "notes": draft.notes}
+    marker = {"schema": draft.schema.jsonValue(), "notes": draft.notes, "completed_at": str(datetime.now(UTC))}
     files.write_text(spark, f"{draft.path}/{MARKER}", json.dumps(marker))
     return draft
 

@@ -57,7 +57,8 @@ AWKWARD_ROWS = {
         ("control", "", "Ünïcode", "\x00.\x1c. ?! .", -1, NEW_YEAR + WEEK),
         ("plurals", "", "", "Ties pies fries glass bus gas's 4.50 2nd o'clock 'quoted' rock'n'roll", 5, NEW_YEAR),
         ("accents", "", "", "The café wasn’t goöod. Kebab!", None, NEW_YEAR + WEEK + TICK),
-        ("linked", None, "", "Zorful and yibous and wexive and good. Quomless and vurpable. Zorful and zorful", 3, NEW_YEAR),
+        ("linked", None, "", "Zorful and yibous and wexive and good. Zorful and zorful", 3, NEW_YEAR),
+        ("adrift", None, "", "Quomless and vurpable.", 3, NEW_YEAR),
         ("endless", "same-id", None, "great pizza and slow service " * 2000, 4, NEW_YEAR),
         ("before-1970", "loner", "lone-place", "Fine.", 3, datetime(1969, 12, 31, 23, 59, 59, tzinfo=UTC)),
         ("sushi", "loner-2", "date-line-west", None, 0, NEW_YEAR),

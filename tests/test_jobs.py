@@ -98,10 +98,11 @@ def test_locating_keeps_all_csv_columns_and_reports_unnamed_cities(spark, tiny_d
 
 
 def test_the_commands_chain_with_a_custom_mapping(spark, tiny_dir, tmp_path):
-    reviews, lexicon, stops, topics = (input_path(tiny_dir, n) for n in ("reviews", "lexicon", "stop_words", "topic_terms"))
-    shared = f"--stop-words {stops} --output {tmp_path}"
+    reviews, lexicon, topics = (input_path(tiny_dir, name) for name in ("reviews", "lexicon", "topic_terms"))
+    shared = f"--stop-words {input_path(tiny_dir, 'stop_words')} --output {tmp_path}"
     cli.main(f"mine --reviews {reviews} --lexicon {lexicon} {shared}".split())
-    cli.main(f"assign-aspects --sentences {tmp_path}/sentences --topic-terms {topics} --mapping 2=price {shared}".split())
+    stored_topics = f"--topic-terms {topics} --mapping 2=price"
+    cli.main(f"assign-aspects --sentences {tmp_path}/sentences {stored_topics} {shared}".split())
     aspects = read_table(spark, f"{tmp_path}/aspects", ["stars", "posted_at", "adjectives"])
     assert dict(aspects.dtypes)["nouns"] == "array<string>"
     assert set(rows(aspects.where("aspect != 'ambiance'"), "topic", "aspect")) == {(2, "price")}
@@ -110,8 +111,8 @@ def test_the_commands_chain_with_a_custom_mapping(spark, tiny_dir, tmp_path):
 def test_asking_for_some_users_gives_their_usual_lists(spark, tiny_dir, tmp_path):
     everyone = to_pandas(run_sql(recommendations_sql.RECOMMEND_RESTAURANTS, tiny_dir))
     user = everyone.user_id.max()
-    sentences = input_path(tiny_dir, "scored_sentences")
-    cli.main(f"recommend --sentences {sentences} --output {tmp_path} --list-length 3 --users {user} nobody {user}".split())
+    paths = f"--sentences {input_path(tiny_dir, 'scored_sentences')} --output {tmp_path}"
+    cli.main(f"recommend {paths} --list-length 3 --users {user} nobody {user}".split())
     expected = everyone[(everyone.user_id == user) & (everyone["rank"] <= 3)]
     assert_same_rows(read_table(spark, f"{tmp_path}/recommendations"), expected)
 

@@ -1,6 +1,7 @@
 """Learned models, judged on rows that they were not trained on."""
 
 import numpy as np
+from pyspark.ml import PipelineModel
 
 from tastegrid.functions.aspects import ASPECTS
 from tastegrid.operators.learning.aspects import fit_aspect_classifier
@@ -55,6 +56,15 @@ def test_stars_are_predicted_better_than_by_the_mean(spark, data_dir):
     assert rmse(starred.predicted - starred.stars) < 0.85 * rmse(mean - starred.stars)
 
 
+def test_a_saved_star_model_scores_new_text_and_knows_negation(spark, tmp_path):
+    # Made-up reviews.
+    examples = [("good food", 5), ("not good food", 1), ("bad food", 1), ("not bad food", 5), ("", 3), (None, 5)]
+    fit_star_model(table(spark, "text string, stars int", examples * 20)).save(f"{tmp_path}/model")
+    unseen = table(spark, "text string", [("NOT bad at all",), ("Not good!",), ("🍕",)])
+    predicted = dict(rows(PipelineModel.load(f"{tmp_path}/model").transform(unseen), "text", "predicted"))
+    assert 1 <= predicted["Not good!"] < predicted["🍕"] < predicted["NOT bad at all"] <= 5
+
+
 def test_a_star_model_without_examples_predicts_the_middle(spark):
     reviews = table(spark, "text string, stars int", [("fine", None), ("", 0)])
     assert rows(fit_star_model(reviews).transform(reviews), "predicted") == [(3.0,), (3.0,)]

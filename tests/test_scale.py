@@ -1,11 +1,12 @@
 import os
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
 
 from tastegrid.scale.joins import fits_broadcast, lookup_join
 from tastegrid.scale.ranking import top_k, with_unique_id
-from tastegrid.scale.scratch import materialize, materialize_measured, scratch_folder, scratch_scope
+from tastegrid.scale.scratch import materialize, materialize_measured, release, scratch_folder, scratch_scope
 from tests.comparing import assert_same_rows, rows
 
 
@@ -67,3 +68,15 @@ def test_a_scope_removes_its_own_folders_only(spark):
         assert os.path.isdir(inner)
         raise RuntimeError("the job failed")
     assert os.path.isdir(outer) and not os.path.exists(inner)
+
+
+def test_only_scratch_tables_can_be_released(spark, tmp_path):
+    spark.range(3).write.parquet(f"{tmp_path}/input")
+    given = spark.read.parquet(f"{tmp_path}/input")
+    with pytest.raises(KeyError):
+        release(given)
+    table = materialize(given)
+    assert materialize(table) is table
+    scratch_file = urlparse(table.inputFiles()[0]).path
+    release(table)
+    assert given.count() == 3 and not os.path.exists(scratch_file)

@@ -59,7 +59,7 @@ def test_nonnegative_solutions_are_optimal(topic_matrix, targets):
 
 
 def test_vocabulary_limits_are_inclusive_and_ties_go_by_term(spark):
-    noun_lists = [["all", "most", "bb", "aa", "rare", "rare", "rare"], ["all", "most", "bb", "aa"], ["all", "most"], ["all"]]
+    noun_lists = [nouns.split() for nouns in ("all most bb aa rare rare rare", "all most bb aa", "all most", "all")]
     _, vocabulary = corpus_of(spark, noun_lists, VocabularyLimits(min_sentences=2, max_share=0.75, max_terms=2))
     assert vocabulary.terms == ["aa", "most"]
 
@@ -167,7 +167,8 @@ def test_lda_topics_are_distinct_distributions(spark, data_dir):
 
 
 def test_the_planted_number_of_topics_is_chosen(themed):
-    compared = to_pandas(compare_models(*themed, [ModelSpec("nmf", count) for count in (1, 2, 3)]).orderBy("topic_count"))
+    specs = [ModelSpec("nmf", count) for count in (1, 2, 3)]
+    compared = to_pandas(compare_models(*themed, specs).orderBy("topic_count"))
     assert compared.explained_share.is_monotonic_increasing and compared.explained_share.between(0, 1).all()
     assert list(compared.chosen) == [False, False, True]
 
