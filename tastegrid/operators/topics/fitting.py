@@ -1,10 +1,12 @@
 """Fitting a topic model of either kind, and comparing several to choose one."""
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
 from typing import Literal
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,6 +25,9 @@ _USUAL_WEIGHTING: dict[ModelKind, Weighting] = {"nmf": "tfidf", "lda": "counts"}
 # Models that explain at least this share of what the best one does compete on coherence.
 _NEARLY_BEST_FIT = 0.9
 
+# Fitting several models at once keeps the executors busy while one of them is between two passes.
+_CONCURRENT_FITS = 4
+
 
 @dataclass(frozen=True)
 class ModelSpec:
@@ -60,17 +65,23 @@ def compare_models(corpus: DataFrame, vocabulary: Vocabulary, specs: Sequence[Mo
     """
     weightings = {"tfidf", *(spec.term_weighting for spec in specs)}
     matrices = {weighting: SentenceMatrix(corpus, vocabulary, weighting) for weighting in weightings}
+
+    def fit_and_measure(spec: ModelSpec) -> tuple[TopicModel, float]:
+        model = spec.fit(matrices[spec.term_weighting])
+        return model, explained_share(matrices["tfidf"], model.matrix)
+
+    with ThreadPoolExecutor(_CONCURRENT_FITS) as pool:
+        running = [pool.submit(inheritable_thread_target(corpus.sparkSession)(fit_and_measure), spec) for spec in specs]
+
     fits, described = [], []
     for number, spec in enumerate(specs):
-        model = spec.fit(matrices[spec.term_weighting])
-        share = explained_share(matrices["tfidf"], model.matrix)
+        model, share = running[number].result()
         fits.append((number, spec.kind, spec.topic_count, spec.term_weighting, share))
         described.append(top_terms(model.topic_terms(), vocabulary).withColumn("model", F.lit(number)))
 
     terms = materialize(reduce(DataFrame.unionByName, described))
-    coherence = topic_coherence(corpus, terms, ["model", "topic"]).groupBy("model").agg(
-        F.avg("coherence").alias("coherence")
-    )
+    per_topic = topic_coherence(corpus, terms, ["model", "topic"])
+    coherence = per_topic.groupBy("model").agg(F.avg("coherence").alias("coherence"))
     diversity = terms.groupBy("model").agg(F.expr("count(DISTINCT term) / count(*) AS diversity"))
     schema = "model int, kind string, topic_count int, weighting string, explained_share double"
     return (

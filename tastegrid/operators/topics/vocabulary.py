@@ -1,5 +1,6 @@
 """The terms for topic modelling, and sentences as vectors over them."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 from typing import Literal
@@ -47,9 +48,13 @@ def with_terms(sentences: DataFrame) -> DataFrame:
     return sentences.withColumn("terms", text.terms(F.col("nouns")))
 
 
-def build_corpus(sentences: DataFrame) -> DataFrame:
-    """The corpus of sentences that may hold copies, materialized for the passes to come."""
-    return materialize(with_terms(distinct_sentences(sentences)))
+def build_corpus(sentences: DataFrame, keep: Sequence[str] | None = None) -> DataFrame:
+    """The corpus of sentences that may hold copies, materialized for the passes to come.
+
+    Beside `terms` it has the columns to `keep`, by default all.
+    """
+    corpus = with_terms(distinct_sentences(sentences))
+    return materialize(corpus if keep is None else corpus.select(*keep, "terms"))
 
 
 def without_stop_terms(rows: DataFrame, stop_words: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from tastegrid.operators.reviews import distinct_reviews
 from tastegrid.operators.scoring.ratings import TRAINING_END, rated_sentences
 from tastegrid.operators.topics.vocabulary import build_corpus
 from tastegrid.scale.scratch import scratch_folder
-from tastegrid.sources.schemas import NOUN_SENTENCE_COLUMNS, SENTENCE_KEY
+from tastegrid.sources.schemas import SENTENCE_KEY
 from tastegrid.sources.tables import read_input
 
 
@@ -31,8 +31,8 @@ def predict_review_stars(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def classify_aspects(spark: SparkSession, data_dir: str) -> DataFrame:
     """An aspect for every sentence, learned from the hand-labelled ones in the 'train' split."""
-    sentences = read_input(spark, data_dir, "noun_sentences").select(*NOUN_SENTENCE_COLUMNS, "aspect_label")
-    corpus = with_split(build_corpus(sentences))
+    sentences = read_input(spark, data_dir, "noun_sentences")
+    corpus = with_split(build_corpus(sentences, keep=[*SENTENCE_KEY, "aspect_label"]))
     classifier = fit_aspect_classifier(corpus.where("split = 'train'"))
     return classifier.transform(corpus).select(*SENTENCE_KEY, "split", "aspect")
 

@@ -16,7 +16,7 @@ from tastegrid.operators.topics.vocabulary import (
 )
 from tastegrid.plans.topics import FittedTopics, run_aspect_assignment, run_topic_modelling, store_model
 from tastegrid.scale.scratch import materialize, scratch_folder
-from tastegrid.sources.schemas import NOUN_SENTENCE_COLUMNS, SENTENCE_KEY
+from tastegrid.sources.schemas import SENTENCE_KEY
 from tastegrid.sources.tables import input_path, read_input, read_inputs
 
 COMPARED_MODELS = [
@@ -28,9 +28,9 @@ COMPARED_MODELS = [
 ]
 
 
-def _corpus(spark: SparkSession, data_dir: str, *other_columns: str) -> tuple[DataFrame, Vocabulary]:
+def _corpus(spark: SparkSession, data_dir: str, *keep: str) -> tuple[DataFrame, Vocabulary]:
     sentences, stop_words = read_inputs(spark, data_dir, "noun_sentences", "stop_words")
-    corpus = build_corpus(sentences.select(*NOUN_SENTENCE_COLUMNS, *other_columns))
+    corpus = build_corpus(sentences, keep)
     return corpus, Vocabulary.fit(corpus, stop_words)
 
 
@@ -39,8 +39,8 @@ def _vocabulary(spark: SparkSession, data_dir: str) -> Vocabulary:
     return Vocabulary.fit(with_terms(distinct_sentences(sentences)), stop_words)
 
 
-def _stored_model(spark: SparkSession, data_dir: str, *other_columns: str) -> tuple[DataFrame, FactorModel]:
-    corpus, terms = _corpus(spark, data_dir, *other_columns)
+def _stored_model(spark: SparkSession, data_dir: str, *keep: str) -> tuple[DataFrame, FactorModel]:
+    corpus, terms = _corpus(spark, data_dir, *keep)
     return corpus, stored_topics(read_input(spark, data_dir, "topic_terms"), terms)
 
 
@@ -62,25 +62,25 @@ def vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each vocabulary term occurs in each sentence."""
-    corpus, terms = _corpus(spark, data_dir)
+    corpus, terms = _corpus(spark, data_dir, *SENTENCE_KEY)
     return terms.term_rows(corpus, "counts").selectExpr(*SENTENCE_KEY, "term", "bigint(weight) AS term_count")
 
 
 def tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sentence's terms weighted by smoothed inverse document frequency, at unit length."""
-    corpus, terms = _corpus(spark, data_dir)
+    corpus, terms = _corpus(spark, data_dir, *SENTENCE_KEY)
     return terms.term_rows(corpus, "tfidf")
 
 
 def sentence_topic_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sentence as a non-negative mix of the stored topics."""
-    corpus, model = _stored_model(spark, data_dir)
+    corpus, model = _stored_model(spark, data_dir, *SENTENCE_KEY)
     return model.weight_rows(corpus)
 
 
 def dominant_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sentence's heaviest stored topic and its lead over the next, to find doubtful assignments."""
-    corpus, model = _stored_model(spark, data_dir)
+    corpus, model = _stored_model(spark, data_dir, *SENTENCE_KEY)
     runner_up = F.zeroifnull(F.get(F.sort_array("topic_weights", asc=False), 1))
     lead = (F.col("weight") - runner_up).alias("lead")
     return model.with_heaviest_topic(corpus).select(*SENTENCE_KEY, "topic", "weight", lead)
@@ -95,7 +95,7 @@ def assign_aspects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def review_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each review's stored topics in reading order, such as '6,-,3', with '-' for a sentence without one."""
-    corpus, model = _stored_model(spark, data_dir)
+    corpus, model = _stored_model(spark, data_dir, *SENTENCE_KEY)
     listed = F.array_join(F.col("topics").cast("array<string>"), ",", "-")
     return reports.review_topics(model.with_heaviest_topic(corpus)).withColumn("topics", listed)
 

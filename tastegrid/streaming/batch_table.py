@@ -51,10 +51,13 @@ class BatchTable:
             rows = top_k(rows, self.key, [F.desc("_batch")], 1)
         return rows.where("NOT _removed").select(*self._empty.columns)
 
+    def has_batch(self, batch_id: int) -> bool:
+        latest = latest_version(self.spark, self.path)
+        return latest is not None and latest.notes["batch"] >= batch_id
+
     def write(self, rows: DataFrame, batch_id: int, removed: Column | None = None) -> None:
         """Store a batch's rows. Those for which `removed` is true delete their key instead."""
-        latest = latest_version(self.spark, self.path)
-        if latest is not None and latest.notes["batch"] >= batch_id:
+        if self.has_batch(batch_id):
             return
         self._add_version(rows, batch_id, removed, whole=False)
         if self.compact_after and batch_id > 0 and batch_id % self.compact_after == 0:

@@ -15,7 +15,7 @@ from tastegrid.operators.text.sentences import split_sentences
 from tastegrid.scale.joins import lookup_join
 from tastegrid.sources.schemas import STREAM_SCHEMAS
 from tastegrid.streaming.batch_table import BatchTable
-from tastegrid.streaming.sinks import append_to_files, for_each_batch
+from tastegrid.streaming.sinks import append_to_files, write_to_table
 
 FOLLOW_UP_WINDOW = timedelta(hours=168)
 
@@ -64,12 +64,11 @@ class SentenceOpinions:
     def start(
         self, reviews: DataFrame, lexicon: DataFrame, topic_terms: DataFrame, interval: str | None = None
     ) -> StreamingQuery:
-        def mine(batch: DataFrame, batch_id: int) -> None:
-            opinions = keyword_opinions(split_sentences(batch), lexicon, topic_terms)
-            self.sentences.write(with_scores_between(opinions, *FULL_RANGE), batch_id)
+        def mine(batch: DataFrame) -> DataFrame:
+            return with_scores_between(keyword_opinions(split_sentences(batch), lexicon, topic_terms), *FULL_RANGE)
 
         new_reviews = distinct_reviews(reviews.select("review_id", "business_id", "text"))
-        return for_each_batch(new_reviews, mine, f"{self.output}/checkpoint", interval)
+        return write_to_table(new_reviews, self.sentences, f"{self.output}/checkpoint", interval, mine)
 
     def read(self) -> DataFrame:
         return self.sentences.read()

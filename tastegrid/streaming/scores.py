@@ -11,7 +11,7 @@ from tastegrid.operators.scoring.ratings import rated_sentences
 from tastegrid.scale.joins import lookup_join
 from tastegrid.scale.scratch import materialize
 from tastegrid.streaming.batch_table import BatchTable
-from tastegrid.streaming.sinks import for_each_batch
+from tastegrid.streaming.sinks import for_each_batch, write_to_table
 
 # Ratings are summed as decimals, so that taking a revised one out again leaves no trace.
 _EXACT = "decimal(30, 15)"
@@ -91,9 +91,7 @@ class RollingCuisineScores:
             key=["cuisine", "aspect", "period_start"],
         )
 
-    def start(
-        self, scored_sentences: DataFrame, businesses: DataFrame, interval: str | None = None
-    ) -> StreamingQuery:
+    def start(self, scored_sentences: DataFrame, businesses: DataFrame, interval: str | None = None) -> StreamingQuery:
         # Windows count from 1 January 1970, a Thursday, so Mondays lie four days on.
         period = F.window("posted_at", "28 days", "7 days", startTime="4 days")
         revised_periods = (
@@ -106,7 +104,7 @@ class RollingCuisineScores:
             )
             .withColumn("period_start", utc_date(F.col("window.start")))
         )
-        return for_each_batch(revised_periods, self.periods.write, f"{self.output}/checkpoint", interval)
+        return write_to_table(revised_periods, self.periods, f"{self.output}/checkpoint", interval)
 
     def read(self) -> DataFrame:
         return self.periods.read()

@@ -1,4 +1,4 @@
-"""Starting a stream: into Spark's file sink for plain appends, or into a function for everything else."""
+"""Starting a stream: into Spark's file sink, into one stored table, or into a function that updates several."""
 
 from collections.abc import Callable, Sequence
 
@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tastegrid.scale.scratch import materialize, scratch_scope
+from tastegrid.streaming.batch_table import BatchTable
 
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -24,6 +25,26 @@ def append_to_files(
     return _start(stream.sparkSession, writer, checkpoint, interval)
 
 
+def write_to_table(
+    stream: DataFrame,
+    table: BatchTable,
+    checkpoint: str,
+    interval: str | None,
+    transform: Callable[[DataFrame], DataFrame] = lambda batch: batch,
+) -> StreamingQuery:
+    """Write what `transform` makes of each batch straight into `table`."""
+
+    @scratch_scope()
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        if table.has_batch(batch_id):
+            # The batch has come again after a stop. The stream's state only advances if it is read.
+            batch.write.format("noop").mode("append").save()
+        else:
+            table.write(transform(batch), batch_id)
+
+    return _start(table.spark, stream.writeStream.outputMode("update").foreachBatch(handle), checkpoint, interval)
+
+
 def for_each_batch(
     stream: DataFrame, process: Callable[[DataFrame, int], None], checkpoint: str, interval: str | None
 ) -> StreamingQuery:

@@ -62,8 +62,8 @@ def test_a_cuisine_feed_survives_a_restart_and_is_read_on_its_own(spark, tiny_di
     assert_matches_sql(feed, f"SELECT DISTINCT * FROM reviews WHERE review_id IN ({italian})", tiny_dir)
 
 
-@pytest.mark.parametrize("name", ["review-totals", "business-scores", "complaint-alerts"])
-def test_a_crash_between_two_tables_loses_and_doubles_nothing(spark, tiny_dir, tmp_path, monkeypatch, name):
+@pytest.mark.parametrize("name", ["review-totals", "business-scores", "complaint-alerts", "rolling-scores"])
+def test_a_crash_in_the_middle_of_a_batch_loses_and_doubles_nothing(spark, tiny_dir, tmp_path, monkeypatch, name):
     write = BatchTable.write
 
     def write_then_crash(self, batch, batch_id, **options):
