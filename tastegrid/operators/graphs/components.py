@@ -20,7 +20,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """Label the ends of undirected edges (`source`, `target`) as rows of `node` and `component`.
 
     A component is named after an arbitrary one of its nodes. Loops are ignored, so a node with no
-    other edge gets no row.
+    other edge gets no row. `edges` should come from files, not from a shuffle: they are read twice, and
+    a retried task must find them in the same order.
     """
     return _leaders(edges.select("source", "target").where("source != target"), step=0).toDF("node", "component")
 

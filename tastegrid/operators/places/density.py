@@ -210,4 +210,4 @@ def _connect_cells(cells: DataFrame, cores: DataFrame) -> DataFrame:
     )
     if undecided_count == 0:
         return components
-    return connected_components(links.unionByName(boxes.touching_pairs(undecided, cores)))
+    return connected_components(materialize(links.unionByName(boxes.touching_pairs(undecided, cores))))
