@@ -29,6 +29,8 @@ _OPTIONS: dict[str, dict[str, Any]] = {
     "radius": {"type": float, "help": "clustering radius in degrees"},
     "min_points": {"type": int, "help": "restaurants within the radius that make a city"},
     "multiline": {"action": "store_true", "help": "quoted fields may hold line breaks"},
+    "file_format": {"choices": ["parquet", "orc", "json"], "help": "format of the source files"},
+    "schema": {"help": "columns of the source files, such as 'review_id string, stars int'"},
     "kind": {"choices": ["nmf", "lda"], "help": "kind of topic model"},
     "topic_count": {"type": int, "help": "number of topics to fit"},
     "weighting": {"choices": ["tfidf", "counts"], "help": "term weighting"},
@@ -77,6 +79,7 @@ def _list_superseded(spark: SparkSession, table: str) -> None:
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """One subcommand per job. Arguments are named after the parameters of the job's function."""
     parser = argparse.ArgumentParser(prog="tastegrid", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
 
@@ -95,13 +98,14 @@ def build_parser() -> argparse.ArgumentParser:
     command("run", _run_all, f"{raw_tables} lexicon stop_words output", f"topic_terms {market} list_length last_stage")
     command("locate", selection.locate_from_csv, "business_csv gazetteer output", "radius min_points multiline")
     command("select", selection.run_selection, f"{raw_tables} output", market)
+    command("starter-words", mining.write_starter_words, "output")
     command("mine", mining.run_mining, "reviews lexicon stop_words output")
     command("fit-topics", _fit_topics, "sentences stop_words output", "kind topic_count weighting seed")
     command("assign-aspects", topics.run_aspect_assignment, "sentences stop_words topic_terms output", "mapping")
     command("recommend", recommendation.run_recommender, "sentences output", "list_length users mapping")
     command("discover", recommendation.run_discovery, "sentences output", "list_length min_raters tolerance mapping")
     command("answer", recommendation.answer_requests, "requests restaurants sentences output", "list_length")
-    command("import", upkeep.import_table, "source table")
+    command("import", upkeep.import_table, "source table", "file_format schema")
     command("ingest-feed", upkeep.ingest_feed, "feed output")
     command("merge-feed", upkeep.merge_feed, "feed table")
     command("check-reviews", upkeep.check_reviews, "reviews businesses output")
@@ -117,6 +121,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run the command that `argv` names, by default from the command line."""
     arguments = vars(build_parser().parse_args(argv))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tastegrid").setLevel(logging.INFO)

@@ -17,4 +17,5 @@ def time_slot(instant: Column, length: timedelta) -> Column:
 
 
 def utc_date(instant: Column) -> Column:
+    """The calendar day of `instant` in UTC."""
     return F.date_from_unix_date(time_slot(instant, timedelta(days=1)).cast("int"))

@@ -9,10 +9,12 @@ HIGHEST_COMPLAINT = 2.0
 
 
 def is_on_scale(score: Column) -> Column:
+    """Whether the score lies from 1 to 5. NaN does not."""
     return score.between(LOWEST, HIGHEST)
 
 
 def is_complaint(score: Column) -> Column:
+    """Whether the score is low enough to count as a complaint."""
     return score <= HIGHEST_COMPLAINT
 
 
@@ -22,6 +24,7 @@ def if_on_scale(score: Column) -> Column:
 
 
 def clamp_to_scale(score: Column) -> Column:
+    """The nearest value from 1 to 5."""
     return F.greatest(F.least(score, F.lit(HIGHEST)), F.lit(LOWEST))
 
 

@@ -38,6 +38,7 @@ def sentence_pieces(text: Column) -> Column:
 
 
 def is_blank(text: Column) -> Column:
+    """Whether the text is empty or only ASCII white space."""
     return ~text.rlike(r"\S")
 
 
@@ -47,6 +48,7 @@ def has_sentence(text: Column) -> Column:
 
 
 def tokens(sentence: Column) -> Column:
+    """The words, with at most one inner apostrophe, and the numbers of a sentence, as written."""
     return F.regexp_extract_all(sentence, F.lit(TOKEN_PATTERN), 0)
 
 
@@ -56,6 +58,7 @@ def is_number(token: Column) -> Column:
 
 
 def is_negator(word: Column) -> Column:
+    """Whether a lower-case token turns the next opinion around."""
     return word.isin(NEGATORS) | word.endswith("n't")
 
 

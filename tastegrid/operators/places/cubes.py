@@ -12,6 +12,7 @@ CUBE = [f"cube_{axis}" for axis in AXES]
 
 
 def with_own_cube(frame: DataFrame, side: Column) -> DataFrame:
+    """Add the `CUBE` columns of the cube that each row lies in."""
     return frame.withColumns({name: F.floor(F.col(axis) / side) for axis, name in zip(AXES, CUBE)})
 
 

@@ -14,6 +14,7 @@ LOCATION_COLUMNS = ["cluster", "location", "resolved", "center_lat", "center_lon
 
 
 def only_restaurants(businesses: DataFrame) -> DataFrame:
+    """The businesses whose categories mention restaurants."""
     return businesses.where(is_restaurant(F.col("categories")))
 
 

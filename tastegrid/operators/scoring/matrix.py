@@ -71,10 +71,13 @@ class RatingMatrix:
         return materialize(users.union(businesses).groupBy(*self.market).agg(*counts))
 
     def with_businesses(self, rows: DataFrame) -> DataFrame:
+        """Add the columns of `businesses` to rows that derive from the pairs."""
         return self.by_business.join(rows, self.businesses)
 
     def with_users(self, rows: DataFrame) -> DataFrame:
+        """Add the columns of `users` to rows that derive from the pairs."""
         return self.by_user.join(rows, self.users)
 
     def with_totals(self, rows: DataFrame) -> DataFrame:
+        """Add the `totals` of each row's market."""
         return self.by_market.join(rows, self.totals)

@@ -43,6 +43,7 @@ def delta_sums(matrix: RatingMatrix) -> DataFrame:
 
 
 def with_pair_aspect_count(pairs: DataFrame) -> DataFrame:
+    """Add how many aspects the user rated at the business."""
     return pairs.withColumn("pair_aspect_count", sum_over_aspects("bigint(score[{i}] IS NOT NULL)"))
 
 

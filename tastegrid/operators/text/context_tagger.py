@@ -68,9 +68,11 @@ class ContextTagger:
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "ContextTagger":
+        """The model that `save` wrote to `folder`."""
         return cls(read_table(spark, f"{folder}/evidence"), read_table(spark, f"{folder}/lemmas"))
 
     def save(self, folder: str) -> None:
+        """Store both tables under `folder`."""
         write_table(self.evidence, f"{folder}/evidence")
         write_table(self.lemmas, f"{folder}/lemmas")
 

@@ -87,6 +87,7 @@ def with_opinions(tokens: DataFrame, lexicon: DataFrame) -> DataFrame:
 
 
 def has_opinion() -> Column:
+    """Whether a token `with_opinions` carries one."""
     return F.col("opinion").isNotNull()
 
 

@@ -47,6 +47,7 @@ class ModelSpec:
         return self.weighting or _USUAL_WEIGHTING[self.kind]
 
     def fit(self, matrix: SentenceMatrix) -> TopicModel:
+        """Fit this model to a matrix with its `term_weighting`."""
         fit = fit_lda if self.kind == "lda" else fit_nmf
         return fit(matrix, self.topic_count, self.seed)
 

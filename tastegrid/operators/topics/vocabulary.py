@@ -82,6 +82,7 @@ class Vocabulary:
     def fit(
         cls, corpus: DataFrame, stop_words: DataFrame, limits: VocabularyLimits = VocabularyLimits()
     ) -> "Vocabulary":
+        """Count the corpus's terms in one pass, and keep those within the `limits` that are no stop words."""
         # Every sentence gets the empty term, which counts the sentences in the same pass. In the
         # sorted list a term is new to its sentence if it differs from the one before.
         counts, found = materialize_measured(
@@ -117,10 +118,12 @@ class Vocabulary:
 
     @cached_property
     def terms(self) -> list[str]:
+        """The terms in the order of their ids."""
         return self._collected["term"].to_pylist()
 
     @property
     def doc_counts(self) -> np.ndarray:
+        """How many sentences hold each of the `terms`."""
         return self._collected["doc_count"].to_numpy()
 
     def vectorize(self, corpus: DataFrame, weighting: Weighting) -> DataFrame:

@@ -54,6 +54,7 @@ class RunInputs:
 
     @classmethod
     def in_folder(cls, data_dir: str, refit_topics: bool = False) -> "RunInputs":
+        """The tables of a data folder, without its stored topics if new ones are to be fitted."""
         tables = ["businesses", "gazetteer", "reviews", "lexicon", "stop_words"]
         topic_terms = None if refit_topics else input_path(data_dir, "topic_terms")
         return cls(*(input_path(data_dir, name) for name in tables), topic_terms)
@@ -83,6 +84,8 @@ class Table:
 
 @dataclass(frozen=True)
 class Stage(Table):
+    """A stage's table, and whether this run found it up to date."""
+
     name: str
     reused: bool
 

@@ -9,7 +9,8 @@ from tastegrid.operators.text.tagging import Tagger
 from tastegrid.plans.upkeep import apply_review_changes
 from tastegrid.scale.scratch import scratch_scope
 from tastegrid.sources import schemas
-from tastegrid.sources.tables import Notes, Version, publish, read_table, write_draft
+from tastegrid.sources.starter_words import starter_lexicon, starter_stop_words
+from tastegrid.sources.tables import Notes, Version, publish, read_table, write_draft, write_table
 
 
 def mine_reviews(
@@ -50,7 +51,10 @@ def run_mining(
     output: str,
     tagger: Tagger | None = None,
 ) -> DataFrame:
-    """Write the table `sentences` under `output`. Without `stop_words`, only sentiment is mined."""
+    """Write `sentences`: every review's sentences with their word lists, sentiment and score.
+
+    Without `stop_words`, the word lists are left out.
+    """
     all_reviews = read_table(spark, reviews, schemas.REVIEW_COLUMNS)
     sentences = mine_reviews(all_reviews, *_word_tables(spark, lexicon, stop_words), tagger)
     return write_scored(sentences, f"{output}/sentences").read(spark)
@@ -65,7 +69,7 @@ def refresh_sentences(
     output: str,
     tagger: Tagger | None = None,
 ) -> DataFrame:
-    """Update the `sentences` that `run_mining` wrote, mining only new and edited reviews.
+    """Update the stored `sentences`, mining only new and edited reviews.
 
     Their sentences carry the `change_id`. All scores are set again, since the range may have moved.
     """
@@ -79,6 +83,12 @@ def refresh_sentences(
     )
 
 
+def write_starter_words(spark: SparkSession, output: str) -> None:
+    """Write a small English `lexicon` and `stop_words` to start mining with."""
+    write_table(starter_lexicon(spark), f"{output}/lexicon")
+    write_table(starter_stop_words(spark), f"{output}/stop_words")
+
+
 def _word_tables(spark: SparkSession, lexicon: str, stop_words: str | None) -> tuple[DataFrame, DataFrame | None]:
     stops = read_table(spark, stop_words, schemas.STOP_WORD_COLUMNS) if stop_words else None
     return read_table(spark, lexicon, schemas.LEXICON_COLUMNS), stops

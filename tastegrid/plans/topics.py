@@ -19,6 +19,8 @@ from tastegrid.sources.tables import read_table, write_table
 
 
 class FittedTopics(NamedTuple):
+    """The stored topics, and the stored sentences with their topic weights."""
+
     topic_terms: DataFrame
     sentences: DataFrame
 

@@ -28,9 +28,16 @@ class CheckedRows(NamedTuple):
     quarantined: DataFrame
 
 
-def import_table(spark: SparkSession, source: str, table: str) -> DataFrame:
-    """Copy Parquet files into a stored `table`, which the merge jobs can then update."""
-    return write_table(read_table(spark, source), table)
+def import_table(
+    spark: SparkSession, source: str, table: str, file_format: str = "parquet", schema: str | None = None
+) -> DataFrame:
+    """Copy files into a stored `table`, which any job can read and the merge jobs can update.
+
+    JSON lines should come with a `schema`, which saves a pass over them.
+    """
+    if file_format == "parquet" and schema is None:
+        return write_table(read_table(spark, source), table)
+    return write_table(spark.read.load(source, file_format, schema, mode="FAILFAST"), table)
 
 
 @scratch_scope()

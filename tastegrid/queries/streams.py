@@ -3,40 +3,44 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tastegrid.scale.scratch import scratch_folder
+from tastegrid.streaming.alerts import ComplaintAlerts
 from tastegrid.streaming.jobs import run_replay
+from tastegrid.streaming.review_totals import ReviewTotals
+from tastegrid.streaming.reviews import CuisineFeeds, RequestFollowUps, SentenceOpinions
+from tastegrid.streaming.scores import BusinessScores, RollingCuisineScores
 
 
 def stream_cuisine_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Arriving reviews routed into one feed per cuisine, each review once."""
-    feeds = run_replay(spark, "cuisine-feeds", data_dir, scratch_folder(spark))
+    feeds = run_replay(CuisineFeeds(spark, scratch_folder(spark)), data_dir)
     return feeds.select("cuisine", "review_id", "user_id", "business_id", "posted_at")
 
 
 def stream_sentence_opinions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Arriving reviews mined into sentences with aspect, polarity and score."""
-    return run_replay(spark, "sentence-opinions", data_dir, scratch_folder(spark))
+    return run_replay(SentenceOpinions(spark, scratch_folder(spark)), data_dir)
 
 
 def stream_request_followups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests matched with the reviews that their users post in the following week."""
-    return run_replay(spark, "request-follow-ups", data_dir, scratch_folder(spark))
+    return run_replay(RequestFollowUps(spark, scratch_folder(spark)), data_dir)
 
 
 def stream_review_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each business's review count and mean stars after edits and deletions that arrive out of order."""
-    return run_replay(spark, "review-totals", data_dir, scratch_folder(spark))
+    return run_replay(ReviewTotals(spark, scratch_folder(spark)), data_dir)
 
 
 def stream_restaurant_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every business's aspect scores, kept current as scored sentences arrive."""
-    return run_replay(spark, "business-scores", data_dir, scratch_folder(spark))
+    return run_replay(BusinessScores(spark, scratch_folder(spark)), data_dir)
 
 
 def stream_rolling_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each cuisine's aspect scores over sliding four-week periods."""
-    return run_replay(spark, "rolling-scores", data_dir, scratch_folder(spark))
+    return run_replay(RollingCuisineScores(spark, scratch_folder(spark)), data_dir)
 
 
 def stream_complaint_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alerts on complaints that pile up about one aspect of a business."""
-    return run_replay(spark, "complaint-alerts", data_dir, scratch_folder(spark))
+    return run_replay(ComplaintAlerts(spark, scratch_folder(spark)), data_dir)

@@ -68,6 +68,7 @@ def versions(spark: SparkSession, table: str) -> Iterator[Version]:
 
 
 def latest_version(spark: SparkSession, table: str) -> Version | None:
+    """The newest complete version, or None if there is none."""
     return next(versions(spark, table), None)
 
 
@@ -124,8 +125,10 @@ def input_path(data_dir: str, name: str) -> str:
 
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The input table `name` of a data folder."""
     return read_table(spark, input_path(data_dir, name))
 
 
 def read_inputs(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
+    """Several input tables of a data folder, in the order of their `names`."""
     return [read_input(spark, data_dir, name) for name in names]

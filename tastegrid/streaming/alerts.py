@@ -11,6 +11,7 @@ from tastegrid.functions.stars import is_complaint
 from tastegrid.operators.scoring.ratings import rated_sentences
 from tastegrid.scale.joins import lookup_join
 from tastegrid.scale.scratch import materialize
+from tastegrid.streaming.base import StreamJob
 from tastegrid.streaming.batch_table import BatchTable
 from tastegrid.streaming.sinks import for_each_batch
 
@@ -20,7 +21,7 @@ MIN_COMPLAINTS = 3
 _SUBJECT = ["business_id", "aspect"]
 
 
-class ComplaintAlerts:
+class ComplaintAlerts(StreamJob):
     """One alert per run of at least `min_complaints`, each at most `max_gap` after the one before.
 
     A late complaint may join two runs into one, so each batch recomputes the runs that it touches.
@@ -29,10 +30,12 @@ class ComplaintAlerts:
     would be by a session window.
     """
 
+    streamed_tables = ["scored_sentences"]
+
     def __init__(
         self, spark: SparkSession, output: str, max_gap: timedelta = MAX_GAP, min_complaints: int = MIN_COMPLAINTS
     ) -> None:
-        self.output = output
+        super().__init__(spark, output)
         self.max_gap = max_gap
         self.min_complaints = min_complaints
         self.complaints = BatchTable(
@@ -49,7 +52,7 @@ class ComplaintAlerts:
     def start(self, scored_sentences: DataFrame, interval: str | None = None) -> StreamingQuery:
         complaints = rated_sentences(scored_sentences.where(is_complaint(F.col("score"))))
         complaints = complaints.select(*_SUBJECT, "user_id", "posted_at")
-        return for_each_batch(complaints, self._apply, f"{self.output}/checkpoint", interval)
+        return for_each_batch(complaints, self._apply, self.checkpoint, interval)
 
     def read(self) -> DataFrame:
         return self.alerts.read()

@@ -52,6 +52,7 @@ class BatchTable:
         return rows.where("NOT _removed").select(*self._empty.columns)
 
     def has_batch(self, batch_id: int) -> bool:
+        """Whether this batch has been written already."""
         latest = latest_version(self.spark, self.path)
         return latest is not None and latest.notes["batch"] >= batch_id
 

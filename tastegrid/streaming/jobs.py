@@ -1,34 +1,24 @@
-"""The streaming jobs by name, wired to the tables of a data folder."""
-
-from typing import NamedTuple
+"""The streaming jobs by name, run on the tables of a data folder."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tastegrid.sources.schemas import STREAM_SCHEMAS
 from tastegrid.sources.tables import input_path, read_input, read_inputs
 from tastegrid.streaming.alerts import ComplaintAlerts
+from tastegrid.streaming.base import StreamJob
 from tastegrid.streaming.review_totals import ReviewTotals
 from tastegrid.streaming.reviews import CuisineFeeds, RequestFollowUps, SentenceOpinions
 from tastegrid.streaming.scores import BusinessScores, RollingCuisineScores
 from tastegrid.streaming.sources import read_stream, replay
 
-
-class Wiring(NamedTuple):
-    """A job's class, and the tables that its `start` takes: first the streamed, then the static ones."""
-
-    job: type
-    streamed: list[str]
-    static: list[str]
-
-
-STREAM_JOBS = {
-    "cuisine-feeds": Wiring(CuisineFeeds, ["reviews"], ["businesses"]),
-    "sentence-opinions": Wiring(SentenceOpinions, ["reviews"], ["lexicon", "topic_terms"]),
-    "request-follow-ups": Wiring(RequestFollowUps, ["recommendation_requests", "reviews"], []),
-    "review-totals": Wiring(ReviewTotals, ["review_changes"], ["reviews"]),
-    "business-scores": Wiring(BusinessScores, ["scored_sentences"], []),
-    "rolling-scores": Wiring(RollingCuisineScores, ["scored_sentences"], ["businesses"]),
-    "complaint-alerts": Wiring(ComplaintAlerts, ["scored_sentences"], []),
+STREAM_JOBS: dict[str, type[StreamJob]] = {
+    "cuisine-feeds": CuisineFeeds,
+    "sentence-opinions": SentenceOpinions,
+    "request-follow-ups": RequestFollowUps,
+    "review-totals": ReviewTotals,
+    "business-scores": BusinessScores,
+    "rolling-scores": RollingCuisineScores,
+    "complaint-alerts": ComplaintAlerts,
 }
 
 
@@ -44,23 +34,20 @@ def run_stream(
 
     Without an `interval` it stops when they are done, and its current result is returned.
     """
+    job = STREAM_JOBS[name](spark, output)
     streams = [
         read_stream(spark, input_path(data_dir, table), STREAM_SCHEMAS[table], files_per_batch)
-        for table in STREAM_JOBS[name].streamed
+        for table in job.streamed_tables
     ]
-    return _run(spark, STREAM_JOBS[name], streams, data_dir, output, interval)
+    return _run(job, streams, data_dir, interval)
 
 
-def run_replay(spark: SparkSession, name: str, data_dir: str, output: str) -> DataFrame:
-    """Run a streaming job over whole stored tables, cut into several batches, into a new `output`."""
-    tables = STREAM_JOBS[name].streamed
-    streams = [replay(read_input(spark, data_dir, table), STREAM_SCHEMAS[table]) for table in tables]
-    return _run(spark, STREAM_JOBS[name], streams, data_dir, output, interval=None)
+def run_replay(job: StreamJob, data_dir: str) -> DataFrame:
+    """Run a new streaming job over whole stored tables, cut into several batches."""
+    streams = [replay(read_input(job.spark, data_dir, table), STREAM_SCHEMAS[table]) for table in job.streamed_tables]
+    return _run(job, streams, data_dir, interval=None)
 
 
-def _run(
-    spark: SparkSession, wiring: Wiring, streams: list[DataFrame], data_dir: str, output: str, interval: str | None
-) -> DataFrame:
-    job = wiring.job(spark, output)
-    job.start(*streams, *read_inputs(spark, data_dir, *wiring.static), interval=interval).awaitTermination()
+def _run(job: StreamJob, streams: list[DataFrame], data_dir: str, interval: str | None) -> DataFrame:
+    job.start(*streams, *read_inputs(job.spark, data_dir, *job.static_tables), interval=interval).awaitTermination()
     return job.read()

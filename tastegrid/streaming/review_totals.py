@@ -7,18 +7,22 @@ from pyspark.sql.streaming import StreamingQuery
 from tastegrid.functions.stars import if_on_scale
 from tastegrid.operators.reviews import CHANGE_ORDER, newer_than, winning_changes
 from tastegrid.scale.scratch import materialize
+from tastegrid.streaming.base import StreamJob
 from tastegrid.streaming.batch_table import INITIAL_BATCH, BatchTable
 from tastegrid.streaming.sinks import for_each_batch
 
 
-class ReviewTotals:
+class ReviewTotals(StreamJob):
     """Each batch takes the replaced versions of its reviews out of the totals and puts the new ones in.
 
     A deleted review stays in `reviews` without a business, so that an older edit cannot revive it.
     """
 
+    streamed_tables = ["review_changes"]
+    static_tables = ["reviews"]
+
     def __init__(self, spark: SparkSession, output: str) -> None:
-        self.output = output
+        super().__init__(spark, output)
         self.reviews = BatchTable(
             spark,
             f"{output}/reviews",
@@ -41,7 +45,7 @@ class ReviewTotals:
 
         business_id = F.when(~F.col("deleted"), F.col("business_id")).alias("business_id")
         versions = changes.select("review_id", business_id, "stars", *CHANGE_ORDER)
-        return for_each_batch(versions, self._apply, f"{self.output}/checkpoint", interval)
+        return for_each_batch(versions, self._apply, self.checkpoint, interval)
 
     def read(self) -> DataFrame:
         return self.totals.read().selectExpr(

@@ -14,23 +14,23 @@ from tastegrid.operators.text.opinions import FULL_RANGE, with_scores_between
 from tastegrid.operators.text.sentences import split_sentences
 from tastegrid.scale.joins import lookup_join
 from tastegrid.sources.schemas import STREAM_SCHEMAS
+from tastegrid.streaming.base import StreamJob
 from tastegrid.streaming.batch_table import BatchTable
 from tastegrid.streaming.sinks import append_to_files, write_to_table
 
 FOLLOW_UP_WINDOW = timedelta(hours=168)
 
 
-class CuisineFeeds:
+class CuisineFeeds(StreamJob):
     """Every distinct review of a restaurant, appended once under each of its cuisines."""
 
-    def __init__(self, spark: SparkSession, output: str) -> None:
-        self.spark = spark
-        self.output = output
+    streamed_tables = ["reviews"]
+    static_tables = ["businesses"]
 
     def start(self, reviews: DataFrame, businesses: DataFrame, interval: str | None = None) -> StreamingQuery:
         routed = lookup_join(distinct_reviews(reviews), restaurant_cuisines(businesses), "business_id")
         routed = routed.withColumn("feed", _feed_name(F.col("cuisine")))
-        return append_to_files(routed, f"{self.output}/feeds", f"{self.output}/checkpoint", interval, ["feed"])
+        return append_to_files(routed, f"{self.output}/feeds", self.checkpoint, interval, ["feed"])
 
     def read(self, cuisine: str | None = None) -> DataFrame:
         """All feeds, or one cuisine's, for which only its own folder is read."""
@@ -46,14 +46,17 @@ def _feed_name(cuisine: Column) -> Column:
     return F.left(F.lower(F.regexp_replace(cuisine, "[^A-Za-z0-9]+", "-")), F.lit(64))
 
 
-class SentenceOpinions:
+class SentenceOpinions(StreamJob):
     """The sentences of every distinct review, with a keyword aspect, polarity and score.
 
     Rows never change once written, so scores use the fixed polarity range from -1 to 1.
     """
 
+    streamed_tables = ["reviews"]
+    static_tables = ["lexicon", "topic_terms"]
+
     def __init__(self, spark: SparkSession, output: str) -> None:
-        self.output = output
+        super().__init__(spark, output)
         self.sentences = BatchTable(
             spark,
             f"{output}/sentences",
@@ -68,18 +71,19 @@ class SentenceOpinions:
             return with_scores_between(keyword_opinions(split_sentences(batch), lexicon, topic_terms), *FULL_RANGE)
 
         new_reviews = distinct_reviews(reviews.select("review_id", "business_id", "text"))
-        return write_to_table(new_reviews, self.sentences, f"{self.output}/checkpoint", interval, mine)
+        return write_to_table(new_reviews, self.sentences, self.checkpoint, interval, mine)
 
     def read(self) -> DataFrame:
         return self.sentences.read()
 
 
-class RequestFollowUps:
+class RequestFollowUps(StreamJob):
     """Each request paired with the reviews that its user posts within `window`, both ends included."""
 
+    streamed_tables = ["recommendation_requests", "reviews"]
+
     def __init__(self, spark: SparkSession, output: str, window: timedelta = FOLLOW_UP_WINDOW) -> None:
-        self.spark = spark
-        self.output = output
+        super().__init__(spark, output)
         self.window = window
 
     def start(self, requests: DataFrame, reviews: DataFrame, interval: str | None = None) -> StreamingQuery:
@@ -101,7 +105,7 @@ class RequestFollowUps:
             .where(F.col("wait").between(0, microseconds(self.window)))
             .selectExpr("request_id", "review_id", "business_id", "stars", "wait DIV 1000000 AS wait_seconds")
         )
-        return append_to_files(matches, f"{self.output}/follow_ups", f"{self.output}/checkpoint", interval)
+        return append_to_files(matches, f"{self.output}/follow_ups", self.checkpoint, interval)
 
     def read(self) -> DataFrame:
         schema = "request_id bigint, review_id string, business_id string, stars int, wait_seconds bigint"

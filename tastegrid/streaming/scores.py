@@ -10,6 +10,7 @@ from tastegrid.operators.places.restaurants import restaurant_cuisines
 from tastegrid.operators.scoring.ratings import rated_sentences
 from tastegrid.scale.joins import lookup_join
 from tastegrid.scale.scratch import materialize
+from tastegrid.streaming.base import StreamJob
 from tastegrid.streaming.batch_table import BatchTable
 from tastegrid.streaming.sinks import for_each_batch, write_to_table
 
@@ -17,15 +18,17 @@ from tastegrid.streaming.sinks import for_each_batch, write_to_table
 _EXACT = "decimal(30, 15)"
 
 
-class BusinessScores:
+class BusinessScores(StreamJob):
     """Every business's aspect scores, as the mean of its users' ratings.
 
     A new sentence revises its user's rating. Each batch moves the business's sum by the difference,
     so its cost does not depend on how many ratings the business already has.
     """
 
+    streamed_tables = ["scored_sentences"]
+
     def __init__(self, spark: SparkSession, output: str) -> None:
-        self.output = output
+        super().__init__(spark, output)
         self.ratings = BatchTable(
             spark,
             f"{output}/ratings",
@@ -42,7 +45,7 @@ class BusinessScores:
 
     def start(self, scored_sentences: DataFrame, interval: str | None = None) -> StreamingQuery:
         sentences = rated_sentences(scored_sentences).select(*self.ratings.key, "score", "posted_at")
-        return for_each_batch(sentences, self._apply, f"{self.output}/checkpoint", interval)
+        return for_each_batch(sentences, self._apply, self.checkpoint, interval)
 
     def read(self) -> DataFrame:
         score = "double(rating_sum) / rater_count AS score"
@@ -78,11 +81,14 @@ class BusinessScores:
         self.scores.write(self.scores.merged(deltas, batch_id, last_posted_at=F.max), batch_id)
 
 
-class RollingCuisineScores:
+class RollingCuisineScores(StreamJob):
     """Each cuisine's aspect scores over four-week periods that start every Monday, UTC."""
 
+    streamed_tables = ["scored_sentences"]
+    static_tables = ["businesses"]
+
     def __init__(self, spark: SparkSession, output: str) -> None:
-        self.output = output
+        super().__init__(spark, output)
         self.periods = BatchTable(
             spark,
             f"{output}/periods",
@@ -104,7 +110,7 @@ class RollingCuisineScores:
             )
             .withColumn("period_start", utc_date(F.col("window.start")))
         )
-        return write_to_table(revised_periods, self.periods, f"{self.output}/checkpoint", interval)
+        return write_to_table(revised_periods, self.periods, self.checkpoint, interval)
 
     def read(self) -> DataFrame:
         return self.periods.read()

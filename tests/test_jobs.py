@@ -1,5 +1,6 @@
 """The batch jobs: what they store, and how they behave when run again."""
 
+import json
 import shutil
 from dataclasses import replace
 from datetime import timedelta
@@ -108,6 +109,17 @@ def test_the_commands_chain_with_a_custom_mapping(spark, tiny_dir, tmp_path):
     assert set(rows(aspects.where("aspect != 'ambiance'"), "topic", "aspect")) == {(2, "price")}
 
 
+def test_json_reviews_are_mined_with_the_starter_words(spark, tmp_path):
+    # A made-up review.
+    review = {"review_id": "r", "user_id": "u", "business_id": "b", "text": "The pizzas were very good. Never polite."}
+    (tmp_path / "in.json").write_text(json.dumps(review))
+    cli.main(f"import --source {tmp_path}/in.json --file-format json --table {tmp_path}/reviews".split())
+    cli.main(f"starter-words --output {tmp_path}".split())
+    inputs = (f"{tmp_path}/{name}" for name in ("reviews", "lexicon", "stop_words"))
+    mined = rows(mining.run_mining(spark, *inputs, str(tmp_path)), "sentence_idx", "nouns", "adjectives", "polarity")
+    assert mined == [(0, ["pizza"], ["good"], 0.625), (1, [], ["polite"], -0.25)]
+
+
 def test_asking_for_some_users_gives_their_usual_lists(spark, tiny_dir, tmp_path):
     everyone = to_pandas(run_sql(recommendations_sql.RECOMMEND_RESTAURANTS, tiny_dir))
     user = everyone.user_id.max()

@@ -35,13 +35,13 @@ EXPECTED = {
 
 def deliver(name, source_dir, inbox, delivery):
     """Put 60% of the job's streamed rows into its folders, shuffled. Deliveries 0 and 1 cover all rows."""
-    for streamed in STREAM_JOBS[name].streamed:
+    for streamed in STREAM_JOBS[name].streamed_tables:
         everything = pq.read_table(input_path(source_dir, streamed))
         order = np.random.default_rng(9).permutation(len(everything))[:: 1 - 2 * delivery]
         folder = Path(input_path(inbox, streamed))
         folder.mkdir(parents=True, exist_ok=True)
         pq.write_table(everything.take(order[: len(order) * 6 // 10]), folder / f"{delivery}.parquet")
-    for static in STREAM_JOBS[name].static:
+    for static in STREAM_JOBS[name].static_tables:
         shutil.copyfile(input_path(source_dir, static), input_path(inbox, static))
 
 
