@@ -27,6 +27,10 @@ MIN_RATERS = 5
 _FIRST_ALLOWANCE = 11
 _ALLOWANCE_GROWTH = 32
 
+# A cell's number packs its step along each aspect into one bigint.
+_BITS_PER_ASPECT = 15
+_MAX_RESOLUTION = 2**_BITS_PER_ASPECT - 1
+
 # Widens a cell's bounds by more than the floating-point error of a weighted mean.
 _MARGIN = 1e-12
 
@@ -78,12 +82,10 @@ def _shortlisted_offers(
     The pairs are only such as beat all that were left out.
     """
     cell_key = [*market, "cell"]
-    shortlists = candidates.withColumn("cell", F.lit(""))
-    users = users.withColumn("cell", F.lit(""))
-    for resolution in _resolutions(user_count):
-        # The square root gives small shares finer cells: they decide for businesses that lack an aspect.
-        steps = per_aspect(f"floor(sqrt(share[{{i}}]) * {resolution})").cast("string")
-        users = users.withColumns({"parent": F.col("cell"), "cell": F.concat("cell", steps)})
+    resolutions = _resolutions(user_count)
+    shortlists, users = (rows.withColumn("cell", F.lit(0)) for rows in (candidates, users))
+    for resolution in resolutions:
+        users = users.withColumns({"parent": F.col("cell"), "cell": _cell(resolution, resolutions[-1])})
         cells = users.groupBy(*market, "parent", "cell").agg(
             per_aspect("min(share[{i}])").alias("least"), per_aspect("max(share[{i}])").alias("most")
         )
@@ -99,12 +101,22 @@ def _shortlisted_offers(
 
 def _resolutions(user_count: int) -> list[int]:
     """Cells per axis at each level. Refining stops before there would be more cells than users."""
+    finest = min(user_count ** (1 / (len(ASPECTS) - 1)), _MAX_RESOLUTION)
     resolutions = [2]
-    while (3 * resolutions[-1]) ** (len(ASPECTS) - 1) < user_count:
+    while 3 * resolutions[-1] < finest:
         resolutions.append(3 * resolutions[-1])
     return resolutions
 
 
+def _cell(resolution: int, finest: int) -> Column:
+    """The number of a user's cell. Steps are counted at the `finest` resolution, so that cells nest exactly.
+
+    The square root gives small shares finer cells: they decide for businesses that lack an aspect.
+    """
+    step = f"floor(sqrt(share[{{i}}]) * {finest}) DIV {finest // resolution}"
+    return sum_over_aspects(f"shiftleft({step}, {_BITS_PER_ASPECT} * {{i}})")
+
+
 def _bounds() -> list[Column]:
     """A business's `worst_case` and `best_case` over all weights from `least` to `most`.
 

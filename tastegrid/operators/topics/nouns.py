@@ -86,8 +86,9 @@ def related_terms(corpus: DataFrame, vocabulary: Vocabulary, k: int = 5, seed: i
         for batch in batches:
             for i in batch["id"].to_pylist():
                 cosines = directions @ directions[i]
-                order = np.argsort(-cosines, kind="stable")
-                best = order[order != i][:k]
+                nearest = np.argpartition(-cosines, min(k, len(words) - 1))[: k + 1]
+                nearest = nearest[np.lexsort((nearest, -cosines[nearest]))]
+                best = nearest[nearest != i][:k]
                 ranks = np.arange(1, len(best) + 1, dtype=np.int32)
                 columns = [[words[i]] * len(best), ranks, words[best], cosines[best]]
                 yield pa.record_batch(columns, ["noun", "rank", "related_noun", "similarity"])

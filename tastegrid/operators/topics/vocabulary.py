@@ -126,13 +126,16 @@ class Vocabulary:
         """How many sentences hold each of the `terms`."""
         return self._collected["doc_count"].to_numpy()
 
+    @cached_property
+    def _counter(self) -> CountVectorizerModel:
+        # MLlib refuses an empty vocabulary. The empty term stands in, and no sentence holds it.
+        return CountVectorizerModel.from_vocabulary(self.terms or [""], inputCol="terms", outputCol="_counts")
+
     def vectorize(self, corpus: DataFrame, weighting: Weighting) -> DataFrame:
         """Add a sparse `vector` of term counts, or of TF-IDF weights scaled to unit length. No shuffle."""
         if weighting not in ("tfidf", "counts"):
             raise ValueError(f"unknown term weighting {weighting!r}; choose 'tfidf' or 'counts'")
-        # MLlib refuses an empty vocabulary. The empty term stands in, and no sentence holds it.
-        counter = CountVectorizerModel.from_vocabulary(self.terms or [""], inputCol="terms", outputCol="_counts")
-        counted = counter.transform(corpus)
+        counted = self._counter.transform(corpus)
         if weighting == "counts" or not self.terms:
             return counted.withColumnRenamed("_counts", "vector")
         # MLlib's own IDF lacks the final + 1, so the vocabulary's figures are applied instead.

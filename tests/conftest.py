@@ -46,6 +46,12 @@ def as_if_huge(spark: SparkSession) -> Iterator[None]:
     yield from _with_settings(spark, settings)
 
 
+@pytest.fixture
+def fixed_partitions(spark: SparkSession) -> Iterator[None]:
+    """Keep adaptive execution from merging small partitions, so that one can see where rows go."""
+    yield from _with_settings(spark, {"spark.sql.adaptive.enabled": "false"})
+
+
 @pytest.fixture
 def small_blocks(spark: SparkSession) -> Iterator[None]:
     """A task sees only 50 rows at once, as if a graph were spread over many machines."""

@@ -21,20 +21,26 @@ from tests.building import table
 from tests.comparing import assert_same_rows, rows, run_sql, to_pandas
 
 
-@pytest.fixture(scope="module")
-def expected_lists(tiny_dir, tmp_path_factory):
-    """The four jobs in a row without Spark, each replacing the table that the next one reads."""
-    folder = str(tmp_path_factory.mktemp("chain"))
-    for name in ("lexicon", "stop_words", "topic_terms"):
-        shutil.copyfile(input_path(tiny_dir, name), input_path(folder, name))
-    pq.write_table(run_sql(places_sql.SELECT_REVIEWS, tiny_dir), input_path(folder, "reviews"))
+def lists_without_spark(data_dir, folder, topic_terms, renumber=lambda topic: topic):
+    """The four jobs in a row, each replacing the table in `folder` that the next one reads."""
+    for name in ("lexicon", "stop_words"):
+        shutil.copyfile(input_path(data_dir, name), input_path(folder, name))
+    pq.write_table(topic_terms, input_path(folder, "topic_terms"))
+    pq.write_table(run_sql(places_sql.SELECT_REVIEWS, data_dir), input_path(folder, "reviews"))
     mined = run_sql(f"SELECT * REPLACE (string_split(nouns, ' ') AS nouns) FROM ({text_sql.MINE_OPINIONS})", folder)
     pq.write_table(mined, input_path(folder, "noun_sentences"))
-    scored = to_pandas(mined).join(heaviest_topics(stored_topic_weights(folder)), on=["review_id", "sentence_idx"])
+    topics = heaviest_topics(stored_topic_weights(folder)).map(renumber)
+    scored = to_pandas(mined).join(topics, on=["review_id", "sentence_idx"])
     scored.assign(posted_at=NEW_YEAR).to_parquet(input_path(folder, "scored_sentences"))
     return run_sql(recommendations_sql.RECOMMEND_RESTAURANTS, folder)
 
 
+@pytest.fixture(scope="module")
+def expected_lists(tiny_dir, tmp_path_factory):
+    stored = pq.read_table(input_path(tiny_dir, "topic_terms"))
+    return lists_without_spark(tiny_dir, str(tmp_path_factory.mktemp("chain")), stored)
+
+
 def file_times(folder):
     return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
 
@@ -54,6 +60,17 @@ def test_all_jobs_in_a_row_equal_brute_force(spark, tiny_dir, expected_lists):
     assert_same_rows(recommendations.recommend_from_raw_reviews(spark, tiny_dir), expected_lists)
 
 
+def test_a_run_with_new_topics_equals_brute_force_on_the_topics_it_stored(spark, data_dir, tmp_path):
+    *_, aspects, lists = run_end_to_end(spark, RunInputs.in_folder(data_dir, refit_topics=True), f"{tmp_path}/out")
+    aspect_of = dict(rows(aspects.rows.where("topic IS NOT NULL"), "topic", "aspect"))
+    stored_number = {"food": 2, "service": 3, "price": 8, "ambiance": 0}
+    assert set(aspect_of.values()) == set(stored_number)
+
+    fitted = read_table(spark, f"{tmp_path}/out/model/topic_terms").toArrow()
+    expected = lists_without_spark(data_dir, str(tmp_path), fitted, lambda topic: stored_number[aspect_of[topic]])
+    assert_same_rows(lists.rows, expected)
+
+
 def test_a_run_redoes_only_what_it_must(spark, tiny_dir, expected_lists, tmp_path):
     inputs, output = RunInputs.in_folder(tiny_dir), str(tmp_path)
     sentences = run_end_to_end(spark, inputs, output, last_stage="sentences")[-1].rows

@@ -1,10 +1,11 @@
 import os
+from unittest.mock import Mock
 from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
 
-from tastegrid.scale.joins import fits_broadcast, lookup_join
+from tastegrid.scale.joins import HOT_KEY_ROWS_SETTING, fits_broadcast, lookup_join
 from tastegrid.scale.ranking import top_k, with_unique_id
 from tastegrid.scale.scratch import materialize, materialize_measured, release, scratch_folder, scratch_scope
 from tests.comparing import assert_same_rows, rows
@@ -22,15 +23,21 @@ def test_salted_join_equals_plain_join(spark, facts, as_if_huge, how):
     assert_same_rows(lookup_join(facts, lookup, "key", how), facts.join(lookup, "key", how))
 
 
-def test_hot_and_null_keys_are_spread_over_tasks(spark, facts, as_if_huge, request):
-    spark.conf.set("spark.sql.adaptive.enabled", "false")
-    request.addfinalizer(lambda: spark.conf.unset("spark.sql.adaptive.enabled"))
+def test_hot_and_null_keys_are_spread_over_tasks(spark, facts, as_if_huge, fixed_partitions):
     joined = lookup_join(facts, spark.range(900).toDF("key"), "key", "left")
     tasks = joined.withColumn("task", F.spark_partition_id()).groupBy("key").agg(F.count_distinct("task"))
     tasks_by_key = dict(rows(tasks))
     assert tasks_by_key[0] >= 3 and tasks_by_key[None] >= 3
 
 
+def test_a_hot_key_is_found_in_a_sample_of_a_large_table(spark, as_if_huge, fixed_partitions):
+    spark.conf.unset(HOT_KEY_ROWS_SETTING)
+    facts = spark.range(3_000_000, numPartitions=16).selectExpr("if(id % 3 = 0, 0, id % 1000) AS key")
+    joined = lookup_join(facts, spark.range(1000).toDF("key"), "key").withColumn("task", F.spark_partition_id())
+    hot_rows_by_task = dict(rows(joined.where("key = 0").groupBy("task").count()))
+    assert sum(hot_rows_by_task.values()) == 1_002_000 and len(hot_rows_by_task) > 1
+
+
 def test_size_check_sees_the_true_size_of_a_materialized_table(spark):
     few_of_many = spark.range(5_000_000).where("id < 10")
     assert not fits_broadcast(few_of_many)
@@ -61,6 +68,13 @@ def test_scratch_folders_lie_in_the_checkpoint_folder(spark):
     assert folder.startswith(spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir())
 
 
+def test_a_cluster_without_a_checkpoint_folder_is_refused():
+    cluster = Mock(**{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None})
+    cluster.sparkContext.master = "yarn"
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch_folder(cluster)
+
+
 def test_a_scope_removes_its_own_folders_only(spark):
     outer = scratch_folder(spark).removeprefix("file:")
     with pytest.raises(RuntimeError), scratch_scope():

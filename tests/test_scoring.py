@@ -8,6 +8,7 @@ from tastegrid.operators.scoring.debias import debiased_scores
 from tastegrid.operators.scoring.discovery import recommend_unrated
 from tastegrid.operators.scoring.matrix import RatingMatrix
 from tastegrid.operators.scoring.preferences import preference_weights
+from tastegrid.operators.scoring.ratings import rated_sentences, user_ratings
 from tastegrid.operators.scoring.satisfaction import Recommender
 from tastegrid.queries import recommendations, recommendations_sql, scoring, scoring_sql
 from tests.building import RATINGS, table
@@ -106,6 +107,48 @@ def test_approximate_lists_are_true_and_nearly_best(spark, data_dir):
     assert (both.satisfaction_x - both.satisfaction_y).between(-1e-9, 0.05).all()
 
 
+def test_percentile_estimates_keep_their_rank_error(spark, data_dir):
+    exact = np.sort(run_sql(recommendations_sql.SATISFACTION_SCORES, data_dir)["satisfaction"])
+    percentiles, estimates = np.array(rows(recommendations.approx_satisfaction_quantiles(spark, data_dir))).T
+    assert list(percentiles) == list(range(1, 100)) and (np.diff(estimates) >= 0).all()
+    assert (estimates >= np.percentile(exact, percentiles - 0.1, method="lower") - 1e-9).all()
+    assert (estimates <= np.percentile(exact, percentiles + 0.1, method="higher") + 1e-9).all()
+
+
+def test_unrated_places_equal_brute_force_in_each_market(spark):
+    """Businesses lack aspects and many scores tie. One user has rated nearly everything."""
+    random = np.random.default_rng(13)
+    s = random.choice(STAR_SCALE, (300, 80, 4)) * (random.random((300, 80, 4)) < 0.005)
+    s[0, :76, 0] = 5
+    ratings = [(f"u{u:03d}", f"b{b:02d}", ASPECTS[f], s[u, b, f]) for u, b, f in np.argwhere(s)]
+    members = [(f"b{b:02d}", "all") for b in range(80)] + [(f"b{b:02d}", "odd") for b in range(1, 80, 2)]
+    matrix = RatingMatrix.per_market(
+        table(spark, RATINGS, ratings), table(spark, "business_id string, cuisine string", members)
+    )
+
+    rated = {rating[:2] for rating in ratings}
+    businesses = rows(matrix.businesses, "cuisine", "business_id", "business_score")
+    expected = []
+    for cuisine, user, weights in rows(preference_weights(matrix), "cuisine", "user_id", "weight"):
+        satisfaction = {
+            business: round(np.ma.average(np.ma.masked_invalid(np.array(scores, float)), weights=weights), 9)
+            for market, business, scores in businesses
+            if market == cuisine and (user, business) not in rated
+        }
+        best = sorted(satisfaction, key=lambda business: (-satisfaction[business], business))[:5]
+        expected += [(cuisine, user, rank, business, satisfaction[business]) for rank, business in enumerate(best, 1)]
+
+    found = recommend_unrated(matrix, min_raters=1)
+    assert_same_rows(found, pd.DataFrame(expected, columns=found.columns))
+
+
+def test_copies_count_once_in_a_review_of_any_length(spark):
+    sentences = [("r", index, "u", "b", 2, 1.0 + index % 2) for index in range(-300, 700)]
+    schema = "review_id string, sentence_idx int, user_id string, business_id string, topic int, score double"
+    repeated = table(spark, schema, sentences + sentences[::2] + sentences[:1] * 500).repartition(5)
+    assert rows(user_ratings(rated_sentences(repeated))) == [("u", "b", "food", 1000, 1.5)]
+
+
 def test_debiased_scores_equal_a_direct_ridge_solution(spark, tiny_dir):
     ratings = to_pandas(run_sql(scoring_sql.USER_ASPECT_SCORES, tiny_dir))
     groups = ratings.groupby(["business_id", "aspect"])

@@ -1,5 +1,8 @@
 """Text mining. The review texts here are made up for the tests."""
 
+from collections import Counter
+from itertools import product
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -9,6 +12,7 @@ from tastegrid.operators.text import opinions
 from tastegrid.operators.text.context_tagger import ContextTagger
 from tastegrid.operators.text.keywords import keyword_opinions
 from tastegrid.operators.text.lexicon import spread_polarity
+from tastegrid.operators.text.reports import frequent_nouns
 from tastegrid.operators.text.sentences import split_sentences
 from tastegrid.operators.text.tagging import lexicon_tagger, python_tagger
 from tastegrid.queries import text, text_sql
@@ -79,6 +83,14 @@ def test_a_python_model_can_replace_the_lexicon_tagger(spark, lexicon, stop_word
     assert rows(mined, "nouns", "verbs", "polarity") == [([], [], 0.0), (["BOOK"], ["book", "the", "good"], 0.5)]
 
 
+def test_the_context_tagger_reads_an_unknown_word_by_its_place(spark, lexicon):
+    examples = "the thing was good. we hated the thing. the thing was really great. " * 5
+    tagger = ContextTagger.fit(sentences_of(spark, examples), lexicon)
+    tagged = tagger(sentences_of(spark, "The blorks was really blorks. We blorks the 12. !"))
+    found = rows(tagged.where("word IN ('blorks', '12')"), "sentence_idx", "token_idx", "pos", "lemma")
+    assert [row[2:] for row in found] == [("NOUN", "blork"), ("ADJ", "blorks"), ("VERB", "blorks"), ("NUM", "12")]
+
+
 def test_the_context_tagger_beats_suffix_rules_on_unseen_words(spark, data_dir, tmp_path):
     reviews, lexicon = read_inputs(spark, data_dir, "reviews", "lexicon")
     sentences = split_sentences(reviews.select("review_id", "text"))
@@ -127,3 +139,12 @@ def test_frequent_nouns_keep_their_error_bounds(spark, data_dir):
     assert set(exact.index[exact >= 0.002 * exact.sum()]) <= set(estimates.index)
     assert exact[estimates.index].min() >= 0.001 * exact.sum()
     assert (estimates - exact[estimates.index]).abs().max() <= 0.001 * exact.sum()
+
+
+def test_frequent_nouns_stand_out_from_a_tail_that_overflows_the_sketch(spark, lexicon):
+    tail = ["".join(letters) + "x" for letters in product("bcdfghjklmnpq", repeat=4)][:19_000]
+    counts = {"pizza": 941, "waiter": 40, "napkin": 19}
+    words = np.random.default_rng(14).permutation([*tail, *Counter(counts).elements()])
+    reviews = table(spark, "review_id string, text string", [("r", " ".join(words))] * 2 + [("blank", None)])
+    found = dict(rows(frequent_nouns(reviews, lexicon)))
+    assert found == {"pizza": pytest.approx(941, abs=20), "waiter": pytest.approx(40, abs=20)}

@@ -166,6 +166,16 @@ def test_lda_topics_are_distinct_distributions(spark, data_dir):
     assert -(probabilities * np.log(probabilities)).sum() / 10 < -0.9 * (overall * np.log(overall)).sum()
 
 
+def test_lda_mixes_of_new_sentences_follow_their_terms(spark, themed):
+    model = fit_topics(*themed, ModelSpec("lda", 3))
+    topic_of = {aspect: topic for topic, aspect in aspects_from_seed_words(model).by_topic.items()}
+    corpus, _ = corpus_of(spark, [["pizza", "crust", "Cheese", "bill", "unheard"], ["unheard"], None])
+    mixed, unknown, empty = (row[1] for row in rows(model.with_weights(corpus), "sentence_idx", "topic_weights"))
+    # Each topic's share is its number of terms plus the prior of 0.1.
+    assert [mixed[topic_of[aspect]] for aspect in THEMES] == pytest.approx([3.1 / 4.3, 0.1 / 4.3, 1.1 / 4.3], abs=1e-3)
+    assert unknown == empty == [0, 0, 0]
+
+
 def test_the_planted_number_of_topics_is_chosen(themed):
     specs = [ModelSpec("nmf", count) for count in (1, 2, 3)]
     compared = to_pandas(compare_models(*themed, specs).orderBy("topic_count"))
