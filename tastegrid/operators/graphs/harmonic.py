@@ -19,6 +19,9 @@ from tastegrid.scale.scratch import materialize
 
 _TOLERANCE = 1e-10
 
+# A task that has not converged by then leaves the rest to the passes.
+_MAX_BLOCK_ITERATIONS = 20_000
+
 
 def spread_values(links: DataFrame) -> DataFrame:
     """The `value` and total link `weight` of each `node` from which a chain of links reaches an anchor.
@@ -59,13 +62,20 @@ def _solve_block(links: pa.Table) -> pa.Table:
     """Conjugate gradients on one block's links, with the nodes of other blocks held at 0."""
     nodes = pc.unique(links["node"])
     node, other = (pc.index_in(links[end], nodes).fill_null(-1).to_numpy() for end in ("node", "other"))
-    weight = links["weight"].to_numpy()
-    diagonal = np.bincount(node, weight)
+    weight, inside = links["weight"].to_numpy(), other >= 0
     residual = np.bincount(node, weight * links["anchor"].fill_null(0).to_numpy())
+    # A block may hold only one of a link's two rows. Each counts half in both directions, for symmetry.
+    weight = np.r_[np.where(inside, weight / 2, weight), weight[inside] / 2]
+    node, other = np.r_[node, other[inside]], np.r_[other, node[inside]]
+    diagonal = np.bincount(node, weight)
+
     values, direction, size = np.zeros(len(nodes)), np.zeros(len(nodes)), np.inf
-    while np.abs(residual / diagonal).max() > _TOLERANCE / 100:
-        previous_size, size = size, residual @ (residual / diagonal)
-        direction = residual / diagonal + size / previous_size * direction
+    for _ in range(_MAX_BLOCK_ITERATIONS):
+        scaled = residual / diagonal
+        if np.abs(scaled).max() <= _TOLERANCE / 100:
+            break
+        previous_size, size = size, residual @ scaled
+        direction = scaled + size / previous_size * direction
         image = diagonal * direction - np.bincount(node, weight * direction[other] * (other >= 0))
         step = size / (direction @ image)
         values += step * direction

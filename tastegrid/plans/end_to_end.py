@@ -20,13 +20,13 @@ from tastegrid.operators.places.restaurants import choose_restaurants, locate_re
 from tastegrid.operators.scoring.satisfaction import LIST_LENGTH
 from tastegrid.operators.topics.fitting import ModelSpec
 from tastegrid.operators.topics.vocabulary import VocabularyLimits, with_terms
-from tastegrid.plans.mining import mine_reviews, write_scored
+from tastegrid.plans.mining import mine_reviews, draft_scored
 from tastegrid.plans.recommendation import top_lists
 from tastegrid.plans.selection import DEFAULT_CUISINE, DEFAULT_LOCATION
 from tastegrid.plans.topics import with_fitted_topics, with_stored_topics
 from tastegrid.scale.scratch import scratch_scope
 from tastegrid.sources import files, schemas
-from tastegrid.sources.tables import VersionWriter, input_path, latest_version, read_table, write_version
+from tastegrid.sources.tables import DraftWriter, input_path, latest_version, publish, read_table, write_draft
 
 STAGES = ["restaurants", "reviews", "sentences", "aspects", "recommendations"]
 
@@ -130,7 +130,7 @@ def _run_stages(spark: SparkSession, inputs: RunInputs, output: str, settings: R
     market = {"cuisine": settings.cuisine, "location": settings.location}
     reviews = stage("reviews", _select, restaurants, all_reviews, **market)
     yield reviews
-    sentences = stage("sentences", mine_reviews, reviews, lexicon, stop_words, write=write_scored)
+    sentences = stage("sentences", mine_reviews, reviews, lexicon, stop_words, write=draft_scored)
     yield sentences
     if topic_terms:
         options = {"mapping": settings.mapping, "limits": settings.limits}
@@ -164,7 +164,7 @@ def _ensure_stage(
     name: str,
     build: Callable[..., DataFrame],
     *sources: Table,
-    write: VersionWriter = write_version,
+    write: DraftWriter = write_draft,
     **options: Any,
 ) -> Stage:
     """Reuse the stage's table if it was completed by the same recipe; otherwise build a new version."""
@@ -176,6 +176,6 @@ def _ensure_stage(
     if not reused:
         with scratch_scope():
             rows = build(*(source.rows for source in sources), **options)
-            version = write(rows, table, {"recipe": recipe})
+            version = publish(spark, write(rows, table), {"recipe": recipe})
     rows = schemas.require_columns(version.read(spark), _STAGE_COLUMNS[name], table)
     return Stage(rows, files.fingerprint(spark, version.path), name, reused)

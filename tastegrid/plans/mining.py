@@ -10,7 +10,7 @@ from tastegrid.plans.upkeep import apply_review_changes
 from tastegrid.scale.scratch import scratch_scope
 from tastegrid.sources import schemas
 from tastegrid.sources.starter_words import starter_lexicon, starter_stop_words
-from tastegrid.sources.tables import Notes, Version, publish, read_table, write_draft, write_table
+from tastegrid.sources.tables import Version, publish, read_table, write_draft, write_table
 
 
 def mine_reviews(
@@ -18,7 +18,7 @@ def mine_reviews(
 ) -> DataFrame:
     """The reviews' sentences with their sentiment, and given `stop_words` their word lists.
 
-    Review columns other than `text` are passed through. Scores are left to `write_scored`, because they
+    Review columns other than `text` are passed through. Scores are left to `draft_scored`, because they
     depend on all sentences of the table.
     """
     sentences = split_sentences(reviews)
@@ -27,19 +27,19 @@ def mine_reviews(
     return mine_sentences(sentences, lexicon, stop_words, tagger).drop("features")
 
 
-def write_scored(sentences: DataFrame, table: str, notes: Notes | None = None) -> Version:
-    """Store sentences with a `score` from 1 to 5, by where each polarity lies in the range of them all.
+def draft_scored(sentences: DataFrame, table: str) -> Version:
+    """`write_draft` with a `score` from 1 to 5, by where each polarity lies in the range of all sentences.
 
     A large corpus reaches both ends of the possible range. So the sentences are scored for that range
     while the true one is measured, and only if the two differ does it take a second pass.
     """
     spark, extremes = sentences.sparkSession, Observation()
     measured = sentences.observe(extremes, F.min("polarity").alias("low"), F.max("polarity").alias("high"))
-    draft = write_draft(with_scores_between(measured, *FULL_RANGE), table, notes)
+    draft = write_draft(with_scores_between(measured, *FULL_RANGE), table)
     true_range = extremes.get["low"], extremes.get["high"]
     if true_range != FULL_RANGE:
-        draft = write_draft(with_scores_between(draft.read(spark), *true_range), table, notes)
-    return publish(spark, draft)
+        draft = write_draft(with_scores_between(draft.read(spark), *true_range), table)
+    return draft
 
 
 @scratch_scope()
@@ -57,7 +57,7 @@ def run_mining(
     """
     all_reviews = read_table(spark, reviews, schemas.REVIEW_COLUMNS)
     sentences = mine_reviews(all_reviews, *_word_tables(spark, lexicon, stop_words), tagger)
-    return write_scored(sentences, f"{output}/sentences").read(spark)
+    return publish(spark, draft_scored(sentences, f"{output}/sentences")).read(spark)
 
 
 @scratch_scope()
@@ -79,7 +79,7 @@ def refresh_sentences(
         changes,
         f"{output}/sentences",
         derive=lambda reviews: mine_reviews(reviews, *word_tables, tagger),
-        write=write_scored,
+        write=draft_scored,
     )
 
 

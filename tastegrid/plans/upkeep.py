@@ -10,15 +10,10 @@ from tastegrid.operators.listings import upsert_listings
 from tastegrid.scale.scratch import materialize, scratch_scope
 from tastegrid.sources import schemas
 from tastegrid.sources.business_csv import parse_feed
-from tastegrid.sources.tables import (
-    Notes,
-    Version,
-    VersionWriter,
-    latest_version,
-    read_table,
-    write_table,
-    write_version,
-)
+from tastegrid.sources.tables import DraftWriter, Version, latest_version, publish, read_table, write_draft, write_table
+
+# Where a table's version keeps its ledger. Readers of the rows skip folders that start with an underscore.
+_LEDGER_FOLDER = "_changes/ledger"
 
 
 class CheckedRows(NamedTuple):
@@ -75,34 +70,34 @@ def check_reviews(spark: SparkSession, reviews: str, businesses: str, output: st
 @scratch_scope()
 def merge_review_changes(spark: SparkSession, changes: str, table: str) -> DataFrame:
     """Apply new, edited and deleted reviews to the stored review `table`."""
-    return apply_review_changes(spark, changes, table, derive=lambda reviews: reviews, write=_write_distinct)
+    return apply_review_changes(spark, changes, table, derive=lambda reviews: reviews, write=_draft_distinct)
 
 
-def _write_distinct(reviews: DataFrame, table: str, notes: Notes) -> Version:
-    return write_version(review_rules.distinct_reviews(reviews), table, notes)
+def _draft_distinct(reviews: DataFrame, table: str) -> Version:
+    return write_draft(review_rules.distinct_reviews(reviews), table)
 
 
 def apply_review_changes(
-    spark: SparkSession, changes: str, table: str, derive: Callable[[DataFrame], DataFrame], write: VersionWriter
+    spark: SparkSession, changes: str, table: str, derive: Callable[[DataFrame], DataFrame], write: DraftWriter
 ) -> DataFrame:
     """Replace the rows of changed reviews in a stored `table` by what `derive` makes of the new versions.
 
-    `write` then stores the whole updated table. Each version of the table points to a ledger of the
-    latest change applied to each review, deletions included. So changes that come again, or arrive in
-    a later run than a newer one, have no effect, and the table and its ledger change together.
+    `write` then stores the whole updated table. Each version of the table holds a ledger of the latest
+    change applied to each review, deletions included. So changes that come again, or arrive in a later
+    run than a newer one, have no effect, and the table and its ledger change together.
     """
     stored = read_table(spark, table, ["review_id"])
     pending = review_rules.winning_changes(read_table(spark, changes, schemas.CHANGE_COLUMNS))
     ledger_columns = ["review_id", *review_rules.CHANGE_ORDER]
     version = latest_version(spark, table)
-    if version and "ledger" in version.notes:
-        ledger = spark.read.parquet(f"{table}/{version.notes['ledger']}")
+    if version and version.notes.get("has_ledger"):
+        ledger = spark.read.parquet(f"{version.path}/{_LEDGER_FOLDER}")
     else:
         ledger = pending.select(*ledger_columns).limit(0)
 
     pending = materialize(review_rules.newer_than(pending, ledger))
     new_rows = derive(pending.where("NOT deleted").drop("deleted", "changed_at"))
-    updated = review_rules.replace_by_review(stored, pending, new_rows)
+    draft = write(review_rules.replace_by_review(stored, pending, new_rows), table)
     ledger = review_rules.replace_by_review(ledger, pending, pending.select(*ledger_columns))
-    ledger_path = write_version(ledger, f"{table}/ledger").path.removeprefix(f"{table}/")
-    return write(updated, table, {"ledger": ledger_path}).read(spark)
+    ledger.write.parquet(f"{draft.path}/{_LEDGER_FOLDER}")
+    return publish(spark, draft, {"has_ledger": True}).read(spark)

@@ -7,7 +7,7 @@ a stopped job leaves the earlier version readable, and writing never deletes any
 
 import json
 from collections.abc import Callable, Iterable, Iterator, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import UTC, datetime
 from itertools import islice
 from typing import Any
@@ -42,8 +42,8 @@ class Version:
         return spark.read.schema(self.schema).parquet(self.path)
 
 
-# `write_version`, or a function that does more to a frame on its way into the table.
-VersionWriter = Callable[[DataFrame, str, Notes], Version]
+# `write_draft`, or a function that does more to a frame on its way into the table.
+DraftWriter = Callable[[DataFrame, str], Version]
 
 
 def _version_names(spark: SparkSession, table: str) -> list[str]:
@@ -84,23 +84,24 @@ def superseded_paths(spark: SparkSession, table: str) -> list[str]:
     return [path for path in paths if previous is not None and path < previous.path]
 
 
-def write_draft(frame: DataFrame, table: str, notes: Notes | None = None) -> Version:
+def write_draft(frame: DataFrame, table: str) -> Version:
     """Write the files of a new version. Readers do not see it until it is published."""
-    draft = Version(next_version_path(frame.sparkSession, table), frame.schema, dict(notes or {}))
+    draft = Version(next_version_path(frame.sparkSession, table), frame.schema, notes={})
     frame.write.parquet(draft.path)
     return draft
 
 
-def publish(spark: SparkSession, draft: Version) -> Version:
+def publish(spark: SparkSession, draft: Version, notes: Notes | None = None) -> Version:
     """Mark a draft as complete, which makes it the table's content."""
-    marker = {"schema": draft.schema.jsonValue(), "notes": draft.notes, "completed_at": str(datetime.now(UTC))}
-    files.write_text(spark, f"{draft.path}/{MARKER}", json.dumps(marker))
-    return draft
+    version = replace(draft, notes=dict(notes or {}))
+    marker = {"schema": version.schema.jsonValue(), "notes": version.notes, "completed_at": str(datetime.now(UTC))}
+    files.write_text(spark, f"{version.path}/{MARKER}", json.dumps(marker))
+    return version
 
 
 def write_version(frame: DataFrame, table: str, notes: Notes | None = None) -> Version:
     """Add `frame` as the table's newest version."""
-    return publish(frame.sparkSession, write_draft(frame, table, notes))
+    return publish(frame.sparkSession, write_draft(frame, table), notes)
 
 
 def write_table(frame: DataFrame, table: str) -> DataFrame:
