@@ -1,7 +1,6 @@
 """Run the review mining and recommendation jobs from the command line."""
 
 import argparse
-import importlib
 import inspect
 import logging
 from collections.abc import Callable, Sequence
@@ -12,6 +11,7 @@ from pyspark.sql import SparkSession
 from tastegrid.functions.aspects import AspectMapping
 from tastegrid.operators.topics.fitting import ModelSpec
 from tastegrid.plans import end_to_end, mining, recommendation, selection, topics, upkeep
+from tastegrid.queries.catalog import QUERIES
 from tastegrid.session import build_session
 from tastegrid.sources.tables import superseded_paths, write_table
 from tastegrid.streaming.jobs import STREAM_JOBS, run_stream
@@ -59,17 +59,9 @@ def _run_all(spark: SparkSession, output: str, last_stage: str = end_to_end.STAG
     end_to_end.describe_stages(end_to_end.run_end_to_end(spark, inputs, output, settings, last_stage)).show()
 
 
-def _find_query(name: str) -> Callable:
-    module, _, function = name.partition(".")
-    try:
-        return getattr(importlib.import_module(f"tastegrid.queries.{module}"), function)
-    except (ModuleNotFoundError, AttributeError) as error:
-        raise argparse.ArgumentTypeError(f"there is no query {name!r}; give it as module.function") from error
-
-
-def _run_query(spark: SparkSession, query: Callable, data_dir: str, output: str) -> None:
+def _run_query(spark: SparkSession, name: str, data_dir: str, output: str) -> None:
     """Run one of the ready-made queries on a data folder and store its result."""
-    write_table(query(spark, data_dir), output)
+    write_table(QUERIES[name](spark, data_dir), output)
 
 
 def _list_superseded(spark: SparkSession, table: str) -> None:
@@ -78,13 +70,17 @@ def _list_superseded(spark: SparkSession, table: str) -> None:
         print(path)
 
 
+def _summary(function: Callable) -> str:
+    return inspect.getdoc(function).splitlines()[0]
+
+
 def build_parser() -> argparse.ArgumentParser:
     """One subcommand per job. Arguments are named after the parameters of the job's function."""
     parser = argparse.ArgumentParser(prog="tastegrid", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def command(name: str, job: Callable, paths: str, options: str = "") -> argparse.ArgumentParser:
-        summary = inspect.getdoc(job).splitlines()[0]
+        summary = _summary(job)
         arguments = commands.add_parser(name, help=summary, description=summary, argument_default=argparse.SUPPRESS)
         arguments.set_defaults(job=job)
         for path in paths.split():
@@ -116,7 +112,9 @@ def build_parser() -> argparse.ArgumentParser:
     stream = command("stream", run_stream, "data_dir output", "interval files_per_batch")
     stream.add_argument("name", choices=list(STREAM_JOBS))
     query = command("query", _run_query, "data_dir output")
-    query.add_argument("query", type=_find_query, help="such as places.market_overview")
+    query.add_argument("name", choices=list(QUERIES), metavar="NAME", help="one of the queries below")
+    query.formatter_class = argparse.RawDescriptionHelpFormatter
+    query.epilog = "\n".join(f"{name}\n    {_summary(function)}" for name, function in QUERIES.items())
     return parser
 
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tastegrid.functions.categories import is_restaurant
 from tastegrid.functions.text import has_sentence
+from tastegrid.scale.copies import drop_copies
 from tastegrid.scale.joins import JoinKey
 
 # Of two changes to a review, the one that is greater in these columns wins.
@@ -16,7 +17,7 @@ def distinct_reviews(reviews: DataFrame) -> DataFrame:
 
     The result is partitioned by `review_id`, so grouping its sentences or tokens needs no shuffle.
     """
-    return reviews.dropDuplicates(["review_id"])
+    return drop_copies(reviews, ["review_id"])
 
 
 def validate_reviews(reviews: DataFrame, businesses: DataFrame) -> DataFrame:

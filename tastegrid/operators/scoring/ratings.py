@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tastegrid.functions.aspects import STORED_TOPIC_ASPECTS, AspectMapping
 from tastegrid.functions.stars import is_on_scale
+from tastegrid.scale.copies import drop_copies
 from tastegrid.sources.schemas import SENTENCE_KEY
 
 # By default, models learn from what was posted before this instant and are tested on the rest.
@@ -31,10 +32,10 @@ def rated_sentences(scored_sentences: DataFrame, mapping: AspectMapping | None =
     sentences = usable_sentences(scored_sentences)
     if mapping is not None or "aspect" not in sentences.columns:
         sentences = sentences.withColumn("aspect", (mapping or STORED_TOPIC_ASPECTS).aspect_of(F.col("topic")))
-    return sentences.dropDuplicates(SENTENCE_KEY) if sentences.isStreaming else _without_copies(sentences)
+    return drop_copies(sentences, SENTENCE_KEY) if sentences.isStreaming else _drop_copies_in_packs(sentences)
 
 
-def _without_copies(sentences: DataFrame) -> DataFrame:
+def _drop_copies_in_packs(sentences: DataFrame) -> DataFrame:
     """A review's sentences cross the shuffle as one set. Its ids then travel once, which halves the bytes."""
     ids = ["review_id", "user_id", "business_id"]
     posted_at = [F.min("posted_at").alias("posted_at")] if "posted_at" in sentences.columns else []

@@ -22,8 +22,8 @@ ModelKind = Literal["nmf", "lda"]
 
 _USUAL_WEIGHTING: dict[ModelKind, Weighting] = {"nmf": "tfidf", "lda": "counts"}
 
-# Models that explain at least this share of what the best one does compete on coherence.
-_NEARLY_BEST_FIT = 0.9
+# Models whose merit is at least this share of the best one's compete on coherence.
+_NEARLY_BEST = 0.9
 
 # Fitting several models at once keeps the executors busy while one of them is between two passes.
 _CONCURRENT_FITS = 4
@@ -61,8 +61,9 @@ def compare_models(corpus: DataFrame, vocabulary: Vocabulary, specs: Sequence[Mo
     """Fit every model and give it a row of measures that are comparable across kinds.
 
     `explained_share` is how much of the TF-IDF matrix its topics can reproduce, `coherence` the mean
-    over its topics, and `diversity` the share of its top terms that are distinct. Fit rises with
-    size, so the `chosen` model is the most coherent of those that fit nearly as well as the best.
+    over its topics, and `diversity` the share of its top terms that are distinct. Fit always rises with
+    size, even when topics only repeat each other, so a model's merit is its fit times its diversity.
+    The `chosen` model is the most coherent of those with nearly the best merit.
     """
     weightings = {"tfidf", *(spec.term_weighting for spec in specs)}
     matrices = {weighting: SentenceMatrix(corpus, vocabulary, weighting) for weighting in weightings}
@@ -89,7 +90,8 @@ def compare_models(corpus: DataFrame, vocabulary: Vocabulary, specs: Sequence[Mo
         corpus.sparkSession.createDataFrame(fits, schema)
         .join(coherence, "model", "left")
         .join(diversity, "model", "left")
-        .withColumn("fits", F.expr(f"explained_share >= {_NEARLY_BEST_FIT} * max(explained_share) OVER ()"))
-        .withColumn("chosen", F.expr("row_number() OVER (ORDER BY fits DESC, coherence DESC, model) = 1"))
-        .drop("model", "fits")
+        .withColumn("merit", F.col("explained_share") * F.col("diversity"))
+        .withColumn("contends", F.expr(f"merit >= {_NEARLY_BEST} * max(merit) OVER ()"))
+        .withColumn("chosen", F.expr("row_number() OVER (ORDER BY contends DESC, coherence DESC, model) = 1"))
+        .drop("model", "merit", "contends")
     )

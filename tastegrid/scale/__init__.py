@@ -1 +1 @@
-"""Building blocks that keep jobs safe on large, skewed data: scratch tables, joins and rankings."""
+"""Building blocks that keep jobs safe on large, skewed data: scratch tables, joins, rankings and more."""

@@ -12,6 +12,7 @@ from tastegrid.operators.reviews import distinct_reviews
 from tastegrid.operators.text.keywords import keyword_opinions
 from tastegrid.operators.text.opinions import FULL_RANGE, with_scores_between
 from tastegrid.operators.text.sentences import split_sentences
+from tastegrid.scale.copies import drop_copies
 from tastegrid.scale.joins import lookup_join
 from tastegrid.sources.schemas import STREAM_SCHEMAS
 from tastegrid.streaming.base import StreamJob
@@ -87,18 +88,13 @@ class RequestFollowUps(StreamJob):
         self.window = window
 
     def start(self, requests: DataFrame, reviews: DataFrame, interval: str | None = None) -> StreamingQuery:
+        requests = requests.select("request_id", "user_id", "requested_at").dropna(subset="user_id")
+        reviews = reviews.select("review_id", "user_id", "business_id", "stars", "posted_at").dropna(subset="user_id")
         # A window touches two time slots of its own length. Joining on the slot as well spreads a
         # busy user's state over tasks, and a row meets only its neighbours in time.
         first_slot = time_slot(F.col("requested_at"), self.window)
-        asked = (
-            requests.select("request_id", "user_id", "requested_at")
-            .where("user_id IS NOT NULL")
-            .dropDuplicates(["request_id"])
-            .withColumn("slot", F.explode(F.array(first_slot, first_slot + 1)))
-        )
-        posted = distinct_reviews(
-            reviews.select("review_id", "user_id", "business_id", "stars", "posted_at").where("user_id IS NOT NULL")
-        ).withColumn("slot", time_slot(F.col("posted_at"), self.window))
+        asked = drop_copies(requests, ["request_id"]).withColumn("slot", F.explode(F.array(first_slot, first_slot + 1)))
+        posted = distinct_reviews(reviews).withColumn("slot", time_slot(F.col("posted_at"), self.window))
         matches = (
             asked.join(posted, ["user_id", "slot"])
             .withColumn("wait", F.unix_micros("posted_at") - F.unix_micros("requested_at"))

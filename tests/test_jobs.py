@@ -153,10 +153,10 @@ def test_new_places_are_stored_from_the_command_line(spark, tiny_dir, tmp_path):
 
 
 def test_any_query_can_be_stored_from_the_command_line(spark, tiny_dir, tmp_path):
-    cli.main(f"query places.cuisine_reviews --data-dir {tiny_dir} --output {tmp_path}".split())
+    cli.main(f"query cuisine_reviews --data-dir {tiny_dir} --output {tmp_path}".split())
     assert_same_rows(read_table(spark, str(tmp_path)), run_sql(places_sql.CUISINE_REVIEWS, tiny_dir))
     with pytest.raises(SystemExit):
-        cli.main(f"query places.nonsense --data-dir {tiny_dir} --output {tmp_path}".split())
+        cli.main(f"query nonsense --data-dir {tiny_dir} --output {tmp_path}".split())
 
 
 def test_merging_the_feed_again_changes_no_values(spark, tiny_dir, tmp_path):

@@ -1,38 +1,27 @@
 """Every query that SQL can state must give what DuckDB gives, on the sample tables and the awkward rows."""
 
 import importlib
-import inspect
-import pkgutil
-from collections.abc import Callable
+import importlib.util
 
 import pytest
 
-from tastegrid import queries
+from tastegrid.queries.catalog import QUERIES
 from tests.comparing import assert_matches_sql
 
 
-def _queries_with_sql() -> dict[str, tuple[Callable, str]]:
-    found = {}
-    for sibling in pkgutil.iter_modules(queries.__path__, f"{queries.__name__}."):
-        if sibling.name.endswith("_sql"):
-            statements = vars(importlib.import_module(sibling.name))
-            module = importlib.import_module(sibling.name.removesuffix("_sql"))
-            for name, query in inspect.getmembers(module, inspect.isfunction):
-                if inspect.getmodule(query) is module and name.upper() in statements:
-                    found[name] = (query, statements[name.upper()])
-    return found
+def sql_of(name: str) -> str | None:
+    """A query's statement is the constant of the same name in the module beside its own."""
+    sibling = f"{QUERIES[name].__module__}_sql"
+    return importlib.util.find_spec(sibling) and getattr(importlib.import_module(sibling), name.upper(), None)
 
 
-QUERIES = _queries_with_sql()
-
-
-@pytest.mark.parametrize("name", QUERIES)
+@pytest.mark.parametrize("name", [name for name in QUERIES if sql_of(name)])
 def test_query_matches_sql(spark, data_dir, name):
-    query, sql = QUERIES[name]
-    assert_matches_sql(query(spark, data_dir), sql, data_dir)
+    assert_matches_sql(QUERIES[name](spark, data_dir), sql_of(name), data_dir)
 
 
-@pytest.mark.parametrize("name", ["recommend_per_cuisine", "sentence_polarity", "stream_cuisine_reviews"])
+@pytest.mark.parametrize(
+    "name", ["geo_clusters", "recommend_per_cuisine", "sentence_polarity", "stream_cuisine_reviews"]
+)
 def test_query_matches_sql_without_broadcasts(spark, data_dir, as_if_huge, name):
-    query, sql = QUERIES[name]
-    assert_matches_sql(query(spark, data_dir), sql, data_dir)
+    assert_matches_sql(QUERIES[name](spark, data_dir), sql_of(name), data_dir)
