@@ -5,8 +5,9 @@ shared users count, and two businesses with two shared users form a 4-cycle. Eve
 from its node of highest degree, by walking to nodes of lower degree only, so a link costs the smaller
 of its two degrees (Chiba and Nishizeki, "Arboricity and Subgraph Listing Algorithms", 1985).
 
-Two very busy users, called hubs here, can still close a cycle with nearly any two businesses. So each
-business carries a bit mask of its hubs, and pairs that share only hubs are ranked mask by mask.
+A user who goes nearly everywhere, called a hub here, would still close a cycle for almost any pair. So
+hubs are taken out of the graph, and each business carries a bit mask of its hubs instead. Pairs that
+need a hub to count are never listed; the best of them are picked mask by mask.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -16,12 +17,15 @@ from tastegrid.functions.ties import comparable
 from tastegrid.operators.graphs.visits import VisitGraph
 from tastegrid.scale.joins import JoinKey, lookup_join
 from tastegrid.scale.ranking import top_k
-from tastegrid.scale.scratch import materialize, materialize_measured
+from tastegrid.scale.scratch import materialize, materialize_counted
 
 HUB_DEGREE = 1000
 
-# One bit of a bigint each. Any further busy users take the ordinary route.
-_MAX_HUBS = 63
+# This bounds the number of masks. Any further busy users stay in the graph like everyone else.
+_MAX_HUBS = 8
+
+# Stands for the list of all businesses among the lists of single users, whose numbers are never negative.
+_EVERYONE = -1
 
 _USER_PAIR = ["user", "other_user"]
 
@@ -29,31 +33,28 @@ _USER_PAIR = ["user", "other_user"]
 def similar_businesses(visits: DataFrame, k: int = 5, hub_degree: int = HUB_DEGREE) -> DataFrame:
     """The `k` best matches of each business among those that share at least two users with it."""
     graph = VisitGraph.of(visits, min_degree=2)
-    links = graph.by_user.join(graph.links, _hub_bits(graph.users, hub_degree), "left").fillna({"hub_bit": 0})
-    masks = links.groupBy("business").agg(F.bit_or("hub_bit").alias("hubs"))
-    businesses, found = materialize_measured(
-        graph.businesses.join(masks, "business"), two_hubs=F.expr("bool_or(bit_count(hubs) > 1)")
-    )
-    user_pairs = materialize(_user_pairs(links, graph.by_business))
-
-    witnesses = _quieter_witnesses(links, graph.by_user).unionByName(_busier_witnesses(user_pairs))
-    if found["two_hubs"]:
-        witnesses = witnesses.unionByName(_hub_only_candidates(user_pairs, businesses, k))
-    pairs = materialize(witnesses.groupBy("business", "other").agg(F.count_if("counts").alias("plain_users")))
+    hubs, hub_count = materialize_counted(_hub_bits(graph.users, hub_degree))
+    masks = graph.by_user.join(graph.links, hubs).groupBy("business").agg(F.bit_or("hub_bit").alias("hubs"))
+    businesses = materialize(graph.businesses.join(masks, "business", "left").fillna({"hubs": 0}))
+    plain_links = graph.by_user.join(graph.links, hubs, "anti")
+
+    pairs = _pairs_on_cycles(plain_links, graph)
+    if hub_count:
+        pairs = (
+            pairs.unionByName(_best_pairs_through_hubs(plain_links, businesses, graph, k))
+            .groupBy("business", "other")
+            .agg(F.max("plain_users").alias("plain_users"))
+        )
+    pairs = materialize(pairs)
 
     others = businesses.selectExpr(
-        "business AS other", "business_id AS other_id", "business_degree AS other_degree", "hubs AS other_hubs"
+        "business AS other", "business_id AS similar_id", "business_degree AS other_degree", "hubs AS other_hubs"
     )
     matches = (
         JoinKey(pairs, "other")
         .join(lookup_join(pairs, businesses, "business"), others)
         .withColumn("shared_users", F.expr("plain_users + bit_count(hubs & other_hubs)"))
-        .where("shared_users >= 2")
-        .selectExpr(
-            "stack(2, business_id, other_id, other_id, business_id) AS (business_id, similar_id)",
-            "shared_users",
-            "shared_users / sqrt(double(business_degree) * other_degree) AS similarity",
-        )
+        .withColumn("similarity", F.expr("shared_users / sqrt(double(business_degree) * other_degree)"))
     )
     best = top_k(matches, ["business_id"], [comparable("similarity").desc(), "similar_id"], k)
     return best.select("business_id", "rank", "similar_id", "shared_users", "similarity")
@@ -62,77 +63,73 @@ def similar_businesses(visits: DataFrame, k: int = 5, hub_degree: int = HUB_DEGR
 def _hub_bits(users: DataFrame, hub_degree: int) -> DataFrame:
     hubs = users.where(F.col("user_degree") >= hub_degree).orderBy(F.desc("user_degree"), "user").limit(_MAX_HUBS)
     numbered = hubs.withColumn("number", F.row_number().over(Window.orderBy("user")))
-    return materialize(numbered.selectExpr("user", "shiftleft(1L, number - 1) AS hub_bit"))
+    return numbered.selectExpr("user", "shiftleft(1, number - 1) AS hub_bit")
 
 
-def _quieter_witnesses(links: DataFrame, by_user: JoinKey) -> DataFrame:
-    """A row per pair and shared user whose degree is at most that of the larger `business`.
+def _pairs_on_cycles(links: DataFrame, graph: VisitGraph) -> DataFrame:
+    """In both directions, each `business` and `other` whose number of shared `plain_users` is two or more."""
+    return (
+        _quieter_witnesses(links, graph)
+        .unionByName(_busier_witnesses(links, graph))
+        .groupBy("business", "other")
+        .agg(F.count("*").alias("plain_users"))
+        .where("plain_users >= 2")
+        .selectExpr("stack(2, business, other, other, business) AS (business, other)", "plain_users")
+    )
 
-    `counts` is false for hubs, which the masks count.
-    """
+
+def _quieter_witnesses(links: DataFrame, graph: VisitGraph) -> DataFrame:
+    """A row per pair and shared user whose degree is at most that of the larger `business`."""
     onward = links.selectExpr("user", "business AS other", "business_degree AS other_degree")
     return (
-        by_user.join(onward, links.where("user_degree <= business_degree"))
+        graph.by_user.join(onward, links.where("user_degree <= business_degree"))
         .where("(other_degree, other) < (business_degree, business)")
-        .selectExpr("business", "other", "hub_bit = 0 AS counts")
+        .select("business", "other")
     )
 
 
-def _user_pairs(links: DataFrame, by_business: JoinKey) -> DataFrame:
-    """A row per two users and common business, where the first user has the highest degree of the three."""
-    onward = links.selectExpr(
-        "business", "user AS other_user", "user_degree AS other_user_degree", "hub_bit AS other_hub_bit"
-    )
-    return by_business.join(onward, links.where("business_degree < user_degree")).where(
-        "(other_user_degree, other_user) < (user_degree, user)"
+def _busier_witnesses(links: DataFrame, graph: VisitGraph) -> DataFrame:
+    """The rows that `_quieter_witnesses` misses, for the pairs that lie on a 4-cycle."""
+    onward = links.selectExpr("business", "user AS other_user", "user_degree AS other_user_degree")
+    common = materialize(
+        graph.by_business.join(onward, links.where("business_degree < user_degree")).where(
+            "(other_user_degree, other_user) < (user_degree, user)"
+        )
     )
-
-
-def _busier_witnesses(user_pairs: DataFrame) -> DataFrame:
-    """The shared users that `_quieter_witnesses` misses, for pairs that lie on a 4-cycle."""
-    common = user_pairs.where("hub_bit = 0 OR other_hub_bit = 0")
     others = common.selectExpr(*_USER_PAIR, "business AS other", "business_degree AS other_degree")
-    both_users = "stack(2, user, user_degree, hub_bit, other_user, other_user_degree, other_hub_bit)"
+    both_users = "stack(2, user, user_degree, other_user, other_user_degree) AS (witness, witness_degree)"
     return (
         common.join(others, _USER_PAIR)
         .where("(other_degree, other) < (business_degree, business)")
-        .selectExpr("business", "business_degree", "other", f"{both_users} AS (witness, degree, bit)")
-        .where("degree > business_degree AND bit = 0")
-        .select("business", "other", "witness")
-        .distinct()
-        .selectExpr("business", "other", "true AS counts")
+        .selectExpr("business", "business_degree", "other", both_users)
+        .where("witness_degree > business_degree")
+        .dropDuplicates(["business", "other", "witness"])
+        .select("business", "other")
     )
 
 
-def _hub_only_candidates(user_pairs: DataFrame, businesses: DataFrame, k: int) -> DataFrame:
-    """The pairs that could reach a top `k` through shared hubs alone.
+def _best_pairs_through_hubs(links: DataFrame, businesses: DataFrame, graph: VisitGraph, k: int) -> DataFrame:
+    """The pairs with one shared plain user, or none, that could reach a top `k` through their hubs.
 
-    Among businesses with one mask, those with the smallest audiences are the best partners. And all
-    businesses with one mask rank their partners alike, so k + 1 partners serve them all.
+    Within one user's list of businesses, or the list of all, the best partners with a given mask are
+    those with the smallest audiences. And all businesses with one mask rank their partners alike, so
+    k + 1 partners serve them all. `plain_users` is too low only for a pair that also comes up elsewhere
+    with its true count, or that `k` others beat.
     """
-    common = user_pairs.where("hub_bit != 0 AND other_hub_bit != 0").select(*_USER_PAIR, "business")
-    common = lookup_join(common, businesses, "business")
-    smallest = top_k(common, [*_USER_PAIR, "hubs"], ["business_degree", "business_id"], k + 1)
-    masks = smallest.where("rank = 1").select(*_USER_PAIR, "hubs")
-    partners = (
-        masks.join(smallest.withColumnRenamed("hubs", "other_hubs"), _USER_PAIR)
-        .selectExpr(
-            "hubs",
-            "business AS other",
-            "business_id",
-            "pow(bit_count(hubs & other_hubs), 2) / business_degree AS closeness",
+    visited = businesses.where("hubs != 0")
+    lists = materialize(
+        graph.by_business.join(links.selectExpr("user", "business", "1L AS plain_users"), visited).unionByName(
+            visited.withColumns({"user": F.lit(_EVERYONE), "plain_users": F.lit(0)})
         )
-        .distinct()
     )
-    best = top_k(partners, ["hubs"], [F.desc("closeness"), "business_id"], k + 1).select("hubs", "other")
-    degrees = businesses.selectExpr("business AS other", "business_degree AS other_degree")
-    is_larger = "(business_degree, business) > (other_degree, other)"
-    return (
-        lookup_join(businesses, best.join(degrees, "other"), "hubs")
-        .where("business != other")
-        .selectExpr(
-            f"if({is_larger}, business, other) AS business",
-            f"if({is_larger}, other, business) AS other",
-            "false AS counts",
-        )
+    group = ["user", "hubs"]
+    smallest = materialize(top_k(lists, group, ["business_degree", "business_id"], k + 1))
+    partners = (
+        smallest.withColumnRenamed("hubs", "other_hubs")
+        .join(smallest.where("rank = 1").select(*group), "user")
+        .withColumn("shared_users", F.expr("plain_users + bit_count(hubs & other_hubs)"))
+        .where("shared_users >= 2")
     )
+    closeness = F.expr("shared_users * shared_users / business_degree")
+    best = top_k(partners, group, [closeness.desc(), "business_id"], k + 1).selectExpr(*group, "business AS other")
+    return lookup_join(lists, best, group).where("business != other").select("business", "other", "plain_users")

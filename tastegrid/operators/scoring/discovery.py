@@ -6,6 +6,7 @@ even its best case there is beaten by the worst case of `depth` others. Users th
 own cell's shortlist. The few who have already rated most of it try again with a deeper one.
 """
 
+import math
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -51,20 +52,27 @@ def recommend_unrated(
         .withColumn("total", sum_over_aspects("weight[{i}]"))
         .select(*matrix.user_key, "visit_count", "weight", per_aspect("weight[{i}] / total").alias("share"))
     )
-    lists, allowance = [], _FIRST_ALLOWANCE
+    lists, allowance, candidate_count = [], _FIRST_ALLOWANCE, math.inf
     while True:
         offers, offered = _shortlisted_offers(users, user_count, candidates, matrix.market, k + allowance, tolerance)
         picks = materialize(_best_unrated(offers, offered, matrix, k))
-        served = picks.where(F.col("rank") == k)
-        users, user_count = materialize_counted(
-            users.where(F.col("visit_count") > allowance).join(served, matrix.user_key, "anti")
-        )
+        # A short list is only in doubt if its user can have rated more candidates than were allowed for.
+        in_doubt = users.where(F.least("visit_count", F.lit(candidate_count)) > allowance)
+        users, user_count = materialize_counted(in_doubt.join(picks.where(F.col("rank") == k), matrix.user_key, "anti"))
         if user_count == 0:
             return reduce(DataFrame.unionByName, lists, picks)
         lists.append(lookup_join(picks, users.select(*matrix.user_key), matrix.user_key, "anti"))
+        candidates, candidate_count = materialize_counted(_new_to_someone(candidates, users, matrix))
         allowance *= _ALLOWANCE_GROWTH
 
 
+def _new_to_someone(candidates: DataFrame, users: DataFrame, matrix: RatingMatrix) -> DataFrame:
+    """Drop the candidates that all these `users` rated. That ends the search of one who goes everywhere."""
+    their_pairs = matrix.by_user.join(matrix.pairs, users.select(*matrix.user_key), "semi")
+    raters, everyone = their_pairs.groupBy(*matrix.business_key).count(), users.groupBy(*matrix.market).count()
+    return candidates.join(lookup_join(raters, everyone, everyone.columns, "semi"), matrix.business_key, "anti")
+
+
 def _best_unrated(offers: DataFrame, offered: DataFrame, matrix: RatingMatrix, k: int) -> DataFrame:
     """Few businesses are `offered` at all, so the `offers` need only be checked against few ratings."""
     pair_key = [*matrix.user_key, "business_id"]
