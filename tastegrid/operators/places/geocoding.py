@@ -28,12 +28,16 @@ def nearest_place(points: DataFrame, gazetteer: DataFrame, max_km: float = MAX_P
         *CUBE, "place_id", "state", "latitude AS place_lat", "longitude AS place_lon"
     )
     located = with_own_cube(points.withColumns(usable_position), 2 * reach).drop(*AXES)
-    candidate = F.when(F.col("distance_km") <= max_km, F.struct("distance_km", "place_id", "state"))
-    return (
-        lookup_join(located, materialize(places), CUBE, "left")
+    candidates = (
+        lookup_join(located, materialize(places), CUBE)
         .withColumn("distance_km", distance_km(latitude, longitude, F.col("place_lat"), F.col("place_lon")))
+        .where(F.col("distance_km") <= max_km)
+        .select(*points.columns, F.struct("distance_km", "place_id", "state").alias("candidate"))
+    )
+    return (
+        candidates.unionByName(points, allowMissingColumns=True)
         .groupBy(*points.columns)
-        .agg(F.min(candidate).alias("nearest"))
+        .agg(F.min("candidate").alias("nearest"))
         .select(*points.columns, "nearest.place_id", "nearest.state", "nearest.distance_km")
     )
 

@@ -32,7 +32,7 @@ def sentence_words(sentences: DataFrame, tagger: Tagger, stop_words: DataFrame)
     Nouns are listed by lemma and the others as written. Repeats stay. Words on the 'opinion' stop list
     are left out of all but `nouns`.
     """
-    return per_sentence(sentences, _with_stop_flags(tagger(sentences), stop_words), _word_lists(), _is_listed())
+    return per_sentence(sentences, _with_list_entries(tagger(sentences), stop_words), _word_lists(), _is_listed())
 
 
 def sentence_sentiment(sentences: DataFrame, lexicon: DataFrame) -> DataFrame:
@@ -46,7 +46,7 @@ def mine_sentences(
 ) -> DataFrame:
     """`sentence_words` and `sentence_sentiment` in one pass. The lexicon is also the default tagger."""
     tokens = (tagger or lexicon_tagger(lexicon))(sentences)
-    tokens = with_opinions(_with_stop_flags(tokens, stop_words), lexicon)
+    tokens = with_opinions(_with_list_entries(tokens, stop_words), lexicon)
     return per_sentence(sentences, tokens, _word_lists() + sentiment_measures(), _is_listed() | has_opinion())
 
 
@@ -100,11 +100,19 @@ def sentiment_measures() -> list[Column]:
     ]
 
 
-def _with_stop_flags(tokens: DataFrame, stop_words: DataFrame) -> DataFrame:
-    """Add `is_stop_word`, judging nouns by their lemma and other tokens by their word."""
+def _with_list_entries(tokens: DataFrame, stop_words: DataFrame) -> DataFrame:
+    """Add a token's entry in each word list, null where it has none. Nouns are stop words by their lemma.
+
+    Doing this ahead of `collect_list` keeps it in generated code, and the rows to be grouped narrow.
+    """
     stops = stop_words.where("list_name = 'opinion'").selectExpr("word AS form", "true AS is_stop_word")
     formed = tokens.withColumn("form", F.expr("if(pos = 'NOUN', lemma, word)"))
-    return lookup_join(formed, stops.distinct(), "form", "left").fillna({"is_stop_word": False})
+    entry = F.expr("struct(token_idx, if(pos = 'NOUN', lemma, token) AS word)")
+    return (
+        lookup_join(formed, stops.distinct(), "form", "left")
+        .fillna({"is_stop_word": False})
+        .withColumns({f"{name}_entry": F.when(F.expr(belongs), entry) for name, belongs in _WORD_LISTS.items()})
+    )
 
 
 def _is_listed() -> Column:
@@ -112,8 +120,4 @@ def _is_listed() -> Column:
 
 
 def _word_lists() -> list[Column]:
-    entry = F.expr("struct(token_idx, if(pos = 'NOUN', lemma, token) AS word)")
-    return [
-        F.sort_array(F.collect_list(F.when(F.expr(belongs), entry)))["word"].alias(name)
-        for name, belongs in _WORD_LISTS.items()
-    ]
+    return [F.sort_array(F.collect_list(f"{name}_entry"))["word"].alias(name) for name in _WORD_LISTS]

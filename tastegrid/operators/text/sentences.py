@@ -55,10 +55,16 @@ def per_sentence(sentences: DataFrame, tokens: DataFrame, measures: Sequence[Col
     `tokens` must derive from `tokenize(sentences)`. Every sentence's first row is kept, which saves
     joining the result back to the sentences.
     """
+    is_first_row = F.expr("coalesce(token_idx, 0) = 0")
+    others = sentences.drop(*SENTENCE_KEY, "sentence").columns
+    # A grouping column is repeated for every token. Beyond one, it pays to carry them once with the text.
+    grouped, carried = (others, []) if len(others) <= 1 else ([], others)
     # `first` would copy the text again for every token, which is quadratic in a long sentence.
-    sentence = F.collect_list("sentence")[0].alias("sentence")
-    return (
-        tokens.where(F.expr("coalesce(token_idx, 0) = 0") | relevant)
-        .groupBy(*sentences.drop("sentence").columns)
-        .agg(sentence, *measures)
+    carried_once = F.collect_list("_once")[0].alias("_once")
+    measured = (
+        tokens.where(is_first_row | relevant)
+        .withColumn("_once", F.when(is_first_row, F.struct(*carried, "sentence")))
+        .groupBy(*SENTENCE_KEY, *grouped)
+        .agg(carried_once, *measures)
     )
+    return measured.select(*SENTENCE_KEY, *grouped, "_once.*", *measured.columns[-len(measures) :])

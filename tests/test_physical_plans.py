@@ -26,6 +26,11 @@ def test_tokens_stay_in_the_jvm_and_are_never_shuffled(spark, tiny_dir, query):
     assert "Python" not in plan_of(result) and "SortMergeJoin" not in plan_of(result)
 
 
+@pytest.mark.parametrize(("query", "list_count"), [(text.sentence_polarity, 0), (text.extract_nouns, 2)])
+def test_only_the_word_lists_in_use_are_collected(spark, tiny_dir, query, list_count):
+    assert plan_of(query(spark, tiny_dir)).count("partial_collect_list") == list_count
+
+
 def test_topic_weights_take_one_arrow_call_and_no_shuffle(spark, tiny_dir):
     plan = plan_of(topics.sentence_topic_weights(spark, tiny_dir))
     assert plan.count("ArrowEvalPython") == 1
