@@ -69,12 +69,16 @@ def _propose_leaders(edges: pa.Table) -> pa.Table:
     encoded = ends.take(order).dictionary_encode()
     numbers = np.empty_like(order)
     numbers[order] = encoded.indices
-    source, target = numbers.reshape(2, -1)
+    leader = smallest_connected(*numbers.reshape(2, -1), len(encoded.dictionary))
+    return pa.table({"node": encoded.dictionary, "leader": encoded.dictionary.take(leader)})
+
 
-    leader = np.arange(len(encoded.dictionary))
+def smallest_connected(source: np.ndarray, target: np.ndarray, node_count: int) -> np.ndarray:
+    """For each node, numbered from 0, the smallest node that the edges of one task connect it to."""
+    leader = np.arange(node_count)
     while (source != target).any():
         np.minimum.at(leader, np.maximum(source, target), np.minimum(source, target))
         while (leader[leader] != leader).any():
             leader = leader[leader]
         source, target = leader[source], leader[target]
-    return pa.table({"node": encoded.dictionary, "leader": encoded.dictionary.take(leader)})
+    return leader

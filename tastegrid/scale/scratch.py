@@ -7,7 +7,7 @@ table's true size becomes known before anything is broadcast.
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any
@@ -73,7 +73,17 @@ def materialize(frame: DataFrame, spark: SparkSession | None = None) -> DataFram
     if frame in _folder_of_table:
         return frame
     spark = spark or frame.sparkSession
+    return _write(frame, spark, scratch_folder(spark))
+
+
+def materialize_alone(build: Callable[..., DataFrame], spark: SparkSession, *arguments: Any) -> DataFrame:
+    """Materialize `build(spark, *arguments)`, and remove the scratch tables that were made on the way to it."""
     path = scratch_folder(spark)
+    with scratch_scope():
+        return _write(build(spark, *arguments), spark, path)
+
+
+def _write(frame: DataFrame, spark: SparkSession, path: str) -> DataFrame:
     frame.write.options(**_WRITE_OPTIONS).mode("append").parquet(path)
     table = spark.read.schema(frame.schema).parquet(path)
     _folder_of_table[table] = path
