@@ -21,7 +21,9 @@ from tastegrid.llm.words import shingle_hashes, split_words, text_slices
 
 TOXIC_FROM = 0.5
 
-_PASSAGE_WORDS = 200
+# A passage is as long as a usual training text, so that calibration applies to it, but no longer than this.
+_LONGEST_PASSAGE = 200
+
 _SLICE_BYTES = 8 * 2**20
 
 # A longer run of letters is judged by its worst piece. The pieces overlap by half.
@@ -33,6 +35,9 @@ _SPELT_OUT_LETTERS = 4
 # How many times commoner in toxic texts an insult must be, and a clean word may be.
 _INSULT_RATIO, _CLEAN_RATIO = 8.0, 3.0
 
+# The expected share of the insults that are mere chance.
+_FALSE_DISCOVERIES = 0.05
+
 # What it costs the machine to misjudge an insult, one with a letter inserted, and a clean word seen once.
 _INSULT_COST, _DISGUISE_COST, _CLEAN_COST = 12.0, 4.0, 4.0
 
@@ -44,6 +49,7 @@ class ToxicityModel(TextClassifier):
     """Scores texts from 0 to 1, higher for toxic ones. A text without words scores as one without insults."""
 
     machine: KernelMachine
+    passage_words: int
     calibration: Calibration
 
     @classmethod
@@ -66,15 +72,16 @@ class ToxicityModel(TextClassifier):
         for row, words in texts.without_near_copies():
             counts[folds[row], int(sample.labels[row]), np.unique(words)] += 1
 
+        passage_words = int(np.clip(np.median([1, *np.diff(texts.bounds)]), 1, _LONGEST_PASSAGE))
         measures = np.zeros((len(folds), 1))
         for fold in range(_CALIBRATION_FOLDS):
             machine = _fit_machine(texts.vocabulary, *(counts.sum(axis=0) - counts[fold]), kernel, landmarks)
-            measures[folds == fold] = _worst_passages(sample.texts.filter(folds == fold), machine)
+            measures[folds == fold] = _worst_passages(sample.texts.filter(folds == fold), machine, passage_words)
         machine = _fit_machine(texts.vocabulary, *counts.sum(axis=0), kernel, landmarks)
-        return cls(machine, Calibration.fit(measures, sample.labels, sample.prior))
+        return cls(machine, passage_words, Calibration.fit(measures, sample.labels, sample.prior))
 
     def scores(self, texts: pa.Array) -> np.ndarray:
-        return sigmoid(self.calibration.log_odds(_worst_passages(texts, self.machine)))
+        return sigmoid(self.calibration.log_odds(_worst_passages(texts, self.machine, self.passage_words)))
 
     def drop_toxic(self, documents: DataFrame, threshold: float = TOXIC_FROM) -> DataFrame:
         """The rows that score under `threshold`."""
@@ -127,7 +134,7 @@ def _runs(flags: np.ndarray, bounds: np.ndarray, shortest: int) -> Iterator[tupl
     return zip(starts[long], stops[long], strict=True)
 
 
-def _worst_passages(texts: pa.Array, machine: KernelMachine) -> np.ndarray:
+def _worst_passages(texts: pa.Array, machine: KernelMachine, passage_words: int) -> np.ndarray:
     """One measure per text: the logarithm of one plus the most insults that any passage holds."""
     worst = np.zeros((len(texts), 1))
     for part in text_slices(texts, _SLICE_BYTES):
@@ -136,7 +143,7 @@ def _worst_passages(texts: pa.Array, machine: KernelMachine) -> np.ndarray:
         evidence = np.clip(_margins(spellings.vocabulary, machine) + 0.5, 0, 1)
         for row, words in enumerate(spellings, part.start):
             running = np.cumsum(evidence[words])
-            running[_PASSAGE_WORDS:] -= running[:-_PASSAGE_WORDS]
+            running[passage_words:] -= running[:-passage_words]
             worst[row] = running.max(initial=0)
     return np.log1p(worst)
 
@@ -155,7 +162,8 @@ def _margins(words: np.ndarray, machine: KernelMachine) -> np.ndarray:
 def _telling_words(in_clean: np.ndarray, in_toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The insults, most certain first, and the clean words, from how many texts of each label hold each word.
 
-    An insult must pass a likelihood-ratio test whose bar rises with the number of words tested.
+    Among many rare words some fall into toxic texts by chance. So an insult must pass a likelihood-ratio test,
+    with the bar of Benjamini and Hochberg for testing all words that occur more than once.
     """
     if not in_clean.any() or not in_toxic.any():
         return np.zeros(0, int), np.zeros(0, int)
@@ -163,8 +171,11 @@ def _telling_words(in_clean: np.ndarray, in_toxic: np.ndarray) -> tuple[np.ndarr
     toxic_rate, clean_rate = in_toxic / share, in_clean / (1 - share)
     surprise = in_toxic * np.log(np.maximum(toxic_rate, 1) / in_any)
     surprise += in_clean * np.log(np.maximum(clean_rate, 1) / in_any)
-    insults = np.flatnonzero((toxic_rate > _INSULT_RATIO * clean_rate) & (surprise > 0.6 * np.log(len(in_any))))
-    return _highest(insults, surprise[insults]), np.flatnonzero(toxic_rate < _CLEAN_RATIO * clean_rate)
+    suspects = np.flatnonzero(toxic_rate > _INSULT_RATIO * clean_rate)
+    suspects = _highest(suspects, surprise[suspects])
+    ranks = np.arange(1, len(suspects) + 1)
+    passing = np.exp(-surprise[suspects]) <= _FALSE_DISCOVERIES * ranks / max(1, np.count_nonzero(in_any > 1))
+    return suspects[: ranks[passing].max(initial=0)], np.flatnonzero(toxic_rate < _CLEAN_RATIO * clean_rate)
 
 
 def _highest(items: np.ndarray, values: np.ndarray, count: int | None = None) -> np.ndarray:
