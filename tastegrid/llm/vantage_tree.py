@@ -17,6 +17,9 @@ _ROUNDING = 1e-10
 
 _VALUES_AT_ONCE = 2**21
 
+# The lower bounds that each wave of a search goes up to, as a share of the k-th distance so far.
+_WAVES = (0, 1 / 16, 1)
+
 
 def distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return np.sqrt(np.square(left - right).sum(axis=-1))
@@ -71,24 +74,29 @@ class Search:
         self.ids = np.full((len(queries), k), _NO_ID)
         self.distances = np.full((len(queries), k), np.inf)
         self.compared = 0
-        # Each query first descends to its own leaf, which gives the second pass a bound to prune with.
-        for homeward in (True, False):
-            self._visit(0, len(tree.ids), np.arange(len(queries)), np.zeros(len(queries)), homeward)
-
-    def _visit(self, start: int, stop: int, queries: np.ndarray, bounds: np.ndarray, homeward: bool) -> None:
-        promising = bounds <= 0 if homeward else bounds * self._relaxation <= self.distances[queries, -1]
+        # The sooner near rows are found, the more is pruned. So the tree is searched in waves of rising lower
+        # bounds: each query's own leaf, then the branches that it nearly fell into, then the rest.
+        everyone, zeros = np.arange(len(queries)), np.zeros(len(queries))
+        self._done_up_to = zeros - 1
+        for share in _WAVES:
+            self._wave_up_to = share * self.distances[:, -1] if share else zeros
+            self._visit(0, len(tree.ids), everyone, zeros)
+            self._done_up_to = self._wave_up_to
+
+    def _visit(self, start: int, stop: int, queries: np.ndarray, bounds: np.ndarray) -> None:
+        promising = bounds <= np.minimum(self._wave_up_to[queries], self.distances[queries, -1] / self._relaxation)
         queries, bounds = queries[promising], bounds[promising]
         if not len(queries):
             return
-        newcomers, radius = queries if homeward else queries[bounds > 0], self._tree.radii[start]
+        newcomers, radius = queries[bounds > self._done_up_to[queries]], self._tree.radii[start]
         if np.isnan(radius):
             self._offer(slice(start, stop), newcomers)
             return
         self._offer(slice(start, start + 1), newcomers)
         reach = distances(self._queries[queries], self._tree.vectors[start])
         allowance, middle = _ROUNDING * (reach + radius), _middle(start, stop)
-        self._visit(start + 1, middle, queries, np.maximum(bounds, reach - radius - allowance), homeward)
-        self._visit(middle, stop, queries, np.maximum(bounds, radius - reach - allowance), homeward)
+        self._visit(start + 1, middle, queries, np.maximum(bounds, reach - radius - allowance))
+        self._visit(middle, stop, queries, np.maximum(bounds, radius - reach - allowance))
 
     def _offer(self, rows: slice, queries: np.ndarray) -> None:
         """Screen the pairs with a matrix product, measure the close ones exactly, and merge them into the best."""
