@@ -16,6 +16,8 @@ TRAINING_END = datetime(2024, 1, 1, tzinfo=UTC)
 # A longer review is de-duplicated in several packs, so that no group is unbounded.
 _SENTENCES_PER_PACK = 256
 
+_OWN_COLUMNS = ["sentence_idx", "aspect", "score"]
+
 
 def usable_sentences(scored_sentences: DataFrame) -> DataFrame:
     """The rows with a user, a business, a topic and a score from 1 to 5."""
@@ -23,27 +25,28 @@ def usable_sentences(scored_sentences: DataFrame) -> DataFrame:
     return scored_sentences.where(known).where(is_on_scale(F.col("score")))
 
 
-def rated_sentences(scored_sentences: DataFrame, mapping: AspectMapping | None = None) -> DataFrame:
-    """The distinct `usable_sentences`, each with its `aspect` and, if known, `posted_at`. Works on streams too.
+def rated_sentences(
+    scored_sentences: DataFrame, mapping: AspectMapping | None = None, dated: bool = False
+) -> DataFrame:
+    """The distinct `usable_sentences`, each with its `aspect` and, if `dated`, its own `posted_at`.
 
     Without a `mapping`, sentences keep an aspect that the topic job gave them, and otherwise their
-    topics are taken to be the stored ones.
+    topics are taken to be the stored ones. Streams work too.
     """
     sentences = usable_sentences(scored_sentences)
     if mapping is not None or "aspect" not in sentences.columns:
         sentences = sentences.withColumn("aspect", (mapping or STORED_TOPIC_ASPECTS).aspect_of(F.col("topic")))
-    return drop_copies(sentences, SENTENCE_KEY) if sentences.isStreaming else _drop_copies_in_packs(sentences)
+    shared = ["review_id", "user_id", "business_id", *(["posted_at"] if dated else [])]
+    sentences = sentences.select(*shared, *_OWN_COLUMNS)
+    return drop_copies(sentences, SENTENCE_KEY) if sentences.isStreaming else _drop_copies_in_packs(sentences, shared)
 
 
-def _drop_copies_in_packs(sentences: DataFrame) -> DataFrame:
-    """A review's sentences cross the shuffle as one set. Its ids then travel once, which halves the bytes."""
-    ids = ["review_id", "user_id", "business_id"]
-    posted_at = [F.min("posted_at").alias("posted_at")] if "posted_at" in sentences.columns else []
+def _drop_copies_in_packs(sentences: DataFrame, shared: list[str]) -> DataFrame:
+    """A review's sentences cross the shuffle as one set. What they share then travels once, which halves the bytes."""
     return (
-        sentences.groupBy(*ids, F.expr(f"sentence_idx DIV {_SENTENCES_PER_PACK} AS pack_number"))
-        .agg(F.collect_set(F.struct("sentence_idx", "aspect", "score")).alias("pack"), *posted_at)
-        .select("*", F.inline("pack"))
-        .drop("pack_number", "pack")
+        sentences.groupBy(*shared, F.expr(f"sentence_idx DIV {_SENTENCES_PER_PACK} AS pack_number"))
+        .agg(F.collect_set(F.struct(*_OWN_COLUMNS)).alias("pack"))
+        .select(*shared, F.inline("pack"))
     )
 
 

@@ -12,8 +12,8 @@ from tastegrid.sources.tables import read_input
 _PAIR = ["user_id", "business_id"]
 
 
-def _sentences(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ratings.rated_sentences(read_input(spark, data_dir, "scored_sentences"))
+def _sentences(spark: SparkSession, data_dir: str, dated: bool = False) -> DataFrame:
+    return ratings.rated_sentences(read_input(spark, data_dir, "scored_sentences"), dated=dated)
 
 
 def _matrix(spark: SparkSession, data_dir: str) -> RatingMatrix:
@@ -81,7 +81,7 @@ def preference_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def evaluate_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether personal aspect weights predict later scores better than plain averages."""
-    return preferences.evaluate_predictions(_sentences(spark, data_dir))
+    return preferences.evaluate_predictions(_sentences(spark, data_dir, dated=True))
 
 
 def restaurant_aspect_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,7 +97,7 @@ def aspect_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_aspect_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each business's aspect scores month by month."""
-    return reports.monthly_trend(_sentences(spark, data_dir))
+    return reports.monthly_trend(_sentences(spark, data_dir, dated=True))
 
 
 def debiased_aspect_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,15 +24,33 @@ _HOT_KEY_SIGHTINGS = 200
 # Bounds the broadcast list of hot keys. A key beyond it holds under 1/10,000 of the facts.
 _MAX_HOT_KEYS = 10_000
 
-# A stream's hot keys cannot be counted in advance, so each key is spread this many ways.
-_STREAM_SALTS = 16
-
 
 def lookup_join(facts: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
     """Join `facts` to a `lookup` that has few rows per key. `how` is inner, left, semi or anti."""
     return JoinKey(facts, on).join(facts, lookup, how)
 
 
+def narrowed_join(batch: DataFrame, lookup: DataFrame, on: str) -> DataFrame:
+    """`lookup_join` for a small batch. A large lookup is first cut down to the batch's keys, and so is not shuffled."""
+    if not fits_broadcast(lookup):
+        lookup = lookup_join(lookup, batch.select(on).distinct(), on, "semi")
+    return lookup_join(batch, lookup, on)
+
+
+def block_join(left: DataFrame, right: DataFrame, on: Sequence[str], block_rows: int = 500) -> DataFrame:
+    """An inner join in which both sides may have many rows per key.
+
+    The left rows of a key are dealt to blocks, and each block meets a copy of the right ones. So the pairs of
+    one key are spread over many tasks.
+    """
+    sizes = left.groupBy(*on).agg(F.ceil(F.count("*") / block_rows).alias("_blocks"))
+    sizes = materialize(sizes.where("_blocks > 1"))
+    block = F.pmod(F.xxhash64(*left.columns), "_blocks")
+    left, right = (lookup_join(side, sizes, on, "left").fillna({"_blocks": 1}) for side in (left, right))
+    right = right.withColumn("_block", F.expr("explode(sequence(0, _blocks - 1))")).drop("_blocks")
+    return left.withColumn("_block", block).join(right, [*on, "_block"]).drop("_block", "_blocks")
+
+
 def fits_broadcast(frame: DataFrame) -> bool:
     """Whether Spark's size estimate, which starts from file sizes, is within the broadcast limit.
 
@@ -60,13 +78,12 @@ class JoinKey:
             # It may only seem large. Writing it out tells its true size.
             lookup = materialize(lookup)
             if not fits_broadcast(lookup):
-                return self._shuffle_join(rows, lookup, how)
+                return self.shuffle_join(rows, lookup, how)
         return rows.join(F.broadcast(lookup), self.columns, how)
 
-    def _shuffle_join(self, rows: DataFrame, lookup: DataFrame, how: str) -> DataFrame:
-        if rows.isStreaming:
-            rows, lookup = (side.withColumn("_salts", F.lit(_STREAM_SALTS)) for side in (rows, lookup))
-        elif self._hot_keys is None:
+    def shuffle_join(self, rows: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
+        """`join` without the attempt to broadcast, for a lookup that is known to grow with the facts."""
+        if self._hot_keys is None:
             return rows.join(lookup, self.columns, how)
         else:
             rows, lookup = (self._with_salt_count(side) for side in (rows, lookup))

@@ -19,6 +19,7 @@ MAX_GAP = timedelta(days=30)
 MIN_COMPLAINTS = 3
 
 _SUBJECT = ["business_id", "aspect"]
+_SLOT = [*_SUBJECT, "slot"]
 
 
 class ComplaintAlerts(StreamJob):
@@ -27,19 +28,28 @@ class ComplaintAlerts(StreamJob):
     A late complaint may join two runs into one, so each batch recomputes the runs that it touches.
     Complaints are grouped into time slots of `max_gap`, within which no run can end. Runs are then
     found among slots, so a business with a flood of complaints is never sorted in one task, as it
-    would be by a session window.
+    would be by a session window. Single complaints are only read for the slots of the touched runs.
     """
 
     streamed_tables = ["scored_sentences"]
 
     def __init__(
-        self, spark: SparkSession, output: str, max_gap: timedelta = MAX_GAP, min_complaints: int = MIN_COMPLAINTS
+        self,
+        spark: SparkSession,
+        output: str,
+        state_partitions: int | None = None,
+        max_gap: timedelta = MAX_GAP,
+        min_complaints: int = MIN_COMPLAINTS,
     ) -> None:
-        super().__init__(spark, output)
+        super().__init__(spark, output, state_partitions)
         self.max_gap = max_gap
         self.min_complaints = min_complaints
+        slot = "business_id string, aspect string, slot bigint"
+        self.slots = BatchTable(
+            spark, f"{output}/slots", f"{slot}, earliest timestamp, latest timestamp", key=_SLOT, found_by=_SUBJECT
+        )
         self.complaints = BatchTable(
-            spark, f"{output}/complaints", "business_id string, aspect string, user_id string, posted_at timestamp"
+            spark, f"{output}/complaints", f"{slot}, user_id string, posted_at timestamp", found_by=_SLOT
         )
         self.alerts = BatchTable(
             spark,
@@ -47,26 +57,23 @@ class ComplaintAlerts(StreamJob):
             "business_id string, aspect string, first_at timestamp, last_at timestamp, "
             "complaint_count bigint, user_count bigint",
             key=[*_SUBJECT, "first_at"],
+            found_by=_SUBJECT,
         )
 
     def start(self, scored_sentences: DataFrame, interval: str | None = None) -> StreamingQuery:
-        complaints = rated_sentences(scored_sentences.where(is_complaint(F.col("score"))))
-        complaints = complaints.select(*_SUBJECT, "user_id", "posted_at")
+        complaints = rated_sentences(scored_sentences.where(is_complaint(F.col("score"))), dated=True)
+        slot = time_slot(F.col("posted_at"), self.max_gap).alias("slot")
+        complaints = complaints.select(*_SUBJECT, slot, "user_id", "posted_at")
         return for_each_batch(complaints, self._apply, self.checkpoint, interval)
 
     def read(self) -> DataFrame:
         return self.alerts.read()
 
     def _apply(self, new: DataFrame, batch_id: int) -> None:
-        earlier = self.complaints.read(before=batch_id, among=new.select(*_SUBJECT))
-        history = (
-            new.withColumn("is_new", F.lit(True))
-            .unionByName(earlier.withColumn("is_new", F.lit(False)))
-            .withColumn("slot", time_slot(F.col("posted_at"), self.max_gap))
-        )
-        slots = materialize(self._slots_of_touched_runs(history))
+        slots = materialize(self._slots_of_touched_runs(new, self.slots.read(before=batch_id, among=new)))
+        history = new.unionByName(self.complaints.read(before=batch_id, among=slots))
         alerts = (
-            lookup_join(history, slots, [*_SUBJECT, "slot"])
+            lookup_join(history, slots, _SLOT)
             .groupBy(*_SUBJECT, F.col("run_start").alias("first_at"))
             .agg(
                 F.max("posted_at").alias("last_at"),
@@ -75,32 +82,35 @@ class ComplaintAlerts(StreamJob):
             )
             .where(F.col("complaint_count") >= self.min_complaints)
         )
-        stored = self.alerts.read(before=batch_id, among=new.select(*_SUBJECT))
+        stored = self.alerts.read(before=batch_id, among=slots)
         absorbed = (
             stored.withColumn("slot", time_slot(F.col("first_at"), self.max_gap))
-            .join(slots, [*_SUBJECT, "slot"])
+            .join(slots, _SLOT)
             .where("first_at != run_start")
             .select(*self.alerts.key)
         )
         self.complaints.write(new, batch_id)
+        self.slots.write(slots.where("is_new"), batch_id)
         changes = alerts.unionByName(absorbed, allowMissingColumns=True)
         self.alerts.write(changes, batch_id, removed=F.col("complaint_count").isNull())
 
-    def _slots_of_touched_runs(self, history: DataFrame) -> DataFrame:
+    def _slots_of_touched_runs(self, new: DataFrame, known_slots: DataFrame) -> DataFrame:
         """The slots of the runs that have a new complaint, each with its `run_start`."""
         timeline = Window.partitionBy(*_SUBJECT).orderBy("slot")
         gap = F.unix_micros("earliest") - F.unix_micros(F.lag("latest").over(timeline))
         opens_run = gap.isNull() | (gap > microseconds(self.max_gap))
         return (
-            history.groupBy(*_SUBJECT, "slot")
+            new.selectExpr(*_SLOT, "posted_at AS earliest", "posted_at AS latest", "true AS is_new")
+            .unionByName(known_slots.withColumn("is_new", F.lit(False)))
+            .groupBy(*_SLOT)
             .agg(
-                F.min("posted_at").alias("earliest"),
-                F.max("posted_at").alias("latest"),
+                F.min("earliest").alias("earliest"),
+                F.max("latest").alias("latest"),
                 F.bool_or("is_new").alias("is_new"),
             )
             .withColumn("opened_at", F.when(opens_run, F.col("earliest")))
             .withColumn("run_start", F.max("opened_at").over(timeline))
             .withColumn("touched", F.bool_or("is_new").over(Window.partitionBy(*_SUBJECT, "run_start")))
             .where("touched")
-            .select(*_SUBJECT, "slot", "run_start")
+            .drop("opened_at", "touched")
         )

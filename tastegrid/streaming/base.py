@@ -7,6 +7,8 @@ from typing import ClassVar
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tastegrid.streaming.sinks import Checkpoint
+
 
 class StreamJob(ABC):
     """A stream that keeps its tables and its checkpoint under one `output` folder."""
@@ -15,10 +17,10 @@ class StreamJob(ABC):
     streamed_tables: ClassVar[Sequence[str]]
     static_tables: ClassVar[Sequence[str]] = ()
 
-    def __init__(self, spark: SparkSession, output: str) -> None:
+    def __init__(self, spark: SparkSession, output: str, state_partitions: int | None = None) -> None:
         self.spark = spark
         self.output = output
-        self.checkpoint = f"{output}/checkpoint"
+        self.checkpoint = Checkpoint(f"{output}/checkpoint", state_partitions)
 
     @abstractmethod
     def start(self, *tables: DataFrame, interval: str | None = None) -> StreamingQuery:

@@ -1,28 +1,46 @@
 """Stored tables that a stream appends to or upserts into, exactly once per batch."""
 
+import posixpath
 from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tastegrid.scale.joins import lookup_join
 from tastegrid.scale.ranking import top_k
-from tastegrid.sources.tables import Version, latest_version, versions, write_version
+from tastegrid.sources.tables import Version, latest_version, next_version_path, publish, versions
 
 # The batch number of what a table holds before its stream starts.
 INITIAL_BATCH = -1
 
-# After this many batches a table is written whole, so that reads merge a bounded number of parts.
+# So many batches are merged into one part, so many of those parts into a larger one, and so on. A row is
+# thus rewritten only a logarithmic number of times, and a read has a logarithmic number of parts.
 COMPACT_AFTER = 16
 
+# Files are sorted by a hash bucket in small pages, so Parquet's page index leads to the rows of a bucket.
+_BUCKETS = 2**20
+_PAGE_ROWS = 2_000
+
+# More buckets than this are not worth naming in a filter: they would leave few pages to skip.
+_MAX_NAMED_BUCKETS = 5_000
+
+
+class _Part(NamedTuple):
+    """A version folder, and the last batch whose rows it has."""
+
+    name: str
+    batch: int
+
 
 class BatchTable:
     """A stored table to which each batch adds one version with only its own rows.
 
-    With a `key`, a row replaces the earlier row of its key; without one, rows accumulate. Writing a
-    batch a second time does nothing, and a batch reads the table as it was before it, so a batch that
-    updates several tables can be repeated after a stop at any point. Pass `compact_after=None` for a
-    table that its stream never reads.
+    With a `key`, a row replaces the earlier row of its key; without one, rows accumulate. Rows can be read
+    by the columns `found_by`, by default the key, without a scan of the others. Writing a batch a second time
+    does nothing, and a batch reads the table as it was before it, so a batch that updates several tables
+    can be repeated after a stop at any point.
     """
 
     def __init__(
@@ -31,25 +49,25 @@ class BatchTable:
         path: str,
         schema: str,
         key: Sequence[str] = (),
-        compact_after: int | None = COMPACT_AFTER,
+        found_by: Sequence[str] | None = None,
+        compact_after: int = COMPACT_AFTER,
     ) -> None:
+        if compact_after < 2:
+            raise ValueError("compaction merges at least two batches")
         self.spark = spark
         self.path = path
         self.key = list(key)
+        self.found_by = list(key if found_by is None else found_by)
         self.compact_after = compact_after
-        self._empty = spark.createDataFrame([], schema).limit(0)
+        self._schema = StructType.fromDDL(schema)
+        self._stored_schema = f"{schema}, _bucket int, _batch bigint, _removed boolean"
 
     def read(self, before: int | None = None, among: DataFrame | None = None) -> DataFrame:
-        """The current rows, or those `before` a batch. `among` keeps the rows that match one of its own."""
+        """The current rows, or those `before` a batch. `among` keeps those that equal one of its own in `found_by`."""
         parts = self._parts(before)
         if not parts:
-            return self._empty
-        rows = self.spark.read.schema(parts[0].schema).parquet(*(part.path for part in parts))
-        if among is not None:
-            rows = lookup_join(rows, among.distinct(), among.columns, "semi")
-        if self.key and len(parts) > 1:
-            rows = top_k(rows, self.key, [F.desc("_batch")], 1)
-        return rows.where("NOT _removed").select(*self._empty.columns)
+            return self.spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in self._schema))
+        return self._latest_rows(parts, among).where("NOT _removed").select(*self._schema.names)
 
     def has_batch(self, batch_id: int) -> bool:
         """Whether this batch has been written already."""
@@ -60,32 +78,59 @@ class BatchTable:
         """Store a batch's rows. Those for which `removed` is true delete their key instead."""
         if self.has_batch(batch_id):
             return
-        self._add_version(rows, batch_id, removed, whole=False)
-        if self.compact_after and batch_id > 0 and batch_id % self.compact_after == 0:
-            self._add_version(self.read(), batch_id, None, whole=True)
+        typed = rows.select(
+            *(F.col(field.name).cast(field.dataType) for field in self._schema),
+            self._bucket().alias("_bucket"),
+            F.lit(batch_id).cast("bigint").alias("_batch"),
+            (F.lit(False) if removed is None else removed).alias("_removed"),
+        )
+        parts = self._add_part(typed, batch_id, self._parts(before=None))
+        if batch_id > 0 and batch_id % self.compact_after == 0:
+            self._compact(parts, batch_id)
 
     def merged(self, deltas: DataFrame, batch_id: int, **combine: Callable[[str], Column]) -> DataFrame:
         """The new rows for the keys in `deltas`: per column, the sum of the stored value and the deltas.
 
         `combine` names another aggregate for a column.
         """
-        stored = self.read(before=batch_id, among=deltas.select(*self.key))
+        stored = self.read(before=batch_id, among=deltas)
         values = [combine.get(name, F.sum)(name).alias(name) for name in stored.drop(*self.key).columns]
         return stored.unionByName(deltas).groupBy(*self.key).agg(*values)
 
-    def _add_version(self, rows: DataFrame, batch_id: int, removed: Column | None, whole: bool) -> None:
-        typed = rows.select(
-            *(F.col(field.name).cast(field.dataType) for field in self._empty.schema),
-            F.lit(batch_id).cast("bigint").alias("_batch"),
-            (F.lit(False) if removed is None else removed).alias("_removed"),
-        )
-        write_version(typed, self.path, {"batch": batch_id, "whole": whole})
-
-    def _parts(self, before: int | None) -> list[Version]:
-        parts = []
-        for version in versions(self.spark, self.path):
-            if before is None or version.notes["batch"] < before:
-                parts.append(version)
-                if version.is_whole:
-                    break
+    def _bucket(self) -> Column:
+        columns = (F.col(name).cast(self._schema[name].dataType) for name in self.found_by)
+        return F.pmod(F.xxhash64(F.lit(0), *columns), _BUCKETS).cast("int")
+
+    def _latest_rows(self, parts: list[_Part], among: DataFrame | None = None) -> DataFrame:
+        rows = self.spark.read.schema(self._stored_schema).parquet(*(f"{self.path}/{part.name}" for part in parts))
+        if among is not None:
+            buckets = among.select(self._bucket()).distinct().limit(_MAX_NAMED_BUCKETS + 1).collect()
+            if len(buckets) <= _MAX_NAMED_BUCKETS:
+                rows = rows.where(f"_bucket IN ({', '.join(str(bucket) for (bucket,) in buckets) or -1})")
+            rows = lookup_join(rows, among.select(*self.found_by).distinct(), self.found_by, "semi")
+        return top_k(rows, self.key, [F.desc("_batch")], 1).drop("rank") if self.key and len(parts) > 1 else rows
+
+    def _compact(self, parts: list[_Part], batch_id: int) -> None:
+        """Merge the last n batches, where n is the highest power of `compact_after` that divides the batch number."""
+        span = self.compact_after
+        while batch_id % (span * self.compact_after) == 0:
+            span *= self.compact_after
+        older = [part for part in parts if part.batch <= batch_id - span] if span < batch_id else []
+        rows = self._latest_rows(parts[len(older) :])
+        # A removal has to be remembered for as long as an older part may still have its key.
+        rows = rows if older else rows.where("NOT _removed")
+        self._add_part(rows.repartitionByRange("_bucket", F.xxhash64(*self._schema.names)), batch_id, older)
+
+    def _add_part(self, rows: DataFrame, batch_id: int, older: list[_Part]) -> list[_Part]:
+        """Each version's marker lists all parts that make up the table, so a read needs only that one."""
+        draft = Version(next_version_path(self.spark, self.path), rows.schema, notes={})
+        ordered = rows.sortWithinPartitions("_bucket") if self.found_by else rows
+        ordered.write.option("parquet.page.row.count.limit", _PAGE_ROWS).parquet(draft.path)
+        parts = [*older, _Part(posixpath.basename(draft.path), batch_id)]
+        publish(self.spark, draft, {"batch": batch_id, "whole": batch_id > 0 and not older, "parts": parts})
         return parts
+
+    def _parts(self, before: int | None) -> list[_Part]:
+        earlier = (v for v in versions(self.spark, self.path) if before is None or v.notes["batch"] < before)
+        latest = next(earlier, None)
+        return [_Part(*part) for part in latest.notes["parts"]] if latest else []

@@ -29,12 +29,13 @@ def run_stream(
     output: str,
     interval: str | None = None,
     files_per_batch: int | None = None,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """Run a streaming job on the files that have arrived in its input folders since it last ran.
 
     Without an `interval` it stops when they are done, and its current result is returned.
     """
-    job = STREAM_JOBS[name](spark, output)
+    job = STREAM_JOBS[name](spark, output, state_partitions)
     streams = [
         read_stream(spark, input_path(data_dir, table), STREAM_SCHEMAS[table], files_per_batch)
         for table in job.streamed_tables

@@ -21,8 +21,8 @@ class ReviewTotals(StreamJob):
     streamed_tables = ["review_changes"]
     static_tables = ["reviews"]
 
-    def __init__(self, spark: SparkSession, output: str) -> None:
-        super().__init__(spark, output)
+    def __init__(self, spark: SparkSession, output: str, state_partitions: int | None = None) -> None:
+        super().__init__(spark, output, state_partitions)
         self.reviews = BatchTable(
             spark,
             f"{output}/reviews",

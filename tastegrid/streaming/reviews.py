@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -13,11 +13,11 @@ from tastegrid.operators.text.keywords import keyword_opinions
 from tastegrid.operators.text.opinions import FULL_RANGE, with_scores_between
 from tastegrid.operators.text.sentences import split_sentences
 from tastegrid.scale.copies import drop_copies
-from tastegrid.scale.joins import lookup_join
+from tastegrid.scale.joins import narrowed_join
 from tastegrid.sources.schemas import STREAM_SCHEMAS
 from tastegrid.streaming.base import StreamJob
 from tastegrid.streaming.batch_table import BatchTable
-from tastegrid.streaming.sinks import append_to_files, write_to_table
+from tastegrid.streaming.sinks import append_to_files, for_each_batch, write_to_table
 
 FOLLOW_UP_WINDOW = timedelta(hours=168)
 
@@ -28,23 +28,23 @@ class CuisineFeeds(StreamJob):
     streamed_tables = ["reviews"]
     static_tables = ["businesses"]
 
+    def __init__(self, spark: SparkSession, output: str, state_partitions: int | None = None) -> None:
+        super().__init__(spark, output, state_partitions)
+        schema = f"cuisine string, {STREAM_SCHEMAS['reviews']}"
+        self.feeds = BatchTable(spark, f"{output}/feeds", schema, found_by=["cuisine"])
+
     def start(self, reviews: DataFrame, businesses: DataFrame, interval: str | None = None) -> StreamingQuery:
-        routed = lookup_join(distinct_reviews(reviews), restaurant_cuisines(businesses), "business_id")
-        routed = routed.withColumn("feed", _feed_name(F.col("cuisine")))
-        return append_to_files(routed, f"{self.output}/feeds", self.checkpoint, interval, ["feed"])
+        cuisines = restaurant_cuisines(businesses)
 
-    def read(self, cuisine: str | None = None) -> DataFrame:
-        """All feeds, or one cuisine's, for which only its own folder is read."""
-        schema = f"cuisine string, {STREAM_SCHEMAS['reviews']}, feed string"
-        feeds = self.spark.read.schema(schema).parquet(f"{self.output}/feeds")
-        if cuisine is not None:
-            feeds = feeds.where((F.col("feed") == _feed_name(F.lit(cuisine))) & (F.col("cuisine") == cuisine))
-        return feeds.drop("feed")
+        def route(new: DataFrame, batch_id: int) -> None:
+            self.feeds.write(narrowed_join(new, cuisines, "business_id"), batch_id)
 
+        return for_each_batch(distinct_reviews(reviews), route, self.checkpoint, interval)
 
-def _feed_name(cuisine: Column) -> Column:
-    """A folder name that every file system accepts. Cuisines that share one still differ in `cuisine`."""
-    return F.left(F.lower(F.regexp_replace(cuisine, "[^A-Za-z0-9]+", "-")), F.lit(64))
+    def read(self, cuisine: str | None = None) -> DataFrame:
+        """All feeds, or one cuisine's, for which only its own pages of the files are read."""
+        wanted = None if cuisine is None else self.spark.range(1).select(F.lit(cuisine).alias("cuisine"))
+        return self.feeds.read(among=wanted)
 
 
 class SentenceOpinions(StreamJob):
@@ -56,13 +56,12 @@ class SentenceOpinions(StreamJob):
     streamed_tables = ["reviews"]
     static_tables = ["lexicon", "topic_terms"]
 
-    def __init__(self, spark: SparkSession, output: str) -> None:
-        super().__init__(spark, output)
+    def __init__(self, spark: SparkSession, output: str, state_partitions: int | None = None) -> None:
+        super().__init__(spark, output, state_partitions)
         self.sentences = BatchTable(
             spark,
             f"{output}/sentences",
             "review_id string, sentence_idx int, business_id string, aspect string, polarity double, score double",
-            compact_after=None,
         )
 
     def start(
@@ -83,8 +82,14 @@ class RequestFollowUps(StreamJob):
 
     streamed_tables = ["recommendation_requests", "reviews"]
 
-    def __init__(self, spark: SparkSession, output: str, window: timedelta = FOLLOW_UP_WINDOW) -> None:
-        super().__init__(spark, output)
+    def __init__(
+        self,
+        spark: SparkSession,
+        output: str,
+        state_partitions: int | None = None,
+        window: timedelta = FOLLOW_UP_WINDOW,
+    ) -> None:
+        super().__init__(spark, output, state_partitions)
         self.window = window
 
     def start(self, requests: DataFrame, reviews: DataFrame, interval: str | None = None) -> StreamingQuery:

@@ -1,5 +1,7 @@
 """Streams of scored sentences: current scores per business, and sliding periods per cuisine."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -8,11 +10,11 @@ from tastegrid.functions.dates import utc_date
 from tastegrid.functions.stars import is_complaint
 from tastegrid.operators.places.restaurants import restaurant_cuisines
 from tastegrid.operators.scoring.ratings import rated_sentences
-from tastegrid.scale.joins import lookup_join
+from tastegrid.scale.joins import narrowed_join
 from tastegrid.scale.scratch import materialize
 from tastegrid.streaming.base import StreamJob
 from tastegrid.streaming.batch_table import BatchTable
-from tastegrid.streaming.sinks import for_each_batch, write_to_table
+from tastegrid.streaming.sinks import for_each_batch
 
 # Ratings are summed as decimals, so that taking a revised one out again leaves no trace.
 _EXACT = "decimal(30, 15)"
@@ -27,8 +29,8 @@ class BusinessScores(StreamJob):
 
     streamed_tables = ["scored_sentences"]
 
-    def __init__(self, spark: SparkSession, output: str) -> None:
-        super().__init__(spark, output)
+    def __init__(self, spark: SparkSession, output: str, state_partitions: int | None = None) -> None:
+        super().__init__(spark, output, state_partitions)
         self.ratings = BatchTable(
             spark,
             f"{output}/ratings",
@@ -44,7 +46,7 @@ class BusinessScores(StreamJob):
         )
 
     def start(self, scored_sentences: DataFrame, interval: str | None = None) -> StreamingQuery:
-        sentences = rated_sentences(scored_sentences).select(*self.ratings.key, "score", "posted_at")
+        sentences = rated_sentences(scored_sentences, dated=True).select(*self.ratings.key, "score", "posted_at")
         return for_each_batch(sentences, self._apply, self.checkpoint, interval)
 
     def read(self) -> DataFrame:
@@ -87,30 +89,35 @@ class RollingCuisineScores(StreamJob):
     streamed_tables = ["scored_sentences"]
     static_tables = ["businesses"]
 
-    def __init__(self, spark: SparkSession, output: str) -> None:
-        super().__init__(spark, output)
+    def __init__(self, spark: SparkSession, output: str, state_partitions: int | None = None) -> None:
+        super().__init__(spark, output, state_partitions)
         self.periods = BatchTable(
             spark,
             f"{output}/periods",
             "cuisine string, aspect string, period_start date, sentence_count bigint, low_count bigint, "
-            "mean_score double",
+            "score_sum double",
             key=["cuisine", "aspect", "period_start"],
         )
 
     def start(self, scored_sentences: DataFrame, businesses: DataFrame, interval: str | None = None) -> StreamingQuery:
+        process = partial(self._apply, restaurant_cuisines(businesses))
+        sentences = rated_sentences(scored_sentences, dated=True).select("business_id", "aspect", "score", "posted_at")
+        return for_each_batch(sentences, process, self.checkpoint, interval)
+
+    def read(self) -> DataFrame:
+        return self.periods.read().selectExpr("* EXCEPT (score_sum)", "score_sum / sentence_count AS mean_score")
+
+    def _apply(self, cuisines: DataFrame, sentences: DataFrame, batch_id: int) -> None:
         # Windows count from 1 January 1970, a Thursday, so Mondays lie four days on.
         period = F.window("posted_at", "28 days", "7 days", startTime="4 days")
-        revised_periods = (
-            lookup_join(rated_sentences(scored_sentences), restaurant_cuisines(businesses), "business_id")
-            .groupBy("cuisine", "aspect", period)
+        deltas = materialize(
+            narrowed_join(sentences, cuisines, "business_id")
+            .withColumn("period", period)
+            .groupBy("cuisine", "aspect", utc_date(F.col("period.start")).alias("period_start"))
             .agg(
                 F.count("*").alias("sentence_count"),
                 F.count_if(is_complaint(F.col("score"))).alias("low_count"),
-                F.avg("score").alias("mean_score"),
+                F.sum("score").alias("score_sum"),
             )
-            .withColumn("period_start", utc_date(F.col("window.start")))
         )
-        return write_to_table(revised_periods, self.periods, self.checkpoint, interval)
-
-    def read(self) -> DataFrame:
-        return self.periods.read()
+        self.periods.write(self.periods.merged(deltas, batch_id), batch_id)

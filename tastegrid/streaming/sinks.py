@@ -1,6 +1,7 @@
 """Starting a stream: into Spark's file sink, into one stored table, or into a function that updates several."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -8,6 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from tastegrid.scale.scratch import materialize, scratch_scope
 from tastegrid.streaming.batch_table import BatchTable
 
+_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -16,19 +18,30 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# Keeps a stream that starts while a cluster is still small from being stuck with a task or two.
+_LEAST_STATE_PARTITIONS = 8
 
-def append_to_files(
-    stream: DataFrame, folder: str, checkpoint: str, interval: str | None, partition_by: Sequence[str] = ()
-) -> StreamingQuery:
+
+class Checkpoint(NamedTuple):
+    """Where a stream keeps its progress and state, and how many tasks share that state for the stream's life.
+
+    Without a number, the session's shuffle partitions apply if they were set, and else the present cores.
+    """
+
+    path: str
+    state_partitions: int | None = None
+
+
+def append_to_files(stream: DataFrame, folder: str, checkpoint: Checkpoint, interval: str | None) -> StreamingQuery:
     """Append the stream to a Parquet folder. Without an `interval`, stop once all present input is done."""
-    writer = stream.writeStream.format("parquet").option("path", folder).partitionBy(*partition_by)
+    writer = stream.writeStream.format("parquet").option("path", folder)
     return _start(stream.sparkSession, writer, checkpoint, interval)
 
 
 def write_to_table(
     stream: DataFrame,
     table: BatchTable,
-    checkpoint: str,
+    checkpoint: Checkpoint,
     interval: str | None,
     transform: Callable[[DataFrame], DataFrame] = lambda batch: batch,
 ) -> StreamingQuery:
@@ -46,7 +59,7 @@ def write_to_table(
 
 
 def for_each_batch(
-    stream: DataFrame, process: Callable[[DataFrame, int], None], checkpoint: str, interval: str | None
+    stream: DataFrame, process: Callable[[DataFrame, int], None], checkpoint: Checkpoint, interval: str | None
 ) -> StreamingQuery:
     """Call `process` with each batch and its number. After a stop, the last batch may come again.
 
@@ -62,16 +75,25 @@ def for_each_batch(
     return _start(spark, stream.writeStream.outputMode("update").foreachBatch(handle), checkpoint, interval)
 
 
-def _start(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, interval: str | None) -> StreamingQuery:
+def _start(spark: SparkSession, writer: DataStreamWriter, checkpoint: Checkpoint, interval: str | None) -> StreamingQuery:
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
     # A stream copies the session's settings when it starts. Those that the caller chose are kept.
-    # Its state keeps the first number of partitions for life, so Spark's fixed 200 would rarely suit.
-    wanted = {**_STATE_SETTINGS, "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-    defaults = {name: value for name, value in wanted.items() if spark.conf.get(name, None) is None}
+    partitions = str(max(spark.sparkContext.defaultParallelism, _LEAST_STATE_PARTITIONS))
+    defaults = {**_STATE_SETTINGS, _PARTITIONS_SETTING: partitions}
+    chosen = {name: spark.conf.get(name, None) for name in defaults}
+    wanted = {name: chosen[name] or value for name, value in defaults.items()}
+    if checkpoint.state_partitions:
+        wanted[_PARTITIONS_SETTING] = str(checkpoint.state_partitions)
     try:
-        for name, value in defaults.items():
-            spark.conf.set(name, value)
-        return writer.option("checkpointLocation", checkpoint).start()
+        _configure(spark, wanted)
+        return writer.option("checkpointLocation", checkpoint.path).start()
     finally:
-        for name in defaults:
+        _configure(spark, chosen)
+
+
+def _configure(spark: SparkSession, settings: dict[str, str | None]) -> None:
+    for name, value in settings.items():
+        if value is None:
             spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)

@@ -17,23 +17,30 @@ def spark() -> SparkSession:
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/Los_Angeles",
-        "spark.sql.ui.retainedExecutions": "10",
+        "spark.sql.ui.retainedExecutions": "80",
         "spark.log.level": "ERROR",
     }
     return build_session("local[*]", settings)
 
 
 @pytest.fixture(scope="session")
-def tiny_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+def samples_dir() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return os.environ["TEST_DATA_DIR"]
 
 
 @pytest.fixture(scope="session")
-def data_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+def tiny_dir(samples_dir: str) -> str:
+    return os.path.join(samples_dir, "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def data_dir(samples_dir: str, tmp_path_factory: pytest.TempPathFactory) -> str:
     """The sample tables with the awkward rows added."""
     folder = tmp_path_factory.mktemp("tables")
     for name, rows in AWKWARD_ROWS.items():
-        sample = pq.read_table(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01", f"{name}.parquet"))
+        sample = pq.read_table(os.path.join(samples_dir, "sf0.01", f"{name}.parquet"))
         extra = pa.Table.from_pylist([dict(zip(sample.column_names, row, strict=True)) for row in rows], sample.schema)
         pq.write_table(pa.concat_tables([sample, extra]), folder / f"{name}.parquet")
     return str(folder)

@@ -5,7 +5,7 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
-from tastegrid.scale.joins import HOT_KEY_ROWS_SETTING, fits_broadcast, lookup_join
+from tastegrid.scale.joins import HOT_KEY_ROWS_SETTING, block_join, fits_broadcast, lookup_join
 from tastegrid.scale.ranking import top_k, with_unique_id
 from tastegrid.scale.scratch import materialize, materialize_measured, release, scratch_folder, scratch_scope
 from tests.comparing import assert_same_rows, rows
@@ -38,6 +38,12 @@ def test_a_hot_key_is_found_in_a_sample_of_a_large_table(spark, as_if_huge, fixe
     assert sum(hot_rows_by_task.values()) == 1_002_000 and len(hot_rows_by_task) > 1
 
 
+def test_a_join_in_blocks_equals_a_plain_join(spark, facts):
+    others = facts.toDF("other", "key")
+    joined = block_join(facts, others, ["key"], block_rows=20)
+    assert_same_rows(joined, facts.join(others, "key"))
+
+
 def test_size_check_sees_the_true_size_of_a_materialized_table(spark):
     few_of_many = spark.range(5_000_000).where("id < 10")
     assert not fits_broadcast(few_of_many)

@@ -3,6 +3,7 @@
 import shutil
 from datetime import timedelta
 from pathlib import Path
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -11,16 +12,18 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tastegrid.queries import streams_sql
+from tastegrid.sources import files
 from tastegrid.sources.schemas import STREAM_SCHEMAS
 from tastegrid.sources.tables import input_path, read_input, read_table, superseded_paths
 from tastegrid.streaming.batch_table import BatchTable
 from tastegrid.streaming.jobs import STREAM_JOBS, run_stream
 from tastegrid.streaming.reviews import CuisineFeeds
-from tastegrid.streaming.sinks import for_each_batch
+from tastegrid.streaming.sinks import Checkpoint, for_each_batch
 from tastegrid.streaming.sources import replay
 from tests.awkward_rows import NEW_YEAR
 from tests.building import table
 from tests.comparing import assert_matches_sql, rows
+from tests.observing import executed_plans
 
 EXPECTED = {
     "cuisine-feeds": streams_sql.STREAM_CUISINE_REVIEWS,
@@ -56,7 +59,8 @@ def test_a_restart_continues_where_the_job_stopped(spark, tiny_dir, tmp_path, na
 def test_a_cuisine_feed_survives_a_restart_and_is_read_on_its_own(spark, tiny_dir, tmp_path):
     for delivery in range(2):
         deliver("cuisine-feeds", tiny_dir, f"{tmp_path}/in", delivery)
-        run_stream(spark, "cuisine-feeds", f"{tmp_path}/in", f"{tmp_path}/out")
+        run_stream(spark, "cuisine-feeds", f"{tmp_path}/in", f"{tmp_path}/out", state_partitions=3)
+    assert sorted(path.name for path in tmp_path.glob("out/checkpoint/state/0/[0-9]*")) == ["0", "1", "2"]
     feed = CuisineFeeds(spark, f"{tmp_path}/out").read("Italian").drop("cuisine")
     italian = f"SELECT review_id FROM ({EXPECTED['cuisine-feeds']}) WHERE cuisine = 'Italian'"
     assert_matches_sql(feed, f"SELECT DISTINCT * FROM reviews WHERE review_id IN ({italian})", tiny_dir)
@@ -117,5 +121,24 @@ def test_one_batch_is_never_taken_for_the_whole_table(spark, tmp_path):
 def test_a_replay_has_several_batches_and_every_row(spark, tiny_dir, tmp_path):
     reviews, sizes = read_input(spark, tiny_dir, "reviews"), []
     stream = replay(reviews, STREAM_SCHEMAS["reviews"])
-    for_each_batch(stream, lambda batch, _: sizes.append(batch.count()), str(tmp_path), None).awaitTermination()
+    checkpoint = Checkpoint(str(tmp_path))
+    for_each_batch(stream, lambda batch, _: sizes.append(batch.count()), checkpoint, None).awaitTermination()
     assert len(sizes) == 3 and sum(sizes) == reviews.count()
+
+
+def test_a_few_keys_are_read_from_a_small_part_of_a_large_table(spark, tmp_path):
+    state = BatchTable(spark, str(tmp_path), "id bigint, total bigint", key=["id"])
+    state.write(spark.range(1_000_000, numPartitions=2).selectExpr("id", "id AS total"), 0)
+    with executed_plans(spark) as plans:
+        assert rows(state.merged(table(spark, "id int, total bigint", [(77, 1)]), 1)) == [(77, 78)]
+    assert 0 < plans.most_rows("Scan parquet") <= 10_000
+
+
+def test_compaction_leaves_old_rows_alone_and_remembers_removals(spark, tmp_path, monkeypatch):
+    state = BatchTable(spark, str(tmp_path), "id bigint", key=["id"], compact_after=2)
+    for batch_id, key in enumerate([0, 1, 2, 3, 4, 0, 6]):
+        state.write(spark.range(key, key + 1), batch_id, removed=F.lit(batch_id == 5))
+    assert set(state.read(before=5).inputFiles()) < set(state.read().inputFiles())
+
+    monkeypatch.setattr(files, "read_text", marker_reads := Mock(wraps=files.read_text))
+    assert rows(state.read()) == [(1,), (2,), (3,), (4,), (6,)] and marker_reads.call_count == 1
