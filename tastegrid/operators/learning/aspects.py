@@ -1,15 +1,17 @@
 """Aspects learned from hand-labelled sentences, in place of topics."""
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, IndexToString, SQLTransformer, StringIndexer
+import math
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tastegrid.functions.aspects import ASPECTS
+from tastegrid.functions.aspects import ASPECTS, per_aspect
+from tastegrid.scale.joins import lookup_join
 from tastegrid.scale.scratch import materialize_measured
 
-_MAX_TERMS = 50_000
+# Evidence is added up in whole millionths, so that the order of summation cannot break a tie.
+_UNITS = 10**6
 
 
 def with_split(sentences: DataFrame) -> DataFrame:
@@ -18,23 +20,50 @@ def with_split(sentences: DataFrame) -> DataFrame:
     return sentences.withColumn("split", F.when(F.col("aspect_label").isin(ASPECTS), labelled).otherwise("unlabelled"))
 
 
-def fit_aspect_classifier(labelled: DataFrame) -> PipelineModel:
-    """Naive Bayes from `terms` to `aspect_label`. The model adds an `aspect`, which is never null."""
-    examples, found = materialize_measured(
-        labelled.select("terms", "aspect_label"),
-        has_terms=F.expr("bool_or(size(terms) > 0)"),
-        commonest=F.mode("aspect_label", deterministic=True),
-    )
-    if not found["has_terms"]:
-        aspect = found["commonest"] or ASPECTS[0]
-        return PipelineModel([SQLTransformer(statement=f"SELECT *, '{aspect}' AS aspect FROM __THIS__")])
-    fitted = Pipeline(
-        stages=[
-            StringIndexer(inputCol="aspect_label", outputCol="label"),
-            CountVectorizer(inputCol="terms", outputCol="features", vocabSize=_MAX_TERMS),
-            NaiveBayes(),
+@dataclass(frozen=True)
+class AspectClassifier:
+    """Multinomial naive Bayes with add-one smoothing. The model is a table, so it may hold any number of terms.
+
+    `counts` has each `term` with its `uses` per aspect. The lists are totals in the order of `ASPECTS`.
+    """
+
+    counts: DataFrame
+    term_count: int
+    uses: list[int]
+    sentences: list[int]
+
+    def transform(self, sentences: DataFrame) -> DataFrame:
+        """Add the likeliest `aspect` of each sentence's `terms`. Without known terms it is the commonest label."""
+        keyed = sentences.withColumn("_bag", F.unhex(F.md5(F.concat_ws(" ", F.sort_array("terms")))))
+        bags = keyed.select("_bag", "terms").dropDuplicates(["_bag"])
+        evidence = per_aspect(f"coalesce(sum(bigint(log1p(uses[{{i}}]) * {_UNITS})), 0) / {_UNITS}")
+        options = [
+            F.struct(
+                F.col("evidence")[i] + math.log(count) - F.col("known") * math.log(max(1, uses + self.term_count)),
+                F.lit(aspect).alias("aspect"),
+            )
+            for i, (aspect, uses, count) in enumerate(zip(ASPECTS, self.uses, self.sentences, strict=True))
+            if count
         ]
-    ).fit(examples)
-    indexer, counter, classifier = fitted.stages
-    namer = IndexToString(inputCol="prediction", outputCol="aspect", labels=indexer.labels)
-    return PipelineModel([counter, classifier, namer])
+        likeliest = F.array_max(F.array(*options))["aspect"] if options else F.lit(ASPECTS[0])
+        verdicts = (
+            lookup_join(bags.select("_bag", F.explode_outer("terms").alias("term")), self.counts, "term", "left")
+            .groupBy("_bag")
+            .agg(evidence.alias("evidence"), F.count("uses").alias("known"))
+            .select("_bag", likeliest.alias("aspect"))
+        )
+        return lookup_join(keyed.drop("aspect"), verdicts, "_bag").drop("_bag")
+
+
+def fit_aspect_classifier(labelled: DataFrame) -> AspectClassifier:
+    """Count all `terms` by `aspect_label`, in one pass."""
+    # Every sentence gets the empty term, which counts the sentences in the same pass.
+    counts, found = materialize_measured(
+        labelled.selectExpr("explode(array_append(terms, '')) AS term", "aspect_label")
+        .groupBy("term")
+        .agg(per_aspect("count_if(aspect_label = {aspect})").alias("uses")),
+        term_count=F.expr("count_if(term != '')"),
+        uses=per_aspect("coalesce(sum(if(term != '', uses[{i}], 0)), 0)"),
+        sentences=per_aspect("coalesce(sum(if(term = '', uses[{i}], 0)), 0)"),
+    )
+    return AspectClassifier(counts.where("term != ''"), **found)

@@ -9,16 +9,16 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tastegrid.functions.aspects import ASPECTS
+from tastegrid.scale.convergence import steps_until_converged
 from tastegrid.scale.scratch import materialize
 
 SEGMENT_COUNT = 5
 
 _SHARES = [f"{aspect}_share" for aspect in ASPECTS]
 _TOLERANCE = 0.005
-_MAX_STEPS = 50
 
 
-def segment_users(sentences: DataFrame, segment_count: int = SEGMENT_COUNT) -> DataFrame:
+def segment_users(sentences: DataFrame, segment_count: int = SEGMENT_COUNT, max_steps: int = 500) -> DataFrame:
     """Each user's share of `rated_sentences` per aspect, and a `segment` that depends only on those."""
     if segment_count < len(ASPECTS):
         raise ValueError(f"there must be at least one segment per aspect, got {segment_count}")
@@ -28,7 +28,7 @@ def segment_users(sentences: DataFrame, segment_count: int = SEGMENT_COUNT) -> D
 
     segment = _position_of_least([f"-{name}" for name in sorted(_SHARES)])
     spread = float("inf")
-    for _ in range(_MAX_STEPS):
+    for _ in steps_until_converged("k-means", max_steps):
         groups = _describe(profiles, segment)
         previous, spread = spread, sum(group.spread for group in groups)
         extra = _split_off(groups) if len(groups) < segment_count else []

@@ -8,15 +8,16 @@ from pyspark.sql import functions as F
 
 from tastegrid.functions.stars import HIGHEST, LOWEST, MIDDLE, is_on_scale
 from tastegrid.functions.text import TOKEN_PATTERN
+from tastegrid.scale.convergence import NotConvergedError
 from tastegrid.scale.scratch import materialize_counted
 
-_FEATURE_COUNT = 2**16
-
 # The ridge penalty against the summed squared error, so it fades as the training set grows.
 _RIDGE = 1.0
 
 
-def fit_star_model(reviews: DataFrame) -> PipelineModel:
+def fit_star_model(
+    reviews: DataFrame, feature_count: int = 2**16, tolerance: float = 1e-4, max_steps: int = 2000
+) -> PipelineModel:
     """Ridge regression of `stars` on the hashed words and word pairs of distinct reviews' `text`.
 
     Word pairs let the model learn negation. The model adds `predicted`, from 1 to 5, to rows with a
@@ -28,7 +29,7 @@ def fit_star_model(reviews: DataFrame) -> PipelineModel:
             RegexTokenizer(inputCol="text", outputCol="words", pattern=TOKEN_PATTERN, gaps=False),
             NGram(inputCol="words", outputCol="word_pairs"),
             SQLTransformer(statement="SELECT *, concat(words, word_pairs) AS phrases FROM __THIS__"),
-            HashingTF(inputCol="phrases", outputCol="present", numFeatures=_FEATURE_COUNT, binary=True),
+            HashingTF(inputCol="phrases", outputCol="present", numFeatures=feature_count, binary=True),
             Normalizer(inputCol="present", outputCol="features"),
         ]
     ).fit(examples)
@@ -36,7 +37,9 @@ def fit_star_model(reviews: DataFrame) -> PipelineModel:
     if example_count == 0:
         return PipelineModel([SQLTransformer(statement=f"SELECT *, {MIDDLE}D AS predicted FROM __THIS__")])
     regression = LinearRegression(
-        labelCol="stars", regParam=_RIDGE / example_count, standardization=False, maxIter=30, tol=1e-4
-    )
+        labelCol="stars", regParam=_RIDGE / example_count, standardization=False, maxIter=max_steps, tol=tolerance
+    ).fit(vectors)
+    if regression.summary.totalIterations >= max_steps:
+        raise NotConvergedError("the star model", max_steps)
     clamp = f"SELECT *, greatest({LOWEST}D, least({HIGHEST}D, prediction)) AS predicted FROM __THIS__"
-    return PipelineModel([*featurizer.stages, regression.fit(vectors), SQLTransformer(statement=clamp)])
+    return PipelineModel([*featurizer.stages, regression, SQLTransformer(statement=clamp)])

@@ -14,8 +14,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastegrid.functions.stars import MIDDLE, clamp_to_scale
+from tastegrid.scale.convergence import steps_until_converged
 from tastegrid.scale.joins import JoinKey, lookup_join
-from tastegrid.scale.scratch import materialize, materialize_measured
+from tastegrid.scale.scratch import materialize, materialize_measured, release
 
 _OFFSET_PENALTY = 3.0
 _FACTOR_PENALTY = 10.0
@@ -40,19 +41,29 @@ class TasteModel:
         return known.select(*pairs.columns, cold.alias("cold"), clamp_to_scale(score).alias("predicted"))
 
 
-def fit_tastes(scores: DataFrame, rank: int = 3, sweeps: int = 4, seed: int = 1) -> TasteModel:
-    """Fit by alternating least squares to one `score` per `user_id` and `business_id`."""
+def fit_tastes(
+    scores: DataFrame, rank: int = 3, seed: int = 1, tolerance: float = 1e-3, max_sweeps: int = 200
+) -> TasteModel:
+    """Fit by alternating least squares to one `score` per `user_id` and `business_id`.
+
+    Sweeps go on until one lowers the penalised squared error by less than `tolerance` of it.
+    """
     scores, found = materialize_measured(
         scores.select("user_id", "business_id", "score"), mean=F.coalesce(F.avg("score"), F.lit(MIDDLE))
     )
     centred = scores.withColumn("score", F.col("score") - found["mean"])
     noise = ", ".join(f"xxhash64({seed}, {i}, user_id) / {2.0**64}D" for i in range(rank))
-    users = scores.select("user_id").distinct().selectExpr("user_id", f"array(0D, {noise}) AS taste")
-    by_user, by_business = JoinKey(scores, "user_id"), JoinKey(scores, "business_id")
-    for _ in range(sweeps):
-        businesses = _best_tastes(by_user.join(centred, users), "business_id", rank)
-        users = _best_tastes(by_business.join(centred, businesses), "user_id", rank)
-    return TasteModel(found["mean"], rank, users, businesses)
+    users = materialize(scores.select("user_id").distinct().selectExpr("user_id", f"array(0D, {noise}) AS taste"))
+    by_user, by_business, loss = JoinKey(scores, "user_id"), JoinKey(scores, "business_id"), np.inf
+    for _ in steps_until_converged("the taste model", max_sweeps):
+        businesses, of_businesses = _best_tastes(by_user.join(centred, users.drop("loss")), "business_id", rank)
+        release(users)
+        users, of_users = _best_tastes(by_business.join(centred, businesses.drop("loss")), "user_id", rank)
+        previous, loss = loss, of_users["loss"] + of_businesses["penalty"]
+        if previous - loss <= tolerance * abs(loss):
+            break
+        release(businesses)
+    return TasteModel(found["mean"], rank, users.drop("loss"), businesses.drop("loss"))
 
 
 def predict_new_pairs(sentences: DataFrame, training_end: datetime) -> DataFrame:
@@ -66,18 +77,35 @@ def predict_new_pairs(sentences: DataFrame, training_end: datetime) -> DataFrame
     return fit_tastes(pairs.where("score IS NOT NULL")).predict(pairs.where("score IS NULL").drop("score"))
 
 
-def _best_tastes(scores: DataFrame, key: str, rank: int) -> DataFrame:
-    """Each key's ridge regression of its scores on the other side's `taste`."""
+def _best_tastes(scores: DataFrame, key: str, rank: int) -> tuple[DataFrame, dict[str, float]]:
+    """Each key's ridge regression of its scores on the other side's `taste`.
+
+    Also returns this side's total `penalty`, and its `loss`, which is that plus the squared error.
+    """
     inputs = ["1D", *(f"taste[{i}]" for i in range(1, rank + 1))]
     gram = ", ".join(f"sum({a} * {b})" for a in inputs for b in inputs)
     moments = ", ".join(f"sum({a} * (score - taste[0]))" for a in inputs)
-    sums = scores.groupBy(key).agg(F.expr(f"array({gram}) AS gram"), F.expr(f"array({moments}) AS moments"))
-    return materialize(sums.select(key, _ridge_solution(rank).alias("taste")))
+    explained = " + ".join(f"taste[{i}] * moments[{i}]" for i in range(rank + 1))
+    penalty = " + ".join(f"{weight}D * pow(taste[{i}], 2)" for i, weight in enumerate(_penalties(rank)))
+    sums = scores.groupBy(key).agg(
+        F.expr(f"array({gram}) AS gram"),
+        F.expr(f"array({moments}) AS moments"),
+        F.expr("sum(pow(score - taste[0], 2)) AS squares"),
+    )
+    return materialize_measured(
+        sums.withColumn("taste", _ridge_solution(rank)).selectExpr(key, "taste", f"squares - ({explained}) AS loss"),
+        loss=F.expr("coalesce(sum(loss), 0)"),
+        penalty=F.expr(f"coalesce(sum({penalty}), 0)"),
+    )
+
+
+def _penalties(rank: int) -> list[float]:
+    return [_OFFSET_PENALTY] + [_FACTOR_PENALTY] * rank
 
 
 def _ridge_solution(rank: int) -> Column:
     size = rank + 1
-    penalty = np.diag([_OFFSET_PENALTY] + [_FACTOR_PENALTY] * rank)
+    penalty = np.diag(_penalties(rank))
 
     @F.arrow_udf("array<double>")
     def solve(gram: pa.Array, moments: pa.Array) -> pa.Array:

@@ -17,7 +17,8 @@ from tastegrid.sources.tables import read_input
 
 def factorize_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scores predicted from learned tastes, for the pairs that were first rated from 2024 on."""
-    return predict_new_pairs(rated_sentences(read_input(spark, data_dir, "scored_sentences")), TRAINING_END)
+    sentences = rated_sentences(read_input(spark, data_dir, "scored_sentences"), dated=True)
+    return predict_new_pairs(sentences, TRAINING_END)
 
 
 def predict_review_stars(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Learned models, judged on rows that they were not trained on."""
 
 import numpy as np
+import pytest
 from pyspark.ml import PipelineModel
 
 from tastegrid.functions.aspects import ASPECTS
@@ -10,6 +11,7 @@ from tastegrid.operators.learning.stars import fit_star_model
 from tastegrid.operators.learning.tastes import fit_tastes
 from tastegrid.queries import learning
 from tastegrid.queries.scoring_sql import RATED_SENTENCES
+from tastegrid.scale.convergence import NotConvergedError
 from tests.awkward_rows import NEW_YEAR
 from tests.building import RATINGS, VISITS, table
 from tests.comparing import assert_same_rows, rows, run_sql, to_pandas
@@ -103,3 +105,23 @@ def test_fewer_kinds_of_user_than_segments(spark):
     sentences = table(spark, RATINGS, [("a", "b", "food", 3.0), ("b", "b", "food", 1.0), ("c", "b", "price", 3.0)])
     segments = dict(rows(segment_users(sentences), "user_id", "segment"))
     assert segments["a"] == segments["b"] != segments["c"]
+
+
+def test_the_rarest_of_very_many_terms_still_decides(spark):
+    common = spark.range(120_000).selectExpr("array('t' || id DIV 2) AS terms", "'food' AS aspect_label")
+    labelled = common.union(common.selectExpr("terms", "'service'")).union(common.selectExpr("terms", "'price'"))
+    rare = table(spark, "terms array<string>, aspect_label string", [(["soup"], "food"), (["tip"], "price")])
+    found = fit_aspect_classifier(labelled.union(rare)).transform(rare)
+    assert rows(found, "terms", "aspect") == [(["soup"], "food"), (["tip"], "price")]
+
+
+def test_a_fit_that_runs_out_of_steps_says_so(spark):
+    # Made-up reviews and ratings.
+    reviews = table(spark, "text string, stars int", [("good food", 5), ("not good food", 1), ("bad", 2)])
+    ratings = table(spark, RATINGS, [("a", "b", "food", 5.0), ("c", "b", "price", 1.0)])
+    with pytest.raises(NotConvergedError):
+        fit_star_model(reviews, max_steps=1)
+    with pytest.raises(NotConvergedError):
+        fit_tastes(ratings, max_sweeps=1)
+    with pytest.raises(NotConvergedError):
+        segment_users(ratings, max_steps=1)
