@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tastegrid.functions.categories import is_restaurant
 from tastegrid.functions.text import has_sentence
 from tastegrid.scale.copies import drop_copies
-from tastegrid.scale.joins import JoinKey
+from tastegrid.scale.joins import JoinKey, lookup_join
 
 # Of two changes to a review, the one that is greater in these columns wins.
 CHANGE_ORDER = ["changed_at", "change_id"]
@@ -54,5 +54,5 @@ def replace_by_review(stored: DataFrame, changed: DataFrame, replacements: DataF
 
     A column that only one of the two has is null in the other's rows.
     """
-    untouched = stored.join(changed.select("review_id"), "review_id", "anti")
+    untouched = lookup_join(stored, changed.select("review_id"), "review_id", "anti")
     return untouched.unionByName(replacements, allowMissingColumns=True)

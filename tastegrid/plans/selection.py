@@ -2,7 +2,8 @@
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from tastegrid.operators.places.density import MIN_POINTS, RADIUS
 from tastegrid.operators.places.restaurants import (
@@ -31,11 +32,15 @@ def locate_from_csv(
     radius: float = RADIUS,
     min_points: int = MIN_POINTS,
     multiline: bool = False,
+    by_location: bool = False,
 ) -> DataFrame:
-    """Turn business CSV files into the tables `restaurants` and `unnamed_centers` under `output`."""
+    """Turn business CSV files into the tables `restaurants` and `unnamed_centers` under `output`.
+
+    `by_location` stores the restaurants in a folder per location, so that one location is read alone.
+    """
     places = read_table(spark, gazetteer, schemas.GAZETTEER_COLUMNS)
     businesses = materialize(read_business_csv(spark, business_csv, multiline))
-    return _store_restaurants(locate_restaurants(businesses, places, radius, min_points), output)
+    return _store_restaurants(locate_restaurants(businesses, places, radius, min_points), output, by_location)
 
 
 @scratch_scope()
@@ -49,6 +54,7 @@ def run_selection(
     location: str = DEFAULT_LOCATION,
     radius: float = RADIUS,
     min_points: int = MIN_POINTS,
+    by_location: bool = False,
 ) -> DataFrame:
     """Write `restaurants`, `unnamed_centers` and the selected `reviews` under `output`.
 
@@ -57,14 +63,15 @@ def run_selection(
     listings = read_table(spark, businesses, schemas.BUSINESS_COLUMNS)
     places = read_table(spark, gazetteer, schemas.GAZETTEER_COLUMNS)
     all_reviews = read_table(spark, reviews, schemas.REVIEW_COLUMNS)
-    restaurants = _store_restaurants(locate_restaurants(listings, places, radius, min_points), output)
+    restaurants = _store_restaurants(locate_restaurants(listings, places, radius, min_points), output, by_location)
     selected = reviews_of(all_reviews, choose_restaurants(restaurants, cuisine, location))
     return write_table(selected, f"{output}/reviews")
 
 
-def _store_restaurants(restaurants: DataFrame, output: str) -> DataFrame:
-    stored = write_table(restaurants, f"{output}/restaurants")
-    unnamed = write_table(unnamed_centers(stored), f"{output}/unnamed_centers").count()
-    if unnamed:
+def _store_restaurants(restaurants: DataFrame, output: str, by_location: bool) -> DataFrame:
+    stored = write_table(restaurants, f"{output}/restaurants", ["location"] if by_location else [])
+    counted = Observation()
+    write_table(unnamed_centers(stored).observe(counted, F.count("*").alias("rows")), f"{output}/unnamed_centers")
+    if unnamed := counted.get["rows"]:
         logger.warning("%d city centres have no state; see %s/unnamed_centers", unnamed, output)
     return stored

@@ -1,16 +1,26 @@
 """Jobs that keep the business and review tables clean and current."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tastegrid.operators import reviews as review_rules
 from tastegrid.operators.listings import upsert_listings
+from tastegrid.scale.copies import drop_copies
 from tastegrid.scale.scratch import materialize, scratch_scope
 from tastegrid.sources import schemas
 from tastegrid.sources.business_csv import parse_feed
-from tastegrid.sources.tables import DraftWriter, Version, latest_version, publish, read_table, write_draft, write_table
+from tastegrid.sources.tables import (
+    DraftWriter,
+    Version,
+    latest_version,
+    publish,
+    read_table,
+    write_draft,
+    write_table,
+    write_version,
+)
 
 # Where a table's version keeps its ledger. Readers of the rows skip folders that start with an underscore.
 _LEDGER_FOLDER = "_changes/ledger"
@@ -24,15 +34,23 @@ class CheckedRows(NamedTuple):
 
 
 def import_table(
-    spark: SparkSession, source: str, table: str, file_format: str = "parquet", schema: str | None = None
+    spark: SparkSession,
+    source: str,
+    table: str,
+    file_format: str = "parquet",
+    schema: str | None = None,
+    key: Sequence[str] = (),
 ) -> DataFrame:
     """Copy files into a stored `table`, which any job can read and the merge jobs can update.
 
-    JSON lines should come with a `schema`, which saves a pass over them.
+    JSON lines should come with a `schema`, which saves a pass over them. With a `key`, repeated rows are
+    stored once, which spares later merges that work.
     """
     if file_format == "parquet" and schema is None:
-        return write_table(read_table(spark, source), table)
-    return write_table(spark.read.load(source, file_format, schema, mode="FAILFAST"), table)
+        rows = read_table(spark, source)
+    else:
+        rows = spark.read.load(source, file_format, schema, mode="FAILFAST")
+    return write_version(drop_copies(rows, key) if key else rows, table, {"key": list(key)}).read(spark)
 
 
 @scratch_scope()
@@ -69,8 +87,14 @@ def check_reviews(spark: SparkSession, reviews: str, businesses: str, output: st
 
 @scratch_scope()
 def merge_review_changes(spark: SparkSession, changes: str, table: str) -> DataFrame:
-    """Apply new, edited and deleted reviews to the stored review `table`."""
-    return apply_review_changes(spark, changes, table, derive=lambda reviews: reviews, write=_draft_distinct)
+    """Apply new, edited and deleted reviews to the stored review `table`.
+
+    Only a table that was neither imported by its key nor merged before is first rid of its repeated rows.
+    """
+    version = latest_version(spark, table)
+    is_distinct = version and (version.notes.get("has_ledger") or version.notes.get("key") == ["review_id"])
+    write = write_draft if is_distinct else _draft_distinct
+    return apply_review_changes(spark, changes, table, derive=lambda reviews: reviews, write=write)
 
 
 def _draft_distinct(reviews: DataFrame, table: str) -> Version:

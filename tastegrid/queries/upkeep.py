@@ -8,9 +8,9 @@ from tastegrid.sources.schemas import BUSINESS_FIELDS, REVIEW_COLUMNS
 from tastegrid.sources.tables import input_path
 
 
-def _stored_copy(spark: SparkSession, data_dir: str, name: str) -> str:
+def _stored_copy(spark: SparkSession, data_dir: str, name: str, *key: str) -> str:
     table = f"{scratch_folder(spark)}/{name}"
-    upkeep.import_table(spark, input_path(data_dir, name), table)
+    upkeep.import_table(spark, input_path(data_dir, name), table, key=key)
     return table
 
 
@@ -35,6 +35,6 @@ def validate_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_review_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored review table after applying new, edited and deleted reviews."""
-    table = _stored_copy(spark, data_dir, "reviews")
+    table = _stored_copy(spark, data_dir, "reviews", "review_id")
     merged = upkeep.merge_review_changes(spark, input_path(data_dir, "review_changes"), table)
     return merged.select(*REVIEW_COLUMNS, "stars", "posted_at", "change_id")

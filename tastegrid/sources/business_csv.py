@@ -1,6 +1,6 @@
 """Business listings as CSV: whole files, and feeds of single lines that may be broken."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tastegrid.sources.schemas import BUSINESS_COLUMNS, BUSINESS_FIELDS, require_columns
@@ -36,9 +36,11 @@ def read_business_csv(spark: SparkSession, path: str, multiline: bool = False) -
     return spark.read.options(**_READ_OPTIONS).csv(path, schema, multiLine=multiline, enforceSchema=False)
 
 
-def write_business_csv(businesses: DataFrame, path: str) -> None:
-    """Export businesses to a new folder, in the form that `read_business_csv` reads."""
-    businesses.write.options(**_CSV_OPTIONS).csv(path)
+def write_business_csv(businesses: DataFrame, path: str) -> bool:
+    """Export businesses to a new folder for `read_business_csv`, and tell whether it will need `multiline`."""
+    seen, has_break = Observation(), F.concat_ws("", *businesses.columns).rlike(r"[\r\n]")
+    businesses.observe(seen, F.count_if(has_break).alias("breaks")).write.options(**_CSV_OPTIONS).csv(path)
+    return seen.get["breaks"] > 0
 
 
 def _unquoted(field: Column) -> Column:

@@ -45,8 +45,11 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
 
 
 def fingerprint(spark: SparkSession, path: str) -> str:
-    """A short text that changes when files are added to, removed from or rewritten under `path`."""
+    """A short text that changes when any data file under `path` is added, removed or rewritten."""
     file_system, location = resolve(spark, path)
-    content = file_system.getContentSummary(location)
-    modified = file_system.getFileStatus(location).getModificationTime()
-    return f"{path}: {content.getFileCount()} files, {content.getLength()} bytes, modified {modified}"
+    status = file_system.getFileStatus(location)
+    if status.isFile():
+        return f"{path}: {status.getLen()} bytes, modified {status.getModificationTime()}"
+    listing = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
+    count, digest = listing.selectExpr("count(*)", "bit_xor(xxhash64(path, length, modificationTime))").first()
+    return f"{path}: {count} files, digest {digest}"

@@ -39,6 +39,7 @@ CHANGE_COLUMNS = ["change_id", "changed_at", "deleted", *REVIEW_COLUMNS]
 LEXICON_COLUMNS = ["word", "pos", "lemma", "polarity", "subjectivity", "intensity"]
 STOP_WORD_COLUMNS = ["word", "list_name"]
 NOUN_SENTENCE_COLUMNS = [*SENTENCE_KEY, "nouns"]
+TAGGED_SENTENCE_COLUMNS = ["sentence_id", "split", "tokens"]
 TOPIC_TERM_COLUMNS = ["topic", "term", "weight"]
 SCORED_SENTENCE_COLUMNS = [*SENTENCE_KEY, "user_id", "business_id", "topic", "score"]
 REQUEST_COLUMNS = ["request_id", "user_id", "cuisine", "location"]

@@ -2,11 +2,11 @@
 
 A stored table is a folder of numbered Parquet versions. A version counts only once its marker file
 exists, and the marker is written last. So a job may read a table while it writes the replacement,
-a stopped job leaves the earlier version readable, and writing never deletes anything.
+a stopped job leaves the earlier version readable, and no published version is ever deleted.
 """
 
 import json
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 from datetime import UTC, datetime
 from itertools import islice
@@ -32,6 +32,12 @@ class Version:
     path: str
     schema: StructType
     notes: Notes
+    completed_at: str | None = None
+
+    @property
+    def identity(self) -> str:
+        """A text that no other content has had, even if the table was removed and built again."""
+        return f"{self.path}, completed {self.completed_at}"
 
     @property
     def is_whole(self) -> bool:
@@ -39,7 +45,9 @@ class Version:
         return self.notes.get("whole", True)
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return spark.read.schema(self.schema).parquet(self.path)
+        rows = spark.read.schema(self.schema).parquet(self.path)
+        # Spark moves partition columns to the end.
+        return rows if rows.columns == self.schema.names else rows.select(*self.schema.names)
 
 
 # `write_draft`, or a function that does more to a frame on its way into the table.
@@ -58,13 +66,18 @@ def next_version_path(spark: SparkSession, table: str) -> str:
     return f"{table}/v{number:0{_VERSION_DIGITS}d}"
 
 
+def version_at(spark: SparkSession, path: str) -> Version | None:
+    """The version in the folder `path`, or None if it is missing or incomplete."""
+    marker = files.read_text(spark, f"{path}/{MARKER}")
+    if marker is None:
+        return None
+    content = json.loads(marker)
+    return Version(path, StructType.fromJson(content["schema"]), content["notes"], content["completed_at"])
+
+
 def versions(spark: SparkSession, table: str) -> Iterator[Version]:
     """The table's complete versions, newest first."""
-    for name in _version_names(spark, table):
-        marker = files.read_text(spark, f"{table}/{name}/{MARKER}")
-        if marker is not None:
-            content = json.loads(marker)
-            yield Version(f"{table}/{name}", StructType.fromJson(content["schema"]), content["notes"])
+    return filter(None, (version_at(spark, f"{table}/{name}") for name in _version_names(spark, table)))
 
 
 def latest_version(spark: SparkSession, table: str) -> Version | None:
@@ -72,29 +85,48 @@ def latest_version(spark: SparkSession, table: str) -> Version | None:
     return next(versions(spark, table), None)
 
 
-def superseded_paths(spark: SparkSession, table: str) -> list[str]:
-    """The version folders that no job reads any more, oldest first, for the owner to archive or remove.
+def identity(spark: SparkSession, path: str) -> str:
+    """A text that changes whenever the content of a stored table, or of plain files, does."""
+    version = latest_version(spark, path)
+    return version.identity if version else files.fingerprint(spark, path)
+
 
-    The current content and the one before it are left out, because a running or restarted job may need
-    either.
+def superseded_paths(spark: SparkSession, table: str, keep: int = 2) -> list[str]:
+    """The version folders that are older than the last `keep` contents, for the owner to archive or remove.
+
+    While jobs run or may be restarted, keep two at least: they may need the current content or the one before.
     """
+    if keep < 1:
+        raise ValueError("the current content must be kept")
     whole = (version for version in versions(spark, table) if version.is_whole)
-    previous = next(islice(whole, 1, None), None)
+    oldest_kept = next(islice(whole, keep - 1, None), None)
     paths = [f"{table}/{name}" for name in reversed(_version_names(spark, table))]
-    return [path for path in paths if previous is not None and path < previous.path]
+    return [path for path in paths if oldest_kept is not None and path < oldest_kept.path]
 
 
-def write_draft(frame: DataFrame, table: str) -> Version:
+def write_draft(frame: DataFrame, table: str, partition_by: Sequence[str] = ()) -> Version:
     """Write the files of a new version. Readers do not see it until it is published."""
     draft = Version(next_version_path(frame.sparkSession, table), frame.schema, notes={})
-    frame.write.parquet(draft.path)
+    frame.write.parquet(draft.path, partitionBy=list(partition_by) or None)
     return draft
 
 
+def write_revised_draft(frame: DataFrame, table: str, revise: Callable[[DataFrame], DataFrame | None]) -> Version:
+    """`write_draft`, and if `revise` then makes other rows of that draft, replace it by a draft of those."""
+    spark, first = frame.sparkSession, write_draft(frame, table)
+    revised = revise(first.read(spark))
+    if revised is None:
+        return first
+    second = write_draft(revised, table)
+    file_system, location = files.resolve(spark, first.path)
+    file_system.delete(location, True)
+    return second
+
+
 def publish(spark: SparkSession, draft: Version, notes: Notes | None = None) -> Version:
     """Mark a draft as complete, which makes it the table's content."""
-    version = replace(draft, notes=dict(notes or {}))
-    marker = {"schema": version.schema.jsonValue(), "notes": version.notes, "completed_at": str(datetime.now(UTC))}
+    version = replace(draft, notes=dict(notes or {}), completed_at=str(datetime.now(UTC)))
+    marker = {"schema": version.schema.jsonValue(), "notes": version.notes, "completed_at": version.completed_at}
     files.write_text(spark, f"{version.path}/{MARKER}", json.dumps(marker))
     return version
 
@@ -104,9 +136,12 @@ def write_version(frame: DataFrame, table: str, notes: Notes | None = None) -> V
     return publish(frame.sparkSession, write_draft(frame, table), notes)
 
 
-def write_table(frame: DataFrame, table: str) -> DataFrame:
-    """Replace the table's content with `frame` and return it as stored."""
-    return write_version(frame, table).read(frame.sparkSession)
+def write_table(frame: DataFrame, table: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Replace the table's content with `frame` and return it as stored.
+
+    With `partition_by`, a reader that filters on those columns opens only the matching folders.
+    """
+    return publish(frame.sparkSession, write_draft(frame, table, partition_by)).read(frame.sparkSession)
 
 
 def read_table(spark: SparkSession, path: str, required: Iterable[str] = ()) -> DataFrame:

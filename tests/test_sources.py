@@ -1,9 +1,11 @@
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
 from tastegrid.sources.business_csv import parse_feed, read_business_csv, write_business_csv
 from tastegrid.sources.schemas import MissingColumnsError
-from tastegrid.sources.tables import next_version_path, read_input, read_table, superseded_paths, write_table
+from tastegrid.sources.tables import identity, next_version_path, read_input, read_table, superseded_paths, write_table
 from tests.building import table
 from tests.comparing import assert_same_rows, rows
 
@@ -32,6 +34,24 @@ def test_all_but_the_last_two_versions_are_superseded(spark, tmp_path):
     for expected in ([], [], [f"{tmp_path}/v00000001"]):
         write_table(spark.range(1), str(tmp_path))
         assert superseded_paths(spark, str(tmp_path)) == expected
+    assert [len(superseded_paths(spark, str(tmp_path), keep)) for keep in (1, 3, 4)] == [2, 0, 0]
+
+
+def test_a_partitioned_table_keeps_its_columns_and_values(spark, tmp_path):
+    places = table(spark, "location string, id int", [("Nevada", 1), ("0.5000,-1.0000", 2), (None, 3)])
+    assert rows(write_table(places, str(tmp_path), ["location"])) == rows(places)
+    assert list(tmp_path.glob("v*/location=Nevada"))
+
+
+def test_a_nested_file_rewritten_at_equal_size_changes_the_identity(spark, tmp_path):
+    nested = tmp_path / "day=1" / "part.parquet"
+    nested.parent.mkdir()
+    nested.write_bytes(b"old")
+    os.utime(nested, (1, 1))
+    before = identity(spark, str(tmp_path))
+    assert identity(spark, str(tmp_path)) == before
+    nested.write_bytes(b"new")
+    assert identity(spark, str(tmp_path)) != before
 
 
 def test_missing_columns_are_named(spark, tmp_path):
