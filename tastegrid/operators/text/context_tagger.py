@@ -1,6 +1,7 @@
 """A trained tagger that reads context: naive Bayes over a word, its ending and its neighbours.
 
-Training is one count over the corpus and tagging is a few lookups, so the model may be of any size.
+Where training has often seen a word after the same word, what it saw there decides instead. Training is a
+count over the corpus and tagging is a few lookups, so the model may be of any size.
 """
 
 from dataclasses import dataclass
@@ -13,13 +14,13 @@ from tastegrid.operators.text.sentences import tokenize
 from tastegrid.operators.text.tagging import with_guessed_lemmas
 from tastegrid.scale.joins import lookup_join
 from tastegrid.scale.scratch import materialize, materialize_measured
-from tastegrid.sources.tables import read_table, write_table
+from tastegrid.sources.tables import latest_version, write_table
 
 # The first class wins a tie, so a model that knows nothing calls every word a noun.
-WORD_CLASSES = ["NOUN", "ADJ", "ADV", "VERB", "OTHER"]
+WORD_CLASSES = ["NOUN", "ADJ", "ADV", "VERB", "OTHER", "NUM"]
 
-# A language gains no new articles or pronouns, so a word that the model has never seen is not one.
-_CLOSED_CLASS = "OTHER"
+# A language gains no new articles, pronouns or number words, so a word that the model has never seen is not one.
+_CLOSED_CLASSES = ["OTHER", "NUM"]
 
 # These are counted over the corpus's tokens.
 _TOKEN_FEATURES = {
@@ -27,80 +28,136 @@ _TOKEN_FEATURES = {
     "previous": "coalesce(lower(previous_token), '')",
     "next": "coalesce(lower(next_token), '')",
     "neighbors": "lower(concat_ws(' ', previous_token, '_', next_token))",
+    "phrase": "concat(coalesce(lower(previous_token), ''), ' ', word)",
 }
 
-# Endings are counted over the lexicon's entries. Counting tokens would let a few very common words
+# Endings are counted over the distinct words. Counting tokens would let a few very common words
 # decide what an ending says about a new word.
 _ENDING = "right(word, 2)"
 
+_CLASS_AND_WORD = "concat(pos, ' ', word)"
+_CLASS_AND_ENDING = f"concat(pos, ' ', {_ENDING})"
+
 # Every feature value starts with this many imagined sightings, spread like the classes overall.
 # A word itself needs far fewer, because it rarely changes its class.
 _SMOOTHING = 1.0
 _WORD_SMOOTHING = 0.001
 
+# From this many sightings on, a phrase gives its commonest classes odds that no other evidence can outweigh.
+_DECISIVE_SIGHTINGS = 3
+_DECISIVE_ODDS = 1000.0
+
+
+def hand_tagged_tokens(tagged_sentences: DataFrame) -> DataFrame:
+    """The tokens of the distinct sentences, in rows like those of `tokenize`, with their `pos` and `lemma`."""
+    return (
+        tagged_sentences.dropDuplicates(["sentence_id"])
+        .selectExpr("sentence_id", "tokens", "posexplode(tokens) AS (token_idx, tagged)")
+        .selectExpr(
+            "sentence_id",
+            "token_idx",
+            "tagged.*",
+            "lower(tagged.token) AS word",
+            "get(tokens, token_idx - 1).token AS previous_token",
+            "get(tokens, token_idx + 1).token AS next_token",
+        )
+        .where("token IS NOT NULL")
+    )
+
 
 @dataclass(frozen=True)
 class ContextTagger:
-    """A `Tagger` whose model is two tables.
+    """A `Tagger` whose `model` is one table with a row per `feature` and `value`.
 
-    `evidence` holds log-odds per word class for each `feature` and `value`. The feature 'prior' has
-    the one value ''. `lemmas` holds the base forms by `word` and `pos`.
+    Most features have `log_odds` per word class; 'prior' has the one value ''. The feature 'lemma' has the
+    `lemma` of a class and word, and 'inflection' how many letters to `cut` from a new word of a class and ending.
     """
 
-    evidence: DataFrame
-    lemmas: DataFrame
+    model: DataFrame
 
     @classmethod
-    def fit(cls, sentences: DataFrame, lexicon: DataFrame) -> "ContextTagger":
-        """Learn from the corpus's tokens whose class the lexicon knows."""
+    def fit(cls, tokens: DataFrame) -> "ContextTagger":
+        """Learn from token rows with a `pos` and a `lemma`, either of which may be null."""
+        words = materialize(tokens.groupBy("word", "pos", F.lower("lemma").alias("lemma")).count())
         counts, totals = materialize_measured(
-            _count_features(sentences, lexicon), tokens=_class_totals("prior"), entries=_class_totals("ending")
+            _count_features(tokens, words), tokens=_class_totals("prior"), entries=_class_totals("ending")
         )
         feature = F.col("feature")
         log_odds = (
             F.when(feature == "prior", F.transform("counts", lambda count: F.log1p(count)))
             .when(feature == "word", _log_odds(totals["tokens"], _WORD_SMOOTHING))
             .when(feature == "ending", _log_odds(totals["entries"], _SMOOTHING))
+            .when(feature == "phrase", _decisive_odds())
             .otherwise(_log_odds(totals["tokens"], _SMOOTHING))
         )
-        evidence = materialize(counts.select("feature", "value", log_odds.alias("log_odds")))
-        return cls(evidence, lexicon.select("word", "pos", "lemma"))
+        evidence = counts.select("feature", "value", log_odds.alias("log_odds")).dropna()
+        return cls(materialize(evidence.unionByName(_lemma_rules(words), allowMissingColumns=True)))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "ContextTagger":
         """The model that `save` wrote to `folder`."""
-        return cls(read_table(spark, f"{folder}/evidence"), read_table(spark, f"{folder}/lemmas"))
+        version = latest_version(spark, f"{folder}/tagger")
+        if version is None:
+            raise FileNotFoundError(f"{folder} holds no complete tagger")
+        return cls(version.read(spark))
 
     def save(self, folder: str) -> None:
-        """Store both tables under `folder`."""
-        write_table(self.evidence, f"{folder}/evidence")
-        write_table(self.lemmas, f"{folder}/lemmas")
+        write_table(self.model, f"{folder}/tagger")
 
     def __call__(self, sentences: DataFrame) -> DataFrame:
+        return self.tag(tokenize(sentences))
+
+    def tag(self, tokens: DataFrame) -> DataFrame:
+        """Set the `pos` and `lemma` of token rows from their words alone."""
         features = {"ending": _ENDING, **_TOKEN_FEATURES}
-        prior = self.evidence.where("feature = 'prior'").select("log_odds").scalar()
-        tokens = tokenize(sentences).withColumn("_prior", prior)
+        prior = self.model.where("feature = 'prior'").select("log_odds").scalar()
+        tokens = tokens.drop("pos", "lemma").withColumn("_prior", prior)
         for name, value in features.items():
-            known = self.evidence.where(F.col("feature") == name).selectExpr("value AS _value", f"log_odds AS _{name}")
-            tokens = lookup_join(tokens.withColumn("_value", F.expr(value)), known, "_value", "left")
+            tokens = self._look_up(tokens, name, value, "log_odds")
         clues = [f"_{name}" for name in ("prior", *features)]
-        tagged = tokens.withColumn("pos", _likeliest_class(clues)).drop("_value", *clues)
-        return with_guessed_lemmas(lookup_join(tagged, self.lemmas, ["word", "pos"], "left"))
+        tagged = tokens.withColumn("pos", _likeliest_class(clues)).drop(*clues)
+        tagged = self._look_up(tagged, "lemma", _CLASS_AND_WORD, "lemma")
+        tagged = self._look_up(tagged, "inflection", _CLASS_AND_ENDING, "cut")
+        lemma = F.expr("coalesce(_lemma, nullif(left(word, length(word) - _inflection), ''))")
+        return with_guessed_lemmas(tagged.withColumn("lemma", lemma).drop("_lemma", "_inflection"))
+
+    def _look_up(self, tokens: DataFrame, feature: str, value: str, column: str) -> DataFrame:
+        known = self.model.where(F.col("feature") == feature).selectExpr("value AS _value", f"{column} AS _{feature}")
+        return lookup_join(tokens.withColumn("_value", F.expr(value)), known, "_value", "left").drop("_value")
 
 
-def _count_features(sentences: DataFrame, lexicon: DataFrame) -> DataFrame:
+def _count_features(tokens: DataFrame, words: DataFrame) -> DataFrame:
     """The `counts` of each `feature` and `value`, as an array in the order of `WORD_CLASSES`."""
     features = ", ".join(f"'{name}', {value}" for name, value in {"prior": "''", **_TOKEN_FEATURES}.items())
+    endings = words.select("word", "pos").distinct().selectExpr("pos", "'ending' AS feature", f"{_ENDING} AS value")
     counts = F.array(*(F.count_if(F.col("pos") == word_class) for word_class in WORD_CLASSES))
     return (
-        lookup_join(tokenize(sentences), lexicon.select("word", "pos"), "word")
-        .selectExpr("pos", f"stack({len(_TOKEN_FEATURES) + 1}, {features}) AS (feature, value)")
-        .unionByName(lexicon.selectExpr("pos", "'ending' AS feature", f"{_ENDING} AS value"))
+        tokens.selectExpr("pos", f"stack({len(_TOKEN_FEATURES) + 1}, {features}) AS (feature, value)")
+        .unionByName(endings)
+        .where(F.col("pos").isin(WORD_CLASSES))
         .groupBy("feature", "value")
         .agg(counts.alias("counts"))
     )
 
 
+def _lemma_rules(words: DataFrame) -> DataFrame:
+    """Each word's commonest lemma in each class, and what most words of a class and ending lose to get theirs."""
+    lemmas = words.dropna().groupBy("word", "pos").agg(F.expr("min(struct(-count, lemma)).lemma AS lemma"))
+    inflections = (
+        lemmas.where("startswith(word, lemma)")
+        .groupBy(F.lit("inflection").alias("feature"), F.expr(_CLASS_AND_ENDING).alias("value"))
+        .agg(F.mode(F.length("word") - F.length("lemma"), deterministic=True).alias("cut"))
+    )
+    known = lemmas.selectExpr("'lemma' AS feature", f"{_CLASS_AND_WORD} AS value", "lemma")
+    return known.unionByName(inflections, allowMissingColumns=True)
+
+
+def _decisive_odds() -> Column:
+    counts = [F.col("counts")[i] for i in range(len(WORD_CLASSES))]
+    odds = (F.when(count == F.array_max("counts"), _DECISIVE_ODDS).otherwise(0.0) for count in counts)
+    return F.when(sum(counts) >= _DECISIVE_SIGHTINGS, F.array(*odds))
+
+
 def _class_totals(feature: str) -> Column:
     """The sightings of each class under one feature, plus one so that no class is impossible."""
     counts = F.when(F.col("feature") == feature, F.col("counts"))
@@ -118,6 +175,6 @@ def _likeliest_class(clues: list[str]) -> Column:
     for i, word_class in enumerate(WORD_CLASSES):
         score = " + ".join(f"coalesce({clue}[{i}], 0)" for clue in clues)
         option = F.expr(f"struct({score} AS score, {-i} AS precedence, '{word_class}' AS pos)")
-        scored.append(F.when(F.col("_word").isNotNull(), option) if word_class == _CLOSED_CLASS else option)
+        scored.append(F.when(F.col("_word").isNotNull(), option) if word_class in _CLOSED_CLASSES else option)
     word = F.col("word")
     return F.when(is_number(word), "NUM").when(word.isNotNull(), F.greatest(*scored)["pos"])

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from tastegrid.operators.text.context_tagger import ContextTagger, hand_tagged_tokens
 from tastegrid.operators.text.opinions import FULL_RANGE, mine_sentences, sentence_sentiment, with_scores_between
 from tastegrid.operators.text.sentences import split_sentences
 from tastegrid.operators.text.tagging import Tagger
@@ -10,7 +11,7 @@ from tastegrid.plans.upkeep import apply_review_changes
 from tastegrid.scale.scratch import scratch_scope
 from tastegrid.sources import schemas
 from tastegrid.sources.starter_words import starter_lexicon, starter_stop_words
-from tastegrid.sources.tables import Version, publish, read_table, write_draft, write_table
+from tastegrid.sources.tables import Version, publish, read_table, write_revised_draft, write_table
 
 
 def mine_reviews(
@@ -33,13 +34,14 @@ def draft_scored(sentences: DataFrame, table: str) -> Version:
     A large corpus reaches both ends of the possible range. So the sentences are scored for that range
     while the true one is measured, and only if the two differ does it take a second pass.
     """
-    spark, extremes = sentences.sparkSession, Observation()
+    extremes = Observation()
     measured = sentences.observe(extremes, F.min("polarity").alias("low"), F.max("polarity").alias("high"))
-    draft = write_draft(with_scores_between(measured, *FULL_RANGE), table)
-    true_range = extremes.get["low"], extremes.get["high"]
-    if true_range != FULL_RANGE:
-        draft = write_draft(with_scores_between(draft.read(spark), *true_range), table)
-    return draft
+
+    def rescore(draft: DataFrame) -> DataFrame | None:
+        true_range = extremes.get["low"], extremes.get["high"]
+        return None if true_range == FULL_RANGE else with_scores_between(draft, *true_range)
+
+    return write_revised_draft(with_scores_between(measured, *FULL_RANGE), table, rescore)
 
 
 @scratch_scope()
@@ -49,14 +51,15 @@ def run_mining(
     lexicon: str,
     stop_words: str | None,
     output: str,
-    tagger: Tagger | None = None,
+    tagger: Tagger | str | None = None,
 ) -> DataFrame:
     """Write `sentences`: every review's sentences with their word lists, sentiment and score.
 
-    Without `stop_words`, the word lists are left out.
+    Without `stop_words`, the word lists are left out. A `tagger`, or the folder of a saved one, gives the word
+    classes and lemmas in place of the lexicon.
     """
     all_reviews = read_table(spark, reviews, schemas.REVIEW_COLUMNS)
-    sentences = mine_reviews(all_reviews, *_word_tables(spark, lexicon, stop_words), tagger)
+    sentences = mine_reviews(all_reviews, *_word_tables(spark, lexicon, stop_words), _loaded(spark, tagger))
     return publish(spark, draft_scored(sentences, f"{output}/sentences")).read(spark)
 
 
@@ -67,13 +70,13 @@ def refresh_sentences(
     lexicon: str,
     stop_words: str | None,
     output: str,
-    tagger: Tagger | None = None,
+    tagger: Tagger | str | None = None,
 ) -> DataFrame:
     """Update the stored `sentences`, mining only new and edited reviews.
 
     Their sentences carry the `change_id`. All scores are set again, since the range may have moved.
     """
-    word_tables = _word_tables(spark, lexicon, stop_words)
+    word_tables, tagger = _word_tables(spark, lexicon, stop_words), _loaded(spark, tagger)
     return apply_review_changes(
         spark,
         changes,
@@ -83,12 +86,36 @@ def refresh_sentences(
     )
 
 
+@scratch_scope()
+def train_tagger(spark: SparkSession, tagged_sentences: str, model: str) -> None:
+    """Train a tagger that reads context on the hand-tagged sentences of the 'train' split, and save it."""
+    sentences = read_table(spark, tagged_sentences, schemas.TAGGED_SENTENCE_COLUMNS)
+    ContextTagger.fit(hand_tagged_tokens(sentences.where("split = 'train'"))).save(model)
+
+
+def tag_reviews(spark: SparkSession, reviews: str, model: str) -> DataFrame:
+    """Every token of the reviews with the word class and lemma that a saved tagger gives it."""
+    tagger, columns = ContextTagger.load(spark, model), ["review_id", "text"]
+    tokens = tagger(split_sentences(read_table(spark, reviews, columns).select(*columns)))
+    return tokens.where("token IS NOT NULL").select(*schemas.SENTENCE_KEY, "token_idx", "token", "pos", "lemma")
+
+
+@scratch_scope()
+def run_tagging(spark: SparkSession, reviews: str, model: str, output: str) -> DataFrame:
+    """Write `tokens`: the reviews' tokens as a saved tagger reads them."""
+    return write_table(tag_reviews(spark, reviews, model), f"{output}/tokens")
+
+
 def write_starter_words(spark: SparkSession, output: str) -> None:
     """Write a small English `lexicon` and `stop_words` to start mining with."""
     write_table(starter_lexicon(spark), f"{output}/lexicon")
     write_table(starter_stop_words(spark), f"{output}/stop_words")
 
 
+def _loaded(spark: SparkSession, tagger: Tagger | str | None) -> Tagger | None:
+    return ContextTagger.load(spark, tagger) if isinstance(tagger, str) else tagger
+
+
 def _word_tables(spark: SparkSession, lexicon: str, stop_words: str | None) -> tuple[DataFrame, DataFrame | None]:
     stops = read_table(spark, stop_words, schemas.STOP_WORD_COLUMNS) if stop_words else None
     return read_table(spark, lexicon, schemas.LEXICON_COLUMNS), stops

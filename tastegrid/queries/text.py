@@ -4,9 +4,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastegrid.operators.text import keywords, lexicon, opinions, reports, sentences
-from tastegrid.operators.text.context_tagger import ContextTagger
-from tastegrid.operators.text.tagging import Tagger, lexicon_tagger
-from tastegrid.plans.mining import refresh_sentences, run_mining
+from tastegrid.operators.text.context_tagger import ContextTagger, hand_tagged_tokens
+from tastegrid.operators.text.tagging import lexicon_tagger
+from tastegrid.plans.mining import refresh_sentences, run_mining, tag_reviews, train_tagger
 from tastegrid.scale.scratch import scratch_folder
 from tastegrid.sources.schemas import SENTENCE_KEY
 from tastegrid.sources.tables import input_path, read_input, read_inputs
@@ -26,8 +26,10 @@ def _joined(*word_lists: str) -> list[Column]:
     return [F.array_join(name, " ").alias(name) for name in word_lists]
 
 
-def _token_rows(tokens: DataFrame) -> DataFrame:
-    return tokens.where("token IS NOT NULL").select(*SENTENCE_KEY, "token_idx", "token", "pos", "lemma")
+def _trained_tagger(spark: SparkSession, data_dir: str) -> str:
+    model = scratch_folder(spark)
+    train_tagger(spark, input_path(data_dir, "tagged_sentences"), model)
+    return model
 
 
 def split_sentences(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,17 +40,23 @@ def split_sentences(spark: SparkSession, data_dir: str) -> DataFrame:
 def tag_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every token with its word class and base form, from the lexicon or from its ending."""
     tagger = lexicon_tagger(read_input(spark, data_dir, "lexicon"))
-    return _token_rows(tagger(_sentences(spark, data_dir)))
+    tokens = tagger(_sentences(spark, data_dir)).where("token IS NOT NULL")
+    return tokens.select(*SENTENCE_KEY, "token_idx", "token", "pos", "lemma")
 
 
-def statistical_pos_tagging(spark: SparkSession, data_dir: str, tagger: Tagger | None = None) -> DataFrame:
-    """Every token with its word class and base form, from a trained model that reads context.
+def train_pos_tagger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The word classes and base forms that a newly trained and saved tagger gives the held-out sentences."""
+    held_out = read_input(spark, data_dir, "tagged_sentences").where("split = 'test'")
+    tagged = ContextTagger.load(spark, _trained_tagger(spark, data_dir)).tag(hand_tagged_tokens(held_out))
+    return tagged.select("sentence_id", "token_idx", "token", "pos", "lemma")
 
-    Without a `tagger`, a `ContextTagger` is first trained on the reviews' words that the lexicon knows.
+
+def statistical_pos_tagging(spark: SparkSession, data_dir: str, model: str | None = None) -> DataFrame:
+    """Every token with its word class and base form, from a saved model that reads context.
+
+    Without a `model` folder, one is first trained on the hand-tagged sentences.
     """
-    all_sentences = _sentences(spark, data_dir)
-    tagger = tagger or ContextTagger.fit(all_sentences, read_input(spark, data_dir, "lexicon"))
-    return _token_rows(tagger(all_sentences))
+    return tag_reviews(spark, input_path(data_dir, "reviews"), model or _trained_tagger(spark, data_dir))
 
 
 def extract_nouns(spark: SparkSession, data_dir: str) -> DataFrame:

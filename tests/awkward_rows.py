@@ -104,5 +104,9 @@ AWKWARD_ROWS = {
     ],
     "lexicon": [("50", "ADJ", None, 0.0, None, 0.0), ("o'clock", "NOUN", None, -1.0, 1.0, 2.0)],
     "stop_words": [("pie", "opinion"), ("pie", "opinion"), ("pizza", "some other list")],
+    "tagged_sentences": [
+        (10**6 + 1, "train", [None, {"token": None, "pos": "NOUN"}, {"token": "Pie", "pos": "?", "lemma": "PIE"}]),
+        (10**6 + 2, "test", [None, {"token": "Pie"}, {"token": None}, {"token": ""}, {"token": "Ünïcode"}]),
+    ],
     "topic_terms": [(12, "glass", 0.5), (12, "bus", 0.0), (-1, "glass", 0.5)],
 }

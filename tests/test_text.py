@@ -8,15 +8,16 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from tastegrid import cli
 from tastegrid.operators.text import opinions
-from tastegrid.operators.text.context_tagger import ContextTagger
+from tastegrid.operators.text.context_tagger import ContextTagger, hand_tagged_tokens
 from tastegrid.operators.text.keywords import keyword_opinions
 from tastegrid.operators.text.lexicon import spread_polarity
 from tastegrid.operators.text.reports import frequent_nouns
-from tastegrid.operators.text.sentences import split_sentences
+from tastegrid.operators.text.sentences import split_sentences, tokenize
 from tastegrid.operators.text.tagging import lexicon_tagger, python_tagger
 from tastegrid.queries import text, text_sql
-from tastegrid.sources.tables import read_inputs
+from tastegrid.sources.tables import input_path, read_input, read_inputs, read_table
 from tests.building import LEXICON, STOP_WORDS, TOPIC_TERMS, table
 from tests.comparing import assert_same_rows, rows, run_sql, to_pandas
 
@@ -45,6 +46,10 @@ def sentences_of(spark, review):
     return split_sentences(table(spark, "review_id string, text string", [("r", review)]))
 
 
+def tagger_from_lexicon(sentences, lexicon):
+    return ContextTagger.fit(tokenize(sentences).join(lexicon, "word"))
+
+
 def test_a_review_worked_by_hand(spark, lexicon, stop_words):
     review = "The pizzas and the thing was really great. We hated the café.. Not good. Superb. awful. 4.?"
     mined = opinions.with_scores(opinions.mine_sentences(sentences_of(spark, review), lexicon, stop_words))
@@ -85,7 +90,7 @@ def test_a_python_model_can_replace_the_lexicon_tagger(spark, lexicon, stop_word
 
 def test_the_context_tagger_reads_an_unknown_word_by_its_place(spark, lexicon):
     examples = "the thing was good. we hated the thing. the thing was really great. " * 5
-    tagger = ContextTagger.fit(sentences_of(spark, examples), lexicon)
+    tagger = tagger_from_lexicon(sentences_of(spark, examples), lexicon)
     tagged = tagger(sentences_of(spark, "The blorks was really blorks. We blorks the 12. !"))
     found = rows(tagged.where("word IN ('blorks', '12')"), "sentence_idx", "token_idx", "pos", "lemma")
     assert [row[2:] for row in found] == [("NOUN", "blork"), ("ADJ", "blorks"), ("VERB", "blorks"), ("NUM", "12")]
@@ -96,7 +101,7 @@ def test_the_context_tagger_beats_suffix_rules_on_unseen_words(spark, data_dir,
     sentences = split_sentences(reviews.select("review_id", "text"))
     is_hidden = (F.crc32("word") % 5 == 0) & (F.col("pos") != "OTHER")
     known, hidden = lexicon.where(~is_hidden), lexicon.where(is_hidden).selectExpr("word", "pos AS truth")
-    ContextTagger.fit(sentences, known).save(str(tmp_path))
+    tagger_from_lexicon(sentences, known).save(str(tmp_path))
 
     def accuracy(tagger):
         return tagger(sentences).join(hidden, "word").selectExpr("avg(int(pos = truth))").first()[0]
@@ -104,12 +109,56 @@ def test_the_context_tagger_beats_suffix_rules_on_unseen_words(spark, data_dir,
     assert accuracy(ContextTagger.load(spark, str(tmp_path))) > max(0.8, accuracy(lexicon_tagger(known)) + 0.1)
 
 
-def test_the_context_tagger_tags_every_token_and_mostly_agrees_with_the_lexicon(spark, data_dir):
-    by_rules = to_pandas(run_sql(text_sql.TAG_TOKENS, data_dir))
+def test_the_context_tagger_tags_every_token_and_follows_the_hand_tags(spark, data_dir):
     by_model = to_pandas(text.statistical_pos_tagging(spark, data_dir))
-    assert_same_rows(by_model.iloc[:, :4], by_rules.iloc[:, :4])
+    assert_same_rows(by_model.iloc[:, :4], to_pandas(run_sql(text_sql.TAG_TOKENS, data_dir)).iloc[:, :4])
     assert by_model.notna().all(axis=None)
-    assert len(by_model.merge(by_rules)) > 0.97 * len(by_rules)
+
+    training = to_pandas(hand_tagged_tokens(read_input(spark, data_dir, "tagged_sentences").where("split = 'train'")))
+    phrases = training.dropna(subset=["pos", "lemma"]).groupby(training.previous_token.str.lower() + " " + training.word)
+    usual = phrases[["pos", "lemma"]].agg(lambda tags: tags.mode()[0])[phrases.size() >= 3]
+    words = by_model.sort_values("token_idx").token.str.lower()
+    by_model["phrase"] = words.groupby([by_model.review_id, by_model.sentence_idx]).shift() + " " + words
+    judged = by_model.join(usual, on="phrase", how="inner", rsuffix="_usual")
+    assert (judged.pos == judged.pos_usual).mean() > 0.99 and (judged.lemma == judged.lemma_usual).mean() > 0.99
+
+
+def test_held_out_sentences_are_tagged_well(spark, data_dir):
+    sentences = read_input(spark, data_dir, "tagged_sentences")
+    training, truth = (to_pandas(hand_tagged_tokens(sentences.where(F.col("split") == s))) for s in ("train", "test"))
+    found = to_pandas(text.train_pos_tagger(spark, data_dir))
+    both = truth.merge(found, on=["sentence_id", "token_idx", "token"], suffixes=("", "_found"))
+    assert len(both) == len(found) == len(truth) and found.notna().all(axis=None)
+
+    both = both.dropna(subset=["pos", "lemma"])
+    classes = (training.groupby("word").pos.value_counts(normalize=True) >= 0.2).groupby("word").sum()
+    is_right, class_count = both.pos == both.pos_found, both.word.map(classes)
+    assert is_right.mean() > 0.96 and (both.lemma == both.lemma_found).mean() > 0.98
+    assert is_right[class_count > 1].mean() > 0.85 and is_right[class_count.isna()].mean() > 0.85
+
+
+def test_a_saved_tagger_needs_no_lexicon_and_gives_one_word_two_classes(spark, lexicon, stop_words, tmp_path):
+    as_verb = [("We", "OTHER", "we"), ("saw", "VERB", "see"), ("it", "OTHER", "it")]
+    as_noun = [("The", "OTHER", "the"), ("saw", "NOUN", "saw"), ("broke", "VERB", "break")]
+    schema = "sentence_id long, split string, tokens array<struct<token string, pos string, lemma string>>"
+    examples = [*(("train", tokens) for tokens in [as_verb, as_noun] * 3), *[("test", [("saw", "ADJ", "x")])] * 9]
+    table(spark, schema, [(n, *example) for n, example in enumerate(examples)]).write.parquet(f"{tmp_path}/tagged")
+    reviews, model = input_path(f"{tmp_path}/data", "reviews"), f"{tmp_path}/model"
+    schema = "review_id string, user_id string, business_id string, text string"
+    table(spark, schema, [("r", "u", "b", "we saw the saw")]).write.parquet(reviews)
+    with pytest.raises(FileNotFoundError, match="no complete tagger"):
+        text.statistical_pos_tagging(spark, f"{tmp_path}/data", model)
+
+    cli.main(f"train-tagger --tagged-sentences {tmp_path}/tagged --model {model}".split())
+    tagged = text.statistical_pos_tagging(spark, f"{tmp_path}/data", model).where("token = 'saw'")
+    assert rows(tagged, "token_idx", "pos", "lemma") == [(1, "VERB", "see"), (3, "NOUN", "saw")]
+
+    lexicon.write.parquet(f"{tmp_path}/lexicon")
+    stop_words.write.parquet(f"{tmp_path}/stops")
+    words = f"--lexicon {tmp_path}/lexicon --stop-words {tmp_path}/stops"
+    cli.main(f"mine --reviews {reviews} {words} --tagger {model} --output {tmp_path}".split())
+    assert rows(read_table(spark, f"{tmp_path}/sentences"), "nouns", "verbs") == [(["saw"], ["saw"])]
+    assert len(list((tmp_path / "sentences").iterdir())) == 1
 
 
 def test_polarity_spreads_evenly_along_a_chain(spark, lexicon):
