@@ -98,6 +98,15 @@ def terms(nouns: Column) -> Column:
 
 def among(terms: str, known: Sequence[str]) -> Column:
     """The entries of the array column `terms` that are in a bounded list of `known` terms."""
-    # One SQL text is far quicker to hand over than thousands of literals. Terms hold no quotes.
+    return F.expr(f"filter({terms}, term -> {_is_listed('term', known)})")
+
+
+def is_among(term: str, known: Sequence[str]) -> Column:
+    """Whether the column `term` is in a bounded list of `known` terms."""
+    return F.expr(_is_listed(term, known))
+
+
+def _is_listed(term: str, known: Sequence[str]) -> str:
+    """One SQL text is far quicker to hand over than thousands of literals. Terms hold no quotes."""
     listed = "', '".join(known)
-    return F.expr(f"filter({terms}, term -> term IN ('{listed}'))")
+    return f"{term} IN ('{listed}')" if known else "false"

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tastegrid.operators.topics.lda import fit_lda
 from tastegrid.operators.topics.model import SEED, TOPIC_COUNT, TopicModel
-from tastegrid.operators.topics.nmf import explained_share, fit_nmf
+from tastegrid.operators.topics.nmf import Penalty, explained_share, fit_nmf
 from tastegrid.operators.topics.reports import top_terms, topic_coherence
 from tastegrid.operators.topics.sentence_matrix import SentenceMatrix
 from tastegrid.operators.topics.vocabulary import Vocabulary, Weighting
@@ -31,12 +31,16 @@ _CONCURRENT_FITS = 4
 
 @dataclass(frozen=True)
 class ModelSpec:
-    """Which model to fit. Without a `weighting`, NMF reads TF-IDF weights and LDA reads counts."""
+    """Which model to fit. Without a `weighting`, NMF reads TF-IDF weights and LDA reads counts.
+
+    The `penalty` applies to NMF only.
+    """
 
     kind: ModelKind = "nmf"
     topic_count: int = TOPIC_COUNT
     weighting: Weighting | None = None
     seed: int = SEED
+    penalty: Penalty = Penalty()
 
     def __post_init__(self) -> None:
         if self.kind not in _USUAL_WEIGHTING:
@@ -48,8 +52,9 @@ class ModelSpec:
 
     def fit(self, matrix: SentenceMatrix) -> TopicModel:
         """Fit this model to a matrix with its `term_weighting`."""
-        fit = fit_lda if self.kind == "lda" else fit_nmf
-        return fit(matrix, self.topic_count, self.seed)
+        if self.kind == "lda":
+            return fit_lda(matrix, self.topic_count, self.seed)
+        return fit_nmf(matrix, self.topic_count, self.seed, penalty=self.penalty)
 
 
 def fit_topics(corpus: DataFrame, vocabulary: Vocabulary, spec: ModelSpec = ModelSpec()) -> TopicModel:

@@ -13,13 +13,15 @@ from pyspark.sql import DataFrame
 from tastegrid.operators.topics.model import SEED, TOPIC_COUNT, TopicModel
 from tastegrid.operators.topics.nmf import fit_nmf
 from tastegrid.operators.topics.sentence_matrix import SentenceMatrix, SparseRows
+from tastegrid.scale.convergence import steps_until_converged
 
 # A sentence is about one or two topics, and a topic about a small part of the vocabulary.
 _SENTENCE_PRIOR = 0.1
 _TOPIC_PRIOR = 0.05
 
-# Sentences have few terms, so their mixes settle within this many steps.
-_INFERENCE_STEPS = 10
+# A sentence's mix has settled once a step moves less than this share of its terms to another topic.
+_MIX_TOLERANCE = 1e-4
+_MAX_INFERENCE_STEPS = 100_000
 
 # The factorisation that gives the starting topics stops at this relative gain.
 _ROUGH_TOLERANCE = 0.01
@@ -42,14 +44,14 @@ def fit_lda(
     topic_count: int = TOPIC_COUNT,
     seed: int = SEED,
     tolerance: float = 0.01,
-    max_passes: int = 50,
+    max_passes: int = 1000,
 ) -> DirichletModel:
     """Make passes until one moves less than `tolerance` of the topics' probability between terms."""
     factors = fit_nmf(matrix, topic_count, seed, _ROUGH_TOLERANCE)
     topics = factors.matrix
     if topics.size:
         topics = _probabilities(topics + _TOPIC_PRIOR * (topics.mean() or 1))
-        for pass_number in range(max_passes):
+        for pass_number in steps_until_converged("LDA", max_passes):
             uses = matrix.add_up(_term_uses, topics, line_count=topics.shape[1])
             previous, topics = topics, _probabilities(uses.T + _TOPIC_PRIOR)
             moved = np.abs(topics - previous).sum() / (2 * topic_count)
@@ -74,16 +76,24 @@ def _sentence_mixes(sentences: SparseRows, topics: np.ndarray) -> np.ndarray:
 
 
 def _attributed(sentences: SparseRows, topics: np.ndarray) -> np.ndarray:
-    """Each entry's value divided among the topics, by how well they suit the term and its sentence."""
+    """Each entry's value divided among the topics, by how well they suit the term and its sentence.
+
+    Every sentence is refined until its own mix settles, so its result does not depend on the batch.
+    """
 
     def divided(claims: np.ndarray) -> np.ndarray:
         return claims * (sentences.values / claims.sum(axis=0))
 
-    term_chances = topics.take(sentences.columns, axis=1)
-    shares = divided(term_chances)
-    for _ in range(_INFERENCE_STEPS):
-        topic_chances = _exp_digamma(sentences.sum_by_row(shares).T + _SENTENCE_PRIOR)
-        shares = divided(term_chances * topic_chances.take(sentences.rows, axis=1))
+    shares = divided(topics.take(sentences.columns, axis=1))
+    entries, uses = np.arange(len(sentences.rows)), sentences.sum_by_row(shares)
+    for _ in steps_until_converged("a sentence's topic mix", _MAX_INFERENCE_STEPS):
+        topic_chances = _exp_digamma(uses.T + _SENTENCE_PRIOR).take(sentences.rows, axis=1)
+        shares[:, entries] = refined = divided(topics.take(sentences.columns, axis=1) * topic_chances)
+        previous, uses = uses, sentences.sum_by_row(refined)
+        moving = np.abs(uses - previous).sum(axis=1) / 2 > _MIX_TOLERANCE * uses.sum(axis=1)
+        if not moving.any():
+            break
+        entries, uses, sentences = entries[moving[sentences.rows]], uses[moving], sentences.only(moving)
     return shares
 
 

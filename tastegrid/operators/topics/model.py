@@ -6,9 +6,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tastegrid.functions import text
 from tastegrid.operators.topics.sentence_matrix import SparseRows
 from tastegrid.operators.topics.vocabulary import Vocabulary, Weighting, sparse_entries
 from tastegrid.sources.schemas import SENTENCE_KEY
@@ -37,6 +39,16 @@ def topic_numbers(topic_terms: DataFrame) -> list[int]:
     return [row.topic for row in topics]
 
 
+def topic_matrix(topic_terms: DataFrame, topics: list[int], vocabulary: Vocabulary) -> np.ndarray:
+    """Such a table as a matrix of its `topics` by the vocabulary's terms, which bound what is collected."""
+    known = topic_terms.where(text.is_among("term", vocabulary.terms))
+    cells = known.groupBy("topic", "term").agg(F.max("weight").alias("weight")).toArrow()
+    matrix = np.zeros((len(topics), len(vocabulary.terms)))
+    columns = pc.index_in(cells["term"], pa.array(vocabulary.terms, pa.string())).to_numpy()
+    matrix[np.searchsorted(topics, cells["topic"]), columns] = cells["weight"]
+    return matrix
+
+
 @dataclass(frozen=True)
 class TopicModel(ABC):
     """`matrix` has one row per entry of `topics` and one column per vocabulary term."""

@@ -1,5 +1,6 @@
 """Deciding which aspect a topic stands for, from labelled sentences or from seed words."""
 
+import logging
 from collections.abc import Mapping, Sequence
 
 import numpy as np
@@ -7,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastegrid.functions.aspects import STORED_TOPIC_ASPECTS, AspectMapping
-from tastegrid.operators.topics.model import TopicModel
+from tastegrid.operators.topics.model import NEGLIGIBLE_WEIGHT, TopicModel
 
 # Nouns that leave little doubt about a sentence's aspect.
 SEED_WORDS = {
@@ -17,16 +18,31 @@ SEED_WORDS = {
     "ambiance": ["ambiance", "atmosphere", "decor", "music", "noise", "room", "table", "patio", "view"],
 }
 
+# An aspect's seed words must carry this share of a topic's weight to name it.
+MIN_SEED_SHARE = 0.01
 
-def aspects_from_seed_words(
-    model: TopicModel, seed_words: Mapping[str, Sequence[str]] = SEED_WORDS
-) -> AspectMapping:
-    """Give each topic the aspect whose seed words weigh most in it. Topics without any are unlisted."""
-    weights = np.column_stack(
-        [model.matrix[:, np.isin(model.vocabulary.terms, words)].sum(axis=1) for words in seed_words.values()]
+logger = logging.getLogger(__name__)
+
+
+def seed_shares(model: TopicModel, seed_words: Mapping[str, Sequence[str]] = SEED_WORDS) -> dict[int, dict[str, float]]:
+    """For each topic, the share of its weight that lies on each aspect's seed words."""
+    shares = model.matrix / np.maximum(model.matrix.sum(axis=1, keepdims=True), NEGLIGIBLE_WEIGHT)
+    seeds = {aspect: np.isin(model.vocabulary.terms, words) for aspect, words in seed_words.items()}
+    return {
+        topic: {aspect: float(row[is_seed].sum()) for aspect, is_seed in seeds.items()}
+        for topic, row in zip(model.topics, shares, strict=True)
+    }
+
+
+def aspects_from_seed_words(model: TopicModel, seed_words: Mapping[str, Sequence[str]] = SEED_WORDS) -> AspectMapping:
+    """Give each topic the aspect whose seed words weigh most in it. Topics with too few are unlisted, and reported."""
+    evidence = seed_shares(model, seed_words).items()
+    mapping = AspectMapping(
+        {topic: max(shares, key=shares.get) for topic, shares in evidence if max(shares.values()) >= MIN_SEED_SHARE}
     )
-    aspects = list(seed_words)
-    return AspectMapping({topic: aspects[row.argmax()] for topic, row in zip(model.topics, weights) if row.any()})
+    if unnamed := [topic for topic in model.topics if topic not in mapping.by_topic]:
+        logger.warning("no seed words name the topics %s, so they count as %s", unnamed, mapping.otherwise)
+    return mapping
 
 
 def compare_with_labels(sentences: DataFrame, mapping: AspectMapping = STORED_TOPIC_ASPECTS) -> DataFrame:

@@ -6,6 +6,7 @@ MLlib has no NMF, and its non-negative ALS ignores absent cells. Here each pass
 
 import logging
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -17,38 +18,70 @@ from tastegrid.operators.topics.model import (
     TOPIC_COUNT,
     TopicModel,
     check_topic_count,
+    topic_matrix,
     topic_numbers,
 )
 from tastegrid.operators.topics.nnls import solve_nonnegative
 from tastegrid.operators.topics.sentence_matrix import SentenceMatrix, SparseRows
 from tastegrid.operators.topics.vocabulary import Vocabulary
-from tastegrid.scale.joins import lookup_join
-
-# Both factors pay L1_PENALTY * sum(entries) + L2_PENALTY / 2 * sum(entries ** 2).
-L1_PENALTY = 0.05
-L2_PENALTY = 0.05
+from tastegrid.scale.convergence import steps_until_converged
 
 # Fitted weights keep this many decimals; beyond them the order of summation would show.
 _WEIGHT_DECIMALS = 9
 
+# Keeps the equations solvable without a squared penalty. It is relative to their largest coefficient.
+_LEAST_RIDGE = 1e-12
+
 logger = logging.getLogger(__name__)
 
 
+@dataclass(frozen=True)
+class Penalty:
+    """Both factors pay `l1 * sum(entries) + l2 / 2 * sum(entries ** 2)`. `l1_ratio` divides `alpha` between the two."""
+
+    alpha: float = 0.1
+    l1_ratio: float = 0.5
+
+    def __post_init__(self) -> None:
+        if self.alpha < 0 or not 0 <= self.l1_ratio <= 1:
+            raise ValueError(f"alpha must not be negative, and l1_ratio must be from 0 to 1; got {self}")
+
+    @property
+    def l1(self) -> float:
+        return self.alpha * self.l1_ratio
+
+    @property
+    def l2(self) -> float:
+        return self.alpha * (1 - self.l1_ratio)
+
+    def best_factor(self, other_gram: np.ndarray, products: np.ndarray) -> np.ndarray:
+        """One factor's rows, given the other factor's Gram matrix and its products with X."""
+        ridge = max(self.l2, _LEAST_RIDGE * other_gram.diagonal().max(initial=1))
+        return solve_nonnegative(other_gram + ridge * np.eye(len(other_gram)), products - self.l1)
+
+    def sentence_weights(self, sentences: SparseRows, topics: np.ndarray) -> np.ndarray:
+        products = sentences.sum_by_row(sentences.values * topics[:, sentences.columns])
+        return self.best_factor(topics @ topics.T, products)
+
+
+@dataclass(frozen=True)
 class FactorModel(TopicModel):
     """Topics against which a sentence is weighed by penalised non-negative least squares."""
 
+    penalty: Penalty = Penalty()
+
     def with_weights(self, corpus: DataFrame) -> DataFrame:
-        return self._weighed_by(_sentence_weights, corpus)
+        return self._weighed_by(self.penalty.sentence_weights, corpus)
+
+    def objective(self, matrix: SentenceMatrix) -> float:
+        """What the fit minimises, for these topics and the best sentence weights."""
+        return _Sums.over(matrix, self.matrix, self.penalty).objective(matrix, self.matrix, self.penalty)
 
 
-def stored_topics(topic_terms: DataFrame, vocabulary: Vocabulary) -> FactorModel:
+def stored_topics(topic_terms: DataFrame, vocabulary: Vocabulary, penalty: Penalty = Penalty()) -> FactorModel:
     """The model given by a table of `topic`, `term` and `weight`. Terms outside the vocabulary are ignored."""
     topics = topic_numbers(topic_terms)
-    known = lookup_join(topic_terms, vocabulary.table.select("term", "term_id"), "term")
-    cells = known.groupBy("topic", "term_id").agg(F.max("weight").alias("weight")).toArrow()
-    matrix = np.zeros((len(topics), len(vocabulary.terms)))
-    matrix[np.searchsorted(topics, cells["topic"]), cells["term_id"].to_numpy()] = cells["weight"]
-    return FactorModel(vocabulary, "tfidf", topics, matrix)
+    return FactorModel(vocabulary, "tfidf", topics, topic_matrix(topic_terms, topics, vocabulary), penalty)
 
 
 def fit_nmf(
@@ -56,20 +89,22 @@ def fit_nmf(
     topic_count: int = TOPIC_COUNT,
     seed: int = SEED,
     tolerance: float = 1e-4,
-    max_passes: int = 100,
+    max_passes: int = 1000,
+    penalty: Penalty = Penalty(),
 ) -> FactorModel:
     """Alternate between W and H until a pass lowers the objective by less than `tolerance` of it."""
     check_topic_count(topic_count)
     topics = _starting_topics(matrix.vocabulary.doc_counts, topic_count, seed)
     objective = np.inf
-    for pass_number in range(max_passes if topics.size else 0):
-        sums = _Sums.over(matrix, topics)
-        previous, objective = objective, sums.squared_error(matrix, topics) / 2 + sums.penalties(topics)
+    for pass_number in steps_until_converged("NMF", max_passes) if topics.size else ():
+        sums = _Sums.over(matrix, topics, penalty)
+        previous, objective = objective, sums.objective(matrix, topics, penalty)
         logger.info("NMF pass %d: objective %.6g", pass_number, objective)
-        topics = _balanced(_best_factor(sums.gram, sums.products).T, sums)
-        if previous - objective <= tolerance * objective:
+        topics = _balanced(penalty.best_factor(sums.gram, sums.products).T, sums, penalty)
+        if previous - objective <= tolerance * max(objective, tolerance * matrix.squared_norm):
             break
-    return FactorModel(matrix.vocabulary, matrix.weighting, list(range(topic_count)), topics.round(_WEIGHT_DECIMALS))
+    numbers = list(range(topic_count))
+    return FactorModel(matrix.vocabulary, matrix.weighting, numbers, topics.round(_WEIGHT_DECIMALS), penalty)
 
 
 def explained_share(matrix: SentenceMatrix, topics: np.ndarray) -> float:
@@ -78,7 +113,7 @@ def explained_share(matrix: SentenceMatrix, topics: np.ndarray) -> float:
         return 0.0
     # At this length the penalties hardly matter, so models of any scale are judged alike.
     topics = 1000 * topics / np.maximum(np.linalg.norm(topics, axis=1, keepdims=True), NEGLIGIBLE_WEIGHT)
-    return 1 - _Sums.over(matrix, topics).squared_error(matrix, topics) / matrix.squared_norm
+    return 1 - _Sums.over(matrix, topics, Penalty()).squared_error(matrix, topics) / matrix.squared_norm
 
 
 @dataclass(frozen=True)
@@ -90,36 +125,27 @@ class _Sums:
     totals: np.ndarray
 
     @classmethod
-    def over(cls, matrix: SentenceMatrix, topics: np.ndarray) -> "_Sums":
+    def over(cls, matrix: SentenceMatrix, topics: np.ndarray, penalty: Penalty) -> "_Sums":
         topic_count, width = topics.shape
-        stacked = matrix.add_up(_stacked_sums, topics, line_count=width + topic_count + 1)
+        stacked = matrix.add_up(partial(_stacked_sums, penalty), topics, line_count=width + topic_count + 1)
         return cls(stacked[:width], stacked[width:-1], stacked[-1])
 
     def squared_error(self, matrix: SentenceMatrix, topics: np.ndarray) -> float:
         reproduced = 2 * np.sum(self.products.T * topics) - np.sum(self.gram * (topics @ topics.T))
         return float(matrix.squared_norm - reproduced)
 
-    def penalties(self, topics: np.ndarray) -> float:
-        squares = np.trace(self.gram) + np.sum(topics**2)
-        return float(L1_PENALTY * (self.totals.sum() + topics.sum()) + L2_PENALTY / 2 * squares)
+    def objective(self, matrix: SentenceMatrix, topics: np.ndarray, penalty: Penalty) -> float:
+        entries, squares = self.totals.sum() + topics.sum(), np.trace(self.gram) + np.sum(topics**2)
+        return float(self.squared_error(matrix, topics) / 2 + penalty.l1 * entries + penalty.l2 / 2 * squares)
 
 
-def _stacked_sums(sentences: SparseRows, copies: np.ndarray, topics: np.ndarray) -> np.ndarray:
-    weights = _sentence_weights(sentences, topics)
+def _stacked_sums(penalty: Penalty, sentences: SparseRows, copies: np.ndarray, topics: np.ndarray) -> np.ndarray:
+    weights = penalty.sentence_weights(sentences, topics)
     counted = weights.T * copies
     products = sentences.sum_by_column(sentences.values * counted[:, sentences.rows])
     return np.vstack([products, counted @ weights, counted.sum(axis=1)])
 
 
-def _sentence_weights(sentences: SparseRows, topics: np.ndarray) -> np.ndarray:
-    return _best_factor(topics @ topics.T, sentences.sum_by_row(sentences.values * topics[:, sentences.columns]))
-
-
-def _best_factor(other_gram: np.ndarray, products: np.ndarray) -> np.ndarray:
-    """One factor's rows, given the other factor's Gram matrix and its products with X."""
-    return solve_nonnegative(other_gram + L2_PENALTY * np.eye(len(other_gram)), products - L1_PENALTY)
-
-
 def _starting_topics(doc_counts: np.ndarray, topic_count: int, seed: int) -> np.ndarray:
     """Faint noise, with one of the most widespread terms standing out in each topic."""
     topics = np.random.default_rng(seed).uniform(0, 0.1, (topic_count, len(doc_counts)))
@@ -128,12 +154,14 @@ def _starting_topics(doc_counts: np.ndarray, topic_count: int, seed: int) -> np.
     return topics
 
 
-def _balanced(topics: np.ndarray, sums: _Sums) -> np.ndarray:
+def _balanced(topics: np.ndarray, sums: _Sums, penalty: Penalty) -> np.ndarray:
     """Rescale each topic to where the penalties are least; W takes the inverse scale in the next pass.
 
     The product WH does not change, and alternating alone would need hundreds of passes to get there.
     """
+    if not penalty.alpha:
+        return topics
     scales = np.geomspace(1 / 16, 16, 2001)[:, None]
     linear = scales * topics.sum(axis=1) + sums.totals / scales
     squared = scales**2 * np.sum(topics**2, axis=1) + sums.gram.diagonal() / scales**2
-    return topics * scales[np.argmin(L1_PENALTY * linear + L2_PENALTY / 2 * squared, axis=0)]
+    return topics * scales[np.argmin(penalty.l1 * linear + penalty.l2 / 2 * squared, axis=0)]

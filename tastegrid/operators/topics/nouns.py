@@ -6,9 +6,7 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.feature import Word2Vec
 from pyspark.ml.fpm import FPGrowth
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,15 +14,16 @@ from tastegrid.functions import text
 from tastegrid.functions.stars import if_on_scale
 from tastegrid.functions.ties import comparable
 from tastegrid.operators.topics.model import SEED
+from tastegrid.operators.topics.sentence_matrix import SentenceMatrix, SparseRows
 from tastegrid.operators.topics.vocabulary import Vocabulary, distinct_sentences, without_stop_terms
 from tastegrid.scale.joins import lookup_join
 from tastegrid.scale.ranking import top_k
-from tastegrid.scale.scratch import materialize, materialize_counted
+from tastegrid.scale.scratch import materialize
 
 _RELATED_SCHEMA = "noun string, rank int, related_noun string, similarity double"
 
-# Word2Vec trains a copy per partition and averages them, so each needs this many sentences to learn from.
-_SENTENCES_PER_TRAINER = 20_000
+# The sketch of the co-occurrence matrix is this many times wider than the word vectors.
+_OVERSAMPLING = 4
 
 
 def signature_terms(sentences: DataFrame, stop_words: DataFrame, k: int = 5) -> DataFrame:
@@ -64,28 +63,46 @@ def frequent_term_sets(corpus: DataFrame, vocabulary: Vocabulary, min_support: f
     )
 
 
-def related_terms(corpus: DataFrame, vocabulary: Vocabulary, k: int = 5, seed: int = SEED) -> DataFrame:
-    """Each vocabulary term's `k` closest others by the cosine of their Word2Vec vectors."""
-    spark = corpus.sparkSession
-    contexts, context_count = materialize_counted(_known_terms(corpus, vocabulary).where("size(terms) > 1"))
-    if context_count == 0:
-        return spark.createDataFrame([], _RELATED_SCHEMA)
-    trainers = min(spark.sparkContext.defaultParallelism, math.ceil(context_count / _SENTENCES_PER_TRAINER))
-    learner = Word2Vec(inputCol="terms", vectorSize=32, minCount=1, maxIter=3, numPartitions=trainers, seed=seed)
-    vectors = learner.fit(contexts).getVectors().select("word", vector_to_array("vector").alias("vector"))
+def term_vectors(corpus: DataFrame, vocabulary: Vocabulary, size: int = 16, seed: int = SEED) -> np.ndarray:
+    """A vector per term from the company that it keeps; zero for a term that always stands alone.
+
+    They are the main factors of how much more often terms meet in a sentence than chance would have it. One
+    pass multiplies the co-occurrence matrix by random signs without ever listing pairs of terms, and that
+    narrow sketch is factorised (Halko, Martinsson and Tropp, 2011). All sums are whole numbers, so the result
+    does not depend on the partitioning.
+    """
+    doc_counts = vocabulary.doc_counts
+    signs = np.random.default_rng(seed).choice([-1, 1], (_OVERSAMPLING * size, len(doc_counts)))
+    probes = np.vstack([np.ones(len(doc_counts)), signs * np.rint(8 * np.sqrt(doc_counts.max(initial=1) / doc_counts))])
+    with_itself = SentenceMatrix(corpus, vocabulary, "counts").add_up(_company, probes, line_count=len(doc_counts))
+    company = with_itself - (probes * doc_counts).T
+    meetings = company[:, 0]
+    by_chance = np.outer(meetings, probes @ meetings) / max(1, meetings.sum())
+    surprise = (company - by_chance) / np.sqrt(np.maximum(meetings, 1))[:, None]
+    return surprise @ np.linalg.eigh(surprise.T @ surprise).eigenvectors[:, -size:]
+
 
+def _company(sentences: SparseRows, copies: np.ndarray, probes: np.ndarray) -> np.ndarray:
+    """For each term, the sum of the probes' entries over all terms of all its sentences."""
+    per_sentence = sentences.sum_by_row(probes[:, sentences.columns]).T * copies
+    return sentences.sum_by_column(per_sentence[:, sentences.rows])
+
+
+def related_terms(corpus: DataFrame, vocabulary: Vocabulary, k: int = 5, seed: int = SEED) -> DataFrame:
+    """Each vocabulary term's `k` closest others by the cosine of their `term_vectors`."""
+    spark, vectors = corpus.sparkSession, term_vectors(corpus, vocabulary, seed=seed)
+    lengths = np.linalg.norm(vectors, axis=1)
+    placed = np.flatnonzero(lengths)
     # The vocabulary bounds the model, so every task can hold it and rank its own share of the terms.
-    model = vectors.toArrow().sort_by("word")
-    matrix = np.array(model["vector"].to_pylist())
     shared = spark.sparkContext.broadcast(
-        (model["word"].to_numpy(), matrix / np.linalg.norm(matrix, axis=1, keepdims=True))
+        (np.array(vocabulary.terms, object)[placed], vectors[placed] / lengths[placed, None])
     )
 
     def closest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, directions = shared.value
         for batch in batches:
             for i in batch["id"].to_pylist():
-                cosines = directions @ directions[i]
+                cosines = (directions @ directions[i]).round(12)
                 nearest = np.argpartition(-cosines, min(k, len(words) - 1))[: k + 1]
                 nearest = nearest[np.lexsort((nearest, -cosines[nearest]))]
                 best = nearest[nearest != i][:k]
@@ -93,4 +110,4 @@ def related_terms(corpus: DataFrame, vocabulary: Vocabulary, k: int = 5, seed: i
                 columns = [[words[i]] * len(best), ranks, words[best], cosines[best]]
                 yield pa.record_batch(columns, ["noun", "rank", "related_noun", "similarity"])
 
-    return spark.range(model.num_rows).mapInArrow(closest, _RELATED_SCHEMA)
+    return spark.range(len(placed)).mapInArrow(closest, _RELATED_SCHEMA)

@@ -30,6 +30,12 @@ class SparseRows:
         rows = np.repeat(np.arange(len(indices)), indices.value_lengths().to_numpy())
         return cls((len(indices), width), rows, indices.flatten().to_numpy(), values.flatten().to_numpy())
 
+    def only(self, kept: np.ndarray) -> "SparseRows":
+        """The rows for which `kept` is true, numbered anew."""
+        entries, numbers = kept[self.rows], np.cumsum(kept) - 1
+        shape = int(kept.sum()), self.shape[1]
+        return SparseRows(shape, numbers[self.rows[entries]], self.columns[entries], self.values[entries])
+
     def sum_by_row(self, amounts: np.ndarray) -> np.ndarray:
         """Add up a topics-by-entries array into a rows-by-topics one."""
         return _sum_by(self.rows, amounts, self.shape[0])
@@ -51,7 +57,7 @@ BatchSummary = Callable[[SparseRows, np.ndarray, np.ndarray], np.ndarray]
 
 
 class SentenceMatrix:
-    """X, stored once as its distinct rows and how often each occurs."""
+    """X, stored once as its distinct rows and how often each occurs. `covered_count` sentences have a term."""
 
     def __init__(self, corpus: DataFrame, vocabulary: Vocabulary, weighting: Weighting) -> None:
         self.vocabulary = vocabulary
@@ -59,8 +65,10 @@ class SentenceMatrix:
         self._rows, found = materialize_measured(
             vocabulary.vectorize(corpus, weighting).groupBy(*sparse_entries("vector")).count(),
             squared_norm=F.expr("coalesce(sum(count * aggregate(values, 0D, (sum, x) -> sum + x * x)), 0)"),
+            covered_count=F.expr("coalesce(sum(if(size(values) > 0, count, 0)), 0)"),
         )
         self.squared_norm: float = found["squared_norm"]
+        self.covered_count: int = found["covered_count"]
 
     def add_up(self, summarize: BatchSummary, topics: np.ndarray, line_count: int) -> np.ndarray:
         """One pass: the sum over all batches of what `summarize` returns, which has `line_count` lines."""

@@ -20,13 +20,13 @@ from tastegrid.operators.places.restaurants import choose_restaurants, locate_re
 from tastegrid.operators.scoring.satisfaction import LIST_LENGTH
 from tastegrid.operators.topics.fitting import ModelSpec
 from tastegrid.operators.topics.vocabulary import VocabularyLimits, with_terms
-from tastegrid.plans.mining import mine_reviews, draft_scored
+from tastegrid.plans.mining import draft_scored, mine_reviews
 from tastegrid.plans.recommendation import top_lists
 from tastegrid.plans.selection import DEFAULT_CUISINE, DEFAULT_LOCATION
 from tastegrid.plans.topics import with_fitted_topics, with_stored_topics
 from tastegrid.scale.scratch import scratch_scope
-from tastegrid.sources import files, schemas
-from tastegrid.sources.tables import DraftWriter, input_path, latest_version, publish, read_table, write_draft
+from tastegrid.sources import schemas
+from tastegrid.sources.tables import DraftWriter, identity, input_path, latest_version, publish, read_table, write_draft
 
 STAGES = ["restaurants", "reviews", "sentences", "aspects", "recommendations"]
 
@@ -62,7 +62,7 @@ class RunInputs:
 
 @dataclass(frozen=True)
 class RunSettings:
-    """`mapping` applies to stored topics, `model` to fitted ones."""
+    """`mapping` applies to stored topics, `model` to fitted ones. The model's penalty applies to both."""
 
     cuisine: str = DEFAULT_CUISINE
     location: str = DEFAULT_LOCATION
@@ -133,7 +133,7 @@ def _run_stages(spark: SparkSession, inputs: RunInputs, output: str, settings: R
     sentences = stage("sentences", mine_reviews, reviews, lexicon, stop_words, write=draft_scored)
     yield sentences
     if topic_terms:
-        options = {"mapping": settings.mapping, "limits": settings.limits}
+        options = {"mapping": settings.mapping, "limits": settings.limits, "penalty": settings.model.penalty}
         aspects = stage("aspects", _apply_topics, sentences, stop_words, topic_terms, **options)
     else:
         options = {"model_folder": f"{output}/model", "spec": settings.model, "limits": settings.limits}
@@ -155,7 +155,7 @@ def _refit_topics(sentences: DataFrame, stop_words: DataFrame, **options: Any) -
 
 
 def _open(spark: SparkSession, path: str, required: Sequence[str]) -> Table:
-    return Table(read_table(spark, path, required), files.fingerprint(spark, path))
+    return Table(read_table(spark, path, required), identity(spark, path))
 
 
 def _ensure_stage(
@@ -178,4 +178,4 @@ def _ensure_stage(
             rows = build(*(source.rows for source in sources), **options)
             version = publish(spark, write(rows, table), {"recipe": recipe})
     rows = schemas.require_columns(version.read(spark), _STAGE_COLUMNS[name], table)
-    return Stage(rows, files.fingerprint(spark, version.path), name, reused)
+    return Stage(rows, version.identity, name, reused)

@@ -1,22 +1,43 @@
-"""The topic jobs: fit new topics to sentences' nouns, or apply stored ones."""
+"""The topic jobs: fit new topics to sentences' nouns, compare settings, or apply stored topics and saved models."""
 
+import logging
 from collections.abc import Mapping, Sequence
+from dataclasses import asdict
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tastegrid.functions import text
 from tastegrid.functions.aspects import STORED_TOPIC_ASPECTS, AspectMapping
 from tastegrid.operators.topics.fitting import ModelSpec, fit_topics
 from tastegrid.operators.topics.model import TopicModel
 from tastegrid.operators.topics.naming import SEED_WORDS, aspects_from_seed_words
-from tastegrid.operators.topics.nmf import stored_topics
-from tastegrid.operators.topics.reports import top_terms
-from tastegrid.operators.topics.vocabulary import Vocabulary, VocabularyLimits, build_corpus, with_documents
+from tastegrid.operators.topics.nmf import Penalty, fit_nmf, stored_topics
+from tastegrid.operators.topics.saving import SavedModel, load_model, save_model
+from tastegrid.operators.topics.sentence_matrix import SentenceMatrix
+from tastegrid.operators.topics.vocabulary import (
+    Vocabulary,
+    VocabularyLimits,
+    build_corpus,
+    distinct_sentences,
+    with_documents,
+    with_terms,
+)
 from tastegrid.scale.scratch import scratch_scope
 from tastegrid.sources import schemas
 from tastegrid.sources.tables import read_table, write_table
 
+logger = logging.getLogger(__name__)
+
+
+class Setting(NamedTuple):
+    """What can be tuned about a non-negative topic model."""
+
+    limits: VocabularyLimits = VocabularyLimits()
+    penalty: Penalty = Penalty()
+
 
 class FittedTopics(NamedTuple):
     """The stored topics, and the stored sentences with their topic weights."""
@@ -25,23 +46,17 @@ class FittedTopics(NamedTuple):
     sentences: DataFrame
 
 
-def store_model(model: TopicModel, output: str) -> DataFrame:
-    """Write `vocabulary`, `topic_terms` and, for people to read, `top_terms`. Returns `topic_terms`."""
-    write_table(model.vocabulary.table, f"{output}/vocabulary")
-    topic_terms = write_table(model.topic_terms(), f"{output}/topic_terms")
-    write_table(top_terms(topic_terms, model.vocabulary), f"{output}/top_terms")
-    return topic_terms
-
-
 def with_stored_topics(
     corpus: DataFrame,
     stop_words: DataFrame,
     topic_terms: DataFrame,
     mapping: AspectMapping = STORED_TOPIC_ASPECTS,
     limits: VocabularyLimits = VocabularyLimits(),
+    penalty: Penalty = Penalty(),
 ) -> DataFrame:
     """The sentences of a corpus with their heaviest stored `topic` and its `aspect`."""
-    return _with_aspects(corpus, stored_topics(topic_terms, Vocabulary.fit(corpus, stop_words, limits)), mapping)
+    model = stored_topics(topic_terms, Vocabulary.fit(corpus, stop_words, limits), penalty)
+    return _with_aspects(corpus, model, mapping).drop("weight")
 
 
 def with_fitted_topics(
@@ -54,12 +69,24 @@ def with_fitted_topics(
 ) -> DataFrame:
     """Like `with_stored_topics`, with topics that are fitted, stored, and named by `seed_words`."""
     model = fit_topics(corpus, Vocabulary.fit(corpus, stop_words, limits), spec)
-    store_model(model, model_folder)
-    return _with_aspects(corpus, model, aspects_from_seed_words(model, seed_words))
+    mapping = aspects_from_seed_words(model, seed_words)
+    save_model(model, model_folder, mapping)
+    return _with_aspects(corpus, model, mapping).drop("weight")
+
+
+def with_saved_topics(sentences: DataFrame, saved: SavedModel) -> DataFrame:
+    """Add the `known_count` of saved terms among the `nouns`, the heaviest `topic`, its `weight` and `aspect`.
+
+    Nothing is refitted or shuffled, so no sentence affects another.
+    """
+    known_count = F.size(text.among("terms", saved.model.vocabulary.terms)).cast("bigint")
+    return _with_aspects(with_terms(sentences).withColumn("known_count", known_count), *saved)
 
 
 def _with_aspects(corpus: DataFrame, model: TopicModel, mapping: AspectMapping) -> DataFrame:
-    sentences = model.with_heaviest_topic(corpus).drop("terms", "topic_weights", "weight")
+    if not model.vocabulary.terms:
+        logger.warning("the vocabulary is empty, so no sentence gets an aspect; lower its least sentence count")
+    sentences = model.with_heaviest_topic(corpus).drop("terms", "topic_weights")
     return sentences.withColumn("aspect", mapping.aspect_of(F.col("topic")))
 
 
@@ -77,7 +104,7 @@ def run_topic_modelling(
     corpus = build_corpus(read_table(spark, sentences, schemas.NOUN_SENTENCE_COLUMNS))
     model = fit_topics(corpus, Vocabulary.fit(corpus, stops, limits), spec)
     described = with_documents(model.with_heaviest_topic(corpus)).drop("terms")
-    return FittedTopics(store_model(model, output), write_table(described, f"{output}/topic_sentences"))
+    return FittedTopics(save_model(model, output), write_table(described, f"{output}/topic_sentences"))
 
 
 @scratch_scope()
@@ -89,9 +116,62 @@ def run_aspect_assignment(
     output: str,
     mapping: AspectMapping = STORED_TOPIC_ASPECTS,
     limits: VocabularyLimits = VocabularyLimits(),
+    penalty: Penalty = Penalty(),
 ) -> DataFrame:
     """Write `aspects`: the sentences with a stored topic and its aspect, ready for the recommender."""
     stops = read_table(spark, stop_words, schemas.STOP_WORD_COLUMNS)
     topics = read_table(spark, topic_terms, schemas.TOPIC_TERM_COLUMNS)
     corpus = build_corpus(read_table(spark, sentences, schemas.NOUN_SENTENCE_COLUMNS))
-    return write_table(with_stored_topics(corpus, stops, topics, mapping, limits), f"{output}/aspects")
+    return write_table(with_stored_topics(corpus, stops, topics, mapping, limits, penalty), f"{output}/aspects")
+
+
+@scratch_scope()
+def save_stored_topics(
+    spark: SparkSession,
+    sentences: str,
+    stop_words: str,
+    topic_terms: str,
+    model: str,
+    mapping: AspectMapping = STORED_TOPIC_ASPECTS,
+    limits: VocabularyLimits = VocabularyLimits(),
+    penalty: Penalty = Penalty(),
+) -> None:
+    """Save an editor's topics as a model, with the vocabulary and idf of the given sentences."""
+    stops = read_table(spark, stop_words, schemas.STOP_WORD_COLUMNS)
+    topics = read_table(spark, topic_terms, schemas.TOPIC_TERM_COLUMNS)
+    corpus = with_terms(distinct_sentences(read_table(spark, sentences, schemas.NOUN_SENTENCE_COLUMNS)))
+    save_model(stored_topics(topics, Vocabulary.fit(corpus, stops, limits), penalty), model, mapping)
+
+
+def apply_saved_model(spark: SparkSession, sentences: str, model: str, output: str) -> DataFrame:
+    """Write `aspects`: the sentences with the topic and aspect that a saved model gives them."""
+    saved = load_model(spark, model)
+    distinct = distinct_sentences(read_table(spark, sentences, schemas.NOUN_SENTENCE_COLUMNS))
+    return write_table(with_saved_topics(distinct, saved), f"{output}/aspects")
+
+
+@scratch_scope()
+def tune_topics(
+    spark: SparkSession, sentences: str, stop_words: str, output: str, settings: Mapping[str, Setting]
+) -> DataFrame:
+    """Fit and save a model under `models/<name>` for each setting, and write `settings` to compare them.
+
+    That table has each setting's values, its `term_count`, how many sentences it covers, and its `objective`.
+    Returns the topics of all settings, with those columns.
+    """
+    stops = read_table(spark, stop_words, schemas.STOP_WORD_COLUMNS)
+    corpus = build_corpus(read_table(spark, sentences, schemas.NOUN_SENTENCE_COLUMNS), keep=[])
+    summaries, topics = [], []
+    for name, (limits, penalty) in settings.items():
+        matrix = SentenceMatrix(corpus, Vocabulary.fit(corpus, stops, limits), "tfidf")
+        model, term_count = fit_nmf(matrix, penalty=penalty), len(matrix.vocabulary.terms)
+        if not term_count:
+            logger.warning("setting %r leaves the vocabulary empty", name)
+        found = {"term_count": term_count, "covered_count": matrix.covered_count, "objective": model.objective(matrix)}
+        summary = {"setting": name, **asdict(limits), **asdict(penalty), **found}
+        columns = {column: F.lit(value) for column, value in summary.items()}
+        columns["covered_count"] = columns["covered_count"].cast("bigint")
+        summaries.append(spark.range(1, numPartitions=1).withColumns(columns).drop("id"))
+        topics.append(save_model(model, f"{output}/models/{name}").withColumns(columns))
+    write_table(reduce(DataFrame.union, summaries), f"{output}/settings")
+    return reduce(DataFrame.union, topics)

@@ -6,15 +6,26 @@ from pyspark.sql import functions as F
 from tastegrid.functions.aspects import STORED_TOPIC_ASPECTS
 from tastegrid.operators.topics import naming, nouns, reports
 from tastegrid.operators.topics.fitting import ModelSpec, compare_models, fit_topics
-from tastegrid.operators.topics.nmf import FactorModel, stored_topics
+from tastegrid.operators.topics.nmf import FactorModel, Penalty, stored_topics
+from tastegrid.operators.topics.saving import save_model
 from tastegrid.operators.topics.vocabulary import (
     Vocabulary,
+    VocabularyLimits,
     build_corpus,
     distinct_sentences,
     with_documents,
     with_terms,
 )
-from tastegrid.plans.topics import FittedTopics, run_aspect_assignment, run_topic_modelling, store_model
+from tastegrid.plans.mining import run_mining
+from tastegrid.plans.topics import (
+    FittedTopics,
+    Setting,
+    apply_saved_model,
+    run_aspect_assignment,
+    run_topic_modelling,
+    save_stored_topics,
+    tune_topics,
+)
 from tastegrid.scale.scratch import materialize, scratch_folder
 from tastegrid.sources.schemas import SENTENCE_KEY
 from tastegrid.sources.tables import input_path, read_input, read_inputs
@@ -27,6 +38,12 @@ COMPARED_MODELS = [
     ModelSpec("lda", 10),
 ]
 
+COMPARED_SETTINGS = {
+    "default": Setting(),
+    "wide": Setting(VocabularyLimits(min_sentences=5), Penalty(l1_ratio=0.0)),
+    "narrow": Setting(VocabularyLimits(min_sentences=5, max_share=0.0625, max_terms=100), Penalty(1.0, 0.75)),
+}
+
 
 def _corpus(spark: SparkSession, data_dir: str, *keep: str) -> tuple[DataFrame, Vocabulary]:
     sentences, stop_words = read_inputs(spark, data_dir, "noun_sentences", "stop_words")
@@ -133,7 +150,7 @@ def model_review_topics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def nmf_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten non-negative topics fitted to the TF-IDF matrix, as stored."""
-    return store_model(fit_topics(*_corpus(spark, data_dir)), scratch_folder(spark))
+    return save_model(fit_topics(*_corpus(spark, data_dir)), scratch_folder(spark))
 
 
 def lda_topics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -151,6 +168,23 @@ def choose_topic_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return compare_models(*_corpus(spark, data_dir), COMPARED_MODELS)
 
 
+def tune_topic_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The topics that a default, a wide and a narrow setting learn, with each one's coverage and objective."""
+    inputs = [input_path(data_dir, name) for name in ("noun_sentences", "stop_words")]
+    fitted = tune_topics(spark, *inputs, scratch_folder(spark), COMPARED_SETTINGS)
+    return fitted.select("setting", "topic", "term", "weight", "covered_count", "objective")
+
+
+def apply_saved_topic_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Topics and aspects of the reviews' sentences, from a saved model that has never seen those reviews."""
+    model, output = scratch_folder(spark), scratch_folder(spark)
+    training = [input_path(data_dir, name) for name in ("noun_sentences", "stop_words", "topic_terms")]
+    save_stored_topics(spark, *training, model)
+    run_mining(spark, *(input_path(data_dir, name) for name in ("reviews", "lexicon", "stop_words")), output)
+    assigned = apply_saved_model(spark, f"{output}/sentences", model, output)
+    return assigned.select(*SENTENCE_KEY, "known_count", "topic", "aspect", "weight")
+
+
 def signature_nouns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five terms that set each business apart, such as signature dishes, and how well they score."""
     return nouns.signature_terms(*read_inputs(spark, data_dir, "noun_sentences", "stop_words"))

@@ -12,10 +12,10 @@ def tfidf_matrix(data_dir: str) -> pd.DataFrame:
     return cells.pivot(index=["review_id", "sentence_idx"], columns="term", values="weight").fillna(0)
 
 
-def topic_weights(x: pd.DataFrame, topics: pd.DataFrame) -> pd.DataFrame:
+def topic_weights(x: pd.DataFrame, topics: pd.DataFrame, l1: float = 0.05, l2: float = 0.05) -> pd.DataFrame:
     """Sentences by topics, by coordinate descent until nothing moves."""
     h = topics.reindex(columns=x.columns).fillna(0).to_numpy()
-    gram, products = h @ h.T + 0.05 * np.eye(len(h)), x.to_numpy() @ h.T - 0.05
+    gram, products = h @ h.T + l2 * np.eye(len(h)), x.to_numpy() @ h.T - l1
     w, before = np.zeros_like(products), np.ones_like(products)
     while np.abs(w - before).max() > 1e-14:
         before = w.copy()
@@ -35,7 +35,7 @@ def heaviest_topics(weights: pd.DataFrame) -> pd.Series:
     return tied.iloc[:, ::-1].idxmax(axis=1).rename("topic")
 
 
-def nmf_objective(x: pd.DataFrame, topics: pd.DataFrame) -> float:
-    w, h = topic_weights(x, topics).to_numpy(), topics.reindex(columns=x.columns).fillna(0).to_numpy()
-    penalties = sum(0.05 * factor.sum() + 0.025 * (factor**2).sum() for factor in (w, h))
+def nmf_objective(x: pd.DataFrame, topics: pd.DataFrame, l1: float = 0.05, l2: float = 0.05) -> float:
+    w, h = topic_weights(x, topics, l1, l2).to_numpy(), topics.reindex(columns=x.columns).fillna(0).to_numpy()
+    penalties = sum(l1 * factor.sum() + l2 / 2 * (factor**2).sum() for factor in (w, h))
     return 0.5 * ((x.to_numpy() - w @ h) ** 2).sum() + penalties

@@ -1,3 +1,6 @@
+import re
+from collections import Counter
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -5,14 +8,20 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from hypothesis.extra.numpy import arrays
 
+from tastegrid import cli
 from tastegrid.functions.aspects import STORED_TOPIC_ASPECTS
 from tastegrid.operators.topics.fitting import ModelSpec, compare_models, fit_topics
+from tastegrid.operators.topics.lda import DirichletModel, fit_lda
 from tastegrid.operators.topics.naming import aspects_from_seed_words
-from tastegrid.operators.topics.nmf import stored_topics
+from tastegrid.operators.topics.nmf import fit_nmf, stored_topics
 from tastegrid.operators.topics.nnls import solve_nonnegative
 from tastegrid.operators.topics.nouns import related_terms
+from tastegrid.operators.topics.sentence_matrix import SentenceMatrix
 from tastegrid.operators.topics.vocabulary import Vocabulary, VocabularyLimits, build_corpus
-from tastegrid.queries import topics, topics_sql
+from tastegrid.plans.topics import apply_saved_model
+from tastegrid.queries import text_sql, topics, topics_sql
+from tastegrid.scale.convergence import NotConvergedError
+from tastegrid.sources.tables import MARKER, input_path, read_table
 from tests.brute_force import heaviest_topics, nmf_objective, stored_topic_weights, tfidf_matrix, topic_weights
 from tests.building import STOP_WORDS, TOPIC_TERMS, table
 from tests.comparing import assert_same_rows, rows, run_sql, to_pandas
@@ -186,3 +195,85 @@ def test_the_planted_number_of_topics_is_chosen(themed):
 def test_related_terms_share_a_theme(themed):
     related = rows(related_terms(*themed, k=2), "noun", "related_noun")
     assert related == sorted((a, b) for words in THEMES.values() for a in words for b in words if a != b)
+
+
+def test_related_nouns_are_the_same_on_every_run_and_layout(spark, data_dir, fixed_partitions):
+    corpus = build_corpus(read_table(spark, input_path(data_dir, "noun_sentences")), keep=[])
+    vocabulary = Vocabulary.fit(corpus, read_table(spark, input_path(data_dir, "stop_words")))
+    first = rows(topics.related_nouns(spark, data_dir))
+    assert len(first) == 5 * len(vocabulary.terms)
+    assert all(first == rows(related_terms(corpus.repartition(parts), vocabulary)) for parts in (1, 7))
+
+
+@pytest.mark.parametrize("fit", [fit_nmf, fit_lda])
+def test_a_topic_fit_that_runs_out_of_passes_says_so(themed, fit):
+    with pytest.raises(NotConvergedError):
+        fit(SentenceMatrix(*themed, "counts"), 3, tolerance=1e-12, max_passes=1)
+
+
+def test_a_long_sentence_between_two_similar_topics_is_given_time_to_settle(spark):
+    corpus, vocabulary = corpus_of(spark, [["aa"] * 110 + ["bb"] * 90, []])
+    model = DirichletModel(vocabulary, "counts", [0, 1], np.array([[0.55, 0.45], [0.45, 0.55]]))
+    assert rows(model.with_weights(corpus), "sentence_idx", "topic_weights")[0][1][0] > 0.95
+
+
+def test_a_topic_without_seed_words_is_reported(spark, caplog):
+    _, vocabulary = corpus_of(spark, [["pizza"], ["gadget"]])
+    weights = [(0, "pizza", 1.0), (1, "gadget", 1.0), (1, "pizza", 0.001)]
+    assert aspects_from_seed_words(stored_topics(table(spark, TOPIC_TERMS, weights), vocabulary)).by_topic == {0: "food"}
+    assert "topics [1]" in caplog.text
+
+
+def test_one_of_the_compared_models_is_chosen(spark, tiny_dir):
+    compared = to_pandas(topics.choose_topic_count(spark, tiny_dir))
+    assert len(compared) == len(topics.COMPARED_MODELS) and compared.chosen.sum() == 1
+
+
+def test_each_setting_has_its_own_vocabulary_and_true_objective(spark, tiny_dir):
+    found = to_pandas(topics.tune_topic_model(spark, tiny_dir))
+    corpus = build_corpus(read_table(spark, input_path(tiny_dir, "noun_sentences")))
+    for name, (limits, penalty) in topics.COMPARED_SETTINGS.items():
+        vocabulary = Vocabulary.fit(corpus, read_table(spark, input_path(tiny_dir, "stop_words")), limits)
+        x = to_pandas(vocabulary.term_rows(corpus, "tfidf")).pivot(index=KEY, columns="term", values="weight").fillna(0)
+        own = found[found.setting == name]
+        fitted = own.pivot(index="topic", columns="term", values="weight")
+        assert fitted.shape == (10, x.shape[1]) and set(own.covered_count) == {len(x)}
+        assert own.objective.to_numpy() == pytest.approx(nmf_objective(x, fitted, penalty.l1, penalty.l2), rel=1e-6)
+
+
+def test_tuning_reports_a_setting_that_leaves_no_terms(spark, tiny_dir, tmp_path, caplog):
+    inputs = f"--sentences {input_path(tiny_dir, 'noun_sentences')} --stop-words {input_path(tiny_dir, 'stop_words')}"
+    cli.main(f"tune-topics strict=99999,0.5,10,0.2,1 {inputs} --output {tmp_path}".split())
+    assert rows(read_table(spark, f"{tmp_path}/settings")) == [("strict", 99999, 0.5, 10, 0.2, 1.0, 0, 0, 0.0)]
+    assert "'strict' leaves the vocabulary empty" in caplog.text
+
+
+@pytest.mark.parametrize("options", ["--kind lda", "--weighting counts --alpha 0.7 --l1-ratio 1"])
+def test_a_saved_model_reproduces_its_own_assignments(spark, tiny_dir, tmp_path, options):
+    sentences, model = input_path(tiny_dir, "noun_sentences"), str(tmp_path)
+    inputs = f"--sentences {sentences} --stop-words {input_path(tiny_dir, 'stop_words')}"
+    with pytest.raises(FileNotFoundError, match="no complete topic model"):
+        apply_saved_model(spark, sentences, model, model)
+
+    cli.main(f"fit-topics {inputs} --output {model} --topic-count 3 --min-sentences 3 --max-terms 40 {options}".split())
+    assert read_table(spark, f"{model}/vocabulary").count() == 40
+    columns = [*KEY, "topic", "weight"]
+    expected = read_table(spark, f"{model}/topic_sentences").select(*columns)
+    assert_same_rows(apply_saved_model(spark, sentences, model, model).select(*columns), expected)
+
+    next((tmp_path / "vocabulary").rglob(MARKER)).unlink()
+    with pytest.raises(FileNotFoundError, match="incomplete"):
+        apply_saved_model(spark, sentences, model, model)
+
+
+def test_new_reviews_are_weighed_with_the_saved_idf(spark, data_dir):
+    idf = to_pandas(run_sql(topics_sql.VOCABULARY, data_dir)).set_index("term").idf
+    nouns = to_pandas(run_sql(text_sql.EXTRACT_NOUNS, data_dir)).set_index(KEY).nouns
+    bags = [Counter(term for term in re.findall(r"\w\w+", line.lower()) if term in idf) for line in nouns]
+    counts = pd.DataFrame(bags, nouns.index).reindex(columns=idf.index).fillna(0)
+    x = (counts * idf).div(np.linalg.norm(counts * idf, axis=1).clip(1e-9), axis=0)
+    stored = to_pandas(run_sql("FROM topic_terms", data_dir)).pivot(index="topic", columns="term", values="weight")
+    weights = topic_weights(x, stored)
+    expected = {"known_count": counts.sum(axis=1), "topic": heaviest_topics(weights), "weight": weights.max(axis=1)}
+    expected = pd.DataFrame(expected).replace({"weight": {0: np.nan}}).reset_index()
+    assert_same_rows(topics.apply_saved_topic_model(spark, data_dir).drop("aspect"), expected)
