@@ -4,16 +4,19 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import fields
 from typing import Any
 
 from pyspark.sql import SparkSession
 
 from tastegrid.functions.aspects import AspectMapping
 from tastegrid.operators.topics.fitting import ModelSpec
+from tastegrid.operators.topics.nmf import Penalty
+from tastegrid.operators.topics.vocabulary import VocabularyLimits
 from tastegrid.plans import end_to_end, mining, recommendation, selection, topics, upkeep
 from tastegrid.queries.catalog import QUERIES
 from tastegrid.session import build_session
-from tastegrid.sources.tables import superseded_paths, write_table
+from tastegrid.sources.tables import latest_version, read_table, superseded_paths, write_table
 from tastegrid.streaming.jobs import STREAM_JOBS, run_stream
 
 
@@ -22,6 +25,16 @@ def _parse_mapping(text: str) -> AspectMapping:
     return AspectMapping({int(topic): aspect for topic, aspect in pairs})
 
 
+def _parse_setting(text: str) -> tuple[str, topics.Setting]:
+    name, values = text.split("=")
+    min_sentences, max_share, max_terms, alpha, l1_ratio = values.split(",")
+    limits = VocabularyLimits(int(min_sentences), float(max_share), int(max_terms))
+    return name, topics.Setting(limits, Penalty(float(alpha), float(l1_ratio)))
+
+
+# Parameters that are objects. Each of their fields is an argument of its own.
+_GROUPED = {"limits": VocabularyLimits, "penalty": Penalty}
+
 # Optional arguments, by the name of the parameter they set. Those left out keep the job's default.
 _OPTIONS: dict[str, dict[str, Any]] = {
     "cuisine": {"help": "regular expression for the categories"},
@@ -35,6 +48,16 @@ _OPTIONS: dict[str, dict[str, Any]] = {
     "topic_count": {"type": int, "help": "number of topics to fit"},
     "weighting": {"choices": ["tfidf", "counts"], "help": "term weighting"},
     "seed": {"type": int, "help": "seed of the topic model"},
+    "min_sentences": {"type": int, "help": "sentences that must hold a term of the vocabulary"},
+    "max_share": {"type": float, "help": "greatest share of the sentences that may hold a term"},
+    "max_terms": {"type": int, "help": "greatest size of the vocabulary"},
+    "alpha": {"type": float, "help": "strength of the penalty on topic and sentence weights"},
+    "l1_ratio": {"type": float, "help": "share of that penalty on the weights' sum rather than their squares"},
+    "tagger": {"metavar": "PATH", "help": "saved tagger that gives the word classes and lemmas"},
+    "by_location": {"action": "store_true", "help": "store the restaurants in a folder per location"},
+    "key": {"nargs": "+", "help": "columns in which only copies are equal; they are stored once"},
+    "keep": {"type": int, "help": "how many of the latest contents to retain"},
+    "state_partitions": {"type": int, "help": "tasks that share a new stream's state; fixed for its life"},
     "mapping": {"type": _parse_mapping, "help": "aspects of topics, such as 0=food,1=price; others are ambiance"},
     "list_length": {"type": int, "help": "recommendations per user"},
     "users": {"nargs": "+", "help": "only write the lists of these user ids"},
@@ -47,29 +70,61 @@ _OPTIONS: dict[str, dict[str, Any]] = {
 }
 
 
-def _fit_topics(spark: SparkSession, sentences: str, stop_words: str, output: str, **spec: Any) -> None:
+def _fit_topics(
+    spark: SparkSession,
+    sentences: str,
+    stop_words: str,
+    output: str,
+    limits: VocabularyLimits = VocabularyLimits(),
+    **spec: Any,
+) -> None:
     """Fit topics to the sentences' nouns, and store the model and each sentence's topic."""
-    topics.run_topic_modelling(spark, sentences, stop_words, output, ModelSpec(**spec))
+    topics.run_topic_modelling(spark, sentences, stop_words, output, ModelSpec(**spec), limits)
+
+
+def _tune_topics(spark: SparkSession, settings: list[tuple[str, topics.Setting]], **paths: str) -> None:
+    """Fit and save a topic model for each of several settings, and show how they compare."""
+    topics.tune_topics(spark, **paths, settings=dict(settings))
+    read_table(spark, f"{paths['output']}/settings").show(len(settings))
 
 
 def _run_all(spark: SparkSession, output: str, last_stage: str = end_to_end.STAGES[-1], **options: Any) -> None:
     """Go from raw businesses and reviews to recommendations, reusing the stages that are up to date."""
-    paths = {name: options.pop(name, None) for name in inspect.signature(end_to_end.RunInputs).parameters}
-    inputs, settings = end_to_end.RunInputs(**paths), end_to_end.RunSettings(**options)
+    inputs, model = end_to_end.RunInputs(**_take(options, end_to_end.RunInputs)), ModelSpec(**_take(options, ModelSpec))
+    settings = end_to_end.RunSettings(model=model, **options)
     end_to_end.describe_stages(end_to_end.run_end_to_end(spark, inputs, output, settings, last_stage)).show()
 
 
+def _look_up(spark: SparkSession, recommendations: str, users: list[str]) -> None:
+    """Print the stored lists of some users, without scoring or writing anything."""
+    for row in sorted(recommendation.look_up_lists(spark, recommendations, users).collect()):
+        print(*row, sep="\t")
+
+
 def _run_query(spark: SparkSession, name: str, data_dir: str, output: str) -> None:
     """Run one of the ready-made queries on a data folder and store its result."""
     write_table(QUERIES[name](spark, data_dir), output)
 
 
-def _list_superseded(spark: SparkSession, table: str) -> None:
+def _list_superseded(spark: SparkSession, table: str, **retention: int) -> None:
     """Print the version folders of a stored table that no job reads any more."""
-    for path in superseded_paths(spark, table):
+    for path in superseded_paths(spark, table, **retention):
         print(path)
 
 
+def _print_current(spark: SparkSession, table: str) -> None:
+    """Print the plain Parquet folder that holds a stored table's current content."""
+    version = latest_version(spark, table)
+    if version is None or not version.is_whole:
+        raise SystemExit(f"no single folder holds the content of {table}")
+    print(version.path)
+
+
+def _take(arguments: dict[str, Any], kind: type) -> dict[str, Any]:
+    """Remove and return the arguments that are fields of the dataclass `kind`."""
+    return {field.name: arguments.pop(field.name) for field in fields(kind) if field.name in arguments}
+
+
 def _summary(function: Callable) -> str:
     return inspect.getdoc(function).splitlines()[0]
 
@@ -91,25 +146,37 @@ def build_parser() -> argparse.ArgumentParser:
 
     market = "cuisine location radius min_points"
     raw_tables = "businesses gazetteer reviews"
-    command("run", _run_all, f"{raw_tables} lexicon stop_words output", f"topic_terms {market} list_length last_stage")
-    command("locate", selection.locate_from_csv, "business_csv gazetteer output", "radius min_points multiline")
-    command("select", selection.run_selection, f"{raw_tables} output", market)
+    tuning, fitting = "min_sentences max_share max_terms alpha l1_ratio", "kind topic_count weighting seed"
+    run_options = f"topic_terms {market} mapping {tuning} {fitting} list_length last_stage"
+    command("run", _run_all, f"{raw_tables} lexicon stop_words output", run_options)
+    locating = "radius min_points multiline by_location"
+    command("locate", selection.locate_from_csv, "business_csv gazetteer output", locating)
+    command("select", selection.run_selection, f"{raw_tables} output", f"{market} by_location")
     command("starter-words", mining.write_starter_words, "output")
-    command("mine", mining.run_mining, "reviews lexicon stop_words output")
-    command("fit-topics", _fit_topics, "sentences stop_words output", "kind topic_count weighting seed")
-    command("assign-aspects", topics.run_aspect_assignment, "sentences stop_words topic_terms output", "mapping")
+    command("train-tagger", mining.train_tagger, "tagged_sentences model")
+    command("tag", mining.run_tagging, "reviews model output")
+    command("mine", mining.run_mining, "reviews lexicon stop_words output", "tagger")
+    command("fit-topics", _fit_topics, "sentences stop_words output", f"{fitting} {tuning}")
+    tune = command("tune-topics", _tune_topics, "sentences stop_words output")
+    tune.add_argument("settings", nargs="+", type=_parse_setting, metavar=f"NAME={tuning.upper().replace(' ', ',')}")
+    edited_topics = "sentences stop_words topic_terms"
+    command("assign-aspects", topics.run_aspect_assignment, f"{edited_topics} output", f"mapping {tuning}")
+    command("save-topics", topics.save_stored_topics, f"{edited_topics} model", f"mapping {tuning}")
+    command("apply-topics", topics.apply_saved_model, "sentences model output")
     command("recommend", recommendation.run_recommender, "sentences output", "list_length users mapping")
+    command("lookup", _look_up, "recommendations").add_argument("users", nargs="+", metavar="USER")
     command("discover", recommendation.run_discovery, "sentences output", "list_length min_raters tolerance mapping")
     command("answer", recommendation.answer_requests, "requests restaurants sentences output", "list_length")
-    command("import", upkeep.import_table, "source table", "file_format schema")
+    command("import", upkeep.import_table, "source table", "file_format schema key")
     command("ingest-feed", upkeep.ingest_feed, "feed output")
     command("merge-feed", upkeep.merge_feed, "feed table")
     command("check-reviews", upkeep.check_reviews, "reviews businesses output")
     command("merge-changes", upkeep.merge_review_changes, "changes table")
-    command("refresh-sentences", mining.refresh_sentences, "changes lexicon stop_words output")
+    command("refresh-sentences", mining.refresh_sentences, "changes lexicon stop_words output", "tagger")
     command("refresh-recommendations", recommendation.refresh_recommendations, "sentences output", "list_length")
-    command("superseded", _list_superseded, "table")
-    stream = command("stream", run_stream, "data_dir output", "interval files_per_batch")
+    command("current", _print_current, "table")
+    command("superseded", _list_superseded, "table", "keep")
+    stream = command("stream", run_stream, "data_dir output", "interval files_per_batch state_partitions")
     stream.add_argument("name", choices=list(STREAM_JOBS))
     query = command("query", _run_query, "data_dir output")
     query.add_argument("name", choices=list(QUERIES), metavar="NAME", help="one of the queries below")
@@ -124,4 +191,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tastegrid").setLevel(logging.INFO)
     job = arguments.pop("job")
+    for name, kind in _GROUPED.items():
+        if given := _take(arguments, kind):
+            arguments[name] = kind(**given)
     job(build_session(), **arguments)

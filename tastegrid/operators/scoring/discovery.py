@@ -44,18 +44,28 @@ def recommend_unrated(
     The lists are exact by default. With a `tolerance` the shortlists shrink further: satisfactions are
     still true, but each may be up to that much below the exact list's at the same rank.
     """
-    candidates = matrix.businesses.where(F.col("audience") >= min_raters).select(
-        *matrix.business_key, "business_score"
-    )
+    return best_unrated(matrix, preference_weights(matrix), eligible_businesses(matrix, min_raters), k, tolerance)
+
+
+def eligible_businesses(matrix: RatingMatrix, min_raters: int = MIN_RATERS) -> DataFrame:
+    """The businesses with enough raters to be suggested."""
+    return matrix.businesses.where(F.col("audience") >= min_raters)
+
+
+def best_unrated(
+    matrix: RatingMatrix, users: DataFrame, candidates: DataFrame, k: int = LIST_LENGTH, tolerance: float = 0.0
+) -> DataFrame:
+    """`recommend_unrated` for any `users` with a `weight` and any `candidates` with a `business_score`."""
+    candidates = candidates.select(*matrix.business_key, "business_score")
     users, user_count = materialize_counted(
-        preference_weights(matrix)
-        .withColumn("total", sum_over_aspects("weight[{i}]"))
-        .select(*matrix.user_key, "visit_count", "weight", per_aspect("weight[{i}] / total").alias("share"))
+        users.withColumn("total", sum_over_aspects("weight[{i}]")).select(
+            *matrix.user_key, "visit_count", "weight", per_aspect("weight[{i}] / total").alias("share")
+        )
     )
     lists, allowance, candidate_count = [], _FIRST_ALLOWANCE, math.inf
     while True:
         offers, offered = _shortlisted_offers(users, user_count, candidates, matrix.market, k + allowance, tolerance)
-        picks = materialize(_best_unrated(offers, offered, matrix, k))
+        picks = materialize(_top_new_offers(offers, offered, matrix, k))
         # A short list is only in doubt if its user can have rated more candidates than were allowed for.
         in_doubt = users.where(F.least("visit_count", F.lit(candidate_count)) > allowance)
         users, user_count = materialize_counted(in_doubt.join(picks.where(F.col("rank") == k), matrix.user_key, "anti"))
@@ -73,7 +83,7 @@ def _new_to_someone(candidates: DataFrame, users: DataFrame, matrix: RatingMatri
     return candidates.join(lookup_join(raters, everyone, everyone.columns, "semi"), matrix.business_key, "anti")
 
 
-def _best_unrated(offers: DataFrame, offered: DataFrame, matrix: RatingMatrix, k: int) -> DataFrame:
+def _top_new_offers(offers: DataFrame, offered: DataFrame, matrix: RatingMatrix, k: int) -> DataFrame:
     """Few businesses are `offered` at all, so the `offers` need only be checked against few ratings."""
     pair_key = [*matrix.user_key, "business_id"]
     rated = matrix.by_business.join(matrix.pairs.select(*pair_key), offered, "semi")

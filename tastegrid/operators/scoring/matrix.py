@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tastegrid.functions.aspects import per_aspect
 from tastegrid.scale.joins import JoinKey, lookup_join
-from tastegrid.scale.scratch import materialize
+from tastegrid.scale.scratch import materialize, materialize_counted
 
 
 def rated_pairs(sentences: DataFrame) -> DataFrame:
@@ -34,10 +34,10 @@ class RatingMatrix:
         self.by_business = JoinKey(self.pairs, self.business_key)
         self.by_market = JoinKey(self.pairs, self.market)
 
-    @classmethod
-    def of(cls, sentences: DataFrame) -> "RatingMatrix":
+    @staticmethod
+    def of(sentences: DataFrame) -> "RatingMatrix":
         """All `rated_sentences` as a single market."""
-        return cls(rated_pairs(sentences).withColumn("market", F.lit(0)), ["market"])
+        return _SingleMarket(rated_pairs(sentences).withColumn("market", F.lit(0)), ["market"])
 
     @classmethod
     def per_market(cls, sentences: DataFrame, members: DataFrame) -> "RatingMatrix":
@@ -45,10 +45,19 @@ class RatingMatrix:
         pairs = lookup_join(materialize(rated_pairs(sentences)), members, "business_id")
         return cls(pairs, members.drop("business_id").columns)
 
-    @cached_property
+    @property
     def businesses(self) -> DataFrame:
         """Per business: its `audience`, and per aspect `business_score` and `rater_count`."""
-        return materialize(
+        return self._counted_businesses[0]
+
+    @property
+    def users(self) -> DataFrame:
+        """Per user and aspect, `user_aspect_count`: at how many businesses they rated it."""
+        return self._counted_users[0]
+
+    @cached_property
+    def _counted_businesses(self) -> tuple[DataFrame, int]:
+        return materialize_counted(
             self.pairs.groupBy(*self.business_key).agg(
                 F.count("*").alias("audience"),
                 per_aspect("avg(score[{i}])").alias("business_score"),
@@ -57,10 +66,9 @@ class RatingMatrix:
         )
 
     @cached_property
-    def users(self) -> DataFrame:
-        """Per user and aspect, `user_aspect_count`: at how many businesses they rated it."""
+    def _counted_users(self) -> tuple[DataFrame, int]:
         counts = per_aspect("count(score[{i}])").alias("user_aspect_count")
-        return materialize(self.pairs.groupBy(*self.user_key).agg(counts))
+        return materialize_counted(self.pairs.groupBy(*self.user_key).agg(counts))
 
     @cached_property
     def totals(self) -> DataFrame:
@@ -81,3 +89,11 @@ class RatingMatrix:
     def with_totals(self, rows: DataFrame) -> DataFrame:
         """Add the `totals` of each row's market."""
         return self.by_market.join(rows, self.totals)
+
+
+class _SingleMarket(RatingMatrix):
+    """Its totals were counted while the users and businesses were written, so they need no table and no join."""
+
+    def with_totals(self, rows: DataFrame) -> DataFrame:
+        user_count, business_count = self._counted_users[1], self._counted_businesses[1]
+        return rows.selectExpr("*", f"{user_count}L AS user_count", f"{business_count}L AS business_count")

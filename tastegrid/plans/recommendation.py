@@ -1,4 +1,4 @@
-"""The recommender jobs: top lists for all users, their refresh, new places to try, and answers to requests."""
+"""The recommender jobs: top lists for all users, their lookup and refresh, new places, and answers to requests."""
 
 from collections.abc import Sequence
 from datetime import datetime
@@ -13,7 +13,7 @@ from tastegrid.operators.scoring.discovery import MIN_RATERS, recommend_unrated
 from tastegrid.operators.scoring.matrix import RatingMatrix
 from tastegrid.operators.scoring.ratings import rated_sentences
 from tastegrid.operators.scoring.satisfaction import LIST_LENGTH, Recommender, rank_changes
-from tastegrid.scale.joins import JoinKey
+from tastegrid.scale.joins import JoinKey, lookup_join
 from tastegrid.scale.scratch import scratch_scope
 from tastegrid.sources import schemas
 from tastegrid.sources.tables import read_table, write_table
@@ -44,10 +44,22 @@ def run_recommender(
     scored = read_table(spark, sentences, schemas.SCORED_SENTENCE_COLUMNS)
     if posted_before is not None:
         scored = schemas.require_columns(scored, ["posted_at"], sentences).where(F.col("posted_at") < posted_before)
-    wanted = None if users is None else spark.createDataFrame(pa.table({"user_id": pa.array(users, pa.string())}))
+    wanted = None if users is None else _user_table(spark, users)
     return write_table(top_lists(scored, list_length, wanted, mapping), f"{output}/recommendations")
 
 
+def look_up_lists(spark: SparkSession, recommendations: str, users: DataFrame | Sequence[str] | str) -> DataFrame:
+    """The stored lists of one user, of several, or of a table's `user_id`. Nothing is scored or rewritten."""
+    lists = read_table(spark, recommendations, schemas.RECOMMENDATION_COLUMNS)
+    if isinstance(users, DataFrame):
+        return lookup_join(lists, users.select("user_id").distinct(), "user_id", "semi")
+    return lists.where(F.col("user_id").isin([users] if isinstance(users, str) else list(users)))
+
+
+def _user_table(spark: SparkSession, users: Sequence[str]) -> DataFrame:
+    return spark.createDataFrame(pa.table({"user_id": pa.array(users, pa.string())}))
+
+
 def refresh_recommendations(
     spark: SparkSession, sentences: str, output: str, list_length: int = LIST_LENGTH
 ) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tastegrid.operators.places.restaurants import restaurant_cuisines
 from tastegrid.operators.scoring.discovery import recommend_unrated
+from tastegrid.operators.scoring.evaluation import evaluate_lists
 from tastegrid.operators.scoring.matrix import RatingMatrix
 from tastegrid.operators.scoring.ratings import TRAINING_END, rated_sentences
 from tastegrid.operators.scoring.satisfaction import Recommender
@@ -41,6 +42,13 @@ def recommend_restaurants(spark: SparkSession, data_dir: str) -> DataFrame:
     return recommendation.run_recommender(spark, input_path(data_dir, "scored_sentences"), scratch_folder(spark))
 
 
+def lookup_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored lists of the users who have made a request, looked up without scoring again."""
+    output, requests = scratch_folder(spark), read_input(spark, data_dir, "recommendation_requests")
+    recommendation.run_recommender(spark, input_path(data_dir, "scored_sentences"), output)
+    return recommendation.look_up_lists(spark, f"{output}/recommendations", requests)
+
+
 def explain_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """What food, service, price and ambiance contribute to each recommendation."""
     return Recommender(_matrix(spark, data_dir)).explain().drop("market")
@@ -83,6 +91,11 @@ def approx_recommend(spark: SparkSession, data_dir: str) -> DataFrame:
     return recommend_unrated(_matrix(spark, data_dir), tolerance=SATISFACTION_TOLERANCE).drop("market")
 
 
+def evaluate_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of the places that users liked from 2024 on were on their personal, average or popular top five."""
+    return evaluate_lists(rated_sentences(read_input(spark, data_dir, "scored_sentences"), dated=True))
+
+
 def recommend_from_raw_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """All jobs in a row with the stored topics, for the default cuisine and location."""
     return run_end_to_end(spark, RunInputs.in_folder(data_dir), scratch_folder(spark))[-1].rows

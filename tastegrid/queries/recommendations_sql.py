@@ -38,6 +38,8 @@ FROM predicted GROUP BY user_id"""
 
 RECOMMEND_RESTAURANTS = f"{_ranking_steps()} SELECT * EXCLUDE (market) FROM lists"
 
+LOOKUP_RECOMMENDATIONS = f"{RECOMMEND_RESTAURANTS} WHERE user_id IN (SELECT user_id FROM recommendation_requests)"
+
 EXPLAIN_RECOMMENDATIONS = f"""{_ranking_steps()}
 SELECT user_id, rank, aspect, business_id, r AS business_score, s AS own_score,
        weight * r / weight_sum AS contribution
@@ -76,3 +78,27 @@ RECOMMEND_BY_PREFERENCE = f"""
 SELECT user_id, row_number() OVER (PARTITION BY user_id ORDER BY satisfaction DESC, business_id)::INT AS rank,
        business_id, satisfaction
 FROM ({UNRATED_SATISFACTION}) QUALIFY rank <= 5"""
+
+EVALUATE_RECOMMENDATIONS = f"""
+WITH {scoring_steps(TRAINING_MARKET)},
+liked AS (
+    SELECT user_id, business_id, count(*) OVER (PARTITION BY user_id) AS likes
+    FROM ({RATED_SENTENCES}) ANTI JOIN pairs USING (user_id, business_id)
+    WHERE user_id IN (SELECT user_id FROM pairs)
+    GROUP BY user_id, business_id HAVING round(avg(score), 9) > 3),
+merits AS (
+    SELECT user_id, business_id, round(sum(weight * r) / sum(weight), 9) AS preference,
+           round(avg(r), 9) AS average, max(raters)::DOUBLE AS popular
+    FROM (SELECT business_id, count(*) AS raters FROM pairs GROUP BY ALL HAVING raters >= 5)
+    JOIN means USING (business_id) JOIN preferences USING (aspect) ANTI JOIN pairs USING (user_id, business_id)
+    WHERE user_id IN (SELECT user_id FROM liked) GROUP BY ALL),
+lists AS (
+    SELECT *, row_number() OVER (PARTITION BY method, user_id ORDER BY merit DESC, business_id) AS rank
+    FROM (UNPIVOT merits ON preference, average, popular INTO NAME method VALUE merit) QUALIFY rank <= 5)
+SELECT method, user_count, count(likes) AS hit_count, count(DISTINCT business_id) AS business_count,
+       coalesce(sum(1 / likes), 0) / nullif(user_count, 0) AS recall,
+       coalesce(sum(1 / log2(rank + 1) / list_sum([1 / log2(i + 2) FOR i IN range(5) IF i < likes])), 0)
+           / nullif(user_count, 0) AS ndcg
+FROM (SELECT unnest(['preference', 'average', 'popular']) AS method, count(DISTINCT user_id) AS user_count FROM liked)
+LEFT JOIN lists USING (method) LEFT JOIN liked USING (user_id, business_id)
+GROUP BY method, user_count"""

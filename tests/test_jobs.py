@@ -146,6 +146,17 @@ def test_asking_for_some_users_gives_their_usual_lists(spark, tiny_dir, tmp_path
     assert_same_rows(read_table(spark, f"{tmp_path}/recommendations"), expected)
 
 
+def test_a_lookup_reads_one_list_and_writes_nothing(spark, tmp_path, capsys):
+    lists = [("a", 2, "y", 1.0, 2.0), ("a", 1, "x", 3.0, 5.0), ("A", 1, "x", 2.0, 3.0)]
+    schema = "user_id string, rank int, business_id string, satisfaction double, predicted_score double"
+    write_table(table(spark, schema, lists), str(tmp_path))
+    stored = file_times(tmp_path)
+    cli.main(f"lookup a nobody --recommendations {tmp_path}".split())
+    cli.main(f"current --table {tmp_path}".split())
+    assert capsys.readouterr().out == f"a\t1\tx\t3.0\t5.0\na\t2\ty\t1.0\t2.0\n{tmp_path}/v00000001\n"
+    assert file_times(tmp_path) == stored
+
+
 def test_new_places_are_stored_from_the_command_line(spark, tiny_dir, tmp_path):
     cli.main(f"discover --sentences {input_path(tiny_dir, 'scored_sentences')} --output {tmp_path}".split())
     expected = run_sql(recommendations_sql.RECOMMEND_BY_PREFERENCE, tiny_dir)
