@@ -16,6 +16,11 @@ def cuisines(categories: Column) -> Column:
     return F.array_except(F.split(F.trim(categories), " *, *"), F.lit(["", RESTAURANT_LABEL]))
 
 
+def is_plain_words(pattern: Column) -> Column:
+    """Whether a regular expression is just a literal, or several joined by `|`, that can only match within a label."""
+    return pattern.rlike(r"\A[\p{L}\p{N} &'/_|-]+\z") & ~F.array_contains(F.split(pattern, r"\|"), "")
+
+
 def valid_pattern(pattern: Column) -> Column:
     """The regular expression itself, or null if it does not compile, so that it matches nothing."""
     compiled = F.try_reflect(F.lit("java.util.regex.Pattern"), F.lit("compile"), pattern)

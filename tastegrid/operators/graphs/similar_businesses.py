@@ -6,100 +6,99 @@ from its node of highest degree, by walking to nodes of lower degree only, so a
 of its two degrees (Chiba and Nishizeki, "Arboricity and Subgraph Listing Algorithms", 1985).
 
 A user who goes nearly everywhere, called a hub here, would still close a cycle for almost any pair. So
-hubs are taken out of the graph, and each business carries a bit mask of its hubs instead. Pairs that
-need a hub to count are never listed; the best of them are picked mask by mask.
+hubs are taken out of the graph, and businesses with the same set of hubs form a circle. Pairs that need a
+hub to count are never listed; the best of them are picked circle by circle. However many hubs there are,
+they only cost in the much smaller graph of circles.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastegrid.functions.ties import comparable
 from tastegrid.operators.graphs.visits import VisitGraph
-from tastegrid.scale.joins import JoinKey, lookup_join
+from tastegrid.scale.joins import JoinKey, block_join, lookup_join
 from tastegrid.scale.ranking import top_k
-from tastegrid.scale.scratch import materialize, materialize_counted
+from tastegrid.scale.scratch import materialize
 
 HUB_DEGREE = 1000
 
-# This bounds the number of masks. Any further busy users stay in the graph like everyone else.
-_MAX_HUBS = 8
-
 # Stands for the list of all businesses among the lists of single users, whose numbers are never negative.
 _EVERYONE = -1
 
+_PAIR = ["business", "other"]
 _USER_PAIR = ["user", "other_user"]
+_CIRCLE_PAIR = ["circle", "other_circle"]
 
 
 def similar_businesses(visits: DataFrame, k: int = 5, hub_degree: int = HUB_DEGREE) -> DataFrame:
     """The `k` best matches of each business among those that share at least two users with it."""
     graph = VisitGraph.of(visits, min_degree=2)
-    hubs, hub_count = materialize_counted(_hub_bits(graph.users, hub_degree))
-    masks = graph.by_user.join(graph.links, hubs).groupBy("business").agg(F.bit_or("hub_bit").alias("hubs"))
-    businesses = materialize(graph.businesses.join(masks, "business", "left").fillna({"hubs": 0}))
-    plain_links = graph.by_user.join(graph.links, hubs, "anti")
-
-    pairs = _pairs_on_cycles(plain_links, graph)
-    if hub_count:
-        pairs = (
-            pairs.unionByName(_best_pairs_through_hubs(plain_links, businesses, graph, k))
-            .groupBy("business", "other")
-            .agg(F.max("plain_users").alias("plain_users"))
-        )
-    pairs = materialize(pairs)
-
-    others = businesses.selectExpr(
-        "business AS other", "business_id AS similar_id", "business_degree AS other_degree", "hubs AS other_hubs"
+    pairs = materialize(candidate_pairs(graph, k, hub_degree))
+    others = graph.businesses.selectExpr(
+        "business AS other", "business_id AS similar_id", "business_degree AS other_degree"
     )
     matches = (
         JoinKey(pairs, "other")
-        .join(lookup_join(pairs, businesses, "business"), others)
-        .withColumn("shared_users", F.expr("plain_users + bit_count(hubs & other_hubs)"))
+        .join(lookup_join(pairs, graph.businesses, "business"), others)
         .withColumn("similarity", F.expr("shared_users / sqrt(double(business_degree) * other_degree)"))
     )
     best = top_k(matches, ["business_id"], [comparable("similarity").desc(), "similar_id"], k)
     return best.select("business_id", "rank", "similar_id", "shared_users", "similarity")
 
 
-def _hub_bits(users: DataFrame, hub_degree: int) -> DataFrame:
-    hubs = users.where(F.col("user_degree") >= hub_degree).orderBy(F.desc("user_degree"), "user").limit(_MAX_HUBS)
-    numbered = hubs.withColumn("number", F.row_number().over(Window.orderBy("user")))
-    return numbered.selectExpr("user", "shiftleft(1, number - 1) AS hub_bit")
+def candidate_pairs(graph: VisitGraph, k: int, hub_degree: int) -> DataFrame:
+    """Pairs of `business` and `other` that hold each business's `k` best, with their `shared_users`.
+
+    That count is too low only for a pair that `k` others beat.
+    """
+    is_hub = F.col("user_degree") >= hub_degree
+    plain_links, hub_links = graph.links.where(~is_hub), graph.links.where(is_hub)
+    plain_pairs = _pairs_on_cycles(plain_links)
+    if hub_links.isEmpty():
+        return plain_pairs
+    circles = _Circles(hub_links, graph.businesses)
+    return (
+        circles.with_shared_hubs(plain_pairs)
+        .unionByName(circles.best_pairs(plain_links, k))
+        .groupBy(*_PAIR)
+        .agg(F.max("shared_users").alias("shared_users"))
+    )
 
 
-def _pairs_on_cycles(links: DataFrame, graph: VisitGraph) -> DataFrame:
-    """In both directions, each `business` and `other` whose number of shared `plain_users` is two or more."""
+def _pairs_on_cycles(links: DataFrame) -> DataFrame:
+    """In both directions, each `business` and `other` whose number of `shared_users` is two or more."""
     return (
-        _quieter_witnesses(links, graph)
-        .unionByName(_busier_witnesses(links, graph))
+        _quieter_witnesses(links)
+        .unionByName(_busier_witnesses(links))
         .groupBy("business", "other")
-        .agg(F.count("*").alias("plain_users"))
-        .where("plain_users >= 2")
-        .selectExpr("stack(2, business, other, other, business) AS (business, other)", "plain_users")
+        .agg(F.count("*").alias("shared_users"))
+        .where("shared_users >= 2")
+        .selectExpr("stack(2, business, other, other, business) AS (business, other)", "shared_users")
     )
 
 
-def _quieter_witnesses(links: DataFrame, graph: VisitGraph) -> DataFrame:
+def _quieter_witnesses(links: DataFrame) -> DataFrame:
     """A row per pair and shared user whose degree is at most that of the larger `business`."""
     onward = links.selectExpr("user", "business AS other", "business_degree AS other_degree")
     return (
-        graph.by_user.join(onward, links.where("user_degree <= business_degree"))
+        lookup_join(onward, links.where("user_degree <= business_degree"), "user")
         .where("(other_degree, other) < (business_degree, business)")
         .select("business", "other")
     )
 
 
-def _busier_witnesses(links: DataFrame, graph: VisitGraph) -> DataFrame:
+def _busier_witnesses(links: DataFrame) -> DataFrame:
     """The rows that `_quieter_witnesses` misses, for the pairs that lie on a 4-cycle."""
     onward = links.selectExpr("business", "user AS other_user", "user_degree AS other_user_degree")
     common = materialize(
-        graph.by_business.join(onward, links.where("business_degree < user_degree")).where(
+        lookup_join(onward, links.where("business_degree < user_degree"), "business").where(
             "(other_user_degree, other_user) < (user_degree, user)"
         )
     )
     others = common.selectExpr(*_USER_PAIR, "business AS other", "business_degree AS other_degree")
     both_users = "stack(2, user, user_degree, other_user, other_user_degree) AS (witness, witness_degree)"
     return (
-        common.join(others, _USER_PAIR)
+        block_join(common, others, _USER_PAIR)
         .where("(other_degree, other) < (business_degree, business)")
         .selectExpr("business", "business_degree", "other", both_users)
         .where("witness_degree > business_degree")
@@ -108,28 +107,65 @@ def _busier_witnesses(links: DataFrame, graph: VisitGraph) -> DataFrame:
     )
 
 
-def _best_pairs_through_hubs(links: DataFrame, businesses: DataFrame, graph: VisitGraph, k: int) -> DataFrame:
-    """The pairs with one shared plain user, or none, that could reach a top `k` through their hubs.
-
-    Within one user's list of businesses, or the list of all, the best partners with a given mask are
-    those with the smallest audiences. And all businesses with one mask rank their partners alike, so
-    k + 1 partners serve them all. `plain_users` is too low only for a pair that also comes up elsewhere
-    with its true count, or that `k` others beat.
-    """
-    visited = businesses.where("hubs != 0")
-    lists = materialize(
-        graph.by_business.join(links.selectExpr("user", "business", "1L AS plain_users"), visited).unionByName(
-            visited.withColumns({"user": F.lit(_EVERYONE), "plain_users": F.lit(0)})
+class _Circles:
+    """The businesses that hubs visit, grouped by a 128-bit digest of their hubs. A circle is named by its first."""
+
+    def __init__(self, hub_links: DataFrame, businesses: DataFrame) -> None:
+        digest = F.struct(*(F.bit_xor(F.xxhash64(F.lit(half), "user")) for half in range(2))).alias("digest")
+        visited = materialize(hub_links.groupBy("business").agg(digest, F.count("*").alias("hubs")))
+        names = visited.groupBy("digest").agg(F.min("business").alias("circle"))
+        self._members = materialize(lookup_join(visited, names, "digest").join(businesses, "business").drop("digest"))
+        self._circles = self._members.where("business = circle").select("circle", "hubs")
+        links = hub_links.selectExpr("user", "business AS circle")
+        self._links = materialize(lookup_join(links, self._circles, "circle"))
+
+    def with_shared_hubs(self, pairs: DataFrame) -> DataFrame:
+        """Add the hubs that each of the `pairs` shares to its `shared_users`."""
+        for end, circle in zip(_PAIR, _CIRCLE_PAIR, strict=True):
+            circles = self._members.select("business", "circle").toDF(end, circle)
+            pairs = materialize(lookup_join(pairs, circles, end, "left"))
+        links = self._links.select("circle", "user")
+        shared = (
+            lookup_join(pairs.select(*_CIRCLE_PAIR).dropna().distinct(), links, "circle")
+            .join(links.toDF("other_circle", "user"), ["other_circle", "user"], "semi")
+            .groupBy(*_CIRCLE_PAIR)
+            .count()
+        )
+        counted = lookup_join(pairs, shared, _CIRCLE_PAIR, "left")
+        return counted.selectExpr(*_PAIR, "shared_users + coalesce(count, 0) AS shared_users")
+
+    def best_pairs(self, plain_links: DataFrame, k: int) -> DataFrame:
+        """The pairs with one shared plain user, or none, that could reach a top `k` through their hubs.
+
+        Within one user's list of businesses, or the list of all, the best partners in a circle are those with
+        the smallest audiences. And all businesses of a circle rank their partners alike, so k + 1 partners
+        serve them all.
+        """
+        own_lists = lookup_join(plain_links.select("user", "business"), self._members, "business")
+        lists = materialize(own_lists.unionByName(self._members.withColumn("user", F.lit(_EVERYONE))))
+        group = ["user", "circle"]
+        smallest = materialize(top_k(lists, group, ["business_degree", "business_id"], k + 1))
+        neighbours = self._neighbours_in_lists(smallest.where(f"rank = 1 AND user != {_EVERYONE}").select(*group))
+        neighbours = materialize(neighbours.unionByName(self._neighbours().withColumn("user", F.lit(_EVERYONE))))
+        partners = smallest.withColumnRenamed("circle", "other_circle")
+        partners = lookup_join(neighbours, partners, ["user", "other_circle"])
+        closeness = F.expr("shared_users * shared_users / business_degree")
+        best = top_k(partners, group, [closeness.desc(), "business_id"], k + 1)
+        offers = lookup_join(lists, best.selectExpr(*group, "business AS other", "shared_users"), group)
+        return offers.where("business != other").select(*_PAIR, "shared_users")
+
+    def _neighbours(self) -> DataFrame:
+        """The pairs of circles, equal ones too, that have two or more hubs as `shared_users`."""
+        links = self._links.selectExpr("user", "circle AS business", "hubs AS business_degree")
+        links = lookup_join(links, links.groupBy("user").agg(F.count("*").alias("user_degree")), "user")
+        selves = self._circles.where("hubs >= 2").select("circle", "circle", "hubs")
+        return _pairs_on_cycles(materialize(links)).union(selves).toDF(*_CIRCLE_PAIR, "shared_users")
+
+    def _neighbours_in_lists(self, listed: DataFrame) -> DataFrame:
+        """The same for the circles in one plain user's list, which is short. That user counts, so one hub will do."""
+        hubs = materialize(lookup_join(listed, self._links.selectExpr("circle", "user AS hub"), "circle"))
+        return (
+            hubs.join(hubs.withColumnRenamed("circle", "other_circle"), ["user", "hub"])
+            .groupBy("user", *_CIRCLE_PAIR)
+            .agg((F.count("*") + 1).alias("shared_users"))
         )
-    )
-    group = ["user", "hubs"]
-    smallest = materialize(top_k(lists, group, ["business_degree", "business_id"], k + 1))
-    partners = (
-        smallest.withColumnRenamed("hubs", "other_hubs")
-        .join(smallest.where("rank = 1").select(*group), "user")
-        .withColumn("shared_users", F.expr("plain_users + bit_count(hubs & other_hubs)"))
-        .where("shared_users >= 2")
-    )
-    closeness = F.expr("shared_users * shared_users / business_degree")
-    best = top_k(partners, group, [closeness.desc(), "business_id"], k + 1).selectExpr(*group, "business AS other")
-    return lookup_join(lists, best, group).where("business != other").select("business", "other", "plain_users")

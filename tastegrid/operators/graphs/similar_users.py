@@ -65,14 +65,21 @@ def _list_entries(links: DataFrame, threshold: float) -> DataFrame:
 
 
 def _candidates(entries: DataFrame, few: DataFrame, threshold: float) -> DataFrame:
-    """Pair each business's `entries` with a `few` of them, where the overlap could suffice. The smaller set leads."""
+    """Pair each business's `entries` with a `few` of them, where the overlap could suffice. The smaller set leads.
+
+    That is decided per kind of entry, and the kind is part of the join key. So users who cannot match never meet.
+    """
+    kind = ["business", "user_degree", "ahead"]
     others = few.selectExpr("business", "user AS other", "user_degree AS other_degree", "ahead AS other_ahead")
+    feasible = (
+        lookup_join(others, entries.select(*kind).distinct(), "business")
+        .withColumn("sizes", F.expr("user_degree + other_degree"))
+        .where(F.least("ahead", "other_ahead") * (1 + threshold) >= threshold * F.col("sizes"))
+    )
     is_smaller = "(user_degree, user) < (other_degree, other)"
     return (
-        lookup_join(entries, others, "business")
-        .withColumn("sizes", F.expr("user_degree + other_degree"))
+        lookup_join(entries, feasible, kind)
         .where("user != other")
-        .where(F.least("ahead", "other_ahead") * (1 + threshold) >= threshold * F.col("sizes"))
         .selectExpr(f"if({is_smaller}, user, other) AS user", f"if({is_smaller}, other, user) AS other", "sizes")
     )
 

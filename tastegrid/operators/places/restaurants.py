@@ -3,15 +3,18 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tastegrid.functions.categories import cuisines, is_restaurant, valid_pattern
+from tastegrid.functions.categories import cuisines, is_plain_words, is_restaurant, valid_pattern
 from tastegrid.operators.places.density import MIN_POINTS, NOISE, RADIUS, cluster_businesses
 from tastegrid.operators.places.geocoding import name_clusters
 from tastegrid.operators.reviews import distinct_reviews
-from tastegrid.scale.joins import lookup_join
+from tastegrid.scale.joins import block_join, lookup_join
 from tastegrid.scale.scratch import materialize
 
 LOCATION_COLUMNS = ["cluster", "location", "resolved", "center_lat", "center_lon"]
 
+# A word is looked for in the labels that hold its first few characters.
+_LEAD_LENGTH = 4
+
 
 def only_restaurants(businesses: DataFrame) -> DataFrame:
     """The businesses whose categories mention restaurants."""
@@ -71,14 +74,31 @@ def reviews_of(reviews: DataFrame, businesses: DataFrame) -> DataFrame:
 def requested_markets(requests: DataFrame, restaurants: DataFrame) -> DataFrame:
     """The located `restaurants` of every requested pair of `cuisine` and `location`.
 
-    Each pattern is tried once per distinct categories string in its location, not once per
-    restaurant. A pattern that does not compile matches nothing.
+    A cuisine is a regular expression; one that does not compile matches nothing. Plain words, which most are,
+    find their restaurants by equi-joins. Only the others are tried on each categories string of their location.
     """
-    asked = requests.select("cuisine", "location").dropna().distinct()
+    asked = materialize(requests.select("cuisine", "location").dropna().distinct())
+    is_plain = is_plain_words(F.col("cuisine"))
     listings = restaurants.select("location", "categories", "business_id").dropna()
-    matches = lookup_join(
-        listings.select("location", "categories").distinct(),
-        asked.withColumn("pattern", valid_pattern(F.col("cuisine"))),
-        "location",
-    ).where(F.rlike("categories", "pattern"))
+    offered = materialize(listings.select("location", "categories").distinct())
+    patterns = asked.where(~is_plain).withColumn("pattern", valid_pattern(F.col("cuisine")))
+    by_pattern = block_join(offered, patterns, ["location"]).where(F.rlike("categories", "pattern")).drop("pattern")
+    matches = _word_matches(asked.where(is_plain), offered).unionByName(by_pattern)
     return lookup_join(listings, matches, ["location", "categories"]).select("cuisine", "location", "business_id")
+
+
+def _word_matches(asked: DataFrame, offered: DataFrame) -> DataFrame:
+    """Each `cuisine` of plain words with the `categories` strings of its `location` that hold one of the words."""
+    labelled = offered.withColumn("label", F.explode(F.split("categories", ",")))
+    leads = ", ".join(f"substring(label, start, {length})" for length in range(1, _LEAD_LENGTH + 1))
+    label_leads = (
+        labelled.select("label")
+        .distinct()
+        .selectExpr("label", "explode(sequence(1, length(label))) AS start")
+        .selectExpr("label", f"explode(array({leads})) AS lead")
+    )
+    words = asked.withColumn("word", F.explode(F.split("cuisine", r"\|")))
+    word_leads = words.selectExpr("word", f"left(word, {_LEAD_LENGTH}) AS lead").distinct()
+    holders = lookup_join(label_leads, word_leads, "lead").where("contains(label, word)").drop("lead").distinct()
+    wanted = lookup_join(words, holders, "word")
+    return lookup_join(labelled, wanted, ["location", "label"]).select("location", "categories", "cuisine").distinct()

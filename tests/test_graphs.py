@@ -8,8 +8,9 @@ import pytest
 from tastegrid.operators.graphs.components import connected_components
 from tastegrid.operators.graphs.core import dense_core
 from tastegrid.operators.graphs.harmonic import spread_values
-from tastegrid.operators.graphs.similar_businesses import similar_businesses
+from tastegrid.operators.graphs.similar_businesses import candidate_pairs, similar_businesses
 from tastegrid.operators.graphs.similar_users import similar_users
+from tastegrid.operators.graphs.visits import VisitGraph
 from tastegrid.queries import graphs, graphs_sql
 from tests.building import VISITS, table
 from tests.comparing import assert_same_rows, rows, run_sql, to_pandas
@@ -106,3 +107,10 @@ def test_similar_users_of_the_sample_reviews(spark, data_dir):
     found = to_pandas(graphs.approx_similar_users(spark, data_dir))
     assert len(found.drop_duplicates().merge(matches)) == len(found)
     assert found.user_id.value_counts().to_dict() == matches.user_id.value_counts().clip(upper=5).to_dict()
+
+
+@pytest.mark.parametrize("user_count", [10, 100])
+def test_users_who_go_everywhere_add_only_a_few_candidates_per_business(spark, user_count):
+    visits = spark.range(4000 * user_count).selectExpr("'u' || id DIV 4000 AS user_id", "'b' || id % 4000 AS business_id")
+    candidates = to_pandas(candidate_pairs(VisitGraph.of(visits, min_degree=2), k=5, hub_degree=1000))
+    assert 5 * 4000 <= len(candidates) <= 6 * 4000 and set(candidates.shared_users) == {user_count}

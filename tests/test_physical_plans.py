@@ -6,7 +6,11 @@ from contextlib import redirect_stdout
 
 import pytest
 
-from tastegrid.queries import places, recommendations, scoring, text, topics
+from tastegrid.operators.graphs.similar_users import similar_users
+from tastegrid.plans import upkeep
+from tastegrid.queries import graphs, places, recommendations, scoring, text, topics
+from tastegrid.sources.tables import input_path
+from tests.observing import executed_plans
 
 
 def plan_of(frame, mode="simple"):
@@ -47,3 +51,26 @@ def test_top_lists_are_cut_before_the_shuffle_and_need_no_grid(spark, tiny_dir):
     plan = plan_of(recommendations.recommend_per_cuisine(spark, tiny_dir))
     assert re.search(r"WindowGroupLimit \[cuisine#\d+, user_id#\d+\].*Partial", plan)
     assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan
+
+
+@pytest.mark.parametrize("query", [recommendations.recommend_with_refitted_topics, graphs.similar_restaurants])
+def test_no_step_on_the_way_to_a_result_is_a_product_or_a_row_at_a_time(spark, tiny_dir, query):
+    with executed_plans(spark) as plans:
+        assert query(spark, tiny_dir).collect()
+    assert plans.text.count("InsertIntoHadoopFsRelationCommand") > 5
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plans.text)
+
+
+def test_users_who_share_popular_places_but_cannot_match_never_meet(spark):
+    visited = "explode(array('popular', 'famous', 'a' || id, 'b' || id, 'c' || id)) AS business_id"
+    with executed_plans(spark) as plans:
+        assert not similar_users(spark.range(3000).selectExpr("'u' || id AS user_id", visited)).collect()
+    assert re.search(r"Left keys \[3\]: \[business#\w+, user_degree#\w+, ahead#", plans.text)
+    assert plans.most_rows("Join") <= 5 * 3000
+
+
+def test_a_merge_does_not_shuffle_the_untouched_reviews(spark, tiny_dir, tmp_path):
+    upkeep.import_table(spark, input_path(tiny_dir, "reviews"), str(tmp_path), key=["review_id"])
+    with executed_plans(spark) as plans:
+        merged = upkeep.merge_review_changes(spark, input_path(tiny_dir, "review_changes"), str(tmp_path))
+    assert 0 < plans.most_rows("Aggregate") < merged.count() / 5 and not plans.most_rows("SortMergeJoin")
