@@ -1,11 +1,12 @@
 """Token ids from a `tokenizers` file, a batch of texts at a time.
 
-A tokenizer that drops white space gives a word the same ids wherever it stands. For such a one, each
-worker encodes every distinct word once and assembles texts from what it remembers, which is several times
-faster. Other tokenizers see whole texts.
+A tokenizer that drops white space, folds case and ends a token where letters end gives a word the same ids
+wherever it stands. For such a one, each worker encodes every distinct word once and assembles texts from
+what it remembers, which is about ten times faster. Other tokenizers see whole texts.
 """
 
 import os
+import string
 from collections.abc import Iterator
 from itertools import chain
 from pathlib import Path
@@ -15,19 +16,28 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
 from tastegrid.llm.words import binary_runs, bounds_of, split_words, text_slices
 
 # How ids are laid out in binary columns: `numpy.frombuffer(ids, ID_TYPE)` reads them.
 ID_TYPE = np.dtype("<u4")
 
-_REMEMBERED_BYTES = 96 * 2**20
-_SLICE_BYTES = 6 * 2**20
+_REMEMBERED_BYTES = 64 * 2**20
+_SLICE_BYTES = 10 * 2**20
 _ENCODED_BYTES_AT_ONCE = 2**18
 
-# Texts that show whether white space, or the words around it, changes a tokenizer's ids.
-_PROBES = ["It's  a\ttest,\r\n of the 12 34 WORDS .", " leading and trailing\x0b\x0c", "e \N{COMBINING TILDE} café\n中 文"]
+# The letters of Latin-1. Unicode composition leaves them alone, and each has one lower-case form.
+_LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
+
+# Texts that show whether white space, case, punctuation or neighbouring words change a tokenizer's ids.
+_PROBES = [
+    "It's  a\ttest,\r\n of the 12 34 WORDS .",
+    " leading and trailing\x0b\x0c",
+    "e \N{COMBINING TILDE} café\n中 文",
+    " ".join(f"{letter}ea{letter}" for letter in _LETTERS),
+    " ".join(f"Word{mark} word{mark * 3}" for mark in string.punctuation),
+]
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -58,6 +68,43 @@ class Encoder:
             yield part, np.insert(ids, bounds[1:], self._end_id), bounds + np.arange(len(bounds))
 
 
+class _WordMemory:
+    """The ids of the words that a tokenizer has encoded. When it is full the later, and so rarer, words go."""
+
+    def __init__(self, tokenizer: Tokenizer) -> None:
+        self._tokenizer = tokenizer
+        self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.large_binary())
+
+    def ids_of(self, words: pa.Array) -> pa.Array:
+        """The ids of each word as bytes."""
+        while self._words.nbytes + self._ids.nbytes > _REMEMBERED_BYTES:
+            self._words, self._ids = (kept[: len(kept) // 2] for kept in (self._words, self._ids))
+        encoded = words.cast(pa.string()).dictionary_encode()
+        places = pc.index_in(self._words, encoded.dictionary)
+        rows = np.full(len(encoded.dictionary), -1)
+        rows[places.drop_null().to_numpy()] = pc.indices_nonzero(places.is_valid()).to_numpy()
+        new = encoded.dictionary.filter(rows < 0)
+        new_ids = [self._encode(new[part]) for part in text_slices(new, _ENCODED_BYTES_AT_ONCE)]
+        rows[rows < 0] = len(self._words) + np.arange(len(new))
+        self._words, self._ids = pa.concat_arrays([self._words, new]), pa.concat_arrays([self._ids, *new_ids])
+        return self._ids.take(rows[encoded.indices.to_numpy()])
+
+    def _encode(self, words: pa.Array) -> pa.Array:
+        listed = words.to_numpy(zero_copy_only=False).tolist()
+        encoding = self._tokenizer.encode(listed, is_pretokenized=True, add_special_tokens=False)
+        lengths = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(words))
+        return binary_runs(np.array(encoding.ids, ID_TYPE), bounds_of(lengths))
+
+
+def _for_plain_words(tokenizer: Tokenizer) -> Tokenizer:
+    """The tokenizer without the normalising and splitting that leave a run of lower-case letters as it is."""
+    plain, splitter = Tokenizer(tokenizer.model), tokenizer.pre_tokenizer
+    steps = splitter if isinstance(splitter, pre_tokenizers.Sequence) else [splitter]
+    if byte_mapping := [step for step in steps if isinstance(step, pre_tokenizers.ByteLevel)]:
+        plain.pre_tokenizer = byte_mapping[0]
+    return plain
+
+
 class _RememberingTokenizer:
     def __init__(self, definition: str) -> None:
         # Spark already runs a task on every core.
@@ -65,9 +112,9 @@ class _RememberingTokenizer:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._words, self._word_ids = pa.array([], pa.large_string()), pa.array([], pa.large_binary())
-        added = self._tokenizer.get_added_tokens_decoder().values()
-        probes = pa.array([*_PROBES, *(f"a {token.content} b{token.content}c" for token in added)])
+        self._plain, self._other = _WordMemory(_for_plain_words(self._tokenizer)), _WordMemory(self._tokenizer)
+        added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        probes = pa.array([*_PROBES, *(f"a {token} b{token}. {token.swapcase()}" for token in added)])
         self._by_word = all(map(np.array_equal, self._encode_whole(probes), self._encode_by_word(probes)))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -82,26 +129,16 @@ class _RememberingTokenizer:
     def _encode_by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         words, word_bounds = split_words(texts)
         distinct = words.dictionary_encode()
-        ids = self._ids_of(distinct.dictionary.cast(pa.large_string())).take(distinct.indices)
+        ids = self._ids_of(distinct.dictionary).take(distinct.indices)
         _, offsets, content = ids.buffers()
         bounds = np.frombuffer(offsets, np.int64)[word_bounds] // ID_TYPE.itemsize
         return np.frombuffer(content or b"", ID_TYPE, bounds[-1]), bounds
 
-    def _ids_of(self, distinct: pa.Array) -> pa.Array:
-        """The ids of each word as bytes. When memory is full the later words go, as they are the rarer ones."""
-        while self._words.nbytes + self._word_ids.nbytes > _REMEMBERED_BYTES:
-            self._words, self._word_ids = (kept[: len(kept) // 2] for kept in (self._words, self._word_ids))
-        places = pc.index_in(self._words, distinct)
-        rows = np.full(len(distinct), -1)
-        rows[places.drop_null().to_numpy()] = pc.indices_nonzero(places.is_valid()).to_numpy()
-        new = distinct.filter(rows < 0)
-        new_ids = [self._encode_words(new[part]) for part in text_slices(new, _ENCODED_BYTES_AT_ONCE)]
-        rows[rows < 0] = len(self._words) + np.arange(len(new))
-        self._words, self._word_ids = pa.concat_arrays([self._words, new]), pa.concat_arrays([self._word_ids, *new_ids])
-        return self._word_ids.take(rows)
-
-    def _encode_words(self, words: pa.Array) -> pa.Array:
-        listed = words.to_numpy(zero_copy_only=False).tolist()
-        encoding = self._tokenizer.encode(listed, is_pretokenized=True, add_special_tokens=False)
-        lengths = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(words))
-        return binary_runs(np.array(encoding.ids, ID_TYPE), bounds_of(lengths))
+    def _ids_of(self, words: pa.Array) -> pa.Array:
+        """Letters that only punctuation follows are looked up apart from it, so "Word" and "word," are one word."""
+        heads = pc.ascii_rtrim(words, string.punctuation)
+        is_plain = pc.match_substring_regex(heads, f"^[{_LETTERS}]+$")
+        plain = pc.if_else(is_plain, pc.utf8_lower(heads), "")
+        other = pc.if_else(is_plain, pc.utf8_ltrim(words, _LETTERS), words)
+        nothing = pa.scalar(b"", pa.large_binary())
+        return pc.binary_join_element_wise(self._plain.ids_of(plain), self._other.ids_of(other), nothing)
