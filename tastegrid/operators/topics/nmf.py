@@ -10,7 +10,6 @@ from functools import partial
 
 import numpy as np
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tastegrid.operators.topics.model import (
     NEGLIGIBLE_WEIGHT,

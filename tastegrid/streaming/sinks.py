@@ -75,7 +75,9 @@ def for_each_batch(
     return _start(spark, stream.writeStream.outputMode("update").foreachBatch(handle), checkpoint, interval)
 
 
-def _start(spark: SparkSession, writer: DataStreamWriter, checkpoint: Checkpoint, interval: str | None) -> StreamingQuery:
+def _start(
+    spark: SparkSession, writer: DataStreamWriter, checkpoint: Checkpoint, interval: str | None
+) -> StreamingQuery:
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
     # A stream copies the session's settings when it starts. Those that the caller chose are kept.
     partitions = str(max(spark.sparkContext.defaultParallelism, _LEAST_STATE_PARTITIONS))

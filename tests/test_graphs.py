@@ -111,6 +111,7 @@ def test_similar_users_of_the_sample_reviews(spark, data_dir):
 
 @pytest.mark.parametrize("user_count", [10, 100])
 def test_users_who_go_everywhere_add_only_a_few_candidates_per_business(spark, user_count):
-    visits = spark.range(4000 * user_count).selectExpr("'u' || id DIV 4000 AS user_id", "'b' || id % 4000 AS business_id")
+    cells = spark.range(4000 * user_count)
+    visits = cells.selectExpr("'u' || id DIV 4000 AS user_id", "'b' || id % 4000 AS business_id")
     candidates = to_pandas(candidate_pairs(VisitGraph.of(visits, min_degree=2), k=5, hub_degree=1000))
     assert 5 * 4000 <= len(candidates) <= 6 * 4000 and set(candidates.shared_users) == {user_count}

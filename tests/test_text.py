@@ -115,7 +115,8 @@ def test_the_context_tagger_tags_every_token_and_follows_the_hand_tags(spark, da
     assert by_model.notna().all(axis=None)
 
     training = to_pandas(hand_tagged_tokens(read_input(spark, data_dir, "tagged_sentences").where("split = 'train'")))
-    phrases = training.dropna(subset=["pos", "lemma"]).groupby(training.previous_token.str.lower() + " " + training.word)
+    training["phrase"] = training.previous_token.str.lower() + " " + training.word
+    phrases = training.dropna(subset=["pos", "lemma"]).groupby("phrase")
     usual = phrases[["pos", "lemma"]].agg(lambda tags: tags.mode()[0])[phrases.size() >= 3]
     words = by_model.sort_values("token_idx").token.str.lower()
     by_model["phrase"] = words.groupby([by_model.review_id, by_model.sentence_idx]).shift() + " " + words

@@ -220,7 +220,8 @@ def test_a_long_sentence_between_two_similar_topics_is_given_time_to_settle(spar
 def test_a_topic_without_seed_words_is_reported(spark, caplog):
     _, vocabulary = corpus_of(spark, [["pizza"], ["gadget"]])
     weights = [(0, "pizza", 1.0), (1, "gadget", 1.0), (1, "pizza", 0.001)]
-    assert aspects_from_seed_words(stored_topics(table(spark, TOPIC_TERMS, weights), vocabulary)).by_topic == {0: "food"}
+    model = stored_topics(table(spark, TOPIC_TERMS, weights), vocabulary)
+    assert aspects_from_seed_words(model).by_topic == {0: "food"}
     assert "topics [1]" in caplog.text
 
 

@@ -52,7 +52,11 @@ TABLES = {
     ),
     "noun_sentences": (
         "review_id string, sentence_idx int, business_id string, nouns array<string>, score double",
-        [("n", 0, "a", ["soup", "Soup", "thing"], 4.0), ("n", 1, "a", ["soup", "rice"], 0.0), ("m", 0, "b", ["rice"], 2.0)],
+        [
+            ("n", 0, "a", ["soup", "Soup", "thing"], 4.0),
+            ("n", 1, "a", ["soup", "rice"], 0.0),
+            ("m", 0, "b", ["rice"], 2.0),
+        ],
     ),
     "lexicon": (
         LEXICON,
@@ -71,7 +75,13 @@ EXPECTED = [
     (
         upkeep.validate_reviews,
         "review_id != 'r2'",
-        [("r1", 2, "ok"), ("r3", 1, "no_user"), ("r4", 1, "not_restaurant"), ("r5", 1, "no_text"), ("r6", 1, "unknown_business")],
+        [
+            ("r1", 2, "ok"),
+            ("r3", 1, "no_user"),
+            ("r4", 1, "not_restaurant"),
+            ("r5", 1, "no_text"),
+            ("r6", 1, "unknown_business"),
+        ],
     ),
     (
         text.star_bins,
@@ -98,7 +108,11 @@ EXPECTED = [
     (
         topics.signature_nouns,
         "true",
-        [("a", 1, "soup", 2, 2 * math.log(3 / 2) + 2, 4.0), ("a", 2, "rice", 1, 1.0, None), ("b", 1, "rice", 1, 1.0, 2.0)],
+        [
+            ("a", 1, "soup", 2, 2 * math.log(3 / 2) + 2, 4.0),
+            ("a", 2, "rice", 1, 1.0, None),
+            ("b", 1, "rice", 1, 1.0, 2.0),
+        ],
     ),
     (places.approx_geo_clusters, "business_id < 'fi'", [("a", 0, "core"), ("b", 0, "core"), ("far", -1, "noise")]),
     (places.market_overview, "true", [("Nevada", "Pizza", 1, 2, 1, 2.0), ("Nevada", "Thai", 2, 4, 2, 3.0)]),
@@ -162,7 +176,8 @@ def test_a_refresh_reports_who_entered_and_what_moved(spark, tmp_path):
 
 
 def test_cuisines_are_regular_expressions_whichever_way_they_are_matched(spark):
-    listings = ["Thai, Bars", "Bars,Vietnamese,", "Pizza, Northern Italian", "Italy, Pizza", "American (New)", "American New"]
+    listings = ["Thai, Bars", "Bars,Vietnamese,", "Pizza, Northern Italian", "Italy, Pizza"]
+    listings += ["American (New)", "American New"]
     matches = {
         "Thai|Vietnamese": [0, 1],
         "^Pizza": [2],
