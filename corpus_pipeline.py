@@ -8,6 +8,10 @@ The four filters return their input's columns unchanged. They judge every row by
 the empty text, and an empty table passes through all stages as an empty table.
 """
 
+from collections.abc import Callable
+from functools import wraps
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from tastegrid.llm import queries
@@ -16,23 +20,48 @@ from tastegrid.llm.near_duplicates import JaccardJoin
 from tastegrid.scale.scratch import materialize_alone, release
 from tastegrid.sources.tables import read_input
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 * 2**20
+
+
+def _lean(stage: Stage) -> Stage:
+    """One application runs all stages, and its processes keep the memory of the hungriest.
+
+    So texts go to Python in small batches, unless the session has chosen a size, and a stage starts by
+    handing back what training the last model left over.
+    """
+
+    @wraps(stage)
+    def lean_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        spark.conf.set(_BATCH_SETTING, spark.conf.get(_BATCH_SETTING, None) or _BATCH_BYTES)
+        pa.default_memory_pool().release_unused()
+        return stage(spark, docs, sf_dir)
+
+    return lean_stage
+
 
+@_lean
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return queries.fit_quality(spark, sf_dir).keep_good(docs)
 
 
+@_lean
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return queries.fit_toxicity(spark, sf_dir).drop_toxic(docs)
 
 
+@_lean
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return JaccardJoin(docs).one_of_each_class()
 
 
+@_lean
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return BenchmarkIndex(read_input(spark, sf_dir, "benchmark")).drop_contaminated(docs)
 
 
+@_lean
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return queries.piece_places(docs)
 

@@ -24,9 +24,9 @@ from tastegrid.llm.frames import attach, shuffle_partitions
 from tastegrid.llm.prefix_filter import Cell, all_links, as_lists, choose_matches, shingle_sets, similar, spanning_links
 from tastegrid.llm.words import text_slices
 from tastegrid.operators.graphs.components import connected_components
-from tastegrid.scale.joins import lookup_join
+from tastegrid.scale.joins import JoinKey, lookup_join
 from tastegrid.scale.ranking import with_unique_id
-from tastegrid.scale.scratch import materialize, materialize_measured, release
+from tastegrid.scale.scratch import materialize, materialize_counted, materialize_measured, release
 
 # A text's own shingles are counted in the lowest third of the hash range. That undercounts them, which can
 # only send more texts on to the join.
@@ -170,7 +170,7 @@ class JaccardJoin:
                 yield pa.record_batch(kept | {"rare": rare, "matches": matches, "shingles": as_lists(ordered)})
 
         schema = "node long, text_key binary, size long, rare long, matches long, shingles array<long>"
-        nodes = materialize(lookup_join(sets, materialize(common_places), "node", "left").mapInArrow(order, schema))
+        nodes = materialize(sets.join(common_places, "node", "left").mapInArrow(order, schema))
         release(sets)
         return nodes
 
@@ -179,9 +179,8 @@ class JaccardJoin:
         entries = self._nodes.select(
             "node", "size", "rare", F.explode(F.slice("shingles", 1, (self._slack + 1).cast("int"))).alias("shingle")
         )
-        lists = materialize(entries.groupBy("shingle").count().where("count > 1"))
-        postings = materialize(lookup_join(entries, lists, "shingle"))
-        release(lists)
+        lists = entries.groupBy("shingle").count().where("count > 1")
+        postings = materialize(JoinKey(entries, "shingle").shuffle_join(entries, lists))
         anchor = F.max(F.struct("count", "shingle"))["shingle"]
         grouped = postings.groupBy("node", "size", "rare").agg(_group(anchor, F.lit(False)).alias("group"))
         return postings.select("node", "shingle"), materialize(grouped)
@@ -189,40 +188,40 @@ class JaccardJoin:
     def _cell_count(self) -> Column:
         return F.ceil(F.sum(F.col("size") + _SET_WEIGHT) / self._cell_weight).alias("cells")
 
-    def _pivot_links(self, grouped: DataFrame) -> DataFrame:
-        """In each group of several cells, links from the node with the fewest rare shingles to those like it."""
-        pivots = (
-            grouped.groupBy("group")
-            .agg(self._cell_count(), F.min(F.struct("rare", "node"))["node"].alias("node"))
-            .where("cells > 1")
+    def _pivot_links(self, grouped: DataFrame, pivots: DataFrame) -> DataFrame:
+        """Links from the pivot `node` of some groups to the nodes of its group that are like it, itself included."""
+        pivot_sets = lookup_join(self._nodes, pivots, "node").selectExpr(
+            "group", "node AS source", "size AS pivot_size", "shingles AS pivot_shingles"
         )
-        pivots = materialize(
-            lookup_join(self._nodes, materialize(pivots), "node").selectExpr(
-                "group", "node AS source", "size AS pivot_size", "shingles AS pivot_shingles"
-            )
-        )
-        crowd = materialize(lookup_join(grouped.select("node", "group"), pivots.select("group"), "group", "semi"))
+        crowd = lookup_join(grouped.select("node", "group"), pivots.select("group"), "group", "semi")
         shared = F.size(F.array_intersect("shingles", "pivot_shingles")).cast("long")
         return materialize(
-            lookup_join(lookup_join(self._nodes, crowd, "node"), pivots, "group")
+            lookup_join(lookup_join(self._nodes, crowd, "node"), materialize(pivot_sets), "group")
             .where((100 + self._percent) * shared >= self._percent * (F.col("size") + F.col("pivot_size")))
             .select("source", F.col("node").alias("target"))
         )
 
-    def _classed(self) -> DataFrame:
-        """`members` with a `class` that connected rows share.
+    def _connecting_links(self) -> DataFrame:
+        """Enough links to connect every class.
 
-        The nodes that are linked to one pivot are connected already and need not meet each other. So a
-        crowd of near copies costs one comparison each, apart from its outliers.
+        In a group of several cells, all nodes are first compared with a pivot, the one with the fewest rare
+        shingles. Those that are like it are connected already and need not meet each other. So a crowd of near
+        copies costs one comparison each, apart from its outliers.
         """
         postings, grouped = self._anchored()
-        pivot_links = self._pivot_links(grouped)
-        settled = pivot_links.select(F.col("target").alias("node"), F.lit(True).alias("settled"))
-        regrouped = grouped.join(settled, "node", "left").select(
-            "node", "size", _group(F.col("group.anchor"), F.col("settled").isNotNull()).alias("group")
+        pivot = F.min(F.struct("rare", "node"))["node"].alias("node")
+        pivots, crowds = materialize_counted(grouped.groupBy("group").agg(self._cell_count(), pivot).where("cells > 1"))
+        if not crowds:
+            return self._verified_links(postings, grouped, spanning_links)
+        pivot_links = self._pivot_links(grouped, pivots)
+        regrouped = grouped.join(pivot_links.withColumnRenamed("target", "node"), "node", "left").select(
+            "node", "size", _group(F.col("group.anchor"), F.col("source").isNotNull()).alias("group")
         )
-        links = self._verified_links(postings, materialize(regrouped), spanning_links)
-        components = connected_components(materialize(links.union(pivot_links)))
+        return self._verified_links(postings, materialize(regrouped), spanning_links).union(pivot_links)
+
+    def _classed(self) -> DataFrame:
+        """`members` with a `class` that connected rows share."""
+        components = connected_components(materialize(self._connecting_links()))
         of_text = materialize(self._nodes.join(components, "node").select("text_key", "component"))
         label = F.struct(
             "component",
@@ -242,25 +241,27 @@ class JaccardJoin:
                 "node", cell.alias("cell"), F.struct("group", "cells", "nodes").alias("party")
             )
         )
-        cells = (
-            lookup_join(self._nodes, placed.select("node", "cell"), "node")
-            .groupBy("cell")
-            .agg(F.collect_list(F.struct("node", "matches", "shingles")).alias("members"))
+        pairs = _cell_pairs(lookup_join(postings, placed.select("node", "party"), "node"))
+        seats = pairs.selectExpr("struct(*) AS tile", "explode(array_distinct(array(left_cell, right_cell))) AS cell")
+        seats = materialize(seats.join(placed, "cell").selectExpr("node", "tile", "cell = tile.left_cell AS is_left"))
+        member, is_left = F.struct("node", "matches", "shingles"), F.col("is_left")
+        tiles = (
+            lookup_join(self._nodes, seats, "node")
+            .repartition("tile")
+            .groupBy("tile")
+            .agg(F.collect_list(F.when(is_left, member)), F.collect_list(F.when(~is_left, member)))
         )
-        tiles = materialize(_cell_pairs(lookup_join(postings, placed.select("node", "party"), "node")))
-        for side in ("left", "right"):
-            tiles = tiles.join(cells.toDF(f"{side}_cell", side).hint("merge"), f"{side}_cell")
 
         def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 links = []
-                for left, right, same_cell in zip(*batch.columns, strict=True):
-                    left, right = Cell.of(left.values), Cell.of(right.values)
-                    links.append(report(left.nodes, right.nodes, similar(left, right, percent, same_cell.as_py())))
+                for left, right in zip(*batch.columns, strict=True):
+                    same_cell, left = len(right) == 0, Cell.of(left.values)
+                    right = left if same_cell else Cell.of(right.values)
+                    links.append(report(left.nodes, right.nodes, similar(left, right, percent, same_cell)))
                 yield pa.record_batch(list(np.concatenate(links, axis=1)), names=["source", "target"])
 
-        tiles = tiles.select("left", "right", (F.col("left_cell") == F.col("right_cell")).alias("same_cell"))
-        return tiles.mapInArrow(verify, "source long, target long")
+        return tiles.drop("tile").mapInArrow(verify, "source long, target long")
 
 
 def _group(anchor: Column, settled: Column) -> Column:

@@ -26,8 +26,7 @@ _COLUMNS_AT_ONCE = 4096
 
 def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
     """The sorted distinct hashes of each text's runs of `width` words, with A to Z lower-cased."""
-    words, bounds = split_words(pc.ascii_lower(texts))
-    distinct = words.dictionary_encode()
+    distinct, bounds = split_words(pc.ascii_lower(texts))
     spellings = distinct.dictionary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
     hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64)[distinct.indices.to_numpy()]
     runs, sets = shingle_hashes(hashes, width), []

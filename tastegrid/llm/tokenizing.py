@@ -8,8 +8,8 @@ what it remembers, which is about ten times faster. Other tokenizers see whole t
 import os
 import string
 from collections.abc import Iterator
-from itertools import chain
 from pathlib import Path
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -18,14 +18,15 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, pre_tokenizers
 
-from tastegrid.llm.words import binary_runs, bounds_of, split_words, text_slices
+from tastegrid.llm.words import binary_runs, bounds_of, slices_by_size, split_words, text_sizes, text_slices
 
 # How ids are laid out in binary columns: `numpy.frombuffer(ids, ID_TYPE)` reads them.
 ID_TYPE = np.dtype("<u4")
 
 _REMEMBERED_BYTES = 64 * 2**20
-_SLICE_BYTES = 10 * 2**20
-_ENCODED_BYTES_AT_ONCE = 2**18
+
+# How much text has its distinct words looked up together, is assembled at once, and goes to the tokenizer at once.
+_LOOKED_UP_BYTES, _ASSEMBLED_BYTES, _ENCODED_BYTES = 9 * 2**20, 2**19, 2**17
 
 # The letters of Latin-1. Unicode composition leaves them alone, and each has one lower-case form.
 _LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
@@ -50,6 +51,14 @@ def encodable(text: str) -> Column:
     return F.make_valid_utf8(F.coalesce(text, F.lit(""))).alias(text)
 
 
+class Encoded(NamedTuple):
+    """The `ids` of some `rows` of texts in one array, and the `bounds` of each text among them."""
+
+    rows: slice
+    ids: np.ndarray
+    bounds: np.ndarray
+
+
 class Encoder:
     """Encodes whole texts without special tokens and appends `end_id`. Only the submitting machine needs the file."""
 
@@ -58,14 +67,15 @@ class Encoder:
         # A worker keeps a broadcast value from task to task, and with it the words that it has learnt.
         self._shared = spark.sparkContext.broadcast({"definition": Path(path).read_text(encoding="utf-8")})
 
-    def encode(self, texts: pa.Array) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
-        """For each slice of `texts`, all its ids in a row and the bounds of each text among them."""
+    def encode(self, texts: pa.Array) -> Iterator[Encoded]:
+        """All `texts` in order, a slice at a time."""
         state = self._shared.value
         if "tokenizer" not in state:
             state["tokenizer"] = _RememberingTokenizer(state["definition"])
-        for part in text_slices(texts, _SLICE_BYTES):
-            ids, bounds = state["tokenizer"].encode(texts[part])
-            yield part, np.insert(ids, bounds[1:], self._end_id), bounds + np.arange(len(bounds))
+        for group in text_slices(texts, _LOOKED_UP_BYTES):
+            for part, ids, bounds in state["tokenizer"].encode(texts[group]):
+                rows = slice(group.start + part.start, group.start + part.stop)
+                yield Encoded(rows, np.insert(ids, bounds[1:], self._end_id), bounds + np.arange(len(bounds)))
 
 
 class _WordMemory:
@@ -84,7 +94,7 @@ class _WordMemory:
         rows = np.full(len(encoded.dictionary), -1)
         rows[places.drop_null().to_numpy()] = pc.indices_nonzero(places.is_valid()).to_numpy()
         new = encoded.dictionary.filter(rows < 0)
-        new_ids = [self._encode(new[part]) for part in text_slices(new, _ENCODED_BYTES_AT_ONCE)]
+        new_ids = [self._encode(new[part]) for part in slices_by_size(text_sizes(new), _ENCODED_BYTES)]
         rows[rows < 0] = len(self._words) + np.arange(len(new))
         self._words, self._ids = pa.concat_arrays([self._words, new]), pa.concat_arrays([self._ids, *new_ids])
         return self._ids.take(rows[encoded.indices.to_numpy()])
@@ -115,24 +125,26 @@ class _RememberingTokenizer:
         self._plain, self._other = _WordMemory(_for_plain_words(self._tokenizer)), _WordMemory(self._tokenizer)
         added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
         probes = pa.array([*_PROBES, *(f"a {token} b{token}. {token.swapcase()}" for token in added)])
-        self._by_word = all(map(np.array_equal, self._encode_whole(probes), self._encode_by_word(probes)))
+        whole, by_word = ([run.ids for run in encode(probes)] for encode in (self._encode_whole, self._encode_by_word))
+        self._by_word = np.array_equal(np.concatenate(whole), np.concatenate(by_word))
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    def encode(self, texts: pa.Array) -> Iterator[Encoded]:
         return self._encode_by_word(texts) if self._by_word else self._encode_whole(texts)
 
-    def _encode_whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        batches = (texts[part].to_pylist() for part in text_slices(texts, _ENCODED_BYTES_AT_ONCE))
-        encodings = (self._tokenizer.encode_batch_fast(batch, add_special_tokens=False) for batch in batches)
-        ids = [np.array(encoding.ids, ID_TYPE) for encoding in chain.from_iterable(encodings)]
-        return np.concatenate(ids), bounds_of(list(map(len, ids)))
-
-    def _encode_by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        words, word_bounds = split_words(texts)
-        distinct = words.dictionary_encode()
-        ids = self._ids_of(distinct.dictionary).take(distinct.indices)
-        _, offsets, content = ids.buffers()
-        bounds = np.frombuffer(offsets, np.int64)[word_bounds] // ID_TYPE.itemsize
-        return np.frombuffer(content or b"", ID_TYPE, bounds[-1]), bounds
+    def _encode_whole(self, texts: pa.Array) -> Iterator[Encoded]:
+        for rows in slices_by_size(text_sizes(texts), _ENCODED_BYTES):
+            encodings = self._tokenizer.encode_batch_fast(texts[rows].to_pylist(), add_special_tokens=False)
+            ids = [np.array(encoding.ids, ID_TYPE) for encoding in encodings]
+            yield Encoded(rows, np.concatenate(ids), bounds_of(list(map(len, ids))))
+
+    def _encode_by_word(self, texts: pa.Array) -> Iterator[Encoded]:
+        words, all_bounds = split_words(texts)
+        word_ids = self._ids_of(words.dictionary)
+        for rows in slices_by_size(text_sizes(texts), _ASSEMBLED_BYTES):
+            word_bounds = all_bounds[rows.start : rows.stop + 1]
+            _, offsets, content = word_ids.take(words.indices[word_bounds[0] : word_bounds[-1]]).buffers()
+            bounds = np.frombuffer(offsets, np.int64)[word_bounds - word_bounds[0]] // ID_TYPE.itemsize
+            yield Encoded(rows, np.frombuffer(content or b"", ID_TYPE, bounds[-1]), bounds)
 
     def _ids_of(self, words: pa.Array) -> pa.Array:
         """Letters that only punctuation follows are looked up apart from it, so "Word" and "word," are one word."""

@@ -24,7 +24,7 @@ TOXIC_FROM = 0.5
 # A passage is as long as a usual training text, so that calibration applies to it, but no longer than this.
 _LONGEST_PASSAGE = 200
 
-_SLICE_BYTES = 8 * 2**20
+_SLICE_BYTES = 9 * 2**20
 
 # A longer run of letters is judged by its worst piece. The pieces overlap by half.
 _PIECE_LETTERS = 32
@@ -98,8 +98,7 @@ class _Spellings:
 
     @classmethod
     def of(cls, texts: pa.Array) -> "_Spellings":
-        words, bounds = split_words(texts)
-        written = words.dictionary_encode()
+        written, bounds = split_words(texts)
         plain = pc.replace_substring_regex(pc.utf8_lower(written.dictionary), r"[^\pL\pN]+", "").dictionary_encode()
         vocabulary = plain.dictionary.to_numpy(zero_copy_only=False)
         numbers = plain.indices.to_numpy()[written.indices.to_numpy()]

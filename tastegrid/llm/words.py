@@ -34,16 +34,26 @@ def slices_by_size(sizes: np.ndarray, limit: int) -> Iterator[slice]:
         start = stop
 
 
+def text_sizes(texts: pa.Array) -> np.ndarray:
+    return pc.binary_length(texts).fill_null(0).to_numpy()
+
+
 def text_slices(texts: pa.Array, limit: int = _SLICE_BYTES) -> Iterator[slice]:
-    """Slices of whole texts that are small enough to be worked on at once."""
-    return slices_by_size(pc.binary_length(texts).fill_null(0).to_numpy(), limit)
+    """Slices of whole texts that are small enough to be worked on at once.
+
+    A worker outlives its task, so the memory that each slice needed is handed back to the system.
+    """
+    for part in slices_by_size(text_sizes(texts), limit):
+        yield part
+        pa.default_memory_pool().release_unused()
 
 
-def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+def split_words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
     """All runs between ASCII white space, and the bounds of each text among them. Null has no words."""
-    trimmed = pc.ascii_trim_whitespace(texts)
-    lists = pc.ascii_split_whitespace(pc.if_else(pc.equal(trimmed, ""), None, trimmed))
-    return lists.flatten(), bounds_of(pc.list_value_length(lists).fill_null(0).to_numpy())
+    texts = pc.ascii_trim_whitespace(texts)
+    texts = pc.if_else(pc.equal(texts, ""), None, texts)
+    lists = pc.ascii_split_whitespace(texts)
+    return lists.flatten().dictionary_encode(), bounds_of(pc.list_value_length(lists).fill_null(0).to_numpy())
 
 
 def shingle_hashes(words: np.ndarray, width: int) -> np.ndarray:

@@ -1,14 +1,18 @@
 """The sparse matrix of ratings, and the statistics that every scoring formula draws on."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastegrid.functions.aspects import per_aspect
 from tastegrid.scale.joins import JoinKey, lookup_join
-from tastegrid.scale.scratch import materialize, materialize_counted
+from tastegrid.scale.ranking import top_k
+from tastegrid.scale.scratch import materialize, materialize_counted, materialize_measured
+
+# Adds some figures of each row's market to it.
+MarketFigures = Callable[[DataFrame], DataFrame]
 
 
 def rated_pairs(sentences: DataFrame) -> DataFrame:
@@ -90,9 +94,28 @@ class RatingMatrix:
         """Add the `totals` of each row's market."""
         return self.by_market.join(rows, self.totals)
 
+    def materialize_measured(self, frame: DataFrame, **aggregates: Column) -> tuple[DataFrame, MarketFigures]:
+        """Materialize `frame`, and make its `aggregates` per market available to other rows."""
+        table = materialize(frame)
+        figures = table.groupBy(*self.market).agg(*(value.alias(name) for name, value in aggregates.items()))
+        return table, lambda rows: self.by_market.join(rows, figures)
+
+    def with_first_businesses(self, rows: DataFrame, k: int) -> DataFrame:
+        """Add `first_businesses`: the `k` smallest business ids of each row's market, in order."""
+        firsts = top_k(self.businesses, self.market, ["business_id"], k).groupBy(*self.market)
+        return self.by_market.join(rows, firsts.agg(F.expr("sort_array(collect_list(business_id)) first_businesses")))
+
 
 class _SingleMarket(RatingMatrix):
-    """Its totals were counted while the users and businesses were written, so they need no table and no join."""
+    """A lone market's figures are constants, mostly observed while tables are written, and need no joins."""
+
+    def materialize_measured(self, frame: DataFrame, **aggregates: Column) -> tuple[DataFrame, MarketFigures]:
+        table, figures = materialize_measured(frame, **aggregates)
+        return table, lambda rows: rows.withColumns({name: F.lit(value) for name, value in figures.items()})
+
+    def with_first_businesses(self, rows: DataFrame, k: int) -> DataFrame:
+        firsts = self.businesses.select("business_id").orderBy("business_id").limit(k).collect()
+        return rows.withColumn("first_businesses", F.lit([row.business_id for row in firsts]))
 
     def with_totals(self, rows: DataFrame) -> DataFrame:
         user_count, business_count = self._counted_users[1], self._counted_businesses[1]

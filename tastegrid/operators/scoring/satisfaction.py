@@ -36,13 +36,16 @@ class Recommender:
                 sum_over_aspects("weight[{i}] * business_score[{i}]").alias("weighted_score"),
             )
         )
-        self._users = materialize(
+        self._users, self._with_extremes = matrix.materialize_measured(
             self._pairs.groupBy(*matrix.user_key).agg(
                 F.count("*").alias("pair_count"),
                 F.sum("pair_weight").alias("weight_sum"),
                 comparable(F.min("weighted_score") / F.sum("pair_weight")).alias("low"),
                 comparable(F.max("weighted_score") / F.sum("pair_weight")).alias("high"),
-            )
+            ),
+            fewest_pairs=F.min("pair_count"),
+            low=F.min("low"),
+            high=F.max("high"),
         )
 
     def _with_weight_sum(self, pairs: DataFrame) -> DataFrame:
@@ -54,20 +57,11 @@ class Recommender:
         share = comparable(F.col("weighted_score") / F.col("weight_sum")).alias("satisfaction")
         return self._with_weight_sum(self._pairs).select(*self.matrix.user_key, "business_id", share)
 
-    @cached_property
-    def _ranges(self) -> DataFrame:
-        """Each market's `low` and `high` satisfaction. Any unrated pair brings the low end to 0."""
-        rated = self._users.groupBy(*self.matrix.market).agg(
-            F.min("pair_count").alias("fewest_pairs"), F.min("low").alias("low"), F.max("high").alias("high")
-        )
-        return self.matrix.with_totals(rated).selectExpr(
-            *self.matrix.market, "if(fewest_pairs < business_count, 0, low) AS low", "high"
-        )
-
     def _with_predicted_score(self, pairs: DataFrame) -> DataFrame:
-        score = star_score(F.col("satisfaction"), F.col("low"), F.col("high"))
-        ranged = self.matrix.by_market.join(pairs, self._ranges)
-        return ranged.withColumn("predicted_score", score).drop("low", "high")
+        """The bins span the market's satisfactions. Any unrated pair brings their low end to 0."""
+        score = star_score(F.col("satisfaction"), F.expr("if(fewest_pairs < business_count, 0D, low)"), F.col("high"))
+        ranged = self.matrix.with_totals(self._with_extremes(pairs))
+        return ranged.select(*pairs.columns, score.alias("predicted_score"))
 
     def predictions(self) -> DataFrame:
         """Every rated pair's `satisfaction`, and that binned into a `predicted_score` from 1 to 5."""
@@ -90,17 +84,12 @@ class Recommender:
             .withColumn("best", F.expr("filter(best, entry -> entry.satisfaction > 0)"))
         )
         # All other businesses tie at 0, so only the market's k smallest ids can fill up a list.
-        padding = (
-            top_k(self.matrix.businesses, self.matrix.market, ["business_id"], k)
-            .groupBy(*self.matrix.market)
-            .agg(F.expr("sort_array(collect_list(business_id)) AS padding"))
-        )
         lists = (
-            self.matrix.by_market.join(liked, padding)
+            self.matrix.with_first_businesses(liked, k)
             .selectExpr(
                 *user_key,
                 "best",
-                f"posexplode(slice(array_union(best.business_id, padding), 1, {k})) AS (place, business_id)",
+                f"posexplode(slice(array_union(best.business_id, first_businesses), 1, {k})) AS (place, business_id)",
             )
             .selectExpr(
                 *user_key,

@@ -29,12 +29,14 @@ def rating_deltas(matrix: RatingMatrix) -> DataFrame:
 
 def delta_sums(matrix: RatingMatrix) -> DataFrame:
     """The businesses with `delta_sum` and `fallback_sum` over all of the market's users, raters or not."""
+    # Carrying the business's own figures through the aggregate saves joining them on again.
+    carried = (per_aspect(f"max({name}[{{i}}])").alias(name) for name in ("business_score", "rater_count"))
     shortfalls = (
         matrix.with_businesses(matrix.pairs)
         .groupBy(*matrix.business_key)
-        .agg(per_aspect(f"sum({_SHORTFALL})").alias("shortfall"))
+        .agg(per_aspect(f"sum({_SHORTFALL})").alias("shortfall"), *carried)
     )
-    return matrix.with_totals(shortfalls.join(matrix.businesses, matrix.business_key)).withColumns(
+    return matrix.with_totals(shortfalls).withColumns(
         {
             "delta_sum": per_aspect("(user_count + shortfall[{i}]) / business_score[{i}]"),
             "fallback_sum": per_aspect(f"{UNRATED_DEMAND}D * user_count / business_score[{{i}}]"),
@@ -61,7 +63,7 @@ def _with_concern(pairs: DataFrame) -> DataFrame:
 
 def requirements(matrix: RatingMatrix) -> DataFrame:
     """The rated pairs with `requirement`. `fallback` marks the aspects that the user never rated."""
-    sums = materialize(delta_sums(matrix).drop("audience", "shortfall"))
+    sums = materialize(delta_sums(matrix).drop("shortfall"))
     requirement = per_aspect("""
         if(user_aspect_count[{i}] > 0,
            delta_sum[{i}] / user_aspect_count[{i}],

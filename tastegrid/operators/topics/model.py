@@ -6,7 +6,6 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -39,14 +38,19 @@ def topic_numbers(topic_terms: DataFrame) -> list[int]:
     return [row.topic for row in topics]
 
 
-def topic_matrix(topic_terms: DataFrame, topics: list[int], vocabulary: Vocabulary) -> np.ndarray:
-    """Such a table as a matrix of its `topics` by the vocabulary's terms, which bound what is collected."""
-    known = topic_terms.where(text.is_among("term", vocabulary.terms))
-    cells = known.groupBy("topic", "term").agg(F.max("weight").alias("weight")).toArrow()
-    matrix = np.zeros((len(topics), len(vocabulary.terms)))
-    columns = pc.index_in(cells["term"], pa.array(vocabulary.terms, pa.string())).to_numpy()
-    matrix[np.searchsorted(topics, cells["topic"]), columns] = cells["weight"]
-    return matrix
+def topic_matrix(topic_terms: DataFrame, vocabulary: Vocabulary) -> tuple[list[int], np.ndarray]:
+    """Such a table's topics, and their weights on the vocabulary's terms, which bound what is collected."""
+    cell = F.when(text.is_among("term", vocabulary.terms), F.struct("weight", "term"))
+    listed = topic_terms.groupBy("topic").agg(F.sort_array(F.collect_set(cell)))
+    topics = listed.orderBy("topic").limit(MAX_TOPICS + 1).collect()
+    if topics:
+        check_topic_count(len(topics))
+    column_of = {term: column for column, term in enumerate(vocabulary.terms)}
+    matrix = np.zeros((len(topics), len(column_of)))
+    for row, (_, cells) in zip(matrix, topics, strict=True):
+        for weight, term in cells:
+            row[column_of[term]] = weight
+    return [number for number, _ in topics], matrix
 
 
 @dataclass(frozen=True)

@@ -18,7 +18,6 @@ from tastegrid.operators.topics.model import (
     TopicModel,
     check_topic_count,
     topic_matrix,
-    topic_numbers,
 )
 from tastegrid.operators.topics.nnls import solve_nonnegative
 from tastegrid.operators.topics.sentence_matrix import SentenceMatrix, SparseRows
@@ -79,8 +78,7 @@ class FactorModel(TopicModel):
 
 def stored_topics(topic_terms: DataFrame, vocabulary: Vocabulary, penalty: Penalty = Penalty()) -> FactorModel:
     """The model given by a table of `topic`, `term` and `weight`. Terms outside the vocabulary are ignored."""
-    topics = topic_numbers(topic_terms)
-    return FactorModel(vocabulary, "tfidf", topics, topic_matrix(topic_terms, topics, vocabulary), penalty)
+    return FactorModel(vocabulary, "tfidf", *topic_matrix(topic_terms, vocabulary), penalty)
 
 
 def fit_nmf(

@@ -37,7 +37,6 @@ def save_model(model: TopicModel, folder: str, mapping: AspectMapping | None = N
     description = {
         **({"kind": "nmf", "penalty": asdict(model.penalty)} if isinstance(model, FactorModel) else {"kind": "lda"}),
         "weighting": model.weighting,
-        "topics": model.topics,
         "sentence_count": model.vocabulary.sentence_count,
         "aspects": list(mapping.by_topic.items()),
         "other_topics": mapping.otherwise,
@@ -59,7 +58,7 @@ def load_model(spark: SparkSession, folder: str) -> SavedModel:
     if missing := [name for name, version in parts.items() if version is None]:
         raise FileNotFoundError(f"the topic model in {folder} is incomplete: it lacks {missing}")
 
-    vocabulary, topics = Vocabulary(parts["vocabulary"].read(spark), notes["sentence_count"]), notes["topics"]
-    fields = vocabulary, notes["weighting"], topics, topic_matrix(parts["topic_terms"].read(spark), topics, vocabulary)
+    vocabulary = Vocabulary(parts["vocabulary"].read(spark), notes["sentence_count"])
+    fields = vocabulary, notes["weighting"], *topic_matrix(parts["topic_terms"].read(spark), vocabulary)
     model = FactorModel(*fields, Penalty(**notes["penalty"])) if notes["kind"] == "nmf" else DirichletModel(*fields)
     return SavedModel(model, AspectMapping(dict(notes["aspects"]), notes["other_topics"]))
