@@ -21,13 +21,13 @@ class Plans:
     def job_count(self) -> int:
         return sum(execution.jobs().size() for execution in self.executions)
 
-    def most_rows(self, operator: str) -> int:
-        """The most rows that came out of any plan node with `operator` in its name."""
+    def most_rows(self, operator: str, detail: str = "") -> int:
+        """The most rows that came out of any plan node with `operator` in its name and `detail` in its description."""
         counts = [0]
         for number in (execution.executionId() for execution in self.executions):
             values = {pair._1(): pair._2() for pair in _items(self.store.executionMetrics(number).toSeq())}
             nodes = (node for node in _items(self.store.planGraph(number).allNodes()) if operator in node.name())
-            metrics = (metric for node in nodes for metric in _items(node.metrics()))
+            metrics = (metric for node in nodes if detail in node.desc() for metric in _items(node.metrics()))
             shown = (values.get(m.accumulatorId(), "0") for m in metrics if m.name() == "number of output rows")
             counts += (int(count.replace(",", "")) for count in shown)
         return max(counts)

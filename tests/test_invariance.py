@@ -53,6 +53,8 @@ def test_order_files_and_copies_change_nothing(spark, tiny_dir, scrambled_dir, q
         topics.frequent_noun_sets,
         graphs.well_rated_core,
         recommendations.recommend_by_preference,
+        recommendations.recommend_restaurants,
+        topics.assign_aspects,
     ],
 )
 def test_empty_tables_give_no_rows(spark, empty_dir, query):
