@@ -61,6 +61,12 @@ def test_no_step_on_the_way_to_a_result_is_a_product_or_a_row_at_a_time(spark, t
     assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plans.text)
 
 
+def test_scoring_one_market_joins_no_table_of_totals(spark, tiny_dir):
+    with executed_plans(spark) as plans:
+        assert recommendations.recommend_restaurants(spark, tiny_dir).collect()
+    assert plans.job_count <= 22
+
+
 def test_users_who_share_popular_places_but_cannot_match_never_meet(spark):
     visited = "explode(array('popular', 'famous', 'a' || id, 'b' || id, 'c' || id)) AS business_id"
     with executed_plans(spark) as plans:
