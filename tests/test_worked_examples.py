@@ -114,7 +114,7 @@ EXPECTED = [
             ("b", 1, "rice", 1, 1.0, 2.0),
         ],
     ),
-    (places.approx_geo_clusters, "business_id < 'fi'", [("a", 0, "core"), ("b", 0, "core"), ("far", -1, "noise")]),
+    (places.approx_geo_clusters, "business_id < 'fi'", [("a", 0, True), ("b", 0, True), ("far", -1, False)]),
     (places.market_overview, "true", [("Nevada", "Pizza", 1, 2, 1, 2.0), ("Nevada", "Thai", 2, 4, 2, 3.0)]),
     (places.requested_business_ids, "true", [("Pizza", "Nevada", "b")]),
     (
