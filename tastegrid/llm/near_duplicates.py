@@ -3,9 +3,10 @@
 1. Equal texts become one node. Texts with more shingles of their own than a similar text could lack are
    set aside, which in most corpora leaves a small part of the nodes.
 2. The others order their shingles by frequency and choose the length of their prefix (`prefix_filter`).
-3. Each node joins the group of the longest inverted list that its prefix is in, and groups are split into
-   cells of bounded size. Groups that share a prefix shingle meet cell by cell. Candidates are counted and
-   verified inside those tasks, so pairs of documents are never shuffled.
+3. Each node is a host in the group of the longest inverted list that its prefix is in, and a guest of every
+   larger group with which it shares a prefix shingle. A group's hosts and its guests are split into cells
+   of bounded size, and each cell of hosts meets all the group's cells. Candidates are counted and verified
+   inside those tasks, so pairs of documents are never shuffled.
 4. Connected components turn the links into classes.
 
 No step loses a link. Shingles are compared by 64-bit hashes, so two that differ are taken for equal about
@@ -20,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructType
 
-from tastegrid.llm.frames import attach, shuffle_partitions
+from tastegrid.llm.frames import attach
 from tastegrid.llm.prefix_filter import Cell, all_links, as_lists, choose_matches, shingle_sets, similar, spanning_links
 from tastegrid.llm.words import text_slices
 from tastegrid.operators.graphs.components import connected_components
@@ -185,8 +186,10 @@ class JaccardJoin:
         grouped = postings.groupBy("node", "size", "rare").agg(_group(anchor, F.lit(False)).alias("group"))
         return postings.select("node", "shingle"), materialize(grouped)
 
-    def _cell_count(self) -> Column:
-        return F.ceil(F.sum(F.col("size") + _SET_WEIGHT) / self._cell_weight).alias("cells")
+    def _cell_count(self, counted: Column) -> Column:
+        """How many cells the `counted` nodes of a group fill."""
+        weight = F.sum(F.when(counted, F.col("size") + _SET_WEIGHT).otherwise(0))
+        return F.least(F.ceil(weight / self._cell_weight), F.count_if(counted))
 
     def _pivot_links(self, grouped: DataFrame, pivots: DataFrame) -> DataFrame:
         """Links from the pivot `node` of some groups to the nodes of its group that are like it, itself included."""
@@ -210,7 +213,8 @@ class JaccardJoin:
         """
         postings, grouped = self._anchored()
         pivot = F.min(F.struct("rare", "node"))["node"].alias("node")
-        pivots, crowds = materialize_counted(grouped.groupBy("group").agg(self._cell_count(), pivot).where("cells > 1"))
+        cells = self._cell_count(F.lit(True)).alias("cells")
+        pivots, crowds = materialize_counted(grouped.groupBy("group").agg(cells, pivot).where("cells > 1"))
         if not crowds:
             return self._verified_links(postings, grouped, spanning_links)
         pivot_links = self._pivot_links(grouped, pivots)
@@ -231,25 +235,39 @@ class JaccardJoin:
         classed = lookup_join(self.members, of_text, "text_key", "left")
         return materialize(classed.select(*self.members.columns, label.alias("class")))
 
+    def _seats(self, postings: DataFrame, grouped: DataFrame) -> DataFrame:
+        """Each `node`'s `cell` in each `group` that it attends, and the cells from `first` to `last` that it meets.
+
+        The cells of hosts are numbered first. Guests do not meet each other, nor do hosts that are settled.
+        """
+        present, is_host = _attendance(postings, grouped), F.col("is_host")
+        cells = present.groupBy("venue").agg(
+            self._cell_count(is_host).alias("host_cells"), self._cell_count(~is_host).alias("guest_cells")
+        )
+        seats = lookup_join(present, cells, "venue").selectExpr(
+            "node",
+            "venue.group",
+            "if(is_host, pmod(xxhash64(node), host_cells), host_cells + pmod(xxhash64(node), guest_cells)) AS cell",
+            "if(is_host AND (venue.group.settled OR venue.hosts = 1), host_cells, 0) AS first",
+            "if(is_host, host_cells + guest_cells, host_cells) - 1 AS last",
+        )
+        return materialize(seats.where(F.col("first") <= F.col("last")))
+
     def _verified_links(self, postings: DataFrame, grouped: DataFrame, report: Callable) -> DataFrame:
         """The links (`source`, `target`) that `report` picks from each pair of cells that has to meet."""
-        percent = self._percent
-        groups = grouped.groupBy("group").agg(self._cell_count(), F.count("*").alias("nodes"))
-        cell = F.struct("group", F.pmod(F.xxhash64("node"), "cells").alias("number"))
-        placed = materialize(
-            lookup_join(grouped, groups, "group").select(
-                "node", cell.alias("cell"), F.struct("group", "cells", "nodes").alias("party")
-            )
-        )
-        pairs = _cell_pairs(lookup_join(postings, placed.select("node", "party"), "node"))
-        seats = pairs.selectExpr("struct(*) AS tile", "explode(array_distinct(array(left_cell, right_cell))) AS cell")
-        seats = materialize(seats.join(placed, "cell").selectExpr("node", "tile", "cell = tile.left_cell AS is_left"))
-        member, is_left = F.struct("node", "matches", "shingles"), F.col("is_left")
+        percent, tile = self._percent, ("group", "left_cell", "right_cell")
+        member, is_left = F.struct("node", "matches", "shingles"), F.col("cell") == F.col("left_cell")
         tiles = (
-            lookup_join(self._nodes, seats, "node")
-            .repartition("tile")
-            .groupBy("tile")
-            .agg(F.collect_list(F.when(is_left, member)), F.collect_list(F.when(~is_left, member)))
+            lookup_join(self._nodes, self._seats(postings, grouped), "node")
+            .withColumn("partner", F.explode(F.sequence("first", "last")))
+            .withColumns({"left_cell": F.least("cell", "partner"), "right_cell": F.greatest("cell", "partner")})
+            .repartition(*tile)
+            .groupBy(*tile)
+            .agg(
+                F.collect_list(F.when(is_left, member)).alias("lefts"),
+                F.collect_list(F.when(~is_left, member)).alias("rights"),
+            )
+            .where("size(lefts) > 0 AND (size(rights) > 0 OR left_cell = right_cell)")
         )
 
         def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -261,7 +279,7 @@ class JaccardJoin:
                     links.append(report(left.nodes, right.nodes, similar(left, right, percent, same_cell)))
                 yield pa.record_batch(list(np.concatenate(links, axis=1)), names=["source", "target"])
 
-        return tiles.drop("tile").mapInArrow(verify, "source long, target long")
+        return tiles.drop(*tile).mapInArrow(verify, "source long, target long")
 
 
 def _group(anchor: Column, settled: Column) -> Column:
@@ -274,19 +292,19 @@ def _row_key(text: Column) -> Column:
     return F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", text.alias("text_key"))
 
 
-def _cell_pairs(postings: DataFrame) -> DataFrame:
-    """Each pair of cells, once, whose groups (`party`) have a `shingle` in common."""
-    index = postings.select("shingle", "party").distinct()
-    meetings = (
-        index.toDF("shingle", "a")
-        .join(index.toDF("shingle", "b"), "shingle")
-        .where("a.group < b.group OR a.group = b.group AND a.nodes > 1 AND NOT a.group.settled")
-        .select("a", "b")
+def _attendance(postings: DataFrame, grouped: DataFrame) -> DataFrame:
+    """A row for each `node` and `venue`: its own group, where it `is_host`, and the larger ones that it visits.
+
+    All guests of a group come together, so a crowd is not copied anew for each small group that touches it.
+    """
+    sizes = grouped.groupBy("group").agg(F.count("*").alias("hosts"))
+    hosts = materialize(lookup_join(grouped, sizes, "group").selectExpr("node", "size", "struct(hosts, group) venue"))
+    listed = lookup_join(postings, hosts, "node")
+    guests = (
+        JoinKey(postings, "shingle")
+        .shuffle_join(listed.withColumnRenamed("venue", "home"), listed.select("shingle", "venue").distinct())
+        .where("home < venue")
+        .select(hosts.columns)
         .distinct()
     )
-    return (
-        meetings.selectExpr("*", "explode(sequence(0, a.cells - 1)) AS i")
-        .repartition(shuffle_partitions(postings), "a", "b", "i")
-        .selectExpr("*", "explode(sequence(if(a.group = b.group, i, 0), b.cells - 1)) AS j")
-        .selectExpr("struct(a.group, i AS number) AS left_cell", "struct(b.group, j AS number) AS right_cell")
-    )
+    return materialize(hosts.withColumn("is_host", F.lit(True)).union(guests.withColumn("is_host", F.lit(False))))

@@ -8,6 +8,7 @@ from tastegrid.llm.near_duplicates import JaccardJoin
 from tastegrid.llm.prefix_filter import choose_matches
 from tests.comparing import assert_matches_sql, rows
 from tests.llm.corpus import ODD_DOCUMENTS, documents, edited, in_order, prose
+from tests.observing import executed_plans
 
 
 def shingles(text):
@@ -76,5 +77,17 @@ def test_one_document_of_each_class_stays_without_broadcasts(spark, join, corpus
     assert rows(kept, "doc_id", "text") == in_order(expected)
 
 
+def test_a_crowd_is_not_copied_for_each_small_group_that_touches_it(spark):
+    random = np.random.default_rng(16)
+    base, endings = prose(random, 150), [prose(random, 6) for _ in range(100)]
+    crowd = [f"{base} {ending}" for ending in endings]
+    couples = [f"{ending}{space}" for ending in endings for space in ("", " ")]
+    join = JaccardJoin(documents(spark, list(enumerate([*crowd, *couples]))))
+    with executed_plans(spark) as plans:
+        found = rows(join.components(), "doc_id", "component_id")
+    assert found == [(doc_id, 0 if doc_id < 100 else doc_id - doc_id % 2) for doc_id in range(300)]
+    assert len(found) <= plans.most_rows("Generate", "sequence") <= 2 * len(found)
+
+
 def test_the_sample_documents_match_sql(spark, tiny_dir):
     assert_matches_sql(queries.near_duplicate_classes(spark, tiny_dir), queries_sql.NEAR_DUPLICATE_CLASSES, tiny_dir)
