@@ -6,11 +6,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tastegrid.scale.ranking import top_k
-
 
 @dataclass(frozen=True)
 class SampleBound:
@@ -37,19 +36,21 @@ class LabelledSample:
         """
         known = labels.select("doc_id", F.col("label").cast("int")).where("doc_id IS NOT NULL AND label IN (0, 1)")
         total, positive = known.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
-        picked = top_k(known, ["label"], [F.xxhash64("doc_id"), "doc_id"], bound.rows)
-        so_far = Window.partitionBy("label").orderBy("rank", "text").rowsBetween(Window.unboundedPreceding, 0)
-        sample = (
+        lots = known.withColumn("lot", F.xxhash64("doc_id")).orderBy("lot", "doc_id")
+        zeros, ones = (lots.where(F.col("label") == label).limit(bound.rows) for label in (0, 1))
+        texts = (
             documents.select("doc_id", "text")
-            .join(F.broadcast(picked), "doc_id")
+            .join(F.broadcast(zeros.union(ones)), "doc_id")
             .where(F.octet_length("text").between(1, bound.text_bytes))
             .groupBy("label", F.make_valid_utf8("text").alias("text"))
-            .agg(F.min("rank").alias("rank"))
-            .withColumn("bytes_so_far", F.sum(F.octet_length("text")).over(so_far))
-            .where(F.col("bytes_so_far") <= bound.text_bytes)
-            .toArrow()
-            .sort_by([("label", "ascending"), ("bytes_so_far", "ascending")])
+            .agg(F.min("lot").alias("lot"))
+            .persist(StorageLevel.DISK_ONLY)
         )
+        try:
+            sample = texts.join(F.broadcast(_lots_within(texts, bound.text_bytes)), ["label", "lot"]).toArrow()
+        finally:
+            texts.unpersist()
+        sample = sample.sort_by([(name, "ascending") for name in ("label", "lot", "text")])
         return cls(sample["text"].combine_chunks(), sample["label"].to_numpy() == 1, (positive + 1) / (total + 2))
 
     def folds(self, count: int) -> np.ndarray:
@@ -58,6 +59,14 @@ class LabelledSample:
         return np.argsort(np.lexsort((checksums, self.labels))) % count
 
 
+def _lots_within(texts: DataFrame, text_bytes: int) -> DataFrame:
+    """Each label's first lots whose texts fit in `text_bytes`. Only one size is fetched for each lot that was drawn."""
+    sizes = texts.groupBy("label", "lot").agg(F.sum(F.octet_length("text")).alias("size"))
+    sizes = sizes.where(F.col("size") <= text_bytes).toArrow().sort_by("lot")
+    so_far = sizes.to_pandas().groupby("label")["size"].cumsum().to_numpy()
+    return texts.sparkSession.createDataFrame(sizes.filter(so_far <= text_bytes).select(["label", "lot"]))
+
+
 class TextClassifier(ABC):
     """A fitted model that is small enough to travel with its tasks."""
 

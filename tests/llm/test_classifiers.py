@@ -49,6 +49,13 @@ def test_the_sample_keeps_its_bounds_whatever_the_layout(spark):
     assert first.prior == pytest.approx(6 / 57)
 
 
+def test_an_id_with_very_many_texts_does_not_crowd_out_the_sample(spark):
+    texts = documents(spark, [(1, "one"), (2, "two"), *((0, f"text {number}") for number in range(100))])
+    labels = table(spark, LABELS, [(0, 1), (1, 1), (2, 1)])
+    sample = LabelledSample.draw(texts, labels, SampleBound(text_bytes=50))
+    assert sorted(sample.texts.to_pylist()) == ["one", "two"]
+
+
 def test_calibration_recovers_the_chances_and_restores_the_prior():
     random = np.random.default_rng(3)
     measure = random.normal(size=(40_000, 1))
