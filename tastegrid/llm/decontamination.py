@@ -112,20 +112,19 @@ class BenchmarkIndex:
         )
 
     def _verified(self, documents: DataFrame) -> DataFrame:
+        """The candidates that hold. Their shingles grow with the corpus, so those meet by shuffle on the document."""
         candidates = materialize(self._candidates(documents))
-        wanted = materialize(
-            lookup_join(candidates, self._items, "item")
-            .select("key", "item", F.explode("shingles").alias("shingle"))
-            .withColumn("shingle", F.array_join("shingle", " "))
-        )
+        item_shingle = F.explode(F.transform("shingles", _spelt)).alias("shingle")
+        wanted = lookup_join(candidates, self._items, "item").select("key", "item", item_shingle)
         suspects = attach(documents.select("doc_id", "text"), _document_key(), candidates.select("key"), "semi")
-        present = suspects.select(_document_key().alias("key"), _words().alias("words")).select(
-            "key", F.explode(self._per_shingle(lambda shingle: F.array_join(shingle, " "))).alias("shingle")
+        offered = suspects.select(_document_key().alias("key"), _words().alias("words")).select(
+            "key", F.explode(self._per_shingle(_spelt)).alias("shingle")
         )
+        present = lookup_join(offered, materialize(self._items.select(item_shingle)), "shingle", "semi").distinct()
         shared = (
-            lookup_join(present, wanted, ["key", "shingle"])
+            present.join(wanted.hint("merge"), ["key", "shingle"])
             .groupBy("key", "item")
-            .agg(F.count_distinct("shingle").alias("shared_shingles"))
+            .agg(F.count("*").alias("shared_shingles"))
         )
         sized = lookup_join(materialize(shared), self._items.drop("shingles"), "item")
         return sized.where("shared_shingles >= size - slack")
@@ -135,6 +134,10 @@ def _words() -> Column:
     return F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}\p{N}\p{M}]+"), 0)
 
 
+def _spelt(shingle: Column) -> Column:
+    return F.array_join(shingle, " ")
+
+
 def _document_key() -> Column:
     """Tells rows apart even where ids are null or repeated."""
     return F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
