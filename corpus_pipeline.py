@@ -22,7 +22,7 @@ from tastegrid.sources.tables import read_input
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
-_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 * 2**20
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 * 2**20
 
 
 def _lean(stage: Stage) -> Stage:
