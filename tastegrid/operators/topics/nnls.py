@@ -7,6 +7,9 @@ _CELLS_PER_STEP = 2**22
 
 _SIGN_TOLERANCE = 1e-12
 
+# With nearly equal topics, rounding can keep a row cycling. After so many swaps its tolerance doubles with each.
+_PATIENT_SWAPS_PER_TOPIC = 10
+
 
 def solve_nonnegative(gram: np.ndarray, targets: np.ndarray) -> np.ndarray:
     """For each row t of `targets`, the w >= 0 that minimises w.gram.w / 2 - t.w.
@@ -28,11 +31,14 @@ def _pivot(gram: np.ndarray, targets: np.ndarray) -> np.ndarray:
     rows = np.arange(len(targets))
     free = targets > 0
     fewest_faults = np.full(len(targets), len(gram) + 1)
+    swaps = 0
     while len(rows):
+        swaps += 1
+        tolerance = _SIGN_TOLERANCE * 2.0 ** max(0, swaps - _PATIENT_SWAPS_PER_TOPIC * len(gram))
         trial = _solve_free_part(gram, targets, free)
         solutions[rows] = np.maximum(trial, 0)
         gradient = np.einsum("ij,nj->ni", gram, trial) - targets
-        limit = -_SIGN_TOLERANCE * np.abs(targets).max(axis=1, keepdims=True)
+        limit = -tolerance * np.abs(targets).max(axis=1, keepdims=True)
         faulty = np.where(free, trial * gram.diagonal(), gradient) < limit
         faults = faulty.sum(axis=1)
         # Swapping every faulty variable is fast but can cycle. Swapping only the first cannot.
