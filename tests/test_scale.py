@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tastegrid.scale.joins import HOT_KEY_ROWS_SETTING, block_join, fits_broadcast, lookup_join
 from tastegrid.scale.ranking import top_k, with_unique_id
+from tastegrid.scale.running import with_total_before
 from tastegrid.scale.scratch import materialize, materialize_measured, release, scratch_folder, scratch_scope
 from tests.comparing import assert_same_rows, rows
 
@@ -100,3 +101,11 @@ def test_only_scratch_tables_can_be_released(spark, tmp_path):
     scratch_file = urlparse(table.inputFiles()[0]).path
     release(table)
     assert given.count() == 3 and not os.path.exists(scratch_file)
+
+
+def test_running_totals_carry_a_large_group_across_tasks(spark, fixed_partitions):
+    weighed = [(None if number % 3 == 0 else number % 7, number, number % 5) for number in range(400)]
+    frame = table(spark, "kind int, number int, weight int", weighed)
+    expected = [(n, sum(w for k, m, w in weighed if k == kind and m < n)) for kind, n, _ in weighed]
+    totalled = with_total_before(frame, "before", F.col("weight"), ["number"], ["kind"])
+    assert rows(totalled, "number", "before") == expected
