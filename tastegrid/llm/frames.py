@@ -1,13 +1,16 @@
-"""Steps that several operators share: adding columns to a caller's rows, and running totals at any scale."""
+"""Steps that several operators share: adding columns to a caller's rows, and keys for texts."""
 
-from collections.abc import Iterator, Sequence
+import string
+from collections.abc import Callable, Collection, Iterator
+from itertools import islice
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tastegrid.scale.joins import lookup_join
-from tastegrid.scale.scratch import materialize
 
 ROWS_AT_ONCE = 1_000
 
@@ -23,36 +26,19 @@ def attach(rows: DataFrame, key: Column, lookup: DataFrame, how: str = "left") -
     return joined.select(*(F.col(old).alias(name) for old, name in hidden.items() if name.lower() not in added), *added)
 
 
-def with_total_before(
-    frame: DataFrame, name: str, weight: Column, order: Sequence[str], within: Sequence[str] = ()
-) -> DataFrame:
-    """Add the sum of `weight` over the earlier rows of the same `within` group. A weight of 1 numbers them from 0.
+def columns_except(rows: DataFrame, names: Collection[str]) -> list[Column]:
+    """A caller's columns, however they are spelt, without those that an operator is about to replace."""
+    return [F.col(f"`{name.replace('`', '``')}`") for name in rows.columns if name.lower() not in names]
 
-    The rows are cut into ranges of the order, so a large group spreads over many tasks. Only the first
-    group of a range can have begun before it, so what is carried over has at most one row per partition.
-    `frame` is read twice, and `order` must leave no ties.
-    """
-    ranges = materialize(
-        frame.repartitionByRange(*within, *order).withColumns(
-            {"_range": F.spark_partition_id(), "_group": F.struct(F.lit(0), *within), "_weight": weight.cast("long")}
-        )
-    )
-
-    def sum_before(groups: Sequence[str], by: Sequence[str]) -> Column:
-        so_far = Window.partitionBy(*groups).orderBy(*by).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        return F.sum("_weight").over(so_far) - F.col("_weight")
-
-    carried = (
-        ranges.groupBy("_range", "_group")
-        .agg(F.sum("_weight").alias("_weight"))
-        .select("_range", "_group", sum_before(["_group"], ["_range"]).alias("_carried"))
-        .where("_carried != 0")
-    )
-    return (
-        ranges.withColumn(name, sum_before(["_range", "_group"], order))
-        .join(F.broadcast(carried), ["_range", "_group"], "left")
-        .select(*frame.columns, (F.col(name) + F.zeroifnull("_carried")).alias(name))
-    )
+
+def ascii_lower(text: Column | str) -> Column:
+    """Lower-case A to Z and nothing else."""
+    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+
+
+def text_key(text: Column | str = "text") -> Column:
+    """16 bytes that stand in for a text of any length. Null has the key of the empty text."""
+    return F.unhex(F.substring(F.sha2(F.coalesce(text, F.lit("")), 256), 1, 32))
 
 
 def shuffle_partitions(frame: DataFrame) -> int:
@@ -65,3 +51,15 @@ def each_row(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
     for batch in batches:
         for start in range(0, len(batch), ROWS_AT_ONCE):
             yield from batch.slice(start, ROWS_AT_ONCE).to_pylist()
+
+
+def map_rows(frame: DataFrame, transform: Callable[[Iterator[dict]], Iterator[dict]], schema: StructType) -> DataFrame:
+    """Stream the rows of each partition, in their order, through `transform`."""
+    arrow_schema = to_arrow_schema(schema)
+
+    def stream(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = transform(each_row(batches))
+        while some := list(islice(rows, ROWS_AT_ONCE)):
+            yield pa.RecordBatch.from_pylist(some, arrow_schema)
+
+    return frame.mapInArrow(stream, schema)

@@ -13,10 +13,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastegrid.llm.bin_slack import Filling, plan_windows
-from tastegrid.llm.frames import with_total_before
 from tastegrid.llm.tokenizing import ID_TYPE, Encoder, encodable
 from tastegrid.llm.words import binary_runs, run_positions
 from tastegrid.scale.ranking import with_unique_id
+from tastegrid.scale.running import with_total_before
 
 _PLACE_COLUMNS = ("place_length", "first_rank", "end_rank", "per_sequence", "first_sequence", "first_offset")
 
@@ -29,7 +29,8 @@ def pack_documents(documents: DataFrame, encoder: Encoder, capacity: int = 4096)
     in the sequence. Sequences with longer pieces come first, so shuffle them for training.
 
     A null or empty text is one piece, the end id. Rows with null or repeated ids are packed like any
-    others. Other columns are ignored, and no rows give no pieces.
+    others, and pieces of equal length take their places in the order of id and start. Other columns are
+    ignored, and no rows give no pieces.
     """
     pieces = with_unique_id(_cut(documents, encoder, capacity).withColumn("checksum", F.crc32("ids")), "piece")
     # The histogram has at most `capacity` rows, and the plan a few for each of them.

@@ -8,8 +8,9 @@ order has the mixture of the whole: each shard, and each run of slots within one
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tastegrid.llm.frames import with_total_before
+from tastegrid.llm.frames import columns_except
 from tastegrid.scale.joins import lookup_join
+from tastegrid.scale.running import with_total_before
 from tastegrid.scale.scratch import materialize, materialize_counted
 
 _PLACE = ("shard", "slot")
@@ -20,13 +21,13 @@ def assign_shards(rows: DataFrame, shards: int, source: str = "source", seed: in
 
     Shards differ by one row at most; with fewer rows than shards, some stay empty. A null source is a
     source of its own. Every row gets a slot, whatever it holds, and repeated rows one each. The result
-    depends on the rows and the seed only, not on their order or partitioning.
+    depends on the rows and the seed only, not on their order or partitioning. No rows give no places.
 
     Places are worked out on fingerprints, so the rows themselves are shuffled just once.
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")
-    wrapped = rows.select(F.col(source).alias("source"), F.struct(*_columns_except(rows, _PLACE)).alias("row"))
+    wrapped = rows.select(F.col(source).alias("source"), F.struct(*columns_except(rows, _PLACE)).alias("row"))
     keyed = wrapped.withColumns(_fingerprints(wrapped, seed))
     places = _places(keyed.drop("row"), shards, seed)
     # Copies are equal, so one of them can fill all their places.
@@ -39,10 +40,6 @@ def write_shards(assigned: DataFrame, folder: str) -> None:
     assigned.repartitionByRange(*_PLACE).sortWithinPartitions(*_PLACE).write.partitionBy("shard").parquet(folder)
 
 
-def _columns_except(rows: DataFrame, names: tuple[str, ...]) -> list[Column]:
-    return [F.col(f"`{name.replace('`', '``')}`") for name in rows.columns if name.lower() not in names]
-
-
 def _fingerprints(wrapped: DataFrame, seed: int) -> dict[str, Column]:
     """Two hashes that identify a row together. The first is also its lot in the shuffle."""
     fields = [F.col("source"), *(F.col("row")[name] for name in wrapped.schema["row"].dataType.names)]

@@ -2,10 +2,8 @@ import zlib
 from collections import Counter
 
 import pyarrow.parquet as pq
-from pyspark.sql import functions as F
 
 from tastegrid.llm import queries
-from tastegrid.llm.frames import with_total_before
 from tastegrid.llm.sharding import assign_shards, write_shards
 from tastegrid.scale.scratch import materialize
 from tests.building import table
@@ -15,14 +13,6 @@ from tests.llm.corpus import DOCUMENTS, ODD_DOCUMENTS, in_order, with_clashing_c
 SOURCED = f"{DOCUMENTS}, source string"
 
 
-def test_running_totals_carry_a_large_group_across_tasks(spark, fixed_partitions):
-    weighed = [(None if number % 3 == 0 else number % 7, number, number % 5) for number in range(400)]
-    frame = table(spark, "kind int, number int, weight int", weighed)
-    expected = [(n, sum(w for k, m, w in weighed if k == kind and m < n)) for kind, n, _ in weighed]
-    totalled = with_total_before(frame, "before", F.col("weight"), ["number"], ["kind"])
-    assert rows(totalled, "number", "before") == expected
-
-
 def test_every_shard_has_the_mixture_of_the_whole(spark, fixed_partitions):
     sizes = {"hot": 1200, "middling": 403, None: 90, "small": 10}
     sources = [*Counter(sizes).elements(), *(f"single{number}" for number in range(300))]
