@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tastegrid.llm.archiving import write_packages
 from tastegrid.llm.classifiers import TextClassifier
 from tastegrid.llm.decontamination import BenchmarkIndex
+from tastegrid.llm.mixing import SourceMix, repeating_weights
 from tastegrid.llm.near_duplicates import JaccardJoin
 from tastegrid.llm.neighbors import VantageIndex
 from tastegrid.llm.packing import pack_documents
@@ -16,13 +17,14 @@ from tastegrid.llm.tokenizing import ID_TYPE, Encoder, tokenizer_path
 from tastegrid.llm.toxicity import TOXIC_FROM, ToxicityModel
 from tastegrid.llm.urls import ALLOW, BLOCK, judge_urls, site_rules
 from tastegrid.llm.web_archives import locate_records, read_records, resolve_revisits
-from tastegrid.scale.scratch import scratch_folder
+from tastegrid.scale.scratch import materialize, scratch_folder
 from tastegrid.sources.tables import read_input
 
 SHARDS = 40
 SITE_RULES = {"net/": BLOCK, "example.net/en/": ALLOW, "example.com/de/": BLOCK, "org/fr/": ALLOW}
 TOKENIZER, END_ID = "word_bpe_49k.json", 2
 SEQUENCE_TOKENS = 4096
+SOURCE_WEIGHTS, MIX_SCALE, MAX_COPIES = (5, 2, 1), 1.5, 2
 
 
 def is_held_out() -> Column:
@@ -48,15 +50,10 @@ def piece_places(documents: DataFrame) -> DataFrame:
 def stratified_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's place in 40 shards that have equally many rows and the same mixture of sources."""
     text = F.coalesce("text", F.lit(""))
-    return assign_shards(read_input(spark, data_dir, "documents"), SHARDS).select(
-        "doc_id",
-        (F.octet_length(text).cast("long") + 16).alias("size"),
-        F.crc32(text).alias("text_crc32"),
-        F.lit("rows").alias("law"),
-        "shard",
-        "slot",
-        F.lit(None).cast("int").alias("grown_shard"),
-        "source",
+    digests = (F.octet_length(text).cast("long") + 16).alias("size"), F.crc32(text).alias("text_crc32")
+    measured = materialize(read_input(spark, data_dir, "documents").select("doc_id", "source", *digests))
+    return assign_shards(measured, SHARDS).selectExpr(
+        "doc_id", "size", "text_crc32", "'rows' AS law", "shard", "slot", "int(NULL) AS grown_shard", "source"
     )
 
 
@@ -114,6 +111,13 @@ def web_archive_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     return resolve_revisits(records, list(digests)).select("page_id", *digests, "record_type", "refers_to")
 
 
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The words that a weighted mix of 150% of the corpus takes from each document, in two copies at most."""
+    documents = read_input(spark, data_dir, "documents")
+    plan = SourceMix(documents, repeating_weights(documents, SOURCE_WEIGHTS), MIX_SCALE, MAX_COPIES).plan()
+    return plan.selectExpr("doc_id", "size", "source_size", "target", "size * copies AS taken", "source", "copies")
+
+
 def _encoder(spark: SparkSession) -> Encoder:
     return Encoder(spark, tokenizer_path(TOKENIZER), END_ID)
 
