@@ -7,7 +7,7 @@ table's true size becomes known before anything is broadcast.
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any
@@ -83,6 +83,20 @@ def materialize_alone(build: Callable[..., DataFrame], spark: SparkSession, *arg
         return _write(build(spark, *arguments), spark, path)
 
 
+def materialize_bucketed(frame: DataFrame, key: Sequence[str], buckets: int, rows_per_file: int = 0) -> DataFrame:
+    """Materialize `frame` so that joins on `key` do not shuffle it. Partition it likewise first, for few files.
+
+    Only a catalog table can say that it is bucketed, so one is made for as long as it takes to open the files.
+    """
+    spark, name = frame.sparkSession, f"tastegrid_{uuid.uuid4().hex}"
+    writer = frame.write.options(**_WRITE_OPTIONS, maxRecordsPerFile=rows_per_file).bucketBy(buckets, *key)
+    writer.saveAsTable(name, format="parquet", path=f"{scratch_folder(spark)}/buckets")
+    try:
+        return spark.table(name)
+    finally:
+        spark.sql(f"DROP TABLE {name}")
+
+
 def _write(frame: DataFrame, spark: SparkSession, path: str) -> DataFrame:
     frame.write.options(**_WRITE_OPTIONS).mode("append").parquet(path)
     table = spark.read.schema(frame.schema).parquet(path)
