@@ -3,11 +3,10 @@
 1. Equal texts become one node. Texts with more shingles of their own than a similar text could lack are
    set aside, which in most corpora leaves a small part of the nodes.
 2. The others order their shingles by frequency and choose the length of their prefix (`prefix_filter`).
-3. Each node is a host in the group of the longest inverted list that its prefix is in, and a guest of every
-   larger group with which it shares a prefix shingle. A group's hosts and its guests are split into cells
-   of bounded size, and each cell of hosts meets all the group's cells. Candidates are counted and verified
-   inside those tasks, so pairs of documents are never shuffled.
-4. Connected components turn the links into classes.
+3. `seating` bounds overlaps by position, and deals the nodes that may still be similar to tiles of bounded size.
+4. Only the prefixes go to the tiles, where their matches are counted. Whole sets follow for the nodes that have a
+   candidate there, and are verified. So pairs of documents are never shuffled.
+5. Connected components turn the links into classes.
 
 No step loses a link. Shingles are compared by 64-bit hashes, so two that differ are taken for equal about
 once in 10**19 comparisons.
@@ -21,11 +20,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructType
 
-from tastegrid.llm.frames import attach
-from tastegrid.llm.prefix_filter import Cell, all_links, as_lists, choose_matches, shingle_sets, similar, spanning_links
+from tastegrid.llm.frames import attach, text_key
+from tastegrid.llm.prefix_filter import (
+    Cell,
+    all_links,
+    as_lists,
+    choose_matches,
+    may_be_similar,
+    shingle_sets,
+    spanning_links,
+)
+from tastegrid.llm.seating import TILE, attendance, cell_count, in_tiles, seats
 from tastegrid.llm.words import text_slices
 from tastegrid.operators.graphs.components import connected_components
-from tastegrid.scale.joins import JoinKey, lookup_join
+from tastegrid.scale.joins import lookup_join
 from tastegrid.scale.ranking import with_unique_id
 from tastegrid.scale.scratch import materialize, materialize_counted, materialize_measured, release
 
@@ -37,13 +45,8 @@ _NO_CEILING = 2**63 - 1
 # Shingles in fewer texts than this all count as equally rare. Any fixed order gives the same links.
 _COMMON_FROM = 8
 
-# The weight of a cell, on average. A set weighs its shingles and an allowance for its row of the pair counts.
-_CELL_WEIGHT, _SET_WEIGHT = 2**17, 2**8
-
-
-def text_key(text: str = "text") -> Column:
-    """16 bytes that identify a text. Null has the key of the empty text."""
-    return F.unhex(F.substring(F.sha2(F.coalesce(text, F.lit("")), 256), 1, 32))
+# About how many shingles a cell holds.
+_CELL_WEIGHT = 2**17
 
 
 class JaccardJoin:
@@ -51,7 +54,7 @@ class JaccardJoin:
 
     Words are runs between ASCII white space, with A to Z lower-cased. A text with fewer than `width` words
     has one shingle, and a null or blank one has none and is linked with nothing. Every row is judged by its
-    own whole text, whether or not its id is null or repeated. Other columns are ignored.
+    own whole text, whether or not its id is null or repeated. Other columns are ignored, and no rows give none.
     """
 
     def __init__(self, documents: DataFrame, percent: int = 80, width: int = 5, cell_weight: int = _CELL_WEIGHT):
@@ -63,8 +66,12 @@ class JaccardJoin:
         self._nodes = self._with_prefixes(suspects)
 
     def links(self) -> DataFrame:
-        """Every pair of similar different texts once, as `text_key` and `other_key`. `members` has their rows."""
-        links = self._verified_links(*self._anchored(), all_links)
+        """Every pair of similar different texts once, as `text_key` and `other_key`. `members` has their rows.
+
+        A crowd of n near copies has up to n squared links. `components` does not list them.
+        """
+        present = attendance(self._nodes, self._percent).withColumn("settled", F.lit(False))
+        links = self._verified_links(present, all_links)
         for end, name in (("source", "text_key"), ("target", "other_key")):
             links = lookup_join(materialize(links), self._nodes.select("node", "text_key").toDF(end, name), end)
         return links.select("text_key", "other_key")
@@ -175,53 +182,36 @@ class JaccardJoin:
         release(sets)
         return nodes
 
-    def _anchored(self) -> tuple[DataFrame, DataFrame]:
-        """The shared shingles of the shortest prefixes by `node`, and for each such node its `group`."""
-        entries = self._nodes.select(
-            "node", "size", "rare", F.explode(F.slice("shingles", 1, (self._slack + 1).cast("int"))).alias("shingle")
-        )
-        lists = entries.groupBy("shingle").count().where("count > 1")
-        postings = materialize(JoinKey(entries, "shingle").shuffle_join(entries, lists))
-        anchor = F.max(F.struct("count", "shingle"))["shingle"]
-        grouped = postings.groupBy("node", "size", "rare").agg(_group(anchor, F.lit(False)).alias("group"))
-        return postings.select("node", "shingle"), materialize(grouped)
-
-    def _cell_count(self, counted: Column) -> Column:
-        """How many cells the `counted` nodes of a group fill."""
-        weight = F.sum(F.when(counted, F.col("size") + _SET_WEIGHT).otherwise(0))
-        return F.least(F.ceil(weight / self._cell_weight), F.count_if(counted))
-
-    def _pivot_links(self, grouped: DataFrame, pivots: DataFrame) -> DataFrame:
-        """Links from the pivot `node` of some groups to the nodes of its group that are like it, itself included."""
-        pivot_sets = lookup_join(self._nodes, pivots, "node").selectExpr(
-            "group", "node AS source", "size AS pivot_size", "shingles AS pivot_shingles"
-        )
-        crowd = lookup_join(grouped.select("node", "group"), pivots.select("group"), "group", "semi")
-        shared = F.size(F.array_intersect("shingles", "pivot_shingles")).cast("long")
-        return materialize(
-            lookup_join(lookup_join(self._nodes, crowd, "node"), materialize(pivot_sets), "group")
-            .where((100 + self._percent) * shared >= self._percent * (F.col("size") + F.col("pivot_size")))
-            .select("source", F.col("node").alias("target"))
-        )
-
     def _connecting_links(self) -> DataFrame:
         """Enough links to connect every class.
 
-        In a group of several cells, all nodes are first compared with a pivot, the one with the fewest rare
-        shingles. Those that are like it are connected already and need not meet each other. So a crowd of near
-        copies costs one comparison each, apart from its outliers.
+        Where the hosts fill several cells, all attendees are first compared with a pivot, the host with the fewest
+        rare shingles. Those that are like it are settled and need not meet each other. So a crowd of near copies
+        costs one comparison each, apart from its outliers.
         """
-        postings, grouped = self._anchored()
+        present = attendance(self._nodes, self._percent)
         pivot = F.min(F.struct("rare", "node"))["node"].alias("node")
-        cells = self._cell_count(F.lit(True)).alias("cells")
-        pivots, crowds = materialize_counted(grouped.groupBy("group").agg(cells, pivot).where("cells > 1"))
+        cells = cell_count(F.lit(True), self._cell_weight).alias("cells")
+        venues = present.where("is_host").groupBy("venue").agg(cells, pivot)
+        pivots, crowds = materialize_counted(venues.where("cells > 1"))
         if not crowds:
-            return self._verified_links(postings, grouped, spanning_links)
-        pivot_links = self._pivot_links(grouped, pivots)
-        regrouped = grouped.join(pivot_links.withColumnRenamed("target", "node"), "node", "left").select(
-            "node", "size", _group(F.col("group.anchor"), F.col("source").isNotNull()).alias("group")
+            return self._verified_links(present.withColumn("settled", F.lit(False)), spanning_links)
+        settled = self._like_their_pivot(present, pivots)
+        present = present.join(settled, ["venue", "node"], "left").withColumn("settled", F.col("pivot").isNotNull())
+        return self._verified_links(materialize(present), spanning_links).union(settled.select("pivot", "node"))
+
+    def _like_their_pivot(self, present: DataFrame, pivots: DataFrame) -> DataFrame:
+        """Each `node` that is similar to the `pivot` of a `venue` that it attends, the pivot included."""
+        pivot_sets = lookup_join(self._nodes, pivots, "node").selectExpr(
+            "venue", "node AS pivot", "size AS pivot_size", "shingles AS pivot_shingles"
+        )
+        crowd = materialize(lookup_join(present.select("node", "venue"), pivots.select("venue"), "venue", "semi"))
+        shared = F.size(F.array_intersect("shingles", "pivot_shingles")).cast("long")
+        return materialize(
+            lookup_join(lookup_join(self._nodes, crowd, "node"), materialize(pivot_sets), "venue")
+            .where((100 + self._percent) * shared >= self._percent * (F.col("size") + F.col("pivot_size")))
+            .select("venue", "node", "pivot")
         )
-        return self._verified_links(postings, materialize(regrouped), spanning_links).union(pivot_links)
 
     def _classed(self) -> DataFrame:
         """`members` with a `class` that connected rows share."""
@@ -235,76 +225,50 @@ class JaccardJoin:
         classed = lookup_join(self.members, of_text, "text_key", "left")
         return materialize(classed.select(*self.members.columns, label.alias("class")))
 
-    def _seats(self, postings: DataFrame, grouped: DataFrame) -> DataFrame:
-        """Each `node`'s `cell` in each `group` that it attends, and the cells from `first` to `last` that it meets.
+    def _verified_links(self, present: DataFrame, report: Callable) -> DataFrame:
+        """The links (`source`, `target`) that `report` picks from the similar pairs of each tile."""
+        percent = self._percent
 
-        The cells of hosts are numbered first. Guests do not meet each other, nor do hosts that are settled.
-        """
-        present, is_host = _attendance(postings, grouped), F.col("is_host")
-        cells = present.groupBy("venue").agg(
-            self._cell_count(is_host).alias("host_cells"), self._cell_count(~is_host).alias("guest_cells")
-        )
-        seats = lookup_join(present, cells, "venue").selectExpr(
-            "node",
-            "venue.group",
-            "if(is_host, pmod(xxhash64(node), host_cells), host_cells + pmod(xxhash64(node), guest_cells)) AS cell",
-            "if(is_host AND (venue.group.settled OR venue.hosts = 1), host_cells, 0) AS first",
-            "if(is_host, host_cells + guest_cells, host_cells) - 1 AS last",
-        )
-        return materialize(seats.where(F.col("first") <= F.col("last")))
-
-    def _verified_links(self, postings: DataFrame, grouped: DataFrame, report: Callable) -> DataFrame:
-        """The links (`source`, `target`) that `report` picks from each pair of cells that has to meet."""
-        percent, tile = self._percent, ("group", "left_cell", "right_cell")
-        member, is_left = F.struct("node", "matches", "shingles"), F.col("cell") == F.col("left_cell")
-        tiles = (
-            lookup_join(self._nodes, self._seats(postings, grouped), "node")
-            .withColumn("partner", F.explode(F.sequence("first", "last")))
-            .withColumns({"left_cell": F.least("cell", "partner"), "right_cell": F.greatest("cell", "partner")})
-            .repartition(*tile)
-            .groupBy(*tile)
-            .agg(
-                F.collect_list(F.when(is_left, member)).alias("lefts"),
-                F.collect_list(F.when(~is_left, member)).alias("rights"),
-            )
-            .where("size(lefts) > 0 AND (size(rights) > 0 OR left_cell = right_cell)")
-        )
+        def screen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                tiles = _compared(batch, percent)
+                hopeful = ((left[pairs.any(axis=1)], right[pairs.any(axis=0)]) for left, right, pairs in tiles)
+                yield pa.record_batch([batch["tile"], *map(as_lists, zip(*hopeful, strict=True))], batch.column_names)
 
         def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                links = []
-                for left, right in zip(*batch.columns, strict=True):
-                    same_cell, left = len(right) == 0, Cell.of(left.values)
-                    right = left if same_cell else Cell.of(right.values)
-                    links.append(report(left.nodes, right.nodes, similar(left, right, percent, same_cell)))
+                links = [report(*tile) for tile in _compared(batch, percent)]
                 yield pa.record_batch(list(np.concatenate(links, axis=1)), names=["source", "target"])
 
-        return tiles.drop(*tile).mapInArrow(verify, "source long, target long")
+        prefix = F.slice("shingles", 1, (self._slack + F.col("matches")).cast("int")).alias("shingles")
+        seated = lookup_join(self._nodes.select("node", "size", prefix), seats(present, self._cell_weight), "node")
+        prefix_tiles = _gathered(in_tiles(seated).withColumn("tile", F.struct(*TILE)))
+        schema = prefix_tiles.selectExpr("tile", "lefts.node AS lefts", "rights.node AS rights").schema
+        hopeful = materialize(
+            prefix_tiles.mapInArrow(screen, schema.toNullable())
+            .selectExpr("tile", "stack(2, true, lefts, tile.left_cell = tile.right_cell, rights) AS (is_left, nodes)")
+            .select("tile", "is_left", F.explode("nodes").alias("node"))
+            .distinct()
+        )
+        return _gathered(lookup_join(self._nodes, hopeful, "node")).mapInArrow(verify, "source long, target long")
+
+
+def _gathered(members: DataFrame) -> DataFrame:
+    """A row per `tile` with the sets or prefixes of its two cells. A cell that meets itself is all `lefts`."""
+    member, is_left = F.struct("node", "size", "shingles"), F.col("is_left")
+    lefts, rights = (F.collect_list(F.when(side, member)) for side in (is_left, ~is_left))
+    tiles = members.repartition("tile").groupBy("tile").agg(lefts.alias("lefts"), rights.alias("rights"))
+    return tiles.where("size(lefts) > 0 AND (size(rights) > 0 OR tile.left_cell = tile.right_cell)")
 
 
-def _group(anchor: Column, settled: Column) -> Column:
-    """The nodes of one inverted list that are, or are not, known to be connected."""
-    return F.struct(anchor.alias("anchor"), settled.alias("settled"))
+def _compared(tiles: pa.RecordBatch, percent: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """For each tile: its left nodes, its right ones, and which pairs of them may be similar."""
+    for lefts, rights in zip(tiles["lefts"], tiles["rights"], strict=True):
+        same_cell, left = len(rights) == 0, Cell.of(lefts.values)
+        right = left if same_cell else Cell.of(rights.values)
+        yield left.nodes, right.nodes, may_be_similar(left, right, percent, same_cell)
 
 
 def _row_key(text: Column) -> Column:
     """Tells rows apart by id and text, and orders them by id with nulls last."""
     return F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", text.alias("text_key"))
-
-
-def _attendance(postings: DataFrame, grouped: DataFrame) -> DataFrame:
-    """A row for each `node` and `venue`: its own group, where it `is_host`, and the larger ones that it visits.
-
-    All guests of a group come together, so a crowd is not copied anew for each small group that touches it.
-    """
-    sizes = grouped.groupBy("group").agg(F.count("*").alias("hosts"))
-    hosts = materialize(lookup_join(grouped, sizes, "group").selectExpr("node", "size", "struct(hosts, group) venue"))
-    listed = lookup_join(postings, hosts, "node")
-    guests = (
-        JoinKey(postings, "shingle")
-        .shuffle_join(listed.withColumnRenamed("venue", "home"), listed.select("shingle", "venue").distinct())
-        .where("home < venue")
-        .select(hosts.columns)
-        .distinct()
-    )
-    return materialize(hosts.withColumn("is_host", F.lit(True)).union(guests.withColumn("is_host", F.lit(False))))

@@ -3,11 +3,13 @@
 Put all shingles in one order, rare ones first. A set can lack only its `slack` of shingles in a similar set,
 so two similar sets share a shingle among the first `slack + 1` of each, and `m` shingles among the first
 `slack + m`. A longer prefix reads longer lists but lets fewer candidates through, and each set settles that
-trade for itself. A pair must then share the smaller of its two `m` before it is verified.
+trade for itself. Every shingle by which both prefixes are lengthened is one more that they must share before the
+pair is verified.
 
 These functions work on a bounded number of sets, held as Arrow lists. `near_duplicates` deals them out.
 """
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -39,7 +41,7 @@ def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
     return sets
 
 
-def as_lists(sets: list[np.ndarray]) -> pa.ListArray:
+def as_lists(sets: Sequence[np.ndarray]) -> pa.ListArray:
     return pa.ListArray.from_arrays(bounds_of(list(map(len, sets))).astype(np.int32), np.concatenate(sets))
 
 
@@ -60,38 +62,40 @@ def choose_matches(frequencies: np.ndarray, percent: int) -> int:
 
 
 class Cell(NamedTuple):
-    """Some sets with their shingles in prefix order, all in one row."""
+    """Sets of some `sizes` with their first `lengths` shingles in prefix order, all in one row."""
 
     nodes: np.ndarray
-    matches: np.ndarray
     sizes: np.ndarray
+    lengths: np.ndarray
     shingles: np.ndarray
 
     @classmethod
     def of(cls, members: pa.StructArray) -> "Cell":
-        nodes, matches, lists = members.flatten()
-        sizes = lists.value_lengths().to_numpy().astype(np.int64)
-        return cls(nodes.to_numpy(), matches.to_numpy(), sizes, lists.flatten().to_numpy())
-
-    def heads(self, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The first `lengths` shingles of each set in ascending order, and the row of each."""
-        shingles = self.shingles[run_positions(bounds_of(self.sizes)[:-1], lengths)]
+        nodes, sizes, lists = members.flatten()
+        lengths = lists.value_lengths().to_numpy().astype(np.int64)
+        return cls(nodes.to_numpy(), sizes.to_numpy(), lengths, lists.flatten().to_numpy())
+
+    def postings(self, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The shingles of the `wanted` sets in ascending order, and the row of each."""
+        lengths = self.lengths * wanted
+        shingles = self.shingles[run_positions(bounds_of(self.lengths)[:-1], lengths)]
         order = np.argsort(shingles)
         return shingles[order], np.repeat(np.arange(len(lengths)), lengths)[order]
 
 
-def similar(left: Cell, right: Cell, percent: int, same_cell: bool) -> np.ndarray:
-    """Which set of `left` has a Jaccard similarity of `percent` or more with which of `right`."""
+def may_be_similar(left: Cell, right: Cell, percent: int, same_cell: bool) -> np.ndarray:
+    """Which pairs of prefixes share enough for a Jaccard similarity of `percent`. For whole sets that is exact.
+
+    The prefix that ends earlier in the order has all its matches within the other. So only what follows it can add
+    to the count, and that is at most the longer of the two remainders.
+    """
     smaller, larger = np.minimum.outer(left.sizes, right.sizes), np.maximum.outer(left.sizes, right.sizes)
     candidates = 100 * smaller >= percent * larger
     if same_cell:
         candidates = np.triu(candidates, 1)
     if candidates.any():
-        prefixes = (slack(cell.sizes, percent) + cell.matches for cell in (left, right))
-        candidates &= _shared(left, right, *prefixes, candidates) >= np.minimum.outer(left.matches, right.matches)
-    if candidates.any():
-        shared = _shared(left, right, left.sizes, right.sizes, candidates)
-        candidates &= 100 * shared >= percent * (smaller + larger - shared)
+        unseen = np.maximum.outer(left.sizes - left.lengths, right.sizes - right.lengths)
+        candidates &= (100 + percent) * (_shared(left, right, candidates) + unseen) >= percent * (smaller + larger)
     return candidates
 
 
@@ -108,9 +112,9 @@ def spanning_links(left: np.ndarray, right: np.ndarray, linked: np.ndarray) -> n
     return np.stack([leaders, nodes])[:, leaders != nodes]
 
 
-def _shared(left: Cell, right: Cell, left_heads: np.ndarray, right_heads: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-    """For the `wanted` pairs at least, how many shingles the heads of the two sets have in common."""
-    sides = left.heads(left_heads * wanted.any(axis=1)), right.heads(right_heads * wanted.any(axis=0))
+def _shared(left: Cell, right: Cell, wanted: np.ndarray) -> np.ndarray:
+    """For the `wanted` pairs at least, how many of the given shingles the two sets have in common."""
+    sides = left.postings(wanted.any(axis=1)), right.postings(wanted.any(axis=0))
     common = np.intersect1d(sides[0][0], sides[1][0])
     counts = np.zeros(wanted.shape, np.int64)
     for start in range(0, len(common), _COLUMNS_AT_ONCE):

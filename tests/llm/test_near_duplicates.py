@@ -5,7 +5,7 @@ import pytest
 
 from tastegrid.llm import queries, queries_sql
 from tastegrid.llm.near_duplicates import JaccardJoin
-from tastegrid.llm.prefix_filter import choose_matches
+from tastegrid.llm.prefix_filter import Cell, choose_matches, may_be_similar, slack
 from tests.comparing import assert_matches_sql, rows
 from tests.llm.corpus import ODD_DOCUMENTS, documents, edited, in_order, prose
 from tests.observing import executed_plans
@@ -89,5 +89,47 @@ def test_a_crowd_is_not_copied_for_each_small_group_that_touches_it(spark):
     assert len(found) <= plans.most_rows("Generate", "sequence") <= 2 * len(found)
 
 
+def templated(spark, count, own_words):
+    """Texts of the same 260 words and as many others, found nowhere else, as the SQL `own_words` says."""
+    template = prose(np.random.default_rng(17), 260)
+    own = f"array_join(transform(sequence(1, {own_words}), word -> id || 'w' || word), ' ')"
+    return spark.range(count).selectExpr("id AS doc_id", f"'{template} ' || {own} AS text")
+
+
+def test_templated_pages_without_links_take_no_seats(spark):
+    join = JaccardJoin(templated(spark, 16_000, "44"))
+    with executed_plans(spark) as plans:
+        assert rows(join.components()) == [(doc_id, 300, doc_id) for doc_id in range(16_000)]
+    assert plans.most_rows("Generate", "sequence(first") == 0
+
+
+def test_templated_pages_of_all_lengths_take_fewer_seats_than_there_are_pages(spark):
+    join = JaccardJoin(templated(spark, 4_000, "1 + id % 100"), cell_weight=20_000)
+    with executed_plans(spark) as plans:
+        found = rows(join.components(), "doc_id", "component_id")
+    # Two pages are similar if they have 64 own words between them at most.
+    assert found == [(doc_id, 0 if doc_id % 100 < 63 else doc_id) for doc_id in range(4_000)]
+    assert plans.most_rows("Generate", "sequence(first") < len(found)
+
+
+def test_a_longer_prefix_lets_fewer_candidates_through_and_loses_no_link():
+    random = np.random.default_rng(18)
+    sets = [np.flatnonzero(random.random(120) < random.uniform(0.7, 0.95)) for _ in range(60)]
+    true = np.array([[100 * len(np.intersect1d(a, b)) >= 80 * len(np.union1d(a, b)) for b in sets] for a in sets])
+    counts = []
+    for matches in (1, 10, 40, 120):
+        prefixes = [shingles[: slack(len(shingles), 80) + matches] for shingles in sets]
+        sizes, lengths = (np.array(list(map(len, lists))) for lists in (sets, prefixes))
+        cell = Cell(np.arange(len(sets)), sizes, lengths, np.concatenate(prefixes))
+        candidates = may_be_similar(cell, cell, 80, same_cell=False)
+        assert candidates[true].all()
+        counts.append(candidates.sum())
+    assert counts[0] > counts[1] > counts[2] > counts[3] == true.sum()
+
+
+def test_no_documents_have_no_classes(spark):
+    assert JaccardJoin(documents(spark, [])).components().isEmpty()
+
+
 def test_the_sample_documents_match_sql(spark, tiny_dir):
     assert_matches_sql(queries.near_duplicate_classes(spark, tiny_dir), queries_sql.NEAR_DUPLICATE_CLASSES, tiny_dir)
