@@ -78,7 +78,7 @@ class TextClassifier(ABC):
         """Add `score`, and `predicted`, which is 1 from `threshold` on. Columns of these names are replaced.
 
         Only `text` is read, so equal texts get equal scores, and null gets that of the empty text. Every
-        row is kept, repeated ones too, and nothing is shuffled.
+        row is kept, repeated ones too, no rows give none, and nothing is shuffled.
         """
 
         @F.arrow_udf("double")
@@ -126,6 +126,14 @@ class Calibration:
     def log_odds(self, measures: np.ndarray) -> np.ndarray:
         return (measures * self.weights).sum(axis=1) + self.intercept
 
+    def skill(self, measures: np.ndarray, labels: np.ndarray, prior: float) -> float:
+        """The share of the entropy of labels that come at the rate `prior` which the log-odds explain."""
+        if labels.all() or not labels.any():
+            return 0.0
+        losses = np.logaddexp(0, np.where(labels, -1, 1) * self.log_odds(measures))
+        entropy = -prior * np.log(prior) - (1 - prior) * np.log(1 - prior)
+        return float(1 - (prior * losses[labels].mean() + (1 - prior) * losses[~labels].mean()) / entropy)
+
 
 def _logistic_fit(design: np.ndarray, targets: np.ndarray, shares: np.ndarray, ridge: float = 1e-5) -> np.ndarray:
     """Newton's method. Steps are halved until they lower the loss, which is convex, so it always ends."""

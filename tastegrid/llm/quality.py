@@ -15,6 +15,7 @@ import zstandard
 from pyspark.sql import DataFrame
 
 from tastegrid.llm.classifiers import Calibration, LabelledSample, SampleBound, TextClassifier, sigmoid
+from tastegrid.llm.words import text_sizes
 
 GOOD_FROM = 0.3
 
@@ -51,9 +52,10 @@ class DictionaryPair:
 
 @dataclass(frozen=True)
 class QualityModel(TextClassifier):
-    """Scores texts from 0 to 1, higher for good ones. The empty text counts as one that compresses to nothing."""
+    """Scores texts from 0 to 1, higher for good ones. The empty text shows nothing, and gets the `prior`."""
 
     members: tuple[tuple[DictionaryPair, Calibration], ...]
+    prior: float
 
     @classmethod
     def fit(
@@ -75,11 +77,11 @@ class QualityModel(TextClassifier):
             pair = DictionaryPair.train(*(side.cast(pa.binary()).to_pylist() for side in (bad, good)), dictionary_bytes)
             measures = pair.measures(sample.texts.filter(~half))
             members.append((pair, Calibration.fit(measures, sample.labels[~half], sample.prior)))
-        return cls(tuple(members))
+        return cls(tuple(members), sample.prior)
 
     def scores(self, texts: pa.Array) -> np.ndarray:
         votes = [calibration.log_odds(pair.measures(texts)) for pair, calibration in self.members]
-        return sigmoid(np.mean(votes, axis=0))
+        return np.where(text_sizes(texts) > 0, sigmoid(np.mean(votes, axis=0)), self.prior)
 
     def keep_good(self, documents: DataFrame, threshold: float = GOOD_FROM) -> DataFrame:
         """The rows that score `threshold` or more."""

@@ -1,31 +1,36 @@
-"""A support vector machine over words, with a subsequence kernel approximated through landmarks.
+"""A support vector machine over short strings, with a subsequence kernel approximated through landmarks.
 
 The kernel is that of Lodhi et al., "Text Classification using String Kernels" (2002): two words are alike
 if they share subsequences, which count for less the more characters they skip. The Nystroem method
 (Williams and Seeger, 2001) turns kernel values against a few landmark words into features for a linear
 machine. Its decision is a weighted sum of kernel values, and so folds into one weight per subsequence of
 a landmark. Scoring a word thus costs the same however many landmarks there are.
+
+Subsequences are known by a hash, so about one pair of them in a million is taken for the same.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import combinations
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 
 from tastegrid.llm.words import run_positions, slices_by_size
 
 # One 64-bit sort key holds a word's number, the hash of a subsequence and how many characters it skips.
-_WORD_BITS, _HASH_BITS, _GAP_BITS = 14, 46, 4
+_HASH_BITS, _GAP_BITS = 20, 4
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
-_CHARACTERS_AT_ONCE = 3 * 2**_WORD_BITS
+_CHARACTERS_AT_ONCE = 2**12
 
 _MAX_NEWTON_STEPS = 200
 
 
+def code_points(text: str) -> np.ndarray:
+    return np.frombuffer(text.encode("utf-32-le"), "<u4")
+
+
 class SparseRows(NamedTuple):
     """The non-zero cells of a matrix of words by subsequences."""
 
@@ -38,7 +43,7 @@ class SparseRows(NamedTuple):
 class SubsequenceKernel:
     """Compares the subsequences of `length` characters that skip up to `max_gap`, at a factor of `decay` each.
 
-    The start and the end of a word count as characters. Every word has similarity 1 with itself.
+    A word, which may also be several, is read between two spaces. Every word has similarity 1 with itself.
     """
 
     length: int = 3
@@ -60,31 +65,45 @@ class SubsequenceKernel:
         theirs = SparseRows(*(column[np.argsort(theirs.subsequence, kind="stable")] for column in theirs))
         similarities = np.zeros((len(words), len(landmarks)))
         for part in self.slices(words):
-            ours = self._features(words[part], part.start)
+            ours = self._features(words[part], 0)
             first = np.searchsorted(theirs.subsequence, ours.subsequence)
             count = np.searchsorted(theirs.subsequence, ours.subsequence, side="right") - first
             shared = run_positions(first, count)
             cells = np.repeat(ours.word, count) * len(landmarks) + theirs.word[shared]
-            np.add.at(similarities.reshape(-1), cells, np.repeat(ours.weight, count) * theirs.weight[shared])
+            np.add.at(similarities[part].reshape(-1), cells, np.repeat(ours.weight, count) * theirs.weight[shared])
         return similarities
 
-    def _features(self, words: Sequence[str], first_word: int) -> SparseRows:
-        framed = [f"\x02{word}\x03".ljust(self.length, "\x03") for word in words]
-        characters = np.frombuffer("".join(framed).encode("utf-32-le"), "<u4").astype(np.uint64)
-        owner = np.repeat(np.arange(len(words), dtype=np.uint64), list(map(len, framed)))
-        keys = []
+    def subsequences(self, characters: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        """For each way to skip characters: how many it skips, and the hash of the subsequence from every start."""
+        mixed = [characters.astype(np.uint64) * _MIXER]
+        for _ in range(self.length - 1):
+            mixed.append(mixed[-1] * _MIXER)
         for offsets in combinations(range(1, self.length + self.max_gap), self.length - 1):
             starts = max(0, len(characters) - offsets[-1])
-            hashes = characters[:starts] * _MIXER
-            for offset in offsets:
-                hashes = (hashes + characters[offset : offset + starts]) * _MIXER
-            gap = offsets[-1] + 1 - self.length
-            key = (owner[:starts] << _HASH_BITS | hashes >> (64 - _HASH_BITS)) << _GAP_BITS | gap
-            keys.append(key[owner[:starts] == owner[offsets[-1] :]])
+            hashes = mixed[0][:starts].copy()
+            for place, offset in enumerate(offsets, 1):
+                hashes += mixed[place][offset : offset + starts]
+            hashes >>= 64 - _HASH_BITS
+            yield offsets[-1] + 1 - self.length, hashes.view(np.int64)
+
+    def counts(self, texts: Iterable[np.ndarray]) -> np.ndarray:
+        """How often each hash of a subsequence occurs in some arrays of characters."""
+        counts = np.zeros(2**_HASH_BITS, np.int32)
+        for _, hashes in (found for characters in texts for found in self.subsequences(characters)):
+            np.add.at(counts, hashes, np.int32(1))
+        return counts
+
+    def _features(self, words: Sequence[str], first_word: int) -> SparseRows:
+        framed = [f" {word} ".ljust(self.length) for word in words]
+        owner = np.repeat(np.arange(len(words)), list(map(len, framed)))
+        keys = []
+        for gap, hashes in self.subsequences(code_points("".join(framed))):
+            key = (owner[: len(hashes)] << _HASH_BITS | hashes) << _GAP_BITS | gap
+            keys.append(key[owner[: len(hashes)] == owner[self.length + gap - 1 :]])
         keys = np.sort(np.concatenate(keys))
-        cells = (keys >> _GAP_BITS).astype(np.int64)
+        cells = keys >> _GAP_BITS
         firsts = np.flatnonzero(np.diff(cells, prepend=-1))
-        decayed = (self.decay ** np.arange(self.max_gap + 1))[(keys & (2**_GAP_BITS - 1)).astype(np.int64)]
+        decayed = (self.decay ** np.arange(self.max_gap + 1))[keys & (2**_GAP_BITS - 1)]
         cells, weight = cells[firsts], np.add.reduceat(decayed, firsts)
         word = cells >> _HASH_BITS
         weight /= np.sqrt(np.bincount(word, weight**2))[word]
@@ -127,16 +146,47 @@ class KernelMachine:
         solution = _squared_hinge_fit(design, np.where(labels, 1.0, -1.0), costs)
         return cls.of(kernel, landmarks, whitening @ solution[:-1], float(solution[-1]))
 
+    @classmethod
+    def mean(cls, machines: Sequence["KernelMachine"]) -> "KernelMachine":
+        """The machine whose margin is the mean of theirs. They must have one kernel."""
+        subsequences, numbers = np.unique(np.concatenate([each.subsequences for each in machines]), return_inverse=True)
+        weights = np.bincount(numbers, np.concatenate([each.weights for each in machines])) / len(machines)
+        return cls(machines[0].kernel, subsequences, weights, float(np.mean([each.bias for each in machines])))
+
     def margins(self, words: Sequence[str]) -> np.ndarray:
         """Positive for words on the side of label true."""
-        known, weights = pa.array(self.subsequences), np.append(self.weights, 0.0)
         margins = np.full(len(words), self.bias)
         for part in self.kernel.slices(words):
             features = self.kernel.features(words[part])
-            found = pc.index_in(pa.array(features.subsequence), known).fill_null(len(known)).to_numpy()
-            margins[part] += np.bincount(features.word, features.weight * weights[found])
+            margins[part] += np.bincount(features.word, features.weight * self._by_hash[features.subsequence])
         return margins
 
+    def highest_margins(self, characters: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+        """An upper bound on the margins of many ranges of one text, each with its spaces, from running sums.
+
+        It takes all subsequences of a range for different, which can only understate the range's norm.
+        """
+        running, ways = np.zeros((self.kernel.max_gap + 1, len(characters) + 1)), np.zeros(self.kernel.max_gap + 1)
+        for gap, hashes in self.kernel.subsequences(characters):
+            running[gap, 1 : len(hashes) + 1] += self._by_hash.take(hashes)
+            ways[gap] += 1
+        sums, squares = np.zeros((2, len(starts)))
+        for gap, so_far in enumerate(np.cumsum(running, axis=1, out=running)):
+            fitting = np.maximum(stops - starts - (self.kernel.length + gap - 1), 0)
+            sums += self.kernel.decay**gap * (so_far.take(starts + fitting) - so_far.take(starts))
+            squares += self.kernel.decay ** (2 * gap) * ways[gap] * fitting
+        return self.bias + np.maximum(sums, 0) / np.sqrt(np.maximum(squares, 1))
+
+    @cached_property
+    def _by_hash(self) -> np.ndarray:
+        table = np.zeros(2**_HASH_BITS)
+        table[self.subsequences] = self.weights
+        return table
+
+    def __reduce__(self) -> tuple:
+        """The large table stays behind when the machine travels."""
+        return type(self), (self.kernel, self.subsequences, self.weights, self.bias)
+
 
 def _squared_hinge_fit(design: np.ndarray, signs: np.ndarray, costs: np.ndarray) -> np.ndarray:
     """The finite Newton method of Keerthi and DeCoste (2005): least squares on the rows inside the margin."""

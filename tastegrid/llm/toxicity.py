@@ -1,56 +1,48 @@
 """Toxicity scores from a string-kernel support vector machine.
 
-Labels belong to sentences or whole documents, but an insult is a word or two in them. So training first
-finds the words that set toxic texts apart, and teaches the machine to tell those from the clean words
-that look most like them. The kernel carries this over to other endings and to inserted characters.
-A text is then judged by its worst passage, so that length cannot dilute an insult.
+Labels belong to sentences or whole documents, but an insult is a word or two in them. So the machine judges
+`passages`, and `witnesses` trains it from the labels of their texts. No exact spelling has to recur for that, and the
+kernel carries what was learnt over to other endings and to inserted characters. A text is judged by its worst stretch,
+so that length cannot dilute an insult.
 """
 
-from collections.abc import Iterator
+import logging
 from dataclasses import dataclass
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from tastegrid.llm.classifiers import Calibration, LabelledSample, SampleBound, TextClassifier, sigmoid
+from tastegrid.llm.passages import UNSURE, Passages
 from tastegrid.llm.string_kernel import KernelMachine, SubsequenceKernel
-from tastegrid.llm.words import shingle_hashes, split_words, text_slices
+from tastegrid.llm.witnesses import WitnessSearch
 
 TOXIC_FROM = 0.5
 
-# A passage is as long as a usual training text, so that calibration applies to it, but no longer than this.
-_LONGEST_PASSAGE = 200
+# A stretch is as long as a usual training text, so that calibration applies to it, but no longer than this.
+_LONGEST_STRETCH = 200
 
-_SLICE_BYTES = 9 * 2**20
+# From this pass on, training ends with the first that gains less skill. Skill stays under 1, so it always ends.
+_LEAST_PASSES, _LEAST_GAIN = 3, 0.01
 
-# A longer run of letters is judged by its worst piece. The pieces overlap by half.
-_PIECE_LETTERS = 32
+# With less skill than this, a model has learnt nothing that chance would not explain.
+_LEAST_SKILL = 0.05
 
-# So many single letters in a row are also read as one word that is spelt out.
-_SPELT_OUT_LETTERS = 4
-
-# How many times commoner in toxic texts an insult must be, and a clean word may be.
-_INSULT_RATIO, _CLEAN_RATIO = 8.0, 3.0
-
-# The expected share of the insults that are mere chance.
-_FALSE_DISCOVERIES = 0.05
-
-# What it costs the machine to misjudge an insult, one with a letter inserted, and a clean word seen once.
-_INSULT_COST, _DISGUISE_COST, _CLEAN_COST = 12.0, 4.0, 4.0
-
-_CALIBRATION_FOLDS = 3
+logger = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class ToxicityModel(TextClassifier):
-    """Scores texts from 0 to 1, higher for toxic ones. A text without words scores as one without insults."""
+    """Scores texts from 0 to 1, higher for toxic ones. A text without words scores as one without insults.
+
+    `skill` is the share of the labels' entropy that machines explained on texts that they had not learnt from.
+    """
 
     machine: KernelMachine
-    passage_words: int
+    stretch_words: int
     calibration: Calibration
+    skill: float
 
     @classmethod
     def fit(
@@ -59,152 +51,42 @@ class ToxicityModel(TextClassifier):
         labels: DataFrame,
         bound: SampleBound = SampleBound(),
         kernel: SubsequenceKernel = SubsequenceKernel(),
-        landmarks: int = 320,
+        landmarks: int = 400,
     ) -> "ToxicityModel":
-        """Learn from a sample, within `bound`, of the sentences or documents that `labels` marks 1 (toxic) or 0.
+        """`learn` from a sample, within `bound`, of the sentences or documents that `labels` marks 1 (toxic) or 0."""
+        return cls.learn(LabelledSample.draw(documents, labels, bound), kernel, landmarks)
 
-        Scores are calibrated on texts that the machine has not seen. Without both labels, every text gets
-        the smoothed share of label 1.
+    @classmethod
+    def learn(cls, sample: LabelledSample, kernel: SubsequenceKernel, landmarks: int) -> "ToxicityModel":
+        """Train on the whole of every text of the sample, and keep the most skilful pass.
+
+        If the labels cannot be told apart, or one of them is missing, a warning says so. Every text then gets
+        about the smoothed share of label 1.
         """
-        sample = LabelledSample.draw(documents, labels, bound)
-        texts, folds = _Spellings.of(sample.texts), sample.folds(_CALIBRATION_FOLDS)
-        counts = np.zeros((_CALIBRATION_FOLDS, 2, len(texts.vocabulary)), np.int32)
-        for row, words in texts.without_near_copies():
-            counts[folds[row], int(sample.labels[row]), np.unique(words)] += 1
-
-        passage_words = int(np.clip(np.median([1, *np.diff(texts.bounds)]), 1, _LONGEST_PASSAGE))
-        measures = np.zeros((len(folds), 1))
-        for fold in range(_CALIBRATION_FOLDS):
-            machine = _fit_machine(texts.vocabulary, *(counts.sum(axis=0) - counts[fold]), kernel, landmarks)
-            measures[folds == fold] = _worst_passages(sample.texts.filter(folds == fold), machine, passage_words)
-        machine = _fit_machine(texts.vocabulary, *counts.sum(axis=0), kernel, landmarks)
-        return cls(machine, passage_words, Calibration.fit(measures, sample.labels, sample.prior))
+        search, best = WitnessSearch(sample.texts, sample.labels, kernel, landmarks), None
+        stretch_words = int(np.clip(np.median([1, *search.word_counts]), 1, _LONGEST_STRETCH))
+        for number, (machine, evidence) in enumerate(search.passes(stretch_words), start=1):
+            calibration = Calibration.fit(_measures(evidence), sample.labels, sample.prior)
+            skill = calibration.skill(_measures(evidence), sample.labels, sample.prior)
+            gain = skill - best.skill if best else np.inf
+            best = cls(machine, stretch_words, calibration, skill) if gain > 0 else best
+            if number >= _LEAST_PASSES and gain < _LEAST_GAIN:
+                break
+        if best.skill < _LEAST_SKILL:
+            counts = sample.labels.sum(), len(sample.labels)
+            logger.warning("the toxicity model has learnt nothing from %d toxic texts among %d", *counts)
+        return best
 
     def scores(self, texts: pa.Array) -> np.ndarray:
-        return sigmoid(self.calibration.log_odds(_worst_passages(texts, self.machine, self.passage_words)))
+        evidence = np.zeros(len(texts))
+        for part, passages in Passages.slices(texts):
+            evidence[part] = passages.worst_stretches(passages.margins(self.machine, -UNSURE), self.stretch_words)
+        return sigmoid(self.calibration.log_odds(_measures(evidence)))
 
     def drop_toxic(self, documents: DataFrame, threshold: float = TOXIC_FROM) -> DataFrame:
         """The rows that score under `threshold`."""
         return self.keep(documents, threshold, predicted=0)
 
 
-@dataclass(frozen=True)
-class _Spellings:
-    """Texts as numbers into a vocabulary of words, lower-cased and stripped of all but letters and digits."""
-
-    vocabulary: np.ndarray
-    numbers: np.ndarray
-    bounds: np.ndarray
-
-    @classmethod
-    def of(cls, texts: pa.Array) -> "_Spellings":
-        written, bounds = split_words(texts)
-        plain = pc.replace_substring_regex(pc.utf8_lower(written.dictionary), r"[^\pL\pN]+", "").dictionary_encode()
-        vocabulary = plain.dictionary.to_numpy(zero_copy_only=False)
-        numbers = plain.indices.to_numpy()[written.indices.to_numpy()]
-
-        spelt_out = []
-        is_letter = pc.utf8_length(plain.dictionary).to_numpy() == 1
-        for start, stop in _runs(is_letter[numbers], bounds, _SPELT_OUT_LETTERS):
-            spelt_out.append("".join(vocabulary[numbers[start:stop]]))
-            numbers[start] = len(vocabulary) + len(spelt_out) - 1
-        return cls(np.concatenate([vocabulary, np.array(spelt_out, object)]), numbers, bounds)
-
-    def __iter__(self) -> Iterator[np.ndarray]:
-        return (self.numbers[start:stop] for start, stop in pairwise(self.bounds))
-
-    def without_near_copies(self) -> Iterator[tuple[int, np.ndarray]]:
-        """The texts that are mostly new. Copies of one toxic text would make all its rare words look like insults."""
-        seen: set[int] = set()
-        for row, words in enumerate(self):
-            sketch = set(np.unique(shingle_hashes(words, 5))[:8].tolist())
-            if 2 * len(sketch & seen) <= len(sketch):
-                yield row, words
-            seen |= sketch
-
-
-def _runs(flags: np.ndarray, bounds: np.ndarray, shortest: int) -> Iterator[tuple[int, int]]:
-    """Start and stop of each run of at least `shortest` set flags that crosses none of the `bounds`."""
-    continues = np.zeros(len(flags) + 1, bool)
-    continues[1:-1] = flags[1:] & flags[:-1]
-    continues[bounds] = False
-    starts, stops = np.flatnonzero(flags & ~continues[:-1]), np.flatnonzero(flags & ~continues[1:]) + 1
-    long = stops - starts >= shortest
-    return zip(starts[long], stops[long], strict=True)
-
-
-def _worst_passages(texts: pa.Array, machine: KernelMachine, passage_words: int) -> np.ndarray:
-    """One measure per text: the logarithm of one plus the most insults that any passage holds."""
-    worst = np.zeros((len(texts), 1))
-    for part in text_slices(texts, _SLICE_BYTES):
-        spellings = _Spellings.of(texts[part])
-        # A word counts in full from a margin of one half, and not at all below minus one half.
-        evidence = np.clip(_margins(spellings.vocabulary, machine) + 0.5, 0, 1)
-        for row, words in enumerate(spellings, part.start):
-            running = np.cumsum(evidence[words])
-            running[passage_words:] -= running[:-passage_words]
-            worst[row] = running.max(initial=0)
-    return np.log1p(worst)
-
-
-def _margins(words: np.ndarray, machine: KernelMachine) -> np.ndarray:
-    long = np.fromiter(map(len, words), np.int64, len(words)) > _PIECE_LETTERS
-    margins = np.full(len(words), -np.inf)
-    margins[~long] = machine.margins(words[~long])
-    step = _PIECE_LETTERS // 2
-    cuts = [(row, start) for row in np.flatnonzero(long) for start in range(0, len(words[row]) - step, step)]
-    pieces = [words[row][start : start + _PIECE_LETTERS] for row, start in cuts]
-    np.maximum.at(margins, [row for row, _ in cuts], machine.margins(pieces))
-    return margins
-
-
-def _telling_words(in_clean: np.ndarray, in_toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The insults, most certain first, and the clean words, from how many texts of each label hold each word.
-
-    Among many rare words some fall into toxic texts by chance. So an insult must pass a likelihood-ratio test,
-    with the bar of Benjamini and Hochberg for testing all words that occur more than once.
-    """
-    if not in_clean.any() or not in_toxic.any():
-        return np.zeros(0, int), np.zeros(0, int)
-    share, in_any = in_toxic.sum() / (in_toxic.sum() + in_clean.sum()), np.maximum(in_toxic + in_clean, 1)
-    toxic_rate, clean_rate = in_toxic / share, in_clean / (1 - share)
-    surprise = in_toxic * np.log(np.maximum(toxic_rate, 1) / in_any)
-    surprise += in_clean * np.log(np.maximum(clean_rate, 1) / in_any)
-    suspects = np.flatnonzero(toxic_rate > _INSULT_RATIO * clean_rate)
-    suspects = _highest(suspects, surprise[suspects])
-    ranks = np.arange(1, len(suspects) + 1)
-    passing = np.exp(-surprise[suspects]) <= _FALSE_DISCOVERIES * ranks / max(1, np.count_nonzero(in_any > 1))
-    return suspects[: ranks[passing].max(initial=0)], np.flatnonzero(toxic_rate < _CLEAN_RATIO * clean_rate)
-
-
-def _highest(items: np.ndarray, values: np.ndarray, count: int | None = None) -> np.ndarray:
-    return items[np.argsort(-values, kind="stable")[:count]]
-
-
-def _fit_machine(
-    vocabulary: np.ndarray, in_clean: np.ndarray, in_toxic: np.ndarray, kernel: SubsequenceKernel, landmarks: int
-) -> KernelMachine:
-    """Only clean words near the boundary shape it, so they are mined: by likeness first, then by their margin."""
-    insults, clean = _telling_words(in_clean, in_toxic)
-    if not len(insults) or not len(clean):
-        return KernelMachine.rejecting_all(kernel)
-    insults = [word[:_PIECE_LETTERS] for word in vocabulary[insults]]
-    mined = _highest(clean, in_clean[clean], landmarks)
-
-    letters, random = "".join(vocabulary[mined]) or "x", np.random.default_rng(0)
-    disguised = [
-        word[:gap] + letters[random.integers(len(letters))] + word[gap:]
-        for word in insults[:landmarks]
-        for gap in range(1, len(word))
-    ]
-    toxic_costs = [_INSULT_COST] * len(insults) + [_DISGUISE_COST] * len(disguised)
-
-    machine = KernelMachine.of(kernel, insults, np.ones(len(insults)), bias=0.0)
-    for shortlist in (60 * landmarks, 4 * landmarks):
-        clean = _highest(clean, _margins(vocabulary[clean], machine), shortlist)
-        mined = np.union1d(mined, clean[: 4 * landmarks])
-        words = [*insults, *disguised, *(word[:_PIECE_LETTERS] for word in vocabulary[mined])]
-        marks = [word[:_PIECE_LETTERS] for word in (*insults[: landmarks // 2], *vocabulary[clean[:landmarks]])]
-        costs = np.concatenate([toxic_costs, _CLEAN_COST * np.sqrt(in_clean[mined])])
-        machine = KernelMachine.fit(kernel, marks[:landmarks], words, np.arange(len(words)) < len(toxic_costs), costs)
-    return machine
+def _measures(evidence: np.ndarray) -> np.ndarray:
+    return np.log1p(evidence)[:, None]

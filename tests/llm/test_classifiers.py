@@ -1,17 +1,23 @@
 """The quality and toxicity models. The insults and the junk text are made up for the tests."""
 
+import shutil
+import zlib
 from collections import Counter
-from itertools import combinations
+from itertools import combinations, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
+import zstandard
 
 from tastegrid.llm import queries
 from tastegrid.llm.classifiers import Calibration, LabelledSample, SampleBound, sigmoid
+from tastegrid.llm.passages import Passages
 from tastegrid.llm.quality import QualityModel
 from tastegrid.llm.string_kernel import KernelMachine, SubsequenceKernel
 from tastegrid.llm.toxicity import ToxicityModel
+from tastegrid.sources.tables import input_path
 from tests.building import table
 from tests.comparing import rows, run_sql, to_pandas
 from tests.llm.corpus import INSULTS, LABELS, ODD_DOCUMENTS, documents, in_order, junk, prose, with_words
@@ -82,6 +88,82 @@ def test_the_kernel_and_its_folded_form_equal_brute_force():
     np.testing.assert_allclose(KernelMachine.of(kernel, words, votes, 0.5).margins(words), expected @ votes + 0.5)
 
 
+def test_with_all_words_as_landmarks_the_fit_is_the_exact_kernel_machine():
+    kernel, words = SubsequenceKernel(), [*INSULTS, "dimxwit", *set(prose(np.random.default_rng(6), 30).split())]
+    signs, costs = np.where(np.arange(len(words)) < 5, 1, -1), 1.0 + np.arange(len(words)) % 3
+    gram, votes = (kernel.matrix(words, words) + 1) * np.outer(signs, signs), np.zeros(len(words))
+    for row in list(range(len(words))) * 500:
+        slope = 1 - gram[row] @ votes - votes[row] / costs[row]
+        votes[row] = max(0, votes[row] + slope / (gram[row, row] + 1 / costs[row]))
+    fitted = KernelMachine.fit(kernel, words, words, signs > 0, costs)
+    np.testing.assert_allclose(fitted.margins(words), signs * (gram @ votes), atol=1e-3)
+
+
+def test_texts_are_read_as_plain_words():
+    texts = ["", "He's  a D.I.M\twit!", "a b c", "d i m w i t x", "?", "Größe 中文 " + "z" * 49]
+    passages = Passages.of(pa.array(texts))
+    words = passages.spelt(2 * np.arange(passages.bounds[-1]))
+    assert words == ["hes", "a", "dim", "wit", "a", "b", "c", "dimwitx", "größe", "中文", "z" * 24, "z" * 24, "z"]
+    assert passages.bounds.tolist() == [0, 0, 4, 7, 8, 8, 13]
+
+
+def test_toxicity_scores_equal_judging_every_passage_on_its_own(toxicity):
+    random = np.random.default_rng(7)
+    spellings = [*INSULTS, "dim wit", "scoun", "head", "numb", "dimdimdimdimwit"]
+    texts = [with_words(random, prose(random, size), random.choice(spellings, size // 9)) for size in range(1, 60)]
+    expected = []
+    for words in map(str.split, texts):
+        ones, twos = (
+            np.clip(toxicity.machine.margins(passages) + 0.5, 0, 1)
+            for passages in (words, list(map(" ".join, pairwise(words))))
+        )
+        evidence = ones + np.append(np.maximum(twos - ones[:-1] - ones[1:], 0), 0)
+        expected.append([np.log1p(np.convolve(evidence, np.ones(toxicity.stretch_words)).max())])
+    scores = sigmoid(toxicity.calibration.log_odds(np.array(expected)))
+    np.testing.assert_allclose(toxicity.scores(pa.array(texts)), scores, atol=1e-5)
+
+
+def disguised_sentences(random):
+    """Every insult has two letters inserted, so that hardly any spelling comes twice."""
+    letters = list(random.choice(INSULTS))
+    for _ in range(2):
+        letters.insert(random.integers(1, len(letters)), chr(random.integers(97, 123)))
+    return prose(random, 13), with_words(random, prose(random, 12), ["".join(letters)])
+
+
+def two_word_sentences(random):
+    """The clean sentence has both words of the insult, but apart."""
+    first, second = random.choice(["drop dead", "get lost", "shut up", "go away"]).split()
+    clean = f"{prose(random, 3)} {first} {prose(random, 6)} {second} {prose(random, 3)}"
+    return clean, with_words(random, prose(random, 12), [f"{first} {second}"])
+
+
+@pytest.mark.parametrize("make", [disguised_sentences, two_word_sentences])
+def test_insults_are_learnt_that_no_single_spelling_gives_away(spark, make):
+    random = np.random.default_rng(8)
+    clean, toxic = zip(*(make(random) for _ in range(1_000)), strict=True)
+    model = ToxicityModel.fit(*labelled(spark, clean[:900], toxic[:300]))
+    assert np.mean(model.scores(pa.array(toxic[900:])) >= 0.5) >= 0.9
+    assert np.mean(model.scores(pa.array(clean[900:])) >= 0.5) <= 0.02
+
+
+def test_a_model_that_has_learnt_nothing_says_so(spark, caplog):
+    random = np.random.default_rng(9)
+    model = ToxicityModel.fit(*labelled(spark, *([prose(random, 12) for _ in range(size)] for size in (300, 100))))
+    assert model.skill < 0.05 and "learnt nothing from 100 toxic texts among 400" in caplog.text
+
+
+def test_the_quality_measure_is_the_normalised_difference_of_compressed_sizes(quality):
+    pair, text = quality.members[0][0], prose(np.random.default_rng(10), 400)[:1500]
+    sizes = []
+    for dictionary in map(zstandard.ZstdCompressionDict, (pair.bad, pair.good)):
+        compressor = zstandard.ZstdCompressor(3, dictionary, write_dict_id=False, write_content_size=False)
+        sizes.append(sum(len(compressor.compress(text[start : start + 500].encode())) for start in (0, 500, 1000)))
+    bad, good = sizes
+    assert pair.measures(pa.array([text]))[0, :2] == pytest.approx([(bad - good) / (bad + good), good / 1500])
+    assert quality.scores(pa.array([""]))[0] == quality.prior == 0.5
+
+
 def test_quality_tells_new_prose_from_new_junk_and_reads_whole_texts(quality):
     random = np.random.default_rng(4)
     assert quality.scores(pa.array([prose(random, size) for size in (30, 200, 20_000)])).min() > 0.7
@@ -124,3 +206,13 @@ def test_held_out_sample_documents_are_classified_well(spark, samples_dir, query
     data_dir = f"{samples_dir}/sf0.1"
     tested = to_pandas(query(spark, data_dir).where("held_out")).merge(to_pandas(run_sql("FROM labels", data_dir)))
     assert (tested.predicted == tested[label]).groupby(tested[label]).mean().min() > 0.9
+
+
+@pytest.mark.parametrize("query", [queries.compression_quality, queries.kernel_toxicity])
+def test_flipping_the_held_out_labels_changes_no_score(spark, tiny_dir, tmp_path, query):
+    labels = pq.read_table(input_path(tiny_dir, "labels")).to_pandas()
+    held_out = [zlib.crc32(str(doc_id).encode()) % 5 == 0 for doc_id in labels.doc_id]
+    labels.loc[held_out, ["quality", "toxic"]] ^= 1
+    labels.to_parquet(input_path(tmp_path, "labels"))
+    shutil.copyfile(input_path(tiny_dir, "documents"), input_path(tmp_path, "documents"))
+    assert any(held_out) and rows(query(spark, str(tmp_path))) == rows(query(spark, tiny_dir))
