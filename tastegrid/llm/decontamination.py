@@ -4,14 +4,13 @@ Jaccard similarity is useless here: a short item is a tiny part of the long docu
 counts is containment, the share of the item's shingles that the document has. The share of an item's
 smallest hashes, its bottom-k MinHash signature, that a document has is an estimate of that.
 
-Items are partitioned by size (after Zhu et al., "LSH Ensemble", 2016), and each partition has its own search
-parameters. Its signatures are longer than the number of shingles that its largest item may lack, so no
-contained item is missed. Its largest signature value is the ceiling for the hashes that a document has to
-offer, and documents too short for its smallest item skip it. Candidates are verified on the shingles' words.
+Items are partitioned by size (after Zhu et al., "LSH Ensemble", 2016), and each partition is probed with search
+parameters of its own. Its shingles are no wider than its items are long. Its signatures are longer than the number
+of shingles that its largest item may lack, so no contained item is missed. Its largest signature value is the ceiling
+for the hashes that a document offers it, and documents too short for its smallest item skip it. Candidates are
+verified on the shingles' words.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,33 +22,40 @@ from tastegrid.scale.scratch import materialize
 # A candidate has at least so many signature values, so that one common phrase does not make one.
 _LEAST_MATCHES = 3
 
+_PROBE = "struct<partition long, width int, fewest_words long, ceiling long>"
+
 
 class BenchmarkIndex:
     """Benchmark `items` (`item_id`, `text`), to be found in the documents that have `percent` of their shingles.
 
-    Words are lower-cased runs of letters and digits, so case, punctuation and layout do not hide an item.
-    A text with fewer than `width` words is one shingle, and matches only a text of the same words. Null and
-    wordless texts match nothing. Repeated rows count once, ids may be null, and other columns are ignored.
+    Words are lower-cased runs of letters and digits, so case, punctuation and layout do not hide an item. An item
+    with fewer than `width` words is one shingle, and is found wherever those words stand in a row; leave out items
+    too short to be telling. Texts of any length are read whole, and null and wordless ones match nothing. Repeated
+    rows count once, ids may be null, and other columns are ignored. Without items or documents nothing matches.
     """
 
     def __init__(self, items: DataFrame, percent: int = 80, width: int = 5) -> None:
         if not 0 < percent <= 100:
             raise ValueError("percent must be from 1 to 100")
         self._width = width
+        starts = F.sequence(F.lit(1), F.size("words") - F.col("width") + 1)
+        shingles = F.array_distinct(F.transform(starts, lambda start: F.slice("words", start, F.col("width"))))
         self._items = with_unique_id(
             items.select("item_id", _words().alias("words"))
+            .where("size(words) > 0")
             .distinct()
-            .select("item_id", F.array_distinct(self._per_shingle(lambda shingle: shingle)).alias("shingles"))
+            .withColumn("width", F.least(F.size("words"), F.lit(width)))
+            .select("item_id", "width", shingles.alias("shingles"))
             .withColumn("size", F.size("shingles").cast("long"))
             .withColumn("slack", F.expr(f"size * {100 - percent} div 100"))
-            .withColumn("partition", F.floor(F.log2("size"))),
+            .withColumn("partition", F.col("width") + F.floor(F.log2("size"))),
             "item",
-        ).where("size > 0")
+        )
         self._signatures = materialize(self._sign())
-        # There is one partition for each power of two.
-        self._partitions = (
-            self._signatures.groupBy("partition")
-            .agg(F.min("needed").alias("fewest_shingles"), F.max("hash").alias("ceiling"))
+        # There is one partition for each length below `width`, and then one for each power of two.
+        self.partitions = (
+            self._signatures.groupBy("partition", "width")
+            .agg(F.min("fewest_words").alias("fewest_words"), F.max("hash").alias("ceiling"))
             .collect()
         )
 
@@ -63,12 +69,6 @@ class BenchmarkIndex:
         """The rows that hold no item, with their columns unchanged."""
         return attach(documents, _document_key(), materialize(self._verified(documents).select("key")), "anti")
 
-    def _per_shingle(self, make: Callable[[Column], Column]) -> Column:
-        """An array with `make` of each shingle of the column `words`."""
-        starts = F.sequence(F.lit(1), F.greatest(F.size("words") - self._width + 1, F.lit(1)))
-        made = F.transform(starts, lambda start: make(F.slice("words", start, self._width)))
-        return F.when(F.size("words") > 0, made)
-
     def _sign(self) -> DataFrame:
         """Each `hash` of each item's signature, with the `matches` that a document containing the item must reach.
 
@@ -88,23 +88,35 @@ class BenchmarkIndex:
             .selectExpr(
                 "item",
                 "partition",
-                "size - slack AS needed",
+                "width",
+                "size - slack + width - 1 AS fewest_words",
                 "least(size, length) - slack AS matches",
                 "explode(slice(hashes, 1, length)) AS hash",
             )
         )
 
+    def _shingles(self, documents: DataFrame) -> tuple[DataFrame, list[Column]]:
+        """A row per document `key` and shingle of each `width` in use, and that shingle's words, null beyond it."""
+        widths = F.lit(sorted({partition["width"] for partition in self.partitions})).cast("array<int>")
+        # A plain explode would first filter on the words, and so find them twice.
+        starts = documents.select(_document_key().alias("key"), _words().alias("words")).select(
+            "*", F.posexplode_outer("words").alias("start", "word")
+        )
+        rows = starts.withColumn("width", F.explode(widths)).where("start + width <= size(words)")
+        return rows, [F.expr(f"if({step} < width, get(words, start + {step}), NULL)") for step in range(self._width)]
+
     def _candidates(self, documents: DataFrame) -> DataFrame:
         """The pairs of document `key` and `item` in which the document has enough of the signature."""
-        ceilings = [F.when(F.size("words") >= fewest, F.lit(ceiling)) for _, fewest, ceiling in self._partitions]
-        sketch = F.filter(self._per_shingle(F.xxhash64), lambda value: value <= F.col("ceiling"))
-        offered = (
-            documents.select(_document_key().alias("key"), _words().alias("words"))
-            .withColumn("ceiling", F.array_max(F.array(F.lit(-(2**63)), *ceilings)))
-            .select("key", F.explode(sketch).alias("hash"))
+        probes = F.array(*(F.struct(*map(F.lit, partition)).cast(_PROBE) for partition in self.partitions))
+        shingles, words = self._shingles(documents)
+        sketches = (
+            shingles.select("key", "width", F.size("words").alias("word_count"), F.xxhash64(*words).alias("hash"))
+            .withColumn("probe", F.explode(probes.cast(f"array<{_PROBE}>")))
+            .where("hash <= probe.ceiling AND width = probe.width AND word_count >= probe.fewest_words")
+            .select("key", "hash", _entry("probe.partition"))
         )
         return (
-            lookup_join(offered, self._signatures.select("hash", "item", "matches"), "hash")
+            lookup_join(sketches, self._signatures.select(_entry("partition"), "item", "matches"), "entry")
             .groupBy("key", "item", "matches")
             .agg(F.count_distinct("hash").alias("found"))
             .where("found >= matches")
@@ -114,12 +126,11 @@ class BenchmarkIndex:
     def _verified(self, documents: DataFrame) -> DataFrame:
         """The candidates that hold. Their shingles grow with the corpus, so those meet by shuffle on the document."""
         candidates = materialize(self._candidates(documents))
-        item_shingle = F.explode(F.transform("shingles", _spelt)).alias("shingle")
+        item_shingle = F.explode(F.transform("shingles", lambda words: F.array_join(words, " "))).alias("shingle")
         wanted = lookup_join(candidates, self._items, "item").select("key", "item", item_shingle)
         suspects = attach(documents.select("doc_id", "text"), _document_key(), candidates.select("key"), "semi")
-        offered = suspects.select(_document_key().alias("key"), _words().alias("words")).select(
-            "key", F.explode(self._per_shingle(_spelt)).alias("shingle")
-        )
+        shingles, words = self._shingles(suspects)
+        offered = shingles.select("key", F.concat_ws(" ", *words).alias("shingle"))
         present = lookup_join(offered, materialize(self._items.select(item_shingle)), "shingle", "semi").distinct()
         shared = (
             present.join(wanted.hint("merge"), ["key", "shingle"])
@@ -134,8 +145,9 @@ def _words() -> Column:
     return F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}\p{N}\p{M}]+"), 0)
 
 
-def _spelt(shingle: Column) -> Column:
-    return F.array_join(shingle, " ")
+def _entry(partition: str) -> Column:
+    """A `hash` in one partition's index, as one number, which is the quickest kind of key to look up."""
+    return F.xxhash64(partition, "hash").alias("entry")
 
 
 def _document_key() -> Column:

@@ -42,7 +42,13 @@ NEAR_DUPLICATE_CLASSES = f"""
 
 BENCHMARK_LEAKS = f"""
     WITH
-    in_documents AS ({_shingles("documents", "doc_id", _PLAIN_WORDS)}),
+    in_documents AS (
+        SELECT DISTINCT doc_id, unnest(
+            [array_to_string(words[i:i + width - 1], ' ') FOR i IN range(1, len(words) - width + 2)]
+        ) AS shingle
+        FROM (SELECT doc_id, {_PLAIN_WORDS} AS words FROM documents),
+            (SELECT DISTINCT least(len({_PLAIN_WORDS}), 5) AS width FROM benchmark)
+    ),
     in_items AS (
         SELECT *, count(*) OVER (PARTITION BY item_id) AS size FROM ({_shingles("benchmark", "item_id", _PLAIN_WORDS)})
     )

@@ -1,19 +1,25 @@
 import re
 
 import numpy as np
+import pytest
 
 from tastegrid.llm import queries, queries_sql
 from tastegrid.llm.decontamination import BenchmarkIndex
 from tests.building import table
 from tests.comparing import assert_matches_sql, rows
 from tests.llm.corpus import ODD_DOCUMENTS, documents, edited, in_order, prose, with_clashing_columns
+from tests.observing import executed_plans
 
 ITEMS = "item_id long, text string"
 
 
+def words_of(text):
+    return re.findall(r"[^\W_]+", (text or "").lower())
+
+
 def shingles(text):
-    words = re.findall(r"[^\W_]+", (text or "").lower())
-    return {tuple(words[start : start + 5]) for start in range(max(1, len(words) - 4))} - {()}
+    words = words_of(text)
+    return {" ".join(words[start : start + 5]) for start in range(max(1, len(words) - 4))} - {""}
 
 
 def test_matches_equal_brute_force_for_items_of_every_size(spark):
@@ -21,6 +27,7 @@ def test_matches_equal_brute_force_for_items_of_every_size(spark):
     wording = "which of the following is true of"
     texts = [prose(random, size) for size in (5, 6, 9, 14, 30, 54, 120, 400)]
     texts += [f"{wording} {prose(random, 20)}" for _ in range(5)]
+    texts += [prose(random, size) for size in (1, 2, 3, 4)]
     items = [*enumerate(texts), (0, texts[0]), (None, texts[4]), (90, None), (91, "?!"), (92, "two words")]
 
     passages = [wording, "two words", texts[4].upper().replace(" ", ",\n")]
@@ -31,20 +38,31 @@ def test_matches_equal_brute_force_for_items_of_every_size(spark):
 
     expected, leaking = [], set()
     for row in set(corpus):
-        present = shingles(row[1])
+        present = f" {' '.join(words_of(row[1]))} "
         for item_id, item in set(items):
-            shared = len(shingles(item) & present)
+            shared = sum(f" {shingle} " in present for shingle in shingles(item))
             if shared and 100 * shared >= 80 * len(shingles(item)):
                 expected.append((row[0], item_id, shared, shared / len(shingles(item))))
                 leaking.add(row)
 
     index, frame = BenchmarkIndex(with_clashing_columns(table(spark, ITEMS, items))), documents(spark, corpus)
-    assert rows(index.matches(frame)) == in_order(expected)
+    assert rows(index.matches(frame)) == in_order(expected) and (1, 92, 1, 1.0) in expected
+    assert index.matches(frame.limit(0)).isEmpty()
     kept = index.drop_contaminated(frame)
     assert kept.columns == frame.columns
     assert rows(kept, "doc_id", "text") == in_order(row for row in corpus if row not in leaking)
 
 
+def test_a_partition_is_offered_only_the_hashes_under_its_own_ceiling(spark):
+    random = np.random.default_rng(19)
+    index = BenchmarkIndex(table(spark, ITEMS, [(0, prose(random, 6)), (1, prose(random, 1_000))]))
+    short, long = ((partition.ceiling + 2**63) / 2**64 for partition in sorted(index.partitions))
+    with executed_plans(spark) as plans:
+        assert not index.matches(documents(spark, [(0, prose(random, 20_000))])).collect()
+    assert long < 0.25 < short
+    assert plans.most_rows("Filter", "ceiling") / 20_000 == pytest.approx(short + long, abs=0.02)
+
+
 def test_an_empty_benchmark_leaves_every_document(spark):
     kept = BenchmarkIndex(table(spark, ITEMS, [])).drop_contaminated(documents(spark, ODD_DOCUMENTS))
     assert rows(kept, "doc_id", "text") == in_order(ODD_DOCUMENTS)
