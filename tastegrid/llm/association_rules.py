@@ -1,4 +1,10 @@
-"""Rules from token combinations to labels (Liu, Hsu and Ma, 1998), mined with FP-growth, all in the JVM."""
+"""Rules from token combinations to labels (Liu, Hsu and Ma, 1998), mined with FP-growth, all in the JVM.
+
+FP-growth lists every subset of a frequent basket, and a long URL has hundreds of tokens. Three steps keep its work
+small, and none of them changes a match. Tokens that occur in exactly the same examples are twins, and one of them
+stands for all. A token that decides the label by itself is never combined, since no longer rule can be better. And
+what is still long is split into short baskets, which bounds the depth of the search.
+"""
 
 import math
 from dataclasses import dataclass
@@ -14,8 +20,8 @@ from tastegrid.scale.scratch import materialize, materialize_counted
 # In a basket the label is an item like the tokens, set apart by this mark.
 _LABEL_MARK = "\x00"
 
-# FP-growth lists every subset of a frequent basket, so baskets are kept about this short.
-_BASKET_TOKENS = 12
+# An example with up to so many tokens is one basket. A longer one is cut into stretches of so many.
+_BASKET_TOKENS, _STRETCH_TOKENS = 8, 2
 
 
 @dataclass(frozen=True)
@@ -30,13 +36,17 @@ class Pruning:
 
 @dataclass(frozen=True)
 class AssociationRules:
-    """`table` has each rule's `antecedent`, `label`, `support`, `confidence` and rarest token, its `index_token`."""
+    """`table` has each rule's `antecedent`, `label`, `support`, `confidence` and rarest token, its `index_token`.
+
+    `twins` gives each frequent `token` the `stand_in` under which the rules know it.
+    """
 
     table: DataFrame
+    twins: DataFrame
 
     @classmethod
     def mine(cls, examples: DataFrame, pruning: Pruning = Pruning()) -> "AssociationRules":
-        """Learn from all `examples`: distinct `tokens` and a string `label`. Null labels are left out.
+        """Learn from all `examples`: distinct `tokens`, however many, and a string `label`. Null labels are left out.
 
         FP-growth proposes the combinations, and their counts are then taken exactly. A rule goes if it is
         too rare, too often wrong, or no better than one that asks for a part of its tokens.
@@ -46,12 +56,17 @@ class AssociationRules:
         )
         least = max(pruning.min_count, math.ceil(pruning.min_support * total), 1)
         occurrences = examples.select("row", "label", F.explode("tokens").alias("token"))
-        frequent = materialize(occurrences.groupBy("token").count().where(F.col("count") >= least))
-        reduced = materialize(_only_tokens(examples, frequent.select("token")))
+        frequent = _frequent_tokens(occurrences, least)
+        stand_ins = frequent.where("token = stand_in").drop("stand_in")
+        reduced = materialize(
+            lookup_join(occurrences, stand_ins, "token")
+            .groupBy("row", "label", F.when(F.col("decides"), F.col("token")).alias("alone"))
+            .agg(F.array_sort(F.collect_list("token")).alias("tokens"))
+        )
 
         proposed = _frequent_antecedents(reduced, least, pruning.max_tokens)
         indexed = materialize(
-            lookup_join(proposed.withColumn("token", F.explode("antecedent")), frequent, "token")
+            lookup_join(proposed.withColumn("token", F.explode("antecedent")), stand_ins, "token")
             .groupBy("antecedent")
             .agg(F.min(F.struct("count", "token"))["token"].alias("index_token"))
         )
@@ -64,33 +79,55 @@ class AssociationRules:
             .select("antecedent", "label", (F.col("count") / total).alias("support"), "confidence", "index_token")
         )
         as_examples = strong.selectExpr("antecedent AS tokens", "label AS own_label", "confidence AS own_confidence")
-        needless = _fitting(as_examples, strong).where(
+        shorter = strong.where(F.size("antecedent") < pruning.max_tokens)
+        needless = _fitting(as_examples, shorter).where(
             "label = own_label AND size(antecedent) < size(tokens) AND confidence >= own_confidence"
         )
-        needless = needless.selectExpr("tokens AS antecedent", "label")
-        return cls(materialize(strong.join(needless, ["antecedent", "label"], "anti")))
+        rules = strong.join(needless.selectExpr("tokens AS antecedent", "label"), ["antecedent", "label"], "anti")
+        return cls(materialize(rules), frequent.select("token", "stand_in"))
 
     def best_matches(self, rows: DataFrame, key: str) -> DataFrame:
         """For each unique `key` whose `tokens` fit a rule, the `antecedent`, `label` and `confidence` of the best.
 
-        The most confident rule wins, then the best supported, then the label and tokens that sort last.
+        The antecedent is spelt in the row's own tokens. The most confident rule wins, then the best supported,
+        then the label and tokens that sort last.
         """
-        used = materialize(self.table.select(F.explode("antecedent").alias("token")).distinct())
-        best = F.max(F.struct("confidence", "support", "label", "antecedent")).alias("best")
-        matched = _fitting(_only_tokens(rows.select(key, "tokens"), used), self.table).groupBy(key).agg(best)
+        used = materialize(self.table.select(F.explode("antecedent").alias("stand_in")).distinct())
+        twins = materialize(lookup_join(self.twins, used, "stand_in", "semi"))
+        known = (
+            lookup_join(rows.select(key, F.explode("tokens").alias("token")), twins, "token")
+            .groupBy(key)
+            .agg(F.sort_array(F.collect_list(F.struct("token", "stand_in")), asc=False).alias("known"))
+            .selectExpr(key, "known.token AS written", "known.stand_in AS tokens")
+        )
+        spelt = F.expr("array_sort(transform(antecedent, token -> written[int(array_position(tokens, token)) - 1]))")
+        best = F.max(F.struct("confidence", "support", "label", spelt.alias("antecedent"))).alias("best")
+        matched = _fitting(known, self.table).groupBy(key).agg(best)
         return matched.select(key, "best.antecedent", "best.label", "best.confidence")
 
 
-def _only_tokens(rows: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Cut each row's `tokens` down to the `wanted` ones, and drop it if none is left. Other columns identify it."""
-    identity = rows.drop("tokens").columns
-    kept = lookup_join(rows.select(*identity, F.explode("tokens").alias("token")), wanted, "token", "semi")
-    return kept.groupBy(*identity).agg(F.array_sort(F.collect_list("token")).alias("tokens"))
+def _frequent_tokens(occurrences: DataFrame, least: int) -> DataFrame:
+    """Each `token` that has some label `least` times, its `count`, its `stand_in`, and whether it `decides` alone.
+
+    Twins are recognised by a 128-bit digest of their examples.
+    """
+    halves = ("low", "high")
+    digest = F.struct(*(F.bit_xor(half).alias(half) for half in halves)).alias("digest")
+    tokens = materialize(
+        occurrences.groupBy("token", "label")
+        .agg(F.count("*").alias("rows"), *(F.bit_xor(F.xxhash64(F.lit(half), "row")).alias(half) for half in halves))
+        .groupBy("token")
+        .agg(F.sum("rows").alias("count"), F.max("rows").alias("most"), digest)
+        .where(F.col("most") >= least)
+    )
+    first_twins = tokens.groupBy("digest").agg(F.min("token").alias("stand_in"))
+    named = lookup_join(tokens, first_twins, "digest")
+    return materialize(named.selectExpr("token", "count", "stand_in", "most = count AS decides"))
 
 
 def _fitting(rows: DataFrame, rules: DataFrame) -> DataFrame:
     """Pair each row with the rules whose tokens it has. An inverted index lists a rule under its rarest token only."""
-    listed = lookup_join(rows.withColumn("index_token", F.explode("tokens")), rules, "index_token")
+    listed = lookup_join(rows.withColumn("index_token", F.explode(F.array_distinct("tokens"))), rules, "index_token")
     return listed.where(F.forall("antecedent", lambda token: F.array_contains("tokens", token)))
 
 
@@ -100,7 +137,7 @@ def _baskets(examples: DataFrame, max_tokens: int) -> DataFrame:
     An example of usual length is one basket. A longer one is cut into stretches, and gives a basket for every
     choice of `max_tokens` of them. That overcounts some combinations but misses none.
     """
-    stretch = max(1, _BASKET_TOKENS // max_tokens)
+    stretch = F.when(F.size("tokens") <= _BASKET_TOKENS, _BASKET_TOKENS).otherwise(_STRETCH_TOKENS)
     chosen = examples.select(
         "tokens",
         F.greatest(F.ceil(F.size("tokens") / stretch), F.lit(max_tokens)).cast("int").alias("stretches"),

@@ -4,14 +4,13 @@ Site rules never cover the whole web. But the URLs that they decide are labelled
 combinations that go with a verdict there carry it to sites that nobody has listed.
 """
 
-import string
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastegrid.llm.association_rules import AssociationRules, Pruning
-from tastegrid.llm.frames import attach
+from tastegrid.llm.frames import ascii_lower, attach, text_key
 from tastegrid.scale.joins import lookup_join
 from tastegrid.scale.scratch import materialize
 
@@ -22,7 +21,7 @@ _HOST_PATH_QUERY = r"://([^/?#]*)([^?#]*)([^#]*)"
 
 def url_host(url: Column | str) -> Column:
     """What follows the first `://` up to a `/`, `?` or `#`, with A to Z lower-cased. Empty without a `://`."""
-    return _ascii_lower(_part(url, 1))
+    return ascii_lower(_part(url, 1))
 
 
 def url_path(url: Column | str) -> Column:
@@ -58,11 +57,10 @@ def judge_urls(pages: DataFrame, rules: DataFrame, learnt: AssociationRules | No
     A site rule fits its host and all subdomains, if the path starts with its own. The longest one decides,
     and `block` wins a tie. Where none fits, the best `learnt` rule decides; by default these are mined from
     the URLs that the site rules decide. A URL that no rule fits is allowed, as is a null one, whose host
-    and path are empty. Every row is kept, and a repeated URL is judged once.
+    and path are empty. Every row is kept, and a repeated URL is judged once. All tokens of a URL count,
+    however long it is. No pages give no rows.
     """
-    address = F.coalesce("url", F.lit(""))
-    urls = materialize(pages.select(address.alias("url")).distinct().withColumn("key", _url_key(F.col("url"))))
-    judged = materialize(urls.join(_longest_rules(urls, rules), "key", "left"))
+    judged = _with_site_verdicts(pages, rules)
     learnt = learnt or learn_url_rules(judged)
     guesses = learnt.best_matches(judged.where("rule IS NULL").withColumn("tokens", url_tokens("url")), "key")
     verdicts = judged.join(guesses, "key", "left").select(
@@ -73,20 +71,32 @@ def judge_urls(pages: DataFrame, rules: DataFrame, learnt: AssociationRules | No
         "confidence",
     )
     parsed = pages.withColumns({"host": url_host("url"), "path": url_path("url")})
-    return attach(parsed, _url_key(address), materialize(verdicts))
+    return attach(parsed, text_key("url"), materialize(verdicts))
 
 
-def _part(url: Column | str, group: int) -> Column:
-    return F.regexp_extract(F.coalesce(url, F.lit("")), _HOST_PATH_QUERY, group)
+def check_learnt_rules(pages: DataFrame, rules: DataFrame, folds: int = 5) -> DataFrame:
+    """How far learnt rules can be trusted on new sites: they are mined without one host in `folds`, and tried on those.
+
+    For each verdict: how many of those hosts' listed URLs the learnt rules give it (`guessed`), and the `precision`
+    with which the site rules agree.
+    """
+    listed = _with_site_verdicts(pages, rules).where("rule IS NOT NULL").withColumn("tokens", url_tokens("url"))
+    is_held_out = F.pmod(F.xxhash64(url_host("url")), F.lit(folds)) == 0
+    guesses = learn_url_rules(listed.where(~is_held_out)).best_matches(listed.where(is_held_out), "key")
+    agrees = (F.col("label") == F.col("verdict")).cast("int")
+    totals = guesses.join(listed, "key").groupBy("label").agg(F.count("*"), F.avg(agrees))
+    return totals.toDF("verdict", "guessed", "precision")
 
 
-def _ascii_lower(text: Column | str) -> Column:
-    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+def _with_site_verdicts(pages: DataFrame, rules: DataFrame) -> DataFrame:
+    """Each distinct `url` with its `key`, and its `rule` and `verdict` if a site rule fits."""
+    urls = pages.select(F.coalesce("url", F.lit("")).alias("url")).distinct()
+    urls = materialize(urls.withColumn("key", text_key("url")))
+    return materialize(urls.join(_longest_rules(urls, rules), "key", "left"))
 
 
-def _url_key(url: Column) -> Column:
-    """Stands in for a URL of any length."""
-    return F.unhex(F.substring(F.sha2(url, 256), 1, 32))
+def _part(url: Column | str, group: int) -> Column:
+    return F.regexp_extract(F.coalesce(url, F.lit("")), _HOST_PATH_QUERY, group)
 
 
 def _host_and_path(rule: str) -> tuple[str, str]:
@@ -98,7 +108,7 @@ def _longest_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
     """The `rule` and `verdict` for each `key` that has one. Hosts meet rules through their suffixes, by equality."""
     rules = materialize(
         rules.where("host IS NOT NULL AND verdict IS NOT NULL").select(
-            _ascii_lower("host").alias("suffix"), F.coalesce("path", F.lit("")).alias("prefix"), "verdict"
+            ascii_lower("host").alias("suffix"), F.coalesce("path", F.lit("")).alias("prefix"), "verdict"
         )
     )
     most_labels = rules.agg(F.max(F.size(F.split("suffix", r"\.")))).first()[0] or 1

@@ -1,16 +1,20 @@
 """URL filtering. All addresses are made up."""
 
 from collections import Counter
-from itertools import combinations
+from itertools import combinations, product
 
 import numpy as np
+import pytest
+from pyspark.sql import functions as F
 
 from tastegrid.llm import queries
 from tastegrid.llm.association_rules import AssociationRules, Pruning
-from tastegrid.llm.urls import judge_urls, site_rules
+from tastegrid.llm.urls import check_learnt_rules, judge_urls, site_rules
+from tastegrid.sources.tables import read_input
 from tests.building import table
 from tests.comparing import rows, to_pandas
 from tests.llm.corpus import in_order, with_clashing_columns
+from tests.observing import executed_plans
 
 
 def test_site_rules_decide_first_and_learnt_ones_after_them(spark):
@@ -37,11 +41,12 @@ def test_site_rules_decide_first_and_learnt_ones_after_them(spark):
     assert found == in_order(by_hand)
 
 
-def test_mined_rules_equal_brute_force_even_for_long_examples(spark):
-    random = np.random.default_rng(6)
+def test_mined_rules_and_best_matches_equal_brute_force_even_for_long_examples(spark):
+    random, long = np.random.default_rng(6), [f"t{number:02}" for number in range(30)]
     baskets = [[token for token in "abcdef" if random.random() < 0.5] for _ in range(150)]
     examples = [(tokens, str({"a", "b"} <= set(tokens) or {"c", "d", "e"} <= set(tokens))) for tokens in baskets]
-    examples += [([f"t{number:02}" for number in range(30)], "True")] * 5
+    examples = [(tokens + ["twin of a"] * ("a" in tokens), label) for tokens, label in examples] + [(long, "True")] * 5
+    examples += [([f"u{n:02}" for n in range(20) if random.random() < 0.6], str(row % 2 == 0)) for row in range(20)]
 
     parts = Counter((part, label) for tokens, label in examples for n in (1, 2, 3) for part in combinations(tokens, n))
     confidence = {(part, label): n / (parts[part, "True"] + parts[part, "False"]) for (part, label), n in parts.items()}
@@ -52,7 +57,36 @@ def test_mined_rules_equal_brute_force_even_for_long_examples(spark):
         if all(strong.get((less, label), 0) < share for n in range(1, len(part)) for less in combinations(part, n))
     ]
     mined = AssociationRules.mine(table(spark, "tokens array<string>, label string", examples), Pruning(min_count=4))
-    assert rows(mined.table.drop("index_token")) == sorted(expected)
+    twins = dict(rows(mined.twins.groupBy("stand_in").agg(F.collect_list("token"))))
+    rules = rows(mined.table.drop("index_token"))
+    spelt_out = [(sorted(tokens), *rest) for part, *rest in rules for tokens in product(*map(twins.get, part))]
+    assert sorted(spelt_out) == sorted(expected) and len(rules) < len(expected)
+
+    known = sorted({token for tokens, _ in examples for token in tokens})
+    new = [[token for token in known if random.random() < (0.02 if token in long else 0.3)] for _ in range(200)]
+    fitting = ([rule[::-1] for rule in expected if set(rule[0]) <= set(tokens)] for tokens in new)
+    best = [(row, max(rules)) for row, rules in enumerate(fitting) if rules]
+    matched = mined.best_matches(table(spark, "row int, tokens array<string>", enumerate(new)), "row")
+    assert rows(matched) == [(row, tokens, label, share) for row, (share, _, label, tokens) in best]
+
+
+@pytest.mark.parametrize("sites", [(".net/",), (".net/", ".org/fr/")])
+def test_two_hundred_shared_tokens_cost_a_few_baskets_per_url(spark, sites):
+    tracking = "&".join(f"key{number}=value{number}" for number in range(100))
+    urls = [f"http://shop{number}{sites[number % len(sites)]}?{tracking}" for number in range(20)]
+    urls += [f"http://site{number}{ending}" for number in range(115) for ending in (".net/a", ".org/fr/b")]
+    pages = table(spark, "url string", zip([*urls, "http://new.info/?value99"]))
+    with executed_plans(spark) as plans:
+        judged = rows(judge_urls(pages, site_rules(spark, queries.SITE_RULES)).where("rule IS NULL"), "learnt_rule")
+    assert judged == [("query:value99" if len(sites) == 1 else None,)]
+    assert 0 < plans.most_rows("Generate", "sequence") <= 4 * len(urls)
+    assert 0 < plans.most_rows("Scan ExistingRDD") < 100
+
+
+def test_learnt_rules_hold_for_hosts_that_they_have_not_seen(spark, samples_dir):
+    pages = read_input(spark, f"{samples_dir}/sf0.1", "pages")
+    checked = rows(check_learnt_rules(pages, site_rules(spark, queries.SITE_RULES)))
+    assert len(checked) == 2 and all(guessed > 20 and precision > 0.9 for _, guessed, precision in checked)
 
 
 def test_no_pages_and_no_rules_give_no_verdicts(spark):
