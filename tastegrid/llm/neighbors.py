@@ -1,51 +1,78 @@
 """Nearest neighbours by Euclidean distance, with a vantage-point tree per shard.
 
-Rows are dealt to shards by their id, so shards are even however the vectors cluster. Queries are dealt to
-blocks in the same way, and a task searches one shard for one block. Nothing is broadcast but the number of
-shards and blocks for each vector length.
+The top levels of one large tree are fitted to a bounded sample, and cut the space into regions. A region with too
+many rows, such as a crowd of equal vectors, is dealt to several shards by id. Each shard has its own tree. The trees
+are stored in buckets, so they are shuffled once when they are built and never for a search.
+
+A query first searches a shard of its own region. The distance that it reaches there rules out other regions by the
+triangle inequality, and it visits only the rest. Queries travel to the trees in blocks, and equal ones travel once.
 """
 
+import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from tastegrid.llm.frames import shuffle_partitions
-from tastegrid.llm.vantage_tree import Search, VantageTree, arrange
+from tastegrid.llm.frames import shuffle_partitions, text_key
+from tastegrid.llm.vantage_tree import Router, Search, VantageTree, arrange
+from tastegrid.llm.words import bounds_of
 from tastegrid.scale.joins import lookup_join
 from tastegrid.scale.ranking import top_k
-from tastegrid.scale.scratch import materialize
+from tastegrid.scale.scratch import materialize, materialize_bucketed, materialize_counted
+
+_REGION, _SHARD = ["length", "region"], ["length", "region", "part"]
+
+# So many sampled rows for each shard place the splits well enough.
+_SAMPLED_PER_SHARD = 64
 
 
 @dataclass(frozen=True)
 class VantageIndex:
-    """The trees as a plain table, which may be stored: each row with its `shard`, `place` and `radius`.
+    """`trees` has a row per shard, `regions` each one's number of `parts`, and `routers` the top levels by length.
 
     Indexed rows and queries both have `vec_id` and `embedding`; other columns are ignored. A row takes no
     part if its id is null, or its vector is null, empty, zero or has a null or non-finite component. Of rows
-    that share an id, the smallest vector counts. Only vectors of equal length are compared.
+    that share an id, the smallest vector counts. Only vectors of equal length are compared. Without rows or
+    without queries nothing is found.
     """
 
-    table: DataFrame
+    trees: DataFrame
+    buckets: int
+    regions: DataFrame
+    routers: Broadcast
 
     @classmethod
-    def build(cls, embeddings: DataFrame, shard_rows: int = 16_384, leaf_size: int = 64) -> "VantageIndex":
-        """Index every usable row, in shards of about `shard_rows`."""
-        dealt = _dealt(embeddings, shard_rows, "shard")
+    def build(
+        cls, embeddings: DataFrame, shard_rows: int = 16_384, leaf_size: int = 64, sample_values: int = 2**22
+    ) -> "VantageIndex":
+        """Index every usable row, in shards of up to about `shard_rows`.
+
+        The top levels are fitted to vectors with at most `sample_values` components in all.
+        """
+        rows, buckets = _usable(embeddings), shuffle_partitions(embeddings)
+        routers = rows.sparkSession.sparkContext.broadcast(_fit_routers(rows, shard_rows, sample_values))
+        routed = rows.withColumn("region", _regions(routers, F.lit(0.0))[0])
+        regions = materialize(routed.groupBy(*_REGION).agg(F.ceil(F.count("*") / shard_rows).alias("parts")))
+        dealt = lookup_join(routed, regions, _REGION).withColumn("part", F.pmod(F.xxhash64("vec_id"), "parts"))
 
         def grow(shard: pa.Table) -> pa.Table:
-            shard = shard.sort_by("vec_id")
-            order, radii = arrange(_matrix(shard), leaf_size)
-            placed = shard.take(order).append_column("place", pa.array(np.arange(len(order))))
-            return placed.append_column("radius", pa.array(radii, from_pandas=True))
+            members = shard.select(["vec_id", "embedding"]).sort_by("vec_id")
+            order, radii = arrange(_matrix(members["embedding"].combine_chunks()), leaf_size)
+            columns = [column.combine_chunks().take(order) for column in members.columns]
+            nodes = pa.StructArray.from_arrays([*columns, radii], [*members.column_names, "radius"])
+            return shard.select(_SHARD)[:1].append_column("tree", pa.ListArray.from_arrays([0, len(nodes)], nodes))
 
-        schema = StructType(list(dealt.schema)).add("place", "long").add("radius", "double")
-        return cls(materialize(dealt.groupBy("length", "shard").applyInArrow(grow, schema)))
+        schema = dealt.selectExpr(*_SHARD, "array(struct(vec_id, embedding, 0D AS radius)) AS tree").schema
+        trees = dealt.repartition(buckets, *_SHARD).groupBy(*_SHARD).applyInArrow(grow, schema.toNullable())
+        return cls(materialize_bucketed(trees, _SHARD, buckets, rows_per_file=1), buckets, regions, routers)
 
-    def search(self, queries: DataFrame, k: int = 10, relaxation: float = 1.5, block_rows: int = 8_192) -> DataFrame:
+    def search(self, queries: DataFrame, k: int = 10, relaxation: float = 1.5, block_rows: int = 2_048) -> DataFrame:
         """Each query's `k` nearest rows other than itself: `query_id`, `rank` from 1, `vec_id` and `distance`.
 
         Distances are exact, in double precision, and ties go to the smaller id. The n-th is at most
@@ -53,51 +80,99 @@ class VantageIndex:
         """
         if relaxation < 1:
             raise ValueError("relaxation must be at least 1")
-
-        def search_shard(shard: pa.Table, block: pa.Table) -> pa.Table:
-            shard, query_ids = shard.sort_by("place"), block["vec_id"].to_numpy()
-            ids, distances = np.zeros((len(block), 0), np.int64), np.zeros((len(block), 0))
-            if len(shard) and len(block):
-                tree = VantageTree(shard["vec_id"].to_numpy(), _matrix(shard), shard["radius"].to_numpy())
-                found = Search(tree, query_ids, _matrix(block), k, relaxation)
-                ids, distances = found.ids, found.distances
-            real = np.nonzero(np.isfinite(distances))
-            return pa.table({"query_id": query_ids[real[0]], "vec_id": ids[real], "distance": distances[real]})
-
-        blocks = materialize(_dealt(queries, block_rows, "block"))
-        task = ("length", "shard", "block")
-        shards, blocks = (
-            _repeated(side, other, name).repartition(shuffle_partitions(side), *task).groupBy(*task)
-            for side, other, name in ((self.table, blocks, "block"), (blocks, self.table, "shard"))
+        asking = materialize(_usable(queries).withColumn("query", text_key(F.col("embedding").cast("string"))))
+        distinct = asking.dropDuplicates(["query"]).drop("vec_id")
+        distinct = materialize(distinct.withColumn("home", _regions(self.routers, F.lit(0.0))[0]))
+        # One more is looked for, since a query may find its own row.
+        wanted, own_part = k + 1, F.pmod(F.xxhash64("query"), "parts")
+
+        at_home = lookup_join(distinct.withColumn("region", F.col("home")), self.regions, _REGION)
+        at_home = at_home.withColumns({"part": own_part, "limit": F.lit(math.inf)})
+        near_home = materialize(self._visit(at_home, wanted, relaxation, block_rows))
+        limits = near_home.groupBy("query").agg(F.when(F.count("*") == wanted, F.max("distance")).alias("limit"))
+        limited = distinct.join(limits, "query", "left").withColumn("limit", F.coalesce("limit", F.lit(math.inf)))
+
+        routed = materialize(limited.withColumn("region", _regions(self.routers, F.col("limit") / relaxation)))
+        onward = (
+            lookup_join(routed.withColumn("region", F.explode("region")), self.regions, _REGION)
+            .withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+            .where((F.col("region") != F.col("home")) | (F.col("part") != own_part))
         )
-        found = shards.cogroup(blocks).applyInArrow(search_shard, "query_id long, vec_id long, distance double")
-        return top_k(found, ["query_id"], ["distance", "vec_id"], k).select("query_id", "rank", "vec_id", "distance")
-
-
-def _is_usable(vector: str) -> Column:
-    finite = F.forall(vector, lambda value: value.isNotNull() & (F.abs(value) < float("inf")))
-    return finite & F.exists(vector, lambda value: value != 0)
-
-
-def _dealt(rows: DataFrame, size: int, name: str) -> DataFrame:
-    """The usable rows with their vector's `length` and a number `name`, which about `size` of them share."""
-    usable = materialize(
-        rows.where(F.col("vec_id").isNotNull() & _is_usable("embedding"))
-        .groupBy(F.col("vec_id").cast("long").alias("vec_id"))
-        .agg(F.min("embedding").alias("embedding"))
-        .withColumn("length", F.size("embedding"))
-    )
-    counts = usable.groupBy("length").agg(F.ceil(F.count("*") / size).alias("count"))
-    number = F.pmod(F.xxhash64("vec_id"), "count")
-    return lookup_join(usable, counts, "length").select("vec_id", "embedding", "length", number.alias(name))
-
-
-def _repeated(rows: DataFrame, other: DataFrame, name: str) -> DataFrame:
-    """A copy of each row for every number `name` that `other` has for vectors of its length."""
-    lasts = other.groupBy("length").agg(F.max(name).alias(name))
-    return lookup_join(rows, materialize(lasts), "length").withColumn(name, F.explode(F.sequence(F.lit(0), name)))
-
-
-def _matrix(rows: pa.Table) -> np.ndarray:
-    values = rows["embedding"].combine_chunks().flatten().to_numpy()
-    return values.astype(np.float64).reshape(len(rows), -1)
+        found = near_home.union(self._visit(onward, wanted, relaxation, block_rows))
+        nearest = materialize(top_k(found, ["query"], ["distance", "vec_id"], wanted))
+        answers = lookup_join(asking.selectExpr("query", "vec_id AS query_id"), nearest, "query")
+        ranked = top_k(answers.where("vec_id != query_id"), ["query_id"], ["distance", "vec_id"], k)
+        return ranked.select("query_id", "rank", "vec_id", "distance")
+
+    def _visit(self, visits: DataFrame, k: int, relaxation: float, block_rows: int) -> DataFrame:
+        """For each `query` at each shard that it visits, the `k` nearest rows there that lie within its `limit`."""
+
+        def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for nodes, block in (pair for batch in batches for pair in zip(*batch.columns, strict=True)):
+                (ids, vectors, radii), (keys, asking, limits) = nodes.values.flatten(), block.values.flatten()
+                tree = VantageTree(ids.to_numpy(), _matrix(vectors), radii.to_numpy())
+                rows, *found = Search(tree, _matrix(asking), limits.to_numpy(), k, relaxation).found()
+                yield pa.record_batch([keys.take(rows), *found], names=["query", "vec_id", "distance"])
+
+        counts = materialize(visits.groupBy(*_SHARD).agg(F.ceil(F.count("*") / block_rows).alias("blocks")))
+        blocks = (
+            lookup_join(visits, counts, _SHARD)
+            .repartition(self.buckets, *_SHARD)
+            .groupBy(*_SHARD, F.pmod(F.hash("query"), "blocks"))
+            .agg(F.collect_list(F.struct("query", "embedding", "limit")).alias("block"))
+        )
+        met = blocks.join(self.trees.hint("merge"), _SHARD).select("tree", "block")
+        return met.mapInArrow(search, "query binary, vec_id long, distance double")
+
+
+def _usable(rows: DataFrame) -> DataFrame:
+    """The rows that take part, with their vector's `length`. Only those with a repeated id are shuffled."""
+    finite = F.forall("embedding", lambda value: value.isNotNull() & (F.abs(value) < math.inf))
+    rows = rows.where(F.col("vec_id").isNotNull() & finite & F.exists("embedding", lambda value: value != 0))
+    as_stored = rows.schema["embedding"].dataType.toNullable()
+    rows = rows.select(F.col("vec_id").cast("long"), F.col("embedding").cast(as_stored))
+    repeated, count = materialize_counted(rows.groupBy("vec_id").count().where("count > 1"))
+    if count:
+        smallest = lookup_join(rows, repeated, "vec_id", "semi").groupBy("vec_id").agg(F.min("embedding"))
+        rows = lookup_join(rows, repeated, "vec_id", "anti").union(materialize(smallest.toDF(*rows.columns)))
+    return rows.withColumn("length", F.size("embedding"))
+
+
+def _fit_routers(rows: DataFrame, shard_rows: int, sample_values: int) -> dict[int, Router]:
+    count, longest = rows.agg(F.count("*"), F.max("length")).first()
+    if count <= shard_rows:
+        return {}
+    size = min(count, _SAMPLED_PER_SHARD * count // shard_rows, sample_values // longest)
+    lot = F.xxhash64("vec_id", F.lit("sample")) / 2.0**64 + 0.5
+    sample = rows.where(lot <= 2 * size / count).orderBy(lot, "vec_id").limit(size).toArrow()["embedding"]
+    by_length = _by_length(sample.combine_chunks())
+    return {length: Router.fit(vectors, shard_rows * size / count) for length, _, vectors in by_length}
+
+
+def _regions(routers: Broadcast, within: Column) -> Column:
+    """The regions that may have a row `within` some distance of `embedding`, beginning with its own."""
+
+    @F.arrow_udf("array<long>")
+    def route(embeddings: pa.Array, limits: pa.Array) -> pa.Array:
+        found = [np.zeros((2, 0), np.int64)]
+        for length, rows, vectors in _by_length(embeddings):
+            chosen, regions = routers.value.get(length, Router({})).regions(vectors, limits.to_numpy()[rows])
+            found.append(np.stack([rows[chosen], regions]))
+        rows, regions = np.hstack(found)
+        bounds = bounds_of(np.bincount(rows)).astype(np.int32)
+        return pa.ListArray.from_arrays(bounds, regions[np.argsort(rows, kind="stable")])
+
+    # Otherwise a join on the result would get a copy of the function for its null filter.
+    return route.asNondeterministic()("embedding", within)
+
+
+def _by_length(embeddings: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Each length that occurs, the rows that have it, and their vectors."""
+    lengths = pc.list_value_length(embeddings).to_numpy()
+    for length in np.unique(lengths).tolist():
+        rows = np.flatnonzero(lengths == length)
+        yield length, rows, _matrix(embeddings.take(rows))
+
+
+def _matrix(embeddings: pa.Array) -> np.ndarray:
+    return embeddings.flatten().to_numpy().astype(np.float64).reshape(len(embeddings), -1)

@@ -10,7 +10,8 @@ from dataclasses import dataclass
 
 import numpy as np
 
-_NO_ID = np.iinfo(np.int64).max
+# The children of later nodes could not be numbered in 64 bits.
+_LAST_NODE = 2**62
 
 # Allows for rounding in every bound, so that none of them ever rules out a true neighbour.
 _ROUNDING = 1e-10
@@ -29,11 +30,54 @@ def _middle(start: int, stop: int) -> int:
     return (start + 1 + stop) // 2
 
 
-def arrange(vectors: np.ndarray, leaf_size: int) -> tuple[np.ndarray, np.ndarray]:
-    """The order of the rows that makes them a tree, and the radius at each place (NaN for none).
+def _rim(members: np.ndarray) -> int:
+    """A vantage point at the rim of its node splits best, so it is the row farthest from the node's mean."""
+    return int(np.argmax(distances(members, members.mean(axis=0))))
+
 
-    A vantage point at the rim of its node splits best, so each is the row farthest from the node's mean.
+@dataclass(frozen=True)
+class Router:
+    """The top levels of a tree as the vantage point and radius of each node. The nodes without one are its regions.
+
+    The root is 1, and node n has the rows up to its radius in node 2n and the others in 2n + 1.
     """
+
+    splits: dict[int, tuple[np.ndarray, float]]
+
+    @classmethod
+    def fit(cls, sample: np.ndarray, region_rows: float) -> "Router":
+        """Split until a node has at most `region_rows` of the sample, or only equal ones."""
+        splits, pending = {}, [(1, sample)]
+        while pending:
+            node, members = pending.pop()
+            vantage = members[_rim(members)].copy()
+            spread = distances(members, vantage)
+            if len(members) > region_rows and spread.any() and node < _LAST_NODE:
+                radius = min(np.median(spread), spread[spread < spread.max()].max())
+                splits[node] = vantage, float(radius)
+                pending += [(2 * node, members[spread <= radius]), (2 * node + 1, members[spread > radius])]
+        return cls(splits)
+
+    def regions(self, vectors: np.ndarray, limits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Pairs of a vector's number and a region that may reach within its limit. Its own region comes first."""
+        found, pending = [], [(1, np.arange(len(vectors)), np.zeros(len(vectors), bool))]
+        while pending:
+            node, rows, away = pending.pop()
+            if node not in self.splits or not len(rows):
+                found.append(np.stack([rows, np.full(len(rows), node), away]))
+                continue
+            vantage, radius = self.splits[node]
+            reach = distances(vectors[rows], vantage)
+            may_cross = np.abs(reach - radius) <= limits[rows] + _ROUNDING * (reach + radius)
+            for child, inside in ((2 * node, reach <= radius), (2 * node + 1, reach > radius)):
+                pending.append((child, rows[inside | may_cross], (away | ~inside)[inside | may_cross]))
+        rows, regions, away = np.hstack(found)
+        order = np.argsort(away, kind="stable")
+        return rows[order], regions[order]
+
+
+def arrange(vectors: np.ndarray, leaf_size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The order of the rows that makes them a tree, and the radius at each place (NaN for none)."""
     order, radii = np.arange(len(vectors)), np.full(len(vectors), np.nan)
     pending = [(0, len(vectors))]
     while pending:
@@ -41,7 +85,7 @@ def arrange(vectors: np.ndarray, leaf_size: int) -> tuple[np.ndarray, np.ndarray
         if stop - start <= max(leaf_size, 2):
             continue
         members = vectors[order[start:stop]]
-        vantage = np.argmax(distances(members, members.mean(axis=0)))
+        vantage = _rim(members)
         spread = distances(members, members[vantage])
         spread[vantage] = -1
         ranking, middle = np.argsort(spread, kind="stable"), _middle(start, stop)
@@ -60,19 +104,19 @@ class VantageTree:
 
 
 class Search:
-    """The `k` nearest rows of a tree to each query, other than the row with the query's id.
+    """The `k` nearest rows of a tree to each query, among those within the query's limit.
 
     A branch is skipped if its lower bound times `relaxation` exceeds the k-th distance so far. So the n-th
     distance found is at most `relaxation` times the true one, and 1 gives the exact neighbours.
 
     `ids` and `distances` have a row per query, nearest first and ties to the smaller id, filled up with
-    infinite distances. `compared` counts the pairs of query and row that were looked at.
+    distances beyond the limit. `compared` counts the pairs of query and row that were looked at.
     """
 
-    def __init__(self, tree: VantageTree, query_ids: np.ndarray, queries: np.ndarray, k: int, relaxation: float):
-        self._tree, self._query_ids, self._queries, self._k, self._relaxation = tree, query_ids, queries, k, relaxation
-        self.ids = np.full((len(queries), k), _NO_ID)
-        self.distances = np.full((len(queries), k), np.inf)
+    def __init__(self, tree: VantageTree, queries: np.ndarray, limits: np.ndarray, k: int, relaxation: float):
+        self._tree, self._queries, self._k, self._relaxation = tree, queries, k, relaxation
+        self._beyond = np.nextafter(limits, np.inf)[:, None]
+        self.ids, self.distances = np.zeros((len(queries), k), np.int64), np.repeat(self._beyond, k, axis=1)
         self.compared = 0
         # The sooner near rows are found, the more is pruned. So the tree is searched in waves of rising lower
         # bounds: each query's own leaf, then the branches that it nearly fell into, then the rest.
@@ -83,6 +127,11 @@ class Search:
             self._visit(0, len(tree.ids), everyone, zeros)
             self._done_up_to = self._wave_up_to
 
+    def found(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For each row that was found: the number of its query, its id and its distance."""
+        real = np.nonzero(self.distances < self._beyond)
+        return real[0], self.ids[real], self.distances[real]
+
     def _visit(self, start: int, stop: int, queries: np.ndarray, bounds: np.ndarray) -> None:
         promising = bounds <= np.minimum(self._wave_up_to[queries], self.distances[queries, -1] / self._relaxation)
         queries, bounds = queries[promising], bounds[promising]
@@ -104,7 +153,7 @@ class Search:
         self.compared += len(vectors) * len(queries)
         norms = np.add.outer(np.square(asking).sum(axis=1), np.square(vectors).sum(axis=1))
         at_least = norms * (1 - _ROUNDING) - 2 * asking @ vectors.T
-        close = (at_least <= np.square(self.distances[queries, -1:])) & (self._query_ids[queries, None] != ids)
+        close = at_least <= np.square(self.distances[queries, -1:])
         affected = close.any(axis=1)
         queries, asking, close = queries[affected], asking[affected], close[affected]
 

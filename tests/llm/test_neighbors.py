@@ -1,3 +1,5 @@
+import re
+
 import numpy as np
 import pytest
 
@@ -7,6 +9,7 @@ from tastegrid.llm.vantage_tree import Search, VantageTree, arrange
 from tests.building import table
 from tests.comparing import rows, run_sql
 from tests.llm.corpus import with_clashing_columns
+from tests.observing import executed_plans
 
 EMBEDDINGS = "vec_id long, embedding array<float>"
 
@@ -25,9 +28,9 @@ def test_relaxing_the_bound_saves_work_within_its_guarantee():
     vectors = random.normal(size=(20, 8))[random.integers(20, size=4000)] + random.normal(0, 0.3, (4000, 8))
     order, radii = arrange(vectors, leaf_size=16)
     tree, asking = VantageTree(order, vectors[order], radii), np.arange(0, 4000, 100)
-    exact, relaxed = (Search(tree, asking, vectors[asking], 10, relaxation) for relaxation in (1, 1.5))
+    exact, relaxed = (Search(tree, vectors[asking], np.full(40, np.inf), 11, relaxation) for relaxation in (1, 1.5))
 
-    assert exact.ids.ravel().tolist() == [row[2] for row in brute_force(dict(enumerate(vectors)), asking, 10)]
+    assert exact.ids[:, 1:].ravel().tolist() == [row[2] for row in brute_force(dict(enumerate(vectors)), asking, 10)]
     assert relaxed.compared < exact.compared < 0.25 * len(asking) * len(vectors)
     assert (relaxed.distances <= 1.5 * exact.distances).all()
     assert np.mean([np.isin(found, true) for found, true in zip(relaxed.ids, exact.ids, strict=True)]) >= 0.9
@@ -46,6 +49,19 @@ def test_an_exact_search_over_many_shards_equals_brute_force_with_ties_and_odd_r
     assert rows(found) == brute_force(vectors, [vec_id for vec_id in vectors if vec_id % 7 == 0], 5)
 
 
+def test_queries_in_many_blocks_visit_few_shards_and_the_index_does_not_move(spark):
+    random = np.random.default_rng(14)
+    points = (10 * random.normal(size=(30, 4))[random.integers(30, size=1500)] + random.normal(size=(1500, 4))).round(2)
+    vectors = dict(enumerate(points.astype(np.float32).tolist()))
+    embeddings = table(spark, EMBEDDINGS, vectors.items())
+    index = VantageIndex.build(embeddings, shard_rows=60, leaf_size=8)
+    with executed_plans(spark) as plans:
+        found = rows(index.search(embeddings.where("vec_id % 10 = 0"), relaxation=1, block_rows=4))
+    assert found == brute_force(vectors, range(0, 1500, 10), 10)
+    assert "tree#" in plans.text and not re.search(r"Exchange\nInput .*tree#", plans.text)
+    assert 150 < plans.most_rows("Generate", "sequence") < 150 * index.trees.count() / 4
+
+
 def test_no_embeddings_have_no_neighbours(spark):
     nothing = table(spark, EMBEDDINGS, [])
     assert VantageIndex.build(nothing).search(nothing).isEmpty()
