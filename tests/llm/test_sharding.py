@@ -1,7 +1,10 @@
 import zlib
 from collections import Counter
+from itertools import groupby
+from operator import itemgetter
 
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from tastegrid.llm import queries
 from tastegrid.llm.sharding import assign_shards, write_shards
@@ -25,6 +28,18 @@ def test_every_shard_has_the_mixture_of_the_whole(spark, fixed_partitions):
         assert abs(mixture[:50].count("hot") - 30) <= 5
 
 
+def test_places_equal_sorting_by_fractional_rank_and_cutting(spark):
+    corpus = table(spark, "doc_id long, source string", [(number, str(number % 7 // 4)) for number in range(103)])
+    fields = [part for name in ("source", *corpus.columns) for part in (F.lit(False), F.col(name).cast("string"))]
+    lot, phase, spread = F.xxhash64(F.lit("draw"), F.lit(0), *fields), F.xxhash64(F.lit(0), "source"), []
+    for _, members in groupby(rows(corpus.select("source", lot, phase, "doc_id")), itemgetter(0)):
+        members = list(members)
+        spread += [((rank + row[2] % 2**30 / 2**30) / len(members), row[3]) for rank, row in enumerate(members)]
+    shards = [position * 10 // 103 for position in range(103)]
+    expected = [(row[1], shards[at], at - shards.index(shards[at])) for at, row in enumerate(sorted(spread))]
+    assert rows(assign_shards(corpus, 10), "doc_id", "shard", "slot") == sorted(expected)
+
+
 def test_places_depend_on_the_seed_and_not_on_the_layout(spark):
     corpus = table(spark, SOURCED, [(number, "text", str(number % 3)) for number in range(60)])
     first = rows(assign_shards(corpus, 4))
