@@ -2,10 +2,13 @@
 
 A tokenizer that drops white space, folds case and ends a token where letters end gives a word the same ids
 wherever it stands. For such a one, each worker encodes every distinct word once and assembles texts from
-what it remembers, which is about ten times faster. Other tokenizers see whole texts.
+what it remembers, which is about ten times faster. It is recognised by its definition, and any other
+tokenizer sees whole texts.
 """
 
+import json
 import os
+import re
 import string
 from collections.abc import Iterator
 from pathlib import Path
@@ -31,14 +34,32 @@ _LOOKED_UP_BYTES, _ASSEMBLED_BYTES, _ENCODED_BYTES = 9 * 2**20, 2**19, 2**17
 # The letters of Latin-1. Unicode composition leaves them alone, and each has one lower-case form.
 _LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
 
-# Texts that show whether white space, case, punctuation or neighbouring words change a tokenizer's ids.
-_PROBES = [
-    "It's  a\ttest,\r\n of the 12 34 WORDS .",
-    " leading and trailing\x0b\x0c",
-    "e \N{COMBINING TILDE} café\n中 文",
-    " ".join(f"{letter}ea{letter}" for letter in _LETTERS),
-    " ".join(f"Word{mark} word{mark * 3}" for mark in string.punctuation),
-]
+# The normaliser and the splitter under which a word is known to have the same ids wherever it stands.
+_WORDWISE_STEPS = {
+    "normalizer": {
+        "type": "Sequence",
+        "normalizers": [
+            {"type": "NFC"},
+            {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+            {"type": "Lowercase"},
+        ],
+    },
+    "pre_tokenizer": {
+        "type": "Sequence",
+        "pretokenizers": [
+            {
+                "type": "Split",
+                "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
+                "behavior": "Removed",
+                "invert": True,
+            },
+            {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
+        ],
+    },
+}
+
+# An added token of this shape lies within one word, and never within one that is only letters and then punctuation.
+_HARMLESS_TOKEN = re.compile(r"[<\[]\S*[a-z]\S*[>\]]")
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -106,12 +127,19 @@ class _WordMemory:
         return binary_runs(np.array(encoding.ids, ID_TYPE), bounds_of(lengths))
 
 
+def _is_wordwise(definition: dict) -> bool:
+    """Whether a tokenizer is of the one kind for which words may be encoded apart from their texts."""
+    return (
+        all(definition.get(step) == expected for step, expected in _WORDWISE_STEPS.items())
+        and all(_HARMLESS_TOKEN.fullmatch(token["content"]) for token in definition["added_tokens"])
+        and not definition["model"].get("dropout")
+    )
+
+
 def _for_plain_words(tokenizer: Tokenizer) -> Tokenizer:
     """The tokenizer without the normalising and splitting that leave a run of lower-case letters as it is."""
-    plain, splitter = Tokenizer(tokenizer.model), tokenizer.pre_tokenizer
-    steps = splitter if isinstance(splitter, pre_tokenizers.Sequence) else [splitter]
-    if byte_mapping := [step for step in steps if isinstance(step, pre_tokenizers.ByteLevel)]:
-        plain.pre_tokenizer = byte_mapping[0]
+    plain = Tokenizer(tokenizer.model)
+    plain.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
     return plain
 
 
@@ -123,10 +151,7 @@ class _RememberingTokenizer:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._plain, self._other = _WordMemory(_for_plain_words(self._tokenizer)), _WordMemory(self._tokenizer)
-        added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
-        probes = pa.array([*_PROBES, *(f"a {token} b{token}. {token.swapcase()}" for token in added)])
-        whole, by_word = ([run.ids for run in encode(probes)] for encode in (self._encode_whole, self._encode_by_word))
-        self._by_word = np.array_equal(np.concatenate(whole), np.concatenate(by_word))
+        self._by_word = _is_wordwise(json.loads(definition))
 
     def encode(self, texts: pa.Array) -> Iterator[Encoded]:
         return self._encode_by_word(texts) if self._by_word else self._encode_whole(texts)
