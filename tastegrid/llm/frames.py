@@ -1,7 +1,8 @@
 """Steps that several operators share: adding columns to a caller's rows, and keys for texts."""
 
 import string
-from collections.abc import Callable, Collection, Iterator
+import uuid
+from collections.abc import Callable, Collection, Iterator, Mapping
 from itertools import islice
 
 import pyarrow as pa
@@ -41,6 +42,19 @@ def text_key(text: Column | str = "text") -> Column:
     return F.unhex(F.substring(F.sha2(F.coalesce(text, F.lit("")), 256), 1, 32))
 
 
+def with_settings(frame: DataFrame, defaults: Mapping[str, str]) -> DataFrame:
+    """The same rows in a session of their own, which has the `defaults` wherever the caller's has no choice."""
+    spark, view = frame.sparkSession, f"tastegrid_{uuid.uuid4().hex}"
+    session = spark.newSession()
+    for name, value in {**defaults, **spark.conf.getAll}.items() - session.conf.getAll.items():
+        session.conf.set(name, value)
+    frame.createGlobalTempView(view)
+    try:
+        return session.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)
+
+
 def shuffle_partitions(frame: DataFrame) -> int:
     """The session's partition count, for small rows that stand for much work and must not be merged by size."""
     return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))

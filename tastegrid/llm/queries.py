@@ -40,11 +40,11 @@ def fit_toxicity(spark: SparkSession, data_dir: str) -> ToxicityModel:
     return ToxicityModel.fit(read_input(spark, data_dir, "documents"), _training_labels(spark, data_dir, "toxic"))
 
 
-def piece_places(documents: DataFrame) -> DataFrame:
-    """Pack documents, and list each piece's place with a checksum for its ids."""
+def training_pieces(documents: DataFrame) -> DataFrame:
+    """Pack documents, and list each piece's place with its ids and their checksum."""
     pieces = pack_documents(documents, _encoder(documents.sparkSession), SEQUENCE_TOKENS)
     checksum = F.col("checksum").alias("ids_crc32")
-    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
+    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "ids")
 
 
 def stratified_shards(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,7 +83,7 @@ def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 4,096 tokens."""
-    return piece_places(read_input(spark, data_dir, "documents"))
+    return training_pieces(read_input(spark, data_dir, "documents")).drop("ids")
 
 
 def kernel_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:

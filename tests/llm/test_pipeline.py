@@ -1,14 +1,20 @@
 """The stages in a row, on a made-up corpus with one planted fault of each kind."""
 
+from collections import defaultdict
+from itertools import compress
+
 import numpy as np
+import pyarrow as pa
 import pytest
 
 import corpus_pipeline
+from tastegrid.llm.queries import fit_quality, fit_toxicity
+from tastegrid.llm.tokenizing import ID_TYPE
 from tastegrid.scale.scratch import materialize
-from tastegrid.sources.tables import input_path
+from tastegrid.sources.tables import input_path, read_input, read_table
 from tests.building import table
 from tests.comparing import rows
-from tests.llm.corpus import INSULTS, ODD_DOCUMENTS, documents, edited, junk, prose, with_words
+from tests.llm.corpus import INSULTS, ODD_DOCUMENTS, documents, edited, in_order, junk, plain_ids, prose, with_words
 
 CLEAN_COUNT = 120
 
@@ -34,9 +40,29 @@ def corpus_dir(spark, tmp_path_factory):
     return folder
 
 
-def test_the_clean_documents_and_no_planted_one_are_packed(spark, corpus_dir):
-    packed = {doc_id for (doc_id,) in rows(corpus_pipeline.run(spark, corpus_dir), "doc_id")}
-    assert packed - {doc_id for doc_id, _ in ODD_DOCUMENTS} == set(range(CLEAN_COUNT))
+def test_the_stored_sequences_hold_the_clean_documents_and_no_planted_one(spark, corpus_dir, tmp_path):
+    settings = spark.conf.getAll
+    corpus_pipeline.main([corpus_dir, str(tmp_path)])
+    assert spark.conf.getAll == settings
+
+    stored, pieces = (read_table(spark, f"{tmp_path}/{name}") for name in ("sequences", "pieces"))
+    sequences = {number: np.frombuffer(ids, ID_TYPE) for number, ids, _ in rows(stored)}
+    assert set(map(len, sequences.values())) == {4096}
+    rebuilt = defaultdict(list)
+    for piece in pieces.orderBy("start").collect():
+        rebuilt[piece.doc_id, piece.doc_tokens] += sequences[piece.sequence_id][piece.offset :][: piece.length].tolist()
+
+    # An odd row stays if both models, asked about its text alone, let it. 9005 has the words of 9004.
+    quality, toxicity = fit_quality(spark, corpus_dir), fit_toxicity(spark, corpus_dir)
+    texts = pa.array([text or "" for _, text in ODD_DOCUMENTS])
+    odd = set(compress(ODD_DOCUMENTS, (quality.scores(texts) >= 0.3) & (toxicity.scores(texts) < 0.5)))
+    odd = {row for row in odd if row[0] != 9005 or (9004, "Two words") not in odd}
+    assert {9001, 9002, -5} <= {doc_id for doc_id, _ in odd}
+
+    clean = read_input(spark, corpus_dir, "documents").where(f"doc_id BETWEEN 0 AND {CLEAN_COUNT - 1}")
+    doc_ids, texts = zip(*rows(clean, "doc_id", "text"), *odd, strict=True)
+    expected = zip(doc_ids, plain_ids(texts), strict=True)
+    assert in_order((doc_id, ids) for (doc_id, _), ids in rebuilt.items()) == in_order(expected)
 
 
 def test_an_empty_table_passes_every_stage_with_its_columns(spark, corpus_dir):
