@@ -1,69 +1,66 @@
 """From raw documents to packed training sequences.
 
+    python corpus_pipeline.py DATA_DIR OUTPUT
+
 Documents of poor quality go, then toxic ones, then all but one of each class of near duplicates, then those
 that contain a benchmark item. The rest is packed. Each stage takes the session, what the stage before it kept
 and the data folder, whose `documents` and `labels` train the classifiers and whose `benchmark` has the items.
 
-The four filters return their input's columns unchanged. They judge every row by its own text, with null as
-the empty text, and an empty table passes through all stages as an empty table.
+The four filters return their input's columns unchanged, whatever those are called. They judge every row by its own
+whole text, however long, with null as the empty text. An empty table passes through all stages as an empty table.
 """
 
-from collections.abc import Callable
-from functools import wraps
+import argparse
+from collections.abc import Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from tastegrid.llm import queries
 from tastegrid.llm.decontamination import BenchmarkIndex
+from tastegrid.llm.frames import with_settings
 from tastegrid.llm.near_duplicates import JaccardJoin
-from tastegrid.scale.scratch import materialize_alone, release
-from tastegrid.sources.tables import read_input
-
-Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+from tastegrid.llm.packing import assemble_sequences
+from tastegrid.scale.scratch import materialize_alone, release, scratch_scope
+from tastegrid.session import build_session
+from tastegrid.sources.tables import read_input, write_table
 
-_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 * 2**20
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(4 * 2**20)}
 
 
-def _lean(stage: Stage) -> Stage:
+def _lean(docs: DataFrame) -> DataFrame:
     """One application runs all stages, and its processes keep the memory of the hungriest.
 
-    So texts go to Python in small batches, unless the session has chosen a size, and a stage starts by
-    handing back what training the last model left over.
+    So texts go to Python in small batches, unless the session has chosen a size, and what training the last
+    model left over is handed back.
     """
+    pa.default_memory_pool().release_unused()
+    return with_settings(docs, _SMALL_BATCHES)
 
-    @wraps(stage)
-    def lean_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-        spark.conf.set(_BATCH_SETTING, spark.conf.get(_BATCH_SETTING, None) or _BATCH_BYTES)
-        pa.default_memory_pool().release_unused()
-        return stage(spark, docs, sf_dir)
-
-    return lean_stage
 
-
-@_lean
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    return queries.fit_quality(spark, sf_dir).keep_good(docs)
+    """Rows that reach the quality threshold stay, repeated ones each. An empty text scores the share of good ones."""
+    return queries.fit_quality(spark, sf_dir).keep_good(_lean(docs))
 
 
-@_lean
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    return queries.fit_toxicity(spark, sf_dir).drop_toxic(docs)
+    """Rows that reach the toxicity threshold go, repeated ones each. An empty text has no insult."""
+    return queries.fit_toxicity(spark, sf_dir).drop_toxic(_lean(docs))
 
 
-@_lean
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    return JaccardJoin(docs).one_of_each_class()
+    """The smallest id of each class stays, null ranking last, and a repeated row once. Blank texts are in no class."""
+    return JaccardJoin(_lean(docs)).one_of_each_class()
 
 
-@_lean
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Rows that hold a benchmark item anywhere go, repeated ones each. Texts without words stay."""
     return BenchmarkIndex(read_input(spark, sf_dir, "benchmark")).drop_contaminated(docs)
 
 
-@_lean
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    return queries.piece_places(docs)
+    """The pieces of every row, with their token `ids` and their place in a sequence. An empty text is the end id."""
+    return queries.training_pieces(_lean(docs))
 
 
 STAGES = [
@@ -84,3 +81,23 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             release(docs)
         docs = kept
     return docs
+
+
+@scratch_scope()
+def write_training_data(spark: SparkSession, data_dir: str, output: str) -> DataFrame:
+    """Store the padded `sequences` under `output`, and `pieces`, which says where each document lies in them."""
+    pieces = run(spark, data_dir)
+    write_table(pieces.drop("ids"), f"{output}/pieces")
+    return write_table(assemble_sequences(pieces, queries.SEQUENCE_TOKENS), f"{output}/sequences")
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description=write_training_data.__doc__)
+    parser.add_argument("data_dir", help="folder with documents, labels and benchmark as <name>.parquet")
+    parser.add_argument("output", help="folder for the stored tables")
+    arguments = parser.parse_args(argv)
+    write_training_data(build_session(), arguments.data_dir, arguments.output)
+
+
+if __name__ == "__main__":
+    main()
