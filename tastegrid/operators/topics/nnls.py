@@ -2,13 +2,15 @@
 
 import numpy as np
 
+from tastegrid.scale.convergence import steps_until_converged
+
 # Bounds the memory of one step, which holds a square matrix per row.
 _CELLS_PER_STEP = 2**22
 
-_SIGN_TOLERANCE = 1e-12
+# How far a solution may miss the conditions for a minimum, relative to its largest target.
+_TOLERANCE = 1e-12
 
-# With nearly equal topics, rounding can keep a row cycling. After so many swaps its tolerance doubles with each.
-_PATIENT_SWAPS_PER_TOPIC = 10
+_MAX_SWAPS_PER_TOPIC = 100
 
 
 def solve_nonnegative(gram: np.ndarray, targets: np.ndarray) -> np.ndarray:
@@ -31,14 +33,11 @@ def _pivot(gram: np.ndarray, targets: np.ndarray) -> np.ndarray:
     rows = np.arange(len(targets))
     free = targets > 0
     fewest_faults = np.full(len(targets), len(gram) + 1)
-    swaps = 0
-    while len(rows):
-        swaps += 1
-        tolerance = _SIGN_TOLERANCE * 2.0 ** max(0, swaps - _PATIENT_SWAPS_PER_TOPIC * len(gram))
+    for _ in steps_until_converged("non-negative least squares", _MAX_SWAPS_PER_TOPIC * len(gram)):
         trial = _solve_free_part(gram, targets, free)
         solutions[rows] = np.maximum(trial, 0)
         gradient = np.einsum("ij,nj->ni", gram, trial) - targets
-        limit = -tolerance * np.abs(targets).max(axis=1, keepdims=True)
+        limit = -_TOLERANCE * np.abs(targets).max(axis=1, keepdims=True)
         faulty = np.where(free, trial * gram.diagonal(), gradient) < limit
         faults = faulty.sum(axis=1)
         # Swapping every faulty variable is fast but can cycle. Swapping only the first cannot.
@@ -46,15 +45,25 @@ def _pivot(gram: np.ndarray, targets: np.ndarray) -> np.ndarray:
         free = free ^ np.where((faults < fewest_faults)[:, None], faulty, only_first)
         fewest_faults = np.minimum(fewest_faults, faults)
         rows, targets, free, fewest_faults = (part[faults > 0] for part in (rows, targets, free, fewest_faults))
+        if not len(rows):
+            break
     return solutions
 
 
 def _solve_free_part(gram: np.ndarray, targets: np.ndarray, free: np.ndarray) -> np.ndarray:
-    """Solve for each row's free variables with the others at 0. Equal patterns share one inverse."""
+    """Solve for each row's free variables with the others at 0. Equal patterns share one inverse.
+
+    With nearly equal topics an inverse is too coarse, and its rounding would keep a row swapping for ever. The rows
+    that it leaves a residual are solved by elimination, which leaves none.
+    """
     packed = np.ascontiguousarray(np.packbits(free, axis=1))
     _, examples, pattern_of_row = np.unique(
         packed.view(f"S{packed.shape[1]}").ravel(), return_index=True, return_inverse=True
     )
     both_free = free[examples, :, None] & free[examples, None, :]
-    inverses = np.linalg.inv(np.where(both_free, gram, np.eye(len(gram)))) * both_free
-    return np.einsum("nij,nj->ni", inverses[pattern_of_row], targets)
+    systems = np.where(both_free, gram, np.eye(len(gram)))
+    trial = np.einsum("nij,nj->ni", (np.linalg.inv(systems) * both_free)[pattern_of_row], targets)
+    residuals = np.abs(np.einsum("ij,nj->ni", gram, trial) - targets) * free
+    coarse = residuals.max(axis=1) > _TOLERANCE * np.abs(targets).max(axis=1)
+    trial[coarse] = np.linalg.solve(systems[pattern_of_row[coarse]], (targets * free)[coarse, :, None])[:, :, 0]
+    return trial

@@ -67,6 +67,21 @@ def test_nonnegative_solutions_are_optimal(topic_matrix, targets):
     assert np.abs(gradient[solutions > 0]).max(initial=0) < 1e-6
 
 
+@pytest.mark.parametrize("difference", [0, 1e-8, 1e-6])
+def test_nearly_equal_topics_without_a_penalty_are_solved_or_refused(difference, monkeypatch):
+    random = np.random.default_rng(0)
+    originals, sentences = (random.random((count, 30)) * (random.random((count, 30)) < 0.4) for count in (5, 1000))
+    topic_matrix = np.vstack([originals, originals * (1 + difference * random.random(originals.shape))])
+    gram, targets = topic_matrix @ topic_matrix.T + 1e-11 * np.eye(10), sentences @ topic_matrix.T
+    solutions = solve_nonnegative(gram, targets)
+    gradient = solutions @ gram - targets
+    assert solutions.min() >= 0 and np.where(solutions > 0, np.abs(gradient), -gradient).max() < 1e-10
+
+    monkeypatch.setattr("tastegrid.operators.topics.nnls._TOLERANCE", -1)
+    with pytest.raises(NotConvergedError):
+        solve_nonnegative(gram, targets[:1])
+
+
 def test_vocabulary_limits_are_inclusive_and_ties_go_by_term(spark):
     noun_lists = [nouns.split() for nouns in ("all most bb aa rare rare rare", "all most bb aa", "all most", "all")]
     _, vocabulary = corpus_of(spark, noun_lists, VocabularyLimits(min_sentences=2, max_share=0.75, max_terms=2))
