@@ -13,7 +13,7 @@ from tastegrid.functions.aspects import AspectMapping
 from tastegrid.operators.topics.fitting import ModelSpec
 from tastegrid.operators.topics.nmf import Penalty
 from tastegrid.operators.topics.vocabulary import VocabularyLimits
-from tastegrid.plans import end_to_end, mining, recommendation, selection, topics, upkeep
+from tastegrid.plans import end_to_end, mining, recommendation, selection, topics, updating, upkeep
 from tastegrid.queries.catalog import QUERIES
 from tastegrid.session import build_session
 from tastegrid.sources.tables import latest_version, read_table, superseded_paths, write_table
@@ -60,10 +60,12 @@ _OPTIONS: dict[str, dict[str, Any]] = {
     "state_partitions": {"type": int, "help": "tasks that share a new stream's state; fixed for its life"},
     "mapping": {"type": _parse_mapping, "help": "aspects of topics, such as 0=food,1=price; others are ambiance"},
     "list_length": {"type": int, "help": "recommendations per user"},
-    "users": {"nargs": "+", "help": "only write the lists of these user ids"},
+    "users": {"nargs": "+", "help": "only write the lists of these user ids, to a table of their own"},
     "min_raters": {"type": int, "help": "users who must have rated a business before it is suggested"},
     "tolerance": {"type": float, "help": "how far below the best satisfaction a suggestion may be"},
     "topic_terms": {"help": "stored topics; without them, new ones are fitted"},
+    "feed": {"metavar": "PATH", "help": "CSV lines with new and changed listings"},
+    "changes": {"metavar": "PATH", "help": "new, edited and deleted reviews"},
     "last_stage": {"choices": end_to_end.STAGES, "help": "stop after this stage"},
     "interval": {"help": "keep running with a batch this often, such as '1 minute'"},
     "files_per_batch": {"type": int, "help": "most input files in one batch"},
@@ -95,6 +97,11 @@ def _run_all(spark: SparkSession, output: str, last_stage: str = end_to_end.STAG
     end_to_end.describe_stages(end_to_end.run_end_to_end(spark, inputs, output, settings, last_stage)).show()
 
 
+def _update(spark: SparkSession, run: str, **updates: str) -> None:
+    """Carry new listings and review changes through a stored run, mining only what changed."""
+    end_to_end.describe_stages(updating.update_run(spark, run, **updates)).show()
+
+
 def _look_up(spark: SparkSession, recommendations: str, users: list[str]) -> None:
     """Print the stored lists of some users, without scoring or writing anything."""
     for row in sorted(recommendation.look_up_lists(spark, recommendations, users).collect()):
@@ -115,8 +122,8 @@ def _list_superseded(spark: SparkSession, table: str, **retention: int) -> None:
 def _print_current(spark: SparkSession, table: str) -> None:
     """Print the plain Parquet folder that holds a stored table's current content."""
     version = latest_version(spark, table)
-    if version is None or not version.is_whole:
-        raise SystemExit(f"no single folder holds the content of {table}")
+    if version is None or not version.is_whole or version.reused:
+        raise SystemExit(f"no single folder holds the content of {table}; `import` copies a merged table into one")
     print(version.path)
 
 
@@ -149,6 +156,7 @@ def build_parser() -> argparse.ArgumentParser:
     tuning, fitting = "min_sentences max_share max_terms alpha l1_ratio", "kind topic_count weighting seed"
     run_options = f"topic_terms {market} mapping {tuning} {fitting} list_length last_stage"
     command("run", _run_all, f"{raw_tables} lexicon stop_words output", run_options)
+    command("update", _update, "run", "feed changes")
     locating = "radius min_points multiline by_location"
     command("locate", selection.locate_from_csv, "business_csv gazetteer output", locating)
     command("select", selection.run_selection, f"{raw_tables} output", f"{market} by_location")

@@ -8,16 +8,22 @@ from tastegrid.sources.schemas import BUSINESS_FIELDS
 _DETAILS = [name for name in BUSINESS_FIELDS if name != "business_id"]
 
 
+def latest_listings(listings: DataFrame) -> DataFrame:
+    """The typed listing with the greatest `line_id` of each business."""
+    latest = F.max_by(F.struct("line_id", *_DETAILS), "line_id").alias("latest")
+    return listings.groupBy("business_id").agg(latest).select("business_id", "latest.*")
+
+
 def upsert_listings(businesses: DataFrame, listings: DataFrame) -> DataFrame:
     """The directory after applying typed `listings`, of which the greatest `line_id` per business wins.
 
     A listing replaces all of its fields, nulls included; other columns of the directory stay.
     `origin` tells what this merge did to each row: 'inserted', 'updated' or 'kept'.
     """
-    latest = listings.groupBy("business_id").agg(F.max_by(F.struct(*_DETAILS), "line_id").alias("listing"))
-    listing = F.col("listing")
+    latest = latest_listings(listings).select("business_id", F.struct(*_DETAILS).alias("listing"))
+    listing, kept_fields = F.col("listing"), [name for name in _DETAILS if name in businesses.columns]
     origin = F.when(listing.isNull(), "kept").when(F.col("known"), "updated").otherwise("inserted")
-    details = {name: F.when(listing.isNull(), F.col(name)).otherwise(listing[name]) for name in _DETAILS}
+    details = {name: F.when(listing.isNull(), F.col(name)).otherwise(listing[name]) for name in kept_fields}
     return (
         businesses.withColumn("known", F.lit(True))
         .join(latest, "business_id", "full")

@@ -1,12 +1,14 @@
 """Keeping the review table clean: repeated rows, validation and edits."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastegrid.functions.categories import is_restaurant
 from tastegrid.functions.text import has_sentence
 from tastegrid.scale.copies import drop_copies
-from tastegrid.scale.joins import JoinKey, lookup_join
+from tastegrid.scale.joins import JoinKey, lookup_join, narrowed_join
 
 # Of two changes to a review, the one that is greater in these columns wins.
 CHANGE_ORDER = ["changed_at", "change_id"]
@@ -42,11 +44,13 @@ def winning_changes(changes: DataFrame) -> DataFrame:
     return changes.groupBy("review_id").agg(latest.alias("latest")).select("review_id", "latest.*")
 
 
-def newer_than(changes: DataFrame, applied: DataFrame) -> DataFrame:
-    """Those changes that outrank the `applied` one of their review. Both have a row per review."""
-    known = applied.select("review_id", F.struct(*CHANGE_ORDER).alias("applied"))
-    outranks = F.col("applied").isNull() | (F.struct(*CHANGE_ORDER) > F.col("applied"))
-    return changes.join(known, "review_id", "left").where(outranks).drop("applied")
+def newer_than(
+    changes: DataFrame, applied: DataFrame, key: str = "review_id", order: Sequence[str] = CHANGE_ORDER
+) -> DataFrame:
+    """Those changes that outrank the `applied` one of their key. Both have a row per key."""
+    known = applied.select(key, F.struct(*order).alias("applied"))
+    outranks = F.col("applied").isNull() | (F.struct(*order) > F.col("applied"))
+    return narrowed_join(changes, known, key, "left").where(outranks).drop("applied")
 
 
 def replace_by_review(stored: DataFrame, changed: DataFrame, replacements: DataFrame) -> DataFrame:

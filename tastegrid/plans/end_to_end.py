@@ -2,7 +2,8 @@
 
 Each stage writes a stored table, and the next one reads it. A stage is skipped if its table is
 complete and was made from the same inputs and settings, so running again after a stop, or with
-another cuisine, redoes only what it must.
+another cuisine, redoes only what it must. If nothing but the stage before it and the run's updates have
+changed, the selection and the sentences are revised rather than made again.
 """
 
 import json
@@ -13,27 +14,46 @@ from functools import partial, reduce
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tastegrid.functions.aspects import STORED_TOPIC_ASPECTS, AspectMapping
+from tastegrid.operators.listings import upsert_listings
 from tastegrid.operators.places.density import MIN_POINTS, RADIUS
-from tastegrid.operators.places.restaurants import choose_restaurants, locate_restaurants, reviews_of
+from tastegrid.operators.places.restaurants import locate_restaurants
 from tastegrid.operators.scoring.satisfaction import LIST_LENGTH
 from tastegrid.operators.topics.fitting import ModelSpec
+from tastegrid.operators.topics.nmf import Penalty
 from tastegrid.operators.topics.vocabulary import VocabularyLimits, with_terms
-from tastegrid.plans.mining import draft_scored, mine_reviews
-from tastegrid.plans.recommendation import top_lists
-from tastegrid.plans.selection import DEFAULT_CUISINE, DEFAULT_LOCATION
+from tastegrid.plans.mining import draft_rescored, draft_scored, mine_reviews
+from tastegrid.plans.recommendation import draft_lists, top_lists
+from tastegrid.plans.selection import DEFAULT_CUISINE, DEFAULT_LOCATION, revise_market, select_market
 from tastegrid.plans.topics import with_fitted_topics, with_stored_topics
-from tastegrid.scale.scratch import scratch_scope
+from tastegrid.scale.joins import lookup_join
+from tastegrid.scale.scratch import materialize, scratch_scope
 from tastegrid.sources import schemas
-from tastegrid.sources.tables import DraftWriter, identity, input_path, latest_version, publish, read_table, write_draft
+from tastegrid.sources.merging import differing_keys
+from tastegrid.sources.tables import (
+    DraftWriter,
+    Version,
+    identity,
+    input_path,
+    latest_version,
+    next_version_path,
+    publish,
+    read_table,
+    version_at,
+    write_draft,
+)
 
 STAGES = ["restaurants", "reviews", "sentences", "aspects", "recommendations"]
 
+# Beside its stages, a run keeps its inputs' paths with its settings, and the updates that apply on top of the inputs.
+_RECORD, LISTINGS, REVIEW_CHANGES = "run", "updates/listings", "updates/review_changes"
+
 _STAGE_COLUMNS = {
     "restaurants": schemas.RESTAURANT_COLUMNS,
     "reviews": schemas.REVIEW_COLUMNS,
-    "sentences": [*schemas.NOUN_SENTENCE_COLUMNS, "user_id", "business_id", "score"],
+    "sentences": [*schemas.NOUN_SENTENCE_COLUMNS, "user_id", "business_id", "score", "terms"],
     "aspects": [*schemas.SCORED_SENTENCE_COLUMNS, "aspect"],
     "recommendations": schemas.RECOMMENDATION_COLUMNS,
 }
@@ -73,6 +93,17 @@ class RunSettings:
     model: ModelSpec = ModelSpec()
     list_length: int = LIST_LENGTH
 
+    @classmethod
+    def from_json(cls, values: dict[str, Any]) -> "RunSettings":
+        mapping, model = values["mapping"], values["model"]
+        by_topic = {int(topic): aspect for topic, aspect in mapping["by_topic"].items()}
+        nested = {
+            "limits": VocabularyLimits(**values["limits"]),
+            "mapping": AspectMapping(by_topic, mapping["otherwise"]),
+            "model": ModelSpec(**model | {"penalty": Penalty(**model["penalty"])}),
+        }
+        return cls(**values | nested)
+
 
 @dataclass(frozen=True)
 class Table:
@@ -84,9 +115,10 @@ class Table:
 
 @dataclass(frozen=True)
 class Stage(Table):
-    """A stage's table, and whether this run found it up to date."""
+    """A stage's table with the folder of its version, and whether this run found it up to date."""
 
     name: str
+    path: str
     reused: bool
 
 
@@ -104,6 +136,14 @@ def run_end_to_end(
     return [next(stages) for _ in range(STAGES.index(last_stage) + 1)]
 
 
+def recorded_run(spark: SparkSession, output: str) -> tuple[RunInputs, RunSettings]:
+    """What the run under `output` was last started with."""
+    record = latest_version(spark, f"{output}/{_RECORD}")
+    if record is None:
+        raise FileNotFoundError(f"{output} holds no run")
+    return RunInputs(**record.notes["inputs"]), RunSettings.from_json(record.notes["settings"])
+
+
 def describe_stages(stages: Sequence[Stage]) -> DataFrame:
     """One row per stage of a run: its number and name, whether it was reused, and its table's size."""
     rows = [
@@ -123,59 +163,91 @@ def _run_stages(spark: SparkSession, inputs: RunInputs, output: str, settings: R
     stop_words = _open(spark, inputs.stop_words, schemas.STOP_WORD_COLUMNS)
     topic_terms = _open(spark, inputs.topic_terms, schemas.TOPIC_TERM_COLUMNS) if inputs.topic_terms else None
 
+    _record(spark, f"{output}/{_RECORD}", {"inputs": asdict(inputs), "settings": asdict(settings)})
+    listings, changes = (_open_updates(spark, f"{output}/{name}") for name in (LISTINGS, REVIEW_CHANGES))
+
     stage = partial(_ensure_stage, spark, output)
     density = {"radius": settings.radius, "min_points": settings.min_points}
-    restaurants = stage("restaurants", locate_restaurants, businesses, gazetteer, **density)
+    restaurants = stage("restaurants", _locate, businesses, gazetteer, updates=listings, **density)
     yield restaurants
     market = {"cuisine": settings.cuisine, "location": settings.location}
-    reviews = stage("reviews", _select, restaurants, all_reviews, **market)
+    reviews = stage("reviews", select_market, restaurants, all_reviews, updates=changes, revise=revise_market, **market)
     yield reviews
-    sentences = stage("sentences", mine_reviews, reviews, lexicon, stop_words, write=draft_scored)
+    sentences = stage("sentences", _mine, reviews, lexicon, stop_words, write=draft_scored, revise=_mine_differences)
     yield sentences
     if topic_terms:
         options = {"mapping": settings.mapping, "limits": settings.limits, "penalty": settings.model.penalty}
-        aspects = stage("aspects", _apply_topics, sentences, stop_words, topic_terms, **options)
+        aspects = stage("aspects", with_stored_topics, sentences, stop_words, topic_terms, **options)
     else:
         options = {"model_folder": f"{output}/model", "spec": settings.model, "limits": settings.limits}
-        aspects = stage("aspects", _refit_topics, sentences, stop_words, **options)
+        aspects = stage("aspects", with_fitted_topics, sentences, stop_words, **options)
     yield aspects
-    yield stage("recommendations", top_lists, aspects, list_length=settings.list_length)
+    yield stage("recommendations", top_lists, aspects, write=draft_lists, list_length=settings.list_length)
 
 
-def _select(restaurants: DataFrame, reviews: DataFrame, cuisine: str, location: str) -> DataFrame:
-    return reviews_of(reviews, choose_restaurants(restaurants, cuisine, location))
+def _locate(businesses: DataFrame, gazetteer: DataFrame, updates: DataFrame | None = None, **density: Any) -> DataFrame:
+    if updates is not None:
+        businesses = materialize(upsert_listings(businesses, updates).select(*businesses.columns))
+    return locate_restaurants(businesses, gazetteer, **density)
 
 
-def _apply_topics(sentences: DataFrame, stop_words: DataFrame, topic_terms: DataFrame, **options: Any) -> DataFrame:
-    return with_stored_topics(with_terms(sentences), stop_words, topic_terms, **options)
+def _mine(reviews: DataFrame, lexicon: DataFrame, stop_words: DataFrame) -> DataFrame:
+    return with_terms(mine_reviews(reviews, lexicon, stop_words))
 
 
-def _refit_topics(sentences: DataFrame, stop_words: DataFrame, **options: Any) -> DataFrame:
-    return with_fitted_topics(with_terms(sentences), stop_words, **options)
+def _mine_differences(base: Version, earlier: DataFrame, reviews: DataFrame, *word_tables: DataFrame) -> Version:
+    changed = materialize(differing_keys(earlier, reviews, "review_id"))
+    return draft_rescored(base, changed, _mine(lookup_join(reviews, changed, "review_id", "semi"), *word_tables))
 
 
-def _open(spark: SparkSession, path: str, required: Sequence[str]) -> Table:
+def _open(spark: SparkSession, path: str, required: Sequence[str] = ()) -> Table:
     return Table(read_table(spark, path, required), identity(spark, path))
 
 
+def _open_updates(spark: SparkSession, table: str) -> Table | None:
+    return _open(spark, table) if latest_version(spark, table) else None
+
+
+def _record(spark: SparkSession, table: str, notes: dict[str, Any]) -> None:
+    """Keep the notes as a version without rows, unless they are the latest already."""
+    latest = latest_version(spark, table)
+    if latest is None or latest.notes != json.loads(json.dumps(notes)):
+        publish(spark, Version(next_version_path(spark, table), StructType(), notes))
+
+
 def _ensure_stage(
     spark: SparkSession,
     output: str,
     name: str,
     build: Callable[..., DataFrame],
-    *sources: Table,
+    source: Table,
+    *others: Table,
+    updates: Table | None = None,
     write: DraftWriter = write_draft,
+    revise: Callable[..., Version] | None = None,
     **options: Any,
 ) -> Stage:
-    """Reuse the stage's table if it was completed by the same recipe; otherwise build a new version."""
+    """Reuse the stage's table if it was completed by the same recipe; otherwise write a new version.
+
+    `revise` takes the last version and the rows that `source` had for it, and then what `build` takes. It stands
+    in for `build` if the `others` and the options are as they were, and those earlier rows are still stored.
+    """
     table = f"{output}/{name}"
-    recipe = json.dumps({"sources": [source.identity for source in sources], **options}, default=asdict)
+    basis = json.dumps({"others": [other.identity for other in others], **options}, default=asdict)
+    recipe = {"basis": basis, "source": source.identity, "updates": updates and updates.identity}
     version = latest_version(spark, table)
-    reused = version is not None and version.notes.get("recipe") == recipe
+    notes = version.notes if version else {}
+    reused = recipe.items() <= notes.items()
     logger.info("stage %s: %s", name, "up to date" if reused else "running")
     if not reused:
+        tables = [given.rows for given in (source, *others)]
+        options |= {"updates": updates.rows} if updates else {}
+        earlier = version_at(spark, notes["source_path"]) if revise and notes.get("basis") == basis else None
         with scratch_scope():
-            rows = build(*(source.rows for source in sources), **options)
-            version = publish(spark, write(rows, table), {"recipe": recipe})
+            if earlier and earlier.identity == notes["source"]:
+                draft = revise(version, earlier.read(spark), *tables, **options)
+            else:
+                draft = write(build(*tables, **options), table)
+            version = publish(spark, draft, recipe | ({"source_path": source.path} if revise else {}))
     rows = schemas.require_columns(version.read(spark), _STAGE_COLUMNS[name], table)
-    return Stage(rows, version.identity, name, reused)
+    return Stage(rows, version.identity, name, version.path, reused)

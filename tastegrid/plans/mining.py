@@ -3,15 +3,26 @@
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from tastegrid.operators.reviews import replace_by_review
 from tastegrid.operators.text.context_tagger import ContextTagger, hand_tagged_tokens
 from tastegrid.operators.text.opinions import FULL_RANGE, mine_sentences, sentence_sentiment, with_scores_between
 from tastegrid.operators.text.sentences import split_sentences
 from tastegrid.operators.text.tagging import Tagger
 from tastegrid.plans.upkeep import apply_review_changes
-from tastegrid.scale.scratch import scratch_scope
+from tastegrid.scale.scratch import materialize, scratch_scope
 from tastegrid.sources import schemas
+from tastegrid.sources.merging import draft_merge
 from tastegrid.sources.starter_words import starter_lexicon, starter_stop_words
-from tastegrid.sources.tables import Version, publish, read_table, write_revised_draft, write_table
+from tastegrid.sources.tables import (
+    Version,
+    latest_version,
+    publish,
+    read_table,
+    write_draft,
+    write_revised_draft,
+    write_table,
+    write_version,
+)
 
 
 def mine_reviews(
@@ -44,6 +55,19 @@ def draft_scored(sentences: DataFrame, table: str) -> Version:
     return write_revised_draft(with_scores_between(measured, *FULL_RANGE), table, rescore)
 
 
+def draft_rescored(base: Version, changed: DataFrame, sentences: DataFrame) -> Version:
+    """`draft_merge` for the newly mined `sentences` of the `changed` reviews.
+
+    The other sentences are rewritten only if the range of polarities has moved, and their scores with it.
+    """
+    stored, sentences = base.read(sentences.sparkSession), materialize(sentences)
+    merged = replace_by_review(stored, changed, sentences)
+    old_range, new_range = (rows.agg(F.min("polarity"), F.max("polarity")).first() for rows in (stored, merged))
+    if new_range == old_range:
+        return draft_merge(base, changed, with_scores_between(sentences, *new_range))
+    return write_draft(with_scores_between(merged, *new_range), base.table)
+
+
 @scratch_scope()
 def run_mining(
     spark: SparkSession,
@@ -74,16 +98,16 @@ def refresh_sentences(
 ) -> DataFrame:
     """Update the stored `sentences`, mining only new and edited reviews.
 
-    Their sentences carry the `change_id`. All scores are set again, since the range may have moved.
+    Their sentences carry the `change_id`. If the range of polarities moves, all scores are set again.
     """
     word_tables, tagger = _word_tables(spark, lexicon, stop_words), _loaded(spark, tagger)
-    return apply_review_changes(
-        spark,
-        changes,
-        f"{output}/sentences",
-        derive=lambda reviews: mine_reviews(reviews, *word_tables, tagger),
-        write=draft_scored,
-    )
+    pending, table = read_table(spark, changes, schemas.CHANGE_COLUMNS), f"{output}/sentences"
+    version = latest_version(spark, table) or write_version(read_table(spark, table, ["review_id", "polarity"]), table)
+
+    def merge(base: Version, changed: DataFrame, reviews: DataFrame) -> Version:
+        return draft_rescored(base, changed, mine_reviews(reviews, *word_tables, tagger))
+
+    return apply_review_changes(pending, version, merge).read(spark)
 
 
 @scratch_scope()

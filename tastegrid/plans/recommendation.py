@@ -13,10 +13,11 @@ from tastegrid.operators.scoring.discovery import MIN_RATERS, recommend_unrated
 from tastegrid.operators.scoring.matrix import RatingMatrix
 from tastegrid.operators.scoring.ratings import rated_sentences
 from tastegrid.operators.scoring.satisfaction import LIST_LENGTH, Recommender, rank_changes
-from tastegrid.scale.joins import JoinKey, lookup_join
+from tastegrid.scale.joins import JoinKey
 from tastegrid.scale.scratch import scratch_scope
 from tastegrid.sources import schemas
-from tastegrid.sources.tables import read_table, write_table
+from tastegrid.sources.lookups import look_up, write_lookup_draft
+from tastegrid.sources.tables import Version, publish, read_table, write_table
 
 
 def top_lists(
@@ -30,6 +31,11 @@ def top_lists(
     return Recommender(matrix).recommend(list_length, users).select(*schemas.RECOMMENDATION_COLUMNS)
 
 
+def draft_lists(lists: DataFrame, table: str) -> Version:
+    """`write_draft`, laid out so that one user's list is found without reading the others."""
+    return write_lookup_draft(lists, table, "user_id", then_by=["rank"])
+
+
 @scratch_scope()
 def run_recommender(
     spark: SparkSession,
@@ -40,20 +46,24 @@ def run_recommender(
     posted_before: datetime | None = None,
     mapping: AspectMapping | None = None,
 ) -> DataFrame:
-    """Write `recommendations` for all users, or only for `users`, whose lists are the same either way."""
+    """Write `recommendations` for all users, or `chosen_recommendations` for some `users`.
+
+    A user's list is the same either way, and asking for some users leaves the stored lists of all alone.
+    """
     scored = read_table(spark, sentences, schemas.SCORED_SENTENCE_COLUMNS)
     if posted_before is not None:
         scored = schemas.require_columns(scored, ["posted_at"], sentences).where(F.col("posted_at") < posted_before)
     wanted = None if users is None else _user_table(spark, users)
-    return write_table(top_lists(scored, list_length, wanted, mapping), f"{output}/recommendations")
+    table = f"{output}/recommendations" if users is None else f"{output}/chosen_recommendations"
+    return publish(spark, draft_lists(top_lists(scored, list_length, wanted, mapping), table)).read(spark)
 
 
 def look_up_lists(spark: SparkSession, recommendations: str, users: DataFrame | Sequence[str] | str) -> DataFrame:
     """The stored lists of one user, of several, or of a table's `user_id`. Nothing is scored or rewritten."""
-    lists = read_table(spark, recommendations, schemas.RECOMMENDATION_COLUMNS)
-    if isinstance(users, DataFrame):
-        return lookup_join(lists, users.select("user_id").distinct(), "user_id", "semi")
-    return lists.where(F.col("user_id").isin([users] if isinstance(users, str) else list(users)))
+    if not isinstance(users, DataFrame):
+        users = _user_table(spark, [users] if isinstance(users, str) else users)
+    lists = look_up(spark, recommendations, users.select("user_id"))
+    return schemas.require_columns(lists, schemas.RECOMMENDATION_COLUMNS, recommendations)
 
 
 def _user_table(spark: SparkSession, users: Sequence[str]) -> DataFrame:

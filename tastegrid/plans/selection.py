@@ -12,10 +12,13 @@ from tastegrid.operators.places.restaurants import (
     reviews_of,
     unnamed_centers,
 )
-from tastegrid.scale.scratch import materialize, scratch_scope
+from tastegrid.operators.reviews import replace_by_review
+from tastegrid.scale.joins import lookup_join
+from tastegrid.scale.scratch import materialize, materialize_counted, scratch_scope
 from tastegrid.sources import schemas
 from tastegrid.sources.business_csv import read_business_csv
-from tastegrid.sources.tables import read_table, write_table
+from tastegrid.sources.merging import draft_merge
+from tastegrid.sources.tables import Version, read_table, write_table
 
 DEFAULT_CUISINE = "Italian"
 DEFAULT_LOCATION = "Nevada"
@@ -68,6 +71,48 @@ def run_selection(
     return write_table(selected, f"{output}/reviews")
 
 
+def select_market(
+    restaurants: DataFrame, reviews: DataFrame, cuisine: str, location: str, updates: DataFrame | None = None
+) -> DataFrame:
+    """The reviews of one cuisine in one location, after the winning changes in `updates`."""
+    chosen = choose_restaurants(restaurants, cuisine, location)
+    selected = reviews_of(reviews, chosen)
+    return selected if updates is None else replace_by_review(selected, updates, _edited_reviews(updates, chosen))
+
+
+def revise_market(
+    base: Version,
+    earlier_restaurants: DataFrame,
+    restaurants: DataFrame,
+    reviews: DataFrame,
+    cuisine: str,
+    location: str,
+    updates: DataFrame | None = None,
+) -> Version:
+    """A draft of `select_market` that builds on the selection `base`, made for other restaurants or fewer updates.
+
+    All `reviews` are read only if a restaurant has entered the market.
+    """
+    stored = base.read(reviews.sparkSession)
+    before, chosen = (choose_restaurants(rows, cuisine, location) for rows in (earlier_restaurants, restaurants))
+    entered, entered_count = materialize_counted(chosen.subtract(before))
+    stale = lookup_join(stored, chosen, "business_id", "anti").select("review_id")
+    added = reviews_of(reviews, entered) if entered_count else reviews.limit(0)
+    if updates is not None:
+        held = stored.unionByName(updates.select("change_id").limit(0), allowMissingColumns=True)
+        held = held.selectExpr("review_id", "change_id AS held")
+        held = materialize(lookup_join(held, updates.select("review_id", "change_id"), "review_id"))
+        edited = _edited_reviews(updates, chosen).join(held.where("held = change_id"), "review_id", "anti")
+        stale = stale.union(held.where("held IS DISTINCT FROM change_id").select("review_id"))
+        added = replace_by_review(added, updates, edited)
+    added = materialize(added)
+    return draft_merge(base, stale.union(added.select("review_id")).distinct(), added)
+
+
+def _edited_reviews(changes: DataFrame, chosen: DataFrame) -> DataFrame:
+    return lookup_join(changes.where("NOT deleted").drop("deleted", "changed_at"), chosen, "business_id", "semi")
+
+
 def _store_restaurants(restaurants: DataFrame, output: str, by_location: bool) -> DataFrame:
     stored = write_table(restaurants, f"{output}/restaurants", ["location"] if by_location else [])
     counted = Observation()

@@ -8,22 +8,23 @@ from pyspark.sql import DataFrame, SparkSession
 from tastegrid.operators import reviews as review_rules
 from tastegrid.operators.listings import upsert_listings
 from tastegrid.scale.copies import drop_copies
-from tastegrid.scale.scratch import materialize, scratch_scope
+from tastegrid.scale.scratch import materialize, materialize_counted, scratch_scope
 from tastegrid.sources import schemas
 from tastegrid.sources.business_csv import parse_feed
+from tastegrid.sources.merging import draft_merge
 from tastegrid.sources.tables import (
-    DraftWriter,
+    LEDGER,
     Version,
+    draft_at,
     latest_version,
     publish,
     read_table,
-    write_draft,
     write_table,
     write_version,
 )
 
-# Where a table's version keeps its ledger. Readers of the rows skip folders that start with an underscore.
-_LEDGER_FOLDER = "_changes/ledger"
+# `draft_merge`, or a function that first derives the table's rows from the new versions of the changed reviews.
+ReviewMerger = Callable[[Version, DataFrame, DataFrame], Version]
 
 
 class CheckedRows(NamedTuple):
@@ -65,9 +66,13 @@ def ingest_feed(spark: SparkSession, feed: str, output: str) -> CheckedRows:
 @scratch_scope()
 def merge_feed(spark: SparkSession, feed: str, table: str) -> DataFrame:
     """Upsert the feed's good lines into the stored business `table`. Repeating it changes no values."""
-    listings = parse_feed(read_table(spark, feed, schemas.FEED_COLUMNS)).select("line_id", *schemas.BUSINESS_FIELDS)
-    businesses = read_table(spark, table, schemas.BUSINESS_FIELDS)
-    return write_table(upsert_listings(businesses, materialize(listings).dropna(subset="business_id")), table)
+    lines, businesses = read_table(spark, feed, schemas.FEED_COLUMNS), read_table(spark, table, schemas.BUSINESS_FIELDS)
+    return write_table(upsert_listings(businesses, good_listings(lines)), table)
+
+
+def good_listings(lines: DataFrame) -> DataFrame:
+    """The feed's lines that have no problem, as typed rows."""
+    return materialize(parse_feed(lines).select("line_id", *schemas.BUSINESS_FIELDS)).dropna(subset="business_id")
 
 
 @scratch_scope()
@@ -89,39 +94,33 @@ def check_reviews(spark: SparkSession, reviews: str, businesses: str, output: st
 def merge_review_changes(spark: SparkSession, changes: str, table: str) -> DataFrame:
     """Apply new, edited and deleted reviews to the stored review `table`.
 
-    Only a table that was neither imported by its key nor merged before is first rid of its repeated rows.
+    Only the changes are written, and the table's files are reused. The exception is a table that was neither
+    imported by its key nor merged before, which is first rid of its repeated rows.
     """
+    pending, stored = read_table(spark, changes, schemas.CHANGE_COLUMNS), read_table(spark, table, ["review_id"])
     version = latest_version(spark, table)
-    is_distinct = version and (version.notes.get("has_ledger") or version.notes.get("key") == ["review_id"])
-    write = write_draft if is_distinct else _draft_distinct
-    return apply_review_changes(spark, changes, table, derive=lambda reviews: reviews, write=write)
+    if version is None or (version.notes.get("key") != ["review_id"] and version.ledger(spark) is None):
+        version = write_version(review_rules.distinct_reviews(stored), table, {"key": ["review_id"]})
+    return apply_review_changes(pending, version, draft_merge).read(spark)
 
 
-def _draft_distinct(reviews: DataFrame, table: str) -> Version:
-    return write_draft(review_rules.distinct_reviews(reviews), table)
+def apply_review_changes(changes: DataFrame, version: Version, merge: ReviewMerger) -> Version:
+    """Publish the successor of a `version`, in which `merge` has replaced the rows of the changed reviews.
 
-
-def apply_review_changes(
-    spark: SparkSession, changes: str, table: str, derive: Callable[[DataFrame], DataFrame], write: DraftWriter
-) -> DataFrame:
-    """Replace the rows of changed reviews in a stored `table` by what `derive` makes of the new versions.
-
-    `write` then stores the whole updated table. Each version of the table holds a ledger of the latest
-    change applied to each review, deletions included. So changes that come again, or arrive in a later
-    run than a newer one, have no effect, and the table and its ledger change together.
+    Each version holds a ledger of the latest change applied to each review, deletions included. So changes
+    that come again, or arrive in a later run than a newer one, have no effect, and the table and its ledger
+    change together. If no change has an effect, nothing is written.
     """
-    stored = read_table(spark, table, ["review_id"])
-    pending = review_rules.winning_changes(read_table(spark, changes, schemas.CHANGE_COLUMNS))
-    ledger_columns = ["review_id", *review_rules.CHANGE_ORDER]
-    version = latest_version(spark, table)
-    if version and version.notes.get("has_ledger"):
-        ledger = spark.read.parquet(f"{version.path}/{_LEDGER_FOLDER}")
-    else:
-        ledger = pending.select(*ledger_columns).limit(0)
-
-    pending = materialize(review_rules.newer_than(pending, ledger))
-    new_rows = derive(pending.where("NOT deleted").drop("deleted", "changed_at"))
-    draft = write(review_rules.replace_by_review(stored, pending, new_rows), table)
-    ledger = review_rules.replace_by_review(ledger, pending, pending.select(*ledger_columns))
-    ledger.write.parquet(f"{draft.path}/{_LEDGER_FOLDER}")
-    return publish(spark, draft, {"has_ledger": True}).read(spark)
+    spark = changes.sparkSession
+    ledger = version.ledger(spark)
+    pending, count = materialize_counted(review_rules.winning_changes(changes))
+    if ledger:
+        pending, count = materialize_counted(review_rules.newer_than(pending, ledger.read(spark)))
+        if not count:
+            return version
+
+    changed, entries = pending.select("review_id"), pending.select("review_id", *review_rules.CHANGE_ORDER)
+    draft = merge(version, changed, pending.where("NOT deleted").drop("deleted", "changed_at"))
+    ledger_path = f"{draft.path}/{LEDGER}"
+    publish(spark, draft_merge(ledger, changed, entries, ledger_path) if ledger else draft_at(entries, ledger_path))
+    return publish(spark, draft)

@@ -10,6 +10,7 @@ from tastegrid.operators.scoring.ratings import TRAINING_END, rated_sentences
 from tastegrid.operators.scoring.satisfaction import Recommender
 from tastegrid.plans import recommendation
 from tastegrid.plans.end_to_end import RunInputs, run_end_to_end
+from tastegrid.plans.updating import update_run
 from tastegrid.queries.places import restaurant_locations
 from tastegrid.scale.scratch import scratch_folder
 from tastegrid.sources.tables import input_path, read_input, read_inputs, write_table
@@ -104,3 +105,13 @@ def recommend_from_raw_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 def recommend_with_refitted_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """All jobs in a row, with new topics fitted to the selected reviews and named by seed words."""
     return run_end_to_end(spark, RunInputs.in_folder(data_dir, refit_topics=True), scratch_folder(spark))[-1].rows
+
+
+def update_stored_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lists of a stored run after new listings and review changes, with each restaurant's earlier rank."""
+    run = scratch_folder(spark)
+    first = run_end_to_end(spark, RunInputs.in_folder(data_dir), run)[-1].rows
+    feed, changes = (input_path(data_dir, name) for name in ("business_feed", "review_changes"))
+    lists = update_run(spark, run, feed, changes)[-1].rows
+    old_ranks = first.selectExpr("user_id", "business_id", "rank AS old_rank")
+    return lists.join(old_ranks, ["user_id", "business_id"], "left").select(*lists.columns, "old_rank")

@@ -30,11 +30,11 @@ def lookup_join(facts: DataFrame, lookup: DataFrame, on: str | Sequence[str], ho
     return JoinKey(facts, on).join(facts, lookup, how)
 
 
-def narrowed_join(batch: DataFrame, lookup: DataFrame, on: str) -> DataFrame:
+def narrowed_join(batch: DataFrame, lookup: DataFrame, on: str, how: str = "inner") -> DataFrame:
     """`lookup_join` for a small batch. A large lookup is first cut down to the batch's keys, and so is not shuffled."""
     if not fits_broadcast(lookup):
         lookup = lookup_join(lookup, batch.select(on).distinct(), on, "semi")
-    return lookup_join(batch, lookup, on)
+    return lookup_join(batch, lookup, on, how)
 
 
 def block_join(left: DataFrame, right: DataFrame, on: Sequence[str], block_rows: int = 500) -> DataFrame:
@@ -51,14 +51,18 @@ def block_join(left: DataFrame, right: DataFrame, on: Sequence[str], block_rows:
     return left.withColumn("_block", block).join(right, [*on, "_block"]).drop("_block", "_blocks")
 
 
-def fits_broadcast(frame: DataFrame) -> bool:
-    """Whether Spark's size estimate, which starts from file sizes, is within the broadcast limit.
+def estimated_bytes(frame: DataFrame) -> int:
+    """Spark's size estimate, which starts from file sizes.
 
     The estimate gives no credit for filters or grouping, so it errs on the large side. The exception
     is `explode`: materialize an exploded frame before asking.
     """
-    size = frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(size)) <= _setting(frame, BROADCAST_BYTES_SETTING)
+    return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def fits_broadcast(frame: DataFrame) -> bool:
+    """Whether the frame's `estimated_bytes` are within the broadcast limit."""
+    return estimated_bytes(frame) <= _setting(frame, BROADCAST_BYTES_SETTING)
 
 
 class JoinKey:

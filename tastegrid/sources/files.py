@@ -10,6 +10,11 @@ def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    file_system, location = resolve(spark, path)
+    return file_system.exists(location)
+
+
 def list_names(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """Names in `folder` that match the glob `pattern`; none if the folder does not exist."""
     file_system, location = resolve(spark, folder)

@@ -2,10 +2,13 @@
 
 A stored table is a folder of numbered Parquet versions. A version counts only once its marker file
 exists, and the marker is written last. So a job may read a table while it writes the replacement,
-a stopped job leaves the earlier version readable, and no published version is ever deleted.
+a stopped job leaves the earlier version readable, and no published version is ever deleted. A version
+that `merging` wrote has only the changes in its own folder, and names the earlier files that it reuses.
 """
 
 import json
+import posixpath
+import re
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 from datetime import UTC, datetime
@@ -13,6 +16,7 @@ from itertools import islice
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tastegrid.sources import files
@@ -20,6 +24,11 @@ from tastegrid.sources.schemas import require_columns
 
 MARKER = "_COMPLETE.json"
 _VERSION_DIGITS = 8
+VERSION_PATTERN = "v" + "[0-9]" * _VERSION_DIGITS
+
+# Within a version's folder: the keys whose reused rows do not count, and the version of a second table that has to
+# change together with it. Readers of the rows skip folders that start with an underscore.
+PATCHED_KEYS, LEDGER = "_changes/keys", "_changes/ledger"
 
 # What a writer wants to remember about a version. It must be expressible as JSON.
 Notes = Mapping[str, Any]
@@ -27,17 +36,33 @@ Notes = Mapping[str, Any]
 
 @dataclass(frozen=True)
 class Version:
-    """One version of a stored table, with the notes that its writer left."""
+    """One version of a stored table, with the notes that its writer left.
+
+    Beside its own rows it has those of the `reused` files and folders of the table. With a `patched_key`, some
+    values of that column no longer count in them. `same_as` is the identity of an earlier version with equal rows.
+    """
 
     path: str
     schema: StructType
     notes: Notes
     completed_at: str | None = None
+    reused: Sequence[str] = ()
+    patched_key: str | None = None
+    same_as: str | None = None
+
+    @property
+    def table(self) -> str:
+        return re.match(f"(.*)/{VERSION_PATTERN}", self.path)[1]
+
+    @property
+    def name(self) -> str:
+        """The version's folder within its table."""
+        return self.path.removeprefix(f"{self.table}/")
 
     @property
     def identity(self) -> str:
         """A text that no other content has had, even if the table was removed and built again."""
-        return f"{self.path}, completed {self.completed_at}"
+        return self.same_as or f"{self.path}, completed {self.completed_at}"
 
     @property
     def is_whole(self) -> bool:
@@ -45,10 +70,24 @@ class Version:
         return self.notes.get("whole", True)
 
     def read(self, spark: SparkSession) -> DataFrame:
-        rows = spark.read.schema(self.schema).parquet(self.path)
+        if self.patched_key is None:
+            return self.scan(spark, [self.name, *self.reused])
+        # The writer of a patch has checked that its keys may be broadcast.
+        older = self.scan(spark, self.reused).join(F.broadcast(self.patched_keys(spark)), self.patched_key, "anti")
+        return self.scan(spark, [self.name]).unionByName(older)
+
+    def scan(self, spark: SparkSession, names: Sequence[str]) -> DataFrame:
+        """All rows of some files and folders of the table, with this version's columns."""
+        rows = spark.read.schema(self.schema).parquet(*(f"{self.table}/{name}" for name in names))
         # Spark moves partition columns to the end.
         return rows if rows.columns == self.schema.names else rows.select(*self.schema.names)
 
+    def patched_keys(self, spark: SparkSession) -> DataFrame:
+        return spark.read.schema(StructType([self.schema[self.patched_key]])).parquet(f"{self.path}/{PATCHED_KEYS}")
+
+    def ledger(self, spark: SparkSession) -> "Version | None":
+        return version_at(spark, f"{self.path}/{LEDGER}")
+
 
 # `write_draft`, or a function that does more to a frame on its way into the table.
 DraftWriter = Callable[[DataFrame, str], Version]
@@ -56,7 +95,7 @@ DraftWriter = Callable[[DataFrame, str], Version]
 
 def _version_names(spark: SparkSession, table: str) -> list[str]:
     """Version folders, complete or not, newest first."""
-    return sorted(files.list_names(spark, table, "v" + "[0-9]" * _VERSION_DIGITS), reverse=True)
+    return sorted(files.list_names(spark, table, VERSION_PATTERN), reverse=True)
 
 
 def next_version_path(spark: SparkSession, table: str) -> str:
@@ -72,7 +111,7 @@ def version_at(spark: SparkSession, path: str) -> Version | None:
     if marker is None:
         return None
     content = json.loads(marker)
-    return Version(path, StructType.fromJson(content["schema"]), content["notes"], content["completed_at"])
+    return Version(path, StructType.fromJson(content.pop("schema")), **content)
 
 
 def versions(spark: SparkSession, table: str) -> Iterator[Version]:
@@ -92,23 +131,39 @@ def identity(spark: SparkSession, path: str) -> str:
 
 
 def superseded_paths(spark: SparkSession, table: str, keep: int = 2) -> list[str]:
-    """The version folders that are older than the last `keep` contents, for the owner to archive or remove.
+    """The folders and files that the last `keep` contents do not need, for the owner to archive or remove.
 
     While jobs run or may be restarted, keep two at least: they may need the current content or the one before.
     """
     if keep < 1:
         raise ValueError("the current content must be kept")
-    whole = (version for version in versions(spark, table) if version.is_whole)
-    oldest_kept = next(islice(whole, keep - 1, None), None)
-    paths = [f"{table}/{name}" for name in reversed(_version_names(spark, table))]
-    return [path for path in paths if oldest_kept is not None and path < oldest_kept.path]
+    kept = list(islice((version for version in versions(spark, table) if version.is_whole), keep))
+    if len(kept) < keep:
+        return []
+    ledgers = filter(None, (version.ledger(spark) for version in kept))
+    needed = {name for version in (*kept, *ledgers) for name in version.reused}
+    needed_folders = {posixpath.dirname(name) if name.endswith(".parquet") else name for name in needed}
+
+    def unneeded(name: str) -> list[str]:
+        if needed_folders.isdisjoint([name, f"{name}/{LEDGER}"]):
+            return [name]
+        folders = [folder for folder in (name, f"{name}/{LEDGER}") if folder not in needed]
+        listed = ((folder, files.list_names(spark, f"{table}/{folder}", "*.parquet")) for folder in folders)
+        return sorted({f"{folder}/{file}" for folder, found in listed for file in found} - needed)
+
+    older = [name for name in reversed(_version_names(spark, table)) if name < kept[-1].name]
+    return [f"{table}/{path}" for name in older for path in unneeded(name)]
 
 
 def write_draft(frame: DataFrame, table: str, partition_by: Sequence[str] = ()) -> Version:
     """Write the files of a new version. Readers do not see it until it is published."""
-    draft = Version(next_version_path(frame.sparkSession, table), frame.schema, notes={})
-    frame.write.parquet(draft.path, partitionBy=list(partition_by) or None)
-    return draft
+    return draft_at(frame, next_version_path(frame.sparkSession, table), partition_by)
+
+
+def draft_at(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -> Version:
+    """`write_draft` into a given folder."""
+    frame.write.parquet(path, partitionBy=list(partition_by) or None)
+    return Version(path, frame.schema, notes={})
 
 
 def write_revised_draft(frame: DataFrame, table: str, revise: Callable[[DataFrame], DataFrame | None]) -> Version:
@@ -125,8 +180,9 @@ def write_revised_draft(frame: DataFrame, table: str, revise: Callable[[DataFram
 
 def publish(spark: SparkSession, draft: Version, notes: Notes | None = None) -> Version:
     """Mark a draft as complete, which makes it the table's content."""
-    version = replace(draft, notes=dict(notes or {}), completed_at=str(datetime.now(UTC)))
-    marker = {"schema": version.schema.jsonValue(), "notes": version.notes, "completed_at": version.completed_at}
+    version = replace(draft, notes={**draft.notes, **(notes or {})}, completed_at=str(datetime.now(UTC)))
+    marker = vars(version) | {"schema": version.schema.jsonValue()}
+    del marker["path"]
     files.write_text(spark, f"{version.path}/{MARKER}", json.dumps(marker))
     return version
 

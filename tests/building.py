@@ -1,12 +1,17 @@
 """Small DataFrames for tests."""
 
 from collections.abc import Iterable
+from datetime import timedelta
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tastegrid.sources.schemas import STREAM_SCHEMAS
+from tastegrid.sources.tables import write_table
+from tests.awkward_rows import NEW_YEAR
+
 POINTS = "business_id string, latitude double, longitude double"
 VISITS = "user_id string, business_id string"
 RATINGS = "user_id string, business_id string, aspect string, score double"
@@ -25,3 +30,13 @@ def table(spark: SparkSession, schema: str, rows: Iterable[tuple]) -> DataFrame:
 def points(spark: SparkSession, coordinates: Iterable[tuple[float, float]]) -> DataFrame:
     """Businesses whose ids rise with their position in `coordinates`."""
     return table(spark, POINTS, [(f"b{i:06d}", lat, lon) for i, (lat, lon) in enumerate(coordinates)])
+
+
+def store_changes(spark, path, *changes, business="b"):
+    """Store made-up changes, given as (change_id, review_id, days after New Year, text or None to delete)."""
+    full = [
+        (number, review, text is None, "u", business, text, 3, NEW_YEAR, NEW_YEAR + timedelta(days=days))
+        for number, review, days, text in changes
+    ]
+    write_table(table(spark, STREAM_SCHEMAS["review_changes"], full), path)
+    return path

@@ -1,10 +1,7 @@
 """The batch jobs: what they store, and how they behave when run again."""
 
 import json
-import shutil
 from dataclasses import replace
-from datetime import timedelta
-from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -12,27 +9,14 @@ import pytest
 from tastegrid import cli
 from tastegrid.plans import mining, selection, upkeep
 from tastegrid.plans.end_to_end import RunInputs, RunSettings, describe_stages, run_end_to_end
-from tastegrid.queries import places_sql, recommendations, recommendations_sql, text_sql
+from tastegrid.queries import places_sql, recommendations, recommendations_sql
 from tastegrid.sources.schemas import STREAM_SCHEMAS, MissingColumnsError
 from tastegrid.sources.tables import input_path, next_version_path, read_input, read_table, write_table
 from tests.awkward_rows import NEW_YEAR
-from tests.brute_force import heaviest_topics, stored_topic_weights
-from tests.building import table
+from tests.brute_force import lists_without_spark
+from tests.building import store_changes, table
 from tests.comparing import assert_same_rows, rows, run_sql, to_pandas
-
-
-def lists_without_spark(data_dir, folder, topic_terms, renumber=lambda topic: topic):
-    """The four jobs in a row, each replacing the table in `folder` that the next one reads."""
-    for name in ("lexicon", "stop_words"):
-        shutil.copyfile(input_path(data_dir, name), input_path(folder, name))
-    pq.write_table(topic_terms, input_path(folder, "topic_terms"))
-    pq.write_table(run_sql(places_sql.SELECT_REVIEWS, data_dir), input_path(folder, "reviews"))
-    mined = run_sql(f"SELECT * REPLACE (string_split(nouns, ' ') AS nouns) FROM ({text_sql.MINE_OPINIONS})", folder)
-    pq.write_table(mined, input_path(folder, "noun_sentences"))
-    topics = heaviest_topics(stored_topic_weights(folder)).map(renumber)
-    scored = to_pandas(mined).join(topics, on=["review_id", "sentence_idx"])
-    scored.assign(posted_at=NEW_YEAR).to_parquet(input_path(folder, "scored_sentences"))
-    return run_sql(recommendations_sql.RECOMMEND_RESTAURANTS, folder)
+from tests.observing import file_times
 
 
 @pytest.fixture(scope="module")
@@ -41,20 +25,6 @@ def expected_lists(tiny_dir, tmp_path_factory):
     return lists_without_spark(tiny_dir, str(tmp_path_factory.mktemp("chain")), stored)
 
 
-def file_times(folder):
-    return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
-
-
-def store_changes(spark, path, *changes):
-    """Store made-up changes, given as (change_id, review_id, days after New Year, text or None to delete)."""
-    full = [
-        (number, review, text is None, "u", "b", text, 3, NEW_YEAR, NEW_YEAR + timedelta(days=days))
-        for number, review, days, text in changes
-    ]
-    write_table(table(spark, STREAM_SCHEMAS["review_changes"], full), path)
-    return path
-
-
 def test_all_jobs_in_a_row_equal_brute_force(spark, tiny_dir, expected_lists):
     assert expected_lists.num_rows > 0
     assert_same_rows(recommendations.recommend_from_raw_reviews(spark, tiny_dir), expected_lists)
@@ -137,13 +107,15 @@ def test_json_reviews_are_mined_with_the_starter_words(spark, tmp_path):
     assert mined == [(0, ["pizza"], ["good"], 0.625), (1, [], ["polite"], -0.25)]
 
 
-def test_asking_for_some_users_gives_their_usual_lists(spark, tiny_dir, tmp_path):
+def test_asking_for_some_users_gives_their_usual_lists_and_leaves_the_others(spark, tiny_dir, tmp_path):
     everyone = to_pandas(run_sql(recommendations_sql.RECOMMEND_RESTAURANTS, tiny_dir))
     user = everyone.user_id.max()
     paths = f"--sentences {input_path(tiny_dir, 'scored_sentences')} --output {tmp_path}"
+    cli.main(f"recommend {paths}".split())
     cli.main(f"recommend {paths} --list-length 3 --users {user} nobody {user}".split())
     expected = everyone[(everyone.user_id == user) & (everyone["rank"] <= 3)]
-    assert_same_rows(read_table(spark, f"{tmp_path}/recommendations"), expected)
+    assert_same_rows(read_table(spark, f"{tmp_path}/chosen_recommendations"), expected)
+    assert_same_rows(read_table(spark, f"{tmp_path}/recommendations"), everyone)
 
 
 def test_a_lookup_reads_one_list_and_writes_nothing(spark, tmp_path, capsys):
