@@ -2,7 +2,7 @@
 
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastegrid.functions.aspects import STORED_TOPIC_ASPECTS, AspectMapping
@@ -57,6 +57,11 @@ def user_ratings(sentences: DataFrame) -> DataFrame:
     )
 
 
+def exact_rating(score_sum: Column, sentence_count: Column) -> Column:
+    """A rating as a decimal, or 0 without sentences. Taking a revised one out of a sum again leaves no trace."""
+    return F.zeroifnull(F.try_divide(score_sum, sentence_count)).cast("decimal(30, 15)")
+
+
 def business_ratings(ratings: DataFrame) -> DataFrame:
     """The mean of the `user_ratings` per business and aspect, so that every rater counts once."""
     return ratings.groupBy("business_id", "aspect").agg(

@@ -1,18 +1,23 @@
-"""Queries that train a model and apply it to rows it has not seen."""
+"""Queries that train a model and apply it to rows it has not seen, or report what it learnt."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tastegrid.functions.stars import is_on_scale
 from tastegrid.operators.learning.aspects import fit_aspect_classifier, with_split
+from tastegrid.operators.learning.effects import aspect_effects, review_opinions
 from tastegrid.operators.learning.segments import segment_users
 from tastegrid.operators.learning.stars import fit_star_model
 from tastegrid.operators.learning.tastes import predict_new_pairs
+from tastegrid.operators.places.restaurants import restaurant_cuisines
 from tastegrid.operators.reviews import distinct_reviews
 from tastegrid.operators.scoring.ratings import TRAINING_END, rated_sentences
+from tastegrid.operators.text.keywords import keyword_opinions
+from tastegrid.operators.text.sentences import split_sentences
 from tastegrid.operators.topics.vocabulary import build_corpus
 from tastegrid.scale.scratch import scratch_folder
 from tastegrid.sources.schemas import SENTENCE_KEY
-from tastegrid.sources.tables import read_input
+from tastegrid.sources.tables import read_input, read_inputs
 
 
 def factorize_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,3 +46,11 @@ def classify_aspects(spark: SparkSession, data_dir: str) -> DataFrame:
 def taste_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users grouped into five segments by which aspects they write about."""
     return segment_users(rated_sentences(read_input(spark, data_dir, "scored_sentences")))
+
+
+def aspect_effects_on_stars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much opinions on food, service, price and ambiance each move the overall stars in every cuisine."""
+    reviews, businesses, *words = read_inputs(spark, data_dir, "reviews", "businesses", "lexicon", "topic_terms")
+    rated = reviews.where(is_on_scale(F.col("stars"))).select("review_id", "business_id", "stars", "text")
+    opinions = review_opinions(keyword_opinions(split_sentences(rated), *words))
+    return aspect_effects(opinions, restaurant_cuisines(businesses))

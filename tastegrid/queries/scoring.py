@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tastegrid.functions.aspects import aspect_rows
 from tastegrid.operators.places.restaurants import only_restaurants
+from tastegrid.operators.reviews import distinct_reviews
 from tastegrid.operators.scoring import debias, preferences, ratings, reports, weights
+from tastegrid.operators.scoring.history import with_scores_at_the_time
 from tastegrid.operators.scoring.matrix import RatingMatrix
 from tastegrid.queries.places import restaurant_locations
 from tastegrid.sources.tables import read_input
@@ -103,3 +105,9 @@ def monthly_aspect_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 def debiased_aspect_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Business aspect scores corrected for harsh or generous raters and for thin evidence."""
     return debias.debiased_scores(user_aspect_scores(spark, data_dir))
+
+
+def aspect_scores_at_review_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every review with its business's four aspect scores as they stood just before it was posted."""
+    reviews = read_input(spark, data_dir, "reviews").select("review_id", *_PAIR, "stars", "posted_at")
+    return with_scores_at_the_time(distinct_reviews(reviews), _sentences(spark, data_dir, dated=True)).drop("posted_at")

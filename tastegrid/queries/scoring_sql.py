@@ -1,6 +1,6 @@
 """The results of `scoring` in DuckDB SQL, with one row per rating and one table per count."""
 
-from tastegrid.queries.places_sql import RESTAURANT_LOCATIONS, RESTAURANTS
+from tastegrid.queries.places_sql import DISTINCT_REVIEWS, RESTAURANT_LOCATIONS, RESTAURANTS
 from tastegrid.queries.text_sql import ASPECT_OF_TOPIC
 
 RATED_SENTENCES = f"""
@@ -126,3 +126,14 @@ SELECT business_id, aspect, month_start, count(*) FILTER (month = month_start) A
        avg(score) FILTER (date_diff('month', month, month_start) = 1) AS previous_score
 FROM months JOIN dated USING (business_id, aspect)
 WHERE date_diff('month', month, month_start) BETWEEN 0 AND 2 GROUP BY business_id, aspect, month_start"""
+
+ASPECT_SCORES_AT_REVIEW_TIME = f"""
+WITH history AS (
+    SELECT r.review_id, s.user_id AS rater, aspect, avg(score) AS rating
+    FROM ({DISTINCT_REVIEWS}) r JOIN ({RATED_SENTENCES}) s
+        ON s.business_id = r.business_id AND s.posted_at < r.posted_at
+    GROUP BY ALL)
+SELECT review_id, user_id, business_id, stars, count(DISTINCT rater) AS rater_count,
+       avg(rating) FILTER (aspect = 'food') AS food, avg(rating) FILTER (aspect = 'service') AS service,
+       avg(rating) FILTER (aspect = 'price') AS price, avg(rating) FILTER (aspect = 'ambiance') AS ambiance
+FROM ({DISTINCT_REVIEWS}) LEFT JOIN history USING (review_id) GROUP BY ALL"""
