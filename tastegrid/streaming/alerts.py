@@ -1,35 +1,49 @@
-"""Alerts on runs of complaints about one aspect of one business."""
+"""Alerts on runs of complaints about one aspect of one business.
 
+Complaints are grouped into time slots of the longest gap, within which no run can end. Runs are then found among
+slots, so a flood of complaints is never sorted or held in one place, as it would be by a session window.
+
+A late complaint may join two runs, and their users must then count once. So each slot in which a user complains is
+tagged with that user's previous one. A run's distinct users are those whose previous slot lies before it. One query
+keeps each user's slots and passes on how the tags change. A second one adds these up per subject and finds the runs.
+Both states are bounded by the number of slots, however many complaints and users a subject has.
+"""
+
+from collections import Counter
+from collections.abc import Iterable
 from datetime import timedelta
+from functools import partial
+from itertools import pairwise
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from tastegrid.functions.dates import microseconds, time_slot
 from tastegrid.functions.stars import is_complaint
 from tastegrid.operators.scoring.ratings import rated_sentences
-from tastegrid.scale.joins import lookup_join
-from tastegrid.scale.scratch import materialize
 from tastegrid.streaming.base import StreamJob
 from tastegrid.streaming.batch_table import BatchTable
-from tastegrid.streaming.sinks import for_each_batch
+from tastegrid.streaming.sinks import Relay, append_to_files, write_to_table
+from tastegrid.streaming.sources import read_stream
+from tastegrid.streaming.state import condensed, with_keyed_state
 
 MAX_GAP = timedelta(days=30)
 MIN_COMPLAINTS = 3
 
 _SUBJECT = ["business_id", "aspect"]
-_SLOT = [*_SUBJECT, "slot"]
 
+# Earlier and later than any slot or instant, the latter in microseconds.
+_NEVER_BEFORE, _NEVER_AFTER = -(2**63), 2**63 - 1
+
+_SUMMARY = {"complaints": "sum", "earliest": "min", "latest": "max"}
+_NO_COMPLAINTS = (0, _NEVER_AFTER, _NEVER_BEFORE)
+_DELTA = "slot bigint, previous bigint, users bigint, complaints bigint, earliest bigint, latest bigint"
+_TIMELINE = "slots array<array<bigint>>, tags array<array<bigint>>"
+_ALERT = "first_at {0}, last_at {0}, complaint_count bigint, user_count bigint"
 
-class ComplaintAlerts(StreamJob):
-    """One alert per run of at least `min_complaints`, each at most `max_gap` after the one before.
 
-    A late complaint may join two runs into one, so each batch recomputes the runs that it touches.
-    Complaints are grouped into time slots of `max_gap`, within which no run can end. Runs are then
-    found among slots, so a business with a flood of complaints is never sorted in one task, as it
-    would be by a session window. Single complaints are only read for the slots of the touched runs.
-    """
+class ComplaintAlerts(StreamJob):
+    """One alert per run of at least `min_complaints`, each at most `max_gap` after the one before."""
 
     streamed_tables = ["scored_sentences"]
 
@@ -44,73 +58,76 @@ class ComplaintAlerts(StreamJob):
         super().__init__(spark, output, state_partitions)
         self.max_gap = max_gap
         self.min_complaints = min_complaints
-        slot = "business_id string, aspect string, slot bigint"
-        self.slots = BatchTable(
-            spark, f"{output}/slots", f"{slot}, earliest timestamp, latest timestamp", key=_SLOT, found_by=_SUBJECT
-        )
-        self.complaints = BatchTable(
-            spark, f"{output}/complaints", f"{slot}, user_id string, posted_at timestamp", found_by=_SLOT
-        )
-        self.alerts = BatchTable(
-            spark,
-            f"{output}/alerts",
-            "business_id string, aspect string, first_at timestamp, last_at timestamp, "
-            "complaint_count bigint, user_count bigint",
-            key=[*_SUBJECT, "first_at"],
-            found_by=_SUBJECT,
-        )
-
-    def start(self, scored_sentences: DataFrame, interval: str | None = None) -> StreamingQuery:
+        schema = f"business_id string, aspect string, {_ALERT.format('timestamp')}"
+        self.alerts = BatchTable(spark, f"{output}/alerts", schema, key=[*_SUBJECT, "first_at"], found_by=_SUBJECT)
+
+    def start(self, scored_sentences: DataFrame, interval: str | None = None) -> Relay:
         complaints = rated_sentences(scored_sentences.where(is_complaint(F.col("score"))), dated=True)
-        slot = time_slot(F.col("posted_at"), self.max_gap).alias("slot")
-        complaints = complaints.select(*_SUBJECT, slot, "user_id", "posted_at")
-        return for_each_batch(complaints, self._apply, self.checkpoint, interval)
+        instant, user, relayed = F.unix_micros("posted_at"), [*_SUBJECT, "user_id"], f"{self.output}/deltas"
+        summary = {"complaints": F.lit(1).cast("bigint"), "earliest": instant, "latest": instant}
+        slotted = complaints.withColumns({"slot": time_slot(F.col("posted_at"), self.max_gap), **summary})
+        slots = condensed(slotted, [*user, "slot"], _SUMMARY)
+        deltas = with_keyed_state(slots, user, _retag, "slots array<bigint>", _DELTA)
+        first = append_to_files(deltas, relayed, self.checkpoint.within("users"), interval)
+
+        arriving = read_stream(self.spark, relayed, f"business_id string, aspect string, {_DELTA}")
+        arriving = condensed(arriving, [*_SUBJECT, "slot", "previous"], {"users": "sum", **_SUMMARY})
+        revise = partial(_revise_alerts, microseconds(self.max_gap), self.min_complaints)
+        changes = with_keyed_state(arriving, _SUBJECT, revise, _TIMELINE, _ALERT.format("bigint"), mode="update")
+        changes = changes.withColumns({name: F.timestamp_micros(name) for name in ("first_at", "last_at")})
+        absorbed, checkpoint = F.col("complaint_count") == 0, self.checkpoint.within("subjects")
+        return Relay(first, write_to_table(changes, self.alerts, checkpoint, interval or "0 seconds", removed=absorbed))
 
     def read(self) -> DataFrame:
         return self.alerts.read()
 
-    def _apply(self, new: DataFrame, batch_id: int) -> None:
-        slots = materialize(self._slots_of_touched_runs(new, self.slots.read(before=batch_id, among=new)))
-        history = new.unionByName(self.complaints.read(before=batch_id, among=slots))
-        alerts = (
-            lookup_join(history, slots, _SLOT)
-            .groupBy(*_SUBJECT, F.col("run_start").alias("first_at"))
-            .agg(
-                F.max("posted_at").alias("last_at"),
-                F.count("*").alias("complaint_count"),
-                F.count_distinct("user_id").alias("user_count"),
-            )
-            .where(F.col("complaint_count") >= self.min_complaints)
-        )
-        stored = self.alerts.read(before=batch_id, among=slots)
-        absorbed = (
-            stored.withColumn("slot", time_slot(F.col("first_at"), self.max_gap))
-            .join(slots, _SLOT)
-            .where("first_at != run_start")
-            .select(*self.alerts.key)
-        )
-        self.complaints.write(new, batch_id)
-        self.slots.write(slots.where("is_new"), batch_id)
-        changes = alerts.unionByName(absorbed, allowMissingColumns=True)
-        self.alerts.write(changes, batch_id, removed=F.col("complaint_count").isNull())
-
-    def _slots_of_touched_runs(self, new: DataFrame, known_slots: DataFrame) -> DataFrame:
-        """The slots of the runs that have a new complaint, each with its `run_start`."""
-        timeline = Window.partitionBy(*_SUBJECT).orderBy("slot")
-        gap = F.unix_micros("earliest") - F.unix_micros(F.lag("latest").over(timeline))
-        opens_run = gap.isNull() | (gap > microseconds(self.max_gap))
-        return (
-            new.selectExpr(*_SLOT, "posted_at AS earliest", "posted_at AS latest", "true AS is_new")
-            .unionByName(known_slots.withColumn("is_new", F.lit(False)))
-            .groupBy(*_SLOT)
-            .agg(
-                F.min("earliest").alias("earliest"),
-                F.max("latest").alias("latest"),
-                F.bool_or("is_new").alias("is_new"),
-            )
-            .withColumn("opened_at", F.when(opens_run, F.col("earliest")))
-            .withColumn("run_start", F.max("opened_at").over(timeline))
-            .withColumn("touched", F.bool_or("is_new").over(Window.partitionBy(*_SUBJECT, "run_start")))
-            .where("touched")
-            .drop("opened_at", "touched")
-        )
+
+def _by_slot(summaries: Iterable[list]) -> dict[int, tuple[int, int, int]]:
+    """Each slot's number of complaints and their earliest and latest instant."""
+    slots = {}
+    for slot, complaints, earliest, latest in summaries:
+        known = slots.get(slot, _NO_COMPLAINTS)
+        slots[slot] = known[0] + complaints, min(known[1], earliest), max(known[2], latest)
+    return slots
+
+
+def _retag(state: tuple | None, arrived: list[list]) -> tuple[tuple, list[tuple]]:
+    """A user's new complaints, and the tags that their slots add and take away."""
+    known, new = state[0] if state else [], _by_slot(arrived)
+    slots = sorted({*known, *new})
+    before, after = (set(pairwise([_NEVER_BEFORE, *some])) for some in (known, slots))
+    deltas = [(slot, previous, -1, *_NO_COMPLAINTS) for previous, slot in before - after]
+    for previous, slot in after:
+        is_added = (previous, slot) not in before
+        if is_added or slot in new:
+            deltas.append((slot, previous, int(is_added), *new.get(slot, _NO_COMPLAINTS)))
+    return (slots,), deltas
+
+
+def _revise_alerts(gap: int, least: int, state: tuple | None, arrived: list[list]) -> tuple[tuple, list[tuple]]:
+    """A subject's alerts that are new or have grown, and without complaints those that another has absorbed."""
+    known_slots, known_tags = state or ([], [])
+    tags = Counter({(slot, previous): users for slot, previous, users in known_tags})
+    before = _alerts(_by_slot(known_slots), tags, gap, least)
+
+    slots = _by_slot([*known_slots, *([slot, *summary] for slot, _, _, *summary in arrived)])
+    for slot, previous, users, *_ in arrived:
+        tags[slot, previous] += users
+    after = _alerts(slots, tags, gap, least)
+    changes = [(start, *alert) for start, alert in after.items() - before.items()]
+    changes += [(start, start, 0, 0) for start in before.keys() - after.keys()]
+    kept_tags = [[*tag, users] for tag, users in tags.items() if users]
+    return ([[slot, *summary] for slot, summary in slots.items()], kept_tags), changes
+
+
+def _alerts(slots: dict[int, tuple], tags: Counter, gap: int, least: int) -> dict[int, tuple[int, int, int]]:
+    """The runs of `least` complaints or more by their first instant, with their last one, complaints and users."""
+    opening, last_at, complaints, users, first_slot = {}, {}, Counter(), Counter(), None
+    for slot, (count, earliest, latest) in sorted(slots.items()):
+        if first_slot is None or earliest - last_at[first_slot] > gap:
+            first_slot = slot
+        opening[slot], last_at[first_slot] = first_slot, latest
+        complaints[first_slot] += count
+    for (slot, previous), count in tags.items():
+        users[opening[slot]] += count * (previous < opening[slot])
+    return {slots[run][1]: (last_at[run], count, users[run]) for run, count in complaints.items() if count >= least}

@@ -7,7 +7,7 @@ from typing import ClassVar
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tastegrid.streaming.sinks import Checkpoint
+from tastegrid.streaming.sinks import Checkpoint, Relay
 
 
 class StreamJob(ABC):
@@ -23,7 +23,7 @@ class StreamJob(ABC):
         self.checkpoint = Checkpoint(f"{output}/checkpoint", state_partitions)
 
     @abstractmethod
-    def start(self, *tables: DataFrame, interval: str | None = None) -> StreamingQuery:
+    def start(self, *tables: DataFrame, interval: str | None = None) -> StreamingQuery | Relay:
         """Start or resume the job on its streamed and then its static tables.
 
         With an `interval`, such as '1 minute', it keeps running. Without one it stops once all present

@@ -1,7 +1,7 @@
 """Stored tables that a stream appends to or upserts into, exactly once per batch."""
 
 import posixpath
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,9 +12,6 @@ from tastegrid.scale.joins import lookup_join
 from tastegrid.scale.ranking import top_k
 from tastegrid.sources.tables import Version, latest_version, next_version_path, publish, versions
 
-# The batch number of what a table holds before its stream starts.
-INITIAL_BATCH = -1
-
 # So many batches are merged into one part, so many of those parts into a larger one, and so on. A row is
 # thus rewritten only a logarithmic number of times, and a read has a logarithmic number of parts.
 COMPACT_AFTER = 16
@@ -88,13 +85,13 @@ class BatchTable:
         if batch_id > 0 and batch_id % self.compact_after == 0:
             self._compact(parts, batch_id)
 
-    def merged(self, deltas: DataFrame, batch_id: int, **combine: Callable[[str], Column]) -> DataFrame:
+    def merged(self, deltas: DataFrame, batch_id: int) -> DataFrame:
         """The new rows for the keys in `deltas`: per column, the sum of the stored value and the deltas.
 
-        `combine` names another aggregate for a column.
+        This suits tables with a bounded number of keys. State that grows with the input belongs in the state store.
         """
         stored = self.read(before=batch_id, among=deltas)
-        values = [combine.get(name, F.sum)(name).alias(name) for name in stored.drop(*self.key).columns]
+        values = [F.sum(name).alias(name) for name in stored.drop(*self.key).columns]
         return stored.unionByName(deltas).groupBy(*self.key).agg(*values)
 
     def _bucket(self) -> Column:

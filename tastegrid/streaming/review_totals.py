@@ -1,21 +1,42 @@
 """Review counts and mean stars per business, kept right under edits and deletions in any order."""
 
-from pyspark.sql import DataFrame, SparkSession
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tastegrid.functions.stars import if_on_scale
-from tastegrid.operators.reviews import CHANGE_ORDER, newer_than, winning_changes
-from tastegrid.scale.scratch import materialize
+from tastegrid.sources.tables import latest_version, write_version
 from tastegrid.streaming.base import StreamJob
-from tastegrid.streaming.batch_table import INITIAL_BATCH, BatchTable
-from tastegrid.streaming.sinks import for_each_batch
+from tastegrid.streaming.batch_table import BatchTable
+from tastegrid.streaming.sinks import write_to_table
+from tastegrid.streaming.sources import read_stream
+from tastegrid.streaming.state import condensed, with_keyed_state
+
+_VERSION = "is_change int, changed_at bigint, change_id bigint, business_id string, stars int"
+_RANKING = ("is_change", "changed_at", "change_id")
+_COUNTS = "review_count bigint, changed_count bigint, star_count bigint, star_sum bigint"
+
+
+class _Version(NamedTuple):
+    """One version of a review. A deleted one has no business, and 0 stars stand for none."""
+
+    is_change: int
+    changed_at: int
+    change_id: int
+    business_id: str | None
+    stars: int
+
+    def counts(self, sign: int) -> tuple:
+        return self.business_id, sign, sign * self.is_change, sign * bool(self.stars), sign * self.stars
 
 
 class ReviewTotals(StreamJob):
     """Each batch takes the replaced versions of its reviews out of the totals and puts the new ones in.
 
-    A deleted review stays in `reviews` without a business, so that an older edit cannot revive it.
+    The state store holds each review's current version and each business's totals. A deleted review stays there, so
+    that an older edit cannot revive it.
     """
 
     streamed_tables = ["review_changes"]
@@ -23,53 +44,36 @@ class ReviewTotals(StreamJob):
 
     def __init__(self, spark: SparkSession, output: str, state_partitions: int | None = None) -> None:
         super().__init__(spark, output, state_partitions)
-        self.reviews = BatchTable(
-            spark,
-            f"{output}/reviews",
-            "review_id string, business_id string, stars int, changed_at timestamp, change_id bigint",
-            key=["review_id"],
-        )
-        self.totals = BatchTable(
-            spark,
-            f"{output}/totals",
-            "business_id string, review_count bigint, changed_count bigint, star_count bigint, star_sum bigint",
-            key=["business_id"],
-        )
+        self.totals = BatchTable(spark, f"{output}/totals", f"business_id string, {_COUNTS}", key=["business_id"])
 
     def start(self, changes: DataFrame, initial_reviews: DataFrame, interval: str | None = None) -> StreamingQuery:
-        """Follow the stream of `changes`. The `initial_reviews` are loaded on the first start only."""
-        unchanged = initial_reviews.select("review_id", "business_id", "stars").distinct()
-        self.reviews.write(unchanged.withColumns({name: F.lit(None) for name in CHANGE_ORDER}), INITIAL_BATCH)
-        initial = _contributions(self.reviews.read(before=INITIAL_BATCH + 1), sign=1)
-        self.totals.write(self.totals.merged(initial, INITIAL_BATCH), INITIAL_BATCH)
+        """Follow the stream of `changes`. The `initial_reviews` are stored on the first start, for its first batch."""
+        table = f"{self.output}/initial_reviews"
+        unchanged = _versions(initial_reviews, [F.lit(0)] * len(_RANKING), F.col("business_id"))
+        initial = latest_version(self.spark, table) or write_version(unchanged.distinct(), table)
 
-        business_id = F.when(~F.col("deleted"), F.col("business_id")).alias("business_id")
-        versions = changes.select("review_id", business_id, "stars", *CHANGE_ORDER)
-        return for_each_batch(versions, self._apply, self.checkpoint, interval)
+        ranking = [F.lit(1), F.unix_micros("changed_at"), F.col("change_id")]
+        versions = _versions(changes, ranking, F.when(~F.col("deleted"), F.col("business_id")))
+        versions = condensed(versions, ["review_id"], dict.fromkeys(_Version._fields, "last"), order=_RANKING)
+        versions = versions.union(read_stream(self.spark, initial.path, f"review_id string, {_VERSION}"))
+        deltas = with_keyed_state(versions, ["review_id"], _replace, _VERSION, f"business_id string, {_COUNTS}")
+        sums = (F.sum(name).alias(name) for name in deltas.drop("review_id", "business_id").columns)
+        totals = deltas.groupBy("business_id").agg(*sums)
+        return write_to_table(totals, self.totals, self.checkpoint, interval, removed=F.col("review_count") == 0)
 
     def read(self) -> DataFrame:
         return self.totals.read().selectExpr(
             "business_id", "review_count", "changed_count", "try_divide(star_sum, star_count) AS mean_stars"
         )
 
-    def _apply(self, changes: DataFrame, batch_id: int) -> None:
-        known = materialize(self.reviews.read(before=batch_id, among=changes.select("review_id")))
-        winners = materialize(newer_than(winning_changes(changes), known))
-        replaced = known.join(winners, "review_id", "semi")
-        deltas = _contributions(winners, sign=1).union(_contributions(replaced, sign=-1))
-        self.reviews.write(winners, batch_id)
-        self.totals.write(self.totals.merged(deltas, batch_id), batch_id, removed=F.col("review_count") == 0)
-
-
-def _contributions(reviews: DataFrame, sign: int) -> DataFrame:
-    return (
-        reviews.where("business_id IS NOT NULL")
-        .withColumn("stars", if_on_scale(F.col("stars")))
-        .selectExpr(
-            "business_id",
-            f"{sign} AS review_count",
-            f"if(change_id IS NULL, 0, {sign}) AS changed_count",
-            f"if(stars IS NULL, 0, {sign}) AS star_count",
-            f"{sign} * coalesce(stars, 0) AS star_sum",
-        )
-    )
+
+def _versions(rows: DataFrame, ranking: list[Column], business_id: Column) -> DataFrame:
+    version = F.struct(*ranking, business_id, F.zeroifnull(if_on_scale(F.col("stars")))).cast(f"struct<{_VERSION}>")
+    return rows.select("review_id", version.alias("version")).select("review_id", "version.*")
+
+
+def _replace(state: tuple | None, arrived: list[list]) -> tuple[tuple, list[tuple]]:
+    known = [_Version(*state)] if state else []
+    winner = max([*known, *map(_Version._make, arrived)], key=lambda version: version[: len(_RANKING)])
+    deltas = [] if winner in known else [winner.counts(1), *(version.counts(-1) for version in known)]
+    return tuple(winner), [delta for delta in deltas if delta[0] is not None]

@@ -9,78 +9,61 @@ from pyspark.sql.streaming import StreamingQuery
 from tastegrid.functions.dates import utc_date
 from tastegrid.functions.stars import is_complaint
 from tastegrid.operators.places.restaurants import restaurant_cuisines
-from tastegrid.operators.scoring.ratings import rated_sentences
+from tastegrid.operators.scoring.ratings import exact_rating, rated_sentences
 from tastegrid.scale.joins import narrowed_join
 from tastegrid.scale.scratch import materialize
 from tastegrid.streaming.base import StreamJob
 from tastegrid.streaming.batch_table import BatchTable
-from tastegrid.streaming.sinks import for_each_batch
+from tastegrid.streaming.sinks import for_each_batch, write_to_table
+from tastegrid.streaming.state import condensed, with_keyed_state
 
-# Ratings are summed as decimals, so that taking a revised one out again leaves no trace.
-_EXACT = "decimal(30, 15)"
+_RATING = ["user_id", "business_id", "aspect"]
+_REVISION = "old_count bigint, old_sum double, count bigint, sum double, posted_at bigint"
 
 
 class BusinessScores(StreamJob):
     """Every business's aspect scores, as the mean of its users' ratings.
 
-    A new sentence revises its user's rating. Each batch moves the business's sum by the difference,
-    so its cost does not depend on how many ratings the business already has.
+    A new sentence revises its user's rating, and moves the business's sum by the difference. Both are in the state
+    store, so a batch's cost depends neither on how many ratings a business has nor on how many there are in all.
     """
 
     streamed_tables = ["scored_sentences"]
 
     def __init__(self, spark: SparkSession, output: str, state_partitions: int | None = None) -> None:
         super().__init__(spark, output, state_partitions)
-        self.ratings = BatchTable(
-            spark,
-            f"{output}/ratings",
-            "user_id string, business_id string, aspect string, sentence_count bigint, score_sum double",
-            key=["user_id", "business_id", "aspect"],
-        )
         self.scores = BatchTable(
             spark,
             f"{output}/scores",
-            "business_id string, aspect string, rater_count bigint, sentence_count bigint, "
-            f"rating_sum {_EXACT}, last_posted_at timestamp",
+            "business_id string, aspect string, rater_count bigint, sentence_count bigint, score double, "
+            "last_posted_at timestamp",
             key=["business_id", "aspect"],
         )
 
     def start(self, scored_sentences: DataFrame, interval: str | None = None) -> StreamingQuery:
-        sentences = rated_sentences(scored_sentences, dated=True).select(*self.ratings.key, "score", "posted_at")
-        return for_each_batch(sentences, self._apply, self.checkpoint, interval)
-
-    def read(self) -> DataFrame:
-        score = "double(rating_sum) / rater_count AS score"
-        return self.scores.read().selectExpr(*self.scores.key, "rater_count", "sentence_count", score, "last_posted_at")
-
-    def _apply(self, sentences: DataFrame, batch_id: int) -> None:
-        key = self.ratings.key
-        earlier = self.ratings.read(before=batch_id, among=sentences.select(*key)).toDF(*key, "old_count", "old_sum")
-        revised = materialize(
-            sentences.groupBy(*key)
-            .agg(
-                F.count("*").alias("new_count"),
-                F.sum("score").alias("new_sum"),
-                F.max("posted_at").alias("last_posted_at"),
-            )
-            .join(earlier, key, "left")
-            .selectExpr(
-                "*",
-                "new_count + coalesce(old_count, 0) AS sentence_count",
-                "new_sum + coalesce(old_sum, 0) AS score_sum",
-            )
+        sentences = rated_sentences(scored_sentences, dated=True).selectExpr(
+            *_RATING, "1L AS count", "score AS sum", "unix_micros(posted_at) AS posted_at"
         )
-        new_rating = f"CAST(score_sum / sentence_count AS {_EXACT})"
-        old_rating = f"CAST(coalesce(old_sum / old_count, 0) AS {_EXACT})"
-        deltas = revised.selectExpr(
-            *self.scores.key,
-            "bigint(old_count IS NULL) AS rater_count",
-            "new_count AS sentence_count",
-            f"{new_rating} - {old_rating} AS rating_sum",
-            "last_posted_at",
+        added = condensed(sentences, _RATING, {"count": "sum", "sum": "sum", "posted_at": "max"})
+        revisions = with_keyed_state(added, _RATING, _revise_rating, "count bigint, sum double", _REVISION)
+        moved = exact_rating(F.col("sum"), F.col("count")) - exact_rating(F.col("old_sum"), F.col("old_count"))
+        raters = F.count_if(F.col("old_count") == 0)
+        scores = revisions.groupBy(*self.scores.key).agg(
+            raters.alias("rater_count"),
+            F.sum(F.col("count") - F.col("old_count")).alias("sentence_count"),
+            (F.sum(moved).cast("double") / raters).alias("score"),
+            F.timestamp_micros(F.max("posted_at")).alias("last_posted_at"),
         )
-        self.ratings.write(revised, batch_id)
-        self.scores.write(self.scores.merged(deltas, batch_id, last_posted_at=F.max), batch_id)
+        return write_to_table(scores, self.scores, self.checkpoint, interval)
+
+    def read(self) -> DataFrame:
+        return self.scores.read()
+
+
+def _revise_rating(state: tuple | None, arrived: list[list]) -> tuple[tuple, list[tuple]]:
+    (old_count, old_sum), (counts, sums, instants) = state or (0, 0.0), zip(*arrived, strict=True)
+    revised = old_count + sum(counts), old_sum + sum(sums)
+    return revised, [(old_count, old_sum, *revised, max(instants))]
 
 
 class RollingCuisineScores(StreamJob):

@@ -3,7 +3,7 @@
 from collections.abc import Callable
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tastegrid.scale.scratch import materialize, scratch_scope
@@ -16,6 +16,8 @@ _STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # This check refuses a row of stateful steps lest a watermark drop rows between them, and no job has one.
+    "spark.sql.streaming.statefulOperator.checkCorrectness.enabled": "false",
 }
 
 # Keeps a stream that starts while a cluster is still small from being stuck with a task or two.
@@ -31,6 +33,30 @@ class Checkpoint(NamedTuple):
     path: str
     state_partitions: int | None = None
 
+    def within(self, name: str) -> "Checkpoint":
+        """The checkpoint of one of a job's several queries."""
+        return self._replace(path=f"{self.path}/{name}")
+
+
+class Relay(NamedTuple):
+    """Two running queries, of which the second reads what the first writes. They are awaited and stopped as one."""
+
+    first: StreamingQuery
+    second: StreamingQuery
+
+    def awaitTermination(self) -> None:
+        """Wait until the first has ended and the second has caught up, or raise the failure of either."""
+        try:
+            while self.second.isActive and not self.first.awaitTermination(1):
+                continue
+            self.second.processAllAvailable()
+        finally:
+            self.stop()
+
+    def stop(self) -> None:
+        for query in self:
+            query.stop()
+
 
 def append_to_files(stream: DataFrame, folder: str, checkpoint: Checkpoint, interval: str | None) -> StreamingQuery:
     """Append the stream to a Parquet folder. Without an `interval`, stop once all present input is done."""
@@ -44,8 +70,9 @@ def write_to_table(
     checkpoint: Checkpoint,
     interval: str | None,
     transform: Callable[[DataFrame], DataFrame] = lambda batch: batch,
+    removed: Column | None = None,
 ) -> StreamingQuery:
-    """Write what `transform` makes of each batch straight into `table`."""
+    """Write what `transform` makes of each batch straight into `table`, where `removed` rows delete their key."""
 
     @scratch_scope()
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -53,7 +80,7 @@ def write_to_table(
             # The batch has come again after a stop. The stream's state only advances if it is read.
             batch.write.format("noop").mode("append").save()
         else:
-            table.write(transform(batch), batch_id)
+            table.write(transform(batch), batch_id, removed=removed)
 
     return _start(table.spark, stream.writeStream.outputMode("update").foreachBatch(handle), checkpoint, interval)
 

@@ -18,8 +18,8 @@ from tastegrid.sources.tables import input_path, read_input, read_table, superse
 from tastegrid.streaming.batch_table import BatchTable
 from tastegrid.streaming.jobs import STREAM_JOBS, run_stream
 from tastegrid.streaming.reviews import CuisineFeeds
-from tastegrid.streaming.sinks import Checkpoint, for_each_batch
-from tastegrid.streaming.sources import replay
+from tastegrid.streaming.sinks import Checkpoint, Relay, for_each_batch
+from tastegrid.streaming.sources import read_stream, replay
 from tests.awkward_rows import NEW_YEAR
 from tests.building import table
 from tests.comparing import assert_matches_sql, rows
@@ -95,6 +95,33 @@ def test_a_late_complaint_merges_two_alerts(spark, tmp_path):
     assert alerts_after(34) == [(7, 2)]
 
 
+@pytest.mark.parametrize("name", ["business-scores", "review-totals", "complaint-alerts"])
+def test_a_batch_reads_only_the_state_of_its_own_keys(spark, tmp_path, name):
+    # Made-up rows, each with a user, a business and a review of its own, and then a flood about one of them.
+    job, inbox = STREAM_JOBS[name](spark, f"{tmp_path}/out"), f"{tmp_path}/in"
+    schema = STREAM_SCHEMAS[job.streamed_tables[0]]
+    reviews = [table(spark, STREAM_SCHEMAS["reviews"], [])] * len(job.static_tables)
+
+    def run_on(numbers, subject):
+        values = dict.fromkeys(["review_id", "user_id", "business_id"], subject) | {"deleted": "0"}
+        values |= dict.fromkeys(["change_id", "sentence_idx"], "id")
+        kinds = table(spark, schema, []).dtypes
+        columns = (f"CAST({values.get(column, 2)} AS {kind}) AS {column}" for column, kind in kinds)
+        numbers.selectExpr(*columns).write.mode("append").parquet(inbox)
+        running = job.start(read_stream(spark, inbox, schema), *reviews)
+        running.awaitTermination()
+        queries = running if isinstance(running, Relay) else [running]
+        return [state for query in queries for batch in query.recentProgress for state in batch.stateOperators]
+
+    run_on(spark.range(10_000), "id")
+    with executed_plans(spark) as plans:
+        states = run_on(spark.range(10_000, 11_000, numPartitions=1), "least(id - 10000, 99)")
+    reads = [state.customMetrics["rocksdbGetCount"] for state in states if state.operatorName != "dedupe"]
+    assert len(reads) == 2 and all(100 <= count <= 1_000 for count in reads)
+    assert plans.most_rows("Scan") <= 1_000
+    assert job.read().count() == (1 if name == "complaint-alerts" else 10_000)
+
+
 def test_a_keyed_table_is_compacted_and_keeps_its_past(spark, tmp_path):
     schema = "name string, total bigint"
     totals = BatchTable(spark, str(tmp_path), schema, key=["name"], compact_after=2)
