@@ -7,14 +7,15 @@ of its two degrees (Chiba and Nishizeki, "Arboricity and Subgraph Listing Algori
 
 A user who goes nearly everywhere, called a hub here, would still close a cycle for almost any pair. So
 hubs are taken out of the graph, and businesses with the same set of hubs form a circle. Pairs that need a
-hub to count are never listed; the best of them are picked circle by circle. However many hubs there are,
-they only cost in the much smaller graph of circles.
+hub to count are never listed; the best of them are picked circle by circle. Nor are pairs of circles listed:
+`hub_overlap` finds each circle's best partners on bitsets.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastegrid.functions.ties import comparable
+from tastegrid.operators.graphs.hub_overlap import closest_by_hubs
 from tastegrid.operators.graphs.visits import VisitGraph
 from tastegrid.scale.joins import JoinKey, block_join, lookup_join
 from tastegrid.scale.ranking import top_k
@@ -112,22 +113,20 @@ class _Circles:
 
     def __init__(self, hub_links: DataFrame, businesses: DataFrame) -> None:
         digest = F.struct(*(F.bit_xor(F.xxhash64(F.lit(half), "user")) for half in range(2))).alias("digest")
-        visited = materialize(hub_links.groupBy("business").agg(digest, F.count("*").alias("hubs")))
+        visited = materialize(hub_links.groupBy("business").agg(digest))
         names = visited.groupBy("digest").agg(F.min("business").alias("circle"))
         self._members = materialize(lookup_join(visited, names, "digest").join(businesses, "business").drop("digest"))
-        self._circles = self._members.where("business = circle").select("circle", "hubs")
-        links = hub_links.selectExpr("user", "business AS circle")
-        self._links = materialize(lookup_join(links, self._circles, "circle"))
+        circles = self._members.where("business = circle").select("circle")
+        self._links = materialize(lookup_join(hub_links.selectExpr("business AS circle", "user"), circles, "circle"))
 
     def with_shared_hubs(self, pairs: DataFrame) -> DataFrame:
         """Add the hubs that each of the `pairs` shares to its `shared_users`."""
         for end, circle in zip(_PAIR, _CIRCLE_PAIR, strict=True):
             circles = self._members.select("business", "circle").toDF(end, circle)
             pairs = materialize(lookup_join(pairs, circles, end, "left"))
-        links = self._links.select("circle", "user")
         shared = (
-            lookup_join(pairs.select(*_CIRCLE_PAIR).dropna().distinct(), links, "circle")
-            .join(links.toDF("other_circle", "user"), ["other_circle", "user"], "semi")
+            lookup_join(pairs.select(*_CIRCLE_PAIR).dropna().distinct(), self._links, "circle")
+            .join(self._links.toDF("other_circle", "user"), ["other_circle", "user"], "semi")
             .groupBy(*_CIRCLE_PAIR)
             .count()
         )
@@ -146,23 +145,18 @@ class _Circles:
         group = ["user", "circle"]
         smallest = materialize(top_k(lists, group, ["business_degree", "business_id"], k + 1))
         neighbours = self._neighbours_in_lists(smallest.where(f"rank = 1 AND user != {_EVERYONE}").select(*group))
-        neighbours = materialize(neighbours.unionByName(self._neighbours().withColumn("user", F.lit(_EVERYONE))))
-        partners = smallest.withColumnRenamed("circle", "other_circle")
-        partners = lookup_join(neighbours, partners, ["user", "other_circle"])
+        in_lists = smallest.withColumnRenamed("circle", "other_circle")
+        in_lists = lookup_join(materialize(neighbours), in_lists, ["user", "other_circle"])
+        everyone = smallest.where(f"user = {_EVERYONE}").select("circle", "business", "business_id", "business_degree")
+        anywhere = closest_by_hubs(self._links, everyone, k + 1)
+        partners = anywhere.withColumn("user", F.lit(_EVERYONE)).union(in_lists.select(*anywhere.columns, "user"))
         closeness = F.expr("shared_users * shared_users / business_degree")
         best = top_k(partners, group, [closeness.desc(), "business_id"], k + 1)
         offers = lookup_join(lists, best.selectExpr(*group, "business AS other", "shared_users"), group)
         return offers.where("business != other").select(*_PAIR, "shared_users")
 
-    def _neighbours(self) -> DataFrame:
-        """The pairs of circles, equal ones too, that have two or more hubs as `shared_users`."""
-        links = self._links.selectExpr("user", "circle AS business", "hubs AS business_degree")
-        links = lookup_join(links, links.groupBy("user").agg(F.count("*").alias("user_degree")), "user")
-        selves = self._circles.where("hubs >= 2").select("circle", "circle", "hubs")
-        return _pairs_on_cycles(materialize(links)).union(selves).toDF(*_CIRCLE_PAIR, "shared_users")
-
     def _neighbours_in_lists(self, listed: DataFrame) -> DataFrame:
-        """The same for the circles in one plain user's list, which is short. That user counts, so one hub will do."""
+        """The pairs of circles that share a hub within one plain user's list, which is short. That user counts too."""
         hubs = materialize(lookup_join(listed, self._links.selectExpr("circle", "user AS hub"), "circle"))
         return (
             hubs.join(hubs.withColumnRenamed("circle", "other_circle"), ["user", "hub"])

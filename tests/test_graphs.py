@@ -8,12 +8,14 @@ import pytest
 from tastegrid.operators.graphs.components import connected_components
 from tastegrid.operators.graphs.core import dense_core
 from tastegrid.operators.graphs.harmonic import spread_values
+from tastegrid.operators.graphs.hub_overlap import closest_by_hubs
 from tastegrid.operators.graphs.similar_businesses import candidate_pairs, similar_businesses
 from tastegrid.operators.graphs.similar_users import similar_users
 from tastegrid.operators.graphs.visits import VisitGraph
 from tastegrid.queries import graphs, graphs_sql
 from tests.building import VISITS, table
 from tests.comparing import assert_same_rows, rows, run_sql, to_pandas
+from tests.observing import executed_plans
 
 
 @pytest.fixture(scope="module")
@@ -115,3 +117,38 @@ def test_users_who_go_everywhere_add_only_a_few_candidates_per_business(spark, u
     visits = cells.selectExpr("'u' || id DIV 4000 AS user_id", "'b' || id % 4000 AS business_id")
     candidates = to_pandas(candidate_pairs(VisitGraph.of(visits, min_degree=2), k=5, hub_degree=1000))
     assert 5 * 4000 <= len(candidates) <= 6 * 4000 and set(candidates.shared_users) == {user_count}
+
+
+def random_halves(user_count, business_count):
+    return np.random.default_rng(12).random((business_count, user_count)) < 0.5
+
+
+def test_users_on_random_halves_of_all_businesses_make_no_list_of_pairs(spark):
+    visited = random_halves(20, 4_000)
+    visits = table(spark, VISITS, [(f"u{user}", f"b{business:04}") for business, user in np.argwhere(visited)])
+    with executed_plans(spark) as plans:
+        found = rows(similar_businesses(visits), "business_id", "rank", "similar_id")
+    assert max(map(plans.most_rows, ("Join", "Generate", "MapInArrow"))) < 50 * 4_000
+
+    shared = visited.astype(float) @ visited.T
+    cosine = shared / np.sqrt(np.outer(shared.diagonal(), shared.diagonal())) - 2 * np.eye(4_000)
+    best = np.argsort(-cosine.round(9), axis=1, kind="stable")[:, :5]
+    assert found == [(f"b{business:04}", rank + 1, f"b{other:04}") for (business, rank), other in np.ndenumerate(best)]
+
+
+@pytest.mark.parametrize(("hub_count", "most_visited_share"), [(11, 0.6), (70, 1)])
+def test_blocks_are_skipped_only_if_they_cannot_hold_a_close_partner(spark, hub_count, most_visited_share):
+    sets = np.unique(random_halves(hub_count, 1_000), axis=0)
+    degrees = sets.sum(axis=1) + np.arange(len(sets)) % 5 // 3
+    links = table(spark, "circle long, user long", np.argwhere(sets))
+    described = [(number, number, f"b{number:04}", degree) for number, degree in enumerate(degrees)]
+    partners = table(spark, "circle long, business long, business_id string, business_degree long", described)
+    with executed_plans(spark) as plans:
+        found = set(rows(closest_by_hubs(links, partners, k=3, block_weight=600), "circle", "business", "shared_users"))
+    block_count = (sets.sum() + 32 * len(sets)) / 600
+    assert plans.most_rows("Scan parquet", "floor") < most_visited_share * len(sets) * block_count
+
+    shared = sets.astype(int) @ sets.T
+    best = np.argsort(-np.where(shared >= 2, shared**2 / degrees, 0), axis=1, kind="stable")[:, :3]
+    expected = {(circle, other, shared[circle, other]) for (circle, _), other in np.ndenumerate(best)}
+    assert {pair for pair in expected if pair[2] >= 2} <= found
