@@ -16,6 +16,8 @@ from tastegrid.scale.joins import JoinKey, lookup_join
 from tastegrid.scale.running import with_total_before
 from tastegrid.scale.scratch import materialize
 
+_DOCUMENT = ["doc_id", "digest", "size"]
+
 
 def word_count(text: Column | str = "text") -> Column:
     """The runs between ASCII white space in a whole text. Null has none."""
@@ -55,7 +57,7 @@ class SourceMix:
             raise ValueError("the scale must not be negative, and one copy at least must be allowed")
         self._documents, self._seed, self._fan_in = documents, seed, fan_in
         size = F.greatest((word_count() if size is None else size).cast("long"), F.lit(0))
-        self._key = F.struct(F.struct("source").alias("group"), "doc_id", size.alias("size"))
+        self._key = F.struct(_group(), "doc_id", F.xxhash64("text").alias("digest"), size.alias("size"))
         self._sized = materialize(documents.select(self._key.alias("key")).select("key.*"))
         self._sources = materialize(_with_targets(_weighed(self._sized, weights), scale, max_copies))
 
@@ -68,31 +70,39 @@ class SourceMix:
 
         A source's copies miss its target by half of one document's size at most.
         """
-        shuffled = self._sized.withColumn("lot", F.xxhash64(F.lit(self._seed), "doc_id", "size"))
-        ranked = materialize(with_total_before(shuffled, "rank", F.lit(1), ["lot", "doc_id", "size"], within=["group"]))
-        rate = F.when(F.col("size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
-        rated = lookup_join(ranked, self._sources, "group").withColumns({"certain": F.floor(rate), "chance": rate % 1})
-        raised = rounded_up(rated.where("chance > 0"), self._seed, self._fan_in).withColumn("extra", F.lit(1))
-        copies = (F.col("certain") + F.zeroifnull("extra")).cast("int").alias("copies")
-        planned = rated.join(raised, ["group", "rank"], "left")
-        return planned.select("doc_id", "group.source", "size", "source_size", "target", copies)
+        return self._planned().select("doc_id", "group.source", "size", "source_size", "target", "copies")
 
     def rows(self) -> DataFrame:
         """The mix itself: each document with all its columns, once for each `copy` from 0. That name is replaced.
 
-        Rows that agree in id, source and size are taken for copies of one document.
+        Rows that agree in id, source and text are taken to agree in their other columns too.
         """
-        key = F.struct(F.struct("source").alias("group"), "doc_id", "size").alias("key")
-        taken = materialize(self.plan().where("copies > 0").select(key, "copies"))
+        key = F.struct("group", *_DOCUMENT).alias("key")
+        taken = materialize(self._planned().where("copies > 0").select(key, "copies"))
         row = F.struct(*columns_except(self._documents, ["copy"]))
         distinct = self._documents.groupBy(self._key.alias("key")).agg(F.first(row).alias("row"))
         joined = JoinKey(taken, "key").shuffle_join(taken, distinct)
         return joined.select("row.*", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)).alias("copy"))
 
+    def _planned(self) -> DataFrame:
+        """A seeded shuffle of each source decides which documents meet in the tree."""
+        shuffled = self._sized.withColumn("lot", F.xxhash64(F.lit(self._seed), *_DOCUMENT))
+        ranked = materialize(with_total_before(shuffled, "rank", F.lit(1), ["lot", *_DOCUMENT], within=["group"]))
+        rate = F.when(F.col("size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
+        rated = lookup_join(ranked, self._sources, "group").withColumns({"certain": F.floor(rate), "chance": rate % 1})
+        raised = rounded_up(rated.where("chance > 0"), self._seed, self._fan_in).withColumn("extra", F.lit(1))
+        copies = (F.col("certain") + F.zeroifnull("extra")).cast("int")
+        return rated.join(raised, ["group", "rank"], "left").withColumn("copies", copies)
+
+
+def _group() -> Column:
+    """The source as a key under which null equals null."""
+    return F.struct("source").alias("group")
+
 
 def _weighed(sized: DataFrame, weights: DataFrame) -> DataFrame:
     """Each source's `group`, `source_size` and `weight`. Weights that are given twice add up."""
-    given = weights.where("weight > 0").groupBy(F.struct("source").alias("group")).agg(F.sum("weight").alias("weight"))
+    given = weights.where("weight > 0").groupBy(_group()).agg(F.sum("weight").alias("weight"))
     sources = sized.groupBy("group").agg(F.sum("size").alias("source_size")).join(given, "group", "left")
     return materialize(sources.withColumn("weight", F.zeroifnull("weight").cast("double")))
 

@@ -75,12 +75,13 @@ def test_sources_meet_their_targets_and_reruns_agree(spark, corpus):
 
 
 def test_the_mix_repeats_whole_rows_as_planned(spark, corpus, as_if_huge):
+    corpus = [*corpus, (None, "as many words and no id either", "odd")]
     frame = with_clashing_columns(table(spark, SOURCED, corpus)).withColumn("copy", F.lit("replaced"))
     mix = SourceMix(frame, table(spark, WEIGHTS, [("odd", 1.0), ("a", 0.0), ("B", None), ("absent", 9.0)]), 9, 3)
     assert rows(mix.targets().where("target > 0").selectExpr("source", "target / source_size")) == [("odd", 3.0)]
     mixed = mix.rows()
     assert sorted(mixed.columns) == sorted(frame.columns)
-    expected = [(*row, copy) for row in ODD_DOCUMENTS if (row[1] or "").strip() for copy in range(3)]
+    expected = [(*row[:2], copy) for row in corpus if row[2] == "odd" and (row[1] or "").strip() for copy in range(3)]
     assert rows(mixed, "doc_id", "text", "copy") == in_order(expected)
 
 
