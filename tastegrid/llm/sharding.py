@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastegrid.llm.frames import columns_except
-from tastegrid.scale.joins import lookup_join
+from tastegrid.scale.joins import JoinKey, lookup_join
 from tastegrid.scale.running import with_total_before
 from tastegrid.scale.scratch import materialize, materialize_counted
 
@@ -29,9 +29,9 @@ def assign_shards(rows: DataFrame, shards: int, source: str = "source", seed: in
         raise ValueError("there must be at least one shard")
     wrapped = rows.select(F.col(source).alias("source"), F.struct(*columns_except(rows, _PLACE)).alias("row"))
     keyed = wrapped.withColumns(_fingerprints(wrapped, seed))
-    places = _places(keyed.drop("row"), shards, seed)
+    places, identity = materialize(_places(keyed.drop("row"), shards, seed)), ["draw", "check"]
     # Copies are equal, so one of them can fill all their places.
-    joined = keyed.dropDuplicates(["draw", "check"]).join(places, ["draw", "check"])
+    joined = JoinKey(places, identity).shuffle_join(places, keyed.dropDuplicates(identity))
     return joined.select("row.*", *_PLACE)
 
 
