@@ -28,8 +28,8 @@ _WORD_LETTERS = 24
 # So many single letters in a row are read as one word that is spelt out.
 _SPELT_OUT_LETTERS = 4
 
-# The working arrays of so much text fit the processor's cache.
-_SLICE_BYTES = 2**17
+# The working arrays of so much text, or of so many passages of a longer one, fit the processor's cache.
+_SLICE_BYTES, _PASSAGES_AT_ONCE = 2**18, 2**13
 
 
 @dataclass(frozen=True)
@@ -75,13 +75,17 @@ class Passages:
 
     def spelt(self, numbers: np.ndarray) -> list[str]:
         whole = self.characters.astype("<u4").tobytes().decode("utf-32-le")
-        starts, stops = self.spaces[numbers // 2] + 1, self.spaces[(numbers + 1) // 2 + 1]
-        return [whole[start:stop] for start, stop in zip(starts.tolist(), stops.tolist(), strict=True)]
+        starts, ends = self._spaces_around(numbers)
+        return [whole[start + 1 : end] for start, end in zip(starts.tolist(), ends.tolist(), strict=True)]
 
     def margins(self, machine: KernelMachine, exact_from: float) -> np.ndarray:
         """Each passage's margin, or an upper bound if that is under `exact_from`. None spans two texts."""
-        stops = np.append(self.spaces, self.spaces[-1])[(np.arange(2 * self.bounds[-1]) + 1) // 2 + 1] + 1
-        margins = machine.highest_margins(self.characters, np.repeat(self.spaces[:-1], 2), stops)
+        margins = np.zeros(2 * self.bounds[-1])
+        for first in range(0, len(margins), _PASSAGES_AT_ONCE):
+            numbers = np.arange(first, min(first + _PASSAGES_AT_ONCE, len(margins)))
+            starts, ends = self._spaces_around(numbers)
+            characters = self.characters[starts[0] : ends[-1] + 1]
+            margins[numbers] = machine.highest_margins(characters, starts - starts[0], ends + 1 - starts[0])
         margins[2 * self.bounds[self.bounds > 0] - 1] = -np.inf
         close = np.flatnonzero(margins >= exact_from)
         margins[close] = machine.margins(self.spelt(close))
@@ -101,6 +105,9 @@ class Passages:
         np.maximum.at(worst, texts, so_far[ends] - so_far[:-1])
         return worst
 
+    def _spaces_around(self, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        return self.spaces[numbers // 2], self.spaces.take((numbers + 1) // 2 + 1, mode="clip")
+
 
 def _folded(characters: np.ndarray) -> np.ndarray:
     table = np.bincount(characters)

@@ -22,7 +22,7 @@ from tastegrid.llm.words import run_positions, slices_by_size
 # One 64-bit sort key holds a word's number, the hash of a subsequence and how many characters it skips.
 _HASH_BITS, _GAP_BITS = 20, 4
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
-_CHARACTERS_AT_ONCE = 2**12
+_CHARACTERS_AT_ONCE = 2**13
 
 _MAX_NEWTON_STEPS = 200
 
@@ -89,8 +89,10 @@ class SubsequenceKernel:
     def counts(self, texts: Iterable[np.ndarray]) -> np.ndarray:
         """How often each hash of a subsequence occurs in some arrays of characters."""
         counts = np.zeros(2**_HASH_BITS, np.int32)
-        for _, hashes in (found for characters in texts for found in self.subsequences(characters)):
-            np.add.at(counts, hashes, np.int32(1))
+        step, overlap = _CHARACTERS_AT_ONCE, self.length + self.max_gap
+        for piece in (text[start : start + step + overlap] for text in texts for start in range(0, len(text), step)):
+            for _, hashes in self.subsequences(piece):
+                np.add.at(counts, hashes[:step], np.int32(1))
         return counts
 
     def _features(self, words: Sequence[str], first_word: int) -> SparseRows:
