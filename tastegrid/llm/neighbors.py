@@ -31,6 +31,9 @@ _REGION, _SHARD = ["length", "region"], ["length", "region", "part"]
 # So many sampled rows for each shard place the splits well enough.
 _SAMPLED_PER_SHARD = 64
 
+# A node with up to so many sampled rows is not split. For a large table, a region then has many shards.
+_LEAST_SPLIT = 16
+
 
 @dataclass(frozen=True)
 class VantageIndex:
@@ -145,8 +148,8 @@ def _fit_routers(rows: DataFrame, shard_rows: int, sample_values: int) -> dict[i
     size = min(count, _SAMPLED_PER_SHARD * count // shard_rows, sample_values // longest)
     lot = F.xxhash64("vec_id", F.lit("sample")) / 2.0**64 + 0.5
     sample = rows.where(lot <= 2 * size / count).orderBy(lot, "vec_id").limit(size).toArrow()["embedding"]
-    by_length = _by_length(sample.combine_chunks())
-    return {length: Router.fit(vectors, shard_rows * size / count) for length, _, vectors in by_length}
+    region_rows = max(shard_rows * size / count, _LEAST_SPLIT)
+    return {length: Router.fit(vectors, region_rows) for length, _, vectors in _by_length(sample.combine_chunks())}
 
 
 def _regions(routers: Broadcast, within: Column) -> Column:
