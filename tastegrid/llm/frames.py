@@ -6,7 +6,7 @@ from collections.abc import Callable, Collection, Iterator, Mapping
 from itertools import islice
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -43,11 +43,11 @@ def text_key(text: Column | str = "text") -> Column:
 
 
 def with_settings(frame: DataFrame, defaults: Mapping[str, str]) -> DataFrame:
-    """The same rows in a session of their own, which has the `defaults` wherever the caller's has no choice."""
+    """The same rows in a copy of their session, which has the `defaults` wherever the caller made no choice."""
     spark, view = frame.sparkSession, f"tastegrid_{uuid.uuid4().hex}"
-    session = spark.newSession()
-    for name, value in {**defaults, **spark.conf.getAll}.items() - session.conf.getAll.items():
-        session.conf.set(name, value)
+    session = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    for name, value in defaults.items():
+        session.conf.set(name, spark.conf.get(name, None) or value)
     frame.createGlobalTempView(view)
     try:
         return session.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
