@@ -33,7 +33,7 @@ def write_packages(
     Of equal payloads with at least `revisit_from_bytes`, that of the smallest page id is a response, and
     the others are revisits that refer to it. A null id counts as the largest, and the URL breaks ties. Null
     HTML is an empty payload. A repeated row is written again as the same record. Other columns are ignored,
-    and no rows make no package.
+    and no rows make no package. A page is never split, even if it alone exceeds `package_bytes`.
     """
     spark = pages.sparkSession
     uri, captured_at = storage.claim_folder(spark, folder), (captured_at or datetime.now(UTC)).astimezone(UTC)

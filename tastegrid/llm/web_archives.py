@@ -57,7 +57,8 @@ def locate_records(packages: DataFrame) -> DataFrame:
 def read_records(ranges: DataFrame) -> DataFrame:
     """Fetch located records: `record_id`, `record_type`, `url`, `date`, `original_id`, `page_id` and `payload`.
 
-    A revisit has an empty payload, and names the record that has it in `original_id`.
+    A revisit has an empty payload, and names the record that has it in `original_id`. A record of any length is
+    read whole, and must fit in one row.
     """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -81,7 +82,7 @@ def resolve_revisits(records: DataFrame, columns: Sequence[str] = ("payload",))
     """Give each revisit the `columns` of its original, and that record's page id as `refers_to`.
 
     They are null if the original is not among the `records`. To resolve only something derived from the
-    payloads, derive it first and name it here.
+    payloads, derive it first and name it here. A column `refers_to` is replaced, and no records give none.
     """
     records = materialize(records)
     is_revisit = F.col("record_type").eqNullSafe("revisit")

@@ -1,3 +1,5 @@
+"""Spelling variants. The words and their misspellings are made up."""
+
 from collections import Counter
 from itertools import product
 

@@ -1,6 +1,7 @@
 """ZIP-packaged web archives. The pages are made up, and some packages are damaged on purpose."""
 
 import gzip
+import http.client
 import io
 import json
 import zipfile
@@ -90,6 +91,22 @@ def test_odd_pages_come_back_with_their_full_payloads(spark, tmp_path):
             assert gzip.decompress(package.read("archive/data.warc.gz")).startswith(b"WARC/1.1\r\n")
 
 
+def test_range_reads_equal_extracting_each_package_and_walking_its_records(spark, tmp_path):
+    random = np.random.default_rng(23)
+    texts = [prose(random, size) for size in range(0, 60, 2)]
+    pages = table(spark, PAGES, [(n, f"http://example.org/{n}", random.choice(texts)) for n in range(200)])
+    found = read_records(locate_records(write_packages(pages, str(tmp_path), package_bytes=3_000)))
+
+    expected = []
+    for path in tmp_path.glob("*.wacz"):
+        with zipfile.ZipFile(path) as package, gzip.open(package.open("archive/data.warc.gz")) as archive:
+            while archive.readline():
+                head = http.client.parse_headers(archive)
+                block, _ = archive.read(int(head["Content-Length"])), archive.read(4)
+                expected.append((head["WARC-Target-URI"], head["WARC-Type"], block.partition(b"\r\n\r\n")[2]))
+    assert rows(found, "url", "record_type", "payload") == sorted(expected) and len(expected) == 200
+
+
 def test_no_pages_make_no_records(spark, tmp_path):
     packages = write_packages(table(spark, PAGES, []), str(tmp_path))
     assert resolve_revisits(read_records(locate_records(packages))).isEmpty()
