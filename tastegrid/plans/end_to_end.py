@@ -34,6 +34,7 @@ from tastegrid.sources import schemas
 from tastegrid.sources.merging import differing_keys
 from tastegrid.sources.tables import (
     DraftWriter,
+    Notes,
     Version,
     identity,
     input_path,
@@ -107,18 +108,18 @@ class RunSettings:
 
 @dataclass(frozen=True)
 class Table:
-    """A table that stages read. `identity` changes whenever its content does."""
+    """A table that stages read. `identity` changes whenever its content does. `path` is its stored version, if any."""
 
     rows: DataFrame
     identity: str
+    path: str | None
 
 
 @dataclass(frozen=True)
 class Stage(Table):
-    """A stage's table with the folder of its version, and whether this run found it up to date."""
+    """A stage's table, and whether this run found it up to date."""
 
     name: str
-    path: str
     reused: bool
 
 
@@ -200,12 +201,20 @@ def _mine_differences(base: Version, earlier: DataFrame, reviews: DataFrame, *wo
     return draft_rescored(base, changed, _mine(lookup_join(reviews, changed, "review_id", "semi"), *word_tables))
 
 
-def _open(spark: SparkSession, path: str, required: Sequence[str] = ()) -> Table:
-    return Table(read_table(spark, path, required), identity(spark, path))
+def _open(spark: SparkSession, path: str, required: Sequence[str]) -> Table:
+    return Table(read_table(spark, path, required), identity(spark, path), path=None)
 
 
 def _open_updates(spark: SparkSession, table: str) -> Table | None:
-    return _open(spark, table) if latest_version(spark, table) else None
+    version = latest_version(spark, table)
+    return version and Table(version.read(spark), version.identity, version.path)
+
+
+def _earlier_source(spark: SparkSession, notes: Notes) -> Version | None:
+    """The version that a stage was made from, if that and the updates that it had seen are both still stored."""
+    found = {role: version_at(spark, path) for role, path in notes["paths"].items() if path}
+    is_intact = all(version and version.identity == notes[role] for role, version in found.items())
+    return found["source"] if is_intact else None
 
 
 def _record(spark: SparkSession, table: str, notes: dict[str, Any]) -> None:
@@ -242,12 +251,13 @@ def _ensure_stage(
     if not reused:
         tables = [given.rows for given in (source, *others)]
         options |= {"updates": updates.rows} if updates else {}
-        earlier = version_at(spark, notes["source_path"]) if revise and notes.get("basis") == basis else None
+        earlier = _earlier_source(spark, notes) if revise and notes.get("basis") == basis else None
         with scratch_scope():
-            if earlier and earlier.identity == notes["source"]:
+            if earlier:
                 draft = revise(version, earlier.read(spark), *tables, **options)
             else:
                 draft = write(build(*tables, **options), table)
-            version = publish(spark, draft, recipe | ({"source_path": source.path} if revise else {}))
+        paths = {"source": source.path, "updates": updates and updates.path}
+        version = publish(spark, draft, recipe | {"paths": paths})
     rows = schemas.require_columns(version.read(spark), _STAGE_COLUMNS[name], table)
-    return Stage(rows, version.identity, name, version.path, reused)
+    return Stage(rows, version.identity, version.path, name, reused)

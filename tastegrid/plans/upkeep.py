@@ -1,13 +1,16 @@
 """Jobs that keep the business and review tables clean and current."""
 
 from collections.abc import Callable, Sequence
+from datetime import UTC, datetime
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tastegrid.operators import reviews as review_rules
 from tastegrid.operators.listings import upsert_listings
 from tastegrid.scale.copies import drop_copies
+from tastegrid.scale.joins import lookup_join
 from tastegrid.scale.scratch import materialize, materialize_counted, scratch_scope
 from tastegrid.sources import schemas
 from tastegrid.sources.business_csv import parse_feed
@@ -65,9 +68,19 @@ def ingest_feed(spark: SparkSession, feed: str, output: str) -> CheckedRows:
 
 @scratch_scope()
 def merge_feed(spark: SparkSession, feed: str, table: str) -> DataFrame:
-    """Upsert the feed's good lines into the stored business `table`. Repeating it changes no values."""
+    """Upsert the feed's good lines into the stored business `table`. Repeating it changes no values.
+
+    Only the listed businesses are written, each with its `origin` and the time `merged_at`.
+    In the result, the `origin` of all others is 'kept'.
+    """
     lines, businesses = read_table(spark, feed, schemas.FEED_COLUMNS), read_table(spark, table, schemas.BUSINESS_FIELDS)
-    return write_table(upsert_listings(businesses, good_listings(lines)), table)
+    version, listings = latest_version(spark, table) or write_version(businesses, table), good_listings(lines)
+    now = F.lit(datetime.now(UTC))
+    listed = lookup_join(version.read(spark), listings.select("business_id"), "business_id", "semi")
+    changed = materialize(upsert_listings(listed, listings).withColumn("merged_at", now))
+    merged = publish(spark, draft_merge(version, changed.select("business_id"), changed)).read(spark)
+    origin = F.when(F.col("merged_at") == now, F.col("origin")).otherwise("kept")
+    return merged.withColumn("origin", origin).drop("merged_at")
 
 
 def good_listings(lines: DataFrame) -> DataFrame:
