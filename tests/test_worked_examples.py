@@ -6,15 +6,19 @@ from datetime import date, timedelta
 import pyarrow.parquet as pq
 import pytest
 
+from tastegrid.operators.learning.effects import aspect_effects, review_opinions
 from tastegrid.operators.places.restaurants import requested_markets
+from tastegrid.operators.scoring.evaluation import evaluate_lists
+from tastegrid.operators.scoring.history import with_scores_at_the_time
 from tastegrid.queries import learning, places, recommendations, scoring, text, topics, upkeep
 from tastegrid.sources.schemas import STREAM_SCHEMAS
 from tastegrid.sources.tables import input_path
 from tests.awkward_rows import NEW_YEAR
-from tests.building import LEXICON, STOP_WORDS, TOPIC_TERMS, table
+from tests.building import LEXICON, RATINGS, STOP_WORDS, TOPIC_TERMS, table
 from tests.comparing import rows
 
 DECEMBER, FEBRUARY = NEW_YEAR - timedelta(days=1), NEW_YEAR + timedelta(days=31)
+DATED_RATINGS = f"{RATINGS}, posted_at timestamp"
 
 # A hundred restaurants without a cuisine make the spot a city.
 BUSINESSES = [
@@ -195,3 +199,43 @@ def test_cuisines_are_regular_expressions_whichever_way_they_are_matched(spark):
     requests = table(spark, "cuisine string, location string", [(cuisine, "here") for cuisine in [*matches, None]])
     expected = sorted((cuisine, "here", number) for cuisine, numbers in matches.items() for number in numbers)
     assert rows(requested_markets(requests, restaurants)) == expected
+
+
+def test_a_personal_list_ranks_a_liked_place_above_lists_by_average_and_by_popularity(spark):
+    # Ann only ever writes about food, and later likes two places, of which one is a candidate.
+    candidates = {"tasty": (5.0, 2.0, 5), "kind": (3.0, 5.0, 5), "busy": (1.0, 1.0, 6)}
+    sentences = [("ann", f"own{number}", "food", 3.0, DECEMBER) for number in range(5)]
+    for business, (food, service, raters) in candidates.items():
+        for aspect, score in (("food", food), ("service", service)):
+            sentences += [(f"rater{number}", business, aspect, score, DECEMBER) for number in range(raters)]
+    later = {"tasty": 5.0, "unheard of": 4.0, "kind": 3.0, "own0": 5.0}
+    sentences += [("ann", business, "food", score, FEBRUARY) for business, score in later.items()]
+
+    found = evaluate_lists(table(spark, DATED_RATINGS, [*sentences, ("newcomer", "kind", "food", 5.0, FEBRUARY)]))
+    ideal, ranks = 1 + 1 / math.log2(3), {"average": 2, "popular": 3, "preference": 1}
+    ndcg = {method: pytest.approx(1 / math.log2(rank + 1) / ideal) for method, rank in ranks.items()}
+    assert rows(found) == [(method, 1, 1, 3, 0.5, gain) for method, gain in ndcg.items()]
+
+
+def test_scores_at_the_time_revise_a_rating_and_ignore_the_same_instant(spark, fixed_partitions):
+    sentences = [("ann", "a", "food", 5.0, DECEMBER), ("bob", "a", "food", 2.0, DECEMBER)]
+    sentences += [("ann", "a", "food", 3.0, NEW_YEAR), ("ann", "a", "price", 1.0, NEW_YEAR)]
+    asked = [("a", DECEMBER), ("a", NEW_YEAR), ("a", FEBRUARY), ("a", None), ("A", FEBRUARY), (None, FEBRUARY)]
+    asking = table(spark, "id int, business_id string, at timestamp", [(n, *row) for n, row in enumerate(asked)])
+    found = with_scores_at_the_time(asking, table(spark, DATED_RATINGS, sentences), instant="at")
+    nothing = (0, None, None, None, None)
+    expected = [nothing, (2, 3.5, None, None, None), (2, 3.0, None, 1.0, None), nothing, nothing, nothing]
+    assert [row[3:] for row in rows(found)] == expected
+    assert with_scores_at_the_time(asking.limit(0), table(spark, DATED_RATINGS, []), instant="at").isEmpty()
+
+
+def test_an_effect_is_shrunk_and_an_unmentioned_aspect_has_none(spark):
+    # Two reviews lie 4 stars and 2 units of polarity apart, so the effect is 4 / (2 + 1).
+    schema = "review_id string, business_id string, stars int, aspect string, polarity double"
+    sentences = [("good", "a", 5, "food", 1.0), ("good", "a", 5, None, -1.0), ("bad", "b", 1, "food", -1.0)]
+    sentences += [("unrated", "a", 0, "food", 1.0), ("vague", "a", 1, None, 1.0), ("other", "gym", 1, "food", 1.0)]
+    cuisines = table(spark, "business_id string, cuisine string", [("a", "Thai"), ("b", "Thai"), ("b", "Pizza")])
+    pizza, thai = rows(aspect_effects(review_opinions(table(spark, schema, sentences)), cuisines))
+    assert pizza == pytest.approx(("Pizza", 1, 1, 0, 0, 0, 0, 0), abs=1e-7)
+    assert thai == pytest.approx(("Thai", 2, 3, 4 / 3, 0, 0, 0, 2 / 3))
+    assert aspect_effects(review_opinions(table(spark, schema, [])), cuisines).isEmpty()
