@@ -6,6 +6,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from tokenizers import Tokenizer, normalizers
 
 from tastegrid.llm import queries, tokenizing
 from tastegrid.llm.addressable_codes import AddressableCode, best_widths, encode
@@ -52,6 +53,18 @@ def test_the_encoder_equals_the_tokenizer_even_when_it_must_forget(spark, monkey
         assert [run.tolist() for run in runs] == plain_ids(batch, name)
 
 
+@pytest.mark.parametrize("change", ["phrase", "normalizer"])
+def test_a_tokenizer_of_an_unknown_kind_sees_whole_texts(spark, tmp_path, change):
+    tokenizer, texts = Tokenizer.from_file(tokenizer_path(queries.TOKENIZER)), ["We love new york, and new things"]
+    if change == "phrase":
+        tokenizer.add_tokens(["new york"])
+    else:
+        tokenizer.normalizer = normalizers.Sequence([normalizers.Lowercase(), normalizers.Replace("new york", "nyc")])
+    tokenizer.save(path := f"{tmp_path}/changed.json")
+    (encoded,) = Encoder(spark, path, queries.END_ID).encode(pa.array(texts))
+    assert [encoded.ids.tolist()] == plain_ids(texts, path) != plain_ids(texts)
+
+
 def test_odd_rows_survive_the_files_and_any_token_can_be_fetched(spark, encoder, fixed_partitions, tmp_path):
     random, folder = np.random.default_rng(8), f"{tmp_path}/token store"
     corpus = [*ODD_DOCUMENTS, *((int(number), prose(random, 50)) for number in random.permutation(40))]
