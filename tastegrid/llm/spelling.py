@@ -23,6 +23,9 @@ LETTERS = r"[A-Za-zÀ-ÿ]"
 
 MIN_LETTERS, MIN_COUNT, DOMINANCE = 6, 5, 5
 
+# A group of no more words is not halved, however long they are. That would only copy them over and over.
+_FEW_WORDS = 16
+
 
 def word_occurrences(documents: DataFrame, min_letters: int = MIN_LETTERS, letters: str = LETTERS) -> DataFrame:
     """A row of `doc_id` and `word` for each maximal run of `min_letters` or more in a whole `text`.
@@ -60,19 +63,9 @@ class SpellingVariants:
 
         A word has no more of them than its places times twice the alphabet.
         """
-
-        def search(shard: pa.Table) -> pa.Table:
-            words = shard["word"].combine_chunks().dictionary_encode()
-            numbers, asks = words.indices.to_numpy(), shard["asks"].to_numpy()
-            windows = (shard[end].to_numpy()[asks] for end in ("low", "high"))
-            pairs = VocabularyIndex(words.dictionary.to_pylist()).near_pairs(numbers[asks], *windows)
-            entries = shard.select(["word", "n"]).take(np.unique(numbers, return_index=True)[1])
-            columns = [column for end in pairs for column in entries.take(end).columns]
-            return pa.table(columns, names=["word", "n", "other", "other_n"])
-
         postings = self.postings()
         shards = postings.repartition(shuffle_partitions(postings), "shard").groupBy("shard")
-        return shards.applyInArrow(search, "word string, n long, other string, other_n long")
+        return shards.applyInArrow(_search_shard, "word string, n long, other string, other_n long")
 
     def groups(self, dominance: float = DOMINANCE) -> DataFrame:
         """Each `word` with its `form`, `root`, count `n`, number of near words `n_near`, and its form's `form_n`.
@@ -98,7 +91,7 @@ class SpellingVariants:
         return rooted.select("word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")
 
     def postings(self) -> DataFrame:
-        """Each `word` in every `shard` that indexes it, and whether it `asks` there for edits from `low` to `high`.
+        """Each `word` in every `group` of every `shard`, and whether it `asks` there for edits from `low` to `high`.
 
         A window of one place cannot be halved, but leaves only two letters free, so the alphabet bounds its group.
         """
@@ -106,7 +99,8 @@ class SpellingVariants:
         pending = _halved(self.vocabulary.select("*", length).selectExpr("*", "0 AS low", "length + 1 AS high"))
         settled, letters = pending.limit(0), 4 * self._letters
         while True:
-            sizes = pending.where("high - low > 1").groupBy("group").agg(F.sum(_letters()).alias("letters"))
+            groups = pending.where("high - low > 1").groupBy("group")
+            sizes = groups.agg(F.when(F.count("*") > _FEW_WORDS, F.sum(_letters())).alias("letters"))
             large = sizes.where(F.col("letters") > self._shard_letters)
             large, found = materialize_measured(large, letters=F.sum("letters"))
             if not found["letters"]:
@@ -116,7 +110,7 @@ class SpellingVariants:
             pending = materialize(_halved(key.join(pending, large, "semi")))
         shard = F.pmod("group", F.lit(max(1, math.ceil(letters / self._shard_letters)))).alias("shard")
         asks = (F.length("word") == F.col("length")).alias("asks")
-        return settled.unionByName(pending).select(shard, "word", "n", asks, "low", "high")
+        return settled.unionByName(pending).select(shard, "group", "word", "n", asks, "low", "high")
 
 
 def _letters() -> Column:
@@ -132,6 +126,21 @@ def _halved(postings: DataFrame) -> DataFrame:
     return halves.withColumn("group", F.xxhash64("length", "low", "high", *outside))
 
 
+def _search_shard(shard: pa.Table) -> pa.Table:
+    """The near pairs that a shard's postings ask for. A word that is alone in its group needs no search there."""
+    _, groups, sizes = np.unique(shard["group"], return_inverse=True, return_counts=True)
+    shard = shard.filter(sizes[groups] > 1)
+    words = shard["word"].combine_chunks().dictionary_encode()
+    numbers, asks = words.indices.to_numpy(), shard["asks"].to_numpy()
+    pairs = np.zeros((2, 0), int)
+    if asks.any():
+        windows = (shard[end].to_numpy()[asks] for end in ("low", "high"))
+        pairs = VocabularyIndex(words.dictionary.to_pylist()).near_pairs(numbers[asks], *windows)
+    entries = shard.select(["word", "n"]).take(np.unique(numbers, return_index=True)[1])
+    columns = [column for end in pairs for column in entries.take(end).columns]
+    return pa.table(columns, names=["word", "n", "other", "other_n"])
+
+
 def _roots(links: DataFrame) -> DataFrame:
     """Follow each `word`'s `root` to the last by pointer jumping. Counts multiply along a chain, so it is short."""
     while True:

@@ -71,8 +71,8 @@ def test_words_that_all_share_a_half_are_spread_over_shards(spark, as_if_huge):
 def test_words_are_whole_runs_with_only_ascii_lower_cased(spark):
     found = word_occurrences(documents(spark, [(1, "ÉCOLES, écoles-SCHOOL's 12fourteen"), *ODD_DOCUMENTS]))
     assert rows(found.where("doc_id = 1"), "word") == [("fourteen",), ("school",), ("Écoles",), ("écoles",)]
-    very_long = SpellingVariants(found.where("doc_id > 9000"), min_letters=100, min_count=1).groups()
-    assert rows(very_long, "word", "n_near") == [("long" * 20_000, 0)]
+    very_long = SpellingVariants(found.where("doc_id > 9000"), min_letters=100, min_count=1, shard_letters=1_000)
+    assert very_long.postings().count() == 4 and rows(very_long.groups(), "word", "n_near") == [("long" * 20_000, 0)]
 
 
 def test_no_documents_have_no_variants(spark):
