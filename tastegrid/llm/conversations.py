@@ -102,10 +102,10 @@ class ConversationRepair:
 
     def _plan_whole(self, rows: DataFrame) -> DataFrame:
         """The `moves` for conversations that are one segment each."""
-        alone = {"segment": F.lit(0).cast("long"), "closes": F.lit(True), "seen_before": F.lit(False)}
-        segments = self._with_moves(_assembled(rows.withColumns(alone)), F.lit(START), F.lit(0))
-        nothing = F.lit(None).cast(segments.schema["marks"].dataType.elementType)
-        return segments.withColumns({"previous": nothing, "first_turn": F.lit(0).cast("long")})
+        whole = _assembled(rows.withColumn("seen_before", F.lit(False)), ["conversation"], closes=F.lit(True))
+        nothing, zero = F.lit(None).cast(whole.schema["marks"].dataType.elementType), F.lit(0).cast("long")
+        alone = {"segment": zero, "previous": nothing, "first_turn": zero}
+        return self._with_moves(whole, F.lit(START), F.lit(0)).withColumns(alone)
 
     def _plan_segments(self, rows: DataFrame) -> DataFrame:
         """The `moves` for cut conversations, with the `previous` row of each segment and its first new turn."""
@@ -121,7 +121,7 @@ class ConversationRepair:
             finals = [[tables.value.trace(row, state, vector)[1] for state in STATES] for row, vector in given]
             return pa.array(finals, pa.list_(pa.int32()))
 
-        segments = materialize(_assembled(rows))
+        segments = materialize(_assembled(rows, [*_SEGMENT, "closes"], F.col("closes")).drop("closes"))
         outline = segments.select(*_SEGMENT, "symbols", F.element_at("marks", -1).alias("last"))
         outline = _chained(outline, vector_map("symbols"), "vector", F.desc("segment"), first=0)
         outline = _chained(outline, state_map("symbols", "vector"), "state", F.asc("segment"), first=START)
@@ -170,9 +170,9 @@ def _cut(rows: DataFrame, segment_bytes: int) -> DataFrame:
     )
 
 
-def _assembled(rows: DataFrame) -> DataFrame:
-    """A row per segment: its ordered `rows` with their faults, and their `marks` and `symbols`."""
-    occurrence = F.row_number().over(Window.partitionBy(*_SEGMENT, "role", "text").orderBy("turn"))
+def _assembled(rows: DataFrame, key: list[str], closes: Column) -> DataFrame:
+    """A row per segment's `key`: its ordered `rows` with their faults, and their `marks` and `symbols`."""
+    occurrence = F.row_number().over(Window.partitionBy(*key, "role", "text").orderBy("turn"))
     last_character = F.right(F.rtrim("text", F.lit(_WHITE_SPACE)), F.lit(1))
     fault = (
         F.when(last_character == "", "blank")
@@ -190,13 +190,12 @@ def _assembled(rows: DataFrame) -> DataFrame:
 
     symbols = F.transform("rows", symbol)
     return (
-        rows.repartition(*_SEGMENT)
+        rows.repartition(*key)
         .withColumn("occurrence", occurrence)
-        .groupBy(*_SEGMENT, "closes")
+        .groupBy(*key)
         .agg(F.sort_array(F.collect_list(F.struct(*_ORDER, "occurrence", fault.alias("fault")))).alias("rows"))
         .withColumn("marks", F.transform("rows", mark))
-        .withColumn("symbols", F.when(F.col("closes"), F.array_append(symbols, END)).otherwise(symbols))
-        .drop("closes")
+        .withColumn("symbols", F.when(closes, F.array_append(symbols, END)).otherwise(symbols))
     )
 
 
