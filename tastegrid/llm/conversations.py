@@ -22,6 +22,7 @@ from pyspark.sql.types import StructType
 from tastegrid.llm.frames import map_rows, text_key
 from tastegrid.llm.repair_tables import END, INITIALS, START, STATES, TRUNCATED, UNUSABLE, BlockTables, EditCosts
 from tastegrid.scale.joins import JoinKey, lookup_join
+from tastegrid.scale.ranking import with_unique_id
 from tastegrid.scale.running import with_total_before
 from tastegrid.scale.scratch import materialize, materialize_counted
 
@@ -31,7 +32,10 @@ SENTENCE_ENDS = (".", "!", "?")
 
 _WHITE_SPACE = " \t\n\x0b\x0c\r"
 _COUNTS = ("gaps", *FAULTS, "illegal", "cost")
-_SEGMENT, _ORDER = ("conversation", "segment"), ("turn", "role", "text")
+_SEGMENT = ("conversation", "segment")
+
+# Rows of one turn that agree in so many characters are ordered by a hash, which keeps every sort key short.
+_COMPARED_CHARACTERS = 256
 
 # A turn weighs so much beside its role and text, which bounds the turns of a segment too.
 _TURN_BYTES = 256
@@ -45,9 +49,9 @@ class ConversationRepair:
     does not end like a sentence. Blank rows and duplicates must go. Of equally cheap repairs, that one is chosen
     whose edits come first in the alphabet.
 
-    Rows are ordered by turn with nulls first, then by role and text. So a repeated row is a duplicate. A null role or
-    text is empty, and the rows without a `conv_id` are one conversation. Texts and conversations may have any length.
-    Other columns are ignored, and no rows give empty results.
+    Rows are ordered by turn with nulls first, then by how role and text begin, then by a hash of both. So a repeated
+    row is a duplicate. A null role or text is empty, and the rows without a `conv_id` are one conversation. Texts and
+    conversations may have any length. Other columns are ignored, and no rows give empty results.
     """
 
     def __init__(self, turns: DataFrame, costs: EditCosts = EditCosts(), segment_bytes: int = 2**20) -> None:
@@ -156,9 +160,16 @@ def _weight() -> Column:
     return F.octet_length("text").cast("long") + F.octet_length("role") + _TURN_BYTES
 
 
+def _place() -> Column:
+    role, text = (F.left(name, F.lit(_COMPARED_CHARACTERS)).alias(name) for name in ("role", "text"))
+    return F.struct("turn", role, text, F.xxhash64("role", "text").alias("hash"))
+
+
 def _cut(rows: DataFrame, segment_bytes: int) -> DataFrame:
     """Add each row's `segment`, whether that `closes` the conversation, and whether an earlier one has its like."""
-    placed = with_total_before(rows, "before", _weight(), _ORDER, within=["conversation"])
+    # The id lets a crowd of equal rows spread over tasks.
+    numbered = with_unique_id(rows, "id").withColumn("place", _place())
+    placed = with_total_before(numbered, "before", _weight(), order=["place", "id"], within=["conversation"])
     saying = F.struct(text_key("role").alias("role"), text_key("text").alias("text")).alias("saying")
     placed = materialize(placed.select(*rows.columns, F.expr(f"before div {segment_bytes} AS segment"), saying))
     firsts = placed.groupBy("conversation", "saying").agg(F.min("segment").alias("first"))
@@ -188,12 +199,12 @@ def _assembled(rows: DataFrame, key: list[str], closes: Column) -> DataFrame:
         usable = F.when(row["fault"].isNull(), place).when(row["fault"] == "truncated", place + TRUNCATED)
         return usable.otherwise(UNUSABLE)
 
-    symbols = F.transform("rows", symbol)
+    row, symbols = F.struct("turn", "role", "text", fault.alias("fault")).alias("row"), F.transform("rows", symbol)
     return (
         rows.repartition(*key)
         .withColumn("occurrence", occurrence)
         .groupBy(*key)
-        .agg(F.sort_array(F.collect_list(F.struct(*_ORDER, "occurrence", fault.alias("fault")))).alias("rows"))
+        .agg(F.sort_array(F.collect_list(F.struct(_place(), "occurrence", row)))["row"].alias("rows"))
         .withColumn("marks", F.transform("rows", mark))
         .withColumn("symbols", F.when(closes, F.array_append(symbols, END)).otherwise(symbols))
     )

@@ -8,10 +8,12 @@ import pytest
 
 from tastegrid.llm.conversations import ConversationRepair
 from tastegrid.llm.repair_tables import END, START, TRUNCATED, UNUSABLE, BlockTables, EditCosts
+from tastegrid.sources.tables import read_input
 from tests.building import table
 from tests.comparing import rows
 from tests.llm.corpus import in_order, with_clashing_columns
 from tests.llm.plain_repair import cheapest, repair_all
+from tests.observing import executed_plans
 
 TURNS = "conv_id long, turn long, role string, text string"
 
@@ -71,6 +73,19 @@ def test_no_segment_holds_much_of_a_huge_conversation(spark, as_if_huge):
     assert rows(repair.report(), "duplicate", "audit") == [(999, "K" * 2000 + "D" * 1000)]
 
 
+def test_long_texts_of_one_turn_keep_their_order_when_the_conversation_is_cut(spark):
+    tied = table(spark, TURNS, [(0, None, "user", f"{'so ' * 200}{number % 12}.") for number in range(30)])
+    whole, cut = (rows(ConversationRepair(tied, segment_bytes=size).report()) for size in (2**20, 2_000))
+    assert whole == cut and whole[0][3] == 18
+
+
+def test_a_text_is_shuffled_once_for_its_repair(spark, tiny_dir):
+    repaired = ConversationRepair(read_input(spark, tiny_dir, "conversations")).repaired()
+    with executed_plans(spark) as plans:
+        assert repaired.collect()
+    assert plans.text.partition("Initial Plan")[0].count("Exchange") == 1
+
+
 def test_no_turns_need_no_repair(spark):
     repair = ConversationRepair(table(spark, TURNS, []))
     assert repair.report().isEmpty() and repair.repaired().isEmpty()
