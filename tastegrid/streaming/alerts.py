@@ -38,7 +38,6 @@ _NEVER_BEFORE, _NEVER_AFTER = -(2**63), 2**63 - 1
 _SUMMARY = {"complaints": "sum", "earliest": "min", "latest": "max"}
 _NO_COMPLAINTS = (0, _NEVER_AFTER, _NEVER_BEFORE)
 _DELTA = "slot bigint, previous bigint, users bigint, complaints bigint, earliest bigint, latest bigint"
-_TIMELINE = "slots array<array<bigint>>, tags array<array<bigint>>"
 _ALERT = "first_at {0}, last_at {0}, complaint_count bigint, user_count bigint"
 
 
@@ -67,13 +66,13 @@ class ComplaintAlerts(StreamJob):
         summary = {"complaints": F.lit(1).cast("bigint"), "earliest": instant, "latest": instant}
         slotted = complaints.withColumns({"slot": time_slot(F.col("posted_at"), self.max_gap), **summary})
         slots = condensed(slotted, [*user, "slot"], _SUMMARY)
-        deltas = with_keyed_state(slots, user, _retag, "slots array<bigint>", _DELTA)
+        deltas = with_keyed_state(slots, user, _retag, _DELTA)
         first = append_to_files(deltas, relayed, self.checkpoint.within("users"), interval)
 
         arriving = read_stream(self.spark, relayed, f"business_id string, aspect string, {_DELTA}")
         arriving = condensed(arriving, [*_SUBJECT, "slot", "previous"], {"users": "sum", **_SUMMARY})
         revise = partial(_revise_alerts, microseconds(self.max_gap), self.min_complaints)
-        changes = with_keyed_state(arriving, _SUBJECT, revise, _TIMELINE, _ALERT.format("bigint"), mode="update")
+        changes = with_keyed_state(arriving, _SUBJECT, revise, _ALERT.format("bigint"), mode="update")
         changes = changes.withColumns({name: F.timestamp_micros(name) for name in ("first_at", "last_at")})
         absorbed, checkpoint = F.col("complaint_count") == 0, self.checkpoint.within("subjects")
         return Relay(first, write_to_table(changes, self.alerts, checkpoint, interval or "0 seconds", removed=absorbed))
@@ -91,9 +90,9 @@ def _by_slot(summaries: Iterable[list]) -> dict[int, tuple[int, int, int]]:
     return slots
 
 
-def _retag(state: tuple | None, arrived: list[list]) -> tuple[tuple, list[tuple]]:
+def _retag(state: list[int] | None, arrived: list[list]) -> tuple[list[int], list[tuple]]:
     """A user's new complaints, and the tags that their slots add and take away."""
-    known, new = state[0] if state else [], _by_slot(arrived)
+    known, new = state or [], _by_slot(arrived)
     slots = sorted({*known, *new})
     before, after = (set(pairwise([_NEVER_BEFORE, *some])) for some in (known, slots))
     deltas = [(slot, previous, -1, *_NO_COMPLAINTS) for previous, slot in before - after]
@@ -101,10 +100,10 @@ def _retag(state: tuple | None, arrived: list[list]) -> tuple[tuple, list[tuple]
         is_added = (previous, slot) not in before
         if is_added or slot in new:
             deltas.append((slot, previous, int(is_added), *new.get(slot, _NO_COMPLAINTS)))
-    return (slots,), deltas
+    return slots, deltas
 
 
-def _revise_alerts(gap: int, least: int, state: tuple | None, arrived: list[list]) -> tuple[tuple, list[tuple]]:
+def _revise_alerts(gap: int, least: int, state: list | None, arrived: list[list]) -> tuple[tuple, list[tuple]]:
     """A subject's alerts that are new or have grown, and without complaints those that another has absorbed."""
     known_slots, known_tags = state or ([], [])
     tags = Counter({(slot, previous): users for slot, previous, users in known_tags})

@@ -56,7 +56,7 @@ class ReviewTotals(StreamJob):
         versions = _versions(changes, ranking, F.when(~F.col("deleted"), F.col("business_id")))
         versions = condensed(versions, ["review_id"], dict.fromkeys(_Version._fields, "last"), order=_RANKING)
         versions = versions.union(read_stream(self.spark, initial.path, f"review_id string, {_VERSION}"))
-        deltas = with_keyed_state(versions, ["review_id"], _replace, _VERSION, f"business_id string, {_COUNTS}")
+        deltas = with_keyed_state(versions, ["review_id"], _replace, f"business_id string, {_COUNTS}")
         sums = (F.sum(name).alias(name) for name in deltas.drop("review_id", "business_id").columns)
         totals = deltas.groupBy("business_id").agg(*sums)
         return write_to_table(totals, self.totals, self.checkpoint, interval, removed=F.col("review_count") == 0)
@@ -72,8 +72,8 @@ def _versions(rows: DataFrame, ranking: list[Column], business_id: Column) -> Da
     return rows.select("review_id", version.alias("version")).select("review_id", "version.*")
 
 
-def _replace(state: tuple | None, arrived: list[list]) -> tuple[tuple, list[tuple]]:
+def _replace(state: list | None, arrived: list[list]) -> tuple[_Version, list[tuple]]:
     known = [_Version(*state)] if state else []
     winner = max([*known, *map(_Version._make, arrived)], key=lambda version: version[: len(_RANKING)])
     deltas = [] if winner in known else [winner.counts(1), *(version.counts(-1) for version in known)]
-    return tuple(winner), [delta for delta in deltas if delta[0] is not None]
+    return winner, [delta for delta in deltas if delta[0] is not None]

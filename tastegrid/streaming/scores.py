@@ -17,8 +17,8 @@ from tastegrid.streaming.batch_table import BatchTable
 from tastegrid.streaming.sinks import for_each_batch, write_to_table
 from tastegrid.streaming.state import condensed, with_keyed_state
 
-_RATING = ["user_id", "business_id", "aspect"]
-_REVISION = "old_count bigint, old_sum double, count bigint, sum double, posted_at bigint"
+_PAIR = ["user_id", "business_id"]
+_REVISION = "aspect string, old_count bigint, old_sum double, count bigint, sum double, posted_at bigint"
 
 
 class BusinessScores(StreamJob):
@@ -42,10 +42,10 @@ class BusinessScores(StreamJob):
 
     def start(self, scored_sentences: DataFrame, interval: str | None = None) -> StreamingQuery:
         sentences = rated_sentences(scored_sentences, dated=True).selectExpr(
-            *_RATING, "1L AS count", "score AS sum", "unix_micros(posted_at) AS posted_at"
+            *_PAIR, "aspect", "1L AS count", "score AS sum", "unix_micros(posted_at) AS posted_at"
         )
-        added = condensed(sentences, _RATING, {"count": "sum", "sum": "sum", "posted_at": "max"})
-        revisions = with_keyed_state(added, _RATING, _revise_rating, "count bigint, sum double", _REVISION)
+        added = condensed(sentences, [*_PAIR, "aspect"], {"count": "sum", "sum": "sum", "posted_at": "max"})
+        revisions = with_keyed_state(added, _PAIR, _revise_ratings, _REVISION)
         moved = exact_rating(F.col("sum"), F.col("count")) - exact_rating(F.col("old_sum"), F.col("old_count"))
         raters = F.count_if(F.col("old_count") == 0)
         scores = revisions.groupBy(*self.scores.key).agg(
@@ -60,10 +60,14 @@ class BusinessScores(StreamJob):
         return self.scores.read()
 
 
-def _revise_rating(state: tuple | None, arrived: list[list]) -> tuple[tuple, list[tuple]]:
-    (old_count, old_sum), (counts, sums, instants) = state or (0, 0.0), zip(*arrived, strict=True)
-    revised = old_count + sum(counts), old_sum + sum(sums)
-    return revised, [(old_count, old_sum, *revised, max(instants))]
+def _revise_ratings(state: dict | None, arrived: list[list]) -> tuple[dict, list[tuple]]:
+    """The state is the count and sum of one user's sentence scores on each aspect of one business."""
+    ratings, revisions = state or {}, []
+    for aspect, count, total, posted_at in arrived:
+        old_count, old_sum = ratings.get(aspect, (0, 0.0))
+        ratings[aspect] = old_count + count, old_sum + total
+        revisions.append((aspect, old_count, old_sum, *ratings[aspect], posted_at))
+    return ratings, revisions
 
 
 class RollingCuisineScores(StreamJob):

@@ -1,16 +1,20 @@
 """Keyed state in Spark's state store, of which a batch reads and writes only its own keys."""
 
+import json
 from collections.abc import Callable, Iterator, Mapping, Sequence
+from typing import Any
 
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
 # From a key's state, or None, and the other columns of its new rows, to its new state and the rows to pass on.
-Step = Callable[[tuple | None, list[list]], tuple[tuple, list[tuple]]]
+# All of these must be expressible as JSON.
+Step = Callable[[Any, list[list]], tuple[Any, list[tuple]]]
 
 
 def condensed(
@@ -33,17 +37,26 @@ def condensed(
     return stream.select(*columns).mapInArrow(condense, stream.select(*columns).schema.toNullable())
 
 
-def with_keyed_state(
-    stream: DataFrame, key: Sequence[str], step: Step, state_schema: str, output_schema: str, mode: str = "append"
-) -> DataFrame:
-    """The `key` with each row that `step` passes on. Columns that may be null must be strings."""
-    schema = StructType([*stream.select(*key).schema, *StructType.fromDDL(output_schema)])
+def with_keyed_state(stream: DataFrame, key: Sequence[str], step: Step, output: str, mode: str = "append") -> DataFrame:
+    """The `key` with each row that `step` passes on, whose columns `output` declares.
+
+    Spark makes a pandas series of every column for every key, which costs far more than the step. So keys, rows
+    and results each cross as one column of JSON.
+    """
+    schema = StructType([*stream.select(*key).schema, *StructType.fromDDL(output)])
 
-    def advance(values: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        arrived = [row[len(values) :] for frame in frames for row in frame.to_numpy(object).tolist()]
-        new_state, rows = step(state.getOption, arrived)
-        state.update(new_state)
+    def advance(packed_key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        arrived = [list(json.loads(row).values()) for frame in frames for row in frame["row"]]
+        new_state, rows = step(json.loads(*state.get) if state.exists else None, arrived)
+        state.update((json.dumps(new_state),))
         if rows:
-            yield pd.DataFrame([(*values, *row) for row in rows], columns=schema.names)
+            values = json.loads(*packed_key).values()
+            named = [dict(zip(schema.names, (*values, *row), strict=True)) for row in rows]
+            yield pd.DataFrame({"rows": [json.dumps(named)]})
+
+    def packed(columns: Sequence[str]) -> Column:
+        return F.to_json(F.struct(*columns), {"ignoreNullFields": "false"})
 
-    return stream.groupBy(*key).applyInPandasWithState(advance, schema, state_schema, mode, GroupStateTimeout.NoTimeout)
+    keyed = stream.select(packed(key).alias("key"), packed(stream.drop(*key).columns).alias("row")).groupBy("key")
+    results = keyed.applyInPandasWithState(advance, "rows string", "state string", mode, GroupStateTimeout.NoTimeout)
+    return results.select(F.inline(F.from_json("rows", ArrayType(schema), {"mode": "FAILFAST"})))

@@ -81,6 +81,7 @@ def test_an_update_mines_and_reads_only_what_it_touches(spark, tiny_dir, tmp_pat
     restaurants, selected, *_ = run_end_to_end(spark, RunInputs.in_folder(tiny_dir), run)
     (edited, business), (deleted, _) = rows(selected.rows, "review_id", "business_id")[:2]
 
+    # Made-up changes, and further down a made-up listing.
     changes = [(1, edited, 1, "Good pizza."), (2, deleted, 1, None), (3, "new", 1, "Slow waiter.")]
     with executed_plans(spark) as plans:
         update_run(spark, run, changes=store_changes(spark, f"{tmp_path}/changes", *changes, business=business))
