@@ -1,7 +1,5 @@
 """Review counts and mean stars per business, kept right under edits and deletions in any order."""
 
-from typing import NamedTuple
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -12,26 +10,13 @@ from tastegrid.streaming.base import StreamJob
 from tastegrid.streaming.batch_table import BatchTable
 from tastegrid.streaming.sinks import write_to_table
 from tastegrid.streaming.sources import read_stream
-from tastegrid.streaming.state import condensed, with_keyed_state
+from tastegrid.streaming.state import with_previous
 
+# Versions rank by their first three fields. A deleted one has no business, and 0 stars stand for none.
 _VERSION = "is_change int, changed_at bigint, change_id bigint, business_id string, stars int"
-_RANKING = ("is_change", "changed_at", "change_id")
 _COUNTS = "review_count bigint, changed_count bigint, star_count bigint, star_sum bigint"
 
 
-class _Version(NamedTuple):
-    """One version of a review. A deleted one has no business, and 0 stars stand for none."""
-
-    is_change: int
-    changed_at: int
-    change_id: int
-    business_id: str | None
-    stars: int
-
-    def counts(self, sign: int) -> tuple:
-        return self.business_id, sign, sign * self.is_change, sign * bool(self.stars), sign * self.stars
-
-
 class ReviewTotals(StreamJob):
     """Each batch takes the replaced versions of its reviews out of the totals and puts the new ones in.
 
@@ -49,16 +34,27 @@ class ReviewTotals(StreamJob):
     def start(self, changes: DataFrame, initial_reviews: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Follow the stream of `changes`. The `initial_reviews` are stored on the first start, for its first batch."""
         table = f"{self.output}/initial_reviews"
-        unchanged = _versions(initial_reviews, [F.lit(0)] * len(_RANKING), F.col("business_id"))
+        ranking = [F.lit(1), F.unix_micros("changed_at"), F.col("change_id")]
+        unchanged = _versions(initial_reviews, [F.lit(0)] * len(ranking), F.col("business_id"))
         initial = latest_version(self.spark, table) or write_version(unchanged.distinct(), table)
 
-        ranking = [F.lit(1), F.unix_micros("changed_at"), F.col("change_id")]
         versions = _versions(changes, ranking, F.when(~F.col("deleted"), F.col("business_id")))
-        versions = condensed(versions, ["review_id"], dict.fromkeys(_Version._fields, "last"), order=_RANKING)
         versions = versions.union(read_stream(self.spark, initial.path, f"review_id string, {_VERSION}"))
-        deltas = with_keyed_state(versions, ["review_id"], _replace, f"business_id string, {_COUNTS}")
-        sums = (F.sum(name).alias(name) for name in deltas.drop("review_id", "business_id").columns)
-        totals = deltas.groupBy("business_id").agg(*sums)
+        winner = F.max(F.struct(*versions.drop("review_id").columns))
+        winners = versions.groupBy("review_id").agg(winner.alias("winner")).select("review_id", "winner.*")
+        deltas = (
+            with_previous(winners, ["review_id"])
+            .where("old IS DISTINCT FROM new")
+            .selectExpr("stack(2, -1, old, 1, new) AS (sign, version)")
+            .select("sign", "version.*")
+            .where("business_id IS NOT NULL")
+        )
+        totals = deltas.groupBy("business_id").agg(
+            F.expr("sum(sign) AS review_count"),
+            F.expr("sum(sign * is_change) AS changed_count"),
+            F.expr("sum(if(stars > 0, sign, 0)) AS star_count"),
+            F.expr("sum(sign * stars) AS star_sum"),
+        )
         return write_to_table(totals, self.totals, self.checkpoint, interval, removed=F.col("review_count") == 0)
 
     def read(self) -> DataFrame:
@@ -70,10 +66,3 @@ class ReviewTotals(StreamJob):
 def _versions(rows: DataFrame, ranking: list[Column], business_id: Column) -> DataFrame:
     version = F.struct(*ranking, business_id, F.zeroifnull(if_on_scale(F.col("stars")))).cast(f"struct<{_VERSION}>")
     return rows.select("review_id", version.alias("version")).select("review_id", "version.*")
-
-
-def _replace(state: list | None, arrived: list[list]) -> tuple[_Version, list[tuple]]:
-    known = [_Version(*state)] if state else []
-    winner = max([*known, *map(_Version._make, arrived)], key=lambda version: version[: len(_RANKING)])
-    deltas = [] if winner in known else [winner.counts(1), *(version.counts(-1) for version in known)]
-    return winner, [delta for delta in deltas if delta[0] is not None]

@@ -15,10 +15,9 @@ from tastegrid.scale.scratch import materialize
 from tastegrid.streaming.base import StreamJob
 from tastegrid.streaming.batch_table import BatchTable
 from tastegrid.streaming.sinks import for_each_batch, write_to_table
-from tastegrid.streaming.state import condensed, with_keyed_state
+from tastegrid.streaming.state import with_previous
 
-_PAIR = ["user_id", "business_id"]
-_REVISION = "aspect string, old_count bigint, old_sum double, count bigint, sum double, posted_at bigint"
+_RATING = ["user_id", "business_id", "aspect"]
 
 
 class BusinessScores(StreamJob):
@@ -41,18 +40,20 @@ class BusinessScores(StreamJob):
         )
 
     def start(self, scored_sentences: DataFrame, interval: str | None = None) -> StreamingQuery:
-        sentences = rated_sentences(scored_sentences, dated=True).selectExpr(
-            *_PAIR, "aspect", "1L AS count", "score AS sum", "unix_micros(posted_at) AS posted_at"
+        ratings = (
+            rated_sentences(scored_sentences, dated=True)
+            .groupBy(*_RATING)
+            .agg(F.count("*").alias("count"), F.sum("score").alias("sum"), F.max("posted_at").alias("posted_at"))
         )
-        added = condensed(sentences, [*_PAIR, "aspect"], {"count": "sum", "sum": "sum", "posted_at": "max"})
-        revisions = with_keyed_state(added, _PAIR, _revise_ratings, _REVISION)
-        moved = exact_rating(F.col("sum"), F.col("count")) - exact_rating(F.col("old_sum"), F.col("old_count"))
-        raters = F.count_if(F.col("old_count") == 0)
+        old, new = (
+            exact_rating(F.zeroifnull(f"{side}.sum"), F.zeroifnull(f"{side}.count")) for side in ("old", "new")
+        )
+        revisions, raters = with_previous(ratings, _RATING), F.count_if(F.col("old").isNull())
         scores = revisions.groupBy(*self.scores.key).agg(
             raters.alias("rater_count"),
-            F.sum(F.col("count") - F.col("old_count")).alias("sentence_count"),
-            (F.sum(moved).cast("double") / raters).alias("score"),
-            F.timestamp_micros(F.max("posted_at")).alias("last_posted_at"),
+            F.sum(F.col("new.count") - F.zeroifnull("old.count")).alias("sentence_count"),
+            (F.sum(new - old).cast("double") / raters).alias("score"),
+            F.max("new.posted_at").alias("last_posted_at"),
         )
         return write_to_table(scores, self.scores, self.checkpoint, interval)
 
@@ -60,16 +61,6 @@ class BusinessScores(StreamJob):
         return self.scores.read()
 
 
-def _revise_ratings(state: dict | None, arrived: list[list]) -> tuple[dict, list[tuple]]:
-    """The state is the count and sum of one user's sentence scores on each aspect of one business."""
-    ratings, revisions = state or {}, []
-    for aspect, count, total, posted_at in arrived:
-        old_count, old_sum = ratings.get(aspect, (0, 0.0))
-        ratings[aspect] = old_count + count, old_sum + total
-        revisions.append((aspect, old_count, old_sum, *ratings[aspect], posted_at))
-    return ratings, revisions
-
-
 class RollingCuisineScores(StreamJob):
     """Each cuisine's aspect scores over four-week periods that start every Monday, UTC."""
 

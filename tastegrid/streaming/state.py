@@ -6,7 +6,6 @@ from typing import Any
 
 import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -17,21 +16,32 @@ from pyspark.sql.types import ArrayType, StructType
 Step = Callable[[Any, list[list]], tuple[Any, list[tuple]]]
 
 
-def condensed(
-    stream: DataFrame, key: Sequence[str], aggregates: Mapping[str, str], order: Sequence[str] = ()
-) -> DataFrame:
+def with_previous(updates: DataFrame, key: Sequence[str]) -> DataFrame:
+    """For each row that a streaming aggregate by `key` emits, the other columns as `new` and as they were as `old`.
+
+    That lets a later total take the old value back. `old` is null the first time. Compared as a struct, a key's
+    value must never fall, which holds if it starts with a count or is a maximum.
+
+    An aggregate emits a key once in each batch that touches it, so counting these rows numbers the revisions. The
+    greatest even and the greatest odd revision are the last two. All of it runs in the JVM, in constant state per key.
+    """
+    value = F.struct(*updates.drop(*key).columns)
+    numbered = updates.groupBy(*key).agg(F.count("*").alias("revision"), F.max(value).alias("value"))
+    even, odd = (F.max(F.when(F.col("revision") % 2 == parity, F.col("value"))) for parity in (0, 1))
+    old = F.when(even.isNotNull(), F.least(even, odd))
+    return numbered.groupBy(*key).agg(old.alias("old"), F.greatest(even, odd).alias("new"))
+
+
+def condensed(stream: DataFrame, key: Sequence[str], aggregates: Mapping[str, str]) -> DataFrame:
     """Combine the rows of each `key` within each Arrow batch, so that a hot key sends few of them to its state.
 
-    `aggregates` names 'sum', 'min', 'max' or, in the given `order`, 'last' for each other column.
+    `aggregates` names 'sum', 'min' or 'max' for each other column.
     """
     key, columns = list(key), [*key, *aggregates]
 
     def condense(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        with_nulls = pc.ScalarAggregateOptions(skip_nulls=False)
         for batch in batches:
-            ordered = batch.sort_by([(name, "ascending") for name in order]) if order else batch
-            groups = pa.table(ordered).group_by(key, use_threads=False)
-            combined = groups.aggregate([(name, how, with_nulls) for name, how in aggregates.items()])
+            combined = pa.table(batch).group_by(key, use_threads=False).aggregate(list(aggregates.items()))
             yield from combined.rename_columns(columns).to_batches()
 
     return stream.select(*columns).mapInArrow(condense, stream.select(*columns).schema.toNullable())

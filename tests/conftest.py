@@ -65,6 +65,12 @@ def small_blocks(spark: SparkSession) -> Iterator[None]:
     yield from _with_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "1"})
 
 
+@pytest.fixture
+def all_state_reads(spark: SparkSession) -> Iterator[None]:
+    """Keep the state store from forgetting its count of reads when a task opens it again for writing."""
+    yield from _with_settings(spark, {"spark.sql.streaming.stateStore.rocksdb.resetStatsOnLoad": "false"})
+
+
 def _with_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     for name, value in settings.items():
         spark.conf.set(name, value)

@@ -20,6 +20,7 @@ from tastegrid.streaming.jobs import STREAM_JOBS, run_stream
 from tastegrid.streaming.reviews import CuisineFeeds
 from tastegrid.streaming.sinks import Checkpoint, Relay, for_each_batch
 from tastegrid.streaming.sources import read_stream, replay
+from tastegrid.streaming.state import with_previous
 from tests.awkward_rows import NEW_YEAR
 from tests.building import table
 from tests.comparing import assert_matches_sql, rows
@@ -95,8 +96,30 @@ def test_a_late_complaint_merges_two_alerts(spark, tmp_path):
     assert alerts_after(34) == [(7, 2)]
 
 
-@pytest.mark.parametrize("name", ["business-scores", "review-totals", "complaint-alerts"])
-def test_a_batch_reads_only_the_state_of_its_own_keys(spark, tmp_path, name):
+def test_every_revision_comes_with_the_one_before_it(spark, tmp_path):
+    schema, inbox, seen = "name string, amount int", f"{tmp_path}/in", []
+    batches = [[("a", 5), ("a", 1), (None, 2)], [("a", -9)], [("b", 4), (None, 1)], [("a", 0)], [("a", 1), ("b", 1)]]
+    for batch in batches:
+        table(spark, schema, batch).coalesce(1).write.mode("append").parquet(inbox)
+    amounts = read_stream(spark, inbox, schema, files_per_batch=1)
+    totals = amounts.groupBy("name").agg(F.count("*").alias("count"), F.sum("amount").alias("total"))
+    revisions = with_previous(totals, ["name"]).selectExpr("name", "old.total AS before", "new.total AS after")
+
+    def note(batch, _):
+        seen.append({name: (before, after) for name, before, after in batch.collect()})
+
+    for_each_batch(revisions, note, Checkpoint(f"{tmp_path}/checkpoint", 2), None).awaitTermination()
+    assert seen == [
+        {"a": (None, 6), None: (None, 2)},
+        {"a": (6, -3)},
+        {"b": (None, 4), None: (2, 3)},
+        {"a": (-3, -3)},
+        {"a": (-3, -2), "b": (4, 5)},
+    ]
+
+
+@pytest.mark.parametrize("name, steps", [("business-scores", 4), ("review-totals", 4), ("complaint-alerts", 2)])
+def test_a_batch_reads_only_the_state_of_its_own_keys(spark, tmp_path, all_state_reads, name, steps):
     # Made-up rows, each with a user, a business and a review of its own, and then a flood about one of them.
     job, inbox = STREAM_JOBS[name](spark, f"{tmp_path}/out"), f"{tmp_path}/in"
     schema = STREAM_SCHEMAS[job.streamed_tables[0]]
@@ -117,8 +140,9 @@ def test_a_batch_reads_only_the_state_of_its_own_keys(spark, tmp_path, name):
     with executed_plans(spark) as plans:
         states = run_on(spark.range(10_000, 11_000, numPartitions=1), "least(id - 10000, 99)")
     reads = [state.customMetrics["rocksdbGetCount"] for state in states if state.operatorName != "dedupe"]
-    assert len(reads) == 2 and all(100 <= count <= 1_000 for count in reads)
+    assert len(reads) == steps and all(100 <= count <= 1_000 for count in reads)
     assert plans.most_rows("Scan") <= 1_000
+    assert any("Pandas" in state.operatorName for state in states) == (name == "complaint-alerts")
     assert job.read().count() == (1 if name == "complaint-alerts" else 10_000)
 
 
