@@ -2,11 +2,13 @@
 
 A merge leaves the files of earlier versions as they are. It writes a patch: the new rows, and the keys whose rows
 in those files no longer count. Readers drop these with a broadcast anti join, so they never shuffle the table. The
-next merge extends the patch. Once a patch is too large for that, it is folded in: the files that hold its keys are
-rewritten, and all others are still reused.
+next merge extends the patch, and carries over those of its files that the change does not touch. Once a patch is too
+large for that, it is folded in: the files under it that hold its keys are rewritten, and all others are still reused.
 """
 
-from collections.abc import Sequence
+import posixpath
+from collections import Counter
+from collections.abc import Mapping, Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
@@ -34,22 +36,26 @@ def draft_merge(base: Version, changed: DataFrame, rows: DataFrame, path: str |
     shared = [field for field in base.schema.toNullable() if field.name in rows.columns]
     rows = materialize(rows.withColumns({field.name: rows[field.name].cast(field.dataType) for field in shared}))
 
+    patch, patched, reused = [], changed, [*base.reused, base.name]
     if base.patched_key:
-        carried, reused = base.scan(spark, [base.name]), base.reused
+        patch, reused = [base.name, *base.carried], base.reused
         patched = materialize(changed.union(base.patched_keys(spark)).distinct())
     elif files.list_names(spark, base.path, "*=*"):
         # The files of a partitioned version lack its partition columns.
-        carried, reused, patched = base.read(spark), [], changed
-    else:
-        carried, reused, patched = base.scan(spark, []), [*base.reused, base.name], changed
-    carried = lookup_join(carried, changed, key, "anti").select(*carried.columns)
-    rows = carried.unionByName(rows, allowMissingColumns=True)
-
-    draft = Version(path or next_version_path(spark, base.table), rows.schema, notes={}, reused=reused, patched_key=key)
-    if not fits_broadcast(patched) or estimated_bytes(rows) > _PATCH_SHARE * estimated_bytes(base.scan(spark, reused)):
+        rows, reused = _replaced(base.read(spark), changed, rows), []
+
+    patch_bytes, reused_bytes = (estimated_bytes(base.scan(spark, names)) for names in (patch, reused))
+    folds = not fits_broadcast(patched) or patch_bytes + estimated_bytes(rows) > _PATCH_SHARE * reused_bytes
+    rewritten, unchanged = _files_by_change(base, patch, changed)
+    carried = list(unchanged) if folds else _worth_carrying(unchanged, estimated_bytes(rows))
+    rows = _replaced(base.scan(spark, [*rewritten, *sorted(unchanged.keys() - carried)]), changed, rows)
+
+    path = path or next_version_path(spark, base.table)
+    draft = Version(path, rows.schema, notes={}, reused=reused, patched_key=key, carried=carried)
+    if folds:
         touched, untouched = _files_by_change(base, reused, patched)
-        rows = rows.unionByName(lookup_join(base.scan(spark, touched), patched, key, "anti"), allowMissingColumns=True)
-        draft = replace(draft, reused=untouched, patched_key=None)
+        rows = _replaced(base.scan(spark, touched), patched, rows)
+        draft = replace(draft, reused=[*untouched, *carried], patched_key=None, carried=[])
     rows.write.parquet(draft.path)
     if draft.patched_key:
         patched.write.parquet(f"{draft.path}/{PATCHED_KEYS}")
@@ -64,17 +70,39 @@ def differing_keys(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
     return both.select(key, digest.alias("digest")).groupBy(key).agg(differs).where("differs").select(key)
 
 
-def _files_by_change(base: Version, reused: Sequence[str], keys: DataFrame) -> tuple[list[str], list[str]]:
-    """The files that hold one of the `keys`, and the others. Only the key column is read, and a name per file kept."""
+def _replaced(stored: DataFrame, keys: DataFrame, rows: DataFrame) -> DataFrame:
+    """The `stored` rows of all other keys, and then the new `rows`."""
+    kept = lookup_join(stored, keys, keys.columns, "anti").select(*stored.columns)
+    return kept.unionByName(rows, allowMissingColumns=True)
+
+
+def _worth_carrying(file_bytes: Mapping[str, int], new_bytes: int) -> list[str]:
+    """The files of those earlier merges that are much larger than this one, which takes the others' rows along.
+
+    So a patch lies in a logarithmic number of folders, and an unchanged row moves as rarely.
+    """
+    folder_bytes = Counter()
+    for name, size in file_bytes.items():
+        folder_bytes[posixpath.dirname(name)] += size
+    for folder, size in reversed(folder_bytes.most_common()):
+        if size <= 2 * new_bytes:
+            new_bytes += folder_bytes.pop(folder)
+    return [name for name in file_bytes if posixpath.dirname(name) in folder_bytes]
+
+
+def _files_by_change(base: Version, names: Sequence[str], keys: DataFrame) -> tuple[list[str], dict[str, int]]:
+    """The files that hold one of the `keys`, and the others with their bytes. Only the key column is read."""
     (key,) = keys.columns
-    if not reused:
-        return [], []
-    stored = base.scan(keys.sparkSession, reused).select(key, F.col("_metadata.file_path").alias("_file"))
-    found = (
+    if not names:
+        return [], {}
+    file = F.col("_metadata.file_path").alias("_file"), F.col("_metadata.file_size").alias("_bytes")
+    stored = base.scan(keys.sparkSession, names).select(key, *file)
+    found = sorted(
         lookup_join(stored, keys.withColumn("_changed", F.lit(True)), key, "left")
-        .groupBy("_file")
+        .groupBy("_file", "_bytes")
         .agg(F.count("_changed").alias("changes"))
-        .select(F.regexp_extract("_file", f".*/({VERSION_PATTERN}/.*)", 1), "changes")
+        .select(F.regexp_extract("_file", f".*/({VERSION_PATTERN}/.*)", 1), "_bytes", "changes")
         .collect()
     )
-    return [name for name, changes in found if changes], sorted(name for name, changes in found if not changes)
+    touched = [name for name, _, changes in found if changes]
+    return touched, {name: size for name, size, changes in found if not changes}

@@ -39,7 +39,8 @@ class Version:
     """One version of a stored table, with the notes that its writer left.
 
     Beside its own rows it has those of the `reused` files and folders of the table. With a `patched_key`, some
-    values of that column no longer count in them. `same_as` is the identity of an earlier version with equal rows.
+    values of that column no longer count in them, and their rows are its own or in the `carried` files of earlier
+    patches. `same_as` is the identity of an earlier version with equal rows.
     """
 
     path: str
@@ -48,6 +49,7 @@ class Version:
     completed_at: str | None = None
     reused: Sequence[str] = ()
     patched_key: str | None = None
+    carried: Sequence[str] = ()
     same_as: str | None = None
 
     @property
@@ -74,7 +76,7 @@ class Version:
             return self.scan(spark, [self.name, *self.reused])
         # The writer of a patch has checked that its keys may be broadcast.
         older = self.scan(spark, self.reused).join(F.broadcast(self.patched_keys(spark)), self.patched_key, "anti")
-        return self.scan(spark, [self.name]).unionByName(older)
+        return self.scan(spark, [self.name, *self.carried]).unionByName(older)
 
     def scan(self, spark: SparkSession, names: Sequence[str]) -> DataFrame:
         """All rows of some files and folders of the table, with this version's columns."""
@@ -141,7 +143,7 @@ def superseded_paths(spark: SparkSession, table: str, keep: int = 2) -> list[str
     if len(kept) < keep:
         return []
     ledgers = filter(None, (version.ledger(spark) for version in kept))
-    needed = {name for version in (*kept, *ledgers) for name in version.reused}
+    needed = {name for version in (*kept, *ledgers) for name in (*version.reused, *version.carried)}
     needed_folders = {posixpath.dirname(name) if name.endswith(".parquet") else name for name in needed}
 
     def unneeded(name: str) -> list[str]:

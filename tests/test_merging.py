@@ -37,6 +37,12 @@ def store_reviews(spark, path, count):
     return path
 
 
+def without_superseded(spark, path, copy):
+    """A copy of a table with only the files that its present content needs."""
+    superseded = superseded_paths(spark, path, keep=1)
+    return shutil.copytree(path, copy, ignore=lambda folder, names: [n for n in names if f"{folder}/{n}" in superseded])
+
+
 def test_a_row_of_merges_equals_a_dictionary_through_patches_and_folds(spark, tmp_path):
     random, folds = np.random.default_rng(30), []
     model = {key: [random.bytes(50).hex()] for key in range(2_000)}
@@ -82,6 +88,34 @@ def test_a_one_row_merge_writes_a_small_share_and_reading_it_shuffles_nothing(sp
     assert file_times(reviews) == written
 
 
+def test_small_merges_leave_a_large_open_patch_alone_and_do_not_pile_up(spark, tmp_path):
+    def labelled(keys, label):
+        return keys.selectExpr("id AS key", f"'{label}' AS label", f"sha2('{label}' || id, 512) AS value")
+
+    def merge(keys, label):
+        new_rows = labelled(keys, label)
+        return publish(spark, draft_merge(latest_version(spark, path), new_rows.select("key"), new_rows))
+
+    path = f"{tmp_path}/table"
+    size = stored_bytes(write_version(labelled(spark.range(100_000, numPartitions=10), "first"), path).path)
+    merge(spark.range(0, 100_000, 5, numPartitions=8), "large")
+    small = [merge(spark.range(key, key + 1, numPartitions=1), "small") for key in (1, 2, 3, 4, 6, 5)]
+    assert all(version.patched_key for version in small)
+    *elsewhere, within_the_patch = (stored_bytes(version.path) / size for version in small)
+    assert max(elsewhere) < 0.015 and within_the_patch < 0.05
+    assert len({Path(name).parent for name in small[-1].carried}) <= 3
+
+    def label_counts(folder):
+        return dict(rows(read_table(spark, folder).groupBy("label").count()))
+
+    trimmed = without_superseded(spark, path, f"{tmp_path}/trimmed")
+    assert label_counts(path) == label_counts(trimmed) == {"first": 79_995, "large": 19_999, "small": 6}
+
+    folded = merge(spark.range(100_000, 107_000), "added")
+    assert folded.patched_key is None and any(name.startswith("v00000002/") for name in folded.reused)
+    assert label_counts(path) == {"first": 79_995, "large": 19_999, "small": 6, "added": 7_000}
+
+
 def test_keys_too_many_to_broadcast_rewrite_only_their_files_and_the_rest_stays_needed(spark, tmp_path, as_if_huge):
     reviews = store_reviews(spark, f"{tmp_path}/reviews", 10_000)
     size = stored_bytes(reviews)
@@ -89,11 +123,8 @@ def test_keys_too_many_to_broadcast_rewrite_only_their_files_and_the_rest_stays_
         upkeep.merge_review_changes(spark, store_changes(spark, f"{tmp_path}/changes", change), reviews)
     assert stored_bytes(reviews) < 1.3 * size
 
-    superseded = superseded_paths(spark, reviews, keep=1)
-    assert sum("/v00000001/" in path for path in superseded) == 2
-    trimmed = shutil.copytree(
-        reviews, f"{tmp_path}/trimmed", ignore=lambda folder, names: [n for n in names if f"{folder}/{n}" in superseded]
-    )
+    assert sum("/v00000001/" in path for path in superseded_paths(spark, reviews, keep=1)) == 2
+    trimmed = without_superseded(spark, reviews, f"{tmp_path}/trimmed")
     stale = store_changes(spark, f"{tmp_path}/changes", (3, "r5", 1, "stale"))
     assert rows(upkeep.merge_review_changes(spark, stale, trimmed)) == rows(read_table(spark, reviews))
 
