@@ -7,6 +7,7 @@ that is too large for a shard halves its window again.
 """
 
 import math
+import string
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastegrid.llm.fm_index import VocabularyIndex
-from tastegrid.llm.frames import ascii_lower, shuffle_partitions
+from tastegrid.llm.frames import ascii_lower, attach, shuffle_partitions, text_key
 from tastegrid.scale.joins import JoinKey, lookup_join
 from tastegrid.scale.scratch import materialize, materialize_counted, materialize_measured
 
@@ -113,6 +114,36 @@ class SpellingVariants:
         return settled.unionByName(pending).select(shard, "group", "word", "n", asks, "low", "high")
 
 
+def respelled(documents: DataFrame, groups: DataFrame, letters: str = LETTERS) -> DataFrame:
+    """The `documents` with each variant of the `groups` replaced by its root, throughout the whole `text`.
+
+    The root is written in capitals or with an initial one, from A to Z, if the variant was. All between the words
+    stays, and so do null and empty texts, repeated rows and other columns. `respellings` maps a text's variants to
+    their roots, or is null, and replaces a column of that name. No rows give no rows.
+    """
+    variants, found = materialize_measured(
+        groups.where("word != root").select("word", "root"), shortest=F.min(F.length("word"))
+    )
+    texts = documents.select(text_key().alias("doc_id"), "text")
+    occurrences = word_occurrences(texts, found["shortest"] or 1, letters)
+    used = F.map_from_entries(F.sort_array(F.collect_set(F.struct("word", "root")))).alias("respellings")
+    of_text = lookup_join(occurrences, variants, "word").groupBy(F.col("doc_id").alias("key")).agg(used)
+
+    def mended(piece: Column) -> Column:
+        root = F.try_element_at("respellings", ascii_lower(piece))
+        capitals = F.translate(root, string.ascii_lowercase, string.ascii_uppercase)
+        return (
+            F.when(root.isNull(), piece)
+            .when(piece.rlike("[A-Z]") & ~piece.rlike("[a-z]"), capitals)
+            .when(piece.rlike("^[A-Z]"), F.overlay(root, F.left(capitals, F.lit(1)), 1))
+            .otherwise(root)
+        )
+
+    pieces = F.regexp_extract_all("text", F.lit(f"{letters}+|[^{letters}]+"), 0)
+    text = F.when(F.isnull("respellings"), F.col("text")).otherwise(F.array_join(F.transform(pieces, mended), ""))
+    return attach(documents, text_key(), materialize(of_text)).withColumn("text", text)
+
+
 def _letters() -> Column:
     """What a word takes up in an index, with its delimiter."""
     return F.length("word").cast("long") + 1

@@ -10,10 +10,10 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tastegrid.llm.fm_index import VocabularyIndex
-from tastegrid.llm.spelling import SpellingVariants, word_occurrences
+from tastegrid.llm.spelling import SpellingVariants, respelled, word_occurrences
 from tests.building import table
 from tests.comparing import rows
-from tests.llm.corpus import ODD_DOCUMENTS, documents, with_clashing_columns
+from tests.llm.corpus import ODD_DOCUMENTS, documents, in_order, with_clashing_columns
 from tests.llm.plain_spelling import near_words, spelling_groups
 
 WORDS = st.text("ab", min_size=1, max_size=7) | st.text("a\x00é🍕", min_size=1, max_size=3)
@@ -77,3 +77,19 @@ def test_words_are_whole_runs_with_only_ascii_lower_cased(spark):
 
 def test_no_documents_have_no_variants(spark):
     assert SpellingVariants(word_occurrences(documents(spark, []))).groups().isEmpty()
+
+
+def test_texts_are_respelled_in_their_own_case_and_nothing_else_changes(spark):
+    # The typing errors are made up.
+    texts = {
+        "Kitchn, KITCHN;\tkitchn\n😀kitchns 2kitchn": "Kitchen, KITCHEN;\tkitchen\n😀kitchns 2kitchen",
+        "entrés " * 5 + "x" * 100_000 + " kitchn": "entrées " * 5 + "x" * 100_000 + " kitchen",
+        **{text: text for text in (None, "", "kitchen entrées " * 60)},
+    }
+    made = [(doc_id, text) for text in texts for doc_id in (None, 1, 1)]
+    documents = table(spark, "doc_id long, text string", made).selectExpr("*", "1 AS key", "2 AS respellings")
+    groups = SpellingVariants(word_occurrences(documents)).groups()
+    mended = respelled(documents, groups)
+    assert rows(mended, "doc_id", "text", "key") == in_order((doc_id, texts[text], 1) for doc_id, text in made)
+    assert mended.where("text LIKE 'Kitchen%'").first().respellings == {"kitchn": "kitchen"}
+    assert respelled(documents.limit(0), groups.limit(0)).isEmpty()
