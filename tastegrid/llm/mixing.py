@@ -38,6 +38,10 @@ class SourceMix:
     `weights` has a `weight` per `source`. No document is taken more than `max_copies` times, and what a source cannot
     give is shared among the others by weight. `size` measures a document, by default in words.
 
+    Each source is rounded as near to its target as its last undecided document allows. Where many sources have only
+    a document or two, such as web hosts, choose `pooled`. It rounds these last documents together, so that no source
+    is too small to be drawn and the whole mix meets its size.
+
     A null source is a source of its own, and one without a positive weight gives nothing. Neither does a document
     whose size is null or 0. Rows with null or repeated ids are documents like any others. The mix depends on the
     rows and the seed only, not on their order or partitioning. No rows give an empty mix.
@@ -52,10 +56,11 @@ class SourceMix:
         size: Column | None = None,
         seed: int = 0,
         fan_in: int = 128,
+        pooled: bool = False,
     ) -> None:
         if scale < 0 or max_copies < 1:
             raise ValueError("the scale must not be negative, and one copy at least must be allowed")
-        self._documents, self._seed, self._fan_in = documents, seed, fan_in
+        self._documents, self._seed, self._fan_in, self._pooled = documents, seed, fan_in, pooled
         size = F.greatest((word_count() if size is None else size).cast("long"), F.lit(0))
         self._key = F.struct(_group(), "doc_id", F.xxhash64("text").alias("digest"), size.alias("size"))
         self._sized = materialize(documents.select(self._key.alias("key")).select("key.*"))
@@ -68,7 +73,7 @@ class SourceMix:
     def plan(self) -> DataFrame:
         """A row per document: `doc_id`, `source`, `size`, `source_size`, `target` and its number of `copies`.
 
-        A source's copies miss its target by half of one document's size at most.
+        A source's copies miss its target by half of one document's size at most, or if pooled by less than one.
         """
         return self._planned().select("doc_id", "group.source", "size", "source_size", "target", "copies")
 
@@ -90,7 +95,8 @@ class SourceMix:
         ranked = materialize(with_total_before(shuffled, "rank", F.lit(1), ["lot", *_DOCUMENT], within=["group"]))
         rate = F.when(F.col("size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
         rated = lookup_join(ranked, self._sources, "group").withColumns({"certain": F.floor(rate), "chance": rate % 1})
-        raised = rounded_up(rated.where("chance > 0"), self._seed, self._fan_in).withColumn("extra", F.lit(1))
+        raised = rounded_up(rated.where("chance > 0"), self._seed, self._fan_in, self._pooled)
+        raised = raised.withColumn("extra", F.lit(1))
         copies = (F.col("certain") + F.zeroifnull("extra")).cast("int")
         return rated.join(raised, ["group", "rank"], "left").withColumn("copies", copies)
 

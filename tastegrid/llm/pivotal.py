@@ -13,16 +13,19 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tastegrid.scale.running import with_total_before
 from tastegrid.scale.scratch import materialize
 
 _DRAW_RANGE = 2**53
 
 
-def rounded_up(units: DataFrame, seed: int, fan_in: int) -> DataFrame:
+def rounded_up(units: DataFrame, seed: int, fan_in: int, pooled: bool = False) -> DataFrame:
     """The `group` and `rank` of the `units` that are taken. Each has a positive `size` and a `chance` below 1.
 
     Ranks number the units of a group from 0, and neighbours meet first. The residual at a group's root has nobody
     left to meet and is rounded to the nearer end, so the group misses its total by half of that unit at most.
+    Over many tiny groups those misses can add up. If `pooled`, the residuals meet in one more tree instead: a group
+    then misses by less than one unit, and all groups together by half of one at most.
     """
     if fan_in < 2:
         raise ValueError("a node must join at least two units")
@@ -37,7 +40,17 @@ def rounded_up(units: DataFrame, seed: int, fan_in: int) -> DataFrame:
         )
         decided.append(nodes.select("group", F.explode("outcome.full").alias("rank")))
         residuals, level = nodes.select("group", "node", "outcome.open"), level + 1
-    return reduce(DataFrame.union, decided, residuals.where("2 * open.mass >= open.size").select("group", "open.rank"))
+    roots = residuals.select("group", "open.*")
+    last = _taken_from_pool(roots, seed, fan_in) if pooled else roots.where("2 * mass >= size")
+    return reduce(DataFrame.union, decided, last.select("group", "rank"))
+
+
+def _taken_from_pool(roots: DataFrame, seed: int, fan_in: int) -> DataFrame:
+    """Round the residuals of all groups together, in a seeded order and with draws of their own."""
+    shuffled = roots.where("mass > 0").withColumn("lot", F.xxhash64(F.lit(seed), "group"))
+    placed = materialize(with_total_before(shuffled, "place", F.lit(1), order=["lot", "group"]))
+    pool = placed.selectExpr("0 AS group", "place AS rank", "size", "mass / size AS chance")
+    return placed.join(rounded_up(pool, ~seed, fan_in).selectExpr("rank AS place"), "place", "semi")
 
 
 def _unit(rank: Column, size: Column, mass: Column) -> Column:

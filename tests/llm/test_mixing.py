@@ -85,6 +85,15 @@ def test_the_mix_repeats_whole_rows_as_planned(spark, corpus, as_if_huge):
     assert rows(mixed, "doc_id", "text", "copy") == in_order(expected)
 
 
+def test_pooling_draws_from_sources_of_one_document_and_meets_the_whole_size(spark):
+    columns = "id AS doc_id", "repeat('word ', int(id % 3) + 1) AS text", "nullif(string(id), '7') AS source"
+    hosts = spark.range(6000).selectExpr(*columns)
+    weights = hosts.selectExpr("source", "doc_id % 3 + 1D AS weight")
+    plan = to_pandas(SourceMix(hosts, weights, scale=0.3, pooled=True).plan())
+    assert set(plan.copies) == {0, 1} and abs(plan["size"] @ plan.copies - 0.3 * 12_000) <= 1.5
+    assert plan.groupby("size").copies.mean().tolist() == pytest.approx([0.3] * 3, abs=0.04)
+
+
 def test_no_documents_give_an_empty_mix(spark):
     assert mix_of(table(spark, SOURCED, [])).plan().isEmpty()
 
