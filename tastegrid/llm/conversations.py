@@ -10,7 +10,7 @@ chained. That tells every segment what lies on either side of it, so the result
 
 import hashlib
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from itertools import groupby
 from operator import itemgetter
 
@@ -33,6 +33,7 @@ SENTENCE_ENDS = (".", "!", "?")
 _WHITE_SPACE = " \t\n\x0b\x0c\r"
 _COUNTS = ("gaps", *FAULTS, "illegal", "cost")
 _SEGMENT = ("conversation", "segment")
+_SPAN = ("conversation", "span")
 
 # Rows of one turn that agree in so many characters are ordered by a hash, which keeps every sort key short.
 _COMPARED_CHARACTERS = 256
@@ -40,6 +41,9 @@ _COMPARED_CHARACTERS = 256
 # A turn weighs so much beside its role and text, which bounds the turns of a segment too.
 _TURN_BYTES = 256
 
+# Turn numbers are weighed in spans, of which about so many fill a segment if their turns are empty.
+_SPANS_PER_SEGMENT = 32
+
 
 class ConversationRepair:
     """Turns conversations (`conv_id`, `turn`, `role`, `text`) into an optional system turn and pairs of user and
@@ -61,8 +65,7 @@ class ConversationRepair:
             F.col("turn").cast("long"),
             *(F.make_valid_utf8(F.coalesce(name, F.lit(""))).alias(name) for name in ("role", "text")),
         )
-        sizes = rows.groupBy("conversation").agg(F.sum(_weight()).alias("weight"))
-        long, long_count = materialize_counted(sizes.where(F.col("weight") > segment_bytes).drop("weight"))
+        long, long_count = _heavy(rows, ["conversation"], segment_bytes)
         if long_count:
             key = JoinKey(rows, "conversation")
             in_segments = self._plan_segments(_cut(key.join(rows, long, "semi"), segment_bytes))
@@ -165,22 +168,51 @@ def _place() -> Column:
     return F.struct("turn", role, text, F.xxhash64("role", "text").alias("hash"))
 
 
+def _heavy(rows: DataFrame, key: Sequence[str], limit: int) -> tuple[DataFrame, int]:
+    """The values of `key` whose rows weigh more than `limit`, and their number."""
+    weights = rows.groupBy(*key).agg(F.sum(_weight()).alias("weight"))
+    return materialize_counted(weights.where(F.col("weight") > limit).drop("weight"))
+
+
 def _cut(rows: DataFrame, segment_bytes: int) -> DataFrame:
-    """Add each row's `segment`, whether that `closes` the conversation, and whether an earlier one has its like."""
-    # The id lets a crowd of equal rows spread over tasks.
-    numbered = with_unique_id(rows, "id").withColumn("place", _place())
-    placed = with_total_before(numbered, "before", _weight(), order=["place", "id"], within=["conversation"])
-    saying = F.struct(text_key("role").alias("role"), text_key("text").alias("text")).alias("saying")
-    placed = materialize(placed.select(*rows.columns, F.expr(f"before div {segment_bytes} AS segment"), saying))
-    firsts = placed.groupBy("conversation", "saying").agg(F.min("segment").alias("first"))
+    """Add each row's `segment`, whether that `closes` the conversation, and whether an earlier span has its like.
+
+    Cuts are planned on the weights of spans and repeats are found on digests, so no text is sorted for either.
+    """
+    spanned = _in_spans(rows, segment_bytes)
+    weights = materialize(spanned.groupBy(*_SPAN).agg(F.sum(_weight()).alias("weight")))
+    placed = with_total_before(weights, "before", F.col("weight"), order=["span"], within=["conversation"])
+    placed = materialize(placed.selectExpr(*_SPAN, f"before div {segment_bytes} AS segment"))
     lasts = placed.groupBy("conversation").agg(F.max("segment").alias("last"))
-    return (
-        JoinKey(placed, ["conversation", "saying"])
-        .join(lookup_join(placed, lasts, "conversation"), firsts)
-        .selectExpr(*rows.columns, "segment", "segment = last AS closes", "segment > first AS seen_before")
+    segments = materialize(lookup_join(placed, lasts, "conversation"))
+
+    said = spanned.withColumn("saying", text_key(F.concat_ws(":", F.length("role"), "role", "text")))
+    saying = JoinKey(said, ["conversation", "saying"])
+    extents = said.groupBy(*saying.columns).agg(F.min("span").alias("earliest"), F.max("span").alias("latest"))
+    repeated = materialize(extents.where("earliest != latest").drop("latest"))
+    return saying.join(JoinKey(spanned, _SPAN).join(said, segments), repeated, "left").selectExpr(
+        *rows.columns, "segment", "segment = last AS closes", "coalesce(span > earliest, false) AS seen_before"
     )
 
 
+def _in_spans(rows: DataFrame, segment_bytes: int) -> DataFrame:
+    """Add `span`, which cuts the order of the rows into runs that are about a segment at most.
+
+    A span is a range of turn numbers. Only where too many rows crowd into one are they sorted, to split it by size.
+    """
+    turns = max(1, segment_bytes // (_SPANS_PER_SEGMENT * _TURN_BYTES))
+    spanned = materialize(rows.withColumn("span", F.expr(f"struct(turn div {turns} AS number, 0L AS part)")))
+    crowded, crowded_count = _heavy(spanned, _SPAN, segment_bytes)
+    if not crowded_count:
+        return spanned
+    key = JoinKey(spanned, _SPAN)
+    # The id lets a crowd of equal rows spread over tasks.
+    numbered = with_unique_id(key.join(spanned, crowded, "semi"), "id").withColumn("place", _place())
+    placed = with_total_before(numbered, "before", _weight(), order=["place", "id"], within=_SPAN)
+    parts = placed.selectExpr(*rows.columns, f"struct(span.number, before div {segment_bytes} AS part) AS span")
+    return key.join(spanned, crowded, "anti").unionByName(materialize(parts))
+
+
 def _assembled(rows: DataFrame, key: list[str], closes: Column) -> DataFrame:
     """A row per segment's `key`: its ordered `rows` with their faults, and their `marks` and `symbols`."""
     occurrence = F.row_number().over(Window.partitionBy(*key, "role", "text").orderBy("turn"))

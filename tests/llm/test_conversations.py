@@ -1,6 +1,7 @@
 """Conversation repair. All chat turns are made up, most of them broken on purpose."""
 
 import hashlib
+import re
 from itertools import product
 
 import numpy as np
@@ -73,6 +74,17 @@ def test_no_segment_holds_much_of_a_huge_conversation(spark, as_if_huge):
     assert rows(repair.report(), "duplicate", "audit") == [(999, "K" * 2000 + "D" * 1000)]
 
 
+@pytest.mark.parametrize("crowd", [0, 700])
+def test_spans_of_several_turns_repair_like_the_whole_conversation(spark, crowd):
+    said = [(0, 3 * n, ("user", "assistant")[n % 2], f"Saying {n % 601}.") for n in range(-400, 400)]
+    said += [(0, (None, 5)[n % 2], "user", f"Saying {n % 650}.") for n in range(crowd)]
+    turns = table(spark, TURNS, [*said, (0, None, "us", "er:Hi."), (0, 2**62, "us:er", "Hi.")])
+    with executed_plans(spark) as plans:
+        cut = ConversationRepair(turns, segment_bytes=2**16)
+    assert rows(cut.report()) == rows(ConversationRepair(turns).report())
+    assert bool(re.search(r"rangepartitioning\(.*place", plans.text)) == bool(crowd)
+
+
 def test_long_texts_of_one_turn_keep_their_order_when_the_conversation_is_cut(spark):
     tied = table(spark, TURNS, [(0, None, "user", f"{'so ' * 200}{number % 12}.") for number in range(30)])
     whole, cut = (rows(ConversationRepair(tied, segment_bytes=size).report()) for size in (2**20, 2_000))
