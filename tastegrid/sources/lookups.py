@@ -5,6 +5,7 @@ in small pages, and Parquet's page index leads to the right one.
 """
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +20,9 @@ _PAGE_ROWS = 1_000
 # Spark hands Parquet so many values one by one. For more, no page can be skipped that lies between them.
 _NAMED_KEYS_SETTING = "spark.sql.parquet.pushdown.inFilterThreshold"
 
+# Up to so many keys are named in scans of their own. More would make the plan too large.
+_FEW_KEYS = 200
+
 
 def write_lookup_draft(frame: DataFrame, table: str, key: str, then_by: Sequence[str] = ()) -> Version:
     """`write_draft` for lookups by `key`. There is a folder per shuffle partition if those were set, else per core."""
@@ -32,20 +36,37 @@ def write_lookup_draft(frame: DataFrame, table: str, key: str, then_by: Sequence
 
 
 def look_up(spark: SparkSession, table: str, wanted: DataFrame) -> DataFrame:
-    """The rows of any table whose key is in the one column of `wanted`. Null finds nothing."""
+    """The rows of any table whose key is in the one column of `wanted`. Null finds nothing.
+
+    In a table for lookups, up to 200 keys cost a few pages each. More are joined to the folders that they lie in.
+    """
     (key,), version = wanted.columns, latest_version(spark, table)
     wanted = wanted.dropna().distinct()
-    if version and version.notes.get("lookup_key") == key:
-        bucket = _bucket(F.col(key).cast(version.schema[key].dataType), version.notes["buckets"])
-        folders = [f"{version.name}/{_BUCKET}={number}" for (number,) in wanted.select(bucket).distinct().collect()]
-        rows = version.scan(spark, [name for name in folders if files.exists(spark, f"{version.table}/{name}")])
-    else:
-        rows = read_table(spark, table, [key])
-    most_named = int(spark.conf.get(_NAMED_KEYS_SETTING))
-    named = [value for (value,) in wanted.take(most_named + 1)]
-    if len(named) <= most_named:
-        return rows.where(F.col(key).isin(named))
-    return lookup_join(rows, wanted, key, "semi").select(*rows.columns)
+    if not version or version.notes.get("lookup_key") != key:
+        rows, named = read_table(spark, table, [key]), [value for (value,) in wanted.take(_FEW_KEYS + 1)]
+        return rows.where(F.col(key).isin(named)) if len(named) <= _FEW_KEYS else _joined(rows, wanted)
+
+    bucket = _bucket(F.col(key).cast(version.schema[key].dataType), version.notes["buckets"])
+    placed = sorted(wanted.select(bucket, key).take(_FEW_KEYS + 1))
+    if not 0 < len(placed) <= _FEW_KEYS:
+        buckets = [number for (number,) in wanted.select(bucket).distinct().collect()]
+        return _joined(_scan_buckets(spark, version, buckets), wanted)
+
+    # Every folder spans all keys, so it would give a page for each key that it is asked for, its own or not.
+    scans, step = [], max(1, int(spark.conf.get(_NAMED_KEYS_SETTING)))
+    for start in range(0, len(placed), step):
+        buckets, named = zip(*placed[start : start + step], strict=True)
+        scans.append(_scan_buckets(spark, version, buckets).where(F.col(key).isin(*named)))
+    return reduce(DataFrame.union, scans)
+
+
+def _scan_buckets(spark: SparkSession, version: Version, buckets: Sequence[int]) -> DataFrame:
+    folders = (f"{version.name}/{_BUCKET}={number}" for number in sorted(set(buckets)))
+    return version.scan(spark, [name for name in folders if files.exists(spark, f"{version.table}/{name}")])
+
+
+def _joined(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    return lookup_join(rows, wanted, wanted.columns, "semi").select(*rows.columns)
 
 
 def _bucket(key: Column, buckets: int) -> Column:
