@@ -13,13 +13,16 @@ from tastegrid.scale.copies import drop_copies
 from tastegrid.scale.joins import lookup_join
 from tastegrid.scale.scratch import materialize, materialize_counted, scratch_scope
 from tastegrid.sources import schemas
+from tastegrid.sources.buckets import session_buckets
 from tastegrid.sources.business_csv import parse_feed
 from tastegrid.sources.merging import draft_merge
 from tastegrid.sources.tables import (
     LEDGER,
     Version,
     draft_at,
+    draft_buckets,
     latest_version,
+    next_version_path,
     publish,
     read_table,
     write_table,
@@ -48,13 +51,22 @@ def import_table(
     """Copy files into a stored `table`, which any job can read and the merge jobs can update.
 
     JSON lines should come with a `schema`, which saves a pass over them. With a `key`, repeated rows are
-    stored once, which spares later merges that work.
+    stored once, which spares later merges that work. A key of one column also deals the rows to a bucket per
+    shuffle partition, so that a merge of however many keys can reuse the files.
     """
     if file_format == "parquet" and schema is None:
         rows = read_table(spark, source)
     else:
         rows = spark.read.load(source, file_format, schema, mode="FAILFAST")
-    return write_version(drop_copies(rows, key) if key else rows, table, {"key": list(key)}).read(spark)
+    return _write_keyed(rows, table, list(key)).read(spark)
+
+
+def _write_keyed(rows: DataFrame, table: str, key: list[str]) -> Version:
+    """The shuffle that drops the copies also brings the rows of each bucket together."""
+    spark, distinct = rows.sparkSession, drop_copies(rows, key) if key else rows
+    path = next_version_path(spark, table)
+    draft = draft_buckets(distinct, path, *key, session_buckets(spark)) if len(key) == 1 else draft_at(distinct, path)
+    return publish(spark, draft, {"key": key})
 
 
 @scratch_scope()
@@ -113,7 +125,7 @@ def merge_review_changes(spark: SparkSession, changes: str, table: str) -> DataF
     pending, stored = read_table(spark, changes, schemas.CHANGE_COLUMNS), read_table(spark, table, ["review_id"])
     version = latest_version(spark, table)
     if version is None or (version.notes.get("key") != ["review_id"] and version.ledger(spark) is None):
-        version = write_version(review_rules.distinct_reviews(stored), table, {"key": ["review_id"]})
+        version = _write_keyed(stored, table, ["review_id"])
     return apply_review_changes(pending, version, draft_merge).read(spark)
 
 

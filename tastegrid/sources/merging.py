@@ -1,15 +1,18 @@
 """Replacing the rows of some keys in a stored table, at a cost that follows the change and not the table.
 
-A merge leaves the files of earlier versions as they are. It writes a patch: the new rows, and the keys whose rows
-in those files no longer count. Readers drop these with a broadcast anti join, so they never shuffle the table. The
-next merge extends the patch, and carries over those of its files that the change does not touch. Once a patch is too
-large for that, it is folded in: the files under it that hold its keys are rewritten, and all others are still reused.
+A merge leaves the files of earlier versions as they are. It writes a patch: the new rows, and the keys whose earlier
+rows no longer count. Readers drop these with an anti join that never shuffles the table, because either the keys are
+few enough to broadcast or the table lies in buckets of them.
+
+Patches that have grown too large are folded in. The files that hold their keys are rewritten, and all others are
+still reused. If too many keys force most files to be rewritten, the table is dealt to buckets, so that this is paid
+only once.
 """
 
-import posixpath
-from collections import Counter
-from collections.abc import Mapping, Sequence
+import math
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import replace
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,9 +20,10 @@ from pyspark.sql import functions as F
 from tastegrid.scale.joins import estimated_bytes, fits_broadcast, lookup_join
 from tastegrid.scale.scratch import materialize, materialize_counted
 from tastegrid.sources import files
-from tastegrid.sources.tables import PATCHED_KEYS, VERSION_PATTERN, Version, next_version_path
+from tastegrid.sources.buckets import session_buckets
+from tastegrid.sources.tables import PATCHED_KEYS, VERSION_PATTERN, Version, draft_at, draft_buckets, next_version_path
 
-# A patch that weighs more than this share of the files under it is folded in.
+# Patches that weigh more than this share of the files under them are folded in.
 _PATCH_SHARE = 1 / 4
 
 
@@ -32,34 +36,9 @@ def draft_merge(base: Version, changed: DataFrame, rows: DataFrame, path: str |
     spark, (key,) = rows.sparkSession, changed.columns
     if base.patched_key not in (None, key):
         raise ValueError(f"{base.table} was last merged by {base.patched_key}, not by {key}")
-    changed, change_count = materialize_counted(changed)
-    shared = [field for field in base.schema.toNullable() if field.name in rows.columns]
-    rows = materialize(rows.withColumns({field.name: rows[field.name].cast(field.dataType) for field in shared}))
-
-    patch, patched, reused = [], changed, [*base.reused, base.name]
-    if base.patched_key:
-        patch, reused = [base.name, *base.carried], base.reused
-        patched = materialize(changed.union(base.patched_keys(spark)).distinct())
-    elif files.list_names(spark, base.path, "*=*"):
-        # The files of a partitioned version lack its partition columns.
-        rows, reused = _replaced(base.read(spark), changed, rows), []
-
-    patch_bytes, reused_bytes = (estimated_bytes(base.scan(spark, names)) for names in (patch, reused))
-    folds = not fits_broadcast(patched) or patch_bytes + estimated_bytes(rows) > _PATCH_SHARE * reused_bytes
-    rewritten, unchanged = _files_by_change(base, patch, changed)
-    carried = list(unchanged) if folds else _worth_carrying(unchanged, estimated_bytes(rows))
-    rows = _replaced(base.scan(spark, [*rewritten, *sorted(unchanged.keys() - carried)]), changed, rows)
-
-    path = path or next_version_path(spark, base.table)
-    draft = Version(path, rows.schema, notes={}, reused=reused, patched_key=key, carried=carried)
-    if folds:
-        touched, untouched = _files_by_change(base, reused, patched)
-        rows = _replaced(base.scan(spark, touched), patched, rows)
-        draft = replace(draft, reused=[*untouched, *carried], patched_key=None, carried=[])
-    rows.write.parquet(draft.path)
-    if draft.patched_key:
-        patched.write.parquet(f"{draft.path}/{PATCHED_KEYS}")
-    return draft if change_count else replace(draft, same_as=base.identity)
+    changed, change_count = materialize_counted(_typed_like(base, changed))
+    merge = _Merge(base, changed, materialize(_typed_like(base, rows)), path or next_version_path(spark, base.table))
+    return merge.draft() if change_count else replace(merge.draft(), same_as=base.identity)
 
 
 def differing_keys(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
@@ -70,24 +49,91 @@ def differing_keys(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
     return both.select(key, digest.alias("digest")).groupBy(key).agg(differs).where("differs").select(key)
 
 
-def _replaced(stored: DataFrame, keys: DataFrame, rows: DataFrame) -> DataFrame:
-    """The `stored` rows of all other keys, and then the new `rows`."""
-    kept = lookup_join(stored, keys, keys.columns, "anti").select(*stored.columns)
-    return kept.unionByName(rows, allowMissingColumns=True)
-
+class _Merge:
+    """The ways to write one change, of which `draft` takes the cheapest that keeps reading cheap."""
+
+    def __init__(self, base: Version, changed: DataFrame, rows: DataFrame, path: str) -> None:
+        self._spark, (self._key,) = rows.sparkSession, changed.columns
+        self._base, self._changed, self._path = base, changed, path
+        self._new_bytes = estimated_bytes(rows) + estimated_bytes(changed)
+        self._rows = _union([base.scan(self._spark, []), rows])
+        self._bottom_bytes = estimated_bytes(base.scan(self._spark, base.bottom))
+        self._buckets = base.bucket_count(base.bottom, self._key)
+        self._has_few_keys = fits_broadcast(self._keys_with(base.patches))
+
+    def draft(self) -> Version:
+        spark, base = self._spark, self._base
+        if files.list_names(spark, base.path, "*=*"):
+            # The files of a partitioned version lack its partition columns.
+            kept = lookup_join(base.read(spark), self._changed, self._key, "anti")
+            return draft_at(_union([self._rows, kept]), self._path)
+        patch_bytes = {
+            name: estimated_bytes(base.scan(spark, [name])) + estimated_bytes(base.patched_keys(spark, [name]))
+            for name in base.patches
+        }
+        is_small = sum(patch_bytes.values()) + self._new_bytes <= _PATCH_SHARE * self._bottom_bytes
+        if is_small and (self._buckets or self._has_few_keys):
+            return self._patch(patch_bytes)
+        return self._fold_into_buckets() if self._buckets else self._fold_by_file()
+
+    def _patch(self, patch_bytes: Mapping[str, int]) -> Version:
+        """Lay one more patch on top, which takes in the latest ones unless they are much larger.
+
+        So the number of patches is logarithmic, and an unchanged row moves as rarely.
+        """
+        carried, size = self._base.patches, self._new_bytes
+        while carried and patch_bytes[carried[-1]] <= 2 * size:
+            size += patch_bytes[carried.pop()]
+        rows = self._rows_from(layer=1 + len(carried))
+        keys = self._keys_with(self._base.patches[len(carried) :])
+        if fits_broadcast(keys):
+            draft = draft_at(rows, self._path)
+        else:
+            buckets = math.ceil(self._buckets * size / self._bottom_bytes)
+            draft = draft_buckets(rows.repartition(buckets, self._key), self._path, self._key, buckets)
+        keys.distinct().write.parquet(f"{self._path}/{PATCHED_KEYS}")
+        reused = self._base.bottom
+        bucketed = {name: layout for name, layout in self._base.bucketed.items() if name in (*reused, *carried)}
+        return replace(draft, reused=reused, patched_key=self._key, carried=carried, bucketed=bucketed | draft.bucketed)
+
+    def _fold_by_file(self) -> Version:
+        rewritten, reused = [self._rows], {}
+        for names, patches in self._base.layers:
+            keys = self._keys_with(patches)
+            touched, untouched = _files_by_change(self._base, names, keys)
+            rewritten.append(self._base.scan_without(touched, keys))
+            reused |= untouched
+        if not self._has_few_keys and 2 * sum(reused.values()) < self._bottom_bytes:
+            return self._fold_into_buckets()
+        return replace(draft_at(_union(rewritten), self._path), reused=list(reused))
+
+    def _fold_into_buckets(self) -> Version:
+        """Rewrite all rows. Those that lie in the right buckets already are not shuffled."""
+        base, buckets = self._base, max(self._buckets, session_buckets(self._spark))
+        if buckets == self._buckets:
+            in_place = base.buckets_without(*base.bottom, self._keys_with(base.patches))
+            rows = _union([self._rows_from(layer=1).repartition(buckets, self._key), in_place])
+        else:
+            rows = self._rows_from(layer=0).repartition(buckets, self._key)
+        return draft_buckets(rows, self._path, self._key, buckets)
+
+    def _rows_from(self, layer: int) -> DataFrame:
+        """The new rows, and all that still count in one of the base's layers and those above it."""
+        layers = self._base.layers[layer:]
+        return _union([self._rows, *(self._base.scan_without(names, self._keys_with(over)) for names, over in layers)])
+
+    def _keys_with(self, patches: Sequence[str]) -> DataFrame:
+        """The changed keys and those of some earlier patches."""
+        return self._changed.union(self._base.patched_keys(self._spark, patches)) if patches else self._changed
+
+
+def _typed_like(base: Version, rows: DataFrame) -> DataFrame:
+    shared = [field for field in base.schema.toNullable() if field.name in rows.columns]
+    return rows.withColumns({field.name: rows[field.name].cast(field.dataType) for field in shared})
 
-def _worth_carrying(file_bytes: Mapping[str, int], new_bytes: int) -> list[str]:
-    """The files of those earlier merges that are much larger than this one, which takes the others' rows along.
 
-    So a patch lies in a logarithmic number of folders, and an unchanged row moves as rarely.
-    """
-    folder_bytes = Counter()
-    for name, size in file_bytes.items():
-        folder_bytes[posixpath.dirname(name)] += size
-    for folder, size in reversed(folder_bytes.most_common()):
-        if size <= 2 * new_bytes:
-            new_bytes += folder_bytes.pop(folder)
-    return [name for name in file_bytes if posixpath.dirname(name) in folder_bytes]
+def _union(frames: Iterable[DataFrame]) -> DataFrame:
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), frames)
 
 
 def _files_by_change(base: Version, names: Sequence[str], keys: DataFrame) -> tuple[list[str], dict[str, int]]:

@@ -10,8 +10,9 @@ import json
 import posixpath
 import re
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 from datetime import UTC, datetime
+from functools import reduce
 from itertools import islice
 from typing import Any
 
@@ -19,14 +20,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tastegrid.scale.joins import fits_broadcast
 from tastegrid.sources import files
+from tastegrid.sources.buckets import read_buckets, write_buckets
 from tastegrid.sources.schemas import require_columns
 
 MARKER = "_COMPLETE.json"
 _VERSION_DIGITS = 8
 VERSION_PATTERN = "v" + "[0-9]" * _VERSION_DIGITS
 
-# Within a version's folder: the keys whose reused rows do not count, and the version of a second table that has to
+# Within a version's folder: the keys whose earlier rows do not count, and the version of a second table that has to
 # change together with it. Readers of the rows skip folders that start with an underscore.
 PATCHED_KEYS, LEDGER = "_changes/keys", "_changes/ledger"
 
@@ -38,9 +41,10 @@ Notes = Mapping[str, Any]
 class Version:
     """One version of a stored table, with the notes that its writer left.
 
-    Beside its own rows it has those of the `reused` files and folders of the table. With a `patched_key`, some
-    values of that column no longer count in them, and their rows are its own or in the `carried` files of earlier
-    patches. `same_as` is the identity of an earlier version with equal rows.
+    Beside its own rows it has those of the `reused` files and folders of the table. With a `patched_key` it is a
+    patch, which lies over the `carried` patches of earlier versions: each lists values of that column whose rows
+    below it no longer count. `bucketed` has the key and the number of buckets for each folder that has them.
+    `same_as` is the identity of an earlier version with equal rows.
     """
 
     path: str
@@ -50,6 +54,7 @@ class Version:
     reused: Sequence[str] = ()
     patched_key: str | None = None
     carried: Sequence[str] = ()
+    bucketed: Mapping[str, tuple[str, int]] = field(default_factory=dict)
     same_as: str | None = None
 
     @property
@@ -71,12 +76,26 @@ class Version:
         """False for a version that holds only one batch of a stream, and builds on those before it."""
         return self.notes.get("whole", True)
 
+    @property
+    def bottom(self) -> list[str]:
+        """The files and folders under all patches."""
+        return list(self.reused) if self.patched_key else [self.name, *self.reused]
+
+    @property
+    def patches(self) -> list[str]:
+        """The folders of the patches, oldest first."""
+        return [*self.carried, self.name] if self.patched_key else []
+
+    @property
+    def layers(self) -> list[tuple[list[str], list[str]]]:
+        """The bottom and then each patch, as its files and folders with the patches that lie over it."""
+        parts = [self.bottom, *([name] for name in self.patches)]
+        return [(names, self.patches[height:]) for height, names in enumerate(parts)]
+
     def read(self, spark: SparkSession) -> DataFrame:
-        if self.patched_key is None:
-            return self.scan(spark, [self.name, *self.reused])
-        # The writer of a patch has checked that its keys may be broadcast.
-        older = self.scan(spark, self.reused).join(F.broadcast(self.patched_keys(spark)), self.patched_key, "anti")
-        return self.scan(spark, [self.name, *self.carried]).unionByName(older)
+        *covered, (top, _) = self.layers
+        older = (self.scan_without(names, self.patched_keys(spark, patches)) for names, patches in covered)
+        return reduce(DataFrame.unionByName, older, self.scan(spark, top))
 
     def scan(self, spark: SparkSession, names: Sequence[str]) -> DataFrame:
         """All rows of some files and folders of the table, with this version's columns."""
@@ -84,8 +103,27 @@ class Version:
         # Spark moves partition columns to the end.
         return rows if rows.columns == self.schema.names else rows.select(*self.schema.names)
 
-    def patched_keys(self, spark: SparkSession) -> DataFrame:
-        return spark.read.schema(StructType([self.schema[self.patched_key]])).parquet(f"{self.path}/{PATCHED_KEYS}")
+    def scan_without(self, names: Sequence[str], keys: DataFrame) -> DataFrame:
+        """`scan` without the rows of some `keys`. Rows are shuffled only if the keys are many and have no buckets."""
+        (key,), are_few = keys.columns, fits_broadcast(keys)
+        if not are_few and self.bucket_count(names, key):
+            return self.buckets_without(*names, keys)
+        return self.scan(keys.sparkSession, names).join(F.broadcast(keys) if are_few else keys, key, "anti")
+
+    def buckets_without(self, name: str, keys: DataFrame) -> DataFrame:
+        """A partition per bucket of a folder, without the rows of some `keys`. A task holds only its bucket's keys."""
+        rows = read_buckets(keys.sparkSession, f"{self.table}/{name}", self.schema, *self.bucketed[name])
+        return rows.join(keys.hint("shuffle_hash"), keys.columns, "anti")
+
+    def bucket_count(self, names: Sequence[str], key: str) -> int:
+        """0, unless `names` is one folder that lies in buckets of `key`."""
+        dealt_by, count = self.bucketed.get(*names, (None, 0)) if len(names) == 1 else (None, 0)
+        return count if dealt_by == key else 0
+
+    def patched_keys(self, spark: SparkSession, patches: Sequence[str]) -> DataFrame:
+        """The keys of some of the `patches`, once for each that lists them."""
+        reader = spark.read.schema(StructType([self.schema[self.patched_key]]))
+        return reader.parquet(*(f"{self.table}/{name}/{PATCHED_KEYS}" for name in patches))
 
     def ledger(self, spark: SparkSession) -> "Version | None":
         return version_at(spark, f"{self.path}/{LEDGER}")
@@ -168,6 +206,13 @@ def draft_at(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -> V
     return Version(path, frame.schema, notes={})
 
 
+def draft_buckets(frame: DataFrame, path: str, key: str, buckets: int) -> Version:
+    """`draft_at` in buckets of `key`, for merges of any size. Partition `frame` likewise first, for few files."""
+    write_buckets(frame, path, key, buckets)
+    draft = Version(path, frame.schema, notes={})
+    return replace(draft, bucketed={draft.name: (key, buckets)})
+
+
 def write_revised_draft(frame: DataFrame, table: str, revise: Callable[[DataFrame], DataFrame | None]) -> Version:
     """`write_draft`, and if `revise` then makes other rows of that draft, replace it by a draft of those."""
     spark, first = frame.sparkSession, write_draft(frame, table)

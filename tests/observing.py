@@ -24,14 +24,23 @@ class Plans:
 
     def most_rows(self, operator: str, detail: str = "") -> int:
         """The most rows that came out of any plan node with `operator` in its name and `detail` in its description."""
-        counts = [0]
+        return max(self.row_counts(operator, detail), default=0)
+
+    def row_counts(self, operator: str, detail: str = "", measure: str = "number of output rows") -> list[int]:
+        """The `measure` of each such node."""
+        counts = []
         for number in (execution.executionId() for execution in self.executions):
             values = {pair._1(): pair._2() for pair in _items(self.store.executionMetrics(number).toSeq())}
             nodes = (node for node in _items(self.store.planGraph(number).allNodes()) if operator in node.name())
             metrics = (metric for node in nodes if detail in node.desc() for metric in _items(node.metrics()))
-            shown = (values.get(m.accumulatorId(), "0") for m in metrics if m.name() == "number of output rows")
+            shown = (values.get(m.accumulatorId(), "0") for m in metrics if m.name() == measure)
             counts += (int(count.replace(",", "")) for count in shown)
-        return max(counts)
+        return counts
+
+    @property
+    def largest_shuffle(self) -> int:
+        """The most rows that any one shuffle moved."""
+        return max(self.row_counts("Exchange", measure="shuffle records written"), default=0)
 
 
 @contextmanager

@@ -1,6 +1,7 @@
 """Merges and lookups must give the right rows, and cost what they touch."""
 
 import shutil
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -37,6 +38,15 @@ def store_reviews(spark, path, count):
     return path
 
 
+def labelled(keys, label):
+    return keys.selectExpr("id AS key", f"'{label}' AS label", f"sha2('{label}' || id, 512) AS value")
+
+
+def merge_labelled(path, keys, label):
+    spark, new_rows = keys.sparkSession, labelled(keys, label)
+    return publish(spark, draft_merge(latest_version(spark, path), new_rows.select("key"), new_rows))
+
+
 def without_superseded(spark, path, copy):
     """A copy of a table with only the files that its present content needs."""
     superseded = superseded_paths(spark, path, keep=1)
@@ -89,21 +99,14 @@ def test_a_one_row_merge_writes_a_small_share_and_reading_it_shuffles_nothing(sp
 
 
 def test_small_merges_leave_a_large_open_patch_alone_and_do_not_pile_up(spark, tmp_path):
-    def labelled(keys, label):
-        return keys.selectExpr("id AS key", f"'{label}' AS label", f"sha2('{label}' || id, 512) AS value")
-
-    def merge(keys, label):
-        new_rows = labelled(keys, label)
-        return publish(spark, draft_merge(latest_version(spark, path), new_rows.select("key"), new_rows))
-
     path = f"{tmp_path}/table"
+    merge = partial(merge_labelled, path)
     size = stored_bytes(write_version(labelled(spark.range(100_000, numPartitions=10), "first"), path).path)
     merge(spark.range(0, 100_000, 5, numPartitions=8), "large")
     small = [merge(spark.range(key, key + 1, numPartitions=1), "small") for key in (1, 2, 3, 4, 6, 5)]
     assert all(version.patched_key for version in small)
-    *elsewhere, within_the_patch = (stored_bytes(version.path) / size for version in small)
-    assert max(elsewhere) < 0.015 and within_the_patch < 0.05
-    assert len({Path(name).parent for name in small[-1].carried}) <= 3
+    assert max(stored_bytes(version.path) for version in small) < 0.005 * size
+    assert len(small[-1].carried) <= 3
 
     def label_counts(folder):
         return dict(rows(read_table(spark, folder).groupBy("label").count()))
@@ -129,6 +132,43 @@ def test_keys_too_many_to_broadcast_rewrite_only_their_files_and_the_rest_stays_
     assert rows(upkeep.merge_review_changes(spark, stale, trimmed)) == rows(read_table(spark, reviews))
 
 
+def test_scattered_keys_too_many_to_broadcast_neither_rewrite_nor_shuffle_a_keyed_table(spark, tmp_path, as_if_huge):
+    path, model = f"{tmp_path}/it's a table", dict.fromkeys(range(40_000), "first")
+    labelled(spark.range(40_000), "first").write.parquet(f"{tmp_path}/source")
+    upkeep.import_table(spark, f"{tmp_path}/source", path, key=["key"])
+    size, untouched = stored_bytes(path), file_times(path)
+
+    for step in (10, 100):
+        version = merge_labelled(path, spark.range(0, 41_000, step), f"every {step}")
+        model |= dict.fromkeys(range(0, 41_000, step), f"every {step}")
+        assert stored_bytes(version.path) < 1.3 * size / step
+    assert len(version.patches) == 2 and untouched.items() <= file_times(path).items()
+
+    trimmed = without_superseded(spark, path, f"{tmp_path}/trimmed")
+    with executed_plans(spark) as reading:
+        assert rows(read_table(spark, trimmed), "key", "label") == sorted(model.items())
+    assert reading.largest_shuffle == 4_100 + 410 and "Broadcast" not in reading.text
+
+    with executed_plans(spark) as folding:
+        folded = merge_labelled(path, spark.range(38_000, 45_000), "last")
+    assert not folded.patches and not folded.reused and folding.largest_shuffle < 12_000
+    assert superseded_paths(spark, path, keep=1) == [f"{path}/v0000000{number}" for number in (1, 2, 3)]
+
+    gone = spark.range(0, 45_000, 7).selectExpr("int(id) AS key")
+    after = publish(spark, draft_merge(folded, gone, gone.limit(0).selectExpr("key", "'new' AS note")))
+    model |= dict.fromkeys(range(38_000, 45_000), "last")
+    assert after.reused == [folded.name] and not spark.catalog.listTables(pattern="tastegrid_*")
+    assert rows(after.read(spark), "key", "label", "note") == sorted((k, v, None) for k, v in model.items() if k % 7)
+
+
+def test_a_plain_table_is_rewritten_for_many_scattered_keys_only_once(spark, tmp_path, as_if_huge):
+    path = str(tmp_path)
+    size = stored_bytes(write_version(labelled(spark.range(20_000, numPartitions=5), "first"), path).path)
+    dealt, patched = (merge_labelled(path, spark.range(start, 20_000, 50), "edited") for start in (0, 1))
+    assert not dealt.reused and stored_bytes(patched.path) < 0.03 * size
+    assert rows(patched.read(spark).groupBy("label").count()) == [("edited", 800), ("first", 19_200)]
+
+
 def test_a_stopped_merge_leaves_the_table_readable_and_can_be_repeated(spark, tmp_path, monkeypatch):
     reviews, write_text = store_reviews(spark, f"{tmp_path}/reviews", 3), files.write_text
     before = rows(read_table(spark, reviews))
@@ -156,5 +196,11 @@ def test_one_list_is_read_from_one_file_and_a_small_share_of_its_rows(spark, tmp
     assert len(found.inputFiles()) == 1 and 0 < plans.most_rows("Scan parquet") <= 2_000
 
     many = table(spark, "user_id string", zip([None, "nobody", "u1", *(f"u{number}" for number in range(50))]))
-    assert look_up_lists(spark, str(tmp_path), many).count() == 250
+    with executed_plans(spark) as plans:
+        found = rows(look_up_lists(spark, str(tmp_path), many), "user_id", "business_id")
+    assert found == sorted((f"u{user}", f"b{200_000 * rank + user}") for user in range(50) for rank in range(5))
+    assert 0 < sum(plans.row_counts("Scan parquet")) <= 50 * 3_000
+
+    crowd = spark.range(199_000, 201_000).selectExpr("'u' || id AS user_id")
+    assert look_up_lists(spark, str(tmp_path), crowd).count() == 5_000
     assert look_up_lists(spark, str(tmp_path), []).isEmpty()
