@@ -7,9 +7,14 @@ both stay in step (Lam et al., "High Throughput Short Read Alignment via Bi-dire
 One edit leaves half of a word intact. So a search matches one half exactly, from the middle out to its delimiter, and
 then crosses the other half, where it may branch once (Kucherov, Salikhov and Tsur, "Approximate String Matching
 using a Bidirectional Index", 2016).
+
+All searches take their letters in step, so one very long word would keep the others waiting. Its stretches without a
+branch are therefore taken at once, by binary search among the same suffixes.
 """
 
+from bisect import bisect_left, bisect_right
 from collections.abc import Sequence
+from functools import cached_property
 from typing import NamedTuple, Self
 
 import numpy as np
@@ -19,6 +24,9 @@ from tastegrid.llm.words import bounds_of, run_positions
 _DELIMITER = 0
 _LEFTWARD, _RIGHTWARD = -1, 1
 
+# Rows of letters of this type compare like their bytes.
+_SORTABLE = ">u4"
+
 
 def _suffix_order(text: np.ndarray, depth: int) -> np.ndarray:
     """The starts of the text's rotations, sorted by their first `depth` letters at least, by prefix doubling."""
@@ -36,7 +44,7 @@ class _Transform:
     """The Burrows-Wheeler transform of a text as a wavelet matrix, whose size grows with the alphabet's logarithm."""
 
     def __init__(self, text: np.ndarray, depth: int) -> None:
-        self.order = _suffix_order(text, depth)
+        self._text, self.order = text, _suffix_order(text, depth)
         letters, self._levels = text[self.order - 1], []
         for bit in reversed(range(int(text.max()).bit_length())):
             is_zero = letters >> bit & 1 == 0
@@ -64,12 +72,35 @@ class _Transform:
             interval, start, stop, letter = [values[start < stop] for values in halves]
         return interval, letter
 
+    def suffix(self, rank: int) -> np.ndarray:
+        return self._text[self.order[rank] :]
+
+    def shared_length(self, start: int, size: int, most: int) -> int:
+        """With how many letters all suffixes of an interval begin alike, up to `most`."""
+        first, last = self.suffix(start)[:most], self.suffix(start + size - 1)[:most]
+        return int(np.append(first[: len(last)] != last[: len(first)], True).argmax())
+
+    def interval(self, pattern: np.ndarray) -> tuple[int, int]:
+        """The start and size of a whole pattern's interval."""
+        wanted = pattern.astype(_SORTABLE).tobytes()
+
+        def beginning(place: int) -> bytes:
+            return self._spelt[place : place + len(pattern)].tobytes()
+
+        start = bisect_left(self.order, wanted, key=beginning)
+        return start, bisect_right(self.order, wanted, start, key=beginning) - start
+
+    @cached_property
+    def _spelt(self) -> np.ndarray:
+        return self._text.astype(_SORTABLE)
+
 
 class _Matches(NamedTuple):
-    """Searches under way. `cursor` is where the text holds the next letter of the search's word."""
+    """Searches that have matched `length` letters. `cursor` is where the text holds the next one of their word."""
 
     search: np.ndarray
     cursor: np.ndarray
+    length: np.ndarray
     forward: np.ndarray
     backward: np.ndarray
     size: np.ndarray
@@ -86,14 +117,18 @@ class _Matches(NamedTuple):
 
 
 class VocabularyIndex:
-    """Finds near words among distinct, non-empty `words`, which may hold any code points."""
+    """Finds near words among distinct, non-empty `words`, which may hold any code points.
 
-    def __init__(self, words: Sequence[str]) -> None:
+    A stretch is taken at once where a word has `long_stretch` letters left, which changes no result.
+    """
+
+    def __init__(self, words: Sequence[str], long_stretch: int = 1024) -> None:
         self._lengths = np.fromiter(map(len, words), np.int64, len(words))
         self._firsts = bounds_of(self._lengths + 1)[:-1] + 1
         code_points = np.frombuffer("".join(words).encode("utf-32-le"), "<u4")
         self._text = np.full(len(code_points) + len(words) + 1, _DELIMITER)
         self._text[run_positions(self._firsts, self._lengths)] = np.unique(code_points, return_inverse=True)[1] + 1
+        self._delimiters, self._long_stretch = np.flatnonzero(self._text == _DELIMITER), long_stretch
         depth = int(self._lengths.max()) + 2
         self._transforms = {_LEFTWARD: _Transform(self._text, depth), _RIGHTWARD: _Transform(self._text[::-1], depth)}
 
@@ -110,7 +145,7 @@ class VocabularyIndex:
         for step, searches in ((_RIGHTWARD, window[0] >= middle), (_LEFTWARD, window[0] < middle)):
             search, other_half = np.flatnonzero(searches), middle - (step == _LEFTWARD)
             zero = np.zeros_like(search)
-            empty = _Matches(search, other_half[search] - step, zero, zero, zero + len(self._text))
+            empty = _Matches(search, other_half[search] - step, zero, zero, zero, zero + len(self._text))
             half = self._complete(empty, -step)
             turned = half._replace(cursor=other_half[half.search])
             found.append(self._complete(self._branches(turned, step, window), step))
@@ -118,15 +153,35 @@ class VocabularyIndex:
         return words[found.search], np.searchsorted(self._firsts, self._transforms[_LEFTWARD].order[found.forward] + 1)
 
     def _extend(self, matches: _Matches, letter: np.ndarray, step: int) -> _Matches:
+        matches = matches._replace(length=matches.length + 1)
         if step == _LEFTWARD:
             forward, size, smaller = self._transforms[step].follow(matches.forward, matches.size, letter)
             return matches._replace(forward=forward, backward=matches.backward + smaller, size=size)
         backward, size, smaller = self._transforms[step].follow(matches.backward, matches.size, letter)
         return matches._replace(forward=matches.forward + smaller, backward=backward, size=size)
 
+    def _leap(self, matches: _Matches, step: int, to_branch: bool = False) -> _Matches:
+        """Move those far from their delimiter right up to it, or only `to_branch`: the next place where words part."""
+        if self._lengths.max() < self._long_stretch:
+            return matches
+        beyond = np.searchsorted(self._delimiters, matches.cursor + (step == _LEFTWARD))
+        room = abs(self._delimiters[beyond - (step == _LEFTWARD)] - matches.cursor)
+        matches = _Matches(*map(np.copy, matches))
+        along, against = self._transforms[-step], self._transforms[step]
+        starts_along, starts_against = (matches.forward, matches.backward)[::step]
+        for far in np.flatnonzero(room >= self._long_stretch):
+            start, length, count = starts_along[far], matches.length[far], room[far]
+            if to_branch:
+                count = along.shared_length(start, matches.size[far], length + count) - length
+            pattern = np.concatenate([along.suffix(start)[:length], self._text[matches.cursor[far] :: step][:count]])
+            starts_along[far], matches.size[far] = along.interval(pattern)
+            starts_against[far], matches.length[far] = against.interval(pattern[::-1])[0], len(pattern)
+            matches.cursor[far] += step * count
+        return matches
+
     def _complete(self, matches: _Matches, step: int) -> _Matches:
         """Those matches that go on exactly as far as their word's delimiter."""
-        complete = [matches.take(slice(0))]
+        complete, matches = [matches.take(slice(0))], self._leap(matches, step)
         while len(matches.search):
             letter = self._text[matches.cursor]
             matches = self._extend(matches, letter, step)
@@ -143,6 +198,7 @@ class VocabularyIndex:
         branches = [exact.take(slice(0))]
         # A word is in the index itself, so an interval of one holds no other.
         while len((exact := exact.take(exact.size > 1)).search):
+            exact = self._leap(exact, step, to_branch=True)
             start = exact.forward if step == _LEFTWARD else exact.backward
             source, letter = self._transforms[step].letters(start, exact.size)
             offered = self._extend(exact.take(source), letter, step)

@@ -23,17 +23,32 @@ def occurrences(spark, counts):
     return with_clashing_columns(table(spark, "word string", zip(Counter(counts).elements())))
 
 
-@settings(max_examples=300, deadline=None, derandomize=True, database=None)
-@given(st.lists(WORDS, min_size=1, unique=True))
-def test_the_two_searches_find_every_near_pair_once(words):
+def searched_pairs(words, **options):
     lengths = np.array(list(map(len, words)))
     middles = (lengths + 1) // 2
     windows = np.concatenate([0 * lengths, middles]), np.concatenate([middles, lengths + 1])
-    pairs = zip(*VocabularyIndex(words).near_pairs(np.tile(np.arange(len(words)), 2), *windows), strict=True)
+    found = VocabularyIndex(words, **options).near_pairs(np.tile(np.arange(len(words)), 2), *windows)
+    return zip(*found, strict=True)
+
+
+@pytest.mark.parametrize("long_stretch", [1, 3, 1024])
+@settings(max_examples=300, deadline=None, derandomize=True, database=None)
+@given(st.lists(WORDS, min_size=1, unique=True))
+def test_the_two_searches_find_every_near_pair_once(long_stretch, words):
+    pairs = searched_pairs(words, long_stretch=long_stretch)
     expected = [[word, other] for word, others in near_words(words).items() for other in others if word < other]
     assert sorted(sorted([words[first], words[second]]) for first, second in pairs) == sorted(expected)
 
 
+def test_very_long_words_take_few_steps(monkeypatch):
+    steps, extend = [], VocabularyIndex._extend
+    monkeypatch.setattr(VocabularyIndex, "_extend", lambda *given: steps.append(given[-1]) or extend(*given))
+    noise = "".join(np.random.default_rng(23).choice(list("acgt"), 100_000))
+    replaced, twice_replaced = f"{noise[:70_000]}x{noise[70_001:]}", f"y{noise[1:20_000]}y{noise[20_001:]}"
+    words = [noise, noise[:9_000] + noise[9_001:], replaced, twice_replaced, "a" * 100_000, "a" * 99_999]
+    assert sorted(map(sorted, searched_pairs(words))) == [[0, 1], [0, 2], [4, 5]] and len(steps) < 50
+
+
 def test_forms_ties_and_chains_worked_by_hand(spark):
     counts = {"colour": 625, "colours": 125, "colourz": 25, "kolourz": 5, "flavor": 5, "flavour": 25, "flavors": 25}
     counts |= {"letter": 24, "letters": 5, "etlters": 5, "color": 9999, "colouur": 4, None: 9, "": 9}
