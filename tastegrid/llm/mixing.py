@@ -5,6 +5,7 @@ certain. Independent draws for the fraction would miss the target by the square
 `pivotal` rounds the fractions together.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 from tastegrid.llm.frames import columns_except
 from tastegrid.llm.pivotal import rounded_up
 from tastegrid.scale.joins import JoinKey, lookup_join
+from tastegrid.scale.ranking import with_unique_id
 from tastegrid.scale.running import with_total_before
 from tastegrid.scale.scratch import materialize
 
@@ -42,9 +44,10 @@ class SourceMix:
     a document or two, such as web hosts, choose `pooled`. It rounds these last documents together, so that no source
     is too small to be drawn and the whole mix meets its size.
 
-    A null source is a source of its own, and one without a positive weight gives nothing. Neither does a document
-    whose size is null or 0. Rows with null or repeated ids are documents like any others. The mix depends on the
-    rows and the seed only, not on their order or partitioning. No rows give an empty mix.
+    A null source is a source of its own, and one without a finite positive weight gives nothing. Neither does a
+    document whose size is null or 0, and one of any length is taken whole or not at all. Rows with null or repeated
+    ids are documents like any others, and other columns have no say. The mix depends on the rows and the seed only,
+    not on their order or partitioning. No rows give an empty mix.
     """
 
     def __init__(
@@ -63,7 +66,7 @@ class SourceMix:
         self._documents, self._seed, self._fan_in, self._pooled = documents, seed, fan_in, pooled
         size = F.greatest((word_count() if size is None else size).cast("long"), F.lit(0))
         self._key = F.struct(_group(), "doc_id", F.xxhash64("text").alias("digest"), size.alias("size"))
-        self._sized = materialize(documents.select(self._key.alias("key")).select("key.*"))
+        self._sized = with_unique_id(documents.select(self._key.alias("key")).select("key.*"), "row_id")
         self._sources = materialize(_with_targets(_weighed(self._sized, weights), scale, max_copies))
 
     def targets(self) -> DataFrame:
@@ -90,9 +93,13 @@ class SourceMix:
         return joined.select("row.*", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)).alias("copy"))
 
     def _planned(self) -> DataFrame:
-        """A seeded shuffle of each source decides which documents meet in the tree."""
+        """A seeded shuffle of each source decides which documents meet in the tree.
+
+        The row id only orders rows that are alike, so it changes no result, but lets a crowd of them spread over tasks.
+        """
         shuffled = self._sized.withColumn("lot", F.xxhash64(F.lit(self._seed), *_DOCUMENT))
-        ranked = materialize(with_total_before(shuffled, "rank", F.lit(1), ["lot", *_DOCUMENT], within=["group"]))
+        ranked = with_total_before(shuffled, "rank", F.lit(1), ["lot", *_DOCUMENT, "row_id"], within=["group"])
+        ranked = materialize(ranked.drop("lot", "row_id"))
         rate = F.when(F.col("size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
         rated = lookup_join(ranked, self._sources, "group").withColumns({"certain": F.floor(rate), "chance": rate % 1})
         raised = rounded_up(rated.where("chance > 0"), self._seed, self._fan_in, self._pooled)
@@ -108,7 +115,8 @@ def _group() -> Column:
 
 def _weighed(sized: DataFrame, weights: DataFrame) -> DataFrame:
     """Each source's `group`, `source_size` and `weight`. Weights that are given twice add up."""
-    given = weights.where("weight > 0").groupBy(_group()).agg(F.sum("weight").alias("weight"))
+    usable = weights.where((F.col("weight") > 0) & (F.col("weight") < math.inf))
+    given = usable.groupBy(_group()).agg(F.sum("weight").alias("weight"))
     sources = sized.groupBy("group").agg(F.sum("size").alias("source_size")).join(given, "group", "left")
     return materialize(sources.withColumn("weight", F.zeroifnull("weight").cast("double")))
 

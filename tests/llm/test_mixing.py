@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from tastegrid.llm import queries
 from tastegrid.llm.mixing import SourceMix, repeating_weights
 from tastegrid.llm.pivotal import rounded_up
+from tastegrid.scale import running
+from tastegrid.scale.scratch import materialize
 from tests.building import table
 from tests.comparing import rows, run_sql, to_pandas
 from tests.llm.corpus import DOCUMENTS, ODD_DOCUMENTS, in_order, with_clashing_columns
@@ -94,6 +96,22 @@ def test_pooling_draws_from_sources_of_one_document_and_meets_the_whole_size(spa
     assert plan.groupby("size").copies.mean().tolist() == pytest.approx([0.3] * 3, abs=0.04)
 
 
+def test_a_crowd_of_equal_rows_is_ranked_by_many_tasks(spark, fixed_partitions, monkeypatch):
+    ranges = []
+    monkeypatch.setattr(running, "materialize", lambda frame: ranges.append(materialize(frame)) or ranges[-1])
+    crowd = spark.range(4000).selectExpr("bigint(NULL) AS doc_id", "'two words' AS text", "'only' AS source")
+    plan = SourceMix(crowd, table(spark, WEIGHTS, [("only", 1.0)]), scale=1.25).plan()
+    assert rows(plan.groupBy("copies").count()) == [(1, 3000), (2, 1000)]
+    assert max(count for _, count in rows(ranges[-1].groupBy("_range").count())) < 1000
+
+
+def test_weights_that_are_not_finite_leave_the_other_targets_alone(spark):
+    weights = [("a", 1.0), ("b", float("nan")), ("c", float("inf"))]
+    frame = table(spark, SOURCED, [(1, "two words", source) for source, _ in weights])
+    targets = SourceMix(frame, table(spark, WEIGHTS, weights)).targets()
+    assert rows(targets, "source", "target") == [("a", 6.0), ("b", 0.0), ("c", 0.0)]
+
+
 def test_no_documents_give_an_empty_mix(spark):
     assert mix_of(table(spark, SOURCED, [])).plan().isEmpty()
 
