@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tastegrid.llm.frames import map_rows, text_key
+from tastegrid.llm.frames import columns_except, map_rows, text_key
 from tastegrid.llm.repair_tables import END, INITIALS, START, STATES, TRUNCATED, UNUSABLE, BlockTables, EditCosts
 from tastegrid.scale.joins import JoinKey, lookup_join
 from tastegrid.scale.ranking import with_unique_id
@@ -55,16 +55,12 @@ class ConversationRepair:
 
     Rows are ordered by turn with nulls first, then by how role and text begin, then by a hash of both. So a repeated
     row is a duplicate. A null role or text is empty, and the rows without a `conv_id` are one conversation. Texts and
-    conversations may have any length. Other columns are ignored, and no rows give empty results.
+    conversations may have any length. Other columns have no say, and no rows give empty results.
     """
 
     def __init__(self, turns: DataFrame, costs: EditCosts = EditCosts(), segment_bytes: int = 2**20) -> None:
         self._tables = turns.sparkSession.sparkContext.broadcast(BlockTables(costs))
-        rows = turns.select(
-            F.struct("conv_id").alias("conversation"),
-            F.col("turn").cast("long"),
-            *(F.make_valid_utf8(F.coalesce(name, F.lit(""))).alias(name) for name in ("role", "text")),
-        )
+        self._turns, rows = turns, turns.select(*_essentials())
         long, long_count = _heavy(rows, ["conversation"], segment_bytes)
         if long_count:
             key = JoinKey(rows, "conversation")
@@ -87,6 +83,27 @@ class ConversationRepair:
         kept = self._segments.select("conversation.conv_id", "first_turn", F.posexplode(_kept()).alias("place", "row"))
         return kept.selectExpr("conv_id", "first_turn + place AS turn", "row.role", "row.text")
 
+    def repaired_rows(self) -> DataFrame:
+        """`repaired`, followed by all other columns of the row that each turn came from, such as its time or author.
+
+        They are null in an inserted turn. Of rows that differ only in them, a hash decides which one was kept.
+        """
+        others = columns_except(self._turns, ["conv_id", "turn", "role", "text"])
+        if not others:
+            return self.repaired()
+        given = self._turns.select(*_essentials(), F.struct(*others).alias("others"))
+        origins = given.groupBy(F.struct("conversation", "turn", _saying("role", "text")).alias("origin"))
+        origins = origins.agg(F.min_by("others", F.xxhash64(F.col("others").cast("string"))).alias("others"))
+
+        kept = self._segments.select("conversation", "first_turn", F.posexplode(_kept()).alias("place", "row"))
+        turn = (F.col("first_turn") + F.col("place")).alias("turn")
+        own = F.struct("conversation", "row.turn", _saying("row.old_role", "row.text"))
+        # Each inserted turn gets a key of its own, so that no key is hot.
+        unmatched = F.struct("conversation", turn, F.lit(b"").alias("saying"))
+        kept = kept.withColumn("origin", F.when(F.col("row.edit") == "I", unmatched).otherwise(own))
+        joined = kept.join(origins, "origin", "left")
+        return joined.select("conversation.conv_id", turn, "row.role", "row.text", "others.*")
+
     def report(self, expected: DataFrame | None = None) -> DataFrame:
         """A row per conversation, and one of zeros for each `conv_id` in `expected` of which no turn is left.
 
@@ -159,6 +176,15 @@ class ConversationRepair:
         return traced.withColumn("moves", F.transform("moves", lambda number: known[number]))
 
 
+def _essentials() -> list[Column]:
+    said = (F.make_valid_utf8(F.coalesce(name, F.lit(""))).alias(name) for name in ("role", "text"))
+    return [F.struct("conv_id").alias("conversation"), F.col("turn").cast("long"), *said]
+
+
+def _saying(role: str, text: str) -> Column:
+    return text_key(F.concat_ws(":", F.length(role), role, text)).alias("saying")
+
+
 def _weight() -> Column:
     return F.octet_length("text").cast("long") + F.octet_length("role") + _TURN_BYTES
 
@@ -186,7 +212,7 @@ def _cut(rows: DataFrame, segment_bytes: int) -> DataFrame:
     lasts = placed.groupBy("conversation").agg(F.max("segment").alias("last"))
     segments = materialize(lookup_join(placed, lasts, "conversation"))
 
-    said = spanned.withColumn("saying", text_key(F.concat_ws(":", F.length("role"), "role", "text")))
+    said = spanned.withColumn("saying", _saying("role", "text"))
     saying = JoinKey(said, ["conversation", "saying"])
     extents = said.groupBy(*saying.columns).agg(F.min("span").alias("earliest"), F.max("span").alias("latest"))
     repeated = materialize(extents.where("earliest != latest").drop("latest"))

@@ -67,6 +67,18 @@ def test_repairs_equal_brute_force_however_conversations_are_cut(spark, turns, c
     assert any("I" in row[-2] for row in report) == (costs == CHEAP_INSERTS)
 
 
+def test_mended_turns_keep_the_other_columns_of_their_rows(spark):
+    said = [(None, "user", "Hi?", 10), (1, None, "Hello.", 11), (2, "user", "Hi?", 12), *[(3, "user", "And?", 13)] * 2]
+    turns = table(spark, f"{TURNS}, origin int", [(conv_id, *row) for conv_id in (None, 7) for row in said])
+    turns = turns.selectExpr("*", "map('minute', origin) AS `place.row`")
+    mended = ConversationRepair(turns, CHEAP_INSERTS).repaired_rows()
+    expected = [("user", "Hi?", 10), ("assistant", "Hello.", 11), ("user", "And?", 13), ("assistant", "", None)]
+    assert mended.columns == turns.columns
+    assert rows(mended.selectExpr("conv_id", "turn", "role", "text", "origin", "`place.row`.minute")) == in_order(
+        (conv_id, turn, *row, row[-1]) for conv_id in (None, 7) for turn, row in enumerate(expected)
+    )
+
+
 def test_no_segment_holds_much_of_a_huge_conversation(spark, as_if_huge):
     said = "if(id % 2 = 0, 'user', 'assistant') AS role", "least(id, 1999) || '.' AS text"
     repair = ConversationRepair(spark.range(3000).selectExpr("0L AS conv_id", "id AS turn", *said), segment_bytes=2**14)
