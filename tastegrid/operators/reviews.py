@@ -14,12 +14,13 @@ from tastegrid.scale.joins import JoinKey, lookup_join, narrowed_join
 CHANGE_ORDER = ["changed_at", "change_id"]
 
 
-def distinct_reviews(reviews: DataFrame) -> DataFrame:
+def distinct_reviews(reviews: DataFrame, task_bytes: int | None = None) -> DataFrame:
     """One row per review. Rows with the same `review_id` must be copies.
 
     The result is partitioned by `review_id`, so grouping its sentences or tokens needs no shuffle.
+    `task_bytes` sizes the partitions, as in `drop_copies`.
     """
-    return drop_copies(reviews, ["review_id"])
+    return drop_copies(reviews, ["review_id"], task_bytes)
 
 
 def validate_reviews(reviews: DataFrame, businesses: DataFrame) -> DataFrame:

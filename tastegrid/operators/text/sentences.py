@@ -1,7 +1,9 @@
 """From reviews to sentence rows to token rows, and back to one row per sentence.
 
 Removing repeated reviews partitions the rows by `review_id`. Word lists are joined to the tokens by
-broadcast, so the tokens are grouped again where they are, and are never shuffled.
+broadcast, so the tokens are grouped again where they are, and are never shuffled. That grouping sorts them,
+and they take far more room than the stored text. So a task gets only a few megabytes of reviews, however
+many there are, and sorts their tokens in memory.
 """
 
 from collections.abc import Sequence
@@ -13,6 +15,9 @@ from tastegrid.functions import text
 from tastegrid.operators.reviews import distinct_reviews
 from tastegrid.sources.schemas import SENTENCE_KEY
 
+TEXT_TASK_BYTES_SETTING = "spark.tastegrid.textTaskBytes"
+_TEXT_TASK_BYTES = 2 * 2**20
+
 
 def split_sentences(reviews: DataFrame) -> DataFrame:
     """Replace each distinct review's `text` by rows of `sentence_idx` and `sentence`.
@@ -22,8 +27,9 @@ def split_sentences(reviews: DataFrame) -> DataFrame:
     """
     pieces = F.posexplode(text.sentence_pieces(F.col("text"))).alias("sentence_idx", "sentence")
     others = reviews.drop("review_id", "text").columns
+    task_bytes = int(reviews.sparkSession.conf.get(TEXT_TASK_BYTES_SETTING, str(_TEXT_TASK_BYTES)))
     return (
-        distinct_reviews(reviews.where("text IS NOT NULL"))
+        distinct_reviews(reviews.where("text IS NOT NULL"), task_bytes)
         .select("review_id", *others, pieces)
         .where(~text.is_blank(F.col("sentence")))
         .select(*SENTENCE_KEY, *others, "sentence")

@@ -1,19 +1,29 @@
 """Removing repeated rows, safe when one row has a great many copies."""
 
+import math
 from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from tastegrid.scale.joins import source_bytes
 
-def drop_copies(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+# Bounds the driver's bookkeeping for one shuffle. Beyond it, tasks grow instead.
+_MAX_TASKS = 100_000
+
+
+def drop_copies(rows: DataFrame, key: Sequence[str], task_bytes: int | None = None) -> DataFrame:
     """One row per `key`, for a table or a stream. Rows with the same key must be copies.
 
     For a table, Spark drops most copies before the shuffle. For a stream it would send them all to
     one task, so they are thinned out first.
+
+    `task_bytes` is for rows that will grow a lot in later steps. A table with more than that for each core is
+    thinned out like a stream, and dealt to about one task for every `task_bytes` of its files.
     """
     key = list(key)
+    tasks = _task_count(rows, task_bytes) if task_bytes and not rows.isStreaming else None
 
     def first_of_each_key(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -21,6 +31,13 @@ def drop_copies(rows: DataFrame, key: Sequence[str]) -> DataFrame:
             firsts = numbered.group_by(key, use_threads=False).aggregate([("row", "min")])
             yield batch.take(firsts["row_min"].combine_chunks())
 
-    if rows.isStreaming:
+    if rows.isStreaming or tasks:
         rows = rows.mapInArrow(first_of_each_key, rows.schema)
-    return rows.dropDuplicates(key)
+    return (rows.repartition(tasks, *key) if tasks else rows).dropDuplicates(key)
+
+
+def _task_count(rows: DataFrame, task_bytes: int) -> int | None:
+    """Equally many tasks for every core, or None if one each will do."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    per_core = math.ceil(source_bytes(rows) / (task_bytes * cores))
+    return min(per_core * cores, _MAX_TASKS) if per_core > 1 else None

@@ -24,6 +24,9 @@ _HOT_KEY_SIGHTINGS = 200
 # Bounds the broadcast list of hot keys. A key beyond it holds under 1/10,000 of the facts.
 _MAX_HOT_KEYS = 10_000
 
+# Spark gives a size of exabytes to a source that it knows nothing about.
+_UNKNOWN_BYTES = 2**50
+
 
 def lookup_join(facts: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
     """Join `facts` to a `lookup` that has few rows per key. `how` is inner, left, semi or anti."""
@@ -60,6 +63,13 @@ def estimated_bytes(frame: DataFrame) -> int:
     return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def source_bytes(frame: DataFrame) -> int:
+    """The size of the files and local rows that a frame is made from. Sources of unknown size count for nothing."""
+    sources = frame._jdf.queryExecution().optimizedPlan().collectLeaves()
+    sizes = (int(str(sources.apply(place).stats().sizeInBytes())) for place in range(sources.size()))
+    return sum(size for size in sizes if size < _UNKNOWN_BYTES)
+
+
 def fits_broadcast(frame: DataFrame) -> bool:
     """Whether the frame's `estimated_bytes` are within the broadcast limit."""
     return estimated_bytes(frame) <= _setting(frame, BROADCAST_BYTES_SETTING)
