@@ -25,6 +25,7 @@ from tastegrid.operators.topics.vocabulary import (
     with_documents,
     with_terms,
 )
+from tastegrid.scale.copies import drop_rare_copies
 from tastegrid.scale.scratch import scratch_scope
 from tastegrid.sources import schemas
 from tastegrid.sources.tables import read_table, write_table
@@ -143,10 +144,11 @@ def save_stored_topics(
     save_model(stored_topics(topics, Vocabulary.fit(corpus, stops, limits), penalty), model, mapping)
 
 
+@scratch_scope()
 def apply_saved_model(spark: SparkSession, sentences: str, model: str, output: str) -> DataFrame:
     """Write `aspects`: the sentences with the topic and aspect that a saved model gives them."""
     saved = load_model(spark, model)
-    distinct = distinct_sentences(read_table(spark, sentences, schemas.NOUN_SENTENCE_COLUMNS))
+    distinct = drop_rare_copies(read_table(spark, sentences, schemas.NOUN_SENTENCE_COLUMNS), schemas.SENTENCE_KEY)
     return write_table(with_saved_topics(distinct, saved), f"{output}/aspects")
 
 

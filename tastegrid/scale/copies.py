@@ -6,8 +6,10 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tastegrid.scale.joins import source_bytes
+from tastegrid.scale.joins import fits_broadcast, source_bytes
+from tastegrid.scale.scratch import materialize_counted
 
 # Bounds the driver's bookkeeping for one shuffle. Beyond it, tasks grow instead.
 _MAX_TASKS = 100_000
@@ -36,6 +38,22 @@ def drop_copies(rows: DataFrame, key: Sequence[str], task_bytes: int | None = No
     return (rows.repartition(tasks, *key) if tasks else rows).dropDuplicates(key)
 
 
+def drop_rare_copies(table: DataFrame, key: Sequence[str]) -> DataFrame:
+    """`drop_copies` for a stored table of wide rows, of which few or none are likely to be repeated.
+
+    Hashes of the keys are counted first, and only rows whose hash is repeated are shuffled and compared by key.
+    If those hashes are too many to broadcast, all rows are.
+    """
+    hashed = F.xxhash64(*key)
+    repeated, count = materialize_counted(table.groupBy(hashed.alias("_hash")).count().where("count > 1").drop("count"))
+    if not count:
+        return table
+    if not fits_broadcast(repeated):
+        return drop_copies(table, key)
+    single, suspect = (table.join(F.broadcast(repeated), hashed == repeated["_hash"], how) for how in ("anti", "semi"))
+    return single.unionByName(drop_copies(suspect, key))
+
+
 def _task_count(rows: DataFrame, task_bytes: int) -> int | None:
     """Equally many tasks for every core, or None if one each will do."""
     cores = rows.sparkSession.sparkContext.defaultParallelism

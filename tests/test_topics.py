@@ -18,13 +18,14 @@ from tastegrid.operators.topics.nnls import solve_nonnegative
 from tastegrid.operators.topics.nouns import related_terms
 from tastegrid.operators.topics.sentence_matrix import SentenceMatrix
 from tastegrid.operators.topics.vocabulary import Vocabulary, VocabularyLimits, build_corpus
-from tastegrid.plans.topics import apply_saved_model
+from tastegrid.plans.topics import apply_saved_model, save_stored_topics
 from tastegrid.queries import text_sql, topics, topics_sql
 from tastegrid.scale.convergence import NotConvergedError
 from tastegrid.sources.tables import MARKER, input_path, read_table
 from tests.brute_force import heaviest_topics, nmf_objective, stored_topic_weights, tfidf_matrix, topic_weights
 from tests.building import STOP_WORDS, TOPIC_TERMS, table
 from tests.comparing import assert_same_rows, rows, run_sql, to_pandas
+from tests.observing import executed_plans
 
 KEY = ["review_id", "sentence_idx"]
 THEMES = {"food": ["pizza", "crust", "cheese"], "service": ["waiter", "smile", "tray"], "price": ["bill", "tip", "tax"]}
@@ -282,6 +283,22 @@ def test_a_saved_model_reproduces_its_own_assignments(spark, tiny_dir, tmp_path,
         apply_saved_model(spark, sentences, model, model)
 
 
+def test_a_saved_model_shuffles_only_the_sentences_that_are_repeated(spark, tmp_path):
+    made_up = [(f"r{number}", 0, ["pizza"] * (number % 2)) for number in [*range(200), 7, 7, 8]]
+    inputs = {
+        f"{tmp_path}/sentences": table(spark, "review_id string, sentence_idx int, nouns array<string>", made_up),
+        f"{tmp_path}/stop_words": table(spark, STOP_WORDS, [("thing", "vocabulary")]),
+        f"{tmp_path}/topic_terms": table(spark, TOPIC_TERMS, [(2, "pizza", 1.0)]),
+    }
+    for path, content in inputs.items():
+        content.write.parquet(path)
+    save_stored_topics(spark, *inputs, f"{tmp_path}/model")
+    with executed_plans(spark) as plans:
+        assigned = apply_saved_model(spark, f"{tmp_path}/sentences", f"{tmp_path}/model", f"{tmp_path}/out")
+    assert rows(assigned, "review_id", "topic") == sorted((f"r{i}", 2 if i % 2 else None) for i in range(200))
+    assert 2 <= sum(plans.row_counts("Exchange", "review_id", "shuffle records written")) <= 5
+
+
 def test_new_reviews_are_weighed_with_the_saved_idf(spark, data_dir):
     idf = to_pandas(run_sql(topics_sql.VOCABULARY, data_dir)).set_index("term").idf
     nouns = to_pandas(run_sql(text_sql.EXTRACT_NOUNS, data_dir)).set_index(KEY).nouns
