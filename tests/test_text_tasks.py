@@ -66,3 +66,7 @@ def test_a_source_of_unknown_size_adds_no_tasks(spark):
 def test_the_mining_job_works_in_small_tasks(in_small_tasks):
     mined = in_small_tasks("mine_opinions", "sentence_idx", "nouns", "adjectives", "score")
     assert mined == [(0, "pizza", "Good", 5.0)] * 100 + [(1, "pizza", "Bad", 1.0)] * 100
+
+
+def test_evidence_is_gathered_in_small_tasks(in_small_tasks):
+    assert in_small_tasks("aspect_evidence") == [("b", "food", 200, 100, 100, "Good pizzas", " Bad pizza")]
