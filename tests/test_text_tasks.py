@@ -70,3 +70,8 @@ def test_the_mining_job_works_in_small_tasks(in_small_tasks):
 
 def test_evidence_is_gathered_in_small_tasks(in_small_tasks):
     assert in_small_tasks("aspect_evidence") == [("b", "food", 200, 100, 100, "Good pizzas", " Bad pizza")]
+
+
+def test_nouns_and_opinions_are_paired_in_small_tasks(in_small_tasks):
+    pairs = in_small_tasks("noun_opinion_pairs")
+    assert pairs == [("b", 1, "pizza", "bad", 100, -1.0), ("b", 2, "pizza", "good", 100, 1.0)]
