@@ -4,6 +4,7 @@ Where training has often seen a word after the same word, what it saw there deci
 count over the corpus and tagging is a few lookups, so the model may be of any size.
 """
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from tastegrid.functions.text import is_number
 from tastegrid.operators.text.sentences import tokenize
 from tastegrid.operators.text.tagging import with_guessed_lemmas
-from tastegrid.scale.joins import lookup_join
+from tastegrid.scale.joins import fits_broadcast, lookup_join
 from tastegrid.scale.scratch import materialize, materialize_measured
 from tastegrid.sources.tables import latest_version, write_table
 
@@ -47,6 +48,15 @@ _WORD_SMOOTHING = 0.001
 _DECISIVE_SIGHTINGS = 3
 _DECISIVE_ODDS = 1000.0
 
+# The features whose odds are added to the prior, in this order.
+_CLUES = {"ending": _ENDING, **_TOKEN_FEATURES}
+_CLUES_PER_METHOD = 3
+
+# With a large model, so many contexts are tagged ahead of the tokens. They are the commonest in a sample of this
+# share of the tokens, which affects only speed.
+_COMMON_CONTEXTS = 500_000
+_CONTEXT_SAMPLE = 0.02
+
 
 def hand_tagged_tokens(tagged_sentences: DataFrame) -> DataFrame:
     """The tokens of the distinct sentences, in rows like those of `tokenize`, with their `pos` and `lemma`."""
@@ -108,22 +118,58 @@ class ContextTagger:
         return self.tag(tokenize(sentences))
 
     def tag(self, tokens: DataFrame) -> DataFrame:
-        """Set the `pos` and `lemma` of token rows from their words alone."""
-        features = {"ending": _ENDING, **_TOKEN_FEATURES}
+        """Set the `pos` and `lemma` of token rows from their words alone.
+
+        If the model is too large to broadcast, the commonest contexts are tagged once and broadcast in its place,
+        so that only the tokens in other contexts are shuffled to it.
+        """
+        tokens, lookups = tokens.drop("pos", "lemma"), self._lookups()
+        if all(map(fits_broadcast, lookups.values())):
+            return self._tag_each(tokens, lookups)
+        context = F.expr("struct(lower(previous_token) AS previous_token, word, lower(next_token) AS next_token)")
+        tokens = tokens.withColumn("_context", context)
+        sightings = tokens.select("_context").sample(_CONTEXT_SAMPLE, seed=0).groupBy("_context").count()
+        common = materialize(sightings.orderBy(F.desc("count")).limit(_COMMON_CONTEXTS))
+        tags = self._tag_each(common.select("_context", "_context.*"), lookups).select("_context", "pos", "lemma")
+        matched = tokens.join(F.broadcast(materialize(tags)), "_context", "left").drop("_context")
+        others = materialize(matched.where("pos IS NULL").drop("pos", "lemma"))
+        return matched.where("pos IS NOT NULL").unionByName(self._tag_each(others, lookups))
+
+    def _lookups(self) -> dict[str, DataFrame]:
+        """Each feature's `_value`s with what the model says of them."""
+        lookups = {}
+        for name, column in {**dict.fromkeys(_CLUES, "log_odds"), "lemma": "lemma", "inflection": "cut"}.items():
+            known = self.model.where(F.col("feature") == name).selectExpr("value AS _value", f"{column} AS _{name}")
+            lookups[name] = known if fits_broadcast(known) else materialize(known)
+        return lookups
+
+    def _tag_each(self, tokens: DataFrame, lookups: dict[str, DataFrame]) -> DataFrame:
+        def look_up(rows: DataFrame, feature: str, value: str) -> DataFrame:
+            keyed = rows.withColumn("_value", F.expr(value))
+            return lookup_join(keyed, lookups[feature], "_value", "left").drop("_value")
+
         prior = self.model.where("feature = 'prior'").select("log_odds").scalar()
-        tokens = tokens.drop("pos", "lemma").withColumn("_prior", prior)
-        for name, value in features.items():
-            tokens = self._look_up(tokens, name, value, "log_odds")
-        clues = [f"_{name}" for name in ("prior", *features)]
-        tagged = tokens.withColumn("pos", _likeliest_class(clues)).drop(*clues)
-        tagged = self._look_up(tagged, "lemma", _CLASS_AND_WORD, "lemma")
-        tagged = self._look_up(tagged, "inflection", _CLASS_AND_ENDING, "cut")
+        scores = [f"_score_{i}" for i in range(len(WORD_CLASSES))]
+        tokens = tokens.withColumn("_prior", prior)
+        tokens = tokens.withColumns({score: F.expr(f"coalesce(_prior[{i}], 0)") for i, score in enumerate(scores)})
+        for place, (name, value) in enumerate(_CLUES.items(), 1):
+            sums = {score: F.expr(f"{score} + coalesce(_{name}[{i}], 0)") for i, score in enumerate(scores)}
+            is_known = {"_is_known": F.col("_word").isNotNull()} if name == "word" else {}
+            tokens = look_up(tokens, name, value).withColumns(sums | is_known).drop(f"_{name}")
+            if place % _CLUES_PER_METHOD == 0:
+                tokens = _compiled_apart(tokens)
+        tagged = tokens.withColumn("pos", _likeliest_class(scores)).drop("_prior", "_is_known", *scores)
+        tagged = look_up(look_up(tagged, "lemma", _CLASS_AND_WORD), "inflection", _CLASS_AND_ENDING)
         lemma = F.expr("coalesce(_lemma, nullif(left(word, length(word) - _inflection), ''))")
-        return with_guessed_lemmas(tagged.withColumn("lemma", lemma).drop("_lemma", "_inflection"))
+        return _compiled_apart(with_guessed_lemmas(tagged.withColumn("lemma", lemma).drop("_lemma", "_inflection")))
 
-    def _look_up(self, tokens: DataFrame, feature: str, value: str, column: str) -> DataFrame:
-        known = self.model.where(F.col("feature") == feature).selectExpr("value AS _value", f"{column} AS _{feature}")
-        return lookup_join(tokens.withColumn("_value", F.expr(value)), known, "_value", "left").drop("_value")
+
+def _compiled_apart(tokens: DataFrame) -> DataFrame:
+    """The same rows, counted on their way, which keeps Spark from generating one method for all steps around them.
+
+    The JVM does not compile a method of over 8,000 bytes, and interprets it many times slower.
+    """
+    return tokens.observe(f"tokens_{uuid.uuid4().hex}", F.count("*").alias("rows"))
 
 
 def _count_features(tokens: DataFrame, words: DataFrame) -> DataFrame:
@@ -170,11 +216,10 @@ def _log_odds(totals: list[int], smoothing: float) -> Column:
     return F.array(*(F.log1p(F.col("counts")[i] / sightings) for i, sightings in enumerate(imagined)))
 
 
-def _likeliest_class(clues: list[str]) -> Column:
+def _likeliest_class(scores: list[str]) -> Column:
     scored = []
-    for i, word_class in enumerate(WORD_CLASSES):
-        score = " + ".join(f"coalesce({clue}[{i}], 0)" for clue in clues)
+    for i, (word_class, score) in enumerate(zip(WORD_CLASSES, scores, strict=True)):
         option = F.expr(f"struct({score} AS score, {-i} AS precedence, '{word_class}' AS pos)")
-        scored.append(F.when(F.col("_word").isNotNull(), option) if word_class in _CLOSED_CLASSES else option)
+        scored.append(F.when(F.col("_is_known"), option) if word_class in _CLOSED_CLASSES else option)
     word = F.col("word")
     return F.when(is_number(word), "NUM").when(word.isNotNull(), F.greatest(*scored)["pos"])
