@@ -75,3 +75,8 @@ def test_evidence_is_gathered_in_small_tasks(in_small_tasks):
 def test_nouns_and_opinions_are_paired_in_small_tasks(in_small_tasks):
     pairs = in_small_tasks("noun_opinion_pairs")
     assert pairs == [("b", 1, "pizza", "bad", 100, -1.0), ("b", 2, "pizza", "good", 100, 1.0)]
+
+
+def test_effects_on_stars_are_measured_in_small_tasks(in_small_tasks):
+    effects = in_small_tasks("aspect_effects_on_stars", "cuisine", "review_count", "intercept", "food")
+    assert effects == [("Italian", 100, pytest.approx(4), pytest.approx(0))]
