@@ -25,6 +25,14 @@ def usable_sentences(scored_sentences: DataFrame) -> DataFrame:
     return scored_sentences.where(known).where(is_on_scale(F.col("score")))
 
 
+def aspect_sentences(scored_sentences: DataFrame, mapping: AspectMapping | None = None) -> DataFrame:
+    """The `usable_sentences` with their `aspect` as in `rated_sentences`, but with their copies left in."""
+    sentences = usable_sentences(scored_sentences)
+    if mapping is not None or "aspect" not in sentences.columns:
+        sentences = sentences.withColumn("aspect", (mapping or STORED_TOPIC_ASPECTS).aspect_of(F.col("topic")))
+    return sentences
+
+
 def rated_sentences(
     scored_sentences: DataFrame, mapping: AspectMapping | None = None, dated: bool = False
 ) -> DataFrame:
@@ -33,11 +41,8 @@ def rated_sentences(
     Without a `mapping`, sentences keep an aspect that the topic job gave them, and otherwise their
     topics are taken to be the stored ones. Streams work too.
     """
-    sentences = usable_sentences(scored_sentences)
-    if mapping is not None or "aspect" not in sentences.columns:
-        sentences = sentences.withColumn("aspect", (mapping or STORED_TOPIC_ASPECTS).aspect_of(F.col("topic")))
     shared = ["review_id", "user_id", "business_id", *(["posted_at"] if dated else [])]
-    sentences = sentences.select(*shared, *_OWN_COLUMNS)
+    sentences = aspect_sentences(scored_sentences, mapping).select(*shared, *_OWN_COLUMNS)
     return drop_copies(sentences, SENTENCE_KEY) if sentences.isStreaming else _drop_copies_in_packs(sentences, shared)
 
 

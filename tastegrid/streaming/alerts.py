@@ -6,24 +6,25 @@ slots, so a flood of complaints is never sorted or held in one place, as it woul
 A late complaint may join two runs, and their users must then count once. So each slot in which a user complains is
 tagged with that user's previous one. A run's distinct users are those whose previous slot lies before it. One query
 keeps each user's slots and passes on how the tags change. A second one adds these up per subject and finds the runs.
-Both states are bounded by the number of slots, however many complaints and users a subject has.
+The first has about as many keys as there are complaints, so it stays in the JVM. A key has an entry for each slot and
+batch in which it complained. The second calls Python once per business and batch, and its state is bounded by the
+number of slots, however many complaints and users a business has.
 """
 
 from collections import Counter
 from collections.abc import Iterable
 from datetime import timedelta
 from functools import partial
-from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastegrid.functions.dates import microseconds, time_slot
 from tastegrid.functions.stars import is_complaint
-from tastegrid.operators.scoring.ratings import rated_sentences
+from tastegrid.operators.scoring.ratings import aspect_sentences, rated_sentences
 from tastegrid.streaming.base import StreamJob
 from tastegrid.streaming.batch_table import BatchTable
-from tastegrid.streaming.sinks import Relay, append_to_files, write_to_table
+from tastegrid.streaming.sinks import Relay, append_updates, write_to_table
 from tastegrid.streaming.sources import read_stream
 from tastegrid.streaming.state import condensed, with_keyed_state
 
@@ -61,18 +62,20 @@ class ComplaintAlerts(StreamJob):
         self.alerts = BatchTable(spark, f"{output}/alerts", schema, key=[*_SUBJECT, "first_at"], found_by=_SUBJECT)
 
     def start(self, scored_sentences: DataFrame, interval: str | None = None) -> Relay:
-        complaints = rated_sentences(scored_sentences.where(is_complaint(F.col("score"))), dated=True)
-        instant, user, relayed = F.unix_micros("posted_at"), [*_SUBJECT, "user_id"], f"{self.output}/deltas"
+        complaints, relayed = scored_sentences.where(is_complaint(F.col("score"))), f"{self.output}/deltas"
+        instant, slot = F.unix_micros("posted_at"), time_slot(F.col("posted_at"), self.max_gap)
         summary = {"complaints": F.lit(1).cast("bigint"), "earliest": instant, "latest": instant}
-        slotted = complaints.withColumns({"slot": time_slot(F.col("posted_at"), self.max_gap), **summary})
-        slots = condensed(slotted, [*user, "slot"], _SUMMARY)
-        deltas = with_keyed_state(slots, user, _retag, _DELTA)
-        first = append_to_files(deltas, relayed, self.checkpoint.within("users"), interval)
+        slotted = rated_sentences(complaints, dated=True).withColumns({"slot": slot, **summary})
+        no_tag = {"previous": F.lit(_NEVER_BEFORE), "users": F.lit(0)}
+        slots = condensed(slotted, [*_SUBJECT, "slot"], _SUMMARY).withColumns(no_tag)
+        deltas = slots.unionByName(_tag_changes(aspect_sentences(complaints).withColumn("slot", slot)))
+        first = append_updates(deltas, relayed, self.checkpoint.within("users"), interval)
 
-        arriving = read_stream(self.spark, relayed, f"business_id string, aspect string, {_DELTA}")
+        arriving = read_stream(self.spark, f"{relayed}/batch-*", f"business_id string, aspect string, {_DELTA}")
         arriving = condensed(arriving, [*_SUBJECT, "slot", "previous"], {"users": "sum", **_SUMMARY})
-        revise = partial(_revise_alerts, microseconds(self.max_gap), self.min_complaints)
-        changes = with_keyed_state(arriving, _SUBJECT, revise, _ALERT.format("bigint"), mode="update")
+        revise = partial(_revise_business, microseconds(self.max_gap), self.min_complaints)
+        revised = f"aspect string, {_ALERT.format('bigint')}"
+        changes = with_keyed_state(arriving, ["business_id"], revise, revised, mode="update")
         changes = changes.withColumns({name: F.timestamp_micros(name) for name in ("first_at", "last_at")})
         absorbed, checkpoint = F.col("complaint_count") == 0, self.checkpoint.within("subjects")
         return Relay(first, write_to_table(changes, self.alerts, checkpoint, interval or "0 seconds", removed=absorbed))
@@ -90,17 +93,35 @@ def _by_slot(summaries: Iterable[list]) -> dict[int, tuple[int, int, int]]:
     return slots
 
 
-def _retag(state: list[int] | None, arrived: list[list]) -> tuple[list[int], list[tuple]]:
-    """A user's new complaints, and the tags that their slots add and take away."""
-    known, new = state or [], _by_slot(arrived)
-    slots = sorted({*known, *new})
-    before, after = (set(pairwise([_NEVER_BEFORE, *some])) for some in (known, slots))
-    deltas = [(slot, previous, -1, *_NO_COMPLAINTS) for previous, slot in before - after]
-    for previous, slot in after:
-        is_added = (previous, slot) not in before
-        if is_added or slot in new:
-            deltas.append((slot, previous, int(is_added), *new.get(slot, _NO_COMPLAINTS)))
-    return slots, deltas
+def _tag_changes(complaints: DataFrame) -> DataFrame:
+    """The tags that each batch's slots add to those of their users, and take away. Copies change none."""
+    # In a stream, the current timestamp is that of the batch, and stays so when the batch is repeated.
+    sightings = (
+        complaints.withColumn("batch", F.current_timestamp())
+        .groupBy(*_SUBJECT, "user_id")
+        .agg(F.collect_set(F.struct("slot", "batch")).alias("after"))
+        .withColumn("batch", F.current_timestamp())
+        .withColumn("before", F.expr("filter(after, sighting -> sighting.batch != batch)"))
+    )
+    sides, tag = ("before", "after"), "(slot, i) -> struct(slot AS slot, get({}, i - 1) AS previous)"
+    return (
+        sightings.withColumns({side: F.sort_array(F.array_distinct(f"{side}.slot")) for side in sides})
+        .withColumns({side: F.expr(f"transform({side}, {tag.format(side)})") for side in sides})
+        .selectExpr("*", "stack(2, 1L, array_except(after, before), -1L, array_except(before, after)) AS (users, tags)")
+        .select(*_SUBJECT, "users", F.inline("tags"))
+        .withColumn("previous", F.coalesce("previous", F.lit(_NEVER_BEFORE)))
+        .withColumns({name: F.lit(value) for name, value in zip(_SUMMARY, _NO_COMPLAINTS, strict=True)})
+    )
+
+
+def _revise_business(gap: int, least: int, state: list | None, arrived: list[list]) -> tuple[list, list[tuple]]:
+    """`_revise_alerts` for each aspect of a business on which rows have arrived."""
+    states, changes = dict(state or []), []
+    for aspect in {row[0] for row in arrived}:
+        own = [row[1:] for row in arrived if row[0] == aspect]
+        states[aspect], revised = _revise_alerts(gap, least, states.get(aspect), own)
+        changes += [(aspect, *alert) for alert in revised]
+    return list(states.items()), changes
 
 
 def _revise_alerts(gap: int, least: int, state: list | None, arrived: list[list]) -> tuple[tuple, list[tuple]]:

@@ -1,5 +1,6 @@
 """Starting a stream: into Spark's file sink, into one stored table, or into a function that updates several."""
 
+import uuid
 from collections.abc import Callable
 from typing import NamedTuple
 
@@ -7,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tastegrid.scale.scratch import materialize, scratch_scope
+from tastegrid.sources import files
 from tastegrid.streaming.batch_table import BatchTable
 
 _PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
@@ -64,6 +66,27 @@ def append_to_files(stream: DataFrame, folder: str, checkpoint: Checkpoint, inte
     return _start(stream.sparkSession, writer, checkpoint, interval)
 
 
+def append_updates(stream: DataFrame, folder: str, checkpoint: Checkpoint, interval: str | None) -> StreamingQuery:
+    """`append_to_files` for a stream with aggregates, which Spark's file sink refuses. Read `folder/batch-*`.
+
+    A batch gets its name only once it is complete, so readers see it whole, and a batch that comes again is skipped.
+    """
+    spark = stream.sparkSession
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        file_system, complete = files.resolve(spark, f"{folder}/batch-{batch_id}")
+        if file_system.exists(complete):
+            # The stream's state only advances if the batch is read.
+            batch.write.format("noop").mode("append").save()
+            return
+        draft = f"{folder}/_draft-{uuid.uuid4().hex}"
+        batch.write.parquet(draft)
+        if not file_system.rename(files.resolve(spark, draft)[1], complete):
+            raise OSError(f"could not publish batch {batch_id} in {folder}")
+
+    return _start(spark, stream.writeStream.outputMode("update").foreachBatch(handle), checkpoint, interval)
+
+
 def write_to_table(
     stream: DataFrame,
     table: BatchTable,

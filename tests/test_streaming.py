@@ -96,6 +96,17 @@ def test_a_late_complaint_merges_two_alerts(spark, tmp_path):
     assert alerts_after(34) == [(7, 2)]
 
 
+def test_complaints_call_python_once_per_business_however_many_users_and_aspects(spark, tmp_path):
+    job, schema = STREAM_JOBS["complaint-alerts"](spark, f"{tmp_path}/out", 2), STREAM_SCHEMAS["scored_sentences"]
+    made_up = [(f"r{i}", topic, f"u{i}", f"b{i % 2}", topic, 1.0, NEW_YEAR) for i in range(200) for topic in (2, 3)]
+    table(spark, schema, made_up).write.parquet(f"{tmp_path}/in")
+    running = job.start(read_stream(spark, f"{tmp_path}/in", schema))
+    running.awaitTermination()
+    states = [state for query in running for batch in query.recentProgress for state in batch.stateOperators]
+    assert sum(state.numRowsUpdated for state in states if "Pandas" in state.operatorName) == 2
+    assert rows(job.read(), "complaint_count", "user_count") == [(100, 100)] * 4
+
+
 def test_every_revision_comes_with_the_one_before_it(spark, tmp_path):
     schema, inbox, seen = "name string, amount int", f"{tmp_path}/in", []
     batches = [[("a", 5), ("a", 1), (None, 2)], [("a", -9)], [("b", 4), (None, 1)], [("a", 0)], [("a", 1), ("b", 1)]]
