@@ -80,3 +80,7 @@ def test_nouns_and_opinions_are_paired_in_small_tasks(in_small_tasks):
 def test_effects_on_stars_are_measured_in_small_tasks(in_small_tasks):
     effects = in_small_tasks("aspect_effects_on_stars", "cuisine", "review_count", "intercept", "food")
     assert effects == [("Italian", 100, pytest.approx(4), pytest.approx(0))]
+
+
+def test_opinion_words_are_listed_in_small_tasks(in_small_tasks):
+    assert in_small_tasks("opinion_words", "sentence_idx", "adjectives") == [(0, "Good")] * 100 + [(1, "Bad")] * 100
