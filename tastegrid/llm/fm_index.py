@@ -173,6 +173,10 @@ class VocabularyIndex:
             start, length, count = starts_along[far], matches.length[far], room[far]
             if to_branch:
                 count = along.shared_length(start, matches.size[far], length + count) - length
+            if to_branch and step == _LEFTWARD:
+                # A letter that lengthens a run is inserted at its right end, though the words part at its left.
+                run_ends = np.flatnonzero(np.diff(self._text[matches.cursor[far] + 1 :: step][: count + 1]))
+                count = run_ends[-1] if len(run_ends) else count
             pattern = np.concatenate([along.suffix(start)[:length], self._text[matches.cursor[far] :: step][:count]])
             starts_along[far], matches.size[far] = along.interval(pattern)
             starts_against[far], matches.length[far] = against.interval(pattern[::-1])[0], len(pattern)
