@@ -31,9 +31,11 @@ def keyword_opinions(
     tokens = with_opinions(lexicon_tagger(lexicon)(sentences), lexicon)
     tokens = lookup_join(tokens.withColumn("noun", F.expr("if(pos = 'NOUN', lemma, NULL)")), keywords, "noun", "left")
     measures = sentiment_measures() + [F.sum(name).alias(name) for name in strengths.values()]
+    # Exploding one value works it out once. A plain column would be repeated in every later filter on topic or aspect.
+    strongest = F.explode(F.array(_strongest(strengths)))
     return (
         per_sentence(sentences, tokens, measures, F.col("is_keyword") | has_opinion())
-        .withColumn("_strongest", _strongest(strengths))
+        .withColumn("_strongest", strongest)
         .selectExpr("*", "_strongest.topic", "coalesce(_strongest.strength, 0) AS strength")
         .withColumn("aspect", mapping.aspect_of(F.col("topic")))
         .drop("_strongest", *strengths.values())

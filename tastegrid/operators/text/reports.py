@@ -1,5 +1,7 @@
 """Summaries of mined review text, per cuisine, business and star rating."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,20 +9,39 @@ from tastegrid.functions.stars import STAR_SCALE, is_on_scale, star_score
 from tastegrid.operators.places.restaurants import restaurant_cuisines
 from tastegrid.operators.text.keywords import keyword_opinions
 from tastegrid.operators.text.opinions import mine_sentences, sentence_sentiment, with_scores
-from tastegrid.operators.text.sentences import split_sentences
+from tastegrid.operators.text.sentences import split_sentences, text_task_bytes
 from tastegrid.operators.text.tagging import lexicon_tagger
-from tastegrid.scale.joins import lookup_join
+from tastegrid.scale.copies import task_count
+from tastegrid.scale.joins import JoinKey, lookup_join
 from tastegrid.scale.ranking import top_k
 from tastegrid.scale.scratch import materialize
 
 # Sketches are merged in this many groups first, so that no task receives one from every partition.
 _SKETCH_GROUPS = 256
 
+# What is mined takes far less room than its tokens, so one task sums up the yield of this many mining tasks.
+_MINING_TASKS_PER_SUMMARY = 4
+
+_Step = Callable[[DataFrame], DataFrame]
+
 
 def _business_sentences(reviews: DataFrame) -> DataFrame:
     return split_sentences(reviews.where("business_id IS NOT NULL").select("review_id", "business_id", "text"))
 
 
+def _per_business(reviews: DataFrame, mine: _Step, summarize: _Step) -> DataFrame:
+    """`summarize`, which groups within businesses, of what `mine` makes of the reviews' sentences.
+
+    Mined rows are shuffled once, by business, to tasks whose number follows the size of the reviews. Only a business
+    with too many reviews for one task is summed up in parts where it is mined, and its parts are merged.
+    """
+    ordinary, busy = JoinKey(reviews.where("business_id IS NOT NULL"), "business_id").split()
+    tasks = task_count(reviews, _MINING_TASKS_PER_SUMMARY * text_task_bytes(reviews))
+    tasks = tasks or reviews.sparkSession.sparkContext.defaultParallelism
+    summary = summarize(mine(_business_sentences(ordinary)).repartition(tasks, "business_id"))
+    return summary if busy is None else summary.unionByName(summarize(mine(_business_sentences(busy))))
+
+
 def star_bins(businesses: DataFrame, reviews: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Nine rows per cuisine: how many of its sentences get each score, over its own polarity range."""
     sentences = sentence_sentiment(_business_sentences(reviews), lexicon)
@@ -84,19 +105,35 @@ def noun_opinion_pairs(reviews: DataFrame, lexicon: DataFrame, stop_words: DataF
 
 def aspect_evidence(reviews: DataFrame, lexicon: DataFrame, topic_terms: DataFrame) -> DataFrame:
     """Per business and aspect, the counts of praise and criticism and the strongest sentence of each."""
-    quote = "review_id, sentence_idx, sentence"
-    return (
-        keyword_opinions(_business_sentences(reviews), lexicon, topic_terms)
-        .where("topic IS NOT NULL")
-        .groupBy("business_id", "aspect")
-        .agg(
-            F.expr("count(*) AS sentence_count"),
-            F.expr("count_if(polarity > 0) AS positive_count"),
-            F.expr("count_if(polarity < 0) AS negative_count"),
-            F.expr(f"min(if(polarity > 0, struct(-polarity, {quote}), NULL)).sentence AS best_sentence"),
-            F.expr(f"min(if(polarity < 0, struct(polarity, {quote}), NULL)).sentence AS worst_sentence"),
+    counts, quotes = ["sentence_count", "positive_count", "negative_count"], ["best", "worst"]
+
+    def per_review(sentences: DataFrame) -> DataFrame:
+        return (
+            keyword_opinions(sentences, lexicon, topic_terms)
+            .where("topic IS NOT NULL")
+            .groupBy("review_id", "business_id", "aspect")
+            .agg(
+                F.expr("count(*) AS sentence_count"),
+                F.expr("count_if(polarity > 0) AS positive_count"),
+                F.expr("count_if(polarity < 0) AS negative_count"),
+                F.expr(f"min(if(polarity > 0, struct(-polarity AS place, sentence_idx, sentence), NULL)) AS best"),
+                F.expr(f"min(if(polarity < 0, struct(polarity AS place, sentence_idx, sentence), NULL)) AS worst"),
+            )
+            .selectExpr(
+                "* EXCEPT (review_id, best, worst)",
+                "if(positive_count + negative_count > 0, review_id, NULL) AS review_id",
+                *(f"{quote}.{part} AS {quote}_{part}" for quote in quotes for part in ("place", "sentence")),
+            )
         )
-    )
+
+    def merged(evidence: DataFrame) -> DataFrame:
+        first = "min(if({0}_place IS NULL, NULL, struct({0}_place, review_id, {0}_sentence))).{0}_sentence"
+        return evidence.groupBy("business_id", "aspect").agg(
+            *(F.zeroifnull(F.sum(name)).alias(name) for name in counts),
+            *(F.expr(first.format(quote)).alias(f"{quote}_sentence") for quote in quotes),
+        )
+
+    return _per_business(reviews, per_review, merged)
 
 
 def frequent_nouns(reviews: DataFrame, lexicon: DataFrame, min_share: float = 0.002) -> DataFrame:

@@ -19,6 +19,11 @@ TEXT_TASK_BYTES_SETTING = "spark.tastegrid.textTaskBytes"
 _TEXT_TASK_BYTES = 2 * 2**20
 
 
+def text_task_bytes(reviews: DataFrame) -> int:
+    """How many bytes of these reviews' files one task mines."""
+    return int(reviews.sparkSession.conf.get(TEXT_TASK_BYTES_SETTING, str(_TEXT_TASK_BYTES)))
+
+
 def split_sentences(reviews: DataFrame) -> DataFrame:
     """Replace each distinct review's `text` by rows of `sentence_idx` and `sentence`.
 
@@ -27,9 +32,8 @@ def split_sentences(reviews: DataFrame) -> DataFrame:
     """
     pieces = F.posexplode(text.sentence_pieces(F.col("text"))).alias("sentence_idx", "sentence")
     others = reviews.drop("review_id", "text").columns
-    task_bytes = int(reviews.sparkSession.conf.get(TEXT_TASK_BYTES_SETTING, str(_TEXT_TASK_BYTES)))
     return (
-        distinct_reviews(reviews.where("text IS NOT NULL"), task_bytes)
+        distinct_reviews(reviews.where("text IS NOT NULL"), text_task_bytes(reviews))
         .select("review_id", *others, pieces)
         .where(~text.is_blank(F.col("sentence")))
         .select(*SENTENCE_KEY, *others, "sentence")

@@ -25,7 +25,7 @@ def drop_copies(rows: DataFrame, key: Sequence[str], task_bytes: int | None = No
     thinned out like a stream, and dealt to about one task for every `task_bytes` of its files.
     """
     key = list(key)
-    tasks = _task_count(rows, task_bytes) if task_bytes and not rows.isStreaming else None
+    tasks = task_count(rows, task_bytes) if task_bytes and not rows.isStreaming else None
 
     def first_of_each_key(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -54,8 +54,8 @@ def drop_rare_copies(table: DataFrame, key: Sequence[str]) -> DataFrame:
     return single.unionByName(drop_copies(suspect, key))
 
 
-def _task_count(rows: DataFrame, task_bytes: int) -> int | None:
-    """Equally many tasks for every core, or None if one each will do."""
+def task_count(rows: DataFrame, task_bytes: int) -> int | None:
+    """About a task per `task_bytes` of the rows' files, equally many for every core. None if one each will do."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
     per_core = math.ceil(source_bytes(rows) / (task_bytes * cores))
     return min(per_core * cores, _MAX_TASKS) if per_core > 1 else None

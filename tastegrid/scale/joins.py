@@ -105,6 +105,12 @@ class JoinKey:
         lookup = lookup.withColumn("_salt", F.expr("explode(sequence(0, _salts - 1))")).drop("_salts")
         return rows.join(lookup, [*self.columns, "_salt"], how).drop("_salt")
 
+    def split(self) -> tuple[DataFrame, DataFrame | None]:
+        """The facts whose key fits one task, and those of the hot keys, or None if no key is hot."""
+        if self._hot_keys is None:
+            return self._facts, None
+        return self._join_hot_keys(self._facts, "anti"), self._join_hot_keys(self._facts, "semi")
+
     @cached_property
     def _hot_keys(self) -> DataFrame | None:
         """The keys with too many rows for one task, null included, and how many ways to split each."""
@@ -123,13 +129,12 @@ class JoinKey:
         )
         return hot_keys if count else None
 
-    def _with_salt_count(self, side: DataFrame) -> DataFrame:
+    def _join_hot_keys(self, side: DataFrame, how: str) -> DataFrame:
         same_key = [F.col(name).eqNullSafe(F.col(f"_hot_{name}")) for name in self.columns]
-        return (
-            side.join(F.broadcast(self._hot_keys), same_key, "left")
-            .drop(*(f"_hot_{name}" for name in self.columns))
-            .fillna({"_salts": 1})
-        )
+        return side.join(F.broadcast(self._hot_keys), same_key, how)
+
+    def _with_salt_count(self, side: DataFrame) -> DataFrame:
+        return self._join_hot_keys(side, "left").drop(*(f"_hot_{name}" for name in self.columns)).fillna({"_salts": 1})
 
 
 def _setting(frame: DataFrame, name: str) -> int:

@@ -3,10 +3,11 @@
 import pytest
 from pyspark.sql import functions as F
 
+from tastegrid.operators.text import reports
 from tastegrid.operators.text.sentences import TEXT_TASK_BYTES_SETTING, split_sentences
 from tastegrid.queries.catalog import QUERIES
-from tastegrid.scale.joins import source_bytes
-from tastegrid.sources.tables import input_path, read_input
+from tastegrid.scale.joins import HOT_KEY_ROWS_SETTING, source_bytes
+from tastegrid.sources.tables import input_path, read_input, read_inputs
 from tests.building import LEXICON, STOP_WORDS, TOPIC_TERMS, table
 from tests.comparing import rows
 from tests.observing import executed_plans
@@ -51,6 +52,22 @@ def in_small_tasks(spark, folder, tasks):
     return run
 
 
+@pytest.fixture
+def summary_tasks(spark, folder, tasks):
+    """Allow a task so few bytes that even the summaries need two for each core."""
+    spark.conf.set(TEXT_TASK_BYTES_SETTING, source_bytes(read_input(spark, folder, "reviews")) // (4 * tasks) + 1)
+    return tasks
+
+
+@pytest.fixture
+def skewed_reviews(spark, folder):
+    """The reviews, whose business is too busy for one task, beside those of a quiet business and of none."""
+    others = [*[("q", "u", "quiet", 4, "Good pizza")] * 2, *((f"n{n}", "u", None, 1, "Bad pizza") for n in range(30))]
+    spark.conf.set(HOT_KEY_ROWS_SETTING, 20)
+    yield read_input(spark, folder, "reviews").unionByName(table(spark, REVIEWS, others))
+    spark.conf.unset(HOT_KEY_ROWS_SETTING)
+
+
 def test_tasks_follow_the_size_of_the_reviews_and_get_few_copies(spark, folder, tasks):
     sentences = split_sentences(read_input(spark, folder, "reviews"))
     with executed_plans(spark) as plans:
@@ -84,3 +101,21 @@ def test_effects_on_stars_are_measured_in_small_tasks(in_small_tasks):
 
 def test_opinion_words_are_listed_in_small_tasks(in_small_tasks):
     assert in_small_tasks("opinion_words", "sentence_idx", "adjectives") == [(0, "Good")] * 100 + [(1, "Bad")] * 100
+
+
+def test_quotes_are_compared_in_tasks_that_follow_the_size_of_the_reviews(spark, folder, summary_tasks):
+    with executed_plans(spark) as plans:
+        evidence = rows(QUERIES["aspect_evidence"](spark, folder))
+    assert evidence == [("b", "food", 200, 100, 100, "Good pizzas", " Bad pizza")]
+    _hot_key_sample, *shuffles = plans.row_counts("Exchange", "hashpartitioning(business_id", "number of partitions")
+    assert shuffles == [summary_tasks]
+
+
+def test_the_quotes_of_a_busy_business_do_not_meet_in_one_task(spark, folder, skewed_reviews):
+    with executed_plans(spark) as plans:
+        evidence = rows(reports.aspect_evidence(skewed_reviews, *read_inputs(spark, folder, "lexicon", "topic_terms")))
+    assert evidence == [
+        ("b", "food", 200, 100, 100, "Good pizzas", " Bad pizza"),
+        ("quiet", "food", 1, 1, 0, "Good pizza", None),
+    ]
+    assert plans.row_counts("Exchange", "REPARTITION_BY_NUM", "shuffle records written") == [1]
