@@ -90,14 +90,25 @@ def sentiment_vs_stars(reviews: DataFrame, lexicon: DataFrame) -> DataFrame:
 
 def noun_opinion_pairs(reviews: DataFrame, lexicon: DataFrame, stop_words: DataFrame, k: int = 10) -> DataFrame:
     """Each business's `k` commonest combinations of a feature and an adjective in one sentence."""
-    pairs = (
-        mine_sentences(_business_sentences(reviews), lexicon, stop_words)
-        .withColumn("features", F.array_distinct("features"))
-        .withColumn("adjective", F.explode(F.array_distinct(F.transform("adjectives", F.lower))))
-        .withColumn("noun", F.explode("features"))
-        .groupBy("business_id", "noun", "adjective")
-        .agg(F.count("*").alias("sentence_count"), F.avg("polarity").alias("polarity"))
-    )
+
+    def word_lists(sentences: DataFrame) -> DataFrame:
+        return (
+            mine_sentences(sentences, lexicon, stop_words)
+            .where("size(features) > 0 AND size(adjectives) > 0")
+            .selectExpr("business_id", "features", "lower(array_join(adjectives, ' ')) AS adjectives", "polarity")
+        )
+
+    # Pairs outnumber the words, so they are formed only after the shuffle.
+    def counted_pairs(words: DataFrame) -> DataFrame:
+        return (
+            words.withColumn("features", F.array_distinct("features"))
+            .withColumn("adjective", F.explode(F.array_distinct(F.split("adjectives", " "))))
+            .withColumn("noun", F.explode("features"))
+            .groupBy("business_id", "noun", "adjective")
+            .agg(F.count("*").alias("sentence_count"), F.avg("polarity").alias("polarity"))
+        )
+
+    pairs = _per_business(reviews, word_lists, counted_pairs)
     return top_k(pairs, ["business_id"], [F.desc("sentence_count"), "noun", "adjective"], k).selectExpr(
         "business_id", "rank", "noun", "adjective", "sentence_count", "round(polarity, 12) AS mean_polarity"
     )

@@ -119,3 +119,30 @@ def test_the_quotes_of_a_busy_business_do_not_meet_in_one_task(spark, folder, sk
         ("quiet", "food", 1, 1, 0, "Good pizza", None),
     ]
     assert plans.row_counts("Exchange", "REPARTITION_BY_NUM", "shuffle records written") == [1]
+
+
+def test_pairs_are_counted_and_ranked_in_tasks_that_follow_the_size_of_the_reviews(spark, folder, summary_tasks):
+    with executed_plans(spark) as plans:
+        pairs = rows(QUERIES["noun_opinion_pairs"](spark, folder))
+    assert pairs == [("b", 1, "pizza", "bad", 100, -1.0), ("b", 2, "pizza", "good", 100, 1.0)]
+    _hot_key_sample, *shuffles = plans.row_counts("Exchange", "hashpartitioning(business_id", "number of partitions")
+    assert shuffles == [summary_tasks]
+
+
+def test_the_pairs_of_a_sentence_are_not_shuffled(spark, folder):
+    reviews = table(spark, REVIEWS, [("r", "u", "b", 4, " ".join(f"{a}ful {a}x" for a in "abcdefghij"))])
+    with executed_plans(spark) as plans:
+        pairs = rows(reports.noun_opinion_pairs(reviews, *read_inputs(spark, folder, "lexicon", "stop_words"), k=2))
+    assert pairs == [("b", 1, "ax", "aful", 1, 0.0), ("b", 2, "ax", "bful", 1, 0.0)]
+    assert plans.largest_shuffle == 1
+
+
+def test_the_words_of_a_busy_business_do_not_meet_in_one_task(spark, folder, skewed_reviews):
+    with executed_plans(spark) as plans:
+        pairs = rows(reports.noun_opinion_pairs(skewed_reviews, *read_inputs(spark, folder, "lexicon", "stop_words")))
+    assert pairs == [
+        ("b", 1, "pizza", "bad", 100, -1.0),
+        ("b", 2, "pizza", "good", 100, 1.0),
+        ("quiet", 1, "pizza", "good", 1, 1.0),
+    ]
+    assert plans.row_counts("Exchange", "REPARTITION_BY_NUM", "shuffle records written") == [1]
