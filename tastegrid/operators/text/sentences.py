@@ -10,6 +10,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType, StringType
 
 from tastegrid.functions import text
 from tastegrid.operators.reviews import distinct_reviews
@@ -67,8 +68,10 @@ def per_sentence(sentences: DataFrame, tokens: DataFrame, measures: Sequence[Col
     """
     is_first_row = F.expr("coalesce(token_idx, 0) = 0")
     others = sentences.drop(*SENTENCE_KEY, "sentence").columns
-    # A grouping column is repeated for every token. Beyond one, it pays to carry them once with the text.
-    grouped, carried = (others, []) if len(others) <= 1 else ([], others)
+    # Carrying a column sorts the tokens, while sums by grouping columns need only a hash table of the sentences. But a
+    # grouping column is repeated for every token. Beyond two, it pays to carry them once with the text.
+    are_keys = all(isinstance(sentences.schema[name].dataType, StringType | IntegralType) for name in others)
+    grouped, carried = (others, []) if len(others) <= (2 if are_keys else 1) else ([], others)
     # `first` would copy the text again for every token, which is quadratic in a long sentence.
     carried_once = F.collect_list("_once")[0].alias("_once")
     measured = (

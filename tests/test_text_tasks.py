@@ -146,3 +146,11 @@ def test_the_words_of_a_busy_business_do_not_meet_in_one_task(spark, folder, ske
         ("quiet", 1, "pizza", "good", 1, 1.0),
     ]
     assert plans.row_counts("Exchange", "REPARTITION_BY_NUM", "shuffle records written") == [1]
+
+
+def test_effects_on_stars_are_measured_without_sorting_tokens(spark, folder):
+    with executed_plans(spark) as plans:
+        effects = rows(QUERIES["aspect_effects_on_stars"](spark, folder), "cuisine", "review_count", "intercept")
+    assert effects == [("Italian", 100, pytest.approx(4))]
+    assert plans.most_rows("HashAggregate", "sentence_idx") == 200
+    assert not plans.row_counts("ObjectHashAggregate") and not plans.row_counts("SortAggregate", "sentence_idx")
