@@ -1,5 +1,7 @@
 """Mining sentences: their nouns, opinion words, sentiment and score."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,15 +26,19 @@ _WORD_LISTS = {
     "adverbs": "pos = 'ADV' AND NOT is_stop_word",
     "verbs": "pos = 'VERB' AND NOT is_stop_word",
 }
+_ALL_LISTS = tuple(_WORD_LISTS)
 
 
-def sentence_words(sentences: DataFrame, tagger: Tagger, stop_words: DataFrame) -> DataFrame:
+def sentence_words(
+    sentences: DataFrame, tagger: Tagger, stop_words: DataFrame, lists: Sequence[str] = _ALL_LISTS
+) -> DataFrame:
     """Add the arrays `nouns`, `features`, `adjectives`, `adverbs` and `verbs`, in reading order.
 
     Nouns are listed by lemma and the others as written. Repeats stay. Words on the 'opinion' stop list
-    are left out of all but `nouns`.
+    are left out of all but `nouns`. Name fewer `lists`, and only their tokens are sorted into sentences.
     """
-    return per_sentence(sentences, _with_list_entries(tagger(sentences), stop_words), _word_lists(), _is_listed())
+    tokens = _with_list_entries(tagger(sentences), stop_words)
+    return per_sentence(sentences, tokens, _word_lists(lists), _is_listed(lists))
 
 
 def sentence_sentiment(sentences: DataFrame, lexicon: DataFrame) -> DataFrame:
@@ -115,9 +121,9 @@ def _with_list_entries(tokens: DataFrame, stop_words: DataFrame) -> DataFrame:
     )
 
 
-def _is_listed() -> Column:
-    return F.expr(" OR ".join(_WORD_LISTS.values()))
+def _is_listed(lists: Sequence[str] = _ALL_LISTS) -> Column:
+    return F.expr(" OR ".join(_WORD_LISTS[name] for name in lists))
 
 
-def _word_lists() -> list[Column]:
-    return [F.sort_array(F.collect_list(f"{name}_entry"))["word"].alias(name) for name in _WORD_LISTS]
+def _word_lists(lists: Sequence[str] = _ALL_LISTS) -> list[Column]:
+    return [F.sort_array(F.collect_list(f"{name}_entry"))["word"].alias(name) for name in lists]

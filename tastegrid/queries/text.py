@@ -17,9 +17,10 @@ def _sentences(spark: SparkSession, data_dir: str, *review_columns: str) -> Data
     return sentences.split_sentences(reviews)
 
 
-def _sentence_words(spark: SparkSession, data_dir: str) -> DataFrame:
+def _sentence_words(spark: SparkSession, data_dir: str, *word_lists: str) -> DataFrame:
     words, stop_words = read_inputs(spark, data_dir, "lexicon", "stop_words")
-    return opinions.sentence_words(_sentences(spark, data_dir), lexicon_tagger(words), stop_words)
+    listed = opinions.sentence_words(_sentences(spark, data_dir), lexicon_tagger(words), stop_words, word_lists)
+    return listed.select(*SENTENCE_KEY, *_joined(*word_lists))
 
 
 def _joined(*word_lists: str) -> list[Column]:
@@ -61,12 +62,12 @@ def statistical_pos_tagging(spark: SparkSession, data_dir: str, model: str | Non
 
 def extract_nouns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sentence's noun lemmas, and the features that remain without stop words."""
-    return _sentence_words(spark, data_dir).select(*SENTENCE_KEY, *_joined("nouns", "features"))
+    return _sentence_words(spark, data_dir, "nouns", "features")
 
 
 def opinion_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """The adjectives, adverbs and verbs that carry each sentence's opinion."""
-    return _sentence_words(spark, data_dir).select(*SENTENCE_KEY, *_joined("adjectives", "adverbs", "verbs"))
+    return _sentence_words(spark, data_dir, "adjectives", "adverbs", "verbs")
 
 
 def sentence_polarity(spark: SparkSession, data_dir: str) -> DataFrame:

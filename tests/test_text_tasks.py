@@ -154,3 +154,10 @@ def test_effects_on_stars_are_measured_without_sorting_tokens(spark, folder):
     assert effects == [("Italian", 100, pytest.approx(4))]
     assert plans.most_rows("HashAggregate", "sentence_idx") == 200
     assert not plans.row_counts("ObjectHashAggregate") and not plans.row_counts("SortAggregate", "sentence_idx")
+
+
+def test_opinion_words_are_listed_without_sorting_the_nouns(spark, folder):
+    with executed_plans(spark) as plans:
+        words = rows(QUERIES["opinion_words"](spark, folder), "sentence_idx", "adjectives", "adverbs", "verbs")
+    assert words == [(0, "Good", "", "")] * 100 + [(1, "Bad", "", "")] * 100
+    assert plans.row_counts("Filter", "token_idx") == [200]
