@@ -48,7 +48,8 @@ def name_clusters(clustered: DataFrame, gazetteer: DataFrame, max_km: float = MA
     The location is the state of the place nearest the centre. Without one, `resolved` is false and
     the centre's coordinates serve as the name.
     """
-    centres = (
+    # The search reads the centres twice and matches them by value. Averaged twice, they could differ in the last digit.
+    centres = materialize(
         clustered.where(F.col("cluster") != NOISE)
         .groupBy("cluster")
         .agg(

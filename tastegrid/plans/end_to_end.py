@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 from tastegrid.functions.aspects import STORED_TOPIC_ASPECTS, AspectMapping
 from tastegrid.operators.listings import upsert_listings
 from tastegrid.operators.places.density import MIN_POINTS, RADIUS
-from tastegrid.operators.places.restaurants import locate_restaurants
+from tastegrid.operators.places.restaurants import locate_restaurants, only_restaurants
 from tastegrid.operators.scoring.satisfaction import LIST_LENGTH
 from tastegrid.operators.topics.fitting import ModelSpec
 from tastegrid.operators.topics.nmf import Penalty
@@ -31,7 +31,7 @@ from tastegrid.plans.topics import with_fitted_topics, with_stored_topics
 from tastegrid.scale.joins import lookup_join
 from tastegrid.scale.scratch import materialize, scratch_scope
 from tastegrid.sources import schemas
-from tastegrid.sources.merging import differing_keys
+from tastegrid.sources.merging import differing_keys, unshared_rows
 from tastegrid.sources.tables import (
     DraftWriter,
     Notes,
@@ -174,7 +174,9 @@ def _run_stages(spark: SparkSession, inputs: RunInputs, output: str, settings: R
     market = {"cuisine": settings.cuisine, "location": settings.location}
     reviews = stage("reviews", select_market, restaurants, all_reviews, updates=changes, revise=revise_market, **market)
     yield reviews
-    sentences = stage("sentences", _mine, reviews, lexicon, stop_words, write=draft_scored, revise=_mine_differences)
+    sentences = stage(
+        "sentences", _mine, reviews, lexicon, stop_words, write=draft_scored, revise=_mine_differences, by_key=True
+    )
     yield sentences
     if topic_terms:
         options = {"mapping": settings.mapping, "limits": settings.limits, "penalty": settings.model.penalty}
@@ -188,7 +190,7 @@ def _run_stages(spark: SparkSession, inputs: RunInputs, output: str, settings: R
 
 def _locate(businesses: DataFrame, gazetteer: DataFrame, updates: DataFrame | None = None, **density: Any) -> DataFrame:
     if updates is not None:
-        businesses = materialize(upsert_listings(businesses, updates).select(*businesses.columns))
+        businesses = materialize(only_restaurants(upsert_listings(businesses, updates)).select(*businesses.columns))
     return locate_restaurants(businesses, gazetteer, **density)
 
 
@@ -234,12 +236,14 @@ def _ensure_stage(
     updates: Table | None = None,
     write: DraftWriter = write_draft,
     revise: Callable[..., Version] | None = None,
+    by_key: bool = False,
     **options: Any,
 ) -> Stage:
     """Reuse the stage's table if it was completed by the same recipe; otherwise write a new version.
 
     `revise` takes the last version and the rows that `source` had for it, and then what `build` takes. It stands
     in for `build` if the `others` and the options are as they were, and those earlier rows are still stored.
+    If it works `by_key`, it gets the earlier and the present rows only of those keys that may have changed.
     """
     table = f"{output}/{name}"
     basis = json.dumps({"others": [other.identity for other in others], **options}, default=asdict)
@@ -253,7 +257,10 @@ def _ensure_stage(
         options |= {"updates": updates.rows} if updates else {}
         earlier = _earlier_source(spark, notes) if revise and notes.get("basis") == basis else None
         with scratch_scope():
-            if earlier:
+            if earlier and by_key:
+                sources = unshared_rows(spark, earlier, version_at(spark, source.path))
+                draft = revise(version, *sources, *tables[1:], **options)
+            elif earlier:
                 draft = revise(version, earlier.read(spark), *tables, **options)
             else:
                 draft = write(build(*tables, **options), table)

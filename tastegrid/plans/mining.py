@@ -9,6 +9,7 @@ from tastegrid.operators.text.opinions import FULL_RANGE, mine_sentences, senten
 from tastegrid.operators.text.sentences import split_sentences
 from tastegrid.operators.text.tagging import Tagger
 from tastegrid.plans.upkeep import apply_review_changes
+from tastegrid.scale.joins import lookup_join
 from tastegrid.scale.scratch import materialize, scratch_scope
 from tastegrid.sources import schemas
 from tastegrid.sources.merging import draft_merge
@@ -62,12 +63,23 @@ def draft_rescored(base: Version, changed: DataFrame, sentences: DataFrame) -> V
     """
     stored, sentences = base.read(sentences.sparkSession), materialize(sentences)
     merged = replace_by_review(stored, changed, sentences)
-    old_range, new_range = (rows.agg(F.min("polarity"), F.max("polarity")).first() for rows in (stored, merged))
+    old_range, new_range = _polarity_ranges(stored, changed, sentences)
     if new_range == old_range:
         return draft_merge(base, changed, with_scores_between(sentences, *new_range))
     return write_draft(with_scores_between(merged, *new_range), base.table)
 
 
+def _polarity_ranges(stored: DataFrame, changed: DataFrame, sentences: DataFrame) -> tuple[tuple, tuple]:
+    """The lowest and highest polarity before and after `sentences` replace the `changed` reviews, from one pass."""
+    replaced = changed.selectExpr("review_id", "true AS replaced")
+    marked = lookup_join(stored.select("review_id", "polarity"), replaced, "review_id", "left")
+    polarities = marked.selectExpr("polarity AS old", "if(replaced, NULL, polarity) AS new").unionByName(
+        sentences.selectExpr("polarity AS new"), allowMissingColumns=True
+    )
+    ends = polarities.agg(F.min("old"), F.max("old"), F.min("new"), F.max("new")).first()
+    return ends[:2], ends[2:]
+
+
 @scratch_scope()
 def run_mining(
     spark: SparkSession,

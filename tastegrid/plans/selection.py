@@ -94,7 +94,8 @@ def revise_market(
     All `reviews` are read only if a restaurant has entered the market.
     """
     stored = base.read(reviews.sparkSession)
-    before, chosen = (choose_restaurants(rows, cuisine, location) for rows in (earlier_restaurants, restaurants))
+    before = choose_restaurants(earlier_restaurants, cuisine, location)
+    chosen = materialize(choose_restaurants(restaurants, cuisine, location))
     entered, entered_count = materialize_counted(chosen.subtract(before))
     stale = lookup_join(stored, chosen, "business_id", "anti").select("review_id")
     added = reviews_of(reviews, entered) if entered_count else reviews.limit(0)

@@ -14,7 +14,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import replace
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastegrid.scale.joins import estimated_bytes, fits_broadcast, lookup_join
@@ -49,6 +49,18 @@ def differing_keys(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
     return both.select(key, digest.alias("digest")).groupBy(key).agg(differs).where("differs").select(key)
 
 
+def unshared_rows(spark: SparkSession, old: Version, new: Version) -> tuple[DataFrame, DataFrame]:
+    """The rows of a version and of a later one of its table, for all keys in which the two may differ.
+
+    If only its top patch sets the later one apart, those are the keys of that patch. Otherwise they are all keys.
+    """
+    shares_the_rest = new.bottom == old.bottom and list(new.carried) == old.patches[: len(new.carried)]
+    if not (new.patched_key and shares_the_rest):
+        return old.read(spark), new.read(spark)
+    replaced = lookup_join(old.read(spark), new.patched_keys(spark, [new.name]), new.patched_key, "semi")
+    return replaced, new.scan(spark, [new.name])
+
+
 class _Merge:
     """The ways to write one change, of which `draft` takes the cheapest that keeps reading cheap."""
 

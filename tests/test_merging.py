@@ -10,7 +10,7 @@ import pytest
 from tastegrid.plans import upkeep
 from tastegrid.plans.recommendation import draft_lists, look_up_lists
 from tastegrid.sources import files
-from tastegrid.sources.merging import differing_keys, draft_merge
+from tastegrid.sources.merging import differing_keys, draft_merge, unshared_rows
 from tastegrid.sources.tables import (
     MARKER,
     latest_version,
@@ -82,6 +82,23 @@ def test_rows_differ_by_any_value_and_by_where_their_nulls_are(spark):
     assert rows(differing_keys(old, new.selectExpr("*", "int(NULL) AS c"), "key")) == [(2,), (3,), (4,)]
 
 
+def test_versions_that_one_patch_sets_apart_are_compared_only_in_its_keys(spark, tmp_path):
+    path = str(tmp_path)
+    whole = write_version(labelled(spark.range(5_000), "first"), path)
+    large = merge_labelled(path, spark.range(500, numPartitions=1), "large")
+    small = merge_labelled(path, spark.range(4_999, 5_001, numPartitions=1), "small")
+    joined = merge_labelled(path, spark.range(1, numPartitions=1), "joined")
+    assert small.carried == joined.carried == [large.name]
+
+    def sizes(old, new):
+        return [side.count() for side in unshared_rows(spark, old, new)]
+
+    assert [sizes(whole, large), sizes(large, small), sizes(small, joined)] == [[500, 500], [1, 2], [3, 3]]
+    assert rows(differing_keys(*unshared_rows(spark, small, joined), "key")) == [(0,)]
+    assert sizes(whole, small) == [5_000, 5_001]
+    assert sizes(joined, write_version(labelled(spark.range(7), "anew"), path)) == [5_001, 7]
+
+
 def test_a_one_row_merge_writes_a_small_share_and_reading_it_shuffles_nothing(spark, tmp_path):
     reviews = store_reviews(spark, f"{tmp_path}/reviews", 100_000)
     size, untouched = stored_bytes(reviews), file_times(reviews)

@@ -3,11 +3,12 @@ import pandas as pd
 import pytest
 
 from tastegrid.operators.places import density
-from tastegrid.operators.places.geocoding import nearest_place
+from tastegrid.operators.places.geocoding import name_clusters, nearest_place
 from tastegrid.operators.places.neighbors import nearest_neighbors
 from tastegrid.queries import places, places_sql
 from tests.building import points, table
 from tests.comparing import assert_same_rows, rows, run_sql, to_pandas
+from tests.observing import executed_plans
 
 
 def neighbor_matrix(coordinates, radius):
@@ -120,3 +121,14 @@ def test_audience_estimates_are_close(spark, data_dir):
     exact = to_pandas(run_sql(places_sql.EXACT_CUISINE_AUDIENCE, data_dir))
     both = exact.merge(to_pandas(places.approx_cuisine_audience(spark, data_dir)), how="outer")
     assert ((both.user_estimate - both.user_count).abs() <= np.maximum(2, 0.05 * both.user_count)).all()
+
+
+def test_a_cluster_is_averaged_once_and_so_has_one_centre(spark, tmp_path):
+    members = [(0, 36.0, -115.0), (0, 36.0, -115.0), (0, 36.3, -115.0), (1, 0.0, 0.0), (-1, 5.0, 5.0), (None, 7.0, 7.0)]
+    table(spark, "cluster int, latitude double, longitude double", members).write.parquet(f"{tmp_path}/members")
+    gazetteer = table(spark, "place_id int, state string, latitude double, longitude double", [(1, "NV", 36.0, -115.0)])
+    with executed_plans(spark) as plans:
+        cities = name_clusters(spark.read.parquet(f"{tmp_path}/members"), gazetteer)
+        assert rows(cities, "cluster", "restaurant_count", "resolved") == [(0, 3, True), (1, 1, False)]
+    assert len(plans.row_counts("HashAggregate", "partial_avg")) == 1
+    assert sum(plans.row_counts("HashAggregate", ", avg(latitude")) == 2

@@ -10,9 +10,12 @@ from tastegrid.functions.aspects import AspectMapping
 from tastegrid.operators.topics.vocabulary import VocabularyLimits
 from tastegrid.plans import end_to_end
 from tastegrid.plans.end_to_end import RunInputs, RunSettings, recorded_run, run_end_to_end
+from tastegrid.plans.mining import draft_rescored, draft_scored
+from tastegrid.plans.selection import revise_market, select_market
 from tastegrid.plans.updating import update_run
 from tastegrid.queries import recommendations, upkeep_sql
-from tastegrid.sources.tables import input_path, read_input, read_table, write_table
+from tastegrid.scale.scratch import materialize
+from tastegrid.sources.tables import input_path, publish, read_input, read_table, write_table, write_version
 from tests.brute_force import lists_without_spark
 from tests.building import store_changes, table
 from tests.comparing import assert_same_rows, rows, run_sql, to_pandas
@@ -86,6 +89,7 @@ def test_an_update_mines_and_reads_only_what_it_touches(spark, tiny_dir, tmp_pat
     with executed_plans(spark) as plans:
         update_run(spark, run, changes=store_changes(spark, f"{tmp_path}/changes", *changes, business=business))
     assert mined == sorted([edited, "new"]) and input_path(tiny_dir, "reviews") not in plans.text
+    assert 0 < plans.most_rows("HashAggregate", "digest") <= 2 * len(changes)
 
     elsewhere = update_run(spark, run, changes=store_changes(spark, f"{tmp_path}/changes", (4, "other", 1, "Fine.")))
     assert [stage.reused for stage in elsewhere] == [True, False, True, True, True]
@@ -99,6 +103,37 @@ def test_an_update_mines_and_reads_only_what_it_touches(spark, tiny_dir, tmp_pat
     assert mined == sorted(its_reviews["review_id"].to_pylist())
 
 
+def test_revising_a_market_reads_each_table_of_restaurants_once(spark, tmp_path):
+    schema = "business_id string, categories string, location string"
+    both = [("stays", "Thai", "NV"), ("stays", "Thai", "NV"), (None, "Thai", "NV"), ("vague", None, None)]
+    before, after = (materialize(table(spark, schema, [*both, (name, "Thai", "NV")])) for name in ("leaves", "enters"))
+    reviewed = [("r1", "stays"), ("r2", "leaves"), ("r3", "enters"), ("r3", "enters"), ("r4", None), ("r5", "stays")]
+    reviews = table(spark, "review_id string, business_id string", reviewed)
+    changes = [("r5", None, 1, True), ("r6", "stays", 2, False), ("r7", "vague", 3, False)]
+    updates = table(spark, "review_id string, business_id string, change_id long, deleted boolean", changes)
+    base = write_version(select_market(before, reviews, "Thai", "NV"), str(tmp_path))
+    with executed_plans(spark) as plans:
+        revised = revise_market(base, before, after, reviews, "Thai", "NV", updates)
+    assert rows(revised.read(spark), "review_id") == [("r1",), ("r3",), ("r6",)]
+    assert len(plans.row_counts("Scan parquet", "categories")) == 2
+
+
+@pytest.mark.parametrize(
+    "edited, polarity, scores",
+    [("mid", 0.9, [1, 5, 5, 5, 3]), ("mid", -0.9, [3, 5, 5, 1, 4]), ("high", 0.45, [1, 5, 5, 5])],
+    ids=["range stays", "range widens", "range narrows"],
+)
+def test_both_polarity_ranges_come_from_one_pass(spark, tmp_path, edited, polarity, scores):
+    schema = "review_id string, polarity double"
+    stored = [("low", 0.0), ("high", 0.9), ("high", 0.9), ("mid", 0.45), (None, 0.45), ("blank", None)]
+    base = publish(spark, draft_scored(table(spark, schema, stored), str(tmp_path)))
+    changed = table(spark, "review_id string", [(edited,), (edited,), (None,)])
+    with executed_plans(spark) as plans:
+        merged = draft_rescored(base, changed, table(spark, schema, [(edited, polarity)])).read(spark)
+    assert rows(merged.where("polarity IS NOT NULL"), "score") == sorted(zip(scores))
+    assert len(plans.row_counts("HashAggregate", "partial_min")) == 1
+
+
 def test_only_a_run_can_be_updated(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="holds no run"):
         update_run(spark, str(tmp_path))
