@@ -34,16 +34,19 @@ def aspect_sentences(scored_sentences: DataFrame, mapping: AspectMapping | None
 
 
 def rated_sentences(
-    scored_sentences: DataFrame, mapping: AspectMapping | None = None, dated: bool = False
+    scored_sentences: DataFrame, mapping: AspectMapping | None = None, dated: bool = False, by_review: bool = False
 ) -> DataFrame:
     """The distinct `usable_sentences`, each with its `aspect` and, if `dated`, its own `posted_at`.
 
     Without a `mapping`, sentences keep an aspect that the topic job gave them, and otherwise their
-    topics are taken to be the stored ones. Streams work too.
+    topics are taken to be the stored ones. Streams work too, and `by_review` has them keep the
+    sentences of a review in one task, as tables do.
     """
     shared = ["review_id", "user_id", "business_id", *(["posted_at"] if dated else [])]
     sentences = aspect_sentences(scored_sentences, mapping).select(*shared, *_OWN_COLUMNS)
-    return drop_copies(sentences, SENTENCE_KEY) if sentences.isStreaming else _drop_copies_in_packs(sentences, shared)
+    if sentences.isStreaming:
+        return drop_copies(sentences, SENTENCE_KEY, part_number="sentence_idx" if by_review else None)
+    return _drop_copies_in_packs(sentences, shared)
 
 
 def _drop_copies_in_packs(sentences: DataFrame, shared: list[str]) -> DataFrame:

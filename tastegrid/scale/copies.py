@@ -14,8 +14,13 @@ from tastegrid.scale.scratch import materialize_counted
 # Bounds the driver's bookkeeping for one shuffle. Beyond it, tasks grow instead.
 _MAX_TASKS = 100_000
 
+# So many numbered parts of one thing share a task, and a longer thing spreads. A stream's state depends on this size.
+_PARTS_PER_PACK = 32
 
-def drop_copies(rows: DataFrame, key: Sequence[str], task_bytes: int | None = None) -> DataFrame:
+
+def drop_copies(
+    rows: DataFrame, key: Sequence[str], task_bytes: int | None = None, part_number: str | None = None
+) -> DataFrame:
     """One row per `key`, for a table or a stream. Rows with the same key must be copies.
 
     For a table, Spark drops most copies before the shuffle. For a stream it would send them all to
@@ -23,6 +28,9 @@ def drop_copies(rows: DataFrame, key: Sequence[str], task_bytes: int | None = No
 
     `task_bytes` is for rows that will grow a lot in later steps. A table with more than that for each core is
     thinned out like a stream, and dealt to about one task for every `task_bytes` of its files.
+
+    `part_number` names a column of the key that numbers the parts of one thing, such as the sentences of a review.
+    A stream keeps these together, so what they share is compressed in the shuffle and an aggregate can combine them.
     """
     key = list(key)
     tasks = task_count(rows, task_bytes) if task_bytes and not rows.isStreaming else None
@@ -35,9 +43,22 @@ def drop_copies(rows: DataFrame, key: Sequence[str], task_bytes: int | None = No
 
     if rows.isStreaming or tasks:
         rows = rows.mapInArrow(first_of_each_key, rows.schema)
+    if rows.isStreaming and part_number:
+        return _drop_copies_of_parts(rows, key, part_number)
     return (rows.repartition(tasks, *key) if tasks else rows).dropDuplicates(key)
 
 
+def _drop_copies_of_parts(stream: DataFrame, key: list[str], part_number: str) -> DataFrame:
+    """A stream's state is always dealt by a hash of its whole key, but that hash skips nulls.
+
+    So a part's place in its pack is written as that many nulls, which tells the parts apart without scattering them.
+    """
+    place = F.pmod(part_number, F.lit(_PARTS_PER_PACK)).cast("int")
+    position = {"_pack": F.col(part_number) - place, "_place": F.array_repeat(F.lit(None).cast("boolean"), place)}
+    thing = [name for name in key if name != part_number]
+    return stream.withColumns(position).dropDuplicates([*thing, *position]).drop(*position)
+
+
 def drop_rare_copies(table: DataFrame, key: Sequence[str]) -> DataFrame:
     """`drop_copies` for a stored table of wide rows, of which few or none are likely to be repeated.
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tastegrid.functions.aspects import aspect_rows, per_aspect
 from tastegrid.functions.dates import utc_date
 from tastegrid.functions.stars import is_complaint
 from tastegrid.operators.places.restaurants import restaurant_cuisines
@@ -17,7 +18,7 @@ from tastegrid.streaming.batch_table import BatchTable
 from tastegrid.streaming.sinks import for_each_batch, write_to_table
 from tastegrid.streaming.state import with_previous
 
-_RATING = ["user_id", "business_id", "aspect"]
+_RATER = ["user_id", "business_id"]
 
 
 class BusinessScores(StreamJob):
@@ -25,6 +26,7 @@ class BusinessScores(StreamJob):
 
     A new sentence revises its user's rating, and moves the business's sum by the difference. Both are in the state
     store, so a batch's cost depends neither on how many ratings a business has nor on how many there are in all.
+    The sentences of a review stay in one task, and leave it as one row for all of the user's ratings of the business.
     """
 
     streamed_tables = ["scored_sentences"]
@@ -41,19 +43,28 @@ class BusinessScores(StreamJob):
 
     def start(self, scored_sentences: DataFrame, interval: str | None = None) -> StreamingQuery:
         ratings = (
-            rated_sentences(scored_sentences, dated=True)
-            .groupBy(*_RATING)
-            .agg(F.count("*").alias("count"), F.sum("score").alias("sum"), F.max("posted_at").alias("posted_at"))
+            rated_sentences(scored_sentences, dated=True, by_review=True)
+            .groupBy(*_RATER)
+            .agg(
+                per_aspect("count_if(aspect = {aspect})").alias("count"),
+                per_aspect("sum(if(aspect = {aspect}, score, 0))").alias("sum"),
+                per_aspect("max(if(aspect = {aspect}, posted_at, NULL))").alias("posted_at"),
+            )
         )
-        old, new = (
-            exact_rating(F.zeroifnull(f"{side}.sum"), F.zeroifnull(f"{side}.count")) for side in ("old", "new")
+        revisions = (
+            with_previous(ratings, _RATER)
+            .selectExpr("business_id", "new.*", "old.count AS old_count", "old.sum AS old_sum")
+            .select("business_id", aspect_rows("count", "sum", "posted_at", "old_count", "old_sum"))
+            .fillna(0, ["old_count", "old_sum"])
+            .where("count > old_count")
         )
-        revisions, raters = with_previous(ratings, _RATING), F.count_if(F.col("old").isNull())
+        old, new = (exact_rating(F.col(f"{prefix}sum"), F.col(f"{prefix}count")) for prefix in ("old_", ""))
+        raters = F.count_if(F.col("old_count") == 0)
         scores = revisions.groupBy(*self.scores.key).agg(
             raters.alias("rater_count"),
-            F.sum(F.col("new.count") - F.zeroifnull("old.count")).alias("sentence_count"),
+            F.sum(F.col("count") - F.col("old_count")).alias("sentence_count"),
             (F.sum(new - old).cast("double") / raters).alias("score"),
-            F.max("new.posted_at").alias("last_posted_at"),
+            F.max("posted_at").alias("last_posted_at"),
         )
         return write_to_table(scores, self.scores, self.checkpoint, interval)
 

@@ -7,6 +7,7 @@ from pathlib import Path
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 
 @dataclass
@@ -57,6 +58,14 @@ def executed_plans(spark: SparkSession) -> Iterator[Plans]:
     plans.executions = [execution for number, execution in known().items() if number > last]
 
 
+def last_batch_shuffles(query: StreamingQuery) -> list[int]:
+    """The rows that each shuffle of a stream with one source moved in its last batch, from the source on."""
+    nodes = [query._jsq.streamingQuery().lastExecution().executedPlan()]
+    while children := _items(nodes[0].children()):
+        nodes.insert(0, *children)
+    return [node.longMetric("shuffleRecordsWritten").value() for node in nodes if node.nodeName() == "Exchange"]
+
+
 def file_times(folder):
     return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tastegrid.queries import streams_sql
 from tastegrid.sources import files
 from tastegrid.sources.schemas import STREAM_SCHEMAS
-from tastegrid.sources.tables import input_path, read_input, read_table, superseded_paths
+from tastegrid.sources.tables import input_path, latest_version, read_input, read_table, superseded_paths
 from tastegrid.streaming.batch_table import BatchTable
 from tastegrid.streaming.jobs import STREAM_JOBS, run_stream
 from tastegrid.streaming.reviews import CuisineFeeds
@@ -24,7 +24,7 @@ from tastegrid.streaming.state import with_previous
 from tests.awkward_rows import NEW_YEAR
 from tests.building import table
 from tests.comparing import assert_matches_sql, rows
-from tests.observing import executed_plans
+from tests.observing import executed_plans, last_batch_shuffles
 
 EXPECTED = {
     "cuisine-feeds": streams_sql.STREAM_CUISINE_REVIEWS,
@@ -107,6 +107,34 @@ def test_complaints_call_python_once_per_business_however_many_users_and_aspects
     assert rows(job.read(), "complaint_count", "user_count") == [(100, 100)] * 4
 
 
+def test_the_sentences_of_a_review_reach_their_ratings_as_one_row(spark, tmp_path):
+    job, schema = STREAM_JOBS["business-scores"](spark, f"{tmp_path}/out", 4), STREAM_SCHEMAS["scored_sentences"]
+    made_up = [(f"r{i}", topic, f"u{i}", "b", topic, 3.0, NEW_YEAR) for i in range(100) for topic in range(10)]
+    table(spark, schema, made_up).write.parquet(f"{tmp_path}/in")
+    running = job.start(read_stream(spark, f"{tmp_path}/in", schema))
+    running.awaitTermination()
+    assert rows(job.read(), "rater_count", "sentence_count") == [(100, 200)] * 2 + [(100, 300)] * 2
+    assert last_batch_shuffles(running) == [1_000, 100, 4 * 4]
+
+
+def test_business_scores_take_odd_sentences_and_write_only_what_changed(spark, tmp_path):
+    later, inbox, output = NEW_YEAR + timedelta(days=1), str(tmp_path), f"{tmp_path}/out"
+    # Made-up sentences with numbers of every kind, some of them unusable. The second batch overlaps the first.
+    numbers = [None, -(2**31), -33, -1, *range(300), 2**31 - 1]
+    long_review = [("long", number, "ann", "a", 2, 1.0 + place % 5, later) for place, number in enumerate(numbers)]
+    others = [("r1", 0, "ann", "a", 3, 2.0, NEW_YEAR), (None, 0, "bob", "a", 8, 4.0, None)] * 2
+    others += [("r2", 0, None, "a", 2, 1.0, later), ("r3", 0, "bob", None, 2, 1.0, later)]
+    others += [("r4", 0, "bob", "a", None, 1.0, later), ("r4", 1, "bob", "a", 2, None, later)]
+    batches = [long_review[:200] + others, [*long_review[100:], *others, ("r4", 2, "bob", "a", 2, 5.0, NEW_YEAR)]]
+    folder = Path(input_path(inbox, "scored_sentences"))
+    folder.mkdir()
+    for number, batch in enumerate(batches):
+        pq.write_table(table(spark, STREAM_SCHEMAS["scored_sentences"], batch).toArrow(), folder / f"{number}.parquet")
+        scores = run_stream(spark, "business-scores", inbox, output, state_partitions=2)
+        assert_matches_sql(scores, EXPECTED["business-scores"], inbox)
+    assert rows(latest_version(spark, f"{output}/scores").read(spark), "aspect", "rater_count") == [("food", 2)]
+
+
 def test_every_revision_comes_with_the_one_before_it(spark, tmp_path):
     schema, inbox, seen = "name string, amount int", f"{tmp_path}/in", []
     batches = [[("a", 5), ("a", 1), (None, 2)], [("a", -9)], [("b", 4), (None, 1)], [("a", 0)], [("a", 1), ("b", 1)]]
