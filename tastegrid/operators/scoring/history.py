aspect_scores_at_review_time: cut only busy businesses into ranges

Symptom: The query read 6.0 million rows for 2.0 million rows of input.
Evidence: Both running totals cut every business into ranges, which wrote their rows twice, read them four times and shuffled them twice, though only one business was large enough to need it.
Fix: Reviews and posts are written once, and a business of usual size gets plain windows. Only one with over a tenth of spark.tastegrid.hotKeyRows is still cut into ranges.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 523 -> 533 s, shuffle 3.34 -> 1.96 GB, spill 0.00 -> 0.00 GB, read 3.25 -> 2.16 GB, longest task 7 -> 9 s, peak JVM execution memory of a task 285 -> 302 MB; at 6 GB of input CPU 2323 -> 1790 s, shuffle 20.28 -> 11.84 GB, spill 2.53 -> 2.53 GB, read 20.17 -> 13.04 GB, longest task 16 -> 22 s, peak JVM execution memory of a task 436 -> 369 MB; with hot keys, at 1 GB of input CPU 817 -> 687 s, shuffle 4.17 -> 2.74 GB, spill 0.00 -> 0.00 GB, read 3.72 -> 2.91 GB, longest task 9 -> 11 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -2,7 +2,8 @@
 
 Joining every row to all earlier sentences of its business would be quadratic in a busy one. Instead, each instant at
 which a user posts becomes a change to the business's sum and count of ratings. The rows that ask are sorted in among
-those changes, and a running total gives each what came before it.
+those changes, and a running total gives each what came before it. Only a busy business is cut into ranges for
+that, which takes several more passes over its rows.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -10,10 +11,15 @@ from pyspark.sql import functions as F
 
 from tastegrid.functions.aspects import ASPECTS
 from tastegrid.operators.scoring.ratings import exact_rating
+from tastegrid.scale.joins import JoinKey
 from tastegrid.scale.running import with_totals_before
 from tastegrid.scale.scratch import materialize
 
 _RATER = ["business_id", "user_id"]
+_POSTED = [f"{aspect}_{figure}" for aspect in ASPECTS for figure in ("count", "sum")]
+
+# These rows are wide and are sorted, so a business counts as busy at a tenth of the rows that make a join key hot.
+_ROW_WEIGHT = 10
 
 
 def with_scores_at_the_time(rows: DataFrame, sentences: DataFrame, instant: str = "posted_at") -> DataFrame:
@@ -22,37 +28,56 @@ def with_scores_at_the_time(rows: DataFrame, sentences: DataFrame, instant: str
     The scores are those of `business_ratings` on the dated `rated_sentences` that had been posted by then, and null
     without a rating. A row without a business or an instant has no history. Columns of these names are replaced.
     """
-    changes = _rating_changes(sentences.where("posted_at IS NOT NULL"))
     kept = F.struct(*rows.drop("rater_count", *ASPECTS).columns).alias("row")
-    asking = rows.select("business_id", F.col(instant).alias("posted_at"), kept)
-    # Rows that ask come before the changes of their instant. Their hash lets a crowd of them spread over tasks.
-    timeline = asking.withColumn("turn", F.hash("row").cast("long")).unionByName(
-        changes.withColumn("turn", F.lit(2**31)), allowMissingColumns=True
-    )
-    amounts = {f"total_{name}": F.col(name) for name in changes.drop("business_id", "posted_at").columns}
-    totalled = with_totals_before(materialize(timeline), amounts, order=["posted_at", "turn"], within=["business_id"])
-    scores = (f"try_divide(double(total_{aspect}_ratings), total_{aspect}_raters) AS {aspect}" for aspect in ASPECTS)
-    return totalled.where("row IS NOT NULL").selectExpr("row.*", "total_raters AS rater_count", *scores)
-
-
-def _rating_changes(sentences: DataFrame) -> DataFrame:
-    """For each business and instant, by how much its raters, and each aspect's raters and sum of ratings, grew."""
-    posted = {}
+    asking = rows.select("business_id", F.col(instant).alias("posted_at"), kept, F.lit(False).alias("is_post"))
+    posts = _posts(sentences.where("posted_at IS NOT NULL")).withColumn("is_post", F.lit(True))
+    timeline = materialize(asking.unionByName(posts, allowMissingColumns=True))
+    usual, busy = JoinKey(timeline, "business_id", _ROW_WEIGHT).split()
+    scored = _scored_rows(usual, small_groups=True)
+    return scored if busy is None else scored.unionByName(_scored_rows(busy, small_groups=False))
+
+
+def _posts(sentences: DataFrame) -> DataFrame:
+    """For each rater and instant, the count and the sum of their scores on each aspect."""
+    posted = []
     for aspect in ASPECTS:
         score = F.when(F.col("aspect") == aspect, F.col("score"))
-        posted |= {f"{aspect}_count": F.count(score), f"{aspect}_sum": F.zeroifnull(F.sum(score))}
-    posts = sentences.groupBy(*_RATER, "posted_at").agg(*(value.alias(name) for name, value in posted.items()))
-    earlier = {f"old_{name}": F.col(name) for name in posted}
-    posts = with_totals_before(materialize(posts), earlier, order=["posted_at"], within=_RATER)
+        posted += [F.count(score).alias(f"{aspect}_count"), F.zeroifnull(F.sum(score)).alias(f"{aspect}_sum")]
+    return sentences.groupBy(*_RATER, "posted_at").agg(*posted)
+
+
+def _scored_rows(timeline: DataFrame, small_groups: bool) -> DataFrame:
+    """The rows that ask, with the scores that the earlier posts of their business add up to."""
+    place = ["business_id", "posted_at", "is_post"]
+    prepared = (lambda frame: frame) if small_groups else materialize
+    posts = prepared(timeline.where("is_post").drop("row"))
+    earlier = {f"old_{name}": F.col(name) for name in _POSTED}
+    posts = with_totals_before(posts, earlier, ["posted_at"], _RATER, small_groups)
+
+    # Rows that ask come before the posts of their instant. A hash lets a crowd of either spread over tasks.
+    growth = _rating_changes()
+    changes = posts.withColumns(growth).select(*place, F.hash("user_id").alias("turn"), *growth)
+    asking = timeline.where("NOT is_post").select(*place, F.hash("row").alias("turn"), "row")
+    both = prepared(asking.unionByName(changes, allowMissingColumns=True))
+    amounts = {f"total_{name}": F.col(name) for name in growth}
+    totalled = with_totals_before(both, amounts, ["posted_at", "is_post", "turn"], ["business_id"], small_groups)
+
+    # Adding up ranges costs a decimal place. Rounding to it makes a score the same whether its business is busy or not.
+    scores = (f"try_divide(double(round(total_{name}_ratings, 14)), total_{name}_raters) AS {name}" for name in ASPECTS)
+    return totalled.where("NOT is_post").selectExpr("row.*", "total_raters AS rater_count", *scores)
+
+
+def _rating_changes() -> dict[str, Column]:
+    """By how much a post lets its business's raters, and each aspect's raters and sum of ratings, grow."""
 
     def is_first(aspects: list[str]) -> Column:
         old, new = (sum(F.col(f"{prefix}{aspect}_count") for aspect in aspects) for prefix in ("old_", ""))
-        return (old == 0) & (new > 0)
+        return ((old == 0) & (new > 0)).cast("long")
 
-    growth = [F.count_if(is_first(ASPECTS)).alias("raters")]
+    growth = {"raters": is_first(ASPECTS)}
     for aspect in ASPECTS:
         old_sum, old_count = F.col(f"old_{aspect}_sum"), F.col(f"old_{aspect}_count")
         revised = exact_rating(old_sum + F.col(f"{aspect}_sum"), old_count + F.col(f"{aspect}_count"))
-        growth.append(F.sum(revised - exact_rating(old_sum, old_count)).alias(f"{aspect}_ratings"))
-        growth.append(F.count_if(is_first([aspect])).alias(f"{aspect}_raters"))
-    return posts.groupBy("business_id", "posted_at").agg(*growth)
+        growth[f"{aspect}_ratings"] = revised - exact_rating(old_sum, old_count)
+        growth[f"{aspect}_raters"] = is_first([aspect])
+    return growth

@@ -80,10 +80,13 @@ class JoinKey:
 
     Keep one for a table that is joined several times in a row or in a loop. `lookup_join` would count
     again each time, and would have to run the earlier joins to do so.
+
+    Towards the limit of a hot key, each fact counts as `row_weight` rows.
     """
 
-    def __init__(self, facts: DataFrame, on: str | Sequence[str]) -> None:
+    def __init__(self, facts: DataFrame, on: str | Sequence[str], row_weight: int = 1) -> None:
         self._facts = facts
+        self._row_weight = row_weight
         self.columns = [on] if isinstance(on, str) else list(on)
 
     def join(self, rows: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
@@ -114,7 +117,7 @@ class JoinKey:
     @cached_property
     def _hot_keys(self) -> DataFrame | None:
         """The keys with too many rows for one task, null included, and how many ways to split each."""
-        rows_per_task = _setting(self._facts, HOT_KEY_ROWS_SETTING)
+        rows_per_task = _setting(self._facts, HOT_KEY_ROWS_SETTING) / self._row_weight
         fraction = min(1.0, _HOT_KEY_SIGHTINGS / rows_per_task)
         most_salts = 4 * int(self._facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         hot_keys, count = materialize_counted(

@@ -9,14 +9,28 @@ from tastegrid.scale.scratch import materialize
 
 
 def with_totals_before(
-    frame: DataFrame, amounts: Mapping[str, Column], order: Sequence[str], within: Sequence[str] = ()
+    frame: DataFrame,
+    amounts: Mapping[str, Column],
+    order: Sequence[str],
+    within: Sequence[str] = (),
+    small_groups: bool = False,
 ) -> DataFrame:
     """Add, under each name, the sum of its amount over the earlier rows of the same `within` group.
 
     The rows are cut into ranges of the order, so a large group spreads over many tasks. Only the first
     group of a range can have begun before it, so what is carried over has at most one row per partition.
     `frame` is read twice. Nulls sort first, a null amount adds nothing, and rows that tie come in any order.
+
+    With `small_groups`, the caller has made sure that no group needs cutting. That takes one read and one shuffle.
     """
+
+    def earlier(groups: Sequence[str], by: Sequence[str]) -> WindowSpec:
+        return Window.partitionBy(*groups).orderBy(*by).rowsBetween(Window.unboundedPreceding, -1)
+
+    if small_groups:
+        window = earlier(within, order)
+        return frame.withColumns({name: F.zeroifnull(F.sum(amount).over(window)) for name, amount in amounts.items()})
+
     hidden = {name: f"_amount_{number}" for number, name in enumerate(amounts)}
     ranges = materialize(
         frame.repartitionByRange(*within, *order)
@@ -24,9 +38,6 @@ def with_totals_before(
         .withColumns({"_range": F.spark_partition_id(), "_group": F.struct(F.lit(0), *within)})
     )
 
-    def earlier(groups: Sequence[str], by: Sequence[str]) -> WindowSpec:
-        return Window.partitionBy(*groups).orderBy(*by).rowsBetween(Window.unboundedPreceding, -1)
-
     earlier_ranges, earlier_rows = earlier(["_group"], ["_range"]), earlier(["_range", "_group"], order)
     carried = (
         ranges.groupBy("_range", "_group")

@@ -1,3 +1,5 @@
+from datetime import timedelta
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -6,13 +8,17 @@ from tastegrid.functions.aspects import ASPECTS
 from tastegrid.functions.stars import STAR_SCALE
 from tastegrid.operators.scoring.debias import debiased_scores
 from tastegrid.operators.scoring.discovery import recommend_unrated
+from tastegrid.operators.scoring.history import with_scores_at_the_time
 from tastegrid.operators.scoring.matrix import RatingMatrix
 from tastegrid.operators.scoring.preferences import preference_weights
 from tastegrid.operators.scoring.ratings import rated_sentences, user_ratings
 from tastegrid.operators.scoring.satisfaction import Recommender
 from tastegrid.queries import recommendations, recommendations_sql, scoring, scoring_sql
+from tastegrid.scale.joins import HOT_KEY_ROWS_SETTING
+from tests.awkward_rows import NEW_YEAR
 from tests.building import RATINGS, table
-from tests.comparing import assert_same_rows, rows, run_sql, to_pandas
+from tests.comparing import assert_matches_sql, assert_same_rows, rows, run_sql, to_pandas
+from tests.observing import executed_plans
 
 
 def matrix_of(spark, ratings):
@@ -165,3 +171,32 @@ def test_debiased_scores_equal_a_direct_ridge_solution(spark, tiny_dir):
 def test_debiasing_equal_ratings_changes_nothing(spark):
     ratings = table(spark, RATINGS, [("u", "b", "food", 4.0), ("v", "b", "food", 4.0)])
     assert rows(debiased_scores(ratings)) == [("b", "food", 2, 4.0, 4.0)]
+
+
+def test_histories_are_not_cut_into_ranges_without_a_busy_business(spark, data_dir):
+    with executed_plans(spark) as plans:
+        scored = scoring.aspect_scores_at_review_time(spark, data_dir)
+        assert_matches_sql(scored, scoring_sql.ASPECT_SCORES_AT_REVIEW_TIME, data_dir)
+    assert "rangepartitioning" not in plans.text
+    assert len(plans.row_counts("Scan parquet")) == 5
+
+
+def test_only_busy_histories_are_cut_and_their_scores_stay_the_same(spark, fixed_partitions):
+    # Made-up ratings and questions, with repeated rows and with null businesses, users and instants.
+    days = [None, *(NEW_YEAR + timedelta(days=day) for day in range(6))]
+    users, businesses = [None, "ann", "bob", "cy", "di"], ["busy"] * 400 + ["quiet"] * 20
+    rated = [(users[i % 5], name, ASPECTS[i % 3], 1 + i % 8 / 2, days[i % 7]) for i, name in enumerate(businesses)]
+    asked = [(name, day) for name in ["busy", "busy", "quiet", "unrated", *[None] * 10] for day in days]
+    sentences = table(spark, f"{RATINGS}, posted_at timestamp", rated)
+    asking = table(spark, "business_id string, posted_at timestamp", asked)
+    uncut = rows(with_scores_at_the_time(asking, sentences))
+
+    spark.conf.set(HOT_KEY_ROWS_SETTING, "350")
+    try:
+        with executed_plans(spark) as plans:
+            assert rows(with_scores_at_the_time(asking, sentences)) == uncut
+    finally:
+        spark.conf.unset(HOT_KEY_ROWS_SETTING)
+    assert plans.row_counts("Exchange", "rangepartitioning", "shuffle records written") == [30, 30 + 14 + 70]
+    assert len(uncut) == len(asked)
+    assert all(row[2:] == (0, None, None, None, None) for row in uncut if row[0] in (None, "unrated") or not row[1])
